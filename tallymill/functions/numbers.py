@@ -55,5 +55,5 @@ def whole_number_text(value: Column) -> Column:
 
     limbs = F.transform(F.sequence(F.lit(0), F.lit(_DOUBLE_LIMBS - 1)), limb)
     digits = F.when(size < 2.0**63, size.cast("long").cast("string")).otherwise(unsigned_text(limbs, _DOUBLE_LIMBS))
-    # A comparison cannot tell -0.0 from 0.0, but their angles against the negative axis differ in sign.
-    return F.when(F.atan2(rounded, -1.0) < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
+    # A comparison cannot tell -0.0 from 0.0, but their reciprocals differ in sign.
+    return F.when(F.pow(rounded, -1.0) < 0, F.concat(F.lit("-"), digits)).otherwise(digits)

@@ -41,8 +41,8 @@ class ScoreRule:
         return -value if self.reverse else value
 
     def label(self, number: Column) -> Column:
-        """The label of that number, counted from 1."""
-        return F.element_at(F.expr(f"array({', '.join(map(str, self.labels))})"), number.cast("int"))
+        """The label of that number, counted from 1; null for null."""
+        return F.get(F.expr(f"array({', '.join(map(str, self.labels))})"), number.cast("int") - 1)
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ def quantile_scores(df: DataFrame, profile: ScoreProfile, row_key: str) -> DataF
         if len(set(edges)) < len(edges):
             raise ValueError(f"{rule.source}: bin edges are not distinct: {[float(edge) for edge in edges]}")
         passed = ((F.col(rank) > math.floor(edge)).cast("int") for edge in edges[1:-1])
-        scores[rule.output] = F.when(F.col(rank).isNotNull(), rule.label(sum(passed, F.lit(1))))
+        scores[rule.output] = F.when(F.isnotnull(rank), rule.label(sum(passed, F.lit(1))))
 
     placed = with_group_position(values, contest, ["_value", row_key], "_place", "_size")
     ranks = placed.groupBy(row_key).agg(

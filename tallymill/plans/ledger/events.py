@@ -5,14 +5,14 @@ every argument lies inside the data, and strings are valid UTF-8. Other logs are
 been delivered more than once; its copies agree in all columns.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import any_of, evaluated_once
+from tallymill.functions.columns import all_of, any_of, evaluated_once
 from tallymill.functions.wide_integers import word_to_text
 from tallymill.plans.ledger.layouts import (
     COIN_TRANSFER,
@@ -59,14 +59,19 @@ def filter_logs(
 
 
 def fits(*layouts: EventLayout) -> Column:
-    """Whether a log fits one of the layouts, as far as can be told without following offsets."""
-    shapes = (
-        (F.array_size("topics") == layout.topic_count)
-        & (F.lower(F.get("topics", 0)) == layout.topic)
-        & (F.octet_length("log_data") >= 2 + _WORD * layout.data_words)
-        for layout in layouts
-    )
-    return any_of(shapes) & _is_hex()
+    """Whether a log fits one of the layouts."""
+
+    def conditions(layout: EventLayout) -> Iterator[Column]:
+        yield F.array_size("topics") == layout.topic_count
+        yield F.lower(F.get("topics", 0)) == layout.topic
+        yield F.octet_length("log_data") >= 2 + _WORD * layout.data_words
+        for argument in layout.arguments:
+            if argument.type == "string":
+                yield F.is_valid_utf8(F.unhex(_dynamic_content(word_of(argument), 2)).cast("string"))
+            elif argument.dynamic:
+                yield _dynamic_content(word_of(argument), _WORD).isNotNull()
+
+    return any_of(all_of(conditions(layout)) for layout in layouts) & _is_hex()
 
 
 def _is_hex() -> Column:

@@ -24,6 +24,8 @@ class Argument:
 
 @dataclass(frozen=True)
 class EventLayout:
+    """An event with its arguments, those in the topics first."""
+
     name: str
     topic: str
     arguments: tuple[Argument, ...]
@@ -47,7 +49,7 @@ class EventLayout:
             dynamic = match["list"] == "[]" or not match["type"]
             arguments.append(Argument(match["name"], match["type"] or "string", indexed, dynamic, next_slot[indexed], words))
             next_slot[indexed] += words
-        return cls(head[1], topic.lower(), tuple(arguments))
+        return cls(head[1], topic.lower(), tuple(sorted(arguments, key=lambda argument: not argument.indexed)))
 
     @property
     def topic_count(self) -> int:

@@ -47,7 +47,9 @@ def import_geo(
     family, high, low = F.col("family"), F.col("high"), F.col("low")
     high_host, low_host = map(F.bitwise_not, prefix_masks(F.col("prefix_length")))
     status = F.expr("""
-        CASE WHEN malformed_line IS NOT NULL THEN 'bad_record' WHEN family IS NULL THEN 'bad_network'
+        CASE WHEN malformed_line IS NOT NULL THEN 'bad_record'
+             WHEN is_anonymous_proxy IS NULL OR is_satellite_provider IS NULL THEN 'bad_record'
+             WHEN family IS NULL THEN 'bad_network'
              WHEN geoname_id IS NOT NULL AND _located IS NULL THEN 'unknown_location'
              WHEN registered_country_geoname_id IS NOT NULL AND _registered IS NULL THEN 'unknown_location'
              ELSE 'loaded' END""")

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,6 @@ from tallymill.operators.changes import greatest_id
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_position
 from tallymill.plans.synthetic.rows import Overrides, fill_columns, id_range
-from tallymill.sources.literals import literal_table
 from tallymill.sources.stored_table import StoredTable
 
 
@@ -83,36 +82,46 @@ def generate_models(
 ) -> dict[str, DataFrame]:
     """Invent the rows of all models, parents first, and store them as ``<output>/<name>``.
 
-    A child draws its parent from existing and new rows alike. A parent model with neither gets one row.
+    A child draws its parent from existing and new rows alike. A needed parent with neither gets one row.
     Returns the new rows by table name. Raises ``ValueError`` for cycles and for keys without any parent.
     """
     by_name = {model.name: model for model in models}
     parents = {model.name: {key.parent for key in model.foreign_keys} for model in models}
-    needed = {link.right for link in links}.union(*parents.values())
-    if unknown := (needed | {link.left for link in links}) - set(by_name):
+    named = {name for link in links for name in (link.left, link.right)}.union(*parents.values())
+    if unknown := named - set(by_name):
         raise ValueError(f"unknown models: {sorted(unknown)}")
+    ordered = [by_name[name] for name in TopologicalSorter(parents).static_order()]
+
+    counts, needed = {}, {link.right for link in links if by_name[link.left].rows}
+    for model in reversed(ordered):
+        is_lacking = model.name in needed and (model.existing is None or model.existing.isEmpty())
+        counts[model.name] = model.rows or int(is_lacking)
+        if counts[model.name]:
+            needed |= parents[model.name]
 
     new: dict[str, DataFrame] = {}
-    whole: dict[str, DataFrame] = {}
-    for name in TopologicalSorter(parents).static_order():
-        model = by_name[name]
-        existing = literal_table(spark, [], model.schema.toNullable()) if model.existing is None else model.existing
-        count = model.rows or int(name in needed and existing.isEmpty())
-        draws = Draws(seed, model.id_column)[name]
-        rows = id_range(spark, count, model.id_column, greatest_id(existing, model.id_column) + 1)
+
+    def candidates(name: str, where: str, id_alias: str, *columns: Column) -> DataFrame:
+        parent = by_name[name]
+        rows = new[name] if parent.existing is None else parent.existing.unionByName(new[name])
+        return rows.where(where).select(F.col(parent.id_column).alias(id_alias), *columns)
+
+    for model in ordered:
+        draws = Draws(seed, model.id_column)[model.name]
+        last_id = 0 if model.existing is None else greatest_id(model.existing, model.id_column)
+        rows = id_range(spark, counts[model.name], model.id_column, last_id + 1)
         for number, key in enumerate(model.foreign_keys):
             taken = (F.col(source).alias(column) for column, source in key.columns.items())
-            candidates = whole[key.parent].where(key.where).select(F.col(by_name[key.parent].id_column).alias("_id"), *taken)
-            if count and candidates.isEmpty():
-                raise ValueError(f"{name}: no row of {key.parent} satisfies {key.where!r}")
-            rows = with_random_parents(rows, candidates, draws[f"parent {number}"]).drop("_id")
+            choices = candidates(key.parent, key.where, "_id", *taken)
+            if counts[model.name] and choices.isEmpty():
+                raise ValueError(f"{model.name}: no row of {key.parent} satisfies {key.where!r}")
+            rows = with_random_parents(rows, choices, draws[f"parent {number}"]).drop("_id")
         rows = fill_columns(rows, model.schema, model.id_column, draws, model.overrides, today)
-        new[name] = StoredTable(spark, f"{output}/{name}").replace(rows)
-        whole[name] = existing.unionByName(new[name])
+        new[model.name] = StoredTable(spark, f"{output}/{model.name}").replace(rows)
 
     for link in links:
         left = new[link.left].select(F.col(by_name[link.left].id_column).alias("left_id"))
-        right = whole[link.right].where(link.where).select(F.col(by_name[link.right].id_column).alias("right_id"))
+        right = candidates(link.right, link.where, "right_id")
         pairs = with_random_parents(left, right, Draws(seed, "left_id")[link.name], link.per_row)
         new[link.name] = StoredTable(spark, f"{output}/{link.name}").replace(pairs)
     return new

@@ -12,7 +12,8 @@ from tallymill.functions.arrow import map_values
 from tallymill.functions.columns import evaluated_once
 from tallymill.plans.text.decoding import try_decode
 
-# In order of preference among readings that look equally good. UTF-8 and GB18030 are here for damaged text.
+# In order of preference among readings that look equally good. UTF-8 and GB2312, the everyday part of
+# GB18030, are here for text that was cut or damaged.
 CANDIDATES = (
     "iso-8859-1",
     "windows-1252",
@@ -20,62 +21,64 @@ CANDIDATES = (
     "windows-1251",
     "koi8-r",
     "shift_jis",
-    "gb18030",
+    "gb2312",
     "utf-16-le",
     "utf-16-be",
 )
 
-# Bytes with more flaws than this for each byte outside printable ASCII are no text in any reading.
-MAX_FLAW_RATE = 0.3
+# Bytes whose best reading has more flaws per character than this are no text.
+MAX_FLAW_RATE = 0.15
 
-_ACCENTED = r"[\p{IsLatin}&&[^\p{ASCII}]]"
+_CONTROL = r"[\p{Cc}&&[^\t\n\r]]"
+_ACCENTED = r"[\p{IsLatin}&&\P{ASCII}]"
+_FOREIGN = r"[\p{IsLatin}\p{IsCyrillic}&&[^\p{ASCII}ªº]]"
 _ASIAN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
-_SIGN = r"[\p{S}\p{P}\p{No}\p{Lm}&&[\x80-◿]&&[^’´–—…·]]"
+_SIGN = r"[\p{S}\p{P}\p{No}\p{Lm}&&[\x{80}-\x{25ff}]&&[^’´–—…·]]"
+_CODE = r"[0-9#$*+@\\^_`{|}~]"
+# Latin, Cyrillic, punctuation and symbols, kana, ideographs, full-width forms and emoji.
+_USUAL = (
+    r"\x{0}-\x{24f}\x{400}-\x{4ff}\x{2000}-\x{24ff}\x{25a0}-\x{27bf}\x{3000}-\x{30ff}\x{4e00}-\x{9fff}"
+    r"\x{ff00}-\x{ff60}\x{1f300}-\x{1faff}"
+)
 # Each pattern matches a single character that is out of place.
 _FLAWS = (
-    r"[\p{C}�&&[^\t\n\r\f­﻿]]",
-    r"[─-▟｡-ﾟ¤¦¨¬¯¸ˆ˜ƒ‰†‡ÿŸþÞðÐ]",
-    r"[^\x00-ɏЀ-ӿ -➿　-ヿ一-鿿＀-￯\x{1f300}-\x{1faff}]",
+    rf"{_CONTROL}|[^{_USUAL}]|[¤¦¨¬¯¸ˆ˜ƒ‰†‡ÿŸ]",
     r"(?<=\p{IsLatin})\p{IsCyrillic}|\p{IsCyrillic}(?=\p{IsLatin})",
+    rf"(?<=[A-Za-z]){_ASIAN}(?!{_ASIAN})|(?<!{_ASIAN}){_ASIAN}(?=[A-Za-z])",
     rf"(?<={_ACCENTED}{{2}}){_ACCENTED}",
     r"(?<=\p{Ll})[\p{Lu}&&[^A-Z]]|(?<=[\p{Ll}&&[^a-z]])[A-Z]|(?<=\p{Lu}{2})[\p{Ll}&&[^a-zß]]",
     rf"(?<=[\p{{L}}\p{{N}}]){_SIGN}(?=\p{{L}})|(?<={_SIGN}){_SIGN}",
-    rf"(?<=[A-Za-z]){_ASIAN}(?!{_ASIAN})|(?<!{_ASIAN}){_ASIAN}(?=[A-Za-z])",
-    r"(?<=[0-9#$%&*+@\\^_`{|}~])[\p{IsLatin}\p{IsCyrillic}&&[^\p{ASCII}ªº]]",
-    r"[\p{IsLatin}\p{IsCyrillic}&&[^\p{ASCII}]](?=[0-9#$*+@\\^_`{|}~])",
+    rf"(?<={_CODE}){_FOREIGN}|{_FOREIGN}(?={_CODE})",
 )
 
 
 def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
-    """Replace the bytes in ``column`` by their ``encoding``, a ``confidence`` from 0 to 1, and the ``text``.
+    """Replace the bytes in ``column`` by their ``encoding``, its ``flaw_rate`` per character, and the ``text``.
 
     Bytes that are no text have the encoding ``binary`` and a null text.
     """
-    unusual_bytes = F.regexp_count(F.decode(column, "iso-8859-1"), F.lit(r"[^\t\n\r -~]"))
 
-    def judged(text: Column, preference: Column) -> Column:
-        flaws = F.regexp_count(text, F.lit("|".join(_FLAWS)))
-        return F.when(text.isNotNull(), F.struct(flaws.alias("flaws"), preference.alias("candidate"), text.alias("text")))
+    def judged(text: Column, candidate: Column) -> Column:
+        # Control characters count three times. The Cyrillic encodings differ in which case is which, so
+        # fewer capitals decide between equals.
+        flaws = F.regexp_count(text, F.lit(f"(?![a-z ])(?:{'|'.join(_FLAWS)})")) + 2 * F.regexp_count(text, F.lit(_CONTROL))
+        capitals = F.regexp_count(text, F.lit(r"[\p{Lu}&&[^A-Z]]"))
+        verdict = F.struct(flaws.alias("flaws"), capitals, candidate.alias("candidate"), text.alias("text"))
+        return F.when(text.isNotNull(), verdict)
 
-    best = F.array_min(F.transform("_readings", judged))
-    rate = F.col("_best.flaws") / F.greatest(unusual_bytes, F.lit(1))
-    is_text = F.col("_rate") <= MAX_FLAW_RATE
+    rate = F.expr("_best.flaws / greatest(length(_best.text), 1)")
+    encoding = F.when(rate > MAX_FLAW_RATE, "binary").otherwise(F.get(F.lit(list(CANDIDATES)), "_best.candidate"))
     return (
         df.withColumn("_readings", map_values(_readings, "array<string>", column))
-        .withColumn("_best", evaluated_once(best))
-        .withColumn("_rate", evaluated_once(F.least(rate, F.lit(1.0))))
-        .select(
-            *df.drop(column).columns,
-            F.when(is_text, F.lit(list(CANDIDATES))[F.col("_best.candidate")]).otherwise("binary").alias("encoding"),
-            F.when(is_text, 1 - F.col("_rate")).otherwise(F.col("_rate")).alias("confidence"),
-            F.when(is_text, F.col("_best.text")).alias("text"),
-        )
+        .withColumn("_best", evaluated_once(F.array_min(F.transform("_readings", judged))))
+        .withColumns({"encoding": encoding, "flaw_rate": rate, "text": F.when(rate <= MAX_FLAW_RATE, F.col("_best.text"))})
+        .drop(column, "_readings", "_best")
     )
 
 
 def _readings(body: bytes | None) -> list[str | None] | None:
     if body is None:
         return None
-    # Any pair of letters reads as an ideograph in UTF-16, so it needs the zero bytes of spaces and digits.
-    has_zeros = body.count(0) * 20 > len(body)
-    return [try_decode(body, codec, "replace") if has_zeros or "16" not in codec else None for codec in CANDIDATES]
+    # Any two letters read as an ideograph in UTF-16, so it is only tried if the small bytes of alphabets abound.
+    is_wide = 4 * sum(map(body.count, range(5))) > len(body)
+    return [try_decode(body, codec, "replace") if is_wide or "16" not in codec else None for codec in CANDIDATES]

@@ -4,7 +4,16 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tallymill.functions.columns import quoted
 from tallymill.functions.numbers import whole_number_text
@@ -77,13 +86,17 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files into ``schema``. An empty field is null, whereas ``""`` is the empty text.
 
+    Booleans may be written as databases dump them (``1``, ``t``, ``true``, ``yes``), and are null otherwise.
     A ``malformed_line string`` column in ``schema`` receives the lines that do not fit it. ``multiline``
     allows line breaks inside quotes, at the price that a file cannot be split between tasks.
     """
+    fields = StructType.fromDDL(schema)
+    flags = [field.name for field in fields if field.dataType == BooleanType()]
+    as_read = StructType([StructField(f.name, StringType()) if f.name in flags else f for f in fields])
     # Left at its default, the word for null would swallow the quoted empty text as well.
-    options = {**DIALECT, "nullValue": "\0", "columnNameOfCorruptRecord": "malformed_line"}
-    reader = spark.read.options(**options)
-    return reader.csv([str(path) for path in paths], schema, header=header, multiLine=multiline)
+    reader = spark.read.options(**DIALECT, nullValue="\0", columnNameOfCorruptRecord="malformed_line")
+    rows = reader.csv([str(path) for path in paths], as_read, header=header, multiLine=multiline)
+    return rows.withColumns({name: rows[name].try_cast("boolean") for name in flags})
 
 
 def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
