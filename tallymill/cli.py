@@ -49,7 +49,9 @@ def query(spark: SparkSession, name: str, *, data: str, output: str | None = Non
 
 
 @command
-def load_companies(spark: SparkSession, paths: Sequence[str], *, output: str, exits: Sequence[str] = ()) -> None:
+def load_companies(
+    spark: SparkSession, paths: Sequence[str], *, output: str, exits: Sequence[str] = ()
+) -> None:
     """Load company CSV files, leaving out the companies on the exit lists."""
     load.load_companies(spark, paths, exits, output)
 
@@ -75,7 +77,13 @@ def indicators(spark: SparkSession, profile: str, *, output: str) -> None:
 
 @command
 def compact(
-    spark: SparkSession, table: str, *, key: Sequence[str], output: str, rows: int | None = None, files: int | None = None
+    spark: SparkSession,
+    table: str,
+    *,
+    key: Sequence[str],
+    output: str,
+    rows: int | None = None,
+    files: int | None = None
 ) -> None:
     """Rewrite a Parquet dataset as even files in key order, by target rows or number of files."""
     export.compact(with_row_index(spark.read.parquet(table), key), output, target_rows=rows, file_count=files)
@@ -147,7 +155,9 @@ def resolve_ips(spark: SparkSession, paths: Sequence[str], *, output: str) -> No
 
 
 @command
-def check_rules(spark: SparkSession, paths: Sequence[str], *, suffixes: str, output: str | None = None) -> None:
+def check_rules(
+    spark: SparkSession, paths: Sequence[str], *, suffixes: str, output: str | None = None
+) -> None:
     """Find the redundant rules of domain rule lists."""
     _deliver(domains.check_rule_lists(spark, paths, domains.read_public_suffixes(spark, suffixes)), output)
 
@@ -159,7 +169,9 @@ def import_geo(spark: SparkSession, networks: Sequence[str], *, locations: str,
 
 
 @command
-def search(spark: SparkSession, table: str, *, keywords: str, column: str = "text", output: str | None = None) -> None:
+def search(
+    spark: SparkSession, table: str, *, keywords: str, column: str = "text", output: str | None = None
+) -> None:
     """Find every occurrence of a text file's keywords in a column of a Parquet dataset."""
     _deliver(find_keywords(spark.read.parquet(table), column, spark.read.text(keywords)), output)
 
@@ -220,13 +232,20 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kinds = {Sequence[str]: {"nargs": "+"}, bool: {"action": "store_true"}, int: {"type": int}, int | None: {"type": int}}
+    kinds = {
+        Sequence[str]: {"nargs": "+"},
+        bool: {"action": "store_true"},
+        int: {"type": int},
+        int | None: {"type": int},
+    }
     settings = kinds.get(parameter.annotation, {})
     if parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, **settings)
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, required=parameter.default is parameter.empty, default=parameter.default, **settings)
+        parser.add_argument(
+            flag, required=parameter.default is parameter.empty, default=parameter.default, **settings
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -241,7 +260,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = vars(parser.parse_args(arguments))
     name = chosen.pop("command")
     if name == "list":
-        print("\n".join(f"{query_name}: {run.__doc__.splitlines()[0]}" for query_name, run in all_queries().items()))
+        print(
+            "\n".join(
+                f"{query_name}: {run.__doc__.splitlines()[0]}" for query_name, run in all_queries().items()
+            )
+        )
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)

@@ -1,7 +1,7 @@
 """Helpers for naming and combining columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +27,18 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, for ``withColumn``, shielded from being copied into later filters.
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly ``value`` that later filters refer to.
 
     Spark pushes a filter below a projection by repeating the projected expression inside it, which doubles
     the cost of a parser. It does not push filters through a generator.
     """
-    return F.explode(F.array(value))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def require_columns(

@@ -56,7 +56,9 @@ class Draws:
         return F.concat_ws(" ", self["first"].choice(FIRST_NAMES), self["last"].choice(LAST_NAMES))
 
     def company(self) -> Column:
-        return F.concat_ws(" ", self["name"].choice(NOUNS), self["trade"].choice(TRADES), self["form"].choice(LEGAL_FORMS))
+        return F.concat_ws(
+            " ", self["name"].choice(NOUNS), self["trade"].choice(TRADES), self["form"].choice(LEGAL_FORMS)
+        )
 
     def city(self) -> Column:
         return F.concat(self["stem"].choice(NOUNS), self["ending"].choice(TOWN_ENDINGS))

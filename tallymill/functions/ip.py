@@ -7,6 +7,8 @@ Cutting it to a prefix is then the same two ANDs for both families.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import let
+
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?:{OCTET}\.){{3}}{OCTET}"
 
@@ -28,8 +30,7 @@ def ipv4_text(number: Column) -> Column:
 def parse_address(text: Column) -> Column:
     """A struct of ``family``, ``high`` and ``low``; null unless ``text`` is exactly one IPv4 or IPv6 address."""
     ipv4 = _address(4, F.shiftleft(ipv4_number(text), 32), F.lit(0).cast("long"))
-    # One-element lists name each intermediate text, so that it is computed once however often it is used.
-    ipv6 = F.transform(F.transform(F.array(_without_dotted_tail(text)), _ipv6_digits), _ipv6_address)[0]
+    ipv6 = let(let(_without_dotted_tail(text), _ipv6_digits), _ipv6_address)
     return F.when(text.rlike(rf"^{IPV4}\z"), ipv4).when(text.contains(":"), ipv6)
 
 
@@ -67,7 +68,9 @@ def prefix_masks(length: Column) -> tuple[Column, Column]:
 
     def leading_ones(count: Column) -> Column:
         ones = F.lit(-1).cast("long")
-        return F.when(count <= 0, 0).otherwise(F.call_function("shiftleft", ones, 64 - F.least(count, F.lit(64))))
+        return F.when(count <= 0, 0).otherwise(
+            F.call_function("shiftleft", ones, 64 - F.least(count, F.lit(64)))
+        )
 
     return leading_ones(length), leading_ones(length - 64)
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import quoted
+from tallymill.functions.columns import let, quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -15,9 +15,9 @@ def _parse_object(text: Column, object_type: str) -> Column:
     # Spark stops reading after the first value and would overlook rubbish that follows the object.
     # As the first of exactly two array elements, the text has to be one whole value.
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STRICT)
-    return F.transform(
-        F.array(wrapped), lambda pair: F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
-    )[0]
+    return let(
+        wrapped, lambda pair: F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    )
 
 
 def object_members(text: Column, names: Sequence[str]) -> Column:
@@ -57,5 +57,7 @@ def json_amount(amount: Column) -> Column:
 
 def json_object(members: Mapping[str, Column]) -> Column:
     """A JSON object from members that already are JSON text."""
-    pairs = (F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ":"), text) for name, text in members.items())
+    pairs = (
+        F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ":"), text) for name, text in members.items()
+    )
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))

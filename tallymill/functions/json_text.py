@@ -54,7 +54,9 @@ def parse_object(text: str | None) -> dict | None:
 def _depth(value: object) -> int:
     level, depth = [value], 0
     while containers := [item for item in level if isinstance(item, (dict, list))]:
-        level = [child for item in containers for child in (item.values() if isinstance(item, dict) else item)]
+        level = [
+            child for item in containers for child in (item.values() if isinstance(item, dict) else item)
+        ]
         depth += 1
     return depth
 
@@ -69,7 +71,11 @@ def _render(value: object, sort_keys: bool) -> str:
         return value if isinstance(value, Number) else encode_basestring(value)
     if isinstance(value, dict):
         keys = sorted(value) if sort_keys else value
-        return "{" + ",".join([f"{encode_basestring(key)}:{_render(value[key], sort_keys)}" for key in keys]) + "}"
+        return (
+            "{"
+            + ",".join([f"{encode_basestring(key)}:{_render(value[key], sort_keys)}" for key in keys])
+            + "}"
+        )
     if isinstance(value, list):
         return "[" + ",".join([_render(item, sort_keys) for item in value]) + "]"
     return json.dumps(value)

@@ -46,14 +46,17 @@ def plain_text(amount: Column) -> Column:
 
 
 def whole_number_text(value: Column) -> Column:
-    """A finite double rounded half to even, in all of its exact digits, as C prints it for ``%.0f``."""
-    rounded = F.rint(value)
-    size = F.abs(rounded)
+    """A double rounded half to even, in all its exact digits, as C prints it for ``%.0f``; null unless finite."""
+    size = F.abs(value)
 
     def limb(index: Column) -> Column:
-        return F.floor(size / F.pow(2.0, index * LIMB_BITS) % 2.0**LIMB_BITS).cast("decimal(20,0)")
+        return F.floor(size / F.pow(2.0, index * LIMB_BITS) % 2.0**LIMB_BITS)
 
-    limbs = F.transform(F.sequence(F.lit(0), F.lit(_DOUBLE_LIMBS - 1)), limb)
-    digits = F.when(size < 2.0**63, size.cast("long").cast("string")).otherwise(unsigned_text(limbs, _DOUBLE_LIMBS))
+    digits = unsigned_text(F.transform(F.sequence(F.lit(0), F.lit(_DOUBLE_LIMBS - 1)), limb), _DOUBLE_LIMBS)
     # A comparison cannot tell -0.0 from 0.0, but their reciprocals differ in sign.
-    return F.when(F.pow(rounded, -1.0) < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
+    zero = F.when(F.pow(value, -1.0) < 0, "-0").otherwise("0")
+    return (
+        F.when(size <= 0.5, zero)
+        .when(size < 2.0**63, F.rint(value).cast("long").cast("string"))
+        .when(size < math.inf, F.concat(F.when(value < 0, "-").otherwise(""), digits))
+    )

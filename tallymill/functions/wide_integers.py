@@ -1,79 +1,103 @@
 """Exact integers beyond the 38 digits of a decimal, computed without leaving the JVM.
 
-A wide integer is an array of *limbs*, least significant first, standing for ``sum(limb[i] * 2**(52 * i))``.
-Limbs may be negative or exceed 52 bits, so adding wide integers is an ordinary ``sum`` per limb with
-map-side combining. Carries are settled once, when the total is turned into text.
+A wide integer is a list of bigint *limbs*, least significant first, standing for ``sum(limb[i] * 2**(20 * i))``.
+Limbs may be negative or exceed 20 bits, so adding up to 8 * 10**12 wide integers is an ordinary ``sum`` per
+limb with map-side combining. Carries are settled once, when the total is turned into text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LIMB_BITS = 52
-WORD_LIMBS = 5
-_LIMB_HEX_DIGITS = LIMB_BITS // 4
-_WORD_HEX_DIGITS = 64
+from tallymill.functions.columns import let
 
-# Decimal digits are produced in groups so small that a 30-digit limb times a group still fits a decimal.
-_GROUP_DIGITS = 7
+LIMB_BITS = 20
+WORD_LIMBS = 13
+
+# What a sum's top limb can carry fills this many more.
+_CARRY_LIMBS = 3
+# Decimal digits come in groups so small that 80 products of a limb and a group still add up within a bigint.
+_GROUP_DIGITS = 11
 _GROUP = 10**_GROUP_DIGITS
-_EXACT = "decimal(38,0)"
 
 
-def word_limbs(word: Column) -> list[Column]:
-    """The limbs of a 256-bit word of 64 hex digits, typed so that 10**14 of them can be summed."""
+def word_limbs(word: str) -> list[Column]:
+    """The limbs of the column ``word``, a 256-bit word of 64 hex digits. Leading zeros cost next to nothing."""
     limbs = []
-    for index in range(WORD_LIMBS):
-        end = _WORD_HEX_DIGITS - index * _LIMB_HEX_DIGITS
-        start = max(end - _LIMB_HEX_DIGITS, 0)
-        limbs.append(F.conv(F.substring(word, start + 1, end - start), 16, 10).cast("long").cast("decimal(20,0)"))
+    for end in range(64, 0, -5):
+        digits = f"substr({word}, {max(end - 4, 1)}, {min(end, 5)})"
+        limbs.append(F.expr(f"if(startswith({word}, '{'0' * end}'), 0, bigint(conv({digits}, 16, 10)))"))
     return limbs
 
 
 def word_to_text(word: Column) -> Column:
     """The decimal digits of a 256-bit word of 64 hex digits."""
-    limbs = word_limbs(word)
-    two_limbs = word.startswith("0" * (_WORD_HEX_DIGITS - 2 * _LIMB_HEX_DIGITS))
-    return (
-        F.when(word.startswith("0" * 48), F.conv(F.substring(word, 49, 16), 16, 10))
-        .when(two_limbs, (limbs[1] * 2**LIMB_BITS + limbs[0]).cast("string"))
-        .otherwise(unsigned_text(F.array(*limbs), WORD_LIMBS))
+    pieces = F.reverse(F.regexp_extract_all(F.concat(F.lit("0"), word), F.lit(".{5}"), 0))
+    limbs = F.transform(pieces, lambda piece: F.conv(piece, 16, 10).cast("long"))
+    return F.coalesce(short_word_text(word), unsigned_text(limbs, WORD_LIMBS))
+
+
+def short_word_text(word: Column) -> Column:
+    """`word_to_text` for words of up to 120 bits, which a decimal holds; null for larger ones."""
+    high, low = (F.conv(F.substring(word, start, 15), 16, 10) for start in (35, 50))
+    combined = high.cast("long").cast("decimal(19,0)") * 2**60 + low.cast("long")
+    return F.when(word.startswith("0" * 49), low).when(word.startswith("0" * 34), combined.cast("string"))
+
+
+def signed_text(limbs: list[str]) -> Column:
+    """The decimal digits of the summed limbs in these columns, with a minus sign if the total is negative."""
+    fits_decimal = F.expr(" AND ".join([f"abs({limbs[4]}) < 1e13", *(f"{limb} = 0" for limb in limbs[5:])]))
+    as_decimal = F.expr(
+        " + ".join(f"{limb} * {2 ** (LIMB_BITS * index)}BD" for index, limb in enumerate(limbs[:5]))
     )
+    array = F.expr(f"array({', '.join([*limbs, *['0L'] * _CARRY_LIMBS])})")
 
+    def wide(sign: Column) -> Column:
+        magnitude = _settled(F.transform(array, lambda limb: limb * sign))
+        return F.concat(
+            F.when(sign < 0, "-").otherwise(""), unsigned_text(magnitude, len(limbs) + _CARRY_LIMBS)
+        )
 
-def signed_text(limbs: list[Column]) -> Column:
-    """The decimal digits of summed limbs, with a minus sign if the total is negative."""
-    low, middle, *high = limbs
-    fits_decimal = (F.abs(middle) < 10**18) & (F.greatest(*map(F.abs, high)) == 0)
-    array = F.array(*limbs)
-    overflow = F.aggregate(array, _exact(0), lambda carry, limb: _floor_divide(carry + limb, 2**LIMB_BITS))
-    negated = F.transform(array, lambda limb: -limb)
-    magnitude = unsigned_text(F.when(overflow < 0, negated).otherwise(array), len(limbs))
-    return F.when(fits_decimal, (middle * 2**LIMB_BITS + low).cast("string")).otherwise(
-        F.concat(F.when(overflow < 0, "-").otherwise(""), magnitude)
+    last_carry = F.aggregate(array, F.expr("0L"), lambda carry, limb: F.shiftright(carry + limb, LIMB_BITS))
+    return F.when(fits_decimal, as_decimal.cast("string")).otherwise(
+        let(F.when(last_carry < 0, -1).otherwise(1), wide)
     )
 
 
+def _settled(limbs: Column) -> Column:
+    """The limbs of a total that is not negative, with every carry passed on. The pending one ends the list."""
+
+    def add_limb(done: Column, limb: Column) -> Column:
+        total = F.element_at(done, -1) + limb
+        split = F.array(total.bitwiseAND(2**LIMB_BITS - 1), F.shiftright(total, LIMB_BITS))
+        return F.concat(F.slice(done, 1, F.array_size(done) - 1), split)
+
+    return F.aggregate(limbs, F.expr("cast(array(0) AS array<bigint>)"), add_limb)
+
+
 def unsigned_text(limbs: Column, count: int) -> Column:
-    """The decimal digits of an array of ``count`` limbs whose total is not negative.
+    """The decimal digits of the first ``count`` limbs of an array, each from 0 to 2**20 - 1.
 
     This is long multiplication of the limbs with their weights, one group of digits at a time.
     """
 
+    def progress(limbs: Column, carry: Column, digits: Column) -> Column:
+        return F.struct(limbs.alias("limbs"), carry.alias("carry"), digits.alias("digits"))
+
     def next_group(state: Column, weights: Column) -> Column:
         def split(total: Column) -> Column:
-            group = F.lpad(F.pmod(total, _GROUP).cast("string"), _GROUP_DIGITS, "0")
-            return progress(state.limbs, _floor_divide(total, _GROUP), F.concat(group, state.digits))
+            group = F.lpad((total % _GROUP).cast("string"), _GROUP_DIGITS, "0")
+            return progress(
+                state.limbs, F.call_function("div", total, F.lit(_GROUP)), F.concat(group, state.digits)
+            )
 
         products = F.zip_with(state.limbs, weights, lambda limb, weight: limb * weight)
         return F.aggregate(products, state.carry, lambda total, product: total + product, split)
 
-    def progress(limbs: Column, carry: Column, digits: Column) -> Column:
-        return F.struct(limbs.alias("limbs"), carry.alias("carry"), digits.alias("digits"))
-
     def finish(state: Column) -> Column:
         return F.regexp_replace(F.concat(state.carry.cast("string"), state.digits), "^0+(?=.)", "")
 
-    return F.aggregate(_weight_groups(count), progress(limbs, _exact(0), F.lit("")), next_group, finish)
+    start = progress(F.slice(limbs, 1, count), F.expr("0L"), F.lit(""))
+    return F.aggregate(_weight_groups(count), start, next_group, finish)
 
 
 def _weight_groups(count: int) -> Column:
@@ -81,14 +105,6 @@ def _weight_groups(count: int) -> Column:
     weights = [2 ** (LIMB_BITS * index) for index in range(count)]
     groups = []
     while any(weights):
-        groups.append(f"array({', '.join(str(weight % _GROUP) for weight in weights)})")
+        groups.append(f"split('{' '.join(str(weight % _GROUP) for weight in weights)}', ' ')")
         weights = [weight // _GROUP for weight in weights]
-    return F.expr(f"array({', '.join(groups)})")
-
-
-def _exact(number: int) -> Column:
-    return F.lit(number).cast(_EXACT)
-
-
-def _floor_divide(value: Column, divisor: int) -> Column:
-    return ((value - F.pmod(value, divisor)) / divisor).cast(_EXACT)
+    return F.expr(f"cast(array({', '.join(groups)}) AS array<array<bigint>>)")

@@ -30,7 +30,11 @@ def greatest_id(target: DataFrame, id_column: str) -> int:
 
 
 def upsert(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = (), action: str | None = None
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    action: str | None = None
 ) -> DataFrame:
     """Overwrite the columns that ``changes`` has, even with null, and insert the keys that are new.
 
@@ -66,7 +70,10 @@ def update_from(
         changes = literal_table(target.sparkSession, rows, target.select(*names).schema.toNullable())
     latest, columns = _one_change_per_key(target, changes, keys, order)
     changed = F.col("_change").isNotNull()
-    values = {name: F.when(changed | F.lit(clear_unmatched), F.col("_change")[name]).otherwise(F.col(name)) for name in columns}
+    values = {
+        name: F.when(changed | F.lit(clear_unmatched), F.col("_change")[name]).otherwise(F.col(name))
+        for name in columns
+    }
     if matched:
         values[matched] = changed
     return lookup(target, latest, keys).withColumns(values).drop("_change")

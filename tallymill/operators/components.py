@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     edges = _simplified(edges)
     while True:
         stars = materialize(_local_stars(edges, len(passes), chunk_edges), "stars")
-        leaders = materialize(stars.groupBy("node").agg(F.min_by("hub", "priority").alias("component")), "leaders")
+        leaders = materialize(
+            stars.groupBy("node").agg(F.min_by("hub", "priority").alias("component")), "leaders"
+        )
         passes.append(leaders)
         spokes = stars.where("node <> hub")
         spokes = lookup(spokes, leaders.withColumnRenamed("component", "a"), ["node"], "inner")
@@ -40,7 +42,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     components = passes.pop()
     for leaders in reversed(passes):
         merged = lookup(leaders, components.withColumnRenamed("component", "merged"), {"component": "node"})
-        components = materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"), "components")
+        components = materialize(
+            merged.selectExpr("node", "coalesce(merged, component) AS component"), "components"
+        )
     return components
 
 
@@ -63,7 +67,9 @@ def _local_stars(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "hub": nodes.take(hubs), "priority": node_priorities[hubs]})
 
     node_type = edges.schema["a"].dataType.simpleString()
-    drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
+    drawn = edges.selectExpr(
+        "a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority"
+    )
     return drawn.mapInArrow(contract, f"node {node_type}, hub {node_type}, priority bigint")
 
 

@@ -55,7 +55,9 @@ def get_or_create(
 
     resolved = matched.withColumn("_new", F.lit(None))
     for key in unique_keys:
-        rows = created.select(*key, F.struct(F.col(id_column).alias("id"), F.col(request_id).alias("by")).alias("_row"))
+        rows = created.select(
+            *key, F.struct(F.col(id_column).alias("id"), F.col(request_id).alias("by")).alias("_row")
+        )
         in_time = F.when(F.col("_row.by") <= F.col(request_id), F.col("_row"))
         resolved = lookup(resolved, rows, key).withColumn("_new", F.coalesce("_new", in_time)).drop("_row")
     outcome = (
@@ -70,7 +72,9 @@ def get_or_create(
     return Resolution(outcomes, created.to(target.schema.toNullable()))
 
 
-def _with_match(requests: DataFrame, target: DataFrame, keys: Sequence[Key], id_column: str, name: str) -> DataFrame:
+def _with_match(
+    requests: DataFrame, target: DataFrame, keys: Sequence[Key], id_column: str, name: str
+) -> DataFrame:
     """Add the id that the first matching one of ``keys`` leads to."""
     requests = requests.withColumn(name, F.lit(None).cast("long"))
     for key in keys:

@@ -47,7 +47,10 @@ def _search_with_automaton(texts: DataFrame, column: str, keywords: list[str]) -
         automaton, words, lengths = shared.value
         for batch in batches:
             hits = chain.from_iterable(
-                (row, *hit) for row, text in enumerate(batch[column].to_pylist()) if text for hit in automaton.iter(text)
+                (row, *hit)
+                for row, text in enumerate(batch[column].to_pylist())
+                if text
+                for hit in automaton.iter(text)
             )
             while len(found := np.fromiter(islice(hits, 3 * _HITS_PER_BATCH), np.int32)):
                 rows, ends, numbers = found.reshape(-1, 3).T
@@ -66,7 +69,8 @@ def _search_with_joins(texts: DataFrame, column: str, keywords: DataFrame, longe
     """
     carried = texts.drop(column).columns
     anchors = keywords.selectExpr(
-        "left(keyword, shiftleft(1, length(bin(length(keyword))) - 1)) AS _anchor", "length(keyword) AS _length"
+        "left(keyword, shiftleft(1, length(bin(length(keyword))) - 1)) AS _anchor",
+        "length(keyword) AS _length"
     ).distinct()
     # Reaching a character takes time in proportion to its index, so texts are cut into overlapping pieces.
     size = max(_PIECE_CHARACTERS, longest)
@@ -78,7 +82,12 @@ def _search_with_joins(texts: DataFrame, column: str, keywords: DataFrame, longe
         .withColumn("_width", F.expr(f"explode(array({widths}))"))
         .withColumn("_ahead", F.expr("substring(_piece, _place, 2 * _width - 1)"))
         .where("length(_ahead) >= _width")
-        .selectExpr(*carried, f"_number * {size} + _place - 1 AS start_index", "_ahead", "left(_ahead, _width) AS _anchor")
+        .selectExpr(
+            *carried,
+            f"_number * {size} + _place - 1 AS start_index",
+            "_ahead",
+            "left(_ahead, _width) AS _anchor",
+        )
     )
     cuts = (
         lookup(places, anchors, ["_anchor"], "inner")

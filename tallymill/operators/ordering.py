@@ -8,6 +8,7 @@ because their borders are sampled and would differ if a lost executor's work wer
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ def with_group_position(
     """Number each group's rows from 0 in ascending ``order``, and give the group's size as ``total``."""
     blocks = _sorted_blocks(df, [*groups, *order])
     group = Window.partitionBy(*groups)
-    summaries = blocks.groupBy(*groups, "_block").agg(F.max("_seq").alias("_last"), F.count("*").alias("_size"))
+    summaries = blocks.groupBy(*groups, "_block").agg(
+        F.max("_seq").alias("_last"), F.count("*").alias("_size")
+    )
     shifts = summaries.select(
         *groups,
         "_block",
@@ -91,13 +94,15 @@ def as_of_join(rows: DataFrame, history: DataFrame, at: str, since: str) -> Data
         .agg(F.max("_entry").alias("_entry"), F.bool_or(F.isnull("_entry")).alias("_asked"))
     )
     blocks = _sorted_blocks(timeline, ["_time"])
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        blocks.groupBy("_block")
-        .agg(F.max("_entry").alias("_entry"))
-        .select("_block", F.max("_entry").over(earlier_blocks).alias("_carry"))
-    )
+    # Each block starts from the last entry of the nearest earlier block that has one.
+    lasts = blocks.groupBy("_block").agg(F.max("_entry").alias("_carry"))
+    summaries = lasts.toArrow().sort_by("_block")
+    sources = [None]
+    for row, last in enumerate(summaries["_carry"]):
+        sources.append(row if last.is_valid else sources[-1])
+    inherited = summaries["_carry"].take(pa.array(sources[:-1], pa.int32()))
+    carries = rows.sparkSession.createDataFrame(summaries.set_column(1, "_carry", inherited), lasts.schema)
     so_far = Window.partitionBy("_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     local = blocks.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far)).where("_asked")
-    answers = lookup(local, measured(carries), ["_block"]).selectExpr("_time", "coalesce(_entry, _carry) AS _entry")
+    answers = lookup(local, carries, ["_block"]).selectExpr("_time", "coalesce(_entry, _carry) AS _entry")
     return lookup(rows, answers, {at: "_time"}).select(*rows.columns, "_entry.*")

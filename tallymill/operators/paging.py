@@ -10,7 +10,9 @@ from tallymill.operators.ordering import with_group_position, with_position
 DEFAULT_PAGE_SIZE = 10
 
 
-def paginate(df: DataFrame, groups: Sequence[str], order: Sequence[str], size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def paginate(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """Add each row's ``page`` in its group and ``position`` on it, both from 1, and the group's ``total``."""
     _require_positive(size=size)
     placed = with_group_position(df, groups, order, "_place", "total")
@@ -18,7 +20,9 @@ def paginate(df: DataFrame, groups: Sequence[str], order: Sequence[str], size: i
     return placed.select(*df.columns, page.alias("page"), position.alias("position"), "total")
 
 
-def page_records(paged: DataFrame, groups: Sequence[str], item: Column, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def page_records(
+    paged: DataFrame, groups: Sequence[str], item: Column, size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """The result of `paginate` as one record per page: ``page``, ``size``, ``total`` and its items as ``data``.
 
     This nests a group of any size without building a list longer than a page.

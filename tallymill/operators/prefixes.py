@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.ip import address_bits, parse_address, prefix_masks
 from tallymill.operators.joins import lookup
 
@@ -19,21 +19,23 @@ PREFIX = ["family", "prefix_length", "high", "low"]
 
 def with_address(df: DataFrame, column: str) -> DataFrame:
     """Add the `PREFIX` columns of the address in ``column``; null where it is not valid."""
-    parsed = df.withColumn("_ip", evaluated_once(parse_address(F.col(column))))
+    parsed = with_computed(df, "_ip", parse_address(F.col(column)))
     length = F.when(F.isnotnull("_ip"), address_bits(F.col("_ip.family")))
     return parsed.select(df["*"], "_ip.family", length.alias("prefix_length"), "_ip.high", "_ip.low")
 
 
 def with_network(df: DataFrame, column: str) -> DataFrame:
     """Add the `PREFIX` columns of the ``address/length`` in ``column``, less any host bits; null where invalid."""
-    parsed = df.withColumn("_ip", evaluated_once(parse_address(F.substring_index(column, "/", 1))))
+    parsed = with_computed(df, "_ip", parse_address(F.substring_index(column, "/", 1)))
     length = F.regexp_extract(column, r"^[^/]*/([0-9]+)\z", 1).try_cast("int")
-    parsed = parsed.withColumn("_length", evaluated_once(length))
+    parsed = with_computed(parsed, "_length", length)
     ip, length = F.col("_ip"), F.col("_length")
     high_mask, low_mask = prefix_masks(length)
     values = [ip.family, length, ip.high.bitwiseAND(high_mask), ip.low.bitwiseAND(low_mask)]
     is_valid = ip.isNotNull() & (length <= address_bits(ip.family))
-    return parsed.select(df["*"], *(F.when(is_valid, value).alias(name) for name, value in zip(PREFIX, values)))
+    return parsed.select(
+        df["*"], *(F.when(is_valid, value).alias(name) for name, value in zip(PREFIX, values))
+    )
 
 
 def prefix_lengths(networks: DataFrame) -> dict[int, list[int]]:
@@ -44,8 +46,13 @@ def prefix_lengths(networks: DataFrame) -> dict[int, list[int]]:
 
 def enclosing_prefixes(df: DataFrame, lengths: Mapping[int, Sequence[int]]) -> DataFrame:
     """Repeat each row with its `PREFIX` cut to each of its family's ``lengths`` that is not longer than its own."""
-    listed = ", ".join(f"{family}, cast(array({', '.join(map(str, used))}) AS array<int>)" for family, used in lengths.items())
-    cut = df.withColumn("_length", F.expr(f"explode(map({listed})[family])")).where("_length <= prefix_length")
+    listed = ", ".join(
+        f"{family}, cast(array({', '.join(map(str, used))}) AS array<int>)"
+        for family, used in lengths.items()
+    )
+    cut = df.withColumn("_length", F.expr(f"explode(map({listed})[family])")).where(
+        "_length <= prefix_length"
+    )
     high_mask, low_mask = prefix_masks(F.col("_length"))
     prefix = {"high": F.col("high").bitwiseAND(high_mask), "low": F.col("low").bitwiseAND(low_mask)}
     return cut.withColumns({**prefix, "prefix_length": F.col("_length")}).drop("_length")

@@ -1,7 +1,9 @@
 """What the columns of a table hold, found in one pass however many columns there are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,12 +12,14 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType,
 
 from tallymill.functions.columns import any_of, quoted, require_columns
 from tallymill.operators.sizing import estimated_bytes
+from tallymill.session import tuned_for_wide_rows
 from tallymill.sources.literals import literal_table
 
 # Candidates for narrowing, smallest first.
 _INTEGER_RANGES = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}
 _FLOAT_LIMIT = float(np.finfo(np.float32).max)
 _EXACT_AS_DOUBLE = ("tinyint", "smallint", "int", "float", "double")
+_COLUMNS_PER_SET = 14
 
 
 @dataclass(frozen=True)
@@ -33,17 +37,20 @@ def table_info(df: DataFrame) -> TableInfo:
 def column_profile(df: DataFrame) -> DataFrame:
     """Count each column's missing and distinct values, and list the values if there are two at most."""
 
-    def cell(position: int, field: StructField) -> str:
+    def cell(field: StructField) -> str:
         name = quoted(field.name)
         number = f"nanvl(double({name}), NULL)" if isinstance(field.dataType, NumericType) else "double(NULL)"
         text = "string(NULL)" if field.dataType.simpleString() in _EXACT_AS_DOUBLE else f"string({name})"
-        return f"{position}, {number}, {text}"
+        return f"{number}, {text}"
+
+    def stacked(fields: Mapping[int, StructField]) -> DataFrame:
+        cells = ", ".join(f"{position}, {cell(field)}" for position, field in fields.items())
+        return df.selectExpr(f"stack({len(fields)}, {cells}) AS (position, number, text)")
 
-    cells = ", ".join(cell(position, field) for position, field in enumerate(df.schema))
-    values = df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (position, number, text)")
     # The least and the greatest value are all there is to list, so no values need collecting.
     summary = (
-        values.groupBy("position", "number", "text")
+        _by_column_sets(df, stacked)
+        .groupBy("position", "number", "text")
         .agg(F.count("*").alias("cells"))
         .groupBy("position")
         .agg(
@@ -53,8 +60,12 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.expr("array(min(text), max(text)) AS texts"),
         )
     )
+    columns = [
+        (index, field.name, isinstance(field.dataType, NumericType)) for index, field in enumerate(df.schema)
+    ]
     return (
-        _named(summary, df)
+        literal_table(df.sparkSession, columns, "position int, column_name string, is_numeric boolean")
+        .join(summary, "position", "left")
         .fillna(0, ["missing_count", "distinct_count"])
         .selectExpr(
             "column_name",
@@ -69,44 +80,45 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, accuracy: int = 4000) -> DataFrame:
+def describe(df: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column's finite values.
 
     The quartiles come from sketches, and their ranks are off by at most ``n / accuracy``.
     """
     require_columns(df, numeric=df.columns)
-    cells = ", ".join(f"double({quoted(name)})" for name in df.columns)
-    summary = (
-        df.selectExpr(f"posexplode(array({cells})) AS (position, value)")
-        .where("abs(value) < double('inf')")
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    return _named(summary, df).selectExpr(
-        "column_name",
-        "nvl(value_count, 0) AS value_count",
+
+    def figures(position: int, field: StructField) -> str:
+        number = f"double({quoted(field.name)})"
+        value = f"if(abs({number}) < double('inf'), {number}, NULL)"
+        return f"""(
+            {position} AS position, count({value}) AS value_count, avg({value}) AS mean,
+            stddev_samp({value}) AS std, min({value}) AS min_value, max({value}) AS max_value,
+            percentile_approx({value}, array(0.25, 0.5, 0.75), {accuracy}) AS quartiles)"""
+
+    def summarised(fields: Mapping[int, StructField]) -> DataFrame:
+        return df.selectExpr(f"inline(array({', '.join(starmap(figures, fields.items()))}))")
+
+    return _by_column_sets(df, summarised).select(
+        F.get(F.lit(df.columns), "position").alias("column_name"),
+        "value_count",
         "mean",
         "std",
         "min_value",
-        "quartiles[0] AS p25",
-        "quartiles[1] AS p50",
-        "quartiles[2] AS p75",
+        *(F.get("quartiles", index).alias(name) for index, name in enumerate(["p25", "p50", "p75"])),
         "max_value",
     )
 
 
-def _named(summary: DataFrame, df: DataFrame) -> DataFrame:
-    """``summary`` by column ``position`` with names, and with a row for columns that had nothing to count."""
-    columns = [(index, field.name, isinstance(field.dataType, NumericType)) for index, field in enumerate(df.schema)]
-    names = literal_table(df.sparkSession, columns, "position int, column_name string, is_numeric boolean")
-    return names.join(summary, "position", "left")
+def _by_column_sets(df: DataFrame, build: Callable[[Mapping[int, StructField]], DataFrame]) -> DataFrame:
+    """The union of ``build`` over sets of a few columns, given by position.
+
+    A columnar table is still read only once, by more tasks and with generated code that stays small.
+    """
+    fields = list(enumerate(df.schema))
+    sets = (
+        dict(fields[start : start + _COLUMNS_PER_SET]) for start in range(0, len(fields), _COLUMNS_PER_SET)
+    )
+    return reduce(DataFrame.union, map(build, sets))
 
 
 def narrow_types(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,12 +127,16 @@ def narrow_types(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the cast table and a report of old types, new types and bounds. Only the range is considered:
     a double that becomes a float loses precision.
     """
-    fields = [field for field in df.schema if isinstance(field.dataType, (IntegralType, FloatType, DoubleType))]
+    fields = [
+        field for field in df.schema if isinstance(field.dataType, (IntegralType, FloatType, DoubleType))
+    ]
     report = []
     for field, (low, high) in zip(fields, _bounds(df, fields)):
         bounds = (None, None) if low is None else (float(low), float(high))
         report.append((field.name, field.dataType.simpleString(), _narrowest(field, low, high), *bounds))
-    casts = {name: f"cast({quoted(name)} AS {new_type}) AS {quoted(name)}" for name, _, new_type, _, _ in report}
+    casts = {
+        name: f"cast({quoted(name)} AS {new_type}) AS {quoted(name)}" for name, _, new_type, _, _ in report
+    }
     narrowed = df.selectExpr(*(casts.get(name, quoted(name)) for name in df.columns))
     schema = "column_name string, old_type string, new_type string, min_value double, max_value double"
     return narrowed, literal_table(df.sparkSession, report, schema)
@@ -128,10 +144,17 @@ def narrow_types(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _bounds(df: DataFrame, fields: Sequence[StructField]) -> Sequence[Sequence]:
     values = [
-        quoted(field.name) if isinstance(field.dataType, IntegralType) else f"nanvl({quoted(field.name)}, NULL)"
+        quoted(field.name)
+        if isinstance(field.dataType, IntegralType)
+        else f"nanvl({quoted(field.name)}, NULL)"
         for field in fields
     ]
-    return df.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first() if fields else []
+    with tuned_for_wide_rows(df.sparkSession):
+        return (
+            df.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
+            if fields
+            else []
+        )
 
 
 def _narrowest(field: StructField, low: float | None, high: float | None) -> str:
@@ -139,7 +162,9 @@ def _narrowest(field: StructField, low: float | None, high: float | None) -> str
         return "float" if low is None or -_FLOAT_LIMIT < low <= high < _FLOAT_LIMIT else "double"
     if low is None:
         return field.dataType.simpleString()
-    return next((name for name, span in _INTEGER_RANGES.items() if span.min < low <= high < span.max), "bigint")
+    return next(
+        (name for name, span in _INTEGER_RANGES.items() if span.min < low <= high < span.max), "bigint"
+    )
 
 
 def incomplete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -158,7 +183,9 @@ def incomplete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def key_suffixes(df: DataFrame, key: str, group: str, lengths: Sequence[int] = (16, 24, 32)) -> DataFrame:
     """Test per group whether ``key`` is unique, and find the shortest of its endings that is."""
     lengths = sorted(lengths)
-    endings = (F.count_distinct(F.right(key, F.lit(length))).alias(f"distinct_{length}") for length in lengths)
+    endings = (
+        F.count_distinct(F.right(key, F.lit(length))).alias(f"distinct_{length}") for length in lengths
+    )
     counts = df.groupBy(group).agg(
         F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_ids"), *endings
     )

@@ -9,29 +9,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup
 from tallymill.operators.sequences import explode_sequence
 
 
-def merge_ranges(ranges: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def merge_ranges(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Fuse each group's ranges that overlap or touch, through chains of any length."""
-    merged = merged_starts(ranges, groups).groupBy(*groups, "merged_start").agg(F.max("last_ip").alias("last_ip"))
+    merged = (
+        merged_starts(ranges, groups).groupBy(*groups, "merged_start").agg(F.max("last_ip").alias("last_ip"))
+    )
     return merged.withColumnRenamed("merged_start", "first_ip")
 
 
-def merged_starts(ranges: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def merged_starts(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For each group and ``first_ip``, its farthest ``last_ip`` and the ``merged_start`` of its fused range."""
     bucket = [*groups, "_bucket"]
+
+    def fused(heads: DataFrame) -> DataFrame:
+        start = "if(first_ip <= _open_end + 1, _open_start, first_ip) AS merged_start"
+        return _with_open_range(heads, bucket).selectExpr(*bucket, "first_ip", "last_ip", start)
+
     heads = ranges.groupBy(*groups, "first_ip").agg(F.max("last_ip").alias("last_ip"))
-    local = _with_open_range(heads.withColumn("_bucket", F.shiftright("first_ip", 16)), bucket).selectExpr(
-        *bucket, "first_ip", "last_ip", "if(first_ip <= _open_end + 1, _open_start, first_ip) AS _start"
+    heads = heads.withColumn("_bucket", F.shiftright("first_ip", 16))
+    # Only the last fused range of a bucket can reach into later buckets. Fusing those gives the range that
+    # is open where each bucket begins, and with that range added the bucket can be fused on its own.
+    tails = (
+        fused(heads)
+        .groupBy(*bucket)
+        .agg(F.max("merged_start").alias("first_ip"), F.max("last_ip").alias("last_ip"))
     )
-    # Only the last fused range of a bucket can reach into later buckets.
-    tails = local.groupBy(*bucket).agg(F.max("_start").alias("first_ip"), F.max("last_ip").alias("last_ip"))
-    entering = _with_open_range(tails, groups).select(*bucket, "_open_start", "_open_end")
-    return lookup(local, entering, bucket, "inner", nulls_match=True).selectExpr(
-        *groups, "first_ip", "last_ip", "if(_start <= _open_end + 1, _open_start, _start) AS merged_start"
+    entering = _with_open_range(tails, groups).selectExpr(
+        *bucket, "_open_start AS first_ip", "_open_end AS last_ip"
     )
+    return fused(heads.unionByName(entering)).where("shiftright(first_ip, 16) = _bucket").drop("_bucket")
 
 
 def _with_open_range(ranges: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -51,9 +60,13 @@ def cidr_cover(ranges: DataFrame) -> DataFrame:
     others = ranges.drop("first_ip", "last_ip").columns
     return (
         ranges.selectExpr("*", "explode(sequence(0, length(bin(last_ip - first_ip + 1)) - 1)) AS _bits")
-        .selectExpr("*", "shiftright(first_ip - 1, _bits) + 1 AS _low", "shiftright(last_ip + 1, _bits) - 1 AS _high")
+        .selectExpr(
+            "*", "shiftright(first_ip - 1, _bits) + 1 AS _low", "shiftright(last_ip + 1, _bits) - 1 AS _high"
+        )
         .where("_low <= _high")
-        .selectExpr("*", "explode(array(if(_low % 2 = 1, _low, NULL), if(_high % 2 = 0, _high, NULL))) AS _block")
+        .selectExpr(
+            "*", "explode(array(if(_low % 2 = 1, _low, NULL), if(_high % 2 = 0, _high, NULL))) AS _block"
+        )
         .where("_block IS NOT NULL")
         .selectExpr(*others, "shiftleft(_block, _bits) AS first_ip", "32 - _bits AS prefix_length")
     )

@@ -63,12 +63,16 @@ class ScoreProfile:
     @classmethod
     def from_dict(cls, settings: Mapping) -> "ScoreProfile":
         try:
-            return cls(**{**settings, "rules": tuple(ScoreRule(**rule) for rule in settings.get("rules", ()))})
+            return cls(
+                **{**settings, "rules": tuple(ScoreRule(**rule) for rule in settings.get("rules", ()))}
+            )
         except TypeError as error:
             raise ValueError(f"invalid score profile: {error}") from error
 
     def check(self, df: DataFrame) -> None:
-        require_columns(df, [self.group_by], numeric=[rule.source for rule in self.rules], absent=self.outputs)
+        require_columns(
+            df, [self.group_by], numeric=[rule.source for rule in self.rules], absent=self.outputs
+        )
 
 
 def _values(df: DataFrame, profile: ScoreProfile, *carried: str) -> DataFrame:
@@ -78,6 +82,17 @@ def _values(df: DataFrame, profile: ScoreProfile, *carried: str) -> DataFrame:
     return grouped.select(profile.group_by, *carried, values).where("_value IS NOT NULL")
 
 
+def _cuts_below(cuts: Column, rule: ScoreRule) -> Column:
+    """How many of the ascending ``cuts``, one per label at most, lie below the row's value; null for null."""
+    value = rule.sort_value()
+    halvings = F.lit([2**power for power in reversed(range(len(rule.labels).bit_length()))])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < value, passed + step).otherwise(passed)
+
+    return F.when(value.isNotNull(), F.aggregate(halvings, F.lit(0), bisect))
+
+
 def rank_scores(df: DataFrame, profile: ScoreProfile) -> DataFrame:
     """Add each rule's score: label number ``ceil(rank / n * labels)``, where ties share the lowest rank.
 
@@ -92,17 +107,21 @@ def rank_scores(df: DataFrame, profile: ScoreProfile) -> DataFrame:
     ranked = with_running_sum(counts, contest, ["_value"], "_ties", "_up_to", "_n")
     label_count = F.lit([len(rule.labels) for rule in profile.rules])[F.col("_rule")]
     label_number = F.ceil(F.expr("(_up_to - _ties + 1) / _n") * label_count)
-    cuts = ranked.groupBy(*contest, label_number.alias("_number")).agg(F.min("_value").alias("_least"))
+    cuts = ranked.groupBy(*contest, label_number.alias("_number")).agg(F.max("_value").alias("_greatest"))
 
     def cuts_of(index: int) -> Column:
-        cut = F.when(F.col("_rule") == index, F.struct("_least", "_number"))
-        return F.sort_array(F.collect_list(cut))
+        listed = F.sort_array(
+            F.collect_list(F.when(F.col("_rule") == index, F.struct("_greatest", "_number")))
+        )
+        return F.struct(listed["_greatest"].alias("_greatest"), listed["_number"].alias("_number"))
 
     def score(index: int, rule: ScoreRule) -> Column:
-        reached = F.filter(F.col("_cuts")[index], lambda cut: cut["_least"] <= rule.sort_value())
-        return rule.label(F.try_element_at(reached, F.lit(-1))["_number"])
+        own = F.col("_cuts")[index]
+        return rule.label(F.get(own["_number"], _cuts_below(own["_greatest"], rule)))
 
-    per_group = cuts.groupBy(profile.group_by).agg(F.array(*map(cuts_of, range(len(profile.rules)))).alias("_cuts"))
+    per_group = cuts.groupBy(profile.group_by).agg(
+        F.array(*map(cuts_of, range(len(profile.rules)))).alias("_cuts")
+    )
     scores = {rule.output: score(index, rule) for index, rule in enumerate(profile.rules)}
     return lookup(df, materialize(per_group, "cuts"), [profile.group_by]).withColumns(scores).drop("_cuts")
 
@@ -122,7 +141,7 @@ def approximate_rank_scores(df: DataFrame, profile: ScoreProfile, rank_error: fl
 
     def score(index: int, rule: ScoreRule) -> Column:
         summary, labels, value = F.col("_sketches")[index], len(rule.labels), rule.sort_value()
-        passed = F.least(F.size(F.filter(summary.cuts, lambda cut: cut < value)), F.lit(labels - 1))
+        passed = F.least(_cuts_below(summary.cuts, rule), F.lit(labels - 1))
         # Going through a rank keeps small groups right, in which some labels are given to nobody.
         rank = F.floor(passed * summary.n / labels) + 1
         return F.when(value.isNotNull(), rule.label(F.ceil(rank * labels / summary.n)))
@@ -148,7 +167,9 @@ def quantile_scores(df: DataFrame, profile: ScoreProfile, row_key: str) -> DataF
     contest = [profile.group_by, "_rule"]
     values = _values(df, profile, row_key)
     # N rows form fewer than sqrt(2N) different group sizes.
-    sizes = values.groupBy(*contest).agg(F.count("*").alias("_size")).groupBy("_rule", "_size").count().collect()
+    sizes = (
+        values.groupBy(*contest).agg(F.count("*").alias("_size")).groupBy("_rule", "_size").count().collect()
+    )
     scores = {}
     for index, (rule, rank) in enumerate(zip(profile.rules, rank_names)):
         edges = rank_edges({size: groups for number, size, groups in sizes if number == index}, QUANTILE_BINS)
@@ -159,7 +180,10 @@ def quantile_scores(df: DataFrame, profile: ScoreProfile, row_key: str) -> DataF
 
     placed = with_group_position(values, contest, ["_value", row_key], "_place", "_size")
     ranks = placed.groupBy(row_key).agg(
-        *(F.expr(f"max(if(_rule = {index}, _place + 1, NULL))").alias(rank) for index, rank in enumerate(rank_names))
+        *(
+            F.expr(f"max(if(_rule = {index}, _place + 1, NULL))").alias(rank)
+            for index, rank in enumerate(rank_names)
+        )
     )
     return df.join(ranks, row_key, "left").withColumns(scores)
 

@@ -22,6 +22,8 @@ def explode_sequence(df: DataFrame, first: Column, last: Column, name: str, step
         df.withColumns({"_first": first.cast("long"), "_last": last.cast("long")})
         .withColumn("_first", F.expr(f"explode(if(_first <= _last, sequence(_first, _last, {span}L), NULL))"))
         .repartition(partitions)
-        .withColumn(name, F.expr(f"explode(sequence(_first, _first + least(_last - _first, {span - 1}L), {step}L))"))
+        .withColumn(
+            name, F.expr(f"explode(sequence(_first, _first + least(_last - _first, {span - 1}L), {step}L))")
+        )
         .drop("_first", "_last")
     )

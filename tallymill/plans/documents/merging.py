@@ -24,11 +24,15 @@ _RUNS_PER_BATCH = 1000
 
 def deep_merge(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Per key, how many of ``column``'s texts are objects (``merged_count``) and their ``merged`` result."""
-    run_schema = StructType([*df.select(*keys).schema, *StructType.fromDDL("objects bigint, effect array<string>")])
+    run_schema = StructType(
+        [*df.select(*keys).schema, *StructType.fromDDL("objects bigint, effect array<string>")]
+    )
     arrow_schema = to_arrow_schema(run_schema)
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = _runs(row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
+        runs = _runs(
+            row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns))
+        )
         while chunk := list(islice(runs, _RUNS_PER_BATCH)):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 

@@ -43,7 +43,10 @@ def normalise_answers(answers: DataFrame, column: str, table: StoredTable) -> Da
     """
     results = answers.withColumn("_result", map_values(_normalise, _RESULT, column))
     fields = {column: "record", "is_json": "is_json", "members": "members"}
-    stored = table.replace(results.withColumns({name: results["_result"][field] for name, field in fields.items()}).drop("_result"))
+    stored = table.replace(
+        results.withColumns({name: results["_result"][field] for name, field in fields.items()})
+        .drop("_result")
+    )
     if broken := stored.where("NOT is_json").count():
         logger.warning("%d answers are not JSON; they are marked in %s", broken, table.path)
     return stored
@@ -92,7 +95,8 @@ def _converter(key: str) -> Callable[[str], str | None] | None:
 def _truncated(text: str) -> Number | None:
     if not _NUMBER.fullmatch(text):
         return None
-    return Number(f"{Decimal(text).to_integral_value(ROUND_DOWN):zf}")
+    whole = Decimal(text).to_integral_value(ROUND_DOWN)
+    return Number(f"{whole:f}" if whole else "0")
 
 
 def _integer(text: str) -> Number | None:

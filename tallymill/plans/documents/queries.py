@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.json_columns import object_keys
 from tallymill.functions.json_text import values_at
 from tallymill.operators.sizing import spread
@@ -54,11 +54,15 @@ def payload_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         "hp_now": ["stats", "hp", "now"],
         "first_earning": ["history", 0, "earning"],
     }
-    found = _payloads(spark, data_dir).withColumn("found", values_at("payload", {**paths, "tags": ["tags", ...]}))
+    found = _payloads(spark, data_dir).withColumn(
+        "found", values_at("payload", {**paths, "tags": ["tags", ...]})
+    )
     scalars = (_text_if(found.found[name], "string", "number", "boolean") for name in paths)
     tags = F.filter("found.tags", lambda tag: _text_if(tag, "string") != "").text
     return found.select(
-        "report_id", *(F.coalesce(text, F.lit("")).alias(name) for name, text in zip(paths, scalars)), tags.alias("tags")
+        "report_id",
+        *(F.coalesce(text, F.lit("")).alias(name) for name, text in zip(paths, scalars)),
+        tags.alias("tags")
     )
 
 
@@ -67,8 +71,8 @@ def payload_unread_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     unread = F.sort_array(F.array_except(object_keys(F.col("payload")), F.lit(READ_KEYS)))
     return (
         _payloads(spark, data_dir)
-        .select("report_id", evaluated_once(unread).alias("unread_keys"))
-        .withColumn("unread_count", F.array_size("unread_keys"))
+        .transform(with_computed, "unread_keys", unread)
+        .selectExpr("report_id", "unread_keys", "array_size(unread_keys) AS unread_count")
         .where("unread_count > 0")
     )
 
@@ -77,7 +81,7 @@ def attrs_typed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read typed columns from the attrs that have the key max, and test for max 4 and not deleted."""
     paths = {name: [name] for name in ("max", "rate", "desc", "is_deleted")} | {"first_aa": ["min", 0, "aa"]}
     registry = spread(read_table(spark, data_dir, "token_registry"))
-    found = registry.select("registry_id", evaluated_once(values_at("attrs", paths)).alias("found"))
+    found = with_computed(registry, "found", values_at("attrs", paths))
 
     def integer(name: str) -> Column:
         text = _text_if(found.found[name], "number", "string")

@@ -18,7 +18,9 @@ EARLIEST_YEAR = 1900
 
 def read_exit_lists(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Headerless CSV files of company id and date; no paths give an empty list."""
-    return read_csv(spark, paths, EXIT_SCHEMA, header=False) if paths else literal_table(spark, [], EXIT_SCHEMA)
+    return (
+        read_csv(spark, paths, EXIT_SCHEMA, header=False) if paths else literal_table(spark, [], EXIT_SCHEMA)
+    )
 
 
 def exit_year(exit_date: Column) -> Column:
@@ -30,7 +32,9 @@ def mark_exits(companies: DataFrame, exits: DataFrame, file_column: str) -> Data
     """Add the latest year of the row's file, the company's earliest exit, and whether the row is ``kept``."""
     first_exits = exits.groupBy("id1").agg(F.min(exit_year(F.col("exit_date"))).alias("exit_year"))
     dated = with_group_values(companies, [file_column], {"file_year": F.max("t1").cast("int")})
-    return lookup(dated, first_exits, ["id1"]).withColumn("kept", F.expr("(exit_year < file_year) IS NOT TRUE"))
+    return lookup(dated, first_exits, ["id1"]).withColumn(
+        "kept", F.expr("(exit_year < file_year) IS NOT TRUE")
+    )
 
 
 def mark_exits_and_repeats(companies: DataFrame, exits: DataFrame, file_column: str) -> DataFrame:
@@ -42,4 +46,6 @@ def mark_exits_and_repeats(companies: DataFrame, exits: DataFrame, file_column:
 
 
 def exclusion_report(marked: DataFrame, file_column: str) -> DataFrame:
-    return marked.groupBy(file_column).agg(F.count("*").alias("rows_before"), F.count_if("kept").alias("rows_after"))
+    return marked.groupBy(file_column).agg(
+        F.count("*").alias("rows_before"), F.count_if("kept").alias("rows_after")
+    )

@@ -35,7 +35,9 @@ def compact(
     rows = indexed.count()
     files = _consecutive_parts(indexed, rows, file_count or rows // target_rows + 1)
     stored = StoredTable(indexed.sparkSession, path).replace(files, options={"compression": "none"})
-    return stored.withColumn("file_no", F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int"))
+    return stored.withColumn(
+        "file_no", F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int")
+    )
 
 
 def file_boundaries(compacted: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallymill.operators.grouping import with_group_values
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_position, with_row_index
 from tallymill.plans.entities.exits import exclusion_report, mark_exits, read_exit_lists
+from tallymill.session import run_together
 from tallymill.sources.catalog import COMPANY_FIELDS, COMPANY_SCHEMA
 from tallymill.sources.csv_files import read_records
 from tallymill.sources.scratch import materialize
@@ -29,7 +30,9 @@ def read_company_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return read_records(spark, paths, COMPANY_SCHEMA, header_mark="ID1", required=("t1", "pro"))
 
 
-def load_companies(spark: SparkSession, paths: Sequence[str], exit_paths: Sequence[str], output: str) -> DataFrame:
+def load_companies(
+    spark: SparkSession, paths: Sequence[str], exit_paths: Sequence[str], output: str
+) -> DataFrame:
     """Load company files into one dataset, without the companies struck off before each file's year.
 
     Three stored tables under ``output`` are replaced: ``rejected`` holds the bad lines, ``file_report``
@@ -37,15 +40,19 @@ def load_companies(spark: SparkSession, paths: Sequence[str], exit_paths: Sequen
     records with a ``row_index`` in file and line order. ``companies`` is committed last.
     """
     lines = read_company_files(spark, paths)
-    _quarantine(lines, output)
     records = lines.where(_IS_RECORD)
 
     # Exclusion and numbering work on a few columns; the wide records are moved once, to get their index.
-    marked = mark_exits(records.select(*_LINE_KEY, "id1", "t1"), read_exit_lists(spark, exit_paths), "file_name")
+    marked = mark_exits(
+        records.select(*_LINE_KEY, "id1", "t1"), read_exit_lists(spark, exit_paths), "file_name"
+    )
     marks = materialize(marked.select(*_LINE_KEY, "kept"), "marks")
-    StoredTable(spark, f"{output}/file_report").replace(exclusion_report(marks, "file_name"))
-
-    index = with_position(marks.where("kept").select(*_LINE_KEY), _LINE_KEY, "row_index")
+    index, *_ = run_together(
+        spark,
+        lambda: with_position(marks.where("kept").select(*_LINE_KEY), _LINE_KEY, "row_index"),
+        lambda: StoredTable(spark, f"{output}/file_report").replace(exclusion_report(marks, "file_name")),
+        lambda: _quarantine(lines, output),
+    )
     companies = records.join(index, _LINE_KEY).selectExpr("row_index", "file_name", *COMPANY_FIELDS)
     return StoredTable(spark, f"{output}/companies").replace(companies, options=PARQUET_OPTIONS)
 
@@ -75,14 +82,22 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
             "if(accepted, max_year, NULL) AS max_year",
         )
     )
-    refused, example = report.where("NOT accepted").agg(F.count_distinct("delivery"), F.min("delivery")).first()
+    refused, example = (
+        report.where("NOT accepted").agg(F.count_distinct("delivery"), F.min("delivery")).first()
+    )
     if refused:
-        logger.error("refused %d deliveries whose files disagree on having a header, such as %s", refused, example)
+        logger.error(
+            "refused %d deliveries whose files disagree on having a header, such as %s", refused, example
+        )
 
     accepted = lookup(lines, report.where("accepted").select("file_name"), ["file_name"], "left_semi")
-    _quarantine(accepted, output)
     records = accepted.where(_IS_RECORD).selectExpr("file_name", *COMPANY_FIELDS, "delivery")
-    StoredTable(spark, f"{output}/deliveries").replace(records, partition_by=["delivery"], options=PARQUET_OPTIONS)
+    deliveries = StoredTable(spark, f"{output}/deliveries")
+    run_together(
+        spark,
+        lambda: deliveries.replace(records, partition_by=["delivery"], options=PARQUET_OPTIONS),
+        lambda: _quarantine(accepted, output),
+    )
     return report
 
 
@@ -93,9 +108,12 @@ def split_companies(spark: SparkSession, paths: Sequence[str], output: str) -> D
     """
     records = read_company_files(spark, paths).where(_IS_RECORD)
     indexed = with_row_index(records, _LINE_KEY).selectExpr("row_index", *COMPANY_FIELDS)
-    wide = StoredTable(spark, f"{output}/wide").replace(indexed.drop("id2"), options=PARQUET_OPTIONS)
     relations = indexed.select("row_index", "id1", "id2")
-    narrow = StoredTable(spark, f"{output}/narrow").replace(relations, options=PARQUET_OPTIONS)
+    wide, narrow = run_together(
+        spark,
+        lambda: StoredTable(spark, f"{output}/wide").replace(indexed.drop("id2"), options=PARQUET_OPTIONS),
+        lambda: StoredTable(spark, f"{output}/narrow").replace(relations, options=PARQUET_OPTIONS),
+    )
     return wide.join(narrow.drop("id1"), "row_index")
 
 

@@ -22,6 +22,7 @@ from tallymill.operators.scoring import (
 )
 from tallymill.plans.entities import exits, export, links
 from tallymill.plans.entities.indicators import Stage, report_scores, save_stage
+from tallymill.session import run_together
 from tallymill.sources.catalog import COMPANY_FIELDS, MEASURES, read_table
 from tallymill.sources.csv_files import read_record_texts
 from tallymill.sources.scratch import materialize, scratch_path
@@ -86,7 +87,9 @@ def entity_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place companies within their year by f11 and reversed d11, and score the places in ten quantile bins."""
     rules = [ScoreRule("f11", "f11_score"), ScoreRule("d11", "d11_score", reverse=True)]
     scored = quantile_scores(read_table(spark, data_dir, "entity_years"), ScoreProfile("t1", rules), "row_id")
-    scores = materialize(scored.select("row_id", "t1", "f11_rank", "f11_score", "d11_rank", "d11_score"), "scores")
+    scores = materialize(
+        scored.select("row_id", "t1", "f11_rank", "f11_score", "d11_rank", "d11_score"), "scores"
+    )
     report_scores(scores, "f11_score")
     return scores
 
@@ -103,7 +106,9 @@ def entity_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_exclusion_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the rows that the exit lists remove, under the plain rule and the one that also drops repeats."""
     companies = read_table(spark, data_dir, "entity_years").select("row_id", "source_file", "id1", "t1")
-    marked = exits.mark_exits_and_repeats(companies, read_table(spark, data_dir, "entity_exits"), "source_file")
+    marked = exits.mark_exits_and_repeats(
+        companies, read_table(spark, data_dir, "entity_exits"), "source_file"
+    )
     marks = materialize(marked.drop("t1"), "marks")
     scratch_table(spark, "file_report").replace(exits.exclusion_report(marks, "source_file"))
     return marks
@@ -128,7 +133,9 @@ def entity_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_group_mean_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its industry's count and mean of m11 to every company row."""
-    companies = read_table(spark, data_dir, "entity_years").select("row_id", "ind", nan_to_null("m11").alias("m11"))
+    companies = read_table(spark, data_dir, "entity_years").select(
+        "row_id", "ind", nan_to_null("m11").alias("m11")
+    )
     return with_group_values(companies, ["ind"], {"group_count": F.count("m11"), "group_mean": F.avg("m11")})
 
 
@@ -140,7 +147,9 @@ def entity_first_value_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_row": F.min("row_id"),
     }
     merged = with_group_values(read_table(spark, data_dir, "entity_years"), ["id1"], baseline)
-    return merged.selectExpr("row_id", "id1", "t1", "first_t1", "first_m11", "row_id <=> first_row AS is_first")
+    return merged.selectExpr(
+        "row_id", "id1", "t1", "first_t1", "first_m11", "row_id <=> first_row AS is_first"
+    )
 
 
 def entity_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +183,9 @@ def entity_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the table as headerless CSV with a row index and whole numbers, and read the records back."""
     folder = scratch_path(spark, "csv_export")
     companies = read_table(spark, data_dir, "entity_years")
-    export.export_csv(companies, folder, ["row_id"], list(COMPANY_FIELDS), header=False, index=True, decimals=0)
+    export.export_csv(
+        companies, folder, ["row_id"], list(COMPANY_FIELDS), header=False, index=True, decimals=0
+    )
     records = read_record_texts(spark, folder)
     return records.selectExpr("bigint(substring_index(record, ',', 1)) AS row_index", "record AS csv_line")
 
@@ -187,7 +198,10 @@ def entity_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         files = export.file_boundaries(export.compact(indexed, scratch_path(spark, name), **size), "row_id")
         return files.select(F.lit(name).alias("layout"), "*")
 
-    return layout("by_rows", target_rows=export.DEFAULT_FILE_ROWS).unionByName(layout("by_count", file_count=200))
+    by_rows, by_count = run_together(
+        spark, lambda: layout("by_rows", target_rows=500_000), lambda: layout("by_count", file_count=200)
+    )
+    return by_rows.unionByName(by_count)
 
 
 def entity_key_suffix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.wide_integers import WORD_LIMBS, signed_text, word_limbs, word_to_text
 from tallymill.plans.ledger.events import ZERO_ADDRESS, multi_token_items, nft_transfers
 
@@ -20,11 +20,10 @@ def net_balances(transfers: DataFrame, assets: list[str], *figures: Column) -> D
 
     ``transfers`` are distinct and have a ``value_word``; they may be a stream.
     """
-    entries = both_sides(transfers.withColumns(dict(zip(_LIMBS, word_limbs(F.col("value_word"))))))
-    sums = (F.expr(f"sum(if(sign > 0, {limb}, -{limb})) AS {limb}") for limb in _LIMBS)
+    entries = both_sides(transfers.withColumns(dict(zip(_LIMBS, word_limbs("value_word")))))
+    sums = (F.expr(f"sum(sign * {limb}) AS {limb}") for limb in _LIMBS)
     totals = entries.groupBy(*assets, "account").agg(*sums, *figures)
-    balance = evaluated_once(signed_text([F.col(limb) for limb in _LIMBS]))
-    return totals.withColumn("balance", balance).drop(*_LIMBS)
+    return with_computed(totals, "balance", signed_text(_LIMBS)).drop(*_LIMBS)
 
 
 def multi_token_holdings(logs: DataFrame) -> DataFrame:

@@ -24,8 +24,13 @@ def receipts(logs: DataFrame, **filters) -> DataFrame:
     return (
         filter_logs(logs, **filters)
         .groupBy("block_number", "transaction_hash")
-        .agg(F.min("transaction_index").alias("transaction_index"), F.sort_array(F.collect_set(log)).alias("logs"))
-        .selectExpr("block_number", "transaction_hash", "transaction_index", "bigint(size(logs)) AS log_count", "logs")
+        .agg(
+            F.min("transaction_index").alias("transaction_index"),
+            F.sort_array(F.collect_set(log)).alias("logs"),
+        )
+        .selectExpr(
+            "block_number", "transaction_hash", "transaction_index", "bigint(size(logs)) AS log_count", "logs"
+        )
     )
 
 
@@ -53,7 +58,9 @@ def with_current_block(rows: DataFrame, logs: DataFrame, at: str) -> DataFrame:
 
 def initial_positions(logs: DataFrame) -> DataFrame:
     """Where each contract's scan stands before it starts: at the block before its first log."""
-    return logs.groupBy(F.lower("address").alias("address")).agg((F.min("block_number") - 1).alias("position"))
+    return logs.groupBy(F.lower("address").alias("address")).agg(
+        (F.min("block_number") - 1).alias("position")
+    )
 
 
 def scan_ranges(logs: DataFrame, positions: DataFrame, step: int = SCAN_STEP) -> DataFrame:
@@ -64,12 +71,17 @@ def scan_ranges(logs: DataFrame, positions: DataFrame, step: int = SCAN_STEP) ->
     found = (
         lookup(distinct_logs, positions, ["address"], "inner")
         .where("block_number > position")
-        .selectExpr("address", f"block_number - (block_number - position - 1) % {step} AS from_block", "1 AS logs")
+        .selectExpr(
+            "address", f"block_number - (block_number - position - 1) % {step} AS from_block", "1 AS logs"
+        )
     )
     return (
         found.unionByName(planned.selectExpr("address", "from_block", "0 AS logs"))
         .groupBy("address", "from_block")
-        .agg(F.least(F.col("from_block") + (step - 1), head).alias("to_block"), F.sum("logs").alias("log_count"))
+        .agg(
+            F.least(F.col("from_block") + (step - 1), head).alias("to_block"),
+            F.sum("logs").alias("log_count"),
+        )
     )
 
 

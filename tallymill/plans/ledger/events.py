@@ -5,15 +5,15 @@ every argument lies inside the data, and strings are valid UTF-8. Other logs are
 been delivered more than once; its copies agree in all columns.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import all_of, any_of, evaluated_once
-from tallymill.functions.wide_integers import word_to_text
+from tallymill.functions.columns import all_of, any_of, let, with_computed
+from tallymill.functions.wide_integers import short_word_text, word_to_text
 from tallymill.plans.ledger.layouts import (
     COIN_TRANSFER,
     KNOWN_EVENTS,
@@ -28,9 +28,10 @@ from tallymill.sources.literals import literal_table
 LOG_KEY = ["transaction_hash", "log_index"]
 ZERO_ADDRESS = "0x" + "00" * 20
 
-_WORD = 64
+_WORD = 32
+_PLAIN_WORDS = 5
 _LAYOUT_SCHEMA = (
-    "topic string, topic_count int, event_name string, "
+    "topic string, topic_count int, event_name string, words int, plain_types array<string>, "
     "arguments array<struct<name: string, type: string, indexed: boolean, dynamic: boolean, slot: int, words: int>>"
 )
 
@@ -58,71 +59,92 @@ def filter_logs(
     return logs
 
 
-def fits(*layouts: EventLayout) -> Column:
-    """Whether a log fits one of the layouts."""
+def has_shape(layout: EventLayout) -> Column:
+    """Whether a log has the layout's first topic and number of topics."""
+    return F.expr(f"array_size(topics) = {layout.topic_count} AND lower(get(topics, 0)) = '{layout.topic}'")
 
-    def conditions(layout: EventLayout) -> Iterator[Column]:
-        yield F.array_size("topics") == layout.topic_count
-        yield F.lower(F.get("topics", 0)) == layout.topic
-        yield F.octet_length("log_data") >= 2 + _WORD * layout.data_words
-        for argument in layout.arguments:
-            if argument.type == "string":
-                yield F.is_valid_utf8(F.unhex(_dynamic_content(word_of(argument), 2)).cast("string"))
-            elif argument.dynamic:
-                yield _dynamic_content(word_of(argument), _WORD).isNotNull()
 
-    return any_of(all_of(conditions(layout)) for layout in layouts) & _is_hex()
+def _with_bytes(logs: DataFrame, most_topics: int) -> DataFrame:
+    """The logs whose text is well-formed, with their further topics and their data in the one column ``_bytes``.
 
+    Decoding checks the hex digits faster than a pattern would, and bytes can be sliced without a scan.
+    """
 
-def _is_hex() -> Column:
-    topics = F.array_join("topics", " ", "?")
-    return (
-        topics.rlike(r"^(?:0[xX]\p{XDigit}{64}(?: |\z))++\z")
-        & (F.octet_length(topics) == F.array_size("topics") * (_WORD + 3) - 1)
-        & F.col("log_data").rlike(r"^0[xX]\p{XDigit}*+\z")
-        & (F.octet_length("log_data") % 2 == 0)
-    )
-
-
-def word_of(argument: Argument) -> Column:
-    """The 64 lower-case hex digits in the argument's slot."""
-    if argument.indexed:
-        return F.lower(F.substring(F.get("topics", argument.slot), 3, _WORD))
-    return F.lower(F.substring("log_data", 3 + _WORD * argument.slot, _WORD))
-
-
-def address_of(argument: Argument) -> Column:
-    return _word_to_address(word_of(argument))
-
+    def digits(text: str, length_test: str) -> str:
+        return f"if(left({text}, 2) IN ('0x', '0X') AND octet_length({text}) {length_test}, substr({text}, 3), NULL)"
 
-def word_to_long(word: Column) -> Column:
-    """The word as a bigint, or null from 2**63 up."""
-    return F.when(word < "0" * 48 + "8", F.conv(F.substring(word, 49, 16), 16, 10).cast("long"))
+    topics = (
+        f"if(array_size(topics) > {n}, {digits(f'get(topics, {n})', '= 66')}, '')"
+        for n in range(1, most_topics)
+    )
+    content = F.expr(f"try_to_binary(concat({', '.join([*topics, digits('log_data', '% 2 = 0')])}), 'hex')")
+    return with_computed(logs, "_bytes", content).where("_bytes IS NOT NULL")
+
+
+def fitting_logs(logs: DataFrame, *layouts: EventLayout) -> DataFrame:
+    """The logs that fit one of the layouts."""
+
+    def fits(layout: EventLayout) -> Column:
+        contents = ((argument, _content_of(argument)) for argument in layout.arguments if argument.dynamic)
+        readable = (
+            _utf8(content) if argument.type == "string" else content for argument, content in contents
+        )
+        return (
+            has_shape(layout)
+            & (F.length("_bytes") >= _WORD * layout.words)
+            & all_of(map(F.isnotnull, readable))
+        )
+
+    shaped = logs.where(any_of(map(has_shape, layouts)))
+    return _with_bytes(shaped, max(layout.topic_count for layout in layouts)).where(
+        any_of(map(fits, layouts))
+    )
 
 
-def _word_to_address(word: Column) -> Column:
-    return F.concat(F.lit("0x"), F.substring(word, 25, 40))
+def _content_of(argument: Argument) -> Column:
+    """The argument's bytes; null if it is dynamic and overruns the data."""
+    if argument.dynamic:
+        return _pointed_at(F.lit(argument.slot), F.lit(1 if argument.type == "string" else _WORD))
+    return F.substring("_bytes", _WORD * argument.slot + 1, _WORD * argument.words)
+
+
+def _pointed_at(slot: Column, item_size: Column) -> Column:
+    def inside(start: Column, size: Column | int) -> Column:
+        return F.when(
+            start + size <= F.length("_bytes"),
+            F.substr("_bytes", (start + 1).cast("int"), F.lit(size).cast("int")),
+        )
+
+    def number_at(start: Column) -> Column:
+        return let(
+            inside(start, _WORD),
+            lambda word: F.when(
+                F.substring(word, 1, 28) == bytes(28), F.conv(F.hex(word), 16, 10).cast("long")
+            ),
+        )
+
+    data_start = (F.array_size("topics") - 1) * _WORD
+    return let(
+        data_start + number_at(slot * _WORD),
+        lambda start: let(number_at(start), lambda length: inside(start + _WORD, length * item_size)),
+    )
 
 
-def _data_at(start: Column, size: Column) -> Column:
-    """``size`` hex digits of the data from ``start``; null unless they are all there."""
-    inside = start + size <= F.octet_length("log_data") - 2
-    return F.when(inside, F.lower(F.substr("log_data", (start + 3).cast("int"), size.cast("int"))))
+def _utf8(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))
 
 
-def _dynamic_content(offset_word: Column, digits_per_item: Column | int) -> Column:
-    """The hex digits of the list or string that the offset points at; null if they overrun the data."""
+def _hex_words(content: Column) -> Column:
+    return F.regexp_extract_all(F.hex(content), F.lit(".{64}"), 0)
 
-    def small_number(word: Column) -> Column:
-        return F.when(word.startswith("0" * 56), F.conv(F.substring(word, 57, 8), 16, 10).cast("long"))
 
-    start = small_number(offset_word) * 2
-    length = small_number(_data_at(start, F.lit(_WORD)))
-    return _data_at(start + _WORD, length * digits_per_item)
+def _address(word: Column) -> Column:
+    return F.concat(F.lit("0x"), F.lower(F.substring(word, 25, 40)))
 
 
-def _words(digits: Column) -> Column:
-    return F.regexp_extract_all(digits, F.lit(f".{{{_WORD}}}"), 0)
+def word_to_long(word: Column) -> Column:
+    """A word of 64 hex digits as a bigint, or null from 2**63 up."""
+    return F.when(word < "0" * 48 + "8", F.conv(F.substring(word, 49, 16), 16, 10).cast("long"))
 
 
 def decode_logs(
@@ -131,79 +153,103 @@ def decode_logs(
     """Each distinct log that fits a layout, with its ``event_name``, ``arg_names`` and ``arg_values`` as text.
 
     Integers are exact at any size, and lists are joined by commas. ``event`` keeps one event by name, and
-    ``filters`` are those of `filter_logs`. The layouts are joined as a table, so the plan is the same size
-    for ten of them or ten thousand.
+    ``filters`` are those of `filter_logs`. The layouts are joined as a table, so the expressions are the
+    same for ten of them or ten thousand.
     """
     by_shape = {(layout.topic, layout.topic_count): layout for layout in layouts}
     if len(by_shape) < len(set(layouts)):
         raise ValueError("two different layouts have the same first topic and number of topics")
+    wanted = {shape: layout for shape, layout in by_shape.items() if event in (None, layout.name)}
+    if not wanted:
+        raise ValueError(f"no layout for the event {event!r}")
     rows = [
-        (*shape, layout.name, [astuple(argument) for argument in layout.arguments])
-        for shape, layout in by_shape.items()
-        if event in (None, layout.name)
+        (*shape, layout.name, layout.words, layout.plain_types, list(map(astuple, layout.arguments)))
+        for shape, layout in wanted.items()
     ]
-    if not rows:
-        raise ValueError(f"no layout for the event {event!r}")
-
-    def content(argument: Column) -> Column:
-        in_topic = F.lower(F.substring(F.get("topics", argument["slot"]), 3, _WORD))
-        in_data = _data_at(argument["slot"] * _WORD, argument["words"] * _WORD)
-        pointed_at = _dynamic_content(in_data, F.when(argument["type"] == "string", 2).otherwise(_WORD))
-        return F.when(argument["indexed"], in_topic).when(argument["dynamic"], pointed_at).otherwise(in_data)
-
-    def text(kind: Column, digits: Column) -> Column:
-        def word_text(word: Column) -> Column:
-            return (
-                F.when(kind == "address", _word_to_address(word))
-                .when(kind == "bool", (word != "0" * _WORD).cast("string"))
-                .otherwise(word_to_text(word))
-            )
-
-        string = F.try_validate_utf8(F.unhex(digits).cast("string"))
-        words = F.when(F.octet_length(digits) == _WORD, F.array(digits)).otherwise(_words(digits))
-        return F.when(kind == "string", string).otherwise(F.array_join(F.transform(words, word_text), ","))
-
-    values = F.zip_with("arguments.type", F.transform("arguments", content), text)
-    return (
+    shaped = (
         filter_logs(logs, **filters)
-        .where(F.lower(F.get("topics", 0)).isin([topic for topic, *_ in rows]) & _is_hex())
-        .select(*LOG_KEY, "block_number", F.lower("address").alias("address"), "topics", "log_data")
-        .distinct()
         .withColumns({"topic": F.lower(F.get("topics", 0)), "topic_count": F.array_size("topics")})
         .join(literal_table(logs.sparkSession, rows, _LAYOUT_SCHEMA), ["topic", "topic_count"])
-        .withColumn("arg_values", evaluated_once(values))
-        .where("array_size(array_compact(arg_values)) = array_size(arg_values)")
-        .selectExpr(*LOG_KEY, "block_number", "address", "event_name", "arguments.name AS arg_names", "arg_values")
+    )
+    # Most logs hold a few plain words, which generated code converts. Lambdas, which Spark interprets, are
+    # left with lists, strings and very large integers.
+    plain = (
+        _word_text(
+            F.get("plain_types", slot), F.hex(F.substring("_bytes", _WORD * slot + 1, _WORD)), short_word_text
+        )
+        for slot in range(_PLAIN_WORDS)
+    )
+    quick = F.slice(F.array(*plain), 1, F.array_size("arguments"))
+    completed = F.zip_with(
+        "arguments", "quick", lambda argument, text: F.coalesce(text, _argument_text(argument))
+    )
+    return (
+        _with_bytes(shaped, max(count for _, count in wanted))
+        .where(f"length(_bytes) >= {_WORD} * words")
+        .withColumn("quick", quick)
+        .transform(with_computed, "arg_values", completed)
+        .where("forall(arg_values, value -> value IS NOT NULL)")
+        .selectExpr(
+            *LOG_KEY,
+            "block_number",
+            "lower(address) AS address",
+            "event_name",
+            "arguments.name AS arg_names",
+            "arg_values",
+        )
+        .distinct()
     )
 
 
+def _word_text(kind: Column, word: Column, integer_text: Callable[[Column], Column]) -> Column:
+    is_true = (word != "0" * 64).cast("string")
+    return (
+        F.when(kind == "address", _address(word))
+        .when(kind == "uint", integer_text(word))
+        .when(kind == "bool", is_true)
+    )
+
+
+def _argument_text(argument: Column) -> Column:
+    """The text of any argument, given as a row of a layout; null if it cannot be read."""
+    kind, slot = argument["type"], argument["slot"]
+
+    def text(content: Column) -> Column:
+        items = F.transform(_hex_words(content), lambda word: _word_text(kind, word, word_to_text))
+        return F.when(kind == "string", _utf8(content)).otherwise(F.array_join(items, ","))
+
+    in_place = F.substr("_bytes", slot * _WORD + 1, argument["words"] * _WORD)
+    pointed_at = _pointed_at(slot, F.when(kind == "string", 1).otherwise(_WORD))
+    return let(F.when(argument["dynamic"], pointed_at).otherwise(in_place), text)
+
+
 def _transfers(logs: DataFrame, layout: EventLayout, *columns: Column | str) -> DataFrame:
     """The columns that all kinds of transfer have, with addresses in lower case."""
     return logs.select(
         *LOG_KEY,
         "block_number",
         F.lower("address").alias("address"),
-        address_of(layout["from"]).alias("from_address"),
-        address_of(layout["to"]).alias("to_address"),
+        _address(F.hex(_content_of(layout["from"]))).alias("from_address"),
+        _address(F.hex(_content_of(layout["to"]))).alias("to_address"),
         *columns,
     )
 
 
 def nft_transfers(logs: DataFrame) -> DataFrame:
     """NFT transfers with the id as a hex ``token_word``. Copies are left in; ``logs`` may be a stream."""
-    token = word_of(NFT_TRANSFER["tokenId"]).alias("token_word")
-    return _transfers(logs.where(fits(NFT_TRANSFER)), NFT_TRANSFER, "transaction_index", token)
+    token = F.hex(_content_of(NFT_TRANSFER["tokenId"])).alias("token_word")
+    return _transfers(fitting_logs(logs, NFT_TRANSFER), NFT_TRANSFER, "transaction_index", token)
 
 
 def coin_transfers(logs: DataFrame) -> DataFrame:
     """Coin transfers with the value as a hex ``value_word``. Copies are left in; ``logs`` may be a stream."""
-    value = word_of(COIN_TRANSFER["value"]).alias("value_word")
-    return _transfers(logs.where(fits(COIN_TRANSFER)), COIN_TRANSFER, value)
+    value = F.hex(_content_of(COIN_TRANSFER["value"])).alias("value_word")
+    return _transfers(fitting_logs(logs, COIN_TRANSFER), COIN_TRANSFER, value)
 
 
 def any_transfers(logs: DataFrame) -> DataFrame:
     """Distinct coin and NFT transfers, which have their parties in the same topics."""
-    return _transfers(logs.where(fits(COIN_TRANSFER, NFT_TRANSFER)), COIN_TRANSFER, "block_time").distinct()
+    return _transfers(fitting_logs(logs, COIN_TRANSFER, NFT_TRANSFER), COIN_TRANSFER, "block_time").distinct()
 
 
 def multi_token_items(logs: DataFrame) -> DataFrame:
@@ -213,18 +259,25 @@ def multi_token_items(logs: DataFrame) -> DataFrame:
     """
 
     def items(single: str, batch: str) -> Column:
-        is_single = F.lower(F.get("topics", 0)) == TRANSFER_SINGLE.topic
-        listed = _dynamic_content(word_of(TRANSFER_BATCH[batch]), _WORD)
-        return F.when(is_single, word_of(TRANSFER_SINGLE[single])).otherwise(listed).alias(batch)
-
-    operator = address_of(TRANSFER_SINGLE["operator"]).alias("operator")
-    fitting = logs.where(fits(TRANSFER_SINGLE, TRANSFER_BATCH))
+        listed = _content_of(TRANSFER_BATCH[batch])
+        return (
+            F.when(has_shape(TRANSFER_BATCH), listed)
+            .otherwise(_content_of(TRANSFER_SINGLE[single]))
+            .alias(batch)
+        )
+
+    operator = _address(F.hex(_content_of(TRANSFER_SINGLE["operator"]))).alias("operator")
+    fitting = fitting_logs(logs, TRANSFER_SINGLE, TRANSFER_BATCH)
     transfers = _transfers(fitting, TRANSFER_SINGLE, operator, items("id", "ids"), items("value", "values"))
-    pairs = F.arrays_zip(_words(F.col("ids")).alias("token_word"), _words(F.col("values")).alias("value_word"))
-    paired = F.when(F.octet_length("ids") == F.octet_length("values"), pairs)
+    pairs = F.arrays_zip(
+        _hex_words(F.col("ids")).alias("token_word"), _hex_words(F.col("values")).alias("value_word")
+    )
     return (
         transfers.distinct()
-        .select("*", F.posexplode(paired).alias("item_index", "item"))
+        .select(
+            "*",
+            F.posexplode(F.when(F.length("ids") == F.length("values"), pairs)).alias("item_index", "item"),
+        )
         .select("*", "item.*")
         .drop("ids", "values", "item")
     )

@@ -4,14 +4,16 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-_ARGUMENT = re.compile(r"(?:(?P<type>address|bool|uint)\d*(?P<list>\[(?P<count>\d*)\])?|string)(?P<indexed> indexed)? (?P<name>\w+)")
+_ARGUMENT = re.compile(
+    r"(?:(?P<type>address|bool|uint)\d*(?P<list>\[(?P<count>\d*)\])?|string)(?P<indexed> indexed)? (?P<name>\w+)"
+)
 
 
 @dataclass(frozen=True)
 class Argument:
-    """An argument fills ``words`` words from ``slot``, which counts topics if it is indexed and else words of data.
+    """An argument fills ``words`` words from ``slot``, counting through the further topics and then the data.
 
-    The word of a ``dynamic`` argument is the byte offset of a length word, which the content follows.
+    The word of a ``dynamic`` argument is the byte offset in the data of a length, which the content follows.
     """
 
     name: str
@@ -40,25 +42,36 @@ class EventLayout:
         head = re.fullmatch(r"(\w+)\((.*)\)", signature.strip())
         if not head or not re.fullmatch("0x[0-9a-f]{64}", topic.lower()):
             raise ValueError(f"not an event signature and topic: {signature!r}, {topic!r}")
-        arguments, next_slot = [], {True: 1, False: 0}
-        for text in filter(None, map(str.strip, head[2].split(","))):
+        texts = sorted(
+            filter(None, map(str.strip, head[2].split(","))), key=lambda text: " indexed " not in text
+        )
+        arguments, slot = [], 0
+        for text in texts:
             match = _ARGUMENT.fullmatch(text)
             if not match or (match["indexed"] and (match["list"] or not match["type"])):
                 raise ValueError(f"{head[1]}: cannot decode the argument {text!r}")
-            indexed, words = bool(match["indexed"]), int(match["count"] or 1)
-            dynamic = match["list"] == "[]" or not match["type"]
-            arguments.append(Argument(match["name"], match["type"] or "string", indexed, dynamic, next_slot[indexed], words))
-            next_slot[indexed] += words
-        return cls(head[1], topic.lower(), tuple(sorted(arguments, key=lambda argument: not argument.indexed)))
+            kind, words = match["type"] or "string", int(match["count"] or 1)
+            dynamic = kind == "string" or match["list"] == "[]"
+            arguments.append(Argument(match["name"], kind, bool(match["indexed"]), dynamic, slot, words))
+            slot += words
+        return cls(head[1], topic.lower(), tuple(arguments))
 
     @property
     def topic_count(self) -> int:
         return 1 + sum(argument.indexed for argument in self.arguments)
 
     @property
-    def data_words(self) -> int:
-        """The words of data that come before any dynamic content."""
-        return sum(argument.words for argument in self.arguments if not argument.indexed)
+    def words(self) -> int:
+        """The words of topics and data that come before any dynamic content."""
+        return sum(argument.words for argument in self.arguments)
+
+    @property
+    def plain_types(self) -> list[str | None]:
+        """The type of each argument that is just the word in the slot of its own number, and else None."""
+        return [
+            argument.type if (argument.slot, argument.words, argument.dynamic) == (number, 1, False) else None
+            for number, argument in enumerate(self.arguments)
+        ]
 
     def __getitem__(self, name: str) -> Argument:
         return {argument.name: argument for argument in self.arguments}[name]

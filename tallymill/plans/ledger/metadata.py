@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.json_columns import as_string, object_members
 
 SHIP_CONTRACT = "ship"
@@ -24,7 +24,7 @@ def data_uri_bytes(uri: Column, media_type: str) -> Column:
 def with_metadata(reports: DataFrame) -> DataFrame:
     """Replace ``token_uri`` by ``readable``, ``meta_name``, ``meta_description`` and ``image_texts``."""
     text = F.try_validate_utf8(data_uri_bytes(F.col("token_uri"), "application/json").cast("string"))
-    parsed = reports.withColumn("_meta", evaluated_once(object_members(text, ["name", "description", "image"])))
+    parsed = with_computed(reports, "_meta", object_members(text, ["name", "description", "image"]))
     members = {
         "readable": F.isnotnull("_meta"),
         "meta_name": as_string(F.col("_meta.name")),

@@ -30,7 +30,11 @@ def real_owner(holder: Column, sender: Column, contracts: Sequence[TokenContract
 
     def is_parked(contract: TokenContract) -> Column:
         internal = [address.lower() for address in contract.internal]
-        return (F.col("contract") == contract.name) & holder.isin(internal) & ~sender.isin(*internal, ZERO_ADDRESS)
+        return (
+            (F.col("contract") == contract.name)
+            & holder.isin(internal)
+            & ~sender.isin(*internal, ZERO_ADDRESS)
+        )
 
     return F.when(any_of(map(is_parked, contracts)), sender).otherwise(holder)
 
@@ -74,5 +78,7 @@ def reconcile(registry: DataFrame, reports: DataFrame, contracts: Sequence[Token
     finding = """
         CASE WHEN is_reported IS NULL THEN 'only_registry' WHEN is_stored IS NULL THEN 'only_remote'
              WHEN registry_owner IS DISTINCT FROM remote_owner THEN 'differs' END AS finding"""
-    compared = stored.join(remote, TOKEN_KEY, "full").selectExpr(*TOKEN_KEY, finding, "registry_owner", "remote_owner")
+    compared = stored.join(remote, TOKEN_KEY, "full").selectExpr(
+        *TOKEN_KEY, finding, "registry_owner", "remote_owner"
+    )
     return compared.where("finding IS NOT NULL")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.json_columns import as_string, object_members
 from tallymill.functions.wide_integers import word_to_text
 from tallymill.operators.paging import page_records, paginate
@@ -44,7 +44,9 @@ def transfer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = _open_ledger(spark, data_dir, with_registry=False)
     ledger.sync_transfers(read_table(spark, data_dir, "chain_logs"))
     shown = {"from_address": F.lower("from_address"), "to_address": F.lower("to_address")}
-    return ledger.transfers.read().withColumns({**shown, "is_new": F.isnotnull("synced_to")}).drop("synced_to")
+    return (
+        ledger.transfers.read().withColumns({**shown, "is_new": F.isnotnull("synced_to")}).drop("synced_to")
+    )
 
 
 def token_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def token_remote_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_owner_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tokens whose owner differs between registry and remote service, or that one of them lacks."""
-    registry, reports = read_table(spark, data_dir, "token_registry"), read_table(spark, data_dir, "token_reports")
+    registry, reports = read_table(spark, data_dir, "token_registry"), read_table(
+        spark, data_dir, "token_reports"
+    )
     return owners.reconcile(registry, reports, CONTRACTS)
 
 
@@ -102,7 +106,9 @@ def token_supply_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_metadata_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every report's metadata URI, down to the texts inside the embedded image."""
-    return with_metadata(spread(read_table(spark, data_dir, "token_reports")).select("report_id", "token_uri"))
+    return with_metadata(
+        spread(read_table(spark, data_dir, "token_reports")).select("report_id", "token_uri")
+    )
 
 
 def token_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def token_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     name = as_string(F.col("members.name"))
     return (
         owners.latest_reports(read_table(spark, data_dir, "token_reports"), "payload")
-        .withColumn("members", evaluated_once(object_members(F.col("payload"), ["name"])))
+        .transform(with_computed, "members", object_members(F.col("payload"), ["name"]))
         .select(*TOKEN_KEY, name.alias("token_name"))
         .select(F.explode(terms).alias("term"), *TOKEN_KEY, "token_name")
         .where("contains(lower(token_name), term)")
@@ -120,28 +126,30 @@ def token_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the logs of all contracts into named events, with lists, strings and 256-bit integers."""
-    return events.decode_logs(read_table(spark, data_dir, "chain_logs"), layouts.KNOWN_EVENTS)
+    return events.decode_logs(spread(read_table(spark, data_dir, "chain_logs")), layouts.KNOWN_EVENTS)
 
 
 def contract_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from its transfer events whether each contract is a coin, an NFT or a multi-token."""
-    standard = (
-        F.when(events.fits(layouts.COIN_TRANSFER), "coin")
-        .when(events.fits(layouts.NFT_TRANSFER), "nft")
-        .when(events.fits(layouts.TRANSFER_SINGLE, layouts.TRANSFER_BATCH), "multi_token")
-    )
+    standards = {
+        layouts.COIN_TRANSFER: "coin",
+        layouts.NFT_TRANSFER: "nft",
+        layouts.TRANSFER_SINGLE: "multi_token",
+        layouts.TRANSFER_BATCH: "multi_token",
+    }
+    standard = F.coalesce(*(F.when(events.has_shape(layout), name) for layout, name in standards.items()))
     return (
-        read_table(spark, data_dir, "chain_logs")
-        .withColumn("standard", evaluated_once(standard))
-        .where("standard IS NOT NULL")
-        .groupBy(F.lower("address").alias("address"), "standard")
+        events.fitting_logs(read_table(spark, data_dir, "chain_logs"), *standards)
+        .groupBy(F.lower("address").alias("address"), standard.alias("standard"))
         .agg(F.min("block_number").alias("first_block"), F.max("block_number").alias("last_block"))
     )
 
 
 def fungible_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every account's exact balance of every coin from the transfer logs."""
-    transfers = events.coin_transfers(read_table(spark, data_dir, "chain_logs")).drop("block_number").distinct()
+    transfers = (
+        events.coin_transfers(read_table(spark, data_dir, "chain_logs")).drop("block_number").distinct()
+    )
     counts = F.expr("count_if(sign > 0) AS transfers_in"), F.expr("count_if(sign < 0) AS transfers_out")
     totals = balances.net_balances(transfers, ["address"], *counts)
     return totals.select("address", "account", "balance", "transfers_in", "transfers_out")
@@ -182,7 +190,9 @@ def address_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble a receipt with nested logs for every transaction of blocks 4,200,000 to 4,899,999."""
-    return blocks.receipts(read_table(spark, data_dir, "chain_logs"), from_block=4_200_000, to_block=4_899_999)
+    return blocks.receipts(
+        read_table(spark, data_dir, "chain_logs"), from_block=4_200_000, to_block=4_899_999
+    )
 
 
 def date_to_block(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,13 @@ from tallymill.operators.sizing import measured
 from tallymill.plans.ledger.blocks import chain_head
 from tallymill.plans.ledger.events import LOG_KEY, filter_logs, nft_transfers, word_to_long
 from tallymill.plans.ledger.metadata import TRAITS, with_traits
-from tallymill.plans.ledger.owners import TOKEN_KEY, TokenContract, current_owners, latest_reports, remote_owners
+from tallymill.plans.ledger.owners import (
+    TOKEN_KEY,
+    TokenContract,
+    current_owners,
+    latest_reports,
+    remote_owners,
+)
 from tallymill.sources.catalog import TABLES
 from tallymill.sources.literals import literal_table
 from tallymill.sources.scratch import materialize
@@ -49,12 +55,16 @@ class Ledger:
         registry: DataFrame | None = None,
         start_position: int = -1,
     ):
-        if not 0 < len(contracts) == len({c.name for c in contracts}) == len({c.address.lower() for c in contracts}):
+        if not 0 < len(contracts) == len({c.name for c in contracts}) == len(
+            {c.address.lower() for c in contracts}
+        ):
             raise ValueError("give at least one contract, each with its own name and address")
 
         def table(name: str, schema: str, adopted: DataFrame | None = None) -> StoredTable:
             empty = literal_table(spark, [], schema)
-            return StoredTable(spark, f"{folder}/{name}", empty if adopted is None else adopted.to(empty.schema))
+            return StoredTable(
+                spark, f"{folder}/{name}", empty if adopted is None else adopted.to(empty.schema)
+            )
 
         self.spark = spark
         self.contracts = contracts
@@ -77,7 +87,9 @@ class Ledger:
     def sync_transfers(self, logs: DataFrame) -> None:
         """Add the transfers above each contract's position, and only then move it to the chain head."""
         positions, head = self.scan_positions(), chain_head(logs)
-        behind = [contract for contract in self.contracts if head is not None and positions[contract.name] < head]
+        behind = [
+            contract for contract in self.contracts if head is not None and positions[contract.name] < head
+        ]
         if not behind:
             return
         found = _transfers_above(logs, behind, positions, head)
@@ -98,7 +110,9 @@ class Ledger:
         # Metadata is bulky, so only the reports of unseen tokens are sorted out and decoded.
         unseen = moved.join(stored, TOKEN_KEY, "left_anti")
         uris = latest_reports(lookup(reports, unseen.select(*TOKEN_KEY), TOKEN_KEY, "left_semi"), "token_uri")
-        added = with_next_ids(unseen, stored, "registry_id", TOKEN_KEY).join(with_traits(uris), TOKEN_KEY, "left")
+        added = with_next_ids(unseen, stored, "registry_id", TOKEN_KEY).join(
+            with_traits(uris), TOKEN_KEY, "left"
+        )
 
         tokens = lookup(stored, moved, TOKEN_KEY).withColumn("is_new", F.lit(False))
         tokens = tokens.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -116,7 +130,9 @@ class Ledger:
         """
         stored = self.registry.read()
         remote = with_traits(remote_owners(reports, self.contracts, "token_uri"))
-        remote = materialize(remote.select(*TOKEN_KEY, F.struct("remote_owner", *TRAITS).alias("remote")), "remote")
+        remote = materialize(
+            remote.select(*TOKEN_KEY, F.struct("remote_owner", *TRAITS).alias("remote")), "remote"
+        )
         surplus = stored.selectExpr("contract", "1 AS tokens").union(remote.selectExpr("contract", "-1"))
         complete = measured(surplus.groupBy("contract").agg(F.expr("sum(tokens) = 0 AS is_complete")))
 
@@ -125,15 +141,23 @@ class Ledger:
         known = lookup(lookup(stored, remote, TOKEN_KEY), complete, ["contract"])
         repairs = {
             "previous_owner": F.lower("owner_address"),
-            "owner_address": F.expr("if(is_complete OR remote IS NOT NULL, remote.remote_owner, lower(owner_address))"),
+            "owner_address": F.expr(
+                "if(is_complete OR remote IS NOT NULL, remote.remote_owner, lower(owner_address))"
+            ),
             **{name: F.expr(f"if(is_complete, {name}, coalesce(remote.{name}, {name}))") for name in TRAITS},
         }
-        tokens = known.unionByName(added, allowMissingColumns=True).withColumns(repairs).drop("remote", "is_complete")
+        tokens = (
+            known.unionByName(added, allowMissingColumns=True)
+            .withColumns(repairs)
+            .drop("remote", "is_complete")
+        )
         changed = F.expr("owner_address IS DISTINCT FROM previous_owner")
         tokens = materialize(tokens.withColumn("owner_changed", changed), "tokens")
 
         # The log comes first: a stop in between may repeat an entry, but never loses one.
-        self.owner_changes.append(tokens.where("owner_changed").select(*TOKEN_KEY, "previous_owner", "owner_address"))
+        self.owner_changes.append(
+            tokens.where("owner_changed").select(*TOKEN_KEY, "previous_owner", "owner_address")
+        )
         self.registry.replace(tokens.select(*stored.columns))
         return tokens
 
@@ -145,11 +169,16 @@ def _transfers_above(
     names = {contract.address.lower(): contract.name for contract in contracts}
     start = min(positions[name] for name in names.values()) + 1
     transfers = nft_transfers(filter_logs(logs, contracts=names, from_block=start, to_block=head))
-    above = ((F.col("address") == address) & (F.col("block_number") > positions[name]) for address, name in names.items())
+    above = (
+        (F.col("address") == address) & (F.col("block_number") > positions[name])
+        for address, name in names.items()
+    )
     return (
         transfers.where(any_of(above))
         .select(
-            F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("address")].alias("contract"),
+            F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[
+                F.col("address")
+            ].alias("contract"),
             *LOG_KEY,
             F.lit("Transfer").alias("event_name"),
             "transaction_index",

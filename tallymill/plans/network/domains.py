@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.text import strip
 from tallymill.operators.joins import lookup
 from tallymill.operators.keywords import find_keywords
@@ -31,7 +31,7 @@ def parse_rules(lines: DataFrame) -> DataFrame:
     entry = strip(F.regexp_extract("line_text", "(?s)^ *+- (.*)", 1))
     fields = F.split(F.regexp_replace(entry, r"""(?s)^(['"])(.*)\1\z""", "$2"), ",")
     return (
-        lines.withColumn("fields", evaluated_once(fields))
+        with_computed(lines, "fields", fields)
         .where("array_size(fields) = 2 AND startswith(fields[0], 'DOMAIN')")
         .select(
             "line_id",
@@ -54,16 +54,22 @@ def redundant_rules(rules: DataFrame, suffixes: DataFrame) -> DataFrame:
     hosts = rules.select("file_name", "host").distinct()
     wanted = _suffix_containers(hosts, suffixes).unionByName(_keyword_containers(hosts, rules))
     containers = distinct.select(*_RULE, F.struct("line_id", "pattern", "host").alias("container"))
-    found = lookup(wanted, containers, {"file_name": "file_name", "pattern": "pattern", "text": "host"}, "inner")
+    found = lookup(
+        wanted, containers, {"file_name": "file_name", "pattern": "pattern", "text": "host"}, "inner"
+    )
 
     # The earliest container may be the rule itself, so the second earliest is kept as well.
     earliest = F.slice(F.sort_array(F.collect_set("container")), 1, 2).alias("earliest")
     other = F.expr("get(filter(earliest, found -> found.pattern <> pattern OR found.host <> host), 0)")
     return (
         lookup(rules, found.groupBy("file_name", "host").agg(earliest), ["file_name", "host"], "inner")
-        .withColumn("container", evaluated_once(other))
+        .transform(with_computed, "container", other)
         .where("container IS NOT NULL")
-        .selectExpr("line_id", *_RULE, *(f"container.{name} AS container_{name}" for name in ("line_id", "pattern", "host")))
+        .selectExpr(
+            "line_id",
+            *_RULE,
+            *(f"container.{name} AS container_{name}" for name in ("line_id", "pattern", "host")),
+        )
     )
 
 
@@ -78,12 +84,18 @@ def _suffix_containers(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
         .agg((F.max("labels") + 1).alias("registered"))
         .where("try_element_at(split(host, '[.]'), -registered) <> ''")
         .selectExpr("file_name", "host", f"explode(sequence(registered, {label_count})) AS labels")
-        .selectExpr("file_name", "host", "'DOMAIN-SUFFIX' AS pattern", "substring_index(host, '.', -labels) AS text")
+        .selectExpr(
+            "file_name", "host", "'DOMAIN-SUFFIX' AS pattern", "substring_index(host, '.', -labels) AS text"
+        )
     )
 
 
 def _keyword_containers(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The keywords of any file that occur in each host. The empty one occurs in all."""
-    hits = find_keywords(hosts.selectExpr("*", "host AS text"), "text", rules.where("pattern = 'DOMAIN-KEYWORD'").select("host"))
+    hits = find_keywords(
+        hosts.selectExpr("*", "host AS text"),
+        "text",
+        rules.where("pattern = 'DOMAIN-KEYWORD'").select("host"),
+    )
     keywords = hits.select("file_name", "host", "keyword").union(hosts.selectExpr("*", "''"))
     return keywords.selectExpr("file_name", "host", "'DOMAIN-KEYWORD' AS pattern", "keyword AS text")

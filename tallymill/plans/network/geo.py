@@ -27,7 +27,12 @@ _LOCATIONS, _NETWORKS = TABLES["geo_locations"], TABLES["geo_networks"]
 
 
 def import_geo(
-    spark: SparkSession, location_path: str, network_paths: Sequence[str], output: str, *, multiline: bool = False
+    spark: SparkSession,
+    location_path: str,
+    network_paths: Sequence[str],
+    output: str,
+    *,
+    multiline: bool = False
 ) -> DataFrame:
     """Load CSV files with headers into the stored tables ``locations`` and ``networks`` under ``output``.
 
@@ -37,11 +42,15 @@ def import_geo(
     """
     locations = read_csv(spark, [location_path], _LOCATIONS.schema, header=True, multiline=True)
     rules = with_rules(locations.schema, _LOCATIONS.required, _LOCATIONS.unique)
-    locations = StoredTable(spark, f"{output}/locations").replace(locations, check=lambda rows: enforce_rules(rows, rules))
+    locations = StoredTable(spark, f"{output}/locations").replace(
+        locations, check=lambda rows: enforce_rules(rows, rules)
+    )
 
     schema = f"{_NETWORKS.schema}, malformed_line string"
     rows = with_network(read_csv(spark, network_paths, schema, header=True, multiline=multiline), "network")
-    rows = lookup(rows, locations.selectExpr("geoname_id", "country_name", "true AS _located"), ["geoname_id"])
+    rows = lookup(
+        rows, locations.selectExpr("geoname_id", "country_name", "true AS _located"), ["geoname_id"]
+    )
     registered = locations.selectExpr("geoname_id", "true AS _registered")
     rows = lookup(rows, registered, {"registered_country_geoname_id": "geoname_id"})
     family, high, low = F.col("family"), F.col("high"), F.col("low")
@@ -99,12 +108,17 @@ def location_spread(rows: DataFrame, group: str, column: str, networks: DataFram
     """Per ``group``, its distinct valid addresses, all networks around any of them, and their locations."""
     prefixes = materialize(_valid_networks(networks).groupBy(*PREFIX, "geoname_id").count(), "networks")
     # Invalid addresses stay as one row of nulls, which keeps a group that has no others.
-    peers = materialize(with_address(rows.select(group, column).distinct(), column).drop(column).distinct(), "peers")
+    peers = materialize(
+        with_address(rows.select(group, column).distinct(), column).drop(column).distinct(), "peers"
+    )
     touched = enclosing_prefixes(peers, prefix_lengths(prefixes)).distinct()
     spreads = (
         lookup(touched, prefixes, PREFIX, "inner")
         .groupBy(group)
-        .agg(F.sum("count").alias("network_count"), F.count_distinct(F.struct("geoname_id")).alias("location_count"))
+        .agg(
+            F.sum("count").alias("network_count"),
+            F.count_distinct(F.struct("geoname_id")).alias("location_count"),
+        )
     )
     counts = peers.groupBy(group).agg(F.count("family").alias("peer_count"))
     return lookup(counts, spreads, [group], nulls_match=True).fillna(0, ["network_count", "location_count"])
@@ -117,20 +131,28 @@ def country_coverage(ranges: DataFrame, networks: DataFrame, locations: DataFram
     Then every network inside the block moves its own size from its parent's country to its own. Those moves
     are summed per prefix beforehand, so a block meets one row per country, not one per network.
     """
-    known = _distinct_networks(networks.where("NOT contains(network, ':')"), locations).select(*PREFIX, "country_code")
+    known = _distinct_networks(networks.where("NOT contains(network, ':')"), locations).select(
+        *PREFIX, "country_code"
+    )
     cover = cidr_cover(merge_ranges(ranges, ["file_name"]))
-    blocks = cover.selectExpr("file_name", "4 AS family", "prefix_length", "shiftleft(first_ip, 32) AS high", "0L AS low")
+    blocks = cover.selectExpr(
+        "file_name", "4 AS family", "prefix_length", "shiftleft(first_ip, 32) AS high", "0L AS low"
+    )
     blocks = materialize(blocks, "blocks")
 
     # A network is placed just outside itself, so that it is not taken for its own parent or container.
     placed = ["high AS start", "shiftleft(1L, 32 - prefix_length) AS size"]
-    inner = known.selectExpr("family", "prefix_length - 1 AS prefix_length", "high", "low", *placed, "country_code AS own")
+    inner = known.selectExpr(
+        "family", "prefix_length - 1 AS prefix_length", "high", "low", *placed, "country_code AS own"
+    )
     moves = _with_outer_country(inner, known).selectExpr(
         *PREFIX, "stack(2, own, size, country_code, -size) AS (country_code, addresses)"
     )
     moved = enclosing_prefixes(moves, prefix_lengths(blocks)).groupBy(*PREFIX, "country_code")
     corrections = lookup(blocks, moved.agg(F.sum("addresses").alias("addresses")), PREFIX, "inner")
-    credits = _with_outer_country(blocks.selectExpr("*", *placed), known).withColumnRenamed("size", "addresses")
+    credits = _with_outer_country(blocks.selectExpr("*", *placed), known).withColumnRenamed(
+        "size", "addresses"
+    )
 
     shares = ["file_name", "country_code", "addresses"]
     totals = credits.select(*shares).union(corrections.select(*shares)).groupBy("file_name", "country_code")
@@ -156,5 +178,7 @@ def location_pairs(networks: DataFrame, locations: DataFrame) -> DataFrame:
         F.min_by("is_anonymous_proxy", "network").alias("first_is_proxy"),
     )
     for key, name in roles.items():
-        pairs = lookup(pairs, locations.selectExpr("geoname_id", f"country_name AS {name}"), {key: "geoname_id"})
+        pairs = lookup(
+            pairs, locations.selectExpr("geoname_id", f"country_name AS {name}"), {key: "geoname_id"}
+        )
     return pairs.select(*roles, *roles.values(), "network_count", "first_network", "first_is_proxy")

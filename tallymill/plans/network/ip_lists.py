@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.ip import IPV4, OCTET, ipv4_number, ipv4_text
 from tallymill.functions.text import strip
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranges import cidr_cover, merge_ranges, merged_starts, split_blocks
+from tallymill.session import run_together
 from tallymill.sources.lines import read_lines, write_lines
 from tallymill.sources.scratch import materialize
 from tallymill.sources.stored_table import StoredTable
@@ -38,18 +39,21 @@ def parse_ip_lines(lines: DataFrame) -> DataFrame:
     head, tail = F.substring_index(dashed, "-", 1), F.substring_index(dashed, "-", -1)
     numbers = F.struct(
         F.when(form.isNotNull(), ipv4_number(head)).alias("head"),
-        F.when(form == "full_range", ipv4_number(tail)).when(form != "single", tail.cast("long")).alias("tail"),
+        F.when(form == "full_range", ipv4_number(tail))
+        .when(form != "single", tail.cast("long"))
+        .alias("tail"),
     )
     span = """
         CASE form WHEN 'single' THEN array(_n.head, _n.head)
-                  WHEN 'cidr' THEN array(_n.head & shiftleft(-1L, 32 - _n.tail), _n.head | ~shiftleft(-1L, 32 - _n.tail))
+                  WHEN 'cidr' THEN array(_n.head & shiftleft(-1L, 32 - _n.tail),
+                                         _n.head | ~shiftleft(-1L, 32 - _n.tail))
                   WHEN 'short_range' THEN array(_n.head, _n.head - _n.head % 256 + _n.tail)
                   WHEN 'full_range' THEN array(_n.head, _n.tail) END"""
     parsed = (
-        lines.withColumn("_text", evaluated_once(strip(compact)))
-        .withColumn("form", evaluated_once(F.coalesce(*forms)))
-        .withColumn("_n", evaluated_once(numbers))
-        .withColumn("_span", evaluated_once(F.expr(span)))
+        with_computed(lines, "_text", strip(compact))
+        .transform(with_computed, "form", F.coalesce(*forms))
+        .transform(with_computed, "_n", numbers)
+        .transform(with_computed, "_span", F.expr(span))
     )
     is_valid, is_range = "_span[0] <= _span[1]", "endswith(form, 'range')"
     return parsed.selectExpr(
@@ -80,20 +84,35 @@ def resolve_ip_lists(spark: SparkSession, paths: Sequence[str], output: str) ->
             "address_count": F.expr("shiftleft(1L, 32 - prefix_length)"),
         }
     )
-    write_lines(blocks.withColumnRenamed("network", "line_text"), f"{output}/networks", order="first_ip")
-    write_lines(lines.where("form = 'error'").withColumnRenamed("error_text", "line_text"), f"{output}/errors")
-    sizes = blocks.select("file_name", "address_count").union(lines.where("line_id = 1").selectExpr("file_name", "0"))
+    errors = lines.where("form = 'error'").withColumnRenamed("error_text", "line_text")
+    # A zero for every list gives a count to those without a single readable line.
+    sizes = blocks.select("file_name", "address_count").union(
+        lines.where("line_id = 1").selectExpr("file_name", "0")
+    )
     counts = sizes.groupBy("file_name").agg(F.sum("address_count").alias("address_count"))
-    StoredTable(spark, f"{output}/address_counts").replace(counts)
+    run_together(
+        spark,
+        lambda: write_lines(
+            blocks.withColumnRenamed("network", "line_text"), f"{output}/networks", order="first_ip"
+        ),
+        lambda: write_lines(errors, f"{output}/errors"),
+        lambda: StoredTable(spark, f"{output}/address_counts").replace(counts),
+    )
     return blocks.select("file_name", "network", "address_count")
 
 
 def merge_ip_lists(lines: DataFrame) -> DataFrame:
     """The maximal ranges of all lists together, with the numbers of lines and files that make up each."""
     heads = listed_ranges(lines).groupBy("first_ip", "file_name")
-    heads = materialize(heads.agg(F.max("last_ip").alias("last_ip"), F.count("*").alias("lines")), "ranges")
+    heads = heads.agg(F.max("last_ip").alias("last_ip"), F.count("*").alias("lines"))
+    heads = materialize(heads.withColumn("all_lists", F.lit(True)), "ranges")
     return (
-        lookup(heads, merged_starts(heads).drop("last_ip"), ["first_ip"], "inner")
+        lookup(
+            heads,
+            merged_starts(heads, ["all_lists"]).select("first_ip", "merged_start"),
+            ["first_ip"],
+            "inner",
+        )
         .groupBy("merged_start")
         .agg(
             F.max("last_ip").alias("last_ip"),

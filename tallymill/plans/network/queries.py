@@ -25,7 +25,9 @@ def ip_range_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_list_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many addresses of each IP list lie in each country."""
-    return geo.country_coverage(listed_ranges(read_list_lines(spark, data_dir, "ip")), *_geo_tables(spark, data_dir))
+    return geo.country_coverage(
+        listed_ranges(read_list_lines(spark, data_dir, "ip")), *_geo_tables(spark, data_dir)
+    )
 
 
 def ip_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def ip_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_location_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the peers seen in each hour and the networks and locations they are spread over."""
-    fetches = read_table(spark, data_dir, "peer_fetches").withColumn("hour_start", utc_hour_start("fetched_at"))
+    fetches = read_table(spark, data_dir, "peer_fetches").withColumn(
+        "hour_start", utc_hour_start("fetched_at")
+    )
     return geo.location_spread(fetches, "hour_start", "peer_ip", read_table(spark, data_dir, "geo_networks"))
 
 

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import any_of, evaluated_once
+from tallymill.functions.columns import any_of, with_computed
 from tallymill.functions.json_columns import as_string, as_strings, object_members
 from tallymill.operators.joins import lookup
 
@@ -16,7 +16,7 @@ def parse_selectors(lines: DataFrame) -> DataFrame:
     """The JSON lines that describe a named group of type Selector, with its ``members``."""
     group = object_members(F.col("line_text"), ["name", "type", "all"])
     return (
-        lines.withColumn("group", evaluated_once(group))
+        with_computed(lines, "group", group)
         .where(as_string(F.col("group.type")) == "Selector")
         .select(
             *_LINE,
@@ -43,7 +43,9 @@ def filter_selectors(selectors: DataFrame, include: str, exclude: str, preferred
 
     listed = selectors.select(*_LINE, F.explode("members").alias("group_name"))
     names = selectors.select("file_name", "group_name").distinct()
-    nested = lookup(listed, names, names.columns, "left_semi").selectExpr(*_LINE, "true AS is_nested").distinct()
+    nested = (
+        lookup(listed, names, names.columns, "left_semi").selectExpr(*_LINE, "true AS is_nested").distinct()
+    )
     filtered = F.sort_array(F.transform(F.filter("members", is_kept), sort_key))["member"]
     is_base = F.isnull("is_nested")
     return selectors.join(nested, _LINE, "left").select(

@@ -1,12 +1,13 @@
 """Copy tables with their columns and rules, knowing only their names."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
+from tallymill.session import run_together
 from tallymill.sources.catalog import TABLES, table_path
 from tallymill.sources.constraints import ConstrainedTable, is_required, is_unique, with_rules
 from tallymill.sources.literals import literal_table
@@ -22,14 +23,15 @@ def clone_tables(spark: SparkSession, data_dir: str, names: Sequence[str], outpu
     Columns are discovered from the files. Rules are those recorded in the files and those the catalog
     declares. A load that breaks them raises ``ConstraintError`` and leaves the copy as it was.
     """
-    descriptions = []
-    for name in names:
+
+    def clone(name: str) -> DataFrame:
         source = spark.read.parquet(table_path(data_dir, name))
         rules = (TABLES[name].required, TABLES[name].unique) if name in TABLES else ()
         copy = ConstrainedTable(spark, f"{output}/{name}copy", with_rules(source.schema, *rules))
         copy.insert(source)
-        descriptions.append(describe_columns(copy, f"{name}copy"))
-    return reduce(DataFrame.unionByName, descriptions)
+        return describe_columns(copy, f"{name}copy")
+
+    return reduce(DataFrame.unionByName, run_together(spark, *(partial(clone, name) for name in names)))
 
 
 def describe_columns(table: ConstrainedTable, name: str) -> DataFrame:
@@ -40,6 +42,8 @@ def describe_columns(table: ConstrainedTable, name: str) -> DataFrame:
         for position, field in enumerate(table.schema, start=1)
     ]
     value_counts = ", ".join(f"count({quoted(column)})" for column in rows.columns)
-    counts = rows.selectExpr("count(*) AS row_count", f"posexplode(array({value_counts})) AS (index, non_null_count)")
+    counts = rows.selectExpr(
+        "count(*) AS row_count", f"posexplode(array({value_counts})) AS (index, non_null_count)"
+    )
     described = literal_table(rows.sparkSession, columns, _COLUMN_SCHEMA)
     return described.join(counts, F.expr("position = index + 1")).drop("index")

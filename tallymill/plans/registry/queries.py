@@ -74,7 +74,9 @@ def token_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = """
         CASE WHEN NOT registered THEN array('except') WHEN has_null THEN array('no_match')
              ELSE array('no_match', 'not_in') END"""
-    return lookup(one_sided, measured(with_null), ["contract"]).selectExpr(f"explode({forms}) AS form", *TOKEN_KEY)
+    return lookup(one_sided, measured(with_null), ["contract"]).selectExpr(
+        f"explode({forms}) AS form", *TOKEN_KEY
+    )
 
 
 def token_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,9 @@ def token_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         "'report' AS origin", *TOKEN_KEY, "owner_of AS owner", "fetched_at"
     )
     manual = spark.sql("SELECT 'manual' AS origin, 111L AS token_id, 'fff' AS owner")
-    stacked = registry.unionByName(reports, allowMissingColumns=True).unionByName(manual, allowMissingColumns=True)
+    stacked = registry.unionByName(reports, allowMissingColumns=True).unionByName(
+        manual, allowMissingColumns=True
+    )
     return stacked.withColumn("note", F.lit(None).cast("string"))
 
 

@@ -22,7 +22,10 @@ _LISTED = ["stake_id", "round_no", "ship_id", "start_time", "end_time"]
 
 
 def round_pages(
-    stakes: DataFrame, registry: DataFrame, first_round: int = FIRST_PUBLISHED_ROUND, size: int = DEFAULT_PAGE_SIZE
+    stakes: DataFrame,
+    registry: DataFrame,
+    first_round: int = FIRST_PUBLISHED_ROUND,
+    size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """The stakes from ``first_round`` on, each with its page and position in its round and the round's total."""
     _require_published(first_round)
@@ -76,7 +79,12 @@ def owner_round_links(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     """A row per owner and round they entered, with the numbers of links that either end has."""
     owners = ship_directory(registry).selectExpr("ship_id", "lower(owner_address) AS owner_address")
     links = materialize(
-        lookup(stakes.where("round_no IS NOT NULL"), owners.where("owner_address IS NOT NULL"), ["ship_id"], "inner")
+        lookup(
+            stakes.where("round_no IS NOT NULL"),
+            owners.where("owner_address IS NOT NULL"),
+            ["ship_id"],
+            "inner",
+        )
         .groupBy("owner_address", "round_no")
         .agg(
             F.count("*").alias("stake_count"),

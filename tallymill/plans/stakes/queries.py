@@ -32,7 +32,9 @@ def stake_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stake_round_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the stakes of every published round on pages of ten, with ship names and readable times."""
-    return listings.round_pages(read_table(spark, data_dir, "stakes"), read_table(spark, data_dir, "token_registry"))
+    return listings.round_pages(
+        read_table(spark, data_dir, "stakes"), read_table(spark, data_dir, "token_registry")
+    )
 
 
 def stake_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,9 @@ def ships_with_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every ship with all its stakes in one row; `ship_stake_pages` suits ships with millions."""
     stake_list = F.sort_array(F.collect_list(F.struct(*_STAKE_ITEM))).alias("stake_list")
     nested = read_table(spark, data_dir, "stakes").groupBy("ship_id").agg(stake_list)
-    return lookup(ships(read_table(spark, data_dir, "token_registry")), nested, {"token_id": "ship_id"}).selectExpr(
+    return lookup(
+        ships(read_table(spark, data_dir, "token_registry")), nested, {"token_id": "ship_id"}
+    ).selectExpr(
         "token_id",
         "struct(ship_name, owner_address) AS attr",
         "bigint(nvl(array_size(stake_list), 0)) AS stake_count",
@@ -76,14 +80,20 @@ def ships_with_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_stake_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest each ship's stakes in pages of 100, so that no record grows with the ship's history."""
     size = 100
-    stakes = read_table(spark, data_dir, "stakes").where("ship_id IS NOT NULL").select("ship_id", *_STAKE_ITEM)
-    return page_records(paginate(stakes, ["ship_id"], ["stake_id"], size), ["ship_id"], F.struct(*_STAKE_ITEM), size)
+    stakes = (
+        read_table(spark, data_dir, "stakes").where("ship_id IS NOT NULL").select("ship_id", *_STAKE_ITEM)
+    )
+    return page_records(
+        paginate(stakes, ["ship_id"], ["stake_id"], size), ["ship_id"], F.struct(*_STAKE_ITEM), size
+    )
 
 
 def stakes_with_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every stake with its ship embedded, or null if the ship is unknown."""
     directory = ship_directory(read_table(spark, data_dir, "token_registry"))
-    embedded = directory.selectExpr("ship_id", "struct(ship_id AS token_id, ship_name, owner_address) AS ship")
+    embedded = directory.selectExpr(
+        "ship_id", "struct(ship_id AS token_id, ship_name, owner_address) AS ship"
+    )
     return lookup(read_table(spark, data_dir, "stakes"), embedded, ["ship_id"]).select(*_STAKE_ITEM, "ship")
 
 

@@ -20,7 +20,11 @@ PERIOD = ["start_time", "end_time"]
 
 def stake_counts(stakes: DataFrame) -> DataFrame:
     """The ``named`` stakes of each group and period, which is all that a status depends on. Works on streams."""
-    return stakes.where("chain_id IS NOT NULL").groupBy(*GROUP, *PERIOD).agg(F.count("stake_name").alias("named"))
+    return (
+        stakes.where("chain_id IS NOT NULL")
+        .groupBy(*GROUP, *PERIOD)
+        .agg(F.count("stake_name").alias("named"))
+    )
 
 
 def status_at(counts: DataFrame, ticks: int | range) -> DataFrame:
@@ -30,16 +34,24 @@ def status_at(counts: DataFrame, ticks: int | range) -> DataFrame:
         raise ValueError("ticks must be a time or an ascending range of times")
 
     # Periods that begin and end between the same ticks are merged before they are repeated for each tick.
-    spans = counts.groupBy(
-        *GROUP, _next_tick("start_time", ticks).alias("from_tick"), _next_tick("end_time", ticks).alias("to_tick")
+    unfinished = counts.where(f"end_time > {ticks[0]} OR start_time > {ticks[0]}")
+    spans = unfinished.groupBy(
+        *GROUP,
+        _next_tick("start_time", ticks).alias("from_tick"),
+        _next_tick("end_time", ticks).alias("to_tick")
     ).agg(F.sum("named").alias("named"), F.min("start_time").alias("started"))
     tick = F.col("tick")
     trial_hours = [start + hour for start in TRIAL_START_HOURS for hour in range(TRIAL_HOURS)]
     in_trial = F.floor(F.pmod(tick, DAY) / HOUR).isin(trial_hours)
     groups = (
         spans.withColumn("tick", F.expr(f"explode(sequence({ticks[0]}L, {ticks[-1]}L, {ticks.step}L))"))
-        .where(F.when(in_trial, F.expr("from_tick <= tick AND tick < to_tick")).otherwise(tick < F.col("from_tick")))
-        .groupBy("tick", "chain_id", "stake_name", F.when(in_trial, F.col("class_field")).alias("class_field"))
+        .where(
+            F.when(in_trial, F.expr("from_tick <= tick AND tick < to_tick"))
+            .otherwise(tick < F.col("from_tick"))
+        )
+        .groupBy(
+            "tick", "chain_id", "stake_name", F.when(in_trial, F.col("class_field")).alias("class_field")
+        )
         .agg(F.sum("named").alias("total"), F.min("started").alias("started"))
     )
 
@@ -74,7 +86,9 @@ def status_messages(status: DataFrame) -> DataFrame:
     """The JSON ``message`` of each tick and chain that has any rows."""
     entry = F.struct(F.col("stake_name").alias("name"), "total", "active")
     data = F.sort_array(F.collect_list(F.struct("position", entry.alias("entry"))))["entry"]
-    message = F.struct("stage", F.col("tick").alias("timestamp"), F.col("chain_label").alias("chainid"), "data")
+    message = F.struct(
+        "stage", F.col("tick").alias("timestamp"), F.col("chain_label").alias("chainid"), "data"
+    )
     return (
         status.groupBy("tick", "chain_id", "chain_label", "stage")
         .agg(data.alias("data"))

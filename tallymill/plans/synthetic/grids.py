@@ -16,7 +16,13 @@ HIGHEST_VALUE = 50
 
 
 def extend_grid(
-    grid: StoredTable, recorded: DataFrame, series: str, time: str, now: datetime, step: str = "hour", seed: int = 0
+    grid: StoredTable,
+    recorded: DataFrame,
+    series: str,
+    time: str,
+    now: datetime,
+    step: str = "hour",
+    seed: int = 0
 ) -> DataFrame:
     """Append a row for each series and UTC hour or day after its last one, up to and including ``now``.
 
@@ -33,7 +39,9 @@ def extend_grid(
         reached = reached.union(grid.read().select(series, stored))
 
     first = F.coalesce(F.col("last") + 1, F.lit(current - DAYS_FOR_NEW_SERIES * DAY // seconds))
-    steps = explode_sequence(reached.groupBy(series).agg(F.max("last").alias("last")), first, F.lit(current), "step")
+    steps = explode_sequence(
+        reached.groupBy(series).agg(F.max("last").alias("last")), first, F.lit(current), "step"
+    )
     rows = steps.select(
         series,
         F.expr(f"date_from_unix_date(int(floor(step * {seconds} / {DAY}))) AS grid_date"),

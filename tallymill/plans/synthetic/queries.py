@@ -15,7 +15,13 @@ from tallymill.plans.ledger.metadata import SHIP_CONTRACT
 from tallymill.plans.registry.ships import ship_directory
 from tallymill.plans.stakes.status import CLASS_ORDER
 from tallymill.plans.synthetic.grids import extend_grid
-from tallymill.plans.synthetic.related import ForeignKey, ManyToMany, Model, generate_models, with_random_parents
+from tallymill.plans.synthetic.related import (
+    ForeignKey,
+    ManyToMany,
+    Model,
+    generate_models,
+    with_random_parents,
+)
 from tallymill.plans.synthetic.rows import fill_columns, fill_employees, id_range
 from tallymill.sources.catalog import TABLES, read_table
 from tallymill.sources.constraints import ConstrainedTable, with_rules
@@ -56,7 +62,9 @@ def related_rows_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     stakes = read_table(spark, data_dir, "stakes").select("stake_id", "ship_id", "round_no")
     ships = ship_directory(read_table(spark, data_dir, "token_registry"))
     parents = lookup(stakes, ships.select("ship_id", "owner_address", "ship_name"), ["ship_id"], "inner")
-    warnings = with_random_parents(id_range(spark, 4 * parents.count(), "warning_id"), parents, Draws(SEED, "warning_id"))
+    warnings = with_random_parents(
+        id_range(spark, 4 * parents.count(), "warning_id"), parents, Draws(SEED, "warning_id")
+    )
     return scratch_table(spark, "warnings").replace(warnings)
 
 
@@ -86,7 +94,8 @@ def model_graph_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = model(
         "token_registry",
         contract=SHIP_CONTRACT,
-        token_id=F.col("registry_id") - greatest_id(registry, "registry_id") + greatest_id(registry, "token_id"),
+        token_id=F.col("registry_id") - greatest_id(registry, "registry_id")
+        + greatest_id(registry, "token_id"),
         owner_address=lambda draws: hex_text(draws.integer(1, 1000), 40),
         ship_class=lambda draws: draws.choice(CLASS_ORDER),
         ship_name=Draws.city,
@@ -94,7 +103,9 @@ def model_graph_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     transfers = model(
         "token_transfers",
-        ForeignKey(tokens.name, {"contract": "contract", "token_id": "token_id", "to_address": "owner_address"}),
+        ForeignKey(
+            tokens.name, {"contract": "contract", "token_id": "token_id", "to_address": "owner_address"}
+        ),
         transaction_hash=hex_text(F.col("transfer_id"), 64),
         event_name="Transfer",
         block_number=lambda draws: draws.integer(1, 5_000_000),
@@ -107,7 +118,9 @@ def model_graph_generate(spark: SparkSession, data_dir: str) -> DataFrame:
         chain_id=lambda draws: draws.integer(0, 1),
     )
     escorts = ManyToMany("stake_escorts", stakes.name, tokens.name, per_row=2, where=is_ship)
-    tables = generate_models(spark, [tokens, transfers, stakes], scratch_path(spark, "models"), [escorts], seed=SEED, today=TODAY)
+    tables = generate_models(
+        spark, [tokens, transfers, stakes], scratch_path(spark, "models"), [escorts], seed=SEED, today=TODAY
+    )
 
     def records(name: str, rows: DataFrame) -> DataFrame:
         linked = F.col("right_id") if name == escorts.name else F.lit(None).cast("long")

@@ -19,7 +19,7 @@ from tallymill.sources.constraints import ConstrainedTable, is_required, is_uniq
 # A constant, a column over the row's id, or a function from the column's own draws to a column.
 Overrides = Mapping[str, object | Column | Callable[[Draws], Column]]
 
-EMPLOYEE_COLUMNS = "id bigint NOT NULL, name string NOT NULL, company string NOT NULL, city string NOT NULL, phone bigint NOT NULL"
+EMPLOYEE_COLUMNS = "id bigint, name string, company string, city string, phone bigint"
 
 _ROWS_PER_TASK = 2_000_000
 
@@ -73,7 +73,8 @@ def fill_table(
 
 def fill_employees(spark: SparkSession, path: str, count: int, seed: int = 0) -> DataFrame:
     """Add employees with unique phone numbers to the table at ``path``, creating it if it is missing."""
-    schema = with_rules(T.StructType.fromDDL(EMPLOYEE_COLUMNS), unique=["id", "phone"])
+    columns = T.StructType.fromDDL(EMPLOYEE_COLUMNS)
+    schema = with_rules(columns, required=columns.names, unique=["id", "phone"])
     return fill_table(ConstrainedTable(spark, path, schema), count, seed=seed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.plans.text.decoding import try_decode
 
 # In order of preference among readings that look equally good. UTF-8 and GB2312, the everyday part of
@@ -61,17 +61,27 @@ def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
     def judged(text: Column, candidate: Column) -> Column:
         # Control characters count three times. The Cyrillic encodings differ in which case is which, so
         # fewer capitals decide between equals.
-        flaws = F.regexp_count(text, F.lit(f"(?![a-z ])(?:{'|'.join(_FLAWS)})")) + 2 * F.regexp_count(text, F.lit(_CONTROL))
+        flaws = F.regexp_count(text, F.lit(f"(?![a-z ])(?:{'|'.join(_FLAWS)})")) + 2 * F.regexp_count(
+            text, F.lit(_CONTROL)
+        )
         capitals = F.regexp_count(text, F.lit(r"[\p{Lu}&&[^A-Z]]"))
         verdict = F.struct(flaws.alias("flaws"), capitals, candidate.alias("candidate"), text.alias("text"))
         return F.when(text.isNotNull(), verdict)
 
     rate = F.expr("_best.flaws / greatest(length(_best.text), 1)")
-    encoding = F.when(rate > MAX_FLAW_RATE, "binary").otherwise(F.get(F.lit(list(CANDIDATES)), "_best.candidate"))
+    encoding = F.when(rate > MAX_FLAW_RATE, "binary").otherwise(
+        F.get(F.lit(list(CANDIDATES)), "_best.candidate")
+    )
     return (
         df.withColumn("_readings", map_values(_readings, "array<string>", column))
-        .withColumn("_best", evaluated_once(F.array_min(F.transform("_readings", judged))))
-        .withColumns({"encoding": encoding, "flaw_rate": rate, "text": F.when(rate <= MAX_FLAW_RATE, F.col("_best.text"))})
+        .transform(with_computed, "_best", F.array_min(F.transform("_readings", judged)))
+        .withColumns(
+            {
+                "encoding": encoding,
+                "flaw_rate": rate,
+                "text": F.when(rate <= MAX_FLAW_RATE, F.col("_best.text")),
+            }
+        )
         .drop(column, "_readings", "_best")
     )
 
@@ -81,4 +91,6 @@ def _readings(body: bytes | None) -> list[str | None] | None:
         return None
     # Any two letters read as an ideograph in UTF-16, so it is only tried if the small bytes of alphabets abound.
     is_wide = 4 * sum(map(body.count, range(5))) > len(body)
-    return [try_decode(body, codec, "replace") if is_wide or "16" not in codec else None for codec in CANDIDATES]
+    return [
+        try_decode(body, codec, "replace") if is_wide or "16" not in codec else None for codec in CANDIDATES
+    ]

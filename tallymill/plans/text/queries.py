@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
+from tallymill.functions.columns import with_computed
 from tallymill.functions.times import utc_date
 from tallymill.operators.keywords import find_keywords
 from tallymill.operators.sizing import spread
@@ -49,7 +49,11 @@ def body_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("keyword", "fetch_date", "peer_ip", "fetch_id")
         .count()
         .groupBy("keyword", "fetch_date")
-        .agg(F.sum("count").alias("hits"), F.count("*").alias("fetches"), F.count_distinct("peer_ip").alias("peers"))
+        .agg(
+            F.sum("count").alias("hits"),
+            F.count("*").alias("fetches"),
+            F.count_distinct("peer_ip").alias("peers"),
+        )
     )
 
 
@@ -58,7 +62,9 @@ def body_charset_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     unexplained = (
         spread(read_table(spark, data_dir, "peer_fetches"))
         .where("NOT is_valid_utf8(string(body))")
-        .withColumn("decided_by", evaluated_once(decoded("body", "is_html").decided_by))
+        .transform(with_computed, "decided_by", decoded("body", "is_html").decided_by)
         .where("decided_by = 'none'")
     )
-    return with_guessed_encoding(unexplained.select("fetch_id", "body"), "body").withColumnRenamed("text", "body_text")
+    return with_guessed_encoding(unexplained.select("fetch_id", "body"), "body").withColumnRenamed(
+        "text", "body_text"
+    )

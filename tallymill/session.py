@@ -1,10 +1,18 @@
-"""The Spark session that the command line and the tests run with."""
+"""Session settings, and ways of running actions in a session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Whole-stage code for rows of some fifty columns is one method that the JVM needs half a minute to optimise.
+# Code generated operator by operator is split into small methods and is as fast from the start.
+_WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+
 SETTINGS = {
+    **_WIDE_ROWS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,3 +30,23 @@ SETTINGS = {
 def build_session(name: str = "tallymill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Apply the setting for wide rows meanwhile, in a session that has no value of its own. It affects only speed."""
+    unset = [name for name in _WIDE_ROWS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _WIDE_ROWS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent actions at once, so that none waits for another's last tasks. Returns their results."""
+    with tuned_for_wide_rows(spark), ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

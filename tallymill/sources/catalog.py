@@ -39,7 +39,9 @@ TABLES = {
         required=("row_id", "source_file", "t1", "pro"),
         unique=("row_id",),
     ),
-    "entity_exits": TableDefinition("id1 string, exit_date string, list_name string", required=("list_name",)),
+    "entity_exits": TableDefinition(
+        "id1 string, exit_date string, list_name string", required=("list_name",)
+    ),
     "chain_logs": TableDefinition(
         "transaction_hash string, log_index int, block_number bigint, block_time timestamp, "
         "transaction_index int, address string, topics array<string>, log_data string",

@@ -1,12 +1,13 @@
 """Not-null and uniqueness rules, kept in a schema's field metadata and enforced on insert."""
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallymill.functions.columns import quoted
+from tallymill.functions.columns import any_of, quoted
 from tallymill.sources.literals import literal_table
 from tallymill.sources.stored_table import StoredTable
 
@@ -23,7 +24,9 @@ def is_unique(field: StructField) -> bool:
     return field.metadata.get("unique", False)
 
 
-def with_rules(schema: StructType, required: Collection[str] = (), unique: Collection[str] = ()) -> StructType:
+def with_rules(
+    schema: StructType, required: Collection[str] = (), unique: Collection[str] = ()
+) -> StructType:
     """Record rules in the field metadata, which Parquet files keep, on top of those the schema has."""
     unknown = {*required, *unique} - set(schema.names)
     if unknown:
@@ -40,27 +43,18 @@ def with_rules(schema: StructType, required: Collection[str] = (), unique: Colle
 
 def enforce_rules(rows: DataFrame, schema: StructType) -> None:
     """Raise `ConstraintError` if ``rows`` break rules of ``schema``. As in SQL, nulls never count as repeats."""
-    rules, claims = [], []
-    for field in schema:
-        name = quoted(field.name)
-        # A value may be claimed once; a forbidden null claims twice, so that it clashes with itself.
-        if is_required(field):
-            claims.append(f"({len(rules)} AS rule, if({name} IS NULL, '', NULL) AS value, 2 AS times)")
-            rules.append(f"{field.name} must not be null")
-        if is_unique(field):
-            claims.append(f"({len(rules)} AS rule, string({name}) AS value, 1 AS times)")
-            rules.append(f"{field.name} must be unique")
-    if not rules:
-        return
-    clashes = (
-        rows.selectExpr(f"inline(array({', '.join(claims)}))")
-        .where("value IS NOT NULL")
-        .groupBy("rule", "value")
-        .agg(F.sum("times").alias("times"))
-        .where("times > 1")
-    )
-    if broken := clashes.agg(F.collect_set("rule")).first()[0]:
-        raise ConstraintError("; ".join(rules[number] for number in sorted(broken)))
+    offences = []
+    if required := [field.name for field in schema if is_required(field)]:
+        rules = F.array(*(F.when(F.isnull(quoted(name)), f"{name} must not be null") for name in required))
+        incomplete = rows.where(any_of(F.isnull(quoted(name)) for name in required))
+        offences.append(incomplete.select(F.explode(rules).alias("rule")))
+    for name in (field.name for field in schema if is_unique(field)):
+        repeats = (
+            rows.groupBy(F.col(quoted(name)).alias("value")).count().where("value IS NOT NULL AND count > 1")
+        )
+        offences.append(repeats.select(F.lit(f"{name} must be unique").alias("rule")))
+    if offences and (broken := reduce(DataFrame.union, offences).agg(F.collect_set("rule")).first()[0]):
+        raise ConstraintError("; ".join(sorted(broken)))
 
 
 class ConstrainedTable:

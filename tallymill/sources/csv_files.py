@@ -1,8 +1,9 @@
 """CSV in and out: strict typed records with every other line accounted for, and formatted exports."""
 
+import math
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 from tallymill.functions.columns import quoted
 from tallymill.functions.numbers import whole_number_text
 from tallymill.operators.ordering import with_running_sum
+from tallymill.session import tuned_for_wide_rows
 from tallymill.sources.lines import read_lines
 from tallymill.sources.scratch import materialize
 
@@ -33,7 +35,12 @@ _TEXT = '"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 
 def read_records(
-    spark: SparkSession, paths: Sequence[str], schema: str, *, header_mark: str, required: Collection[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: str,
+    *,
+    header_mark: str,
+    required: Collection[str] = ()
 ) -> DataFrame:
     """Read CSV files of one record per line into ``schema``, which has text and number columns.
 
@@ -109,12 +116,20 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").toDF("line_text")
     if lines.where(f"contains(line_text, '\"') AND {toggles} = 1").isEmpty():
         return lines.toDF("record")
-    places = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS seq"]
+    places = [
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS seq",
+    ]
     placed = materialize(lines.selectExpr("line_text", f"{toggles} AS toggles", *places), "lines")
     counted = with_running_sum(placed, ["file"], ["split", "seq"], "toggles", "toggled", "_total")
     whole = F.expr("toggles = 0 AND toggled % 2 = 0")
     pieces = F.sort_array(F.collect_list(F.struct("split", "seq", "line_text")))["line_text"]
-    joined = counted.where(~whole).groupBy("file", F.expr("(toggled + 1) DIV 2")).agg(F.array_join(pieces, "\n").alias("record"))
+    joined = (
+        counted.where(~whole)
+        .groupBy("file", F.expr("(toggled + 1) DIV 2"))
+        .agg(F.array_join(pieces, "\n").alias("record"))
+    )
     return joined.select("record").union(counted.where(whole).select("line_text"))
 
 
@@ -124,19 +139,24 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True, decimals: int |
     Floating-point columns get ``decimals`` places and no exponent, or stay unrounded if that is None.
     With 0 places, halves go to the even number.
     """
-    floats = [quoted(field.name) for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))]
+    floats = [
+        quoted(field.name) for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))
+    ]
     columns = [quoted(name) for name in df.columns]
     if decimals is None or not floats:
         shown = {name: f"nanvl({name}, NULL)" for name in floats}
     else:
 
-        def text(value):
-            digits = F.format_string(f"%.{decimals}f", value) if decimals else whole_number_text(value)
-            infinite = F.when(value == float("inf"), "inf").when(value == float("-inf"), "-inf")
-            return infinite.when(value.isNotNull() & ~F.isnan(value), digits)
+        def text(value: Column) -> Column:
+            places = F.when(F.abs(value) < math.inf, F.format_string(f"%.{decimals}f", value))
+            infinite = F.when(value == math.inf, "inf").when(value == -math.inf, "-inf")
+            return F.coalesce(places if decimals else whole_number_text(value), infinite)
 
         values = F.expr(f"cast(array({', '.join(floats)}) AS array<double>)")
         df = df.withColumn("_texts", F.transform(values, text))
         shown = {name: f"_texts[{index}]" for index, name in enumerate(floats)}
     formatted = df.selectExpr(*(f"{shown.get(name, name)} AS {name}" for name in columns))
-    formatted.write.options(**DIALECT).csv(path, header=header, emptyValue="", encoding="UTF-8", lineSep="\n")
+    with tuned_for_wide_rows(df.sparkSession):
+        formatted.write.options(**DIALECT).csv(
+            path, header=header, emptyValue="", encoding="UTF-8", lineSep="\n"
+        )

@@ -53,7 +53,9 @@ def read_lines(
 
 def write_lines(lines: DataFrame, path: str, order: str = "line_id") -> None:
     """Write ``line_text`` in ``order`` to one split file per ``file_name``, in the new folder ``path``."""
-    lines.orderBy("file_name", order).select("file_name", "line_text").write.partitionBy("file_name").text(path)
+    lines.orderBy("file_name", order).select(
+        "file_name", "line_text"
+    ).write.partitionBy("file_name").text(path)
 
 
 def _shared_depth(spark: SparkSession, paths: Sequence[str]) -> int:

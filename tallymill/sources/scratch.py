@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import tuned_for_wide_rows
 from tallymill.sources.filesystem import Location
 
 _application_folders: dict[str, str] = {}
@@ -42,5 +43,6 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     tells the planner its true size.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with tuned_for_wide_rows(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

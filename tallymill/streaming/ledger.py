@@ -57,7 +57,9 @@ class OwnerTracker:
         self.table = KeyedTable(spark, f"{folder}/owners", self.SCHEMA, TOKEN_KEY)
 
     def start(self, transfers: DataFrame, interval: str | None = None) -> StreamingQuery:
-        owners = current_owners(transfers, self.contracts).select(*TOKEN_KEY, "owner_address", "block_number", "log_index")
+        owners = current_owners(transfers, self.contracts).select(
+            *TOKEN_KEY, "owner_address", "block_number", "log_index"
+        )
         return start_stream(owners, self.table.upsert, self.folder, interval)
 
 
@@ -77,4 +79,9 @@ class BalanceTracker:
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
         transfers = coin_transfers(logs).dropDuplicates(LOG_KEY)
         balances = net_balances(transfers, ["address"], F.max("block_number").alias("last_block"))
-        return start_stream(balances.select("address", "account", "balance", "last_block"), self.table.upsert, self.folder, interval)
+        return start_stream(
+            balances.select("address", "account", "balance", "last_block"),
+            self.table.upsert,
+            self.folder,
+            interval,
+        )

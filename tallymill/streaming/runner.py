@@ -12,7 +12,9 @@ from tallymill.sources.literals import literal_table
 from tallymill.sources.stored_table import StoredTable
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the declared schema of ``table``."""
     # Without this, a file more than a week older than the newest would be passed over.
     options = {"maxFileAge": "36500d"}
@@ -40,7 +42,9 @@ class KeyedTable:
     batches the superseded rows are left behind. A repeated batch appends the same rows and changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 50
+    ):
         self._table = StoredTable(spark, path, literal_table(spark, [], f"{schema}, batch_id bigint"))
         self._keys = keys
         self._compact_after = compact_after

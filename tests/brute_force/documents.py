@@ -57,7 +57,13 @@ def payload_deep_merge(tables):
 
 def payload_lenient_extract(tables):
     def text(value) -> str:
-        return value if isinstance(value, str) else canonical(value) if isinstance(value, (Written, bool)) else ""
+        return (
+            value
+            if isinstance(value, str)
+            else canonical(value)
+            if isinstance(value, (Written, bool))
+            else ""
+        )
 
     paths = [["name"], ["last_transfer", "from_address"], ["stats", "hp", "now"], ["history", 0, "earning"]]
     for report in tables.token_reports:
@@ -123,7 +129,10 @@ def api_record_normalise(tables):
     def visit(members: dict, pointer: str):
         for key, value in members.items():
             path = pointer + "/" + key.replace("~", "~0").replace("/", "~1")
-            is_named = "timestamp" in key or key in {"created_at", "updated_at", "nonce", *INTEGER_KEYS, *ADDRESS_KEYS}
+            is_named = (
+                "timestamp" in key
+                or key in {"created_at", "updated_at", "nonce", *INTEGER_KEYS, *ADDRESS_KEYS}
+            )
             if isinstance(value, dict):
                 yield from visit(value, path)
             elif isinstance(value, list):

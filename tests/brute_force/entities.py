@@ -27,7 +27,9 @@ def entity_relation_groups(tables):
                 large |= small
                 group.update(dict.fromkeys(small, large))
     for members in {id(members): members for members in group.values()}.values():
-        highest = max((row.s21 for member in members for row in rows[member] if present(row.s21)), default=None)
+        highest = max(
+            (row.s21 for member in members for row in rows[member] if present(row.s21)), default=None
+        )
         least = min(members)
         yield from ((member, least, len(members), highest) for member in members)
 
@@ -70,7 +72,9 @@ def entity_type_narrowing(tables):
             new = "float" if all(abs(value) < 3.4028234663852886e38 for value in values) else "double"
         else:
             limits = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
-            fitting = [kind for kind, limit in limits.items() if all(-limit < value < limit - 1 for value in values)]
+            fitting = [
+                kind for kind, limit in limits.items() if all(-limit < value < limit - 1 for value in values)
+            ]
             new = fitting[0] if values else old
         yield name, old, new, min(map(float, values), default=None), max(map(float, values), default=None)
 
@@ -78,7 +82,9 @@ def entity_type_narrowing(tables):
 def entity_user_function(tables):
     for row in tables.entity_years:
         filled = [name for name in MEASURES if present(row[name])]
-        yield row.row_id, len(filled), max(filled, key=row.get, default=None), None if row.id2 is None else len(row.id2)
+        yield row.row_id, len(filled), max(
+            filled, key=row.get, default=None
+        ), None if row.id2 is None else len(row.id2)
 
 
 def parse_record(line: str) -> Record | None:

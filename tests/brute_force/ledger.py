@@ -12,7 +12,10 @@ from tests.support import Record, grouped, micros
 
 ZERO = wallet("00")
 NAMES = {wallet("a1"): "ship", wallet("a2"): "hull"}
-INTERNAL = {"ship": [*map(wallet, ["b0", "b1", "b2", "b3", "b4"])], "hull": [*map(wallet, ["b0", "b5", "b6", "a2"])]}
+INTERNAL = {
+    "ship": [*map(wallet, ["b0", "b1", "b2", "b3", "b4"])],
+    "hull": [*map(wallet, ["b0", "b5", "b6", "a2"])],
+}
 
 # Each event's arguments in the topics and in the data: @ address, ? bool, $ string, * list, 5 five words.
 EVENTS = [
@@ -69,15 +72,26 @@ def decoded_logs(tables):
         for name, indexed, plain in EVENTS:
             if len(topics) == 1 + len(indexed.split()) and topics[0] == TOPICS[name]:
                 try:
-                    args = _arguments(indexed.split(), bytes.fromhex("".join(topic[2:] for topic in topics[1:])))
+                    args = _arguments(
+                        indexed.split(), bytes.fromhex("".join(topic[2:] for topic in topics[1:]))
+                    )
                     args |= _arguments(plain.split(), bytes.fromhex(log.log_data[2:]))
                 except ValueError:
                     continue
-                yield Record(log, address=log.address.lower(), event=name, args=args, sender=args.get("from"), to=args.get("to"))
+                yield Record(
+                    log,
+                    address=log.address.lower(),
+                    event=name,
+                    args=args,
+                    sender=args.get("from"),
+                    to=args.get("to"),
+                )
 
 
 def _transfers(tables, *arguments: str) -> list[Record]:
-    return [log for log in decoded_logs(tables) if log.event == "Transfer" and log.args.keys() & set(arguments)]
+    return [
+        log for log in decoded_logs(tables) if log.event == "Transfer" and log.args.keys() & set(arguments)
+    ]
 
 
 def _chain_order(row) -> tuple:
@@ -90,8 +104,13 @@ def _lower(text: str | None) -> str | None:
 
 def log_decode(tables):
     for log in decoded_logs(tables):
-        texts = [",".join(map(str, value)) if isinstance(value, list) else str(value) for value in log.args.values()]
-        yield log.transaction_hash, log.log_index, log.block_number, log.address, log.event, list(log.args), texts
+        texts = [
+            ",".join(map(str, value)) if isinstance(value, list) else str(value)
+            for value in log.args.values()
+        ]
+        yield log.transaction_hash, log.log_index, log.block_number, log.address, log.event, list(
+            log.args
+        ), texts
 
 
 def contract_standards(tables):
@@ -104,12 +123,18 @@ def contract_standards(tables):
 
 
 def _sides(logs) -> list[Record]:
-    return [Record(log, account=account, sign=sign) for log in logs for account, sign in [(log.to, 1), (log.sender, -1)]]
+    return [
+        Record(log, account=account, sign=sign)
+        for log in logs
+        for account, sign in [(log.to, 1), (log.sender, -1)]
+    ]
 
 
 def coin_accounts(tables):
     """Contract, account, balance, transfers in, transfers out and last block."""
-    for key, sides in grouped(_sides(_transfers(tables, "value")), lambda side: (side.address, side.account)).items():
+    for key, sides in grouped(
+        _sides(_transfers(tables, "value")), lambda side: (side.address, side.account)
+    ).items():
         signs = Counter(side.sign for side in sides)
         balance = sum(side.sign * side.args["value"] for side in sides)
         yield *key, str(balance), signs[1], signs[-1], max(side.block_number for side in sides)
@@ -158,7 +183,11 @@ def token_supply_holders(tables):
 
 def address_transactions(tables):
     since, before = datetime(2024, 4, 25, tzinfo=UTC), datetime(2024, 5, 15, tzinfo=UTC)
-    logs = [log for log in _transfers(tables, "value", "tokenId") if log.block_time and since <= log.block_time < before]
+    logs = [
+        log
+        for log in _transfers(tables, "value", "tokenId")
+        if log.block_time and since <= log.block_time < before
+    ]
     for key, sides in grouped(_sides(logs), lambda side: (side.account, side.transaction_hash)).items():
         if key[0] != ZERO:
             signs = Counter(side.sign for side in sides)
@@ -209,7 +238,9 @@ def token_name_search(tables):
     for token, report in _latest_reports(tables).items():
         name = (json_object(report.payload) or {}).get("name")
         if isinstance(name, str):
-            yield from ((term, *token, name) for term in ("amber", "drift", "élan", "星海") if term in name.lower())
+            yield from (
+                (term, *token, name) for term in ("amber", "drift", "élan", "星海") if term in name.lower()
+            )
 
 
 def _owner(contract: str, holder: str | None, sender: str | None) -> str | None:
@@ -220,14 +251,22 @@ def _owner(contract: str, holder: str | None, sender: str | None) -> str | None:
 
 def _traits(report) -> tuple:
     _, name, description, texts = _metadata(report and report.token_uri)
-    return (name, description, None) if report and report.contract == "ship" else (None, None, (texts or [None])[0])
+    return (
+        (name, description, None)
+        if report and report.contract == "ship"
+        else (None, None, (texts or [None])[0])
+    )
 
 
 def holder_inventory_pages(tables):
     last = _by_token(tables.token_transfers, _chain_order).values()
-    for holder, moves in grouped(last, lambda t: (t.contract, _owner(t.contract, t.to_address, t.from_address))).items():
+    for holder, moves in grouped(
+        last, lambda t: (t.contract, _owner(t.contract, t.to_address, t.from_address))
+    ).items():
         ids = [] if holder[1] in (None, ZERO) else sorted(move.token_id for move in moves)
-        yield from ((*holder, at // 100 + 1, 100, len(ids), ids[at : at + 100]) for at in range(0, len(ids), 100))
+        yield from (
+            (*holder, at // 100 + 1, 100, len(ids), ids[at : at + 100]) for at in range(0, len(ids), 100)
+        )
 
 
 def _synced(tables) -> list[Record]:
@@ -238,7 +277,9 @@ def _synced(tables) -> list[Record]:
         is_due = contract and log.block_number > 4_200_000 and token < 2**63
         if is_due and (contract, log.transaction_hash, log.log_index) not in known:
             parties = {"from_address": log.sender, "to_address": log.to}
-            transfers.append(Record(log, **parties, contract=contract, event_name="Transfer", token_id=token, is_new=True))
+            transfers.append(
+                Record(log, **parties, contract=contract, event_name="Transfer", token_id=token, is_new=True)
+            )
     return transfers
 
 
@@ -259,7 +300,9 @@ def _refreshed(tables, transfers):
 
 
 def token_refresh(tables):
-    return [(*token, status, is_new) for token, status, _, is_new in _refreshed(tables, tables.token_transfers)]
+    return [
+        (*token, status, is_new) for token, status, _, is_new in _refreshed(tables, tables.token_transfers)
+    ]
 
 
 def token_ledger_run(tables):
@@ -268,7 +311,9 @@ def token_ledger_run(tables):
 
 def token_remote_refresh(tables):
     stored, reports = _by_token(tables.token_registry, lambda row: row.registry_id), _latest_reports(tables)
-    stored_count, reported_count = (Counter(contract for contract, _ in tokens) for tokens in (stored, reports))
+    stored_count, reported_count = (
+        Counter(contract for contract, _ in tokens) for tokens in (stored, reports)
+    )
     for token in stored | reports:
         row, report = stored.get(token), reports.get(token)
         is_complete = stored_count[token[0]] == reported_count[token[0]]

@@ -1,7 +1,14 @@
 import re
 from collections import Counter
 from functools import cache
-from ipaddress import IPv4Address, IPv4Network, collapse_addresses, ip_address, ip_network, summarize_address_range
+from ipaddress import (
+    IPv4Address,
+    IPv4Network,
+    collapse_addresses,
+    ip_address,
+    ip_network,
+    summarize_address_range,
+)
 from itertools import pairwise
 
 from tests.brute_force.documents import json_object
@@ -60,12 +67,17 @@ def ip_range_merge(tables):
 def _blocks_by_file(tables):
     for name, lines in grouped(_ranges(tables), lambda line: line.file_name).items():
         covers = (summarize_address_range(IPv4Address(line.first), IPv4Address(line.last)) for line in lines)
-        yield from ((name, block) for block in collapse_addresses(block for cover in covers for block in cover))
+        yield from (
+            (name, block) for block in collapse_addresses(block for cover in covers for block in cover)
+        )
 
 
 def resolved_networks(tables):
     for name, block in _blocks_by_file(tables):
-        yield from ((name, str(part), part.num_addresses) for part in block.subnets(new_prefix=max(24, block.prefixlen)))
+        yield from (
+            (name, str(part), part.num_addresses)
+            for part in block.subnets(new_prefix=max(24, block.prefixlen))
+        )
 
 
 def address(text: str | None):
@@ -104,13 +116,21 @@ def ip_country_lookup(tables):
     around, countries = _network_finder(tables), _countries(tables)
     for fetch in tables.peer_fetches:
         rows = around(address(fetch.peer_ip))
-        best = (rows[0].network, *countries.get(rows[0].geoname_id, (None, None))) if rows else (None, None, None)
-        yield fetch.fetch_id, fetch.peer_ip, *best, next((row.network for row in rows if row.block.num_addresses > 1), None)
+        best = (
+            (rows[0].network, *countries.get(rows[0].geoname_id, (None, None)))
+            if rows
+            else (None, None, None)
+        )
+        yield fetch.fetch_id, fetch.peer_ip, *best, next(
+            (row.network for row in rows if row.block.num_addresses > 1), None
+        )
 
 
 def ip_location_count(tables):
     around = _network_finder(tables)
-    hours = grouped(tables.peer_fetches, lambda fetch: fetch.fetched_at.replace(minute=0, second=0, microsecond=0))
+    hours = grouped(
+        tables.peer_fetches, lambda fetch: fetch.fetched_at.replace(minute=0, second=0, microsecond=0)
+    )
     for hour, fetches in hours.items():
         peers = {address(fetch.peer_ip) for fetch in fetches} - {None}
         locations = {row.network: row.geoname_id for peer in peers for row in around(peer)}
@@ -119,7 +139,9 @@ def ip_location_count(tables):
 
 def ip_list_country_coverage(tables):
     around, countries, totals = _network_finder(tables), _countries(tables), Counter()
-    networks = [block for row in tables.geo_networks if (block := network(row.network)) and block.version == 4]
+    networks = [
+        block for row in tables.geo_networks if (block := network(row.network)) and block.version == 4
+    ]
     borders = {edge for block in networks for edge in (int(block[0]), int(block[-1]) + 1)}
     for name, block in _blocks_by_file(tables):
         start, end = int(block[0]), int(block[-1]) + 1
@@ -135,7 +157,11 @@ def imported_networks(tables):
         block = network(row.network)
         is_known = {row.geoname_id, row.registered_country_geoname_id} <= {None, *countries}
         status = "bad_network" if not block else "loaded" if is_known else "unknown_location"
-        extent = (block.version, block.prefixlen, block[0].packed.hex(), block[-1].packed.hex()) if block else [None] * 4
+        extent = (
+            (block.version, block.prefixlen, block[0].packed.hex(), block[-1].packed.hex())
+            if block
+            else [None] * 4
+        )
         name = countries.get(row.geoname_id, (None, None))[1]
         yield row.network, status, *extent, row.geoname_id, name, row.is_anonymous_proxy
 
@@ -150,7 +176,11 @@ def redundant_rules(lines):
     def contains(a, b) -> bool:
         if (a.pattern, a.host) == (b.pattern, b.host) or a.host not in b.host:
             return False
-        is_below = f".{b.host}".endswith(f".{a.host}") and registered(a.host) and registered(a.host) == registered(b.host)
+        is_below = (
+            f".{b.host}".endswith(f".{a.host}")
+            and registered(a.host)
+            and registered(a.host) == registered(b.host)
+        )
         return a.pattern == "DOMAIN-KEYWORD" or (a.pattern == "DOMAIN-SUFFIX" and is_below)
 
     rules = []
@@ -169,12 +199,24 @@ def redundant_rules(lines):
 
 def selector_group_filter(tables):
     groups = [(line, json_object(line.line_text) or {}) for line in tables.lines("group")]
-    selectors = [(line, group) for line, group in groups if group.get("type") == "Selector" and isinstance(group.get("name"), str)]
+    selectors = [
+        (line, group)
+        for line, group in groups
+        if group.get("type") == "Selector" and isinstance(group.get("name"), str)
+    ]
     names = {(line.file_name, group["name"]) for line, group in selectors}
     for line, group in selectors:
-        members = [item for item in group["all"] if isinstance(item, str)] if isinstance(group.get("all"), list) else []
+        members = (
+            [item for item in group["all"] if isinstance(item, str)]
+            if isinstance(group.get("all"), list)
+            else []
+        )
         is_base = not any((line.file_name, member) in names for member in members)
         if is_base:
-            members = [item for item in members if re.search("relay|edge", item) and not re.search("trial|expired", item)]
+            members = [
+                item
+                for item in members
+                if re.search("relay|edge", item) and not re.search("trial|expired", item)
+            ]
             members.sort(key=lambda member: ("港" not in member, member))
         yield line.line_id, line.file_name, group["name"], is_base, members

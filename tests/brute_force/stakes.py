@@ -15,13 +15,19 @@ def status_rows(stakes, tick: int):
     in_trial = tick // 3600 % 24 not in (0, 1, 2, 9, 16, 23)
     dated = [stake for stake in stakes if None not in (stake.chain_id, stake.start_time)]
     if in_trial:
-        shown = [stake for stake in dated if stake.end_time is not None and stake.start_time <= tick < stake.end_time]
+        shown = [
+            stake
+            for stake in dated
+            if stake.end_time is not None and stake.start_time <= tick < stake.end_time
+        ]
     else:
         shown = [stake for stake in dated if stake.start_time > tick]
     for chain, members in grouped(shown, lambda stake: stake.chain_id).items():
         groups = grouped(members, lambda stake: (stake.stake_name, stake.class_field if in_trial else None))
         rate = (tick - min(stake.start_time for stake in members)) / 6 / 3600
-        left = math.floor(sum(stake.stake_name is not None for stake in members) * rate) + 1 if in_trial else 0
+        left = (
+            math.floor(sum(stake.stake_name is not None for stake in members) * rate) + 1 if in_trial else 0
+        )
         labels = "98" if chain else "97", "current" if in_trial else "next"
         for position, group in enumerate(sorted(groups, key=order), start=1):
             total = 0 if group[0] is None else len(groups[group])
@@ -31,4 +37,8 @@ def status_rows(stakes, tick: int):
 
 
 def stake_status(tables):
-    return [row[:-1] for half_hour in range(48) for row in status_rows(tables.stakes, 1708560000 + 1800 * half_hour)]
+    return [
+        row[:-1]
+        for half_hour in range(48)
+        for row in status_rows(tables.stakes, 1708560000 + 1800 * half_hour)
+    ]

@@ -21,7 +21,11 @@ def _keywords(tables) -> set[str]:
 
 def keyword_search(tables):
     keywords = _keywords(tables)
-    return [(document.doc_id, *hit) for document in tables.documents for hit in occurrences(document.text, keywords)]
+    return [
+        (document.doc_id, *hit)
+        for document in tables.documents
+        for hit in occurrences(document.text, keywords)
+    ]
 
 
 def reading(body: bytes, is_html: bool) -> tuple[str, str]:

@@ -61,7 +61,20 @@ def _entity_years() -> list[dict]:
         id1=ids,
         id2=[*lists, None, None, "", "&&&", f"{company(4)}&&&{company(4)}", f"{company(5)}&&&&{company(6)}"],
         t1=[2019, 2020, 2020, 2020, 2021, 2022],
-        ind=["F51", "F51", "f51", " F51", "", None, 'a,"b"', "two\nlines", 'x\n\n"y"\nz', "cr\rhere", "#", "\\"],
+        ind=[
+            "F51",
+            "F51",
+            "f51",
+            " F51",
+            "",
+            None,
+            'a,"b"',
+            "two\nlines",
+            'x\n\n"y"\nz',
+            "cr\rhere",
+            "#",
+            "\\",
+        ],
         pro=[127, -127, 0],
         f11=wild,
         d11=wild,
@@ -77,7 +90,10 @@ def _entity_years() -> list[dict]:
         d22a=[*amounts, None, math.nan, math.inf, 1.7976931348623157e308, 123456789.12345679],
         d22b=[*amounts, None, -1e300, 1e14, 1 / 3],
     )
-    lone = [{"source_file": "lone.csv", "id1": prefix + "z" * 20, "t1": 1999, "pro": 1, "f11": 1.0} for prefix in "pq"]
+    lone = [
+        {"source_file": "lone.csv", "id1": prefix + "z" * 20, "t1": 1999, "pro": 1, "f11": 1.0}
+        for prefix in "pq"
+    ]
     chain = [
         {"source_file": "chain.csv", "id1": company(number), "id2": company(number + 1), "t1": 2018, "pro": 1}
         for number in range(200, 240)
@@ -86,7 +102,9 @@ def _entity_years() -> list[dict]:
 
 
 def _entity_csv_lines() -> list[dict]:
-    good = [csv_line(company(n), f"{company(n + 1)}&&&{company(2)}", s21=str(n), f11=str(n % 3)) for n in range(9)]
+    good = [
+        csv_line(company(n), f"{company(n + 1)}&&&{company(2)}", s21=str(n), f11=str(n % 3)) for n in range(9)
+    ]
     awkward = [
         "",
         " ",
@@ -110,7 +128,9 @@ def _entity_csv_lines() -> list[dict]:
         "loose.csv": good[5:],
         "hollow/only.csv": [HEADER],
     }
-    return numbered("line_id", ({"file_name": name, "line_text": text} for name in files for text in files[name]))
+    return numbered(
+        "line_id", ({"file_name": name, "line_text": text} for name in files for text in files[name])
+    )
 
 
 def _entity_exits() -> list[dict]:
@@ -124,7 +144,11 @@ def _chain_logs() -> list[dict]:
     a, b, zero, market = wallet("c1"), wallet("d2"), wallet("00"), wallet("b0")
 
     def log(event: str, topics=(), data="", address=wallet("Ee")) -> dict:
-        return {"address": address, "topics": [TOPICS[event], *(f"0x{words(t)}" for t in topics)], "log_data": "0x" + data}
+        return {
+            "address": address,
+            "topics": [TOPICS[event], *(f"0x{words(t)}" for t in topics)],
+            "log_data": "0x" + data,
+        }
 
     def batch(ids, values, sender=a) -> dict:
         data = words(64, 96 + 32 * len(ids), len(ids), *ids, len(values), *values)
@@ -138,11 +162,21 @@ def _chain_logs() -> list[dict]:
         log("Transfer", [a, b], words(2**156), wallet("e2")),
         log("Transfer", [b, a], words(1), wallet("e2")),
         log("Transfer", [WORD_MAX, zero], words(3) + "ff"),
-        *({**coin, "log_data": data} for data in ("", "0x", words(5), "0x" + "g" * 64, "0x" + "0" * 65, "0x" + "0" * 62)),
+        *(
+            {**coin, "log_data": data}
+            for data in ("", "0x", words(5), "0x" + "g" * 64, "0x" + "0" * 65, "0x" + "0" * 62)
+        ),
         {**coin, "log_data": coin["log_data"] + "\n\n"},
-        *({**coin, "topics": topics} for topics in ([], [None], coin["topics"][:2], [*coin["topics"][:2], None])),
+        *(
+            {**coin, "topics": topics}
+            for topics in ([], [None], coin["topics"][:2], [*coin["topics"][:2], None])
+        ),
         {**coin, "topics": [*coin["topics"][:2], "0x12"]},
-        {**coin, "topics": ["0x" + topic[2:].upper() for topic in coin["topics"]], "log_data": "0x" + "AB" * 32},
+        {
+            **coin,
+            "topics": ["0x" + topic[2:].upper() for topic in coin["topics"]],
+            "log_data": "0x" + "AB" * 32,
+        },
         *(
             log("Transfer", [*pair, token], address=wallet(contract))
             for contract in ("A1", "a2", "ee")
@@ -158,9 +192,15 @@ def _chain_logs() -> list[dict]:
         batch([7], [9], sender=b),
         batch([], []),
         batch([1, 2], [3]),
-        *(log("TransferBatch", [a, a, b], words(at, 64, count, 1)) for at, count in product([64, 2**31, WORD_MAX], [1, 2, 2**32 - 1, 2**200])),
+        *(
+            log("TransferBatch", [a, a, b], words(at, 64, count, 1))
+            for at, count in product([64, 2**31, WORD_MAX], [1, 2, 2**32 - 1, 2**200])
+        ),
         log("TransferBatch", [a, a, b], words(65, 65) + "00" + words(1, 6)),
-        *(log("Create", [], words(1, 2, 128, 160, 0, len(text)) + text.hex()) for text in (" 星,海 ".encode(), b"\xff", b"\xed\xa0\x80", b"\0")),
+        *(
+            log("Create", [], words(1, 2, 128, 160, 0, len(text)) + text.hex())
+            for text in (" 星,海 ".encode(), b"\xff", b"\xed\xa0\x80", b"\0")
+        ),
         log("Create", [], words(1, 2, 128, 128, 33, 0)),
         log("Upgrade", [], words(1, 2)),
         log("Upgrade", [1], words(1, 2)),
@@ -199,14 +239,39 @@ def _token_transfers() -> list[dict]:
         to_address=_WALLETS,
         token_id=range(10, 40),
     )
-    unknown = [{**rows[0], "contract": "hull", "token_id": None, "log_index": n + 5, "to_address": to} for n, to in enumerate(_WALLETS)]
+    unknown = [
+        {**rows[0], "contract": "hull", "token_id": None, "log_index": n + 5, "to_address": to}
+        for n, to in enumerate(_WALLETS)
+    ]
     known_logs = [log for log in _chain_logs() if log["address"] == wallet("A1")][:4]
-    overlap = [{**rows[1], "contract": "ship", "transaction_hash": log["transaction_hash"], "log_index": log["log_index"]} for log in known_logs]
+    overlap = [
+        {
+            **rows[1],
+            "contract": "ship",
+            "transaction_hash": log["transaction_hash"],
+            "log_index": log["log_index"],
+        }
+        for log in known_logs
+    ]
     return numbered("transfer_id", rows + unknown + overlap)
 
 
-NOT_OBJECTS = [None, "", "null", "3", '"text"', '[{"max":4,"name":"amber"}]', '{"name":"amber"', '{"name":"amber","max":4} x']
-NOT_OBJECTS += ["{'name':'amber'}", '{"name":"amber","max":NaN}', '{"name":"amber","max":04}', '{"name":"amber"},{}']
+NOT_OBJECTS = [
+    None,
+    "",
+    "null",
+    "3",
+    '"text"',
+    '[{"max":4,"name":"amber"}]',
+    '{"name":"amber"',
+    '{"name":"amber","max":4} x',
+]
+NOT_OBJECTS += [
+    "{'name':'amber'}",
+    '{"name":"amber","max":NaN}',
+    '{"name":"amber","max":04}',
+    '{"name":"amber"},{}',
+]
 
 
 def _token_registry() -> list[dict]:
@@ -221,9 +286,40 @@ def _token_registry() -> list[dict]:
         '{"m\\u0061x":" 4","min":"text","is_deleted":true}',
         '{"Max":4,"min":null}',
     ]
-    names = [None, "", "Amber Drift", " amber-DRIFT ", "Amber Drifter", "Élan", "elan", "Heron 7", "kite 12\n", "heron", 'a"\\\t星😀']
-    rewards = [None, *map(Decimal, ["0", "50", "100", "100.0001", "0.0005", "-3.1", "99999999999999.9999", "12345678.9", "1234567890123.4567"])]
-    tokens = [(contract, token) for contract in ("ship", "hull") for token in range(22)] + [("even", 1), ("even", 2)]
+    names = [
+        None,
+        "",
+        "Amber Drift",
+        " amber-DRIFT ",
+        "Amber Drifter",
+        "Élan",
+        "elan",
+        "Heron 7",
+        "kite 12\n",
+        "heron",
+        'a"\\\t星😀',
+    ]
+    rewards = [
+        None,
+        *map(
+            Decimal,
+            [
+                "0",
+                "50",
+                "100",
+                "100.0001",
+                "0.0005",
+                "-3.1",
+                "99999999999999.9999",
+                "12345678.9",
+                "1234567890123.4567",
+            ],
+        ),
+    ]
+    tokens = [(contract, token) for contract in ("ship", "hull") for token in range(22)] + [
+        ("even", 1),
+        ("even", 2),
+    ]
     rows = mixed(
         5,
         len(tokens),
@@ -236,7 +332,9 @@ def _token_registry() -> list[dict]:
         books=[None, [], [None], [2, None, 1], [1, 1], [29, None]],
         attrs=attrs,
     )
-    return numbered("registry_id", ({"contract": c, "token_id": t, **row} for (c, t), row in zip(tokens, rows)))
+    return numbered(
+        "registry_id", ({"contract": c, "token_id": t, **row} for (c, t), row in zip(tokens, rows))
+    )
 
 
 def _token_reports() -> list[dict]:
@@ -244,7 +342,9 @@ def _token_reports() -> list[dict]:
         return f"data:{kind};base64,{base64.b64encode(content).decode()}"
 
     def pictured(svg: str, kind="image/svg+xml") -> str:
-        return uri(json.dumps({"name": " Démon ", "description": "", "image": uri(svg.encode(), kind)}).encode())
+        return uri(
+            json.dumps({"name": " Démon ", "description": "", "image": uri(svg.encode(), kind)}).encode()
+        )
 
     uris = [
         None,
@@ -255,7 +355,9 @@ def _token_reports() -> list[dict]:
         uri(b'{"name":"ab"}')[:-1],
         uri(b'{"name":"ab"} x'),
         uri(b'{"name":1,"name":"last","description":{"a":1,"a":2},"image":null}'),
-        pictured('<svg xmlns="http://www.w3.org/2000/svg"><g><text>a &amp; <tspan>b</tspan>&#233;</text></g><text/></svg>'),
+        pictured(
+            '<svg xmlns="http://www.w3.org/2000/svg"><g><text>a &amp; <tspan>b</tspan>&#233;</text></g><text/></svg>'
+        ),
         pictured("<svg><text><![CDATA[<x>]]></text><!-- note --><textPath>no</textPath></svg>"),
         pictured("<svg/>"),
         pictured("<svg><text>cut"),
@@ -285,14 +387,30 @@ def _token_reports() -> list[dict]:
         token_uri=uris,
         payload=payloads,
     )
-    even = [{**rows[0], "contract": "even", "token_id": token, "owner_of": wallet("d3"), "token_uri": uris[8]} for token in (2, 3)]
+    even = [
+        {**rows[0], "contract": "even", "token_id": token, "owner_of": wallet("d3"), "token_uri": uris[8]}
+        for token in (2, 3)
+    ]
     return numbered("report_id", rows + even)
 
 
 def _stakes() -> list[dict]:
     midnight = 1708560000
-    times = [midnight + seconds for seconds in (-9 * 86400, 3 * 3600, 10 * 3600 + 1, 17 * 3600, 17 * 3600, 19 * 3600)]
-    extremes = [None, -LONG_MAX - 1, LONG_MAX, -62135625601, -62135625600, 253402271999, 253402272000, -1, 1710009000]
+    times = [
+        midnight + seconds
+        for seconds in (-9 * 86400, 3 * 3600, 10 * 3600 + 1, 17 * 3600, 17 * 3600, 19 * 3600)
+    ]
+    extremes = [
+        None,
+        -LONG_MAX - 1,
+        LONG_MAX,
+        -62135625601,
+        -62135625600,
+        253402271999,
+        253402272000,
+        -1,
+        1710009000,
+    ]
 
     def stakes(seed: int, count: int, chains: list, starts: list, ends: list) -> list[dict]:
         return mixed(
@@ -318,25 +436,75 @@ def _geo_networks() -> list[dict]:
         255.255.255.255/32 128.0.0.0/1 ::/0 fd00::/8 FD00:0:0:1::/64 fd00:0:0:1:8000::/65 fd00::1/128
         fd00::1/127 ::ffff:10.1.2.0/120 ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff/35
     """.split()
-    invalid = ["", "10.0.0.0", "10.0.0.0/33", "fd00::/129", "10.0.0.0/8/8", "010.0.0.0/8", " 10.0.0.0/8", "10.0.0.0/8\n", 'a,"b']
+    invalid = [
+        "",
+        "10.0.0.0",
+        "10.0.0.0/33",
+        "fd00::/129",
+        "10.0.0.0/8/8",
+        "010.0.0.0/8",
+        " 10.0.0.0/8",
+        "10.0.0.0/8\n",
+        'a,"b',
+    ]
     ids = [1, 2, 3, 4, 4, 1, 2, None, 99]
     rows = mixed(9, 27, geoname_id=ids, registered_country_geoname_id=ids, is_anonymous_proxy=[True, False])
-    return [{"network": text, "is_satellite_provider": False, **row} for text, row in zip(valid + invalid, rows)]
+    return [
+        {"network": text, "is_satellite_provider": False, **row} for text, row in zip(valid + invalid, rows)
+    ]
 
 
 def _geo_locations() -> list[dict]:
     countries = {1: ("XA", ' Isle, "North"\nand South '), 2: ("NA", "星"), 3: (None, None), 4: ("XA", "")}
     return [
-        {"geoname_id": number, "locale_code": "en", "country_iso_code": code, "country_name": name, "is_in_european_union": False}
+        {
+            "geoname_id": number,
+            "locale_code": "en",
+            "country_iso_code": code,
+            "country_name": name,
+            "is_in_european_union": False,
+        }
         for number, (code, name) in countries.items()
     ]
 
 
 def _list_lines() -> list[dict]:
-    ip_errors = ["# note", "10.1.2", "10.1.2.256", "10.01.2.3", "10.1.2.9-5", "10.1.2.50/40", "10.1.2.3/100", "10.1.2.3-07"]
-    ip_errors += ["10.1.2.3---9", "10.1.2.3\t-9", "10.1.2.3-300", " 10.2.0.0-10.1.0.0\t", "fd00::1", "10.1.2.3/", "１0.1.2.3"]
-    ranges = ["10.1.2.1", "10.1.2.1-1", "10.1.2.254/32", "10.1.2.77/30", "10.1.2.40/45", " 10.1.3.1 -- 10.1.3.254\t"]
-    wide = ["10.0.255.250-10.3.0.5", "10.1.7.7", "10.3.0.6-9", "10.3.0.11", "10.3.255.255", "10.4.0.0/23", "9.255.255.3-10.0.0.2"]
+    ip_errors = [
+        "# note",
+        "10.1.2",
+        "10.1.2.256",
+        "10.01.2.3",
+        "10.1.2.9-5",
+        "10.1.2.50/40",
+        "10.1.2.3/100",
+        "10.1.2.3-07",
+    ]
+    ip_errors += [
+        "10.1.2.3---9",
+        "10.1.2.3\t-9",
+        "10.1.2.3-300",
+        " 10.2.0.0-10.1.0.0\t",
+        "fd00::1",
+        "10.1.2.3/",
+        "１0.1.2.3",
+    ]
+    ranges = [
+        "10.1.2.1",
+        "10.1.2.1-1",
+        "10.1.2.254/32",
+        "10.1.2.77/30",
+        "10.1.2.40/45",
+        " 10.1.3.1 -- 10.1.3.254\t",
+    ]
+    wide = [
+        "10.0.255.250-10.3.0.5",
+        "10.1.7.7",
+        "10.3.0.6-9",
+        "10.3.0.11",
+        "10.3.255.255",
+        "10.4.0.0/23",
+        "9.255.255.3-10.0.0.2",
+    ]
     rules = [
         "payload:",
         "  - DOMAIN,www.shop.example",
@@ -366,9 +534,32 @@ def _list_lines() -> list[dict]:
     def group(name, members, kind="Selector") -> str:
         return json.dumps({"name": name, "type": kind, "all": members})
 
-    nodes = ["b relay", "港 relay", "A edge", "b relay", "Relay", "edge trial", "东港 edge", "relay expired", 5, None, ["edge"]]
-    groups = [group("plain", nodes), group("outer", ["x", "plain"]), group("self", ["self"]), group(3, nodes), *NOT_OBJECTS[1:]]
-    groups += [group("direct", [], "Direct"), group("uses direct", ["direct", "edge"]), group("odd", "relay"), '{"name":"bare","type":"Selector"}']
+    nodes = [
+        "b relay",
+        "港 relay",
+        "A edge",
+        "b relay",
+        "Relay",
+        "edge trial",
+        "东港 edge",
+        "relay expired",
+        5,
+        None,
+        ["edge"],
+    ]
+    groups = [
+        group("plain", nodes),
+        group("outer", ["x", "plain"]),
+        group("self", ["self"]),
+        group(3, nodes),
+        *NOT_OBJECTS[1:],
+    ]
+    groups += [
+        group("direct", [], "Direct"),
+        group("uses direct", ["direct", "edge"]),
+        group("odd", "relay"),
+        '{"name":"bare","type":"Selector"}',
+    ]
     files = {
         ("ip", "a.txt"): ["", " \t", *ip_errors, *ranges, *ranges[:2]],
         ("ip", "sub/b.txt"): [*wide, "0.0.0.0", "0.0.0.1-3", "255.255.255.128-254", "10.1.2.3/024"],
@@ -377,11 +568,29 @@ def _list_lines() -> list[dict]:
         ("rule", "main.yaml"): rules,
         ("rule", "other.yaml"): ["- DOMAIN,mys.shop.example"],
         ("rule", "all.yaml"): ["- DOMAIN,", "- DOMAIN,anything", "- DOMAIN-KEYWORD,"],
-        ("keyword", "words.txt"): ["he", "she", "his", "hers", "he", "", " ", "ouou", "😀a", "港", "é", "a\nb", "x" * 300],
+        ("keyword", "words.txt"): [
+            "he",
+            "she",
+            "his",
+            "hers",
+            "he",
+            "",
+            " ",
+            "ouou",
+            "😀a",
+            "港",
+            "é",
+            "a\nb",
+            "x" * 300,
+        ],
         ("group", "one.jsonl"): groups,
         ("group", "two.jsonl"): [group("stranger", ["plain", "edge"])],
     }
-    lines = ({"list_kind": kind, "file_name": name, "line_text": text} for (kind, name) in files for text in files[kind, name])
+    lines = (
+        {"list_kind": kind, "file_name": name, "line_text": text}
+        for (kind, name) in files
+        for text in files[kind, name]
+    )
     return numbered("line_id", lines)
 
 
@@ -401,7 +610,9 @@ def _peer_fetches() -> list[dict]:
         b"\xff\xfeodd",
         b"\xef\xbb\xbf\xff she",
         "她 she 港湾".encode("gb18030"),
-        '<META http-equiv="x" content="text/html; charset=ISO-8859-1">café &amp;amp; a+b%20c'.encode("latin-1"),
+        '<META http-equiv="x" content="text/html; charset=ISO-8859-1">café &amp;amp; a+b%20c'.encode(
+            "latin-1"
+        ),
         '<meta name="a"><meta charset="windows-1252"><meta charset="gbk">“é”'.encode("cp1252"),
         '<meta charset="x-local">é &#37;41 %ff 100% %E6%B8%AF &copy &#x110000;'.encode(),
         b'<meta charset="utf-8">caf\xe9 he &eacute;',
@@ -409,15 +620,31 @@ def _peer_fetches() -> list[dict]:
         b"<p>charset=latin-1 </p>",
         b"\x89\xff\x00\x01",
     ]
-    times = [NOON, NOON + timedelta(minutes=59), NOON + timedelta(hours=12), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
-    rows = mixed(10, 90, fetched_at=times, peer_ip=[*peers, None, "", " 10.1.2.3", "10.1.2.3\n"], is_html=[True, False], body=bodies)
+    times = [
+        NOON,
+        NOON + timedelta(minutes=59),
+        NOON + timedelta(hours=12),
+        datetime(1969, 12, 31, 23, 59, 59, 5, UTC),
+    ]
+    rows = mixed(
+        10,
+        90,
+        fetched_at=times,
+        peer_ip=[*peers, None, "", " 10.1.2.3", "10.1.2.3\n"],
+        is_html=[True, False],
+        body=bodies,
+    )
     return numbered("fetch_id", [*rows, {"fetched_at": NOON - timedelta(days=1), "is_html": False}])
 
 
 def _events() -> list[dict]:
     now = datetime(2024, 2, 1)
     series = {None: [-9], 1: [None], 2: [-30, -1.5, -1.5, None], 3: [0], 4: [5], 5: [-0.01]}
-    times = ((user, hours if hours is None else now + timedelta(hours=hours)) for user in series for hours in series[user])
+    times = (
+        (user, hours if hours is None else now + timedelta(hours=hours))
+        for user in series
+        for hours in series[user]
+    )
     return [{"event_id": 1, "user_id": user, "ts": time} for user, time in times]
 
 

@@ -69,7 +69,9 @@ class Tables:
         return rows
 
     def lines(self, kind: str) -> list[Record]:
-        return sorted((line for line in self.list_lines if line.list_kind == kind), key=lambda line: line.line_id)
+        return sorted(
+            (line for line in self.list_lines if line.list_kind == kind), key=lambda line: line.line_id
+        )
 
 
 def grouped(items: Iterable, key) -> dict:
@@ -98,7 +100,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        columns = (column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in result)
+        columns = (
+            column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in result
+        )
         result = zip(*(column.to_pylist() for column in columns))
     return [_comparable(row) for row in result]
 
@@ -118,7 +122,9 @@ def assert_same_rows(actual, expected) -> None:
     surplus, missing = (sorted(map(repr, rows)) for rows in (actual - expected, expected - actual))
     if surplus or missing:
         shown = {"surplus": surplus, "missing": missing}
-        raise AssertionError("\n".join(f"{len(rows)} {kind}: {rows[:3]!s:.400}" for kind, rows in shown.items()))
+        raise AssertionError(
+            "\n".join(f"{len(rows)} {kind}: {rows[:3]!s:.400}" for kind, rows in shown.items())
+        )
 
 
 def final_plan(df: DataFrame) -> str:

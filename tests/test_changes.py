@@ -3,7 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.changes import delete_keys, delete_where, missing_rows, update_from, update_where, upsert
+from tallymill.operators.changes import (
+    delete_keys,
+    delete_where,
+    missing_rows,
+    update_from,
+    update_where,
+    upsert,
+)
 from tallymill.operators.get_or_create import get_or_create
 from tallymill.sources.literals import literal_table
 from tests.support import assert_same_rows
@@ -11,11 +18,15 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def target(spark):
-    return literal_table(spark, [(1, "a", 10), (2, "b", 20), (3, None, None)], "key int, name string, amount int")
+    return literal_table(
+        spark, [(1, "a", 10), (2, "b", 20), (3, None, None)], "key int, name string, amount int"
+    )
 
 
 def test_upsert_overwrites_only_the_given_columns_and_can_be_repeated(spark, target):
-    changes = literal_table(spark, [(1, "old", 1), (1, None, 2), (4, "d", 1)], "key int, name string, seen int")
+    changes = literal_table(
+        spark, [(1, "old", 1), (1, None, 2), (4, "d", 1)], "key int, name string, seen int"
+    )
     merged = upsert(target, changes, ["key"], ["seen"])
     assert_same_rows(merged, [(1, None, 10), (2, "b", 20), (3, None, None), (4, "d", None)])
     assert_same_rows(upsert(merged, changes, ["key"], ["seen"]), merged)
@@ -41,7 +52,9 @@ def test_update_from_a_list_keeps_or_clears_unmatched_rows(target):
 
 
 def test_an_update_sees_the_old_row_throughout(target):
-    swapped = update_where(target, F.col("amount") > 10, {"key": F.col("amount"), "amount": F.col("key")}, "hit")
+    swapped = update_where(
+        target, F.col("amount") > 10, {"key": F.col("amount"), "amount": F.col("key")}, "hit"
+    )
     assert_same_rows(swapped, [(1, "a", 10, False), (20, "b", 2, True), (3, None, None, False)])
 
 
@@ -57,7 +70,9 @@ def test_get_or_create_equals_handling_the_requests_in_turn(spark, unique_keys):
     rows = [{"id": 7, "a": 0, "b": 0, "c": 0}, {"id": 9, "a": 1, "b": 1, "c": 0}]
     target = literal_table(spark, [row.values() for row in rows], "id bigint, a int, b int, c int")
     values = [None, *range(7)]
-    requests = [{"n": n, "a": chance.choice(values), "b": chance.choice(values), "c": n % 2} for n in range(80)]
+    requests = [
+        {"n": n, "a": chance.choice(values), "b": chance.choice(values), "c": n % 2} for n in range(80)
+    ]
 
     expected = []
     for request in requests:

@@ -45,10 +45,14 @@ def test_example_profile(spark, run, tmp_path):
     write_text(tmp_path / "exits/cancel.csv", [f"{company(3)},2001-01-01"])
     write_text(tmp_path / "exits/revoke.csv", [])
     profile = (EXAMPLES / "indicators.toml").read_text()
-    (tmp_path / "profile.toml").write_text(profile.replace('"deliveries/', f'"{tmp_path}/deliveries/').replace('"exits/', f'"{tmp_path}/exits/'))
+    (tmp_path / "profile.toml").write_text(
+        profile.replace('"deliveries/', f'"{tmp_path}/deliveries/').replace('"exits/', f'"{tmp_path}/exits/')
+    )
     run("indicators {tmp}/profile.toml --output {tmp}/out")
     [scores] = tmp_path.glob("out/scores/*/companies")
-    assert_same_rows(StoredTable(spark, scores).read().select("s21_avg", "s21_avg_score"), [(8.0, 5), (None, None)])
+    assert_same_rows(
+        StoredTable(spark, scores).read().select("s21_avg", "s21_avg_score"), [(8.0, 5), (None, None)]
+    )
 
 
 def test_export_flags(run, tmp_path):

@@ -22,7 +22,9 @@ def test_histories_cut_into_many_runs_merge_as_in_one_pass(scattered):
         return {key: document(depth - 1) for key in chance.sample("abcd", chance.randrange(3))}
 
     histories = {key: [document(3) for _ in range(chance.randrange(1, 40))] for key in range(12)}
-    rows = [(key, n, json.dumps(item)) for key, history in histories.items() for n, item in enumerate(history)]
+    rows = [
+        (key, n, json.dumps(item)) for key, history in histories.items() for n, item in enumerate(history)
+    ]
     table = literal_table(scattered, chance.sample(rows, len(rows)), "key int, n int, text string")
     with session_settings(scattered, {"spark.sql.shuffle.partitions": "40"}):
         assert_same_rows(
@@ -50,11 +52,21 @@ def test_edits_by_path(spark, edit, expected):
 
 
 def test_normalised_records_keep_their_other_members(spark, tmp_path, caplog):
-    texts = ['{"z": 1.50, "id": "07", "log": [{"nonce": "0x10", "gas": "?"}], "a": "07"}', "[1]", '{"cut', None]
+    texts = [
+        '{"z": 1.50, "id": "07", "log": [{"nonce": "0x10", "gas": "?"}], "a": "07"}',
+        "[1]",
+        '{"cut',
+        None,
+    ]
     answers = literal_table(spark, [[text] for text in texts], "text string")
     normalise_answers(answers, "text", StoredTable(spark, tmp_path))
     assert_same_rows(
         StoredTable(spark, tmp_path).read().select("text", "is_json"),
-        [('{"z":1.50,"id":7,"log":[{"nonce":16,"gas":null}],"a":"07"}', True), ("[1]", True), ('{"cut', False), (None, False)],
+        [
+            ('{"z":1.50,"id":7,"log":[{"nonce":16,"gas":null}],"a":"07"}', True),
+            ("[1]", True),
+            ('{"cut', False),
+            (None, False),
+        ],
     )
     assert "2 answers are not JSON" in caplog.text

@@ -19,26 +19,46 @@ from tests.odd_tables import HEADER, ODD_TABLES, company, csv_line
 from tests.support import Tables, assert_same_rows, folder_lines, grouped, rows_of, write_text
 
 MEANS = {"name": "means", "kind": "relations", "values": ["s21"], "outputs": ["s21_avg"]}
-SCORES = {"name": "scores", "kind": "rank_scores", "group_by": "t1", "rules": [{"source": "s21_avg", "output": "score"}]}
+SCORES = {
+    "name": "scores",
+    "kind": "rank_scores",
+    "group_by": "t1",
+    "rules": [{"source": "s21_avg", "output": "score"}],
+}
 
 
 def test_records_are_exactly_the_well_formed_lines(spark, tmp_path, given_dir):
-    texts = [line["line_text"] for line in ODD_TABLES["entity_csv_lines"] + Tables(given_dir).entity_csv_lines]
+    texts = [
+        line["line_text"] for line in ODD_TABLES["entity_csv_lines"] + Tables(given_dir).entity_csv_lines
+    ]
     lines = read_company_files(spark, [write_text(tmp_path / "all.csv", texts)])
-    expected = [(number, *record.values()) for number, text in enumerate(texts, 1) if (record := parse_record(text))]
+    expected = [
+        (number, *record.values()) for number, text in enumerate(texts, 1) if (record := parse_record(text))
+    ]
     assert_same_rows(lines.where("line_kind = 'record'").select("line_id", *COMPANY_FIELDS), expected)
 
 
 def test_load_excludes_quarantines_reports_and_replaces(spark, tmp_path):
     paths = [
-        write_text(tmp_path / "in/b.csv", [HEADER, csv_line("gone", t1="2020"), "", "broken", csv_line("stays"), HEADER]),
+        write_text(
+            tmp_path / "in/b.csv",
+            [HEADER, csv_line("gone", t1="2020"), "", "broken", csv_line("stays"), HEADER],
+        ),
         write_text(tmp_path / "in/a.csv", [csv_line("gone", t1="2021"), csv_line("", t1="2021")]),
     ]
-    exits = [write_text(tmp_path / "cancel.csv", ["gone,2021-12-31", ","]), write_text(tmp_path / "revoke.csv", ["stays,2022"])]
+    exits = [
+        write_text(tmp_path / "cancel.csv", ["gone,2021-12-31", ","]),
+        write_text(tmp_path / "revoke.csv", ["stays,2022"]),
+    ]
     output = tmp_path / "out"
     companies = load_companies(spark, paths, exits, output)
-    assert_same_rows(companies.select("row_index", "file_name", "id1"), [(0, "a.csv", "gone"), (1, "a.csv", None), (2, "b.csv", "stays")])
-    assert_same_rows(StoredTable(spark, output / "rejected").read(), [("b.csv", 4, "broken"), ("b.csv", 6, HEADER)])
+    assert_same_rows(
+        companies.select("row_index", "file_name", "id1"),
+        [(0, "a.csv", "gone"), (1, "a.csv", None), (2, "b.csv", "stays")],
+    )
+    assert_same_rows(
+        StoredTable(spark, output / "rejected").read(), [("b.csv", 4, "broken"), ("b.csv", 6, HEADER)]
+    )
     assert_same_rows(StoredTable(spark, output / "file_report").read(), [("a.csv", 2, 2), ("b.csv", 2, 1)])
 
     load_companies(spark, paths[:1], [], output)
@@ -46,7 +66,12 @@ def test_load_excludes_quarantines_reports_and_replaces(spark, tmp_path):
 
 
 def test_a_delivery_with_mixed_headers_is_refused_alone(spark, tmp_path, caplog):
-    files = {"ok/a": [csv_line("a"), "bad"], "ok/b": [csv_line("b", t1="2023")], "mix/a": [HEADER], "mix/b": [csv_line("c")]}
+    files = {
+        "ok/a": [csv_line("a"), "bad"],
+        "ok/b": [csv_line("b", t1="2023")],
+        "mix/a": [HEADER],
+        "mix/b": [csv_line("c")],
+    }
     for name, lines in files.items():
         write_text(tmp_path / "in" / name, lines)
     report = load_deliveries(spark, tmp_path / "in", tmp_path / "out")
@@ -110,7 +135,9 @@ def test_indicator_job_resumes_and_redoes_only_what_changed(spark, tmp_path, mon
 )
 def test_a_faulty_profile_fails_before_any_file_is_read(spark, tmp_path, stages, complaint):
     with pytest.raises(ValueError, match=complaint):
-        run_indicators(spark, IndicatorProfile.from_dict({"paths": ["missing.csv"], "stages": stages}), tmp_path)
+        run_indicators(
+            spark, IndicatorProfile.from_dict({"paths": ["missing.csv"], "stages": stages}), tmp_path
+        )
 
 
 def test_compaction_keeps_all_values_in_even_uncompressed_files(spark, tmp_path, odd_dir):
@@ -132,16 +159,22 @@ def test_describe_is_exact_but_for_the_quartiles(spark, data_dir):
     described = {row.column_name: row for row in queries.entity_describe(spark, data_dir).collect()}
     assert set(described) == set(MEASURES)
     for name, row in described.items():
-        values = sorted(company[name] for company in companies if present(company[name]) and math.isfinite(company[name]))
+        values = sorted(
+            company[name] for company in companies if present(company[name]) and math.isfinite(company[name])
+        )
         n = len(values)
         assert row.value_count == n
         if not values:
             assert set(row[2:]) == {None}
         elif values[-1] < 1e100 and values[0] > -1e100:
-            assert (row.mean, row.std) == pytest.approx((statistics.mean(values), statistics.stdev(values)), rel=1e-9)
+            assert (row.mean, row.std) == pytest.approx(
+                (statistics.mean(values), statistics.stdev(values)), rel=1e-9
+            )
         for share, found in {0.25: row.p25, 0.5: row.p50, 0.75: row.p75}.items() if values else []:
             low, high = max(math.floor((share - 0.001) * n), 1), min(math.ceil((share + 0.001) * n) + 1, n)
-            assert values[0] == row.min_value <= values[low - 1] <= found <= values[high - 1] <= row.max_value == values[-1]
+            assert values[0] == row.min_value <= values[low - 1] <= found <= values[
+                high - 1
+            ] <= row.max_value == values[-1]
 
 
 def assert_scores_within_rank_error(rows) -> None:
@@ -159,28 +192,46 @@ def assert_scores_within_rank_error(rows) -> None:
 
 
 def test_approximate_scores_of_the_tables(spark, data_dir):
-    scores = {row.row_id: row.f11_score for row in queries.entity_rank_score_approx(spark, data_dir).collect()}
-    assert_scores_within_rank_error([(row.t1, row.f11, scores[row.row_id]) for row in Tables(data_dir).entity_years])
+    scores = {
+        row.row_id: row.f11_score for row in queries.entity_rank_score_approx(spark, data_dir).collect()
+    }
+    assert_scores_within_rank_error(
+        [(row.t1, row.f11, scores[row.row_id]) for row in Tables(data_dir).entity_years]
+    )
 
 
 def test_approximate_scores_of_one_large_and_many_tiny_groups(spark):
-    table = spark.range(0, 120_000, 1, 6).selectExpr("if(id < 900, int(sqrt(2 * id)), -1) AS g", "hash(id) % 30000 AS x")
-    assert_scores_within_rank_error(rows_of(approximate_rank_scores(table, ScoreProfile("g", [ScoreRule("x", "score")]))))
+    table = spark.range(0, 120_000, 1, 6).selectExpr(
+        "if(id < 900, int(sqrt(2 * id)), -1) AS g", "hash(id) % 30000 AS x"
+    )
+    assert_scores_within_rank_error(
+        rows_of(approximate_rank_scores(table, ScoreProfile("g", [ScoreRule("x", "score")])))
+    )
 
 
 def test_distinct_estimates_are_exact_for_small_tables(spark, data_dir):
     companies = Tables(data_dir).entity_years
     files = grouped(companies, lambda row: row.source_file) | {None: companies}
     expected = [
-        (name, len(rows), len({row.id1 for row in rows} - {None}), len({item for row in rows for item in listed_ids(row)}))
+        (
+            name,
+            len(rows),
+            len({row.id1 for row in rows} - {None}),
+            len({item for row in rows for item in listed_ids(row)}),
+        )
         for name, rows in files.items()
     ]
     assert_same_rows(queries.entity_distinct_estimate(spark, data_dir), expected)
 
 
 def test_large_distinct_estimates_are_close_and_ignore_repeats(spark):
-    table = spark.range(200_000).selectExpr("string(id % 2) AS file", "string(id) AS id1", "md5(string(id DIV 4)) AS id2")
-    once, twice = (links.distinct_estimates(rows, "file").drop("row_count") for rows in (table, table.union(table.repartition(3))))
+    table = spark.range(200_000).selectExpr(
+        "string(id % 2) AS file", "string(id) AS id1", "md5(string(id DIV 4)) AS id2"
+    )
+    once, twice = (
+        links.distinct_estimates(rows, "file").drop("row_count")
+        for rows in (table, table.union(table.repartition(3)))
+    )
     assert_same_rows(once, twice)
     for name, ids, related in once.collect():
         assert (ids, related) == pytest.approx((200_000 if name is None else 100_000, 50_000), rel=0.05)
@@ -189,10 +240,19 @@ def test_large_distinct_estimates_are_close_and_ignore_repeats(spark):
 def test_row_records_read_back_as_the_rows(spark, data_dir):
     def value(name: str, written):
         kind = COMPANY_FIELDS[name]
-        return written if written is None or name not in MEASURES else float(np.float32(written) if kind == "float" else written)
-
-    records = [(row_id, json.loads(text)) for row_id, text in queries.entity_row_records(spark, data_dir).collect()]
+        return (
+            written
+            if written is None or name not in MEASURES
+            else float(np.float32(written) if kind == "float" else written)
+        )
+
+    records = [
+        (row_id, json.loads(text)) for row_id, text in queries.entity_row_records(spark, data_dir).collect()
+    ]
     assert_same_rows(
         [(row_id, *(value(name, record[name]) for name in COMPANY_FIELDS)) for row_id, record in records],
-        [(row.row_id, *(row[name] if present(row[name]) else None for name in COMPANY_FIELDS)) for row in Tables(data_dir).entity_years],
+        [
+            (row.row_id, *(row[name] if present(row[name]) else None for name in COMPANY_FIELDS))
+            for row in Tables(data_dir).entity_years
+        ],
     )

@@ -13,10 +13,12 @@ from tallymill.functions.json_columns import json_amount
 from tallymill.functions.numbers import round_half_up, rounded_product, whole_number_text
 from tallymill.functions.text import split_literal
 from tallymill.functions.times import local_text, parse_local_text
-from tallymill.functions.wide_integers import signed_text, word_limbs, word_to_text
+from tallymill.functions.wide_integers import WORD_LIMBS, signed_text, word_limbs, word_to_text
 from tallymill.sources.literals import literal_table
 from tests.brute_force.network import address
 
+LIMBS = [f"limb{index}" for index in range(WORD_LIMBS)]
+
 
 def evaluate(spark, schema, rows, expression) -> list:
     """The expression's value for each row, computed by generated code rather than folded by the optimizer."""
@@ -34,19 +36,51 @@ def test_words_print_exactly_at_every_size(spark):
 
 def test_signed_sums_of_words_are_exact(spark):
     chance = random.Random(2)
-    terms = [(group, chance.choice([1, -1]), chance.getrandbits(chance.randrange(257))) for group in [*range(200)] * 4]
+    terms = [
+        (group, chance.choice([1, -1]), chance.getrandbits(chance.randrange(257)))
+        for group in [*range(200)] * 4
+    ]
     terms += [(-1, 1, 2**208), (-1, -1, 2**208 - 1), (-2, 1, 2**156), (-2, -1, 2**156 - 1), (-2, -1, 1)]
     terms += [(-3, -1, 2**256 - 1)] * 500
-    table = literal_table(spark, [(group, sign, f"{n:064x}") for group, sign, n in terms], "g int, sign int, word string")
-    sums = table.groupBy("g").agg(*(F.sum(limb * F.col("sign")) for limb in word_limbs(F.col("word")))).toDF(*"gabcde")
-    totals = dict(sums.select("g", signed_text([F.col(name) for name in "abcde"])).collect())
-    assert totals == {group: str(sum(sign * n for g, sign, n in terms if g == group)) for group in range(-3, 200)}
+    table = literal_table(
+        spark, [(group, sign, f"{n:064x}") for group, sign, n in terms], "g int, sign int, word string"
+    )
+    sums = (
+        table.groupBy("g")
+        .agg(*(F.sum(limb * F.col("sign")) for limb in word_limbs("word")))
+        .toDF("g", *LIMBS)
+    )
+    totals = dict(sums.select("g", signed_text(LIMBS)).collect())
+    assert totals == {
+        group: str(sum(sign * n for g, sign, n in terms if g == group)) for group in range(-3, 200)
+    }
+
+
+def test_sums_of_trillions_of_words_are_exact(spark):
+    most = 8 * 10**12 * (2**20 - 1)
+    sums = [
+        [sign * most] * count + [0] * (WORD_LIMBS - count)
+        for sign in (1, -1)
+        for count in range(WORD_LIMBS + 1)
+    ]
+    texts = evaluate(spark, ", ".join(f"{name} bigint" for name in LIMBS), sums, signed_text(LIMBS))
+    assert texts == [str(sum(limb << 20 * index for index, limb in enumerate(limbs))) for limbs in sums]
 
 
 def test_whole_numbers_print_as_in_c(spark):
     chance = random.Random(3)
     doubles = [struct.unpack("d", chance.randbytes(8))[0] for _ in range(200)]
-    doubles = [x for x in doubles if x == x] + [0.0, -0.0, -0.5, 0.5, 1.5, 2.5, 2.0**63, -(2.0**63), 2.0**63 - 1024]
+    doubles = [x for x in doubles if x == x] + [
+        0.0,
+        -0.0,
+        -0.5,
+        0.5,
+        1.5,
+        2.5,
+        2.0**63,
+        -(2.0**63),
+        2.0**63 - 1024,
+    ]
     texts = evaluate(spark, "x double", [[x] for x in doubles], whole_number_text(F.col("x")))
     assert texts == [f"{x:.0f}" for x in doubles]
 
@@ -60,24 +94,40 @@ def test_rounding_goes_through_the_printed_decimals(spark):
     pairs = [(number(), number()) for _ in range(3000)] + [(2.675, 1.0), (0.1, 5.0), (-2.5e-14, 1e14)]
     both = F.struct(round_half_up(F.col("a"), 2), rounded_product(F.col("a"), F.col("b")))
     decimals = [(Decimal(repr(a)), Decimal(repr(b))) for a, b in pairs]
-    expected = [(exact.quantize(a, Decimal("0.01")), exact.quantize(exact.multiply(a, b), 1)) for a, b in decimals]
+    expected = [
+        (exact.quantize(a, Decimal("0.01")), exact.quantize(exact.multiply(a, b), 1)) for a, b in decimals
+    ]
     assert evaluate(spark, "a double, b double", pairs, both) == expected
 
 
 def test_amounts_print_as_the_nearest_double(spark):
     chance = random.Random(5)
-    amounts = [Decimal(chance.randrange(-(10**digits), 10**digits) + 1).scaleb(-4) for digits in [*range(19)] * 100]
+    amounts = [
+        Decimal(chance.randrange(-(10**digits), 10**digits) + 1).scaleb(-4) for digits in [*range(19)] * 100
+    ]
     texts = evaluate(spark, "x decimal(19,4)", [[x] for x in amounts], json_amount(F.col("x")))
     assert texts == [repr(float(x)) for x in amounts]
 
 
 def test_addresses_parse_like_the_standard_library(spark):
     chance = random.Random(6)
-    groups = ["0", "1", "0a", "F0F", "ffff", "8000", "0000"] * 3 + ["", "", "", "00001", "g", "1.2.3.4", "1.2.3.256"]
+    groups = ["0", "1", "0a", "F0F", "ffff", "8000", "0000"] * 3 + [
+        "",
+        "",
+        "",
+        "00001",
+        "g",
+        "1.2.3.4",
+        "1.2.3.256",
+    ]
     texts = [":".join(chance.choices(groups, k=chance.randrange(1, 10))) for _ in range(8000)]
-    texts += [".".join(chance.choices(["0", "9", "10", "199", "255", "256", "01", ""], k=4)) for _ in range(500)]
+    texts += [
+        ".".join(chance.choices(["0", "9", "10", "199", "255", "256", "01", ""], k=4)) for _ in range(500)
+    ]
     ip = parse_address(F.col("text"))
-    found = evaluate(spark, "text string", [[text] for text in texts], address_hex(ip.family, ip.high, ip.low))
+    found = evaluate(
+        spark, "text string", [[text] for text in texts], address_hex(ip.family, ip.high, ip.low)
+    )
     assert found == [(ip := address(text)) and ip.packed.hex() for text in texts]
     assert sum(map(bool, found)) > 500
 
@@ -112,7 +162,11 @@ def test_json_depth_is_limited_instead_of_crashing():
 def test_draws_are_uniform_and_independent_of_each_other_and_of_partitions(spark):
     def drawn(seed: int, partitions: int) -> list:
         draws = Draws(seed, "id")
-        return spark.range(0, 9000, 1, partitions).select(draws["a"].integer(1, 3), draws["b"].integer(1, 3)).collect()
+        return (
+            spark.range(0, 9000, 1, partitions)
+            .select(draws["a"].integer(1, 3), draws["b"].integer(1, 3))
+            .collect()
+        )
 
     pairs = drawn(1, partitions=1)
     assert pairs == drawn(1, partitions=7) != drawn(2, partitions=1)

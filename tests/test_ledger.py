@@ -25,8 +25,12 @@ def open_ledger(spark, table, tmp_path):
     return lambda: Ledger(spark, tmp_path, queries.CONTRACTS, **adopted, start_position=4_200_000)
 
 
-@pytest.mark.parametrize(("stopped", "write"), [("transfers", "append"), ("positions", "replace"), ("registry", "replace")])
-def test_a_stop_at_any_write_neither_loses_nor_doubles_rows(open_ledger, table, odd_dir, monkeypatch, stopped, write):
+@pytest.mark.parametrize(
+    ("stopped", "write"), [("transfers", "append"), ("positions", "replace"), ("registry", "replace")]
+)
+def test_a_stop_at_any_write_neither_loses_nor_doubles_rows(
+    open_ledger, table, odd_dir, monkeypatch, stopped, write
+):
     def stop(rows):
         raise InterruptedError
 
@@ -51,7 +55,9 @@ def test_sync_resumes_at_the_saved_position(open_ledger, table, odd_dir):
         open_ledger().sync_transfers(logs.where(logs.block_number <= head))
     added = open_ledger().transfers.read().where("synced_to IS NOT NULL").select("block_number", "synced_to")
     blocks_added = [row[5] for row in brute_force.transfer_sync(Tables(odd_dir)) if row[-1]]
-    assert_same_rows(added, [(block, 4_200_003 if block <= 4_200_003 else 4_900_000) for block in blocks_added])
+    assert_same_rows(
+        added, [(block, 4_200_003 if block <= 4_200_003 else 4_900_000) for block in blocks_added]
+    )
     assert set(open_ledger().scan_positions().values()) == {4_900_000}
 
 
@@ -74,8 +80,16 @@ def test_repair_logs_the_owners_that_differed(open_ledger, table, odd_dir):
 
 
 def test_decoding_with_filters_reads_only_the_block_range(table, odd_dir):
-    decoded = decode_logs(table("chain_logs"), event="Transfer", contracts=[wallet("A1")], from_block=4_200_001, to_block=4_300_000)
-    wanted = [row for row in brute_force.log_decode(Tables(odd_dir)) if row[3:5] == (wallet("a1"), "Transfer")]
+    decoded = decode_logs(
+        table("chain_logs"),
+        event="Transfer",
+        contracts=[wallet("A1")],
+        from_block=4_200_001,
+        to_block=4_300_000,
+    )
+    wanted = [
+        row for row in brute_force.log_decode(Tables(odd_dir)) if row[3:5] == (wallet("a1"), "Transfer")
+    ]
     assert_same_rows(decoded, [row for row in wanted if 4_200_001 <= row[2] <= 4_300_000])
     assert "GreaterThanOrEqual(block_number,4200001)" in final_plan(decoded)
 
@@ -83,19 +97,32 @@ def test_decoding_with_filters_reads_only_the_block_range(table, odd_dir):
 def test_decoding_with_a_callers_own_layout(spark):
     topic = "0x" + "12" * 32
     signature = "Gift(bool[2] flags, address[] to, uint8 indexed kind)"
-    log = ("0x1", 0, 1, None, 0, "0xC", [topic, "0x" + words(3)], "0x" + words(0, 5, 96, 2, wallet("aa"), wallet("bb")))
+    log = (
+        "0x1",
+        0,
+        1,
+        None,
+        0,
+        "0xC",
+        [topic, "0x" + words(3)],
+        "0x" + words(0, 5, 96, 2, wallet("aa"), wallet("bb")),
+    )
     logs = literal_table(spark, [log], TABLES["chain_logs"].schema)
     decoded = decode_logs(logs, parse_layouts([{"signature": signature, "topic": topic}]))
     values = ("3", "false,true", f"{wallet('aa')},{wallet('bb')}")
     assert rows_of(decoded) == [("0x1", 0, 1, "0xc", "Gift", ("kind", "flags", "to"), values)]
 
 
-@pytest.mark.parametrize("signature", ["Gift", "Gift(int256 x)", "Gift(string indexed x)", "Gift(uint256[][] x)"])
+@pytest.mark.parametrize(
+    "signature", ["Gift", "Gift(int256 x)", "Gift(string indexed x)", "Gift(uint256[][] x)"]
+)
 def test_undecodable_signatures_are_refused(signature):
     with pytest.raises(ValueError):
         EventLayout.parse(signature, "0x" + "12" * 32)
 
 
 def test_transactions_of_chosen_accounts_in_a_block_range(table):
-    found = blocks.account_transactions(table("chain_logs"), [wallet("D2")], from_block=4_300_000, to_block=4_300_000)
+    found = blocks.account_transactions(
+        table("chain_logs"), [wallet("D2")], from_block=4_300_000, to_block=4_300_000
+    )
     assert set(rows_of(found.select("account", "block_number"))) == {(wallet("d2"), 4_300_000)}

@@ -2,7 +2,12 @@ import csv
 
 import pytest
 
-from tallymill.plans.network.domains import check_rule_lists, parse_rules, read_public_suffixes, redundant_rules
+from tallymill.plans.network.domains import (
+    check_rule_lists,
+    parse_rules,
+    read_public_suffixes,
+    redundant_rules,
+)
 from tallymill.plans.network.geo import country_coverage, import_geo
 from tallymill.plans.network.ip_lists import resolve_ip_lists
 from tallymill.plans.network.selectors import filter_selectors
@@ -16,36 +21,54 @@ from tests.support import Tables, assert_same_rows, folder_lines, grouped, write
 
 @pytest.fixture
 def suffixes(spark, tmp_path):
-    return read_public_suffixes(spark, write_text(tmp_path / "suffixes.dat", ["// a comment", "", *brute_force.PUBLIC_SUFFIXES]))
+    return read_public_suffixes(
+        spark, write_text(tmp_path / "suffixes.dat", ["// a comment", "", *brute_force.PUBLIC_SUFFIXES])
+    )
 
 
 def test_ip_lists_resolve_like_the_standard_library(scattered, tmp_path, odd_dir):
     tables = Tables(odd_dir)
     for name, lines in grouped(tables.lines("ip"), lambda line: line.file_name).items():
         write_text(tmp_path / "in" / name, [line.line_text for line in lines])
-    assert_same_rows(resolve_ip_lists(scattered, [tmp_path / "in"], tmp_path / "out"), brute_force.resolved_networks(tables))
+    assert_same_rows(
+        resolve_ip_lists(scattered, [tmp_path / "in"], tmp_path / "out"),
+        brute_force.resolved_networks(tables),
+    )
 
 
 def test_ip_lists_get_result_files_error_files_and_counts(spark, tmp_path):
-    lists = {"a": ["10.0.10.1-10.0.11.254", " 9.9.9.9-1 ", "9.0.0.7", "# b", "10.0.10.5"], "b": ["1.1.1.0/30", ""], "c": ["x"]}
+    lists = {
+        "a": ["10.0.10.1-10.0.11.254", " 9.9.9.9-1 ", "9.0.0.7", "# b", "10.0.10.5"],
+        "b": ["1.1.1.0/30", ""],
+        "c": ["x"],
+    }
     paths = [write_text(tmp_path / name, lines) for name, lines in lists.items()]
     resolve_ip_lists(spark, paths, tmp_path / "out")
-    written = {f"{folder.parent.name}/{folder.name[-1]}": folder_lines(folder) for folder in tmp_path.glob("out/*/file_name=*")}
+    written = {
+        f"{folder.parent.name}/{folder.name[-1]}": folder_lines(folder)
+        for folder in tmp_path.glob("out/*/file_name=*")
+    }
     assert written == {
         "networks/a": ["9.0.0.7/32", "10.0.10.0/24", "10.0.11.0/24"],
         "networks/b": ["1.1.1.0/30"],
         "errors/a": ["9.9.9.9-1", "# b"],
         "errors/c": ["x"],
     }
-    assert_same_rows(StoredTable(spark, tmp_path / "out/address_counts").read(), [("a", 513), ("b", 4), ("c", 0)])
+    assert_same_rows(
+        StoredTable(spark, tmp_path / "out/address_counts").read(), [("a", 513), ("b", 4), ("c", 0)]
+    )
 
 
 def test_coverage_of_the_whole_address_space(spark, odd_dir):
-    ranges = literal_table(spark, [("all", 0, 2**32 - 1)], "file_name string, first_ip bigint, last_ip bigint")
+    ranges = literal_table(
+        spark, [("all", 0, 2**32 - 1)], "file_name string, first_ip bigint, last_ip bigint"
+    )
     nested = [("0.0.0.0/0", 1), ("10.0.0.0/8", 2), ("10.0.0.0/24", None), ("10.0.0.0/32", 1)]
     networks = literal_table(spark, nested, "network string, geoname_id bigint")
     coverage = country_coverage(ranges, networks, read_table(spark, odd_dir, "geo_locations"))
-    assert_same_rows(coverage, [("all", "XA", 2**32 - 2**24 + 1), ("all", "NA", 2**24 - 256), ("all", None, 255)])
+    assert_same_rows(
+        coverage, [("all", "XA", 2**32 - 2**24 + 1), ("all", "NA", 2**24 - 256), ("all", None, 255)]
+    )
 
 
 def test_redundant_rules_equal_comparing_all_pairs(spark, data_dir, suffixes):
@@ -70,26 +93,41 @@ def test_geo_import_loads_quarantines_and_replaces(spark, tmp_path, odd_dir):
 
     tables = Tables(odd_dir)
     locations = write_csv("locations.csv", tables.geo_locations)
-    files = [write_csv(f"{v6}.csv", rows) for v6, rows in grouped(tables.geo_networks, lambda row: ":" in row.network).items()]
+    files = [
+        write_csv(f"{v6}.csv", rows)
+        for v6, rows in grouped(tables.geo_networks, lambda row: ":" in row.network).items()
+    ]
     rows = import_geo(spark, locations, files, tmp_path / "out", multiline=True)
     shown = "network status family prefix_length first_hex last_hex geoname_id country_name is_anonymous_proxy".split()
     expected = list(brute_force.imported_networks(tables))
     assert_same_rows(rows.select(*shown), expected)
     assert_same_rows(stored("locations"), tables.geo_locations)
-    assert_same_rows(stored("networks").select("network"), [row[:1] for row in expected if row[1] == "loaded"])
-    assert_same_rows(stored("quarantine").select("network", "status"), [row[:2] for row in expected if row[1] != "loaded"])
-
-    damaged = write_text(tmp_path / "damaged.csv", ["header,,,,,", "1.0.0.0/8,1,,,0,1", "2.0.0.0/8,one,,,false,false", "3.0.0.0/8,1,,,,f"])
+    assert_same_rows(
+        stored("networks").select("network"), [row[:1] for row in expected if row[1] == "loaded"]
+    )
+    assert_same_rows(
+        stored("quarantine").select("network", "status"), [row[:2] for row in expected if row[1] != "loaded"]
+    )
+
+    damaged = write_text(
+        tmp_path / "damaged.csv",
+        ["header,,,,,", "1.0.0.0/8,1,,,0,1", "2.0.0.0/8,one,,,false,false", "3.0.0.0/8,1,,,,f"],
+    )
     import_geo(spark, locations, [damaged], tmp_path / "out")
     assert_same_rows(stored("networks").select("network", "is_satellite_provider"), [("1.0.0.0/8", True)])
-    assert_same_rows(stored("quarantine").select("network", "status"), [("2.0.0.0/8", "bad_record"), ("3.0.0.0/8", "bad_record")])
+    assert_same_rows(
+        stored("quarantine").select("network", "status"),
+        [("2.0.0.0/8", "bad_record"), ("3.0.0.0/8", "bad_record")],
+    )
 
     with pytest.raises(ConstraintError, match="geoname_id must be unique"):
         import_geo(spark, write_csv("twice.csv", tables.geo_locations * 2), files, tmp_path / "out")
     assert_same_rows(stored("locations"), tables.geo_locations)
 
 
-@pytest.mark.parametrize(("include", "exclude", "kept"), [("^a, 2$", "", ["b2", "a1", "a3"]), ("", " 1,,3 ", ["b2", "c"])])
+@pytest.mark.parametrize(
+    ("include", "exclude", "kept"), [("^a, 2$", "", ["b2", "a1", "a3"]), ("", " 1,,3 ", ["b2", "c"])]
+)
 def test_selector_patterns(spark, include, exclude, kept):
     schema = "line_id int, file_name string, group_name string, members array<string>"
     selectors = literal_table(spark, [(1, "f", "g", ["a3", "c", "b2", "a1"])], schema)

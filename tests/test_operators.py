@@ -18,7 +18,14 @@ from tallymill.operators.paging import one_page
 from tallymill.operators.profiling import narrow_types
 from tallymill.operators.ranges import cidr_cover, merge_ranges
 from tallymill.operators.relations import RelationList, RelationProfile, with_relation_values
-from tallymill.operators.scoring import ScoreProfile, ScoreRule, quantile_scores, rank_edges, rank_scores, score_counts
+from tallymill.operators.scoring import (
+    ScoreProfile,
+    ScoreRule,
+    quantile_scores,
+    rank_edges,
+    rank_scores,
+    score_counts,
+)
 from tallymill.operators.sequences import explode_sequence
 from tallymill.sources.literals import literal_table
 from tests.brute_force.text import occurrences
@@ -34,13 +41,19 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, hot_key):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("md5(string(id)) AS text", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "md5(string(id)) AS text", f"if(id % 3 = 0, {hot_key}, id) AS key"
+    )
     with session_settings(spark, scaled_down):
-        assert "skew=true" in final_plan(with_group_values(rows, ["key"], {"n": F.count("*")}).agg(F.max("text"), F.sum("n")))
+        assert "skew=true" in final_plan(
+            with_group_values(rows, ["key"], {"n": F.count("*")}).agg(F.max("text"), F.sum("n"))
+        )
 
 
 def test_one_row_per_key_keeps_that_rows_nulls(spark):
-    table = literal_table(spark, [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 0, "z")], "k string, o int, v string")
+    table = literal_table(
+        spark, [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 0, "z")], "k string, o int, v string"
+    )
     assert_same_rows(last_per_key(table, ["k"], ["o"]), [("a", 2, None), (None, 0, "z")])
     assert_same_rows(first_per_key(table, ["k"], ["o"]), [("a", 1, "x"), (None, None, "y")])
 
@@ -57,14 +70,22 @@ def test_positions_and_running_sums_cross_blocks(scattered):
     assert len(placed.inputFiles()) >= 5
 
     sums = [list(accumulate(row[2] for row in group)) for group in groups]
-    expected = [(*row, so_far, totals[-1]) for group, totals in zip(groups, sums) for row, so_far in zip(group, totals)]
+    expected = [
+        (*row, so_far, totals[-1])
+        for group, totals in zip(groups, sums)
+        for row, so_far in zip(group, totals)
+    ]
     assert_same_rows(with_running_sum(table, ["g"], ["key"], "value", "so_far", "total"), expected)
 
 
 def test_as_of_reaches_back_over_blocks_without_history(scattered):
-    history = literal_table(scattered, [(10, "a"), (10, "b"), (None, "never"), (480, "c")], "since int, name string")
+    history = literal_table(
+        scattered, [(10, "a"), (10, "b"), (None, "never"), (480, "c")], "since int, name string"
+    )
     rows = literal_table(scattered, [[time] for time in [*range(500), None]], "at int")
-    expected = [(t, *((480, "c") if t >= 480 else (10, "b") if t >= 10 else (None, None))) for t in range(500)]
+    expected = [
+        (t, *((480, "c") if t >= 480 else (10, "b") if t >= 10 else (None, None))) for t in range(500)
+    ]
     assert_same_rows(as_of_join(rows, history, "at", "since"), [*expected, (None, None, None)])
 
 
@@ -92,7 +113,9 @@ def test_components_of_long_paths_stars_and_random_edges(spark):
         joined = group[a] | group[b]
         group.update(dict.fromkeys(joined, joined))
 
-    found = connected_components(literal_table(spark, [*edges, (None, 1)], "a int, b int"), chunk_edges=100).collect()
+    found = connected_components(
+        literal_table(spark, [*edges, (None, 1)], "a int, b int"), chunk_edges=100
+    ).collect()
     members = grouped(found, lambda row: row.component).values()
     assert sorted(sorted(row.node for row in rows) for rows in members) == sorted(
         map(sorted, {frozenset(nodes) for nodes in group.values() if len(nodes) > 1})
@@ -109,7 +132,9 @@ def test_ranges_merge_across_buckets_and_are_covered_minimally(scattered):
         firsts, lasts = (sorted(cell for cell in covered if cell + side not in covered) for side in (-1, 1))
         expected += [(name, first * unit + 5, (last + 1) * unit + 4) for first, last in zip(firsts, lasts)]
     schema = "name string, first_ip bigint, last_ip bigint"
-    ranges = literal_table(scattered, [(name, start * unit + 5, end * unit + 4) for name, start, end in spans], schema)
+    ranges = literal_table(
+        scattered, [(name, start * unit + 5, end * unit + 4) for name, start, end in spans], schema
+    )
     assert_same_rows(merge_ranges(ranges, ["name"]), expected)
 
     expected += [("all", 0, 2**32 - 1), ("one", 0, 0), ("inner", 1, 2**32 - 2)]
@@ -139,7 +164,9 @@ def test_both_ways_of_searching_find_every_occurrence(spark, automaton_character
 def test_a_text_with_more_hits_than_a_batch(spark):
     texts = spark.sql("SELECT repeat('a', 250000) AS text")
     found = find_keywords(texts, "text", spark.sql("SELECT 'aa'"))
-    assert rows_of(found.selectExpr("count(DISTINCT start_index)", "max(start_index)")) == [(249_999, 249_998)]
+    assert rows_of(found.selectExpr("count(DISTINCT start_index)", "max(start_index)")) == [
+        (249_999, 249_998)
+    ]
 
 
 def test_row_and_batch_functions(spark):
@@ -177,7 +204,13 @@ def test_quantile_scores_need_ten_labels_and_distinct_edges(spark):
 
 @pytest.mark.parametrize(("function", "expected"), [("avg", 3.0), ("sum", 9.0), ("max", 4.0), ("min", 1.0)])
 def test_relation_functions_with_another_list_format(spark, function, expected):
-    rows = [(1, "a", "b|b|cc|d|zz", 7.0), (2, "b", None, 9.0), (3, "b", "", 4.0), (4, "cc", "d", 1.0), (5, "d", "?", math.nan)]
+    rows = [
+        (1, "a", "b|b|cc|d|zz", 7.0),
+        (2, "b", None, 9.0),
+        (3, "b", "", 4.0),
+        (4, "cc", "d", 1.0),
+        (5, "d", "?", math.nan),
+    ]
     table = literal_table(spark, rows, "n int, key string, links string, x double")
     profile = RelationProfile(["x"], ["out"], function, RelationList("key", "links", "|", item_length=None))
     results = with_relation_values(table, profile, "n").select("n", "out")
@@ -186,6 +219,15 @@ def test_relation_functions_with_another_list_format(spark, function, expected):
 
 def test_narrowing_casts_numbers_and_keeps_the_rest(spark):
     row = (126, 127, 2**31 - 1, 1.5, 1e39, " x ")
-    narrowed, _ = narrow_types(literal_table(spark, [row] * 2, "a bigint, b bigint, c int, d double, e double, `f.g` string"))
-    assert [kind for _, kind in narrowed.dtypes] == ["tinyint", "smallint", "bigint", "float", "double", "string"]
+    narrowed, _ = narrow_types(
+        literal_table(spark, [row] * 2, "a bigint, b bigint, c int, d double, e double, `f.g` string")
+    )
+    assert [kind for _, kind in narrowed.dtypes] == [
+        "tinyint",
+        "smallint",
+        "bigint",
+        "float",
+        "double",
+        "string",
+    ]
     assert_same_rows(narrowed, [row] * 2)

@@ -17,7 +17,9 @@ def test_copies_have_the_columns_rules_and_rows_of_their_sources(spark, data_dir
         for position, field in enumerate(StructType.fromDDL(TABLES[name].schema), start=1):
             rules = field.name in TABLES[name].required, position == 1
             counts = len(rows), sum(row[field.name] is not None for row in rows)
-            expected.append((f"{name}copy", field.name, position, field.dataType.simpleString(), *rules, *counts))
+            expected.append(
+                (f"{name}copy", field.name, position, field.dataType.simpleString(), *rules, *counts)
+            )
     assert_same_rows(queries.table_clone(spark, data_dir), expected)
 
 
@@ -29,13 +31,19 @@ def test_a_source_that_breaks_its_rules_leaves_the_copy_empty(spark, tmp_path, g
 
 
 def test_ranking_parameters_are_bound_and_not_pasted(spark, odd_dir):
-    ships = [row for row in Tables(odd_dir).token_registry if (row.contract, row.status) == ("ship", "listed")]
+    ships = [
+        row for row in Tables(odd_dir).token_registry if (row.contract, row.status) == ("ship", "listed")
+    ]
     best = max((ship.total_reward * 3, ship.token_id) for ship in ships if ship.total_reward is not None)
-    ranked = rank_ships(read_table(spark, odd_dir, "token_registry"), ["listed", "') OR true --"], factor=3, limit=1)
+    ranked = rank_ships(
+        read_table(spark, odd_dir, "token_registry"), ["listed", "') OR true --"], factor=3, limit=1
+    )
     assert_same_rows(ranked.select("new_total", "token_id"), [best])
 
 
 def test_a_ship_registered_twice_is_listed_once(spark, tmp_path, given_dir):
-    entries = [{"registry_id": n, "contract": "ship", "token_id": 7, "ship_name": f"name {n}"} for n in (2, 1)]
+    entries = [
+        {"registry_id": n, "contract": "ship", "token_id": 7, "ship_name": f"name {n}"} for n in (2, 1)
+    ]
     write_tables(tmp_path, {"token_registry": entries}, like=given_dir)
     assert_same_rows(ship_directory(read_table(spark, tmp_path, "token_registry")), [(7, "name 2", None)])

@@ -2,7 +2,6 @@ import math
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.constraints import ConstrainedTable, ConstraintError, with_rules
@@ -52,10 +51,16 @@ def test_failed_write_leaves_the_table_intact(spark, tmp_path, write):
 
 def test_rules_are_remembered_and_refuse_the_whole_insert(spark, tmp_path):
     columns = "id int, code string"
-    ConstrainedTable(spark, tmp_path, with_rules(StructType.fromDDL(columns), required=["id"], unique=["id", "code"]))
+    ConstrainedTable(
+        spark, tmp_path, with_rules(StructType.fromDDL(columns), required=["id"], unique=["id", "code"])
+    )
     table = ConstrainedTable(spark, tmp_path, StructType.fromDDL(columns))
     table.insert(literal_table(spark, [(1, "a"), (2, None), (3, None)], columns))
-    refused = {"id must not be null": (None, "c"), "id must be unique": (4, "c"), "code must be unique": (5, "a")}
+    refused = {
+        "id must not be null": (None, "c"),
+        "id must be unique": (4, "c"),
+        "code must be unique": (5, "a"),
+    }
     for rule, row in refused.items():
         with pytest.raises(ConstraintError, match=f"^{rule}$"):
             table.insert(literal_table(spark, [(4, "b"), row], columns))
@@ -63,7 +68,10 @@ def test_rules_are_remembered_and_refuse_the_whole_insert(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in file
+        for file in materialize(spark.range(3)).inputFiles()
+    )
 
 
 def test_cluster_without_checkpoint_folder_is_refused():
@@ -74,14 +82,21 @@ def test_cluster_without_checkpoint_folder_is_refused():
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     long = [f"line {number}" if number % 7 else "" for number in range(3000)]
-    paths = [write_text(tmp_path / "a b/50%+.txt", long), write_text(tmp_path / "c/crlf.txt", ["é", "x\ry"], "\r\n")]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+    paths = [
+        write_text(tmp_path / "a b/50%+.txt", long),
+        write_text(tmp_path / "c/crlf.txt", ["é", "x\ry"], "\r\n"),
+    ]
+    with session_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
+    ):
         lines = read_lines(spark, paths)
     expected = [("a b/50%+.txt", number, text) for number, text in enumerate(long, start=1)]
     assert_same_rows(lines, [*expected, ("c/crlf.txt", 1, "é"), ("c/crlf.txt", 2, "x\ry")])
 
 
-@pytest.mark.parametrize(("path", "name"), [("", "in/a.txt"), ("in", "a.txt"), ("in/a.txt", "a.txt"), ("*/*.txt", "in/a.txt")])
+@pytest.mark.parametrize(
+    ("path", "name"), [("", "in/a.txt"), ("in", "a.txt"), ("in/a.txt", "a.txt"), ("*/*.txt", "in/a.txt")]
+)
 def test_file_names_are_relative_to_the_given_path(spark, tmp_path, path, name):
     write_text(tmp_path / "in/a.txt", ["x"])
     assert_same_rows(read_lines(spark, [tmp_path / path]), [(name, 1, "x")])
@@ -111,4 +126,6 @@ def test_csv_formats(spark, tmp_path, options, expected):
 
 def test_csv_tells_null_from_empty_text(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", ["1,", '2,""', "3, NA "])
-    assert_same_rows(read_csv(spark, [path], "id int, name string", header=False), [(1, None), (2, ""), (3, " NA ")])
+    assert_same_rows(
+        read_csv(spark, [path], "id int, name string", header=False), [(1, None), (2, ""), (3, " NA ")]
+    )

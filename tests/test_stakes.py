@@ -23,7 +23,9 @@ def test_one_ordered_message_per_chain_that_has_rows(scattered, odd_dir):
         }
         for (tick, chain), groups in grouped(rows, lambda row: row[:2]).items()
     }
-    assert {(tick, chain): json.loads(text) for tick, chain, text in status_messages(status).collect()} == expected
+    assert {
+        (tick, chain): json.loads(text) for tick, chain, text in status_messages(status).collect()
+    } == expected
 
 
 def test_page_records_hold_the_paged_rows(spark, data_dir):
@@ -37,7 +39,9 @@ def test_one_page_of_a_round(spark, odd_dir):
     tables = read_table(spark, odd_dir, "stakes"), read_table(spark, odd_dir, "token_registry")
     ids = sorted(stake.stake_id for stake in Tables(odd_dir).stakes if stake.round_no == 159)
     page = listings.round_page(*tables, round_no=159, page=2, size=7).first()
-    assert (page.page, page.size, page.total, [stake.stake_id for stake in page.data]) == (2, 7, len(ids), ids[7:14])
+    assert (page.page, page.size, page.total, [stake.stake_id for stake in page.data]) == (
+        2, 7, len(ids), ids[7:14]
+    )
     for wrong in ({"round_no": 19}, {"round_no": 20, "page": 0}):
         with pytest.raises(ValueError, match="at least"):
             listings.round_page(*tables, **wrong)

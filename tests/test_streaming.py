@@ -61,8 +61,13 @@ def test_each_transfer_is_stored_once(spark, tmp_path, odd_dir, deliver):
 
 
 def test_owners_equal_those_of_one_batch(spark, tmp_path, odd_dir, deliver):
-    owners = deliver(lambda: OwnerTracker(spark, tmp_path, CONTRACTS), "token_transfers", "table", "upsert").table.read()
-    assert_same_rows(owners, current_owners(read_table(spark, odd_dir, "token_transfers"), CONTRACTS).select(*owners.columns))
+    owners = deliver(
+        lambda: OwnerTracker(spark, tmp_path, CONTRACTS), "token_transfers", "table", "upsert"
+    ).table.read()
+    assert_same_rows(
+        owners,
+        current_owners(read_table(spark, odd_dir, "token_transfers"), CONTRACTS).select(*owners.columns),
+    )
 
 
 def test_each_log_counts_once_in_the_balances(spark, tmp_path, odd_dir, deliver):

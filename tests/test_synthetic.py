@@ -10,7 +10,13 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from tallymill.functions.invented import Draws
 from tallymill.plans.synthetic import queries
 from tallymill.plans.synthetic.grids import extend_grid
-from tallymill.plans.synthetic.related import ForeignKey, ManyToMany, Model, generate_models, with_random_parents
+from tallymill.plans.synthetic.related import (
+    ForeignKey,
+    ManyToMany,
+    Model,
+    generate_models,
+    with_random_parents,
+)
 from tallymill.plans.synthetic.rows import fill_employees, fill_table
 from tallymill.sources.constraints import ConstrainedTable, with_rules
 from tallymill.sources.literals import literal_table
@@ -33,7 +39,9 @@ def test_ten_employees_per_customer(spark, data_dir):
 
 
 def test_further_employees_continue_the_ids(spark, tmp_path):
-    in_two_steps = fill_employees(spark, tmp_path / "a", 3, seed=1).union(fill_employees(spark, tmp_path / "a", 2, seed=1))
+    in_two_steps = fill_employees(spark, tmp_path / "a", 3, seed=1).union(
+        fill_employees(spark, tmp_path / "a", 2, seed=1)
+    )
     assert_same_rows(in_two_steps, fill_employees(spark, tmp_path / "b", 5, seed=1))
 
 
@@ -41,30 +49,55 @@ def test_accounts_follow_their_schema(spark, data_dir):
     registry = Tables(data_dir).token_registry
     columns = queries.schema_rows_generate(spark, data_dir).toArrow().to_pydict()
     assert sorted(columns["id"]) == list(range(1, len(registry) + 1))
-    for name, pattern in {"email": r"\w+@example\.(com|net|org)", "username": r"\w+", "phone": "[0-9]+"}.items():
+    for name, pattern in {
+        "email": r"\w+@example\.(com|net|org)",
+        "username": r"\w+",
+        "phone": "[0-9]+",
+    }.items():
         assert len({text for text in columns[name] if re.fullmatch(pattern, text)}) == len(registry)
     today, day = queries.TODAY, timedelta(days=1)
     ranges = {"quantity": (0, 10), "price": (0, 10), "ratio": (0, 0.2), "enabled": (False, True)}
-    for name, (low, high) in (ranges | {"start_at": (today - day, today), "end_at": (today, today + day)}).items():
+    for name, (low, high) in (
+        ranges | {"start_at": (today - day, today), "end_at": (today, today + day)}
+    ).items():
         assert all(low <= value <= high for value in columns[name])
         assert len(registry) < 400 or max(columns[name]) - min(columns[name]) > (high - low) * 0.95
     assert set(columns["status"]) == {row.status for row in registry} - {None}
-    assert all(row == ("{}", [], None) for row in zip(columns["attrs"], columns["books"], columns["nickname"]))
+    assert all(
+        row == ("{}", [], None) for row in zip(columns["attrs"], columns["books"], columns["nickname"])
+    )
 
 
 def test_metadata_and_overrides_steer_the_values(spark, tmp_path):
-    schema = with_rules(required("id int, code string, share decimal(2,2), day date, a int, b int, c int"), unique=["code"])
-    schema.add("kinds", ArrayType(StringType()), metadata={"choices": ["open"]}).add("data", "string", False, {"json": True})
+    schema = with_rules(
+        required("id int, code string, share decimal(2,2), day date, a int, b int, c int"), unique=["code"]
+    )
+    schema.add("kinds", ArrayType(StringType()), metadata={"choices": ["open"]}).add(
+        "data", "string", False, {"json": True}
+    )
     overrides = {"a": 7, "b": F.col("id") * 2, "c": lambda draws: draws.integer(5, 5)}
-    rows = fill_table(ConstrainedTable(spark, tmp_path, schema), 300, overrides=overrides, today=queries.TODAY).collect()
+    rows = fill_table(
+        ConstrainedTable(spark, tmp_path, schema), 300, overrides=overrides, today=queries.TODAY
+    ).collect()
     assert len({row.code for row in rows}) == 300
-    assert all(0 <= row.share < 1 and row[3:] == (date(2024, 4, 30), 7, row.id * 2, 5, ["open"], "{}") for row in rows)
+    assert all(
+        0 <= row.share < 1 and row[3:] == (date(2024, 4, 30), 7, row.id * 2, 5, ["open"], "{}")
+        for row in rows
+    )
 
 
 def test_warnings_inherit_from_existing_stakes(spark, data_dir):
     tables = Tables(data_dir)
-    ships = {row.token_id: (row.owner_address, row.ship_name) for row in tables.token_registry if row.contract == "ship"}
-    parents = {(row.stake_id, row.ship_id, row.round_no, *ships[row.ship_id]) for row in tables.stakes if row.ship_id in ships}
+    ships = {
+        row.token_id: (row.owner_address, row.ship_name)
+        for row in tables.token_registry
+        if row.contract == "ship"
+    }
+    parents = {
+        (row.stake_id, row.ship_id, row.round_no, *ships[row.ship_id])
+        for row in tables.stakes
+        if row.ship_id in ships
+    }
     warnings = rows_of(queries.related_rows_generate(spark, data_dir))
     assert sorted(row[0] for row in warnings) == list(range(1, 4 * len(parents) + 1))
     drawn = {row[1:] for row in warnings}
@@ -73,7 +106,10 @@ def test_warnings_inherit_from_existing_stakes(spark, data_dir):
 
 def test_parents_are_equally_likely_whatever_their_ids_and_partitions(scattered):
     parents = literal_table(scattered, [[1], [2], [10**12], [-5]], "parent bigint")
-    first, second = (with_random_parents(scattered.range(0, 8000, 1, n), parents.repartition(n), Draws(1, "id")) for n in (1, 3))
+    first, second = (
+        with_random_parents(scattered.range(0, 8000, 1, n), parents.repartition(n), Draws(1, "id"))
+        for n in (1, 3)
+    )
     assert_same_rows(first, second)
     assert all(1850 < count < 2150 for count in Counter(parent for _, parent in rows_of(first)).values())
 
@@ -90,7 +126,9 @@ def test_series_continue_to_now(spark, data_dir):
 
 
 def test_a_daily_grid_only_gains_what_is_missing(spark, tmp_path):
-    recorded = literal_table(spark, [("a", datetime(2024, 1, 1, 23, tzinfo=UTC))], "name string, time timestamp")
+    recorded = literal_table(
+        spark, [("a", datetime(2024, 1, 1, 23, tzinfo=UTC))], "name string, time timestamp"
+    )
     grid = StoredTable(spark, tmp_path)
     days = [datetime(2024, 1, day, 5, tzinfo=UTC) for day in (3, 3, 4)]
     assert [extend_grid(grid, recorded, "name", "time", now, step="day").count() for now in days] == [2, 0, 1]
@@ -99,11 +137,19 @@ def test_a_daily_grid_only_gains_what_is_missing(spark, tmp_path):
 
 def test_models_create_missing_parents_and_inherit_along_the_chain(spark, tmp_path):
     models = [
-        Model("task", required("id int, project int, org string"), 40, [ForeignKey("project", {"project": "id", "org": "org"})]),
+        Model(
+            "task",
+            required("id int, project int, org string"),
+            40,
+            [ForeignKey("project", {"project": "id", "org": "org"})],
+        ),
         Model("project", required("id int, org string"), 3, [ForeignKey("org", {"org": "company"})]),
         Model("org", required("id int, company string")),
     ]
-    links = [ManyToMany("shared", "task", "project", per_row=2), ManyToMany("owners", "project", "org", per_row=5)]
+    links = [
+        ManyToMany("shared", "task", "project", per_row=2),
+        ManyToMany("owners", "project", "org", per_row=5),
+    ]
     tables = {name: rows_of(rows) for name, rows in generate_models(spark, models, tmp_path, links).items()}
     [(_, company)] = tables["org"]
     assert {row[1:] for row in tables["task"]} == set(tables["project"]) == {(n, company) for n in (1, 2, 3)}
@@ -113,7 +159,9 @@ def test_models_create_missing_parents_and_inherit_along_the_chain(spark, tmp_pa
 
 def test_a_model_that_needs_itself_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="cycle"):
-        generate_models(spark, [Model("a", required("id int, up int"), 1, [ForeignKey("a", {"up": "id"})])], tmp_path)
+        generate_models(
+            spark, [Model("a", required("id int, up int"), 1, [ForeignKey("a", {"up": "id"})])], tmp_path
+        )
 
 
 def test_invented_ledger_rows_fit_the_stored_ones(spark, data_dir):
@@ -123,12 +171,25 @@ def test_invented_ledger_rows_fit_the_stored_ones(spark, data_dir):
     def new(name: str) -> list[dict]:
         return [json.loads(row.record) for row in invented.get(name, [])]
 
-    for name, id_column in {"token_registry": "registry_id", "token_transfers": "transfer_id", "stakes": "stake_id"}.items():
-        assert len({row[id_column] for row in getattr(stored, name) + new(name)}) == 2 * len(getattr(stored, name))
-    tokens = {(row["contract"], row["token_id"]): row for row in stored.token_registry + new("token_registry")}
+    for name, id_column in {
+        "token_registry": "registry_id",
+        "token_transfers": "transfer_id",
+        "stakes": "stake_id",
+    }.items():
+        assert len({row[id_column] for row in getattr(stored, name) + new(name)}) == 2 * len(
+            getattr(stored, name)
+        )
+    tokens = {
+        (row["contract"], row["token_id"]): row for row in stored.token_registry + new("token_registry")
+    }
     assert len(tokens) == 2 * len(stored.token_registry)
-    assert all(tokens[row["contract"], row["token_id"]]["owner_address"] == row.get("to_address") for row in new("token_transfers"))
-    assert all(tokens["ship", row["ship_id"]]["ship_class"] == row.get("class_field") for row in new("stakes"))
+    assert all(
+        tokens[row["contract"], row["token_id"]]["owner_address"] == row.get("to_address")
+        for row in new("token_transfers")
+    )
+    assert all(
+        tokens["ship", row["ship_id"]]["ship_class"] == row.get("class_field") for row in new("stakes")
+    )
     ships = {row["registry_id"] for (contract, _), row in tokens.items() if contract == "ship"}
     escorts = {(row["left_id"], row["right_id"]) for row in new("stake_escorts") if row["right_id"] in ships}
     assert Counter(stake for stake, _ in escorts) == {row["stake_id"]: 2 for row in new("stakes")}

@@ -18,7 +18,12 @@ WESTERN = [
     "Vi måste köpa smör och räkor i går.",
     "Non c'è più tempo, è già lunedì.",
 ]
-TYPOGRAPHIC = ["She said “wait” — and left.", "It costs €20, doesn’t it?", "Un cœur d’or…", "Pages 10–12 • draft"]
+TYPOGRAPHIC = [
+    "She said “wait” — and left.",
+    "It costs €20, doesn’t it?",
+    "Un cœur d’or…",
+    "Pages 10–12 • draft",
+]
 RUSSIAN = ["Поезд отправляется в семь часов утра.", "введите пароль ещё раз", "Наш магазин открыт с 9 до 18"]
 JAPANESE = ["電車は七時に出発します。", "もう一度お試しください", "新しいメッセージがあります"]
 CHINESE = ["火车早上七点从北京出发", "请重新输入您的用户名称"]
@@ -48,14 +53,20 @@ HELD_OUT = {
 
 @pytest.mark.parametrize("kind", HELD_OUT)
 def test_held_out_accuracy_of_the_guess(spark, kind):
-    guesses = with_guessed_encoding(literal_table(spark, HELD_OUT[kind], "body binary, original string"), "body").collect()
+    guesses = with_guessed_encoding(
+        literal_table(spark, HELD_OUT[kind], "body binary, original string"), "body"
+    ).collect()
     wrong = [guess for guess in guesses if guess.text != guess.original]
     assert len(wrong) <= 0.05 * len(guesses), wrong
 
 
 def test_exactly_the_unexplained_bodies_are_guessed(spark, data_dir):
     fetches = Tables(data_dir).peer_fetches
-    bodies = {fetch.fetch_id: fetch.body for fetch in fetches if reading(fetch.body or b"", fetch.is_html)[0] == "none"}
+    bodies = {
+        fetch.fetch_id: fetch.body
+        for fetch in fetches
+        if reading(fetch.body or b"", fetch.is_html)[0] == "none"
+    }
     guesses = queries.body_charset_detect(spark, data_dir).collect()
     assert sorted(guess.fetch_id for guess in guesses) == sorted(bodies)
     for fetch_id, encoding, _, text in guesses:
@@ -64,7 +75,11 @@ def test_exactly_the_unexplained_bodies_are_guessed(spark, data_dir):
 
 def test_hostile_pages_do_not_stop_the_job(spark):
     # Pages made up to upset the decoder.
-    pages = [b'<meta charset="unicode_escape">\\ud800', b'<meta charset="a\0b">', b"&#" + b"9" * 5000 + b";&#0000000000065;"]
+    pages = [
+        b'<meta charset="unicode_escape">\\ud800',
+        b'<meta charset="a\0b">',
+        b"&#" + b"9" * 5000 + b";&#0000000000065;",
+    ]
     readings = literal_table(spark, [[page] for page in pages], "body binary").select(decoded("body", True))
     expected = [pages[0].decode(), pages[1].decode(), "\N{REPLACEMENT CHARACTER}A"]
     assert rows_of(readings) == [(("utf-8", text),) for text in expected]
