@@ -17,7 +17,7 @@ from tallymill.plans.entities import export, load
 from tallymill.plans.entities.indicators import IndicatorProfile, run_indicators
 from tallymill.plans.index import all_queries
 from tallymill.plans.ledger import events
-from tallymill.plans.ledger.layouts import KNOWN_EVENTS, parse_layouts
+from tallymill.plans.ledger.layouts import KNOWN_EVENTS, layouts_from_abi
 from tallymill.plans.ledger.owners import TokenContract
 from tallymill.plans.ledger.sync import Ledger
 from tallymill.plans.network import domains, geo, ip_lists
@@ -128,15 +128,17 @@ def decode_logs(
     spark: SparkSession,
     logs: str,
     *,
-    layouts: str | None = None,
+    abis: Sequence[str] = (),
     event: str | None = None,
     contracts: Sequence[str] = (),
     from_block: int | None = None,
     to_block: int | None = None,
     output: str | None = None,
 ) -> None:
-    """Decode raw logs by the known event layouts or by those of a settings file."""
-    known = parse_layouts(_settings(layouts)["events"]) if layouts else KNOWN_EVENTS
+    """Decode raw logs by the known event layouts, or by the events of ABI files in JSON."""
+    known = (
+        [layout for path in abis for layout in layouts_from_abi(_settings(path))] if abis else KNOWN_EVENTS
+    )
     filters = {"contracts": contracts or None, "from_block": from_block, "to_block": to_block}
     _deliver(events.decode_logs(spark.read.parquet(logs), known, event=event, **filters), output)
 
@@ -214,7 +216,7 @@ def stream(
     job.start(read_arrivals(spark, inbox, table, files_per_batch), interval).awaitTermination()
 
 
-def _settings(path: str) -> dict:
+def _settings(path: str) -> dict | list:
     text = Path(path).read_text(encoding="utf-8")
     return json.loads(text) if path.endswith(".json") else tomllib.loads(text)
 

@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import is_true, require_columns
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_position
+from tallymill.operators.sizing import measured
 from tallymill.sources.literals import literal_table
 
 
 def missing_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an insert that ignores conflicts would add: one of ``rows`` for each key that ``target`` lacks."""
-    return lookup(rows.dropDuplicates(list(keys)), target.select(*keys), keys, "left_anti")
+    """What an insert that ignores conflicts would add: one of ``rows`` for each key that ``target`` lacks.
+
+    The target is first narrowed to the keys in question. If those are few, it is scanned but not shuffled.
+    """
+    rows = measured(rows.dropDuplicates(list(keys)))
+    known = lookup(target.select(*keys), rows.select(*keys), keys, "left_semi")
+    return lookup(rows, known, keys, "left_anti")
 
 
 def with_next_ids(rows: DataFrame, target: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:

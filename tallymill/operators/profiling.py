@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from tallymill.functions.columns import any_of, quoted, require_columns
-from tallymill.operators.sizing import estimated_bytes
-from tallymill.session import tuned_for_wide_rows
+from tallymill.operators.sizing import input_bytes
+from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.literals import literal_table
 
 # Candidates for narrowing, smallest first.
@@ -30,8 +30,8 @@ class TableInfo:
 
 
 def table_info(df: DataFrame) -> TableInfo:
-    """Rows, types and size. The size is that of the files for a stored table, and an estimate otherwise."""
-    return TableInfo(df.count(), dict(df.dtypes), estimated_bytes(df) / 2**20)
+    """Rows, types, and the size of the files that the table is read from."""
+    return TableInfo(df.count(), dict(df.dtypes), input_bytes(df) / 2**20)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _bounds(df: DataFrame, fields: Sequence[StructField]) -> Sequence[Sequence]:
         else f"nanvl({quoted(field.name)}, NULL)"
         for field in fields
     ]
-    with tuned_for_wide_rows(df.sparkSession):
+    with defaults(df.sparkSession, WIDE_ROWS):
         return (
             df.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
             if fields

@@ -1,7 +1,7 @@
 """Merge and cover ranges of IPv4 addresses, given as ``first_ip`` and ``last_ip`` with both ends included.
 
 Merging is a running maximum in address order. It is done within each /16 and then across the /16s, so by
-the size of the address space no window holds more than 65,536 rows, however many ranges there are.
+the size of the address space no window holds more than 65,537 rows, however many ranges there are.
 """
 
 from collections.abc import Sequence

@@ -9,9 +9,10 @@ _MIN_TASK_BYTES = 2**18
 _MAX_TASK_BYTES = 2**27
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The planner's estimate, which for a plain scan is the size of the files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files and literal tables that ``df`` is computed from."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -19,15 +20,15 @@ def measured(summary: DataFrame) -> DataFrame:
 
     The planner takes an aggregate to be about as large as its input and would shuffle a whole table to
     join a ten-row summary to it. Once stored, the summary is broadcast if it turns out small, and joined
-    by shuffle if not.
+    by shuffle if not. A summary of small inputs is not worth storing.
     """
-    return summary if estimated_bytes(summary) <= _SMALL_BYTES else materialize(summary, "summary")
+    return summary if input_bytes(summary) <= _SMALL_BYTES else materialize(summary, "summary")
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share out an input of few files among all cores before costly row work. Large inputs stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
+    size = input_bytes(scan)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if size < cores * _MAX_TASK_BYTES and max(len(scan.inputFiles()), 1) < tasks:
         return scan.repartition(tasks)

@@ -17,12 +17,12 @@ logger = logging.getLogger(__name__)
 # The members that hold integers and those that hold addresses, by name.
 INTEGER_KEYS = frozenset(
     """
-    amount balance base_fee_per_gas block_number block_number_minted decimals difficulty earning gas gas_limit
-    gas_price gas_used id log_index number receipt_cumulative_gas_used receipt_gas_used receipt_status
-    token_id tokenId total_difficulty transaction_count transaction_index
+    block_number number log_index transaction_index gas gas_price gas_limit gas_used
+    receipt_cumulative_gas_used receipt_gas_used receipt_status difficulty total_difficulty transaction_count
+    base_fee_per_gas balance token_id amount block_number_minted id decimals tokenId earning
     """.split()
 )
-ADDRESS_KEYS = frozenset("address from_address owner_of sender to_address token_address".split())
+ADDRESS_KEYS = frozenset("token_address owner_of from_address to_address address sender".split())
 
 _ISO_TIME = re.compile(r"[0-9W-]{7,10}([T ].+)?")
 # An exponent of more than four digits would spell a number of megabytes.

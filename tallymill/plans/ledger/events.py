@@ -31,8 +31,8 @@ ZERO_ADDRESS = "0x" + "00" * 20
 _WORD = 32
 _PLAIN_WORDS = 5
 _LAYOUT_SCHEMA = (
-    "topic string, topic_count int, event_name string, words int, plain_types array<string>, "
-    "arguments array<struct<name: string, type: string, indexed: boolean, dynamic: boolean, slot: int, words: int>>"
+    "topic string, topic_count int, event_name string, words int, plain_kinds array<string>, "
+    "arguments array<struct<name: string, kind: string, dynamic: boolean, slot: int, words: int>>"
 )
 
 
@@ -71,63 +71,56 @@ def _with_bytes(logs: DataFrame, most_topics: int) -> DataFrame:
     """
 
     def digits(text: str, length_test: str) -> str:
-        return f"if(left({text}, 2) IN ('0x', '0X') AND octet_length({text}) {length_test}, substr({text}, 3), NULL)"
+        is_sound = f"left({text}, 2) IN ('0x', '0X') AND octet_length({text}) {length_test}"
+        return f"if({is_sound}, substr({text}, 3), NULL)"
 
-    topics = (
-        f"if(array_size(topics) > {n}, {digits(f'get(topics, {n})', '= 66')}, '')"
-        for n in range(1, most_topics)
-    )
-    content = F.expr(f"try_to_binary(concat({', '.join([*topics, digits('log_data', '% 2 = 0')])}), 'hex')")
-    return with_computed(logs, "_bytes", content).where("_bytes IS NOT NULL")
+    topics = [(number, digits(f"get(topics, {number})", "= 66")) for number in range(1, most_topics)]
+    parts = [f"if(array_size(topics) > {number}, {topic}, '')" for number, topic in topics]
+    text = f"concat({', '.join([*parts, digits('log_data', '% 2 = 0')])})"
+    return with_computed(logs, "_bytes", F.expr(f"try_to_binary({text}, 'hex')")).where("_bytes IS NOT NULL")
 
 
 def fitting_logs(logs: DataFrame, *layouts: EventLayout) -> DataFrame:
     """The logs that fit one of the layouts."""
 
+    def is_readable(argument: Argument) -> Column:
+        content = _content_of(argument)
+        return F.isnotnull(_utf8(content) if argument.kind == "string" else content)
+
     def fits(layout: EventLayout) -> Column:
-        contents = ((argument, _content_of(argument)) for argument in layout.arguments if argument.dynamic)
-        readable = (
-            _utf8(content) if argument.type == "string" else content for argument, content in contents
-        )
-        return (
-            has_shape(layout)
-            & (F.length("_bytes") >= _WORD * layout.words)
-            & all_of(map(F.isnotnull, readable))
-        )
+        dynamic = [is_readable(argument) for argument in layout.arguments if argument.dynamic]
+        return all_of([has_shape(layout), F.length("_bytes") >= _WORD * layout.words, *dynamic])
 
     shaped = logs.where(any_of(map(has_shape, layouts)))
-    return _with_bytes(shaped, max(layout.topic_count for layout in layouts)).where(
-        any_of(map(fits, layouts))
-    )
+    most_topics = max(layout.topic_count for layout in layouts)
+    return _with_bytes(shaped, most_topics).where(any_of(map(fits, layouts)))
 
 
 def _content_of(argument: Argument) -> Column:
     """The argument's bytes; null if it is dynamic and overruns the data."""
     if argument.dynamic:
-        return _pointed_at(F.lit(argument.slot), F.lit(1 if argument.type == "string" else _WORD))
+        return _pointed_at(F.lit(argument.slot), F.lit(1 if argument.kind == "string" else _WORD))
     return F.substring("_bytes", _WORD * argument.slot + 1, _WORD * argument.words)
 
 
 def _pointed_at(slot: Column, item_size: Column) -> Column:
-    def inside(start: Column, size: Column | int) -> Column:
-        return F.when(
-            start + size <= F.length("_bytes"),
-            F.substr("_bytes", (start + 1).cast("int"), F.lit(size).cast("int")),
-        )
+    """Follow the offset in ``slot`` to a length, and take that many items after it."""
+
+    def inside(start: Column, size: Column) -> Column:
+        piece = F.substr("_bytes", (start + 1).cast("int"), size.cast("int"))
+        return F.when(start + size <= F.length("_bytes"), piece)
+
+    def small_number(word: Column) -> Column:
+        return F.when(F.substring(word, 1, 28) == bytes(28), F.conv(F.hex(word), 16, 10).cast("long"))
 
     def number_at(start: Column) -> Column:
-        return let(
-            inside(start, _WORD),
-            lambda word: F.when(
-                F.substring(word, 1, 28) == bytes(28), F.conv(F.hex(word), 16, 10).cast("long")
-            ),
-        )
+        return let(inside(start, F.lit(_WORD)), small_number)
+
+    def items_at(start: Column) -> Column:
+        return let(number_at(start), lambda length: inside(start + _WORD, length * item_size))
 
     data_start = (F.array_size("topics") - 1) * _WORD
-    return let(
-        data_start + number_at(slot * _WORD),
-        lambda start: let(number_at(start), lambda length: inside(start + _WORD, length * item_size)),
-    )
+    return let(data_start + number_at(slot * _WORD), items_at)
 
 
 def _utf8(content: Column) -> Column:
@@ -163,7 +156,7 @@ def decode_logs(
     if not wanted:
         raise ValueError(f"no layout for the event {event!r}")
     rows = [
-        (*shape, layout.name, layout.words, layout.plain_types, list(map(astuple, layout.arguments)))
+        (*shape, layout.name, layout.words, layout.plain_kinds, list(map(astuple, layout.arguments)))
         for shape, layout in wanted.items()
     ]
     shaped = (
@@ -173,16 +166,8 @@ def decode_logs(
     )
     # Most logs hold a few plain words, which generated code converts. Lambdas, which Spark interprets, are
     # left with lists, strings and very large integers.
-    plain = (
-        _word_text(
-            F.get("plain_types", slot), F.hex(F.substring("_bytes", _WORD * slot + 1, _WORD)), short_word_text
-        )
-        for slot in range(_PLAIN_WORDS)
-    )
-    quick = F.slice(F.array(*plain), 1, F.array_size("arguments"))
-    completed = F.zip_with(
-        "arguments", "quick", lambda argument, text: F.coalesce(text, _argument_text(argument))
-    )
+    quick = F.slice(F.array(*map(_plain_text, range(_PLAIN_WORDS))), 1, F.array_size("arguments"))
+    completed = F.zip_with("quick", "arguments", lambda text, rest: F.coalesce(text, _argument_text(rest)))
     return (
         _with_bytes(shaped, max(count for _, count in wanted))
         .where(f"length(_bytes) >= {_WORD} * words")
@@ -210,9 +195,14 @@ def _word_text(kind: Column, word: Column, integer_text: Callable[[Column], Colu
     )
 
 
+def _plain_text(slot: int) -> Column:
+    word = F.hex(F.substring("_bytes", _WORD * slot + 1, _WORD))
+    return _word_text(F.get("plain_kinds", slot), word, short_word_text)
+
+
 def _argument_text(argument: Column) -> Column:
     """The text of any argument, given as a row of a layout; null if it cannot be read."""
-    kind, slot = argument["type"], argument["slot"]
+    kind, slot = argument["kind"], argument["slot"]
 
     def text(content: Column) -> Column:
         items = F.transform(_hex_words(content), lambda word: _word_text(kind, word, word_to_text))
@@ -259,25 +249,13 @@ def multi_token_items(logs: DataFrame) -> DataFrame:
     """
 
     def items(single: str, batch: str) -> Column:
-        listed = _content_of(TRANSFER_BATCH[batch])
-        return (
-            F.when(has_shape(TRANSFER_BATCH), listed)
-            .otherwise(_content_of(TRANSFER_SINGLE[single]))
-            .alias(batch)
-        )
+        one, several = _content_of(TRANSFER_SINGLE[single]), _content_of(TRANSFER_BATCH[batch])
+        return F.when(has_shape(TRANSFER_BATCH), several).otherwise(one).alias(batch)
 
     operator = _address(F.hex(_content_of(TRANSFER_SINGLE["operator"]))).alias("operator")
     fitting = fitting_logs(logs, TRANSFER_SINGLE, TRANSFER_BATCH)
     transfers = _transfers(fitting, TRANSFER_SINGLE, operator, items("id", "ids"), items("value", "values"))
-    pairs = F.arrays_zip(
-        _hex_words(F.col("ids")).alias("token_word"), _hex_words(F.col("values")).alias("value_word")
-    )
-    return (
-        transfers.distinct()
-        .select(
-            "*",
-            F.posexplode(F.when(F.length("ids") == F.length("values"), pairs)).alias("item_index", "item"),
-        )
-        .select("*", "item.*")
-        .drop("ids", "values", "item")
-    )
+    ids, values = F.col("ids"), F.col("values")
+    pairs = F.arrays_zip(_hex_words(ids).alias("token_word"), _hex_words(values).alias("value_word"))
+    item = F.posexplode(F.when(F.length(ids) == F.length(values), pairs)).alias("item_index", "item")
+    return transfers.distinct().select("*", item).select("*", "item.*").drop("ids", "values", "item")

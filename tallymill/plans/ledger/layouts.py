@@ -4,9 +4,10 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-_ARGUMENT = re.compile(
-    r"(?:(?P<type>address|bool|uint)\d*(?P<list>\[(?P<count>\d*)\])?|string)(?P<indexed> indexed)? (?P<name>\w+)"
-)
+from tallymill.plans.ledger.keccak import keccak256
+
+_TYPE = r"(?P<kind>address|bool|uint(?=\d))\d*(?P<list>\[(?P<count>\d*)\])?|string"
+_ARGUMENT = re.compile(rf"(?P<type>{_TYPE})(?P<indexed> indexed)? (?P<name>\w+)")
 
 
 @dataclass(frozen=True)
@@ -17,8 +18,7 @@ class Argument:
     """
 
     name: str
-    type: str
-    indexed: bool
+    kind: str
     dynamic: bool
     slot: int
     words: int
@@ -26,39 +26,37 @@ class Argument:
 
 @dataclass(frozen=True)
 class EventLayout:
-    """An event with its arguments, those in the topics first."""
+    """An event, the first topic and number of topics of its logs, and its arguments, those in topics first."""
 
     name: str
     topic: str
+    topic_count: int
     arguments: tuple[Argument, ...]
 
     @classmethod
-    def parse(cls, signature: str, topic: str) -> "EventLayout":
+    def parse(cls, signature: str) -> "EventLayout":
         """Read a signature such as ``Upgrade(address indexed owner, uint256[] ids)``.
 
-        ``topic`` is the hash that its logs have as their first topic. Arguments are unsigned integers,
-        addresses, bools, lists of these, or strings.
+        Arguments are unsigned integers, addresses, bools, lists of these, or strings.
         """
         head = re.fullmatch(r"(\w+)\((.*)\)", signature.strip())
-        if not head or not re.fullmatch("0x[0-9a-f]{64}", topic.lower()):
-            raise ValueError(f"not an event signature and topic: {signature!r}, {topic!r}")
-        texts = sorted(
-            filter(None, map(str.strip, head[2].split(","))), key=lambda text: " indexed " not in text
-        )
+        if not head:
+            raise ValueError(f"not an event signature: {signature!r}")
+        declared = [_ARGUMENT.fullmatch(text.strip()) for text in head[2].split(",") if text]
+        # Of an indexed list or string, a log holds only the hash.
+        if not all(declared) or any(m["indexed"] and (m["list"] or not m["kind"]) for m in declared):
+            raise ValueError(f"cannot decode the arguments of {signature!r}")
+
         arguments, slot = [], 0
-        for text in texts:
-            match = _ARGUMENT.fullmatch(text)
-            if not match or (match["indexed"] and (match["list"] or not match["type"])):
-                raise ValueError(f"{head[1]}: cannot decode the argument {text!r}")
-            kind, words = match["type"] or "string", int(match["count"] or 1)
-            dynamic = kind == "string" or match["list"] == "[]"
-            arguments.append(Argument(match["name"], kind, bool(match["indexed"]), dynamic, slot, words))
+        for match in sorted(declared, key=lambda match: not match["indexed"]):
+            kind, words = match["kind"] or "string", int(match["count"] or 1)
+            arguments.append(
+                Argument(match["name"], kind, kind == "string" or match["list"] == "[]", slot, words)
+            )
             slot += words
-        return cls(head[1], topic.lower(), tuple(arguments))
-
-    @property
-    def topic_count(self) -> int:
-        return 1 + sum(argument.indexed for argument in self.arguments)
+        topic = keccak256(f"{head[1]}({','.join(match['type'] for match in declared)})".encode())
+        topic_count = 1 + sum(bool(match["indexed"]) for match in declared)
+        return cls(head[1], f"0x{topic.hex()}", topic_count, tuple(arguments))
 
     @property
     def words(self) -> int:
@@ -66,10 +64,10 @@ class EventLayout:
         return sum(argument.words for argument in self.arguments)
 
     @property
-    def plain_types(self) -> list[str | None]:
-        """The type of each argument that is just the word in the slot of its own number, and else None."""
+    def plain_kinds(self) -> list[str | None]:
+        """The kind of each argument that is just the word in the slot of its own number, and else None."""
         return [
-            argument.type if (argument.slot, argument.words, argument.dynamic) == (number, 1, False) else None
+            argument.kind if (argument.slot, argument.words, argument.dynamic) == (number, 1, False) else None
             for number, argument in enumerate(self.arguments)
         ]
 
@@ -77,65 +75,45 @@ class EventLayout:
         return {argument.name: argument for argument in self.arguments}[name]
 
 
-def parse_layouts(entries: Iterable[Mapping[str, str]]) -> list[EventLayout]:
-    """Layouts from records of ``signature`` and ``topic``, such as those of a JSON file."""
-    return [EventLayout.parse(entry["signature"], entry["topic"]) for entry in entries]
+def layouts_from_abi(abi: Iterable[Mapping]) -> list[EventLayout]:
+    """The events of a contract's ABI, as its compiler writes it. Anonymous events have no topic to go by."""
 
+    def declared(argument: Mapping) -> str:
+        return f"{argument['type']}{' indexed' if argument.get('indexed') else ''} {argument['name']}"
 
-# The events of the coin, NFT and multi-token standards and of the game's contracts, with their first topics.
-COIN_TRANSFER = EventLayout.parse(
-    "Transfer(address indexed from, address indexed to, uint256 value)",
-    "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef",
-)
+    events = (entry for entry in abi if entry.get("type") == "event" and not entry.get("anonymous"))
+    return [
+        EventLayout.parse(f"{event['name']}({','.join(map(declared, event['inputs']))})") for event in events
+    ]
+
+
+# The events of the coin, NFT and multi-token standards and of the game's contracts.
+COIN_TRANSFER = EventLayout.parse("Transfer(address indexed from, address indexed to, uint256 value)")
 NFT_TRANSFER = EventLayout.parse(
-    "Transfer(address indexed from, address indexed to, uint256 indexed tokenId)", COIN_TRANSFER.topic
+    "Transfer(address indexed from, address indexed to, uint256 indexed tokenId)"
 )
 TRANSFER_SINGLE = EventLayout.parse(
     "TransferSingle(address indexed operator, address indexed from, address indexed to, "
-    "uint256 id, uint256 value)",
-    "0xc3d58168c5ae7397731d063d5bbf3d657854427343f4c083240f7aacaa2d0f62",
+    "uint256 id, uint256 value)"
 )
 TRANSFER_BATCH = EventLayout.parse(
     "TransferBatch(address indexed operator, address indexed from, address indexed to, "
-    "uint256[] ids, uint256[] values)",
-    "0x4a39dc06d4c0dbc64b70af90fd698a233a518aa5d07e595d983b8c0526c8f7fb",
+    "uint256[] ids, uint256[] values)"
 )
 KNOWN_EVENTS = (
     COIN_TRANSFER,
     NFT_TRANSFER,
+    EventLayout.parse("Approval(address indexed owner, address indexed spender, uint256 value)"),
+    EventLayout.parse("Approval(address indexed owner, address indexed approved, uint256 indexed tokenId)"),
+    EventLayout.parse("ApprovalForAll(address indexed owner, address indexed operator, bool approved)"),
     TRANSFER_SINGLE,
     TRANSFER_BATCH,
-    EventLayout.parse(
-        "Approval(address indexed owner, address indexed spender, uint256 value)",
-        "0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925",
-    ),
-    EventLayout.parse(
-        "Approval(address indexed owner, address indexed approved, uint256 indexed tokenId)",
-        "0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925",
-    ),
-    EventLayout.parse(
-        "ApprovalForAll(address indexed owner, address indexed operator, bool approved)",
-        "0x17307eab39ab6107e8899845ad3d59bd9653f200f220920489ca2b5937696c31",
-    ),
-    EventLayout.parse(
-        "Create(uint256 tokenId, uint256 pic_id, string class, string name)",
-        "0x73e21d5bcbb9a79412d8a5165d6d315c6432370226706602303ef656dd638e8b",
-    ),
-    EventLayout.parse(
-        "Upgrade(uint256 tokenId, uint256 level)",
-        "0xeb0ebb51128928d7b1a6419c52128a9319bfcb55f0adafea75afbf75f9f2f3e9",
-    ),
-    EventLayout.parse(
-        "Buy(address buyer, uint256[5] amounts)",
-        "0xb2995284228932d87877d0ba825306b8e81fae1d43da416d61bee89ec954c117",
-    ),
+    EventLayout.parse("Create(uint256 tokenId, uint256 pic_id, string class, string name)"),
+    EventLayout.parse("Upgrade(uint256 tokenId, uint256 level)"),
+    EventLayout.parse("Buy(address buyer, uint256[5] amounts)"),
     EventLayout.parse(
         "DetectNFT(address contractAddress, address detecter, uint256[] tokenIds, bool isContinue, "
-        "uint256 blockStamp)",
-        "0x5891b8624d2540985033b88272aac2dc5ecefef8e153a18e89d0077764fe12e8",
-    ),
-    EventLayout.parse(
-        "ClaimToken(address claimer, uint256 amount, uint256 nonce)",
-        "0x7f4752786b0cfdd93a4b6e1f0e393299418bbc5c583bc16bc0edd3f3ae193e0e",
+        "uint256 blockStamp)"
     ),
+    EventLayout.parse("ClaimToken(address claimer, uint256 amount, uint256 nonce)"),
 )

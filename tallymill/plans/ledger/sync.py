@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import any_of
-from tallymill.operators.changes import missing_rows, with_next_ids
+from tallymill.operators.changes import greatest_id, missing_rows, update_from, with_next_ids
 from tallymill.operators.joins import lookup
+from tallymill.operators.ordering import with_position
 from tallymill.operators.sizing import measured
 from tallymill.plans.ledger.blocks import chain_head
 from tallymill.plans.ledger.events import LOG_KEY, filter_logs, nft_transfers, word_to_long
@@ -35,6 +36,8 @@ TRANSFER_SCHEMA = (
     "contract string, transaction_hash string, log_index int, event_name string, transaction_index int, "
     "block_number bigint, from_address string, to_address string, token_id bigint, synced_to bigint"
 )
+# ``last_block`` is the block of the last transfer that a refresh has seen.
+REGISTRY_SCHEMA = f"{TABLES['token_registry'].schema}, last_block bigint"
 _POSITION_SCHEMA = "contract string, position bigint"
 
 
@@ -55,22 +58,20 @@ class Ledger:
         registry: DataFrame | None = None,
         start_position: int = -1,
     ):
-        if not 0 < len(contracts) == len({c.name for c in contracts}) == len(
-            {c.address.lower() for c in contracts}
-        ):
+        names, addresses = {c.name for c in contracts}, {c.address.lower() for c in contracts}
+        if not 0 < len(contracts) == len(names) == len(addresses):
             raise ValueError("give at least one contract, each with its own name and address")
 
         def table(name: str, schema: str, adopted: DataFrame | None = None) -> StoredTable:
             empty = literal_table(spark, [], schema)
-            return StoredTable(
-                spark, f"{folder}/{name}", empty if adopted is None else adopted.to(empty.schema)
-            )
+            initial = empty if adopted is None else adopted.to(empty.schema)
+            return StoredTable(spark, f"{folder}/{name}", initial)
 
         self.spark = spark
         self.contracts = contracts
         self.start_position = start_position
         self.transfers = table("transfers", TRANSFER_SCHEMA, transfers)
-        self.registry = table("registry", TABLES["token_registry"].schema, registry)
+        self.registry = table("registry", REGISTRY_SCHEMA, registry)
         self.positions = table("positions", _POSITION_SCHEMA)
         self.owner_changes = StoredTable(spark, f"{folder}/owner_changes")
 
@@ -87,9 +88,7 @@ class Ledger:
     def sync_transfers(self, logs: DataFrame) -> None:
         """Add the transfers above each contract's position, and only then move it to the chain head."""
         positions, head = self.scan_positions(), chain_head(logs)
-        behind = [
-            contract for contract in self.contracts if head is not None and positions[contract.name] < head
-        ]
+        behind = [c for c in self.contracts if head is not None and positions[c.name] < head]
         if not behind:
             return
         found = _transfers_above(logs, behind, positions, head)
@@ -100,26 +99,23 @@ class Ledger:
     def refresh_tokens(self, reports: DataFrame) -> DataFrame:
         """Set every token's owner from its last transfer, and add unseen tokens with their reported traits.
 
-        Returns the new registry with each token's ``last_block`` and whether it ``is_new``.
+        Returns the new registry, with ``is_new`` marking the added tokens.
         """
         stored = self.registry.read()
         owners = current_owners(self.transfers.read(), self.contracts)
-        moved = owners.selectExpr(*TOKEN_KEY, "owner_address AS new_owner", "block_number AS last_block")
+        moved = owners.selectExpr(*TOKEN_KEY, "owner_address", "block_number AS last_block")
         moved = materialize(moved, "owners")
 
         # Metadata is bulky, so only the reports of unseen tokens are sorted out and decoded.
         unseen = moved.join(stored, TOKEN_KEY, "left_anti")
         uris = latest_reports(lookup(reports, unseen.select(*TOKEN_KEY), TOKEN_KEY, "left_semi"), "token_uri")
-        added = with_next_ids(unseen, stored, "registry_id", TOKEN_KEY).join(
-            with_traits(uris), TOKEN_KEY, "left"
-        )
+        last_id = greatest_id(stored, "registry_id")
+        numbered = with_position(unseen, TOKEN_KEY, "registry_id", start=last_id + 1)
+        added = numbered.join(with_traits(uris), TOKEN_KEY, "left")
 
-        tokens = lookup(stored, moved, TOKEN_KEY).withColumn("is_new", F.lit(False))
-        tokens = tokens.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        owner = F.expr("if(last_block IS NULL, lower(owner_address), new_owner)")
-        tokens = materialize(tokens.withColumn("owner_address", owner).drop("new_owner"), "tokens")
-        self.registry.replace(tokens.select(*stored.columns))
-        return tokens
+        kept = stored.withColumn("owner_address", F.lower("owner_address"))
+        tokens = update_from(kept, moved, TOKEN_KEY).unionByName(added, allowMissingColumns=True)
+        return self.registry.replace(tokens).withColumn("is_new", F.col("registry_id") > last_id)
 
     def repair_from_reports(self, reports: DataFrame) -> DataFrame:
         """Overwrite the registry with the remote service's view, logging differing owners in ``owner_changes``.
@@ -129,35 +125,28 @@ class Ledger:
         Returns the new registry with each token's ``previous_owner`` and whether its ``owner_changed``.
         """
         stored = self.registry.read()
-        remote = with_traits(remote_owners(reports, self.contracts, "token_uri"))
-        remote = materialize(
-            remote.select(*TOKEN_KEY, F.struct("remote_owner", *TRAITS).alias("remote")), "remote"
-        )
+        view = F.struct("remote_owner", *TRAITS).alias("remote")
+        remote = with_traits(remote_owners(reports, self.contracts, "token_uri")).select(*TOKEN_KEY, view)
+        remote = materialize(remote, "remote")
         surplus = stored.selectExpr("contract", "1 AS tokens").union(remote.selectExpr("contract", "-1"))
         complete = measured(surplus.groupBy("contract").agg(F.expr("sum(tokens) = 0 AS is_complete")))
 
         wanted = lookup(remote, complete, ["contract"]).where("NOT is_complete")
         added = with_next_ids(wanted.join(stored, TOKEN_KEY, "left_anti"), stored, "registry_id", TOKEN_KEY)
         known = lookup(lookup(stored, remote, TOKEN_KEY), complete, ["contract"])
+        owner = "if(is_complete OR remote IS NOT NULL, remote.remote_owner, lower(owner_address))"
         repairs = {
-            "previous_owner": F.lower("owner_address"),
-            "owner_address": F.expr(
-                "if(is_complete OR remote IS NOT NULL, remote.remote_owner, lower(owner_address))"
-            ),
+            "owner_address": F.expr(owner),
             **{name: F.expr(f"if(is_complete, {name}, coalesce(remote.{name}, {name}))") for name in TRAITS},
+            "previous_owner": F.lower("owner_address"),
+            "owner_changed": F.expr(f"{owner} IS DISTINCT FROM lower(owner_address)"),
         }
-        tokens = (
-            known.unionByName(added, allowMissingColumns=True)
-            .withColumns(repairs)
-            .drop("remote", "is_complete")
-        )
-        changed = F.expr("owner_address IS DISTINCT FROM previous_owner")
-        tokens = materialize(tokens.withColumn("owner_changed", changed), "tokens")
+        tokens = known.unionByName(added, allowMissingColumns=True).withColumns(repairs)
+        tokens = materialize(tokens.drop("remote", "is_complete"), "tokens")
 
         # The log comes first: a stop in between may repeat an entry, but never loses one.
-        self.owner_changes.append(
-            tokens.where("owner_changed").select(*TOKEN_KEY, "previous_owner", "owner_address")
-        )
+        changes = tokens.where("owner_changed").select(*TOKEN_KEY, "previous_owner", "owner_address")
+        self.owner_changes.append(changes)
         self.registry.replace(tokens.select(*stored.columns))
         return tokens
 
@@ -173,12 +162,11 @@ def _transfers_above(
         (F.col("address") == address) & (F.col("block_number") > positions[name])
         for address, name in names.items()
     )
+    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return (
         transfers.where(any_of(above))
         .select(
-            F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[
-                F.col("address")
-            ].alias("contract"),
+            name_of[F.col("address")].alias("contract"),
             *LOG_KEY,
             F.lit("Transfer").alias("event_name"),
             "transaction_index",

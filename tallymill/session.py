@@ -9,19 +9,25 @@ from pyspark.sql import SparkSession
 
 # Whole-stage code for rows of some fifty columns is one method that the JVM needs half a minute to optimise.
 # Code generated operator by operator is split into small methods and is as fast from the start.
-_WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+
+# Keeps a stream's state on the executors' disks rather than their heaps, backed by its progress folder.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SETTINGS = {
-    **_WIDE_ROWS,
+    **WIDE_ROWS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
+    # Where the smaller side's partitions turn out small, join by hashing instead of sorting the larger side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -33,11 +39,11 @@ def build_session(name: str = "tallymill", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Apply the setting for wide rows meanwhile, in a session that has no value of its own. It affects only speed."""
-    unset = [name for name in _WIDE_ROWS if spark.conf.get(name, None) is None]
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Meanwhile, apply those ``settings`` for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _WIDE_ROWS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -46,7 +52,7 @@ def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent actions at once, so that none waits for another's last tasks. Returns their results."""
-    with tuned_for_wide_rows(spark), ThreadPoolExecutor() as pool:
+    """Submit independent actions at once, so that none waits for another's last tasks; returns their results."""
+    with defaults(spark, WIDE_ROWS), ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,21 +5,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    FloatType,
-    IntegralType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructField, StructType
 
 from tallymill.functions.columns import quoted
 from tallymill.functions.numbers import whole_number_text
 from tallymill.operators.ordering import with_running_sum
-from tallymill.session import tuned_for_wide_rows
+from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.lines import read_lines
 from tallymill.sources.scratch import materialize
 
@@ -40,7 +31,7 @@ def read_records(
     schema: str,
     *,
     header_mark: str,
-    required: Collection[str] = ()
+    required: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV files of one record per line into ``schema``, which has text and number columns.
 
@@ -139,24 +130,21 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True, decimals: int |
     Floating-point columns get ``decimals`` places and no exponent, or stay unrounded if that is None.
     With 0 places, halves go to the even number.
     """
-    floats = [
-        quoted(field.name) for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))
-    ]
+    floats = [quoted(name) for name, kind in df.dtypes if kind in ("float", "double")]
     columns = [quoted(name) for name in df.columns]
     if decimals is None or not floats:
         shown = {name: f"nanvl({name}, NULL)" for name in floats}
     else:
-
-        def text(value: Column) -> Column:
-            places = F.when(F.abs(value) < math.inf, F.format_string(f"%.{decimals}f", value))
-            infinite = F.when(value == math.inf, "inf").when(value == -math.inf, "-inf")
-            return F.coalesce(places if decimals else whole_number_text(value), infinite)
-
+        # Formatting the numbers as one array keeps the plan small however many columns there are.
         values = F.expr(f"cast(array({', '.join(floats)}) AS array<double>)")
-        df = df.withColumn("_texts", F.transform(values, text))
+        df = df.withColumn("_texts", F.transform(values, lambda value: _number_text(value, decimals)))
         shown = {name: f"_texts[{index}]" for index, name in enumerate(floats)}
-    formatted = df.selectExpr(*(f"{shown.get(name, name)} AS {name}" for name in columns))
-    with tuned_for_wide_rows(df.sparkSession):
-        formatted.write.options(**DIALECT).csv(
-            path, header=header, emptyValue="", encoding="UTF-8", lineSep="\n"
-        )
+    writer = df.selectExpr(*(f"{shown.get(name, name)} AS {name}" for name in columns)).write
+    with defaults(df.sparkSession, WIDE_ROWS):
+        writer.options(**DIALECT).csv(path, header=header, emptyValue="", encoding="UTF-8", lineSep="\n")
+
+
+def _number_text(value: Column, decimals: int) -> Column:
+    places = F.when(F.abs(value) < math.inf, F.format_string(f"%.{decimals}f", value))
+    infinite = F.when(value == math.inf, "inf").when(value == -math.inf, "-inf")
+    return F.coalesce(places if decimals else whole_number_text(value), infinite)

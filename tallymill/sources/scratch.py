@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.session import tuned_for_wide_rows
+from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.filesystem import Location
 
 _application_folders: dict[str, str] = {}
@@ -43,6 +43,6 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     tells the planner its true size.
     """
     path = scratch_path(df.sparkSession, label)
-    with tuned_for_wide_rows(df.sparkSession):
-        df.write.parquet(path)
+    with defaults(df.sparkSession, WIDE_ROWS):
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.session import tuned_for_wide_rows
+from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.filesystem import Location
 from tallymill.sources.scratch import scratch_path
 
@@ -98,7 +98,7 @@ class StoredTable:
     ) -> DataFrame:
         last = max((int(name.partition(".")[0]) for name in self._versions()), default=0)
         version = f"{last + 1:08d}.{kind}"
-        with tuned_for_wide_rows(self.spark):
+        with defaults(self.spark, WIDE_ROWS):
             rows.write.options(**options).parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
         self._schemas[version] = rows.schema
         stored = self._read_versions([version])

@@ -57,17 +57,15 @@ class OwnerTracker:
         self.table = KeyedTable(spark, f"{folder}/owners", self.SCHEMA, TOKEN_KEY)
 
     def start(self, transfers: DataFrame, interval: str | None = None) -> StreamingQuery:
-        owners = current_owners(transfers, self.contracts).select(
-            *TOKEN_KEY, "owner_address", "block_number", "log_index"
-        )
+        owners = current_owners(transfers, self.contracts)
         return start_stream(owners, self.table.upsert, self.folder, interval)
 
 
 class BalanceTracker:
     """Keeps every account's coin balances in ``table``.
 
-    The state holds the keys of the logs seen and the running totals. The table receives totals, never
-    differences, so a repeated batch cannot count twice. Use the RocksDB state store, which spills to disk.
+    The state, which lives on disk, holds the keys of the logs seen and the running totals. The table
+    receives totals, never differences, so a repeated batch cannot count twice.
     """
 
     SCHEMA = "address string, account string, balance string, last_block bigint"
@@ -79,9 +77,4 @@ class BalanceTracker:
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
         transfers = coin_transfers(logs).dropDuplicates(LOG_KEY)
         balances = net_balances(transfers, ["address"], F.max("block_number").alias("last_block"))
-        return start_stream(
-            balances.select("address", "account", "balance", "last_block"),
-            self.table.upsert,
-            self.folder,
-            interval,
-        )
+        return start_stream(balances, self.table.upsert, self.folder, interval)

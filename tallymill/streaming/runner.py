@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.grouping import last_per_key
+from tallymill.session import LARGE_STATE, defaults
 from tallymill.sources.catalog import TABLES
 from tallymill.sources.literals import literal_table
 from tallymill.sources.stored_table import StoredTable
@@ -32,7 +33,8 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
+    with defaults(rows.sparkSession, LARGE_STATE):
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
 class KeyedTable:
@@ -45,12 +47,15 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 50
     ):
-        self._table = StoredTable(spark, path, literal_table(spark, [], f"{schema}, batch_id bigint"))
+        empty = literal_table(spark, [], f"{schema}, batch_id bigint")
+        self._table = StoredTable(spark, path, empty)
+        self._schema = empty.schema
         self._keys = keys
         self._compact_after = compact_after
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.append(changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        """Store the table's columns of ``changes``, which has one row per key at most."""
+        self._table.append(changes.withColumn("batch_id", F.lit(batch_id)).to(self._schema))
         if len(self._table.live_versions()) > self._compact_after:
             self._table.replace(self._latest())
 

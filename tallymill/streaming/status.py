@@ -34,10 +34,9 @@ class StatusPublisher:
     def start(self, stakes: DataFrame, interval: str | None = None) -> StreamingQuery:
         if interval:
             # The quota grows with time alone. Rows without a chain count for nothing, but set off a batch.
-            heartbeat = stakes.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-            stakes = stakes.unionByName(
-                heartbeat.selectExpr("int(NULL) AS chain_id"), allowMissingColumns=True
-            )
+            seconds = stakes.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+            heartbeat = seconds.selectExpr("int(NULL) AS chain_id")
+            stakes = stakes.unionByName(heartbeat, allowMissingColumns=True)
         return start_stream(stake_counts(stakes), self._tick, self.folder, interval)
 
     def _tick(self, changed_counts: DataFrame, batch_id: int) -> None:

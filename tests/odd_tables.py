@@ -8,15 +8,27 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
-from tallymill.plans.ledger.layouts import KNOWN_EVENTS
 from tallymill.sources.catalog import COMPANY_FIELDS, MEASURES
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
-TOPICS = {layout.name: layout.topic for layout in KNOWN_EVENTS}
 HEADER = ",".join(COMPANY_FIELDS).upper()
 LONG_MAX = 2**63 - 1
 WORD_MAX = 2**256 - 1
 
+# The first topic of each event's logs.
+TOPICS = {
+    "Transfer": "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef",
+    "Approval": "0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925",
+    "ApprovalForAll": "0x17307eab39ab6107e8899845ad3d59bd9653f200f220920489ca2b5937696c31",
+    "TransferSingle": "0xc3d58168c5ae7397731d063d5bbf3d657854427343f4c083240f7aacaa2d0f62",
+    "TransferBatch": "0x4a39dc06d4c0dbc64b70af90fd698a233a518aa5d07e595d983b8c0526c8f7fb",
+    "Create": "0x73e21d5bcbb9a79412d8a5165d6d315c6432370226706602303ef656dd638e8b",
+    "Upgrade": "0xeb0ebb51128928d7b1a6419c52128a9319bfcb55f0adafea75afbf75f9f2f3e9",
+    "Buy": "0xb2995284228932d87877d0ba825306b8e81fae1d43da416d61bee89ec954c117",
+    "DetectNFT": "0x5891b8624d2540985033b88272aac2dc5ecefef8e153a18e89d0077764fe12e8",
+    "ClaimToken": "0x7f4752786b0cfdd93a4b6e1f0e393299418bbc5c583bc16bc0edd3f3ae193e0e",
+}
+
 
 def wallet(byte: str) -> str:
     return "0x" + byte * 20

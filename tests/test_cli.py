@@ -26,7 +26,7 @@ def test_list_describes_every_query(capsys):
     ("line", "table", "rows"),
     [
         ("query entity_column_profile --data {data} --output {tmp}", "", 55),
-        ("decode-logs {data}/chain_logs.parquet --layouts {examples}/contracts.toml --output {tmp}", "", 1),
+        ("decode-logs {data}/chain_logs.parquet --abis {examples}/upgrade.abi.json --output {tmp}", "", 1),
         ("ledger {examples}/contracts.toml --data {data} --folder {tmp}", "positions", 2),
         ("status {data}/stakes.parquet --at 1708628400 --output {tmp}", "", 3),
         ("compact {data}/stakes.parquet --key stake_id --files 2 --output {tmp}", "", 260),

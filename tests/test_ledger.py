@@ -1,13 +1,16 @@
+import hashlib
+
 import pytest
 
 from tallymill.plans.ledger import blocks, queries
 from tallymill.plans.ledger.events import decode_logs
-from tallymill.plans.ledger.layouts import EventLayout, parse_layouts
+from tallymill.plans.ledger.keccak import keccak256
+from tallymill.plans.ledger.layouts import KNOWN_EVENTS, EventLayout, layouts_from_abi
 from tallymill.plans.ledger.sync import Ledger
 from tallymill.sources.catalog import TABLES, read_table
 from tallymill.sources.literals import literal_table
 from tests.brute_force import ledger as brute_force
-from tests.odd_tables import wallet, words
+from tests.odd_tables import TOPICS, wallet, words
 from tests.support import Tables, assert_same_rows, final_plan, rows_of
 
 TOKEN_COLUMNS = ["contract", "token_id", "owner_address", "ship_class", "ship_name", "hull_type"]
@@ -94,31 +97,27 @@ def test_decoding_with_filters_reads_only_the_block_range(table, odd_dir):
     assert "GreaterThanOrEqual(block_number,4200001)" in final_plan(decoded)
 
 
-def test_decoding_with_a_callers_own_layout(spark):
-    topic = "0x" + "12" * 32
-    signature = "Gift(bool[2] flags, address[] to, uint8 indexed kind)"
-    log = (
-        "0x1",
-        0,
-        1,
-        None,
-        0,
-        "0xC",
-        [topic, "0x" + words(3)],
-        "0x" + words(0, 5, 96, 2, wallet("aa"), wallet("bb")),
-    )
-    logs = literal_table(spark, [log], TABLES["chain_logs"].schema)
-    decoded = decode_logs(logs, parse_layouts([{"signature": signature, "topic": topic}]))
+def test_decoding_by_a_contracts_abi(spark):
+    inputs = [("flags", "bool[2]", False), ("to", "address[]", False), ("kind", "uint8", True)]
+    event = {"name": "Gift", "inputs": [dict(zip(["name", "type", "indexed"], item)) for item in inputs]}
+    layouts = layouts_from_abi([event | {"type": "event"}, event | {"type": "function"}])
+    topics = ["0x" + keccak256(b"Gift(bool[2],address[],uint8)").hex(), "0x" + words(3)]
+    log = ("0x1", 0, 1, None, 0, "0xC", topics, "0x" + words(0, 5, 96, 2, wallet("aa"), wallet("bb")))
+    decoded = decode_logs(literal_table(spark, [log], TABLES["chain_logs"].schema), layouts)
     values = ("3", "false,true", f"{wallet('aa')},{wallet('bb')}")
     assert rows_of(decoded) == [("0x1", 0, 1, "0xc", "Gift", ("kind", "flags", "to"), values)]
 
 
-@pytest.mark.parametrize(
-    "signature", ["Gift", "Gift(int256 x)", "Gift(string indexed x)", "Gift(uint256[][] x)"]
-)
-def test_undecodable_signatures_are_refused(signature):
+def test_topics_follow_from_the_signatures():
+    assert {layout.name: layout.topic for layout in KNOWN_EVENTS} == TOPICS
+    for size in (0, 135, 136, 300):
+        assert keccak256(b"x" * size, padding=0x06) == hashlib.sha3_256(b"x" * size).digest()
+
+
+@pytest.mark.parametrize("arguments", ["", "(int256 x)", "(uint x)", "(string indexed x)", "(uint256[][] x)"])
+def test_undecodable_signatures_are_refused(arguments):
     with pytest.raises(ValueError):
-        EventLayout.parse(signature, "0x" + "12" * 32)
+        EventLayout.parse(f"Gift{arguments}")
 
 
 def test_transactions_of_chosen_accounts_in_a_block_range(table):
