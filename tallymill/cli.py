@@ -20,7 +20,7 @@ from tallymill.plans.ledger import events
 from tallymill.plans.ledger.layouts import KNOWN_EVENTS, layouts_from_abi
 from tallymill.plans.ledger.owners import TokenContract
 from tallymill.plans.ledger.sync import Ledger
-from tallymill.plans.network import domains, geo, ip_lists
+from tallymill.plans.network import domains, geo_loading, ip_lists
 from tallymill.plans.registry.cloning import clone_tables
 from tallymill.plans.stakes.status import stake_counts, status_at, status_messages
 from tallymill.plans.synthetic.rows import fill_employees
@@ -83,7 +83,7 @@ def compact(
     key: Sequence[str],
     output: str,
     rows: int | None = None,
-    files: int | None = None
+    files: int | None = None,
 ) -> None:
     """Rewrite a Parquet dataset as even files in key order, by target rows or number of files."""
     export.compact(with_row_index(spark.read.parquet(table), key), output, target_rows=rows, file_count=files)
@@ -167,7 +167,7 @@ def check_rules(
 @command
 def import_geo(spark: SparkSession, networks: Sequence[str], *, locations: str, output: str) -> None:
     """Load network and location CSV files into checked lookup tables."""
-    geo.import_geo(spark, locations, networks, output)
+    geo_loading.import_geo(spark, locations, networks, output)
 
 
 @command

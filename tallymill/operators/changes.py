@@ -40,7 +40,7 @@ def upsert(
     changes: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
-    action: str | None = None
+    action: str | None = None,
 ) -> DataFrame:
     """Overwrite the columns that ``changes`` has, even with null, and insert the keys that are new.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
+from tallymill.operators.sizing import fits_broadcast
 
 
 def lookup(
@@ -33,3 +34,12 @@ def lookup(
         table = table.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases.values()))
     condition = " AND ".join(f"{quoted(left)} <=> {aliases[right]}" for left, right in pairs.items())
     return rows.join(table, F.expr(condition), how).drop(*aliases.values())
+
+
+def probe(expanded: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """An inner `lookup` for rows that an explode has multiplied.
+
+    The planner takes such rows to be as few as before and might broadcast them. Here only ``table`` can be
+    broadcast, and only if it is within the session's limit.
+    """
+    return lookup(expanded, table.hint("broadcast" if fits_broadcast(table) else "merge"), on, "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, probe
 
 # An automaton takes some 50 bytes of every Python worker's memory per character of its keywords.
 AUTOMATON_CHARACTERS = 4_000_000
@@ -70,7 +70,7 @@ def _search_with_joins(texts: DataFrame, column: str, keywords: DataFrame, longe
     carried = texts.drop(column).columns
     anchors = keywords.selectExpr(
         "left(keyword, shiftleft(1, length(bin(length(keyword))) - 1)) AS _anchor",
-        "length(keyword) AS _length"
+        "length(keyword) AS _length",
     ).distinct()
     # Reaching a character takes time in proportion to its index, so texts are cut into overlapping pieces.
     size = max(_PIECE_CHARACTERS, longest)
@@ -90,7 +90,7 @@ def _search_with_joins(texts: DataFrame, column: str, keywords: DataFrame, longe
         )
     )
     cuts = (
-        lookup(places, anchors, ["_anchor"], "inner")
+        probe(places, anchors, ["_anchor"])
         .where("length(_ahead) >= _length")
         .selectExpr(*carried, "left(_ahead, _length) AS keyword", "start_index")
     )

@@ -94,15 +94,19 @@ def as_of_join(rows: DataFrame, history: DataFrame, at: str, since: str) -> Data
         .agg(F.max("_entry").alias("_entry"), F.bool_or(F.isnull("_entry")).alias("_asked"))
     )
     blocks = _sorted_blocks(timeline, ["_time"])
-    # Each block starts from the last entry of the nearest earlier block that has one.
+    so_far = Window.partitionBy("_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    local = blocks.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far)).where("_asked")
+    carried = lookup(local, _entries_before(blocks), ["_block"])
+    answers = carried.selectExpr("_time", "coalesce(_entry, _carry) AS _entry")
+    return lookup(rows, answers, {at: "_time"}).select(*rows.columns, "_entry.*")
+
+
+def _entries_before(blocks: DataFrame) -> DataFrame:
+    """Each block's ``_carry``: the last entry of the nearest earlier block that has one."""
     lasts = blocks.groupBy("_block").agg(F.max("_entry").alias("_carry"))
     summaries = lasts.toArrow().sort_by("_block")
     sources = [None]
     for row, last in enumerate(summaries["_carry"]):
         sources.append(row if last.is_valid else sources[-1])
     inherited = summaries["_carry"].take(pa.array(sources[:-1], pa.int32()))
-    carries = rows.sparkSession.createDataFrame(summaries.set_column(1, "_carry", inherited), lasts.schema)
-    so_far = Window.partitionBy("_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    local = blocks.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far)).where("_asked")
-    answers = lookup(local, carries, ["_block"]).selectExpr("_time", "coalesce(_entry, _carry) AS _entry")
-    return lookup(rows, answers, {at: "_time"}).select(*rows.columns, "_entry.*")
+    return blocks.sparkSession.createDataFrame(summaries.set_column(1, "_carry", inherited), lasts.schema)

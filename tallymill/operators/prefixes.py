@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
 from tallymill.functions.ip import address_bits, parse_address, prefix_masks
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import probe
 
 # The columns that identify a network. A single address is a network of the full length.
 PREFIX = ["family", "prefix_length", "high", "low"]
@@ -44,20 +44,21 @@ def prefix_lengths(networks: DataFrame) -> dict[int, list[int]]:
     return {family: sorted(length for found, length in used if found == family) for family in (4, 6)}
 
 
-def enclosing_prefixes(df: DataFrame, lengths: Mapping[int, Sequence[int]]) -> DataFrame:
-    """Repeat each row with its `PREFIX` cut to each of its family's ``lengths`` that is not longer than its own."""
-    listed = ", ".join(
-        f"{family}, cast(array({', '.join(map(str, used))}) AS array<int>)"
-        for family, used in lengths.items()
-    )
-    cut = df.withColumn("_length", F.expr(f"explode(map({listed})[family])")).where(
-        "_length <= prefix_length"
-    )
+def enclosing_prefixes(
+    df: DataFrame, lengths: Mapping[int, Sequence[int]], *, strictly: bool = False
+) -> DataFrame:
+    """Repeat each row with its `PREFIX` cut to its family's ``lengths``: up to its own, or ``strictly`` below it."""
+    ipv4, ipv6 = (f"cast(array({', '.join(map(str, lengths[family]))}) AS array<int>)" for family in (4, 6))
+    cut = df.withColumn("_length", F.expr(f"explode(CASE family WHEN 4 THEN {ipv4} WHEN 6 THEN {ipv6} END)"))
+    cut = cut.where("_length < prefix_length" if strictly else "_length <= prefix_length")
     high_mask, low_mask = prefix_masks(F.col("_length"))
     prefix = {"high": F.col("high").bitwiseAND(high_mask), "low": F.col("low").bitwiseAND(low_mask)}
     return cut.withColumns({**prefix, "prefix_length": F.col("_length")}).drop("_length")
 
 
-def containing_networks(df: DataFrame, networks: DataFrame) -> DataFrame:
-    """Pair each row with every network that contains it or equals it. The `PREFIX` is then the network's."""
-    return lookup(enclosing_prefixes(df, prefix_lengths(networks)), networks, PREFIX, "inner")
+def containing_networks(df: DataFrame, networks: DataFrame, *, strictly: bool = False) -> DataFrame:
+    """Pair each row with every network that contains it or, unless ``strictly``, equals it.
+
+    The `PREFIX` of a pair is the network's.
+    """
+    return probe(enclosing_prefixes(df, prefix_lengths(networks), strictly=strictly), networks, PREFIX)

@@ -63,16 +63,14 @@ class ScoreProfile:
     @classmethod
     def from_dict(cls, settings: Mapping) -> "ScoreProfile":
         try:
-            return cls(
-                **{**settings, "rules": tuple(ScoreRule(**rule) for rule in settings.get("rules", ()))}
-            )
+            rules = tuple(ScoreRule(**rule) for rule in settings.get("rules", ()))
+            return cls(**{**settings, "rules": rules})
         except TypeError as error:
             raise ValueError(f"invalid score profile: {error}") from error
 
     def check(self, df: DataFrame) -> None:
-        require_columns(
-            df, [self.group_by], numeric=[rule.source for rule in self.rules], absent=self.outputs
-        )
+        sources = [rule.source for rule in self.rules]
+        require_columns(df, [self.group_by], numeric=sources, absent=self.outputs)
 
 
 def _values(df: DataFrame, profile: ScoreProfile, *carried: str) -> DataFrame:
@@ -102,28 +100,31 @@ def rank_scores(df: DataFrame, profile: ScoreProfile) -> DataFrame:
     values, and the rows are compared with them, so the table itself is never sorted.
     """
     profile.check(df)
+
+    def score(index: int, rule: ScoreRule) -> Column:
+        cuts = F.col("_cuts")[index]
+        return rule.label(F.get(cuts.numbers, _cuts_below(cuts.values, rule)))
+
+    scores = {rule.output: score(index, rule) for index, rule in enumerate(profile.rules)}
+    cuts = materialize(_exact_cuts(df, profile), "cuts")
+    return lookup(df, cuts, [profile.group_by]).withColumns(scores).drop("_cuts")
+
+
+def _exact_cuts(df: DataFrame, profile: ScoreProfile) -> DataFrame:
+    """Per group, ``_cuts`` for each rule: the ``numbers`` of the labels given, and the greatest ``values`` of each."""
     contest = [profile.group_by, "_rule"]
     counts = _values(df, profile).groupBy(*contest, "_value").agg(F.count("*").alias("_ties"))
     ranked = with_running_sum(counts, contest, ["_value"], "_ties", "_up_to", "_n")
     label_count = F.lit([len(rule.labels) for rule in profile.rules])[F.col("_rule")]
     label_number = F.ceil(F.expr("(_up_to - _ties + 1) / _n") * label_count)
-    cuts = ranked.groupBy(*contest, label_number.alias("_number")).agg(F.max("_value").alias("_greatest"))
-
-    def cuts_of(index: int) -> Column:
-        listed = F.sort_array(
-            F.collect_list(F.when(F.col("_rule") == index, F.struct("_greatest", "_number")))
-        )
-        return F.struct(listed["_greatest"].alias("_greatest"), listed["_number"].alias("_number"))
+    cuts = ranked.groupBy(*contest, label_number.alias("_number")).agg(F.max("_value").alias("_value"))
 
-    def score(index: int, rule: ScoreRule) -> Column:
-        own = F.col("_cuts")[index]
-        return rule.label(F.get(own["_number"], _cuts_below(own["_greatest"], rule)))
+    def of_rule(index: int) -> Column:
+        listed = F.sort_array(F.collect_list(F.when(F.col("_rule") == index, F.struct("_number", "_value"))))
+        return F.struct(listed["_number"].alias("numbers"), listed["_value"].alias("values"))
 
-    per_group = cuts.groupBy(profile.group_by).agg(
-        F.array(*map(cuts_of, range(len(profile.rules)))).alias("_cuts")
-    )
-    scores = {rule.output: score(index, rule) for index, rule in enumerate(profile.rules)}
-    return lookup(df, materialize(per_group, "cuts"), [profile.group_by]).withColumns(scores).drop("_cuts")
+    per_rule = F.array(*map(of_rule, range(len(profile.rules))))
+    return cuts.groupBy(profile.group_by).agg(per_rule.alias("_cuts"))
 
 
 def approximate_rank_scores(df: DataFrame, profile: ScoreProfile, rank_error: float = 0.001) -> DataFrame:
@@ -166,10 +167,9 @@ def quantile_scores(df: DataFrame, profile: ScoreProfile, row_key: str) -> DataF
 
     contest = [profile.group_by, "_rule"]
     values = _values(df, profile, row_key)
+    group_sizes = values.groupBy(*contest).agg(F.count("*").alias("_size"))
     # N rows form fewer than sqrt(2N) different group sizes.
-    sizes = (
-        values.groupBy(*contest).agg(F.count("*").alias("_size")).groupBy("_rule", "_size").count().collect()
-    )
+    sizes = group_sizes.groupBy("_rule", "_size").count().collect()
     scores = {}
     for index, (rule, rank) in enumerate(zip(profile.rules, rank_names)):
         edges = rank_edges({size: groups for number, size, groups in sizes if number == index}, QUANTILE_BINS)
@@ -179,12 +179,8 @@ def quantile_scores(df: DataFrame, profile: ScoreProfile, row_key: str) -> DataF
         scores[rule.output] = F.when(F.isnotnull(rank), rule.label(sum(passed, F.lit(1))))
 
     placed = with_group_position(values, contest, ["_value", row_key], "_place", "_size")
-    ranks = placed.groupBy(row_key).agg(
-        *(
-            F.expr(f"max(if(_rule = {index}, _place + 1, NULL))").alias(rank)
-            for index, rank in enumerate(rank_names)
-        )
-    )
+    by_rule = (F.expr(f"max(if(_rule = {index}, _place + 1, NULL))") for index in range(len(rank_names)))
+    ranks = placed.groupBy(row_key).agg(*by_rule).toDF(row_key, *rank_names)
     return df.join(ranks, row_key, "left").withColumns(scores)
 
 

@@ -15,6 +15,12 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """``summary`` in a form whose true size the planner knows.
 

@@ -62,7 +62,7 @@ def payload_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "report_id",
         *(F.coalesce(text, F.lit("")).alias(name) for name, text in zip(paths, scalars)),
-        tags.alias("tags")
+        tags.alias("tags"),
     )
 
 

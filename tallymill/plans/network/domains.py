@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
 from tallymill.functions.text import strip
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, probe
 from tallymill.operators.keywords import find_keywords
 from tallymill.sources.lines import read_lines
 from tallymill.sources.scratch import materialize
@@ -16,7 +16,7 @@ _RULE = ["file_name", "pattern", "host"]
 
 
 def read_public_suffixes(spark: SparkSession, path: str) -> DataFrame:
-    """A text file of one public suffix per line; blank lines and ``//`` comments are skipped."""
+    """A text file in the format of the Public Suffix List: a suffix per line, and ``//`` before comments."""
     suffixes = spark.read.text(path).select(strip(F.col("value")).alias("suffix"))
     return suffixes.where("suffix <> '' AND NOT startswith(suffix, '//')")
 
@@ -53,10 +53,10 @@ def redundant_rules(rules: DataFrame, suffixes: DataFrame) -> DataFrame:
     distinct = rules.groupBy(*_RULE).agg(F.min("line_id").alias("line_id"))
     hosts = rules.select("file_name", "host").distinct()
     wanted = _suffix_containers(hosts, suffixes).unionByName(_keyword_containers(hosts, rules))
-    containers = distinct.select(*_RULE, F.struct("line_id", "pattern", "host").alias("container"))
-    found = lookup(
-        wanted, containers, {"file_name": "file_name", "pattern": "pattern", "text": "host"}, "inner"
+    containers = distinct.selectExpr(
+        "file_name", "pattern", "host AS text", "struct(line_id, pattern, host) AS container"
     )
+    found = probe(wanted, containers, ["file_name", "pattern", "text"])
 
     # The earliest container may be the rule itself, so the second earliest is kept as well.
     earliest = F.slice(F.sort_array(F.collect_set("container")), 1, 2).alias("earliest")
@@ -76,26 +76,29 @@ def redundant_rules(rules: DataFrame, suffixes: DataFrame) -> DataFrame:
 def _suffix_containers(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Each host's endings from its registered domain, one label longer than its public suffix, up to itself."""
     label_count = "array_size(split(host, '[.]'))"
-    endings = hosts.selectExpr("*", f"explode(sequence(1, {label_count})) AS labels")
-    endings = endings.withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+    ending = F.expr("substring_index(host, '.', -labels)")
+    endings = hosts.selectExpr("*", f"explode(sequence(1, {label_count})) AS labels").withColumn(
+        "suffix", ending
+    )
+    # "*.name" makes one more label public. "!name" makes one fewer public, and overrules all other entries.
+    entries = suffixes.toDF("entry").selectExpr(
+        "regexp_replace(entry, '^([*][.]|!)', '') AS suffix",
+        "CASE left(entry, 1) WHEN '*' THEN 1 WHEN '!' THEN -1 ELSE 0 END AS more",
+    )
+    public_labels = F.expr("coalesce(max(labels + more) FILTER (WHERE more < 0), max(labels + more))")
     return (
-        lookup(endings, suffixes.toDF("suffix"), ["suffix"], "left_semi")
+        probe(endings, entries, ["suffix"])
         .groupBy("file_name", "host")
-        .agg((F.max("labels") + 1).alias("registered"))
+        .agg((public_labels + 1).alias("registered"))
         .where("try_element_at(split(host, '[.]'), -registered) <> ''")
         .selectExpr("file_name", "host", f"explode(sequence(registered, {label_count})) AS labels")
-        .selectExpr(
-            "file_name", "host", "'DOMAIN-SUFFIX' AS pattern", "substring_index(host, '.', -labels) AS text"
-        )
+        .select("file_name", "host", F.lit("DOMAIN-SUFFIX").alias("pattern"), ending.alias("text"))
     )
 
 
 def _keyword_containers(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The keywords of any file that occur in each host. The empty one occurs in all."""
-    hits = find_keywords(
-        hosts.selectExpr("*", "host AS text"),
-        "text",
-        rules.where("pattern = 'DOMAIN-KEYWORD'").select("host"),
-    )
-    keywords = hits.select("file_name", "host", "keyword").union(hosts.selectExpr("*", "''"))
-    return keywords.selectExpr("file_name", "host", "'DOMAIN-KEYWORD' AS pattern", "keyword AS text")
+    keywords = rules.where("pattern = 'DOMAIN-KEYWORD'").select("host")
+    hits = find_keywords(hosts.selectExpr("*", "host AS text"), "text", keywords).drop("start_index")
+    occurring = hits.unionByName(hosts.withColumn("keyword", F.lit("")))
+    return occurring.selectExpr("file_name", "host", "'DOMAIN-KEYWORD' AS pattern", "keyword AS text")

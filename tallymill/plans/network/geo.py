@@ -1,13 +1,11 @@
-"""Geolocation: load tables of networks and locations, and find where addresses lie."""
+"""Geolocation: find the networks and countries that addresses and address ranges lie in."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.ip import address_bits, address_hex, prefix_masks
+from tallymill.functions.ip import address_bits
 from tallymill.operators.grouping import first_per_key
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, probe
 from tallymill.operators.prefixes import (
     PREFIX,
     containing_networks,
@@ -17,61 +15,7 @@ from tallymill.operators.prefixes import (
     with_network,
 )
 from tallymill.operators.ranges import cidr_cover, merge_ranges
-from tallymill.sources.catalog import TABLES
-from tallymill.sources.constraints import enforce_rules, with_rules
-from tallymill.sources.csv_files import read_csv
 from tallymill.sources.scratch import materialize
-from tallymill.sources.stored_table import StoredTable
-
-_LOCATIONS, _NETWORKS = TABLES["geo_locations"], TABLES["geo_networks"]
-
-
-def import_geo(
-    spark: SparkSession,
-    location_path: str,
-    network_paths: Sequence[str],
-    output: str,
-    *,
-    multiline: bool = False
-) -> DataFrame:
-    """Load CSV files with headers into the stored tables ``locations`` and ``networks`` under ``output``.
-
-    Returns every network row with its ``status``. Those that are not ``loaded`` go to the table
-    ``quarantine`` instead, as ``bad_record``, ``bad_network`` or ``unknown_location``. A location file with
-    missing or repeated ids is refused. ``multiline`` allows line breaks in the network files' fields.
-    """
-    locations = read_csv(spark, [location_path], _LOCATIONS.schema, header=True, multiline=True)
-    rules = with_rules(locations.schema, _LOCATIONS.required, _LOCATIONS.unique)
-    locations = StoredTable(spark, f"{output}/locations").replace(
-        locations, check=lambda rows: enforce_rules(rows, rules)
-    )
-
-    schema = f"{_NETWORKS.schema}, malformed_line string"
-    rows = with_network(read_csv(spark, network_paths, schema, header=True, multiline=multiline), "network")
-    rows = lookup(
-        rows, locations.selectExpr("geoname_id", "country_name", "true AS _located"), ["geoname_id"]
-    )
-    registered = locations.selectExpr("geoname_id", "true AS _registered")
-    rows = lookup(rows, registered, {"registered_country_geoname_id": "geoname_id"})
-    family, high, low = F.col("family"), F.col("high"), F.col("low")
-    high_host, low_host = map(F.bitwise_not, prefix_masks(F.col("prefix_length")))
-    status = F.expr("""
-        CASE WHEN malformed_line IS NOT NULL THEN 'bad_record'
-             WHEN is_anonymous_proxy IS NULL OR is_satellite_provider IS NULL THEN 'bad_record'
-             WHEN family IS NULL THEN 'bad_network'
-             WHEN geoname_id IS NOT NULL AND _located IS NULL THEN 'unknown_location'
-             WHEN registered_country_geoname_id IS NOT NULL AND _registered IS NULL THEN 'unknown_location'
-             ELSE 'loaded' END""")
-    checks = {
-        "status": status,
-        "first_hex": address_hex(family, high, low),
-        "last_hex": address_hex(family, high.bitwiseOR(high_host), low.bitwiseOR(low_host)),
-    }
-    rows = materialize(rows.withColumns(checks).drop("_located", "_registered", "high", "low"), "networks")
-    StoredTable(spark, f"{output}/quarantine").replace(rows.where("status <> 'loaded'"))
-    loaded = rows.where("status = 'loaded'").drop("status", "malformed_line", "country_name")
-    StoredTable(spark, f"{output}/networks").replace(loaded)
-    return rows
 
 
 def _valid_networks(networks: DataFrame) -> DataFrame:
@@ -108,12 +52,11 @@ def location_spread(rows: DataFrame, group: str, column: str, networks: DataFram
     """Per ``group``, its distinct valid addresses, all networks around any of them, and their locations."""
     prefixes = materialize(_valid_networks(networks).groupBy(*PREFIX, "geoname_id").count(), "networks")
     # Invalid addresses stay as one row of nulls, which keeps a group that has no others.
-    peers = materialize(
-        with_address(rows.select(group, column).distinct(), column).drop(column).distinct(), "peers"
-    )
+    spellings = rows.select(group, column).distinct()
+    peers = materialize(with_address(spellings, column).drop(column).distinct(), "peers")
     touched = enclosing_prefixes(peers, prefix_lengths(prefixes)).distinct()
     spreads = (
-        lookup(touched, prefixes, PREFIX, "inner")
+        probe(touched, prefixes, PREFIX)
         .groupBy(group)
         .agg(
             F.sum("count").alias("network_count"),
@@ -131,42 +74,34 @@ def country_coverage(ranges: DataFrame, networks: DataFrame, locations: DataFram
     Then every network inside the block moves its own size from its parent's country to its own. Those moves
     are summed per prefix beforehand, so a block meets one row per country, not one per network.
     """
-    known = _distinct_networks(networks.where("NOT contains(network, ':')"), locations).select(
-        *PREFIX, "country_code"
-    )
+    ipv4 = networks.where("NOT contains(network, ':')")
+    known = _distinct_networks(ipv4, locations).select(*PREFIX, "country_code")
+    as_prefix = ["4 AS family", "prefix_length", "shiftleft(first_ip, 32) AS high", "0L AS low"]
     cover = cidr_cover(merge_ranges(ranges, ["file_name"]))
-    blocks = cover.selectExpr(
-        "file_name", "4 AS family", "prefix_length", "shiftleft(first_ip, 32) AS high", "0L AS low"
-    )
-    blocks = materialize(blocks, "blocks")
-
-    # A network is placed just outside itself, so that it is not taken for its own parent or container.
-    placed = ["high AS start", "shiftleft(1L, 32 - prefix_length) AS size"]
-    inner = known.selectExpr(
-        "family", "prefix_length - 1 AS prefix_length", "high", "low", *placed, "country_code AS own"
-    )
-    moves = _with_outer_country(inner, known).selectExpr(
-        *PREFIX, "stack(2, own, size, country_code, -size) AS (country_code, addresses)"
-    )
-    moved = enclosing_prefixes(moves, prefix_lengths(blocks)).groupBy(*PREFIX, "country_code")
-    corrections = lookup(blocks, moved.agg(F.sum("addresses").alias("addresses")), PREFIX, "inner")
-    credits = _with_outer_country(blocks.selectExpr("*", *placed), known).withColumnRenamed(
-        "size", "addresses"
+    blocks = materialize(cover.selectExpr("file_name", *as_prefix), "blocks")
+
+    size = "shiftleft(1L, 32 - prefix_length)"
+    credits = _with_outer_country(blocks, known, strictly=False).withColumn("addresses", F.expr(size))
+    parents = _with_outer_country(known.withColumnRenamed("country_code", "own"), known, strictly=True)
+    move = f"stack(2, own, {size}, country_code, -{size}) AS (country_code, addresses)"
+    moves = enclosing_prefixes(parents.selectExpr(*PREFIX, move), prefix_lengths(blocks), strictly=True)
+    moved = materialize(
+        moves.groupBy(*PREFIX, "country_code").agg(F.sum("addresses").alias("addresses")), "moves"
     )
+    corrections = lookup(blocks, moved, PREFIX, "inner")
 
-    shares = ["file_name", "country_code", "addresses"]
-    totals = credits.select(*shares).union(corrections.select(*shares)).groupBy("file_name", "country_code")
+    totals = credits.unionByName(corrections).groupBy("file_name", "country_code")
     return totals.agg(F.sum("addresses").alias("address_count")).where("address_count > 0")
 
 
-def _with_outer_country(blocks: DataFrame, networks: DataFrame) -> DataFrame:
+def _with_outer_country(blocks: DataFrame, networks: DataFrame, *, strictly: bool) -> DataFrame:
     """Add the ``country_code`` of the most specific network around each of the distinct ``blocks``."""
-    packed = blocks.withColumn("_block", F.struct("*")).select(*PREFIX, "_block")
-    lengths = {4: sorted({0, *prefix_lengths(networks)[4]})}
-    # Every block has a cut of length 0, so the outer join keeps those that lie in no network.
-    around = lookup(enclosing_prefixes(packed, lengths), networks.withColumn("_found", F.lit(True)), PREFIX)
-    country = F.max_by("country_code", F.when(F.col("_found"), F.col("prefix_length")))
-    return around.groupBy("_block").agg(country.alias("country_code")).select("_block.*", "country_code")
+    packed = blocks.select(*PREFIX, F.struct("*").alias("block"))
+    around = containing_networks(packed, networks, strictly=strictly)
+    # A candidate without a length keeps the blocks that lie in no network.
+    candidates = around.unionByName(packed.select("block"), allowMissingColumns=True)
+    country = F.max_by("country_code", "prefix_length").alias("country_code")
+    return candidates.groupBy("block").agg(country).select("block.*", "country_code")
 
 
 def location_pairs(networks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -178,7 +113,6 @@ def location_pairs(networks: DataFrame, locations: DataFrame) -> DataFrame:
         F.min_by("is_anonymous_proxy", "network").alias("first_is_proxy"),
     )
     for key, name in roles.items():
-        pairs = lookup(
-            pairs, locations.selectExpr("geoname_id", f"country_name AS {name}"), {key: "geoname_id"}
-        )
+        names = locations.selectExpr("geoname_id", f"country_name AS {name}")
+        pairs = lookup(pairs, names, {key: "geoname_id"})
     return pairs.select(*roles, *roles.values(), "network_count", "first_network", "first_is_proxy")

@@ -37,12 +37,8 @@ def parse_ip_lines(lines: DataFrame) -> DataFrame:
     forms = [F.when(text.rlike(rf"^{IPV4}{rest}\z"), name) for name, rest in _FORMS.items()]
     dashed = F.translate(text, "/", "-")
     head, tail = F.substring_index(dashed, "-", 1), F.substring_index(dashed, "-", -1)
-    numbers = F.struct(
-        F.when(form.isNotNull(), ipv4_number(head)).alias("head"),
-        F.when(form == "full_range", ipv4_number(tail))
-        .when(form != "single", tail.cast("long"))
-        .alias("tail"),
-    )
+    tail_number = F.when(form == "full_range", ipv4_number(tail)).when(form != "single", tail.cast("long"))
+    numbers = F.struct(F.when(form.isNotNull(), ipv4_number(head)).alias("head"), tail_number.alias("tail"))
     span = """
         CASE form WHEN 'single' THEN array(_n.head, _n.head)
                   WHEN 'cidr' THEN array(_n.head & shiftleft(-1L, 32 - _n.tail),
@@ -78,23 +74,21 @@ def resolve_ip_lists(spark: SparkSession, paths: Sequence[str], output: str) ->
     """
     lines = read_lines(spark, paths, parse_ip_lines)
     merged = merge_ranges(lines.where("first_ip IS NOT NULL"), ["file_name"])
-    blocks = materialize(split_blocks(cidr_cover(merged), LARGEST_BLOCK), "blocks").withColumns(
-        {
-            "network": F.concat_ws("/", ipv4_text(F.col("first_ip")), "prefix_length"),
-            "address_count": F.expr("shiftleft(1L, 32 - prefix_length)"),
-        }
-    )
+    shown = {
+        "network": F.concat_ws("/", ipv4_text(F.col("first_ip")), "prefix_length"),
+        "address_count": F.expr("shiftleft(1L, 32 - prefix_length)"),
+    }
+    blocks = materialize(split_blocks(cidr_cover(merged), LARGEST_BLOCK), "blocks").withColumns(shown)
+
+    networks = blocks.withColumnRenamed("network", "line_text")
     errors = lines.where("form = 'error'").withColumnRenamed("error_text", "line_text")
     # A zero for every list gives a count to those without a single readable line.
-    sizes = blocks.select("file_name", "address_count").union(
-        lines.where("line_id = 1").selectExpr("file_name", "0")
-    )
+    zeros = lines.where("line_id = 1").selectExpr("file_name", "0 AS address_count")
+    sizes = blocks.select("file_name", "address_count").unionByName(zeros)
     counts = sizes.groupBy("file_name").agg(F.sum("address_count").alias("address_count"))
     run_together(
         spark,
-        lambda: write_lines(
-            blocks.withColumnRenamed("network", "line_text"), f"{output}/networks", order="first_ip"
-        ),
+        lambda: write_lines(networks, f"{output}/networks", order="first_ip"),
         lambda: write_lines(errors, f"{output}/errors"),
         lambda: StoredTable(spark, f"{output}/address_counts").replace(counts),
     )
@@ -106,13 +100,9 @@ def merge_ip_lists(lines: DataFrame) -> DataFrame:
     heads = listed_ranges(lines).groupBy("first_ip", "file_name")
     heads = heads.agg(F.max("last_ip").alias("last_ip"), F.count("*").alias("lines"))
     heads = materialize(heads.withColumn("all_lists", F.lit(True)), "ranges")
+    starts = merged_starts(heads, ["all_lists"]).select("first_ip", "merged_start")
     return (
-        lookup(
-            heads,
-            merged_starts(heads, ["all_lists"]).select("first_ip", "merged_start"),
-            ["first_ip"],
-            "inner",
-        )
+        lookup(heads, starts, ["first_ip"], "inner")
         .groupBy("merged_start")
         .agg(
             F.max("last_ip").alias("last_ip"),

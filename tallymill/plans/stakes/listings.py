@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import contains_all, words
 from tallymill.functions.times import local_text
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, probe
 from tallymill.operators.ordering import with_position
 from tallymill.operators.paging import DEFAULT_PAGE_SIZE, one_page, paginate
 from tallymill.operators.sequences import explode_sequence
@@ -25,7 +25,7 @@ def round_pages(
     stakes: DataFrame,
     registry: DataFrame,
     first_round: int = FIRST_PUBLISHED_ROUND,
-    size: int = DEFAULT_PAGE_SIZE
+    size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """The stakes from ``first_round`` on, each with its page and position in its round and the round's total."""
     _require_published(first_round)
@@ -110,5 +110,5 @@ def class_grid(stakes: DataFrame) -> DataFrame:
     classes = with_position(cells.select("class_field").dropna().distinct(), ["class_field"], "class_no")
     rounds = cells.select("round_no").dropna().distinct()
     slots = explode_sequence(rounds, F.lit(0), F.lit(classes.count() - 1), "class_no")
-    grid = lookup(slots, classes, ["class_no"], "inner").drop("class_no")
+    grid = probe(slots, classes, ["class_no"]).drop("class_no")
     return grid.join(cells, cell, "left").fillna(0, ["stake_count", "earning"])

@@ -38,7 +38,7 @@ def status_at(counts: DataFrame, ticks: int | range) -> DataFrame:
     spans = unfinished.groupBy(
         *GROUP,
         _next_tick("start_time", ticks).alias("from_tick"),
-        _next_tick("end_time", ticks).alias("to_tick")
+        _next_tick("end_time", ticks).alias("to_tick"),
     ).agg(F.sum("named").alias("named"), F.min("start_time").alias("started"))
     tick = F.col("tick")
     trial_hours = [start + hour for start in TRIAL_START_HOURS for hour in range(TRIAL_HOURS)]

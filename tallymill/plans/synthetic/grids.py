@@ -22,7 +22,7 @@ def extend_grid(
     time: str,
     now: datetime,
     step: str = "hour",
-    seed: int = 0
+    seed: int = 0,
 ) -> DataFrame:
     """Append a row for each series and UTC hour or day after its last one, up to and including ``now``.
 

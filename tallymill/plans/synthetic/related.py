@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.invented import Draws
 from tallymill.operators.changes import greatest_id
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import probe
 from tallymill.operators.ordering import with_position
 from tallymill.plans.synthetic.rows import Overrides, fill_columns, id_range
 from tallymill.sources.stored_table import StoredTable
@@ -29,7 +29,7 @@ def with_random_parents(children: DataFrame, parents: DataFrame, draws: Draws, c
     drawn = children.withColumn("_parent", F.explode(steps)).withColumn(
         "_parent", (F.col("_parent") + draws.integer(0, max(total, 1) - 1)) % max(total, 1)
     )
-    return lookup(drawn, numbered, ["_parent"], "inner").drop("_parent")
+    return probe(drawn, numbered, ["_parent"]).drop("_parent")
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes unless told otherwise, which hides hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where the smaller side's partitions turn out small, join by hashing instead of sorting the larger side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column operation slows the building of plans.

@@ -8,7 +8,8 @@ from tallymill.plans.network.domains import (
     read_public_suffixes,
     redundant_rules,
 )
-from tallymill.plans.network.geo import country_coverage, import_geo
+from tallymill.plans.network.geo import country_coverage
+from tallymill.plans.network.geo_loading import import_geo
 from tallymill.plans.network.ip_lists import resolve_ip_lists
 from tallymill.plans.network.selectors import filter_selectors
 from tallymill.sources.catalog import read_list_lines, read_table
@@ -82,6 +83,17 @@ def test_rule_files_are_reported_by_line_number(spark, tmp_path, suffixes):
     assert_same_rows(check_rule_lists(spark, [path], suffixes), expected)
 
 
+def test_wildcard_and_exception_suffixes(spark):
+    domains = ["shop.wild", "own.wild", "a.shop.wild"]
+    rules = [("DOMAIN-SUFFIX", domain) for domain in domains] + [
+        ("DOMAIN", f"x.{domain}") for domain in domains
+    ]
+    schema = "line_id int, file_name string, pattern string, host string"
+    table = literal_table(spark, [(number, "f", *rule) for number, rule in enumerate(rules)], schema)
+    found = redundant_rules(table, literal_table(spark, [["*.wild"], ["!own.wild"]], "suffix string"))
+    assert_same_rows(found.select("host"), [("x.own.wild",), ("x.a.shop.wild",)])
+
+
 def test_geo_import_loads_quarantines_and_replaces(spark, tmp_path, odd_dir):
     def write_csv(name: str, rows: list[dict]) -> str:
         with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:

@@ -1,10 +1,13 @@
 """Every query with an exact result against its SQL or its row-by-row version, on given, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tallymill.plans.index import all_queries, equivalent_sql
 from tests.brute_force import documents, entities, ledger, network, stakes, text
-from tests.support import Tables, assert_same_rows, run_sql
+from tests.support import SCATTERED, Tables, assert_same_rows, run_sql, session_settings
 
 QUERIES = all_queries()
 SQL = {name: sql for name, query in QUERIES.items() if (sql := equivalent_sql(query))}
@@ -14,23 +17,34 @@ BRUTE_FORCE = {
     for name in QUERIES
     if hasattr(module, name)
 }
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def runs(request, spark):
+    """A folder of tables and the outcome of each query on it. Several run at once, as each is mostly waiting."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
 
+    def run(name: str) -> pa.Table:
+        result = QUERIES[name](spark, folder)
+        rows = result.toArrow()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        return rows
 
-def assert_no_product(result) -> None:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    with session_settings(spark, SCATTERED if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in [*SQL, *BRUTE_FORCE]}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir)
-    assert result.columns == expected.column_names
+def test_query_matches_sql(runs, name):
+    folder, outcomes = runs
+    result, expected = outcomes[name].result(), run_sql(SQL[name], folder)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
-    assert_no_product(result)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_matches_brute_force(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, BRUTE_FORCE[name](Tables(data_dir)))
-    assert_no_product(result)
+def test_query_matches_brute_force(runs, name):
+    folder, outcomes = runs
+    assert_same_rows(outcomes[name].result(), BRUTE_FORCE[name](Tables(folder)))
