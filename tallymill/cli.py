@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.keywords import find_keywords
 from tallymill.operators.ordering import with_row_index
+from tallymill.operators.profiling import column_profile
 from tallymill.plans.entities import export, load
 from tallymill.plans.entities.indicators import IndicatorProfile, run_indicators
 from tallymill.plans.index import all_queries
@@ -20,12 +21,14 @@ from tallymill.plans.ledger import events
 from tallymill.plans.ledger.layouts import KNOWN_EVENTS, layouts_from_abi
 from tallymill.plans.ledger.owners import TokenContract
 from tallymill.plans.ledger.sync import Ledger
-from tallymill.plans.network import domains, geo_loading, ip_lists
+from tallymill.plans.network import domains, geo_loading, ip_lists, selectors
 from tallymill.plans.registry.cloning import clone_tables
 from tallymill.plans.stakes.status import stake_counts, status_at, status_messages
 from tallymill.plans.synthetic.rows import fill_employees
+from tallymill.plans.text.decoding import decoded
 from tallymill.session import build_session
 from tallymill.sources.catalog import read_table
+from tallymill.sources.lines import read_lines
 from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming.ledger import BalanceTracker, OwnerTracker, TransferIngest
 from tallymill.streaming.runner import read_arrivals
@@ -83,10 +86,18 @@ def compact(
     key: Sequence[str],
     output: str,
     rows: int | None = None,
+    megabytes: int | None = None,
     files: int | None = None,
 ) -> None:
-    """Rewrite a Parquet dataset as even files in key order, by target rows or number of files."""
-    export.compact(with_row_index(spark.read.parquet(table), key), output, target_rows=rows, file_count=files)
+    """Rewrite a Parquet dataset as even files in key order, by their rows, their size or their number."""
+    indexed = with_row_index(_dataset(spark, table), key)
+    export.compact(indexed, output, target_rows=rows, target_mb=megabytes, file_count=files)
+
+
+@command
+def profile_columns(spark: SparkSession, table: str, *, output: str | None = None) -> None:
+    """Count the missing and distinct values in every column of a Parquet dataset."""
+    _deliver(column_profile(_dataset(spark, table)), output)
 
 
 @command
@@ -101,7 +112,7 @@ def export_csv(
     decimals: int | None = None,
 ) -> None:
     """Export a Parquet dataset as CSV in key order."""
-    rows = spark.read.parquet(table)
+    rows = _dataset(spark, table)
     export.export_csv(rows, output, key, rows.columns, header=header, index=index, decimals=decimals)
 
 
@@ -140,13 +151,13 @@ def decode_logs(
         [layout for path in abis for layout in layouts_from_abi(_settings(path))] if abis else KNOWN_EVENTS
     )
     filters = {"contracts": contracts or None, "from_block": from_block, "to_block": to_block}
-    _deliver(events.decode_logs(spark.read.parquet(logs), known, event=event, **filters), output)
+    _deliver(events.decode_logs(_dataset(spark, logs), known, event=event, **filters), output)
 
 
 @command
 def status(spark: SparkSession, stakes: str, *, at: int | None = None, output: str | None = None) -> None:
     """Compute each chain's status message, now or at a time in epoch seconds."""
-    counts = stake_counts(spark.read.parquet(stakes))
+    counts = stake_counts(_dataset(spark, stakes))
     _deliver(status_messages(status_at(counts, int(time.time()) if at is None else at)), output)
 
 
@@ -175,7 +186,31 @@ def search(
     spark: SparkSession, table: str, *, keywords: str, column: str = "text", output: str | None = None
 ) -> None:
     """Find every occurrence of a text file's keywords in a column of a Parquet dataset."""
-    _deliver(find_keywords(spark.read.parquet(table), column, spark.read.text(keywords)), output)
+    _deliver(find_keywords(_dataset(spark, table), column, spark.read.text(keywords)), output)
+
+
+@command
+def decode_files(
+    spark: SparkSession, paths: Sequence[str], *, html: bool = False, output: str | None = None
+) -> None:
+    """Decode files of unknown encoding into text."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    _deliver(files.withColumn("reading", decoded("content", html)).select("path", "reading.*"), output)
+
+
+@command
+def filter_groups(
+    spark: SparkSession,
+    paths: Sequence[str],
+    *,
+    include: str = "",
+    exclude: str = "",
+    preferred: str = "",
+    output: str | None = None,
+) -> None:
+    """Filter and sort the members of the selector groups in files of JSON lines."""
+    groups = selectors.parse_selectors(read_lines(spark, paths))
+    _deliver(selectors.filter_selectors(groups, include, exclude, preferred), output)
 
 
 @command
@@ -216,6 +251,12 @@ def stream(
     job.start(read_arrivals(spark, inbox, table, files_per_batch), interval).awaitTermination()
 
 
+def _dataset(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table that another command has written, or plain Parquet files."""
+    table = StoredTable(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
 def _settings(path: str) -> dict | list:
     text = Path(path).read_text(encoding="utf-8")
     return json.loads(text) if path.endswith(".json") else tomllib.loads(text)

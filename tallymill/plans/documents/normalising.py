@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from decimal import ROUND_DOWN, Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
 from tallymill.functions.json_text import Number, parse, render, storable
@@ -42,11 +43,9 @@ def normalise_answers(answers: DataFrame, column: str, table: StoredTable) -> Da
     ``members`` as JSON Pointer ``path`` and text ``value``.
     """
     results = answers.withColumn("_result", map_values(_normalise, _RESULT, column))
-    fields = {column: "record", "is_json": "is_json", "members": "members"}
-    stored = table.replace(
-        results.withColumns({name: results["_result"][field] for name, field in fields.items()})
-        .drop("_result")
-    )
+    result = F.col("_result")
+    fields = {column: result.record, "is_json": result.is_json, "members": result.members}
+    stored = table.replace(results.withColumns(fields).drop("_result"))
     if broken := stored.where("NOT is_json").count():
         logger.warning("%d answers are not JSON; they are marked in %s", broken, table.path)
     return stored

@@ -54,9 +54,8 @@ def payload_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         "hp_now": ["stats", "hp", "now"],
         "first_earning": ["history", 0, "earning"],
     }
-    found = _payloads(spark, data_dir).withColumn(
-        "found", values_at("payload", {**paths, "tags": ["tags", ...]})
-    )
+    values = values_at("payload", {**paths, "tags": ["tags", ...]})
+    found = _payloads(spark, data_dir).withColumn("found", values)
     scalars = (_text_if(found.found[name], "string", "number", "boolean") for name in paths)
     tags = F.filter("found.tags", lambda tag: _text_if(tag, "string") != "").text
     return found.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import with_position, with_row_index
+from tallymill.operators.sizing import input_bytes
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.stored_table import StoredTable
 
@@ -22,18 +23,27 @@ def checked_row_index(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def compact(
-    indexed: DataFrame, path: str, *, target_rows: int | None = None, file_count: int | None = None
+    indexed: DataFrame,
+    path: str,
+    *,
+    target_rows: int | None = None,
+    target_mb: int | None = None,
+    file_count: int | None = None,
 ) -> DataFrame:
     """Store a table that has a ``row_index`` as uncompressed Parquet files of consecutive rows.
 
-    Give either the rows that a file should stay below or the number of files. Sizes differ by one row at
-    most. Returns the rows as read back, each with the ``file_no`` it was found in.
+    Give the rows or the megabytes of input that a file should stay below, or the number of files. The files
+    differ by one row at most. Returns the rows as read back, each with the ``file_no`` it was found in.
     """
-    given = [size for size in (target_rows, file_count) if size is not None]
+    given = [size for size in (target_rows, target_mb, file_count) if size is not None]
     if len(given) != 1 or given[0] < 1:
-        raise ValueError("give either target_rows or file_count, of at least 1")
+        raise ValueError("give one of target_rows, target_mb and file_count, of at least 1")
     rows = indexed.count()
-    files = _consecutive_parts(indexed, rows, file_count or rows // target_rows + 1)
+    if target_rows:
+        file_count = rows // target_rows + 1
+    elif target_mb:
+        file_count = input_bytes(indexed) // (target_mb * 2**20) + 1
+    files = _consecutive_parts(indexed, rows, file_count)
     stored = StoredTable(indexed.sparkSession, path).replace(files, options={"compression": "none"})
     return stored.withColumn(
         "file_no", F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int")

@@ -11,6 +11,7 @@ from tallymill.operators.sizing import measured
 from tallymill.plans.ledger.owners import CHAIN_ORDER, REPORT_ORDER, TOKEN_KEY
 from tallymill.plans.registry.cloning import clone_tables
 from tallymill.plans.registry.ships import rank_ships, ship_records
+from tallymill.session import run_together
 from tallymill.sources.catalog import read_table
 from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.stored_table import scratch_table
@@ -74,9 +75,8 @@ def token_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = """
         CASE WHEN NOT registered THEN array('except') WHEN has_null THEN array('no_match')
              ELSE array('no_match', 'not_in') END"""
-    return lookup(one_sided, measured(with_null), ["contract"]).selectExpr(
-        f"explode({forms}) AS form", *TOKEN_KEY
-    )
+    found = lookup(one_sided, measured(with_null), ["contract"])
+    return found.selectExpr(f"explode({forms}) AS form", *TOKEN_KEY)
 
 
 def token_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,8 @@ def token_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         "'report' AS origin", *TOKEN_KEY, "owner_of AS owner", "fetched_at"
     )
     manual = spark.sql("SELECT 'manual' AS origin, 111L AS token_id, 'fff' AS owner")
-    stacked = registry.unionByName(reports, allowMissingColumns=True).unionByName(
-        manual, allowMissingColumns=True
-    )
+    stacked = registry.unionByName(reports, allowMissingColumns=True)
+    stacked = stacked.unionByName(manual, allowMissingColumns=True)
     return stacked.withColumn("note", F.lit(None).cast("string"))
 
 
@@ -114,12 +113,15 @@ def token_owner_update(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = materialize(transfers.groupBy(*TOKEN_KEY).agg(receiver), "receivers")
 
     joined = update_from(registry, changes, TOKEN_KEY, matched="matched")
-    scratch_table(spark, "joined").replace(joined.drop("matched"))
     correlated = update_from(registry, changes, TOKEN_KEY, clear_unmatched=True)
-    correlated = scratch_table(spark, "correlated").replace(correlated)
-    return joined.selectExpr("registry_id", "matched", "owner_address AS owner_joined").join(
-        correlated.selectExpr("registry_id", "owner_address AS owner_correlated"), "registry_id"
+    _, stored = run_together(
+        spark,
+        lambda: scratch_table(spark, "joined").replace(joined.drop("matched")),
+        lambda: scratch_table(spark, "correlated").replace(correlated),
     )
+    cleared = stored.selectExpr("registry_id", "owner_address AS owner_correlated")
+    kept = joined.selectExpr("registry_id", "matched", "owner_address AS owner_joined")
+    return kept.join(cleared, "registry_id")
 
 
 def token_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.invented import Draws
+from tallymill.functions.invented import NOUNS, Draws
+from tallymill.functions.times import DAY, HOUR
 from tallymill.operators.changes import greatest_id
 from tallymill.operators.joins import lookup
 from tallymill.plans.ledger.events import ZERO_ADDRESS
 from tallymill.plans.ledger.metadata import SHIP_CONTRACT
 from tallymill.plans.registry.ships import ship_directory
-from tallymill.plans.stakes.status import CLASS_ORDER
+from tallymill.plans.stakes.status import CLASS_ORDER, TRIAL_HOURS, TRIAL_START_HOURS
 from tallymill.plans.synthetic.grids import extend_grid
 from tallymill.plans.synthetic.related import (
     ForeignKey,
@@ -62,9 +63,8 @@ def related_rows_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     stakes = read_table(spark, data_dir, "stakes").select("stake_id", "ship_id", "round_no")
     ships = ship_directory(read_table(spark, data_dir, "token_registry"))
     parents = lookup(stakes, ships.select("ship_id", "owner_address", "ship_name"), ["ship_id"], "inner")
-    warnings = with_random_parents(
-        id_range(spark, 4 * parents.count(), "warning_id"), parents, Draws(SEED, "warning_id")
-    )
+    ids = id_range(spark, 4 * parents.count(), "warning_id")
+    warnings = with_random_parents(ids, parents, Draws(SEED, "warning_id"))
     return scratch_table(spark, "warnings").replace(warnings)
 
 
@@ -91,30 +91,34 @@ def model_graph_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     registry = read_table(spark, data_dir, "token_registry")
     is_ship = f"contract = '{SHIP_CONTRACT}'"
+    id_shift = greatest_id(registry, "token_id") - greatest_id(registry, "registry_id")
     tokens = model(
         "token_registry",
         contract=SHIP_CONTRACT,
-        token_id=F.col("registry_id") - greatest_id(registry, "registry_id")
-        + greatest_id(registry, "token_id"),
+        token_id=F.col("registry_id") + id_shift,
         owner_address=lambda draws: hex_text(draws.integer(1, 1000), 40),
         ship_class=lambda draws: draws.choice(CLASS_ORDER),
         ship_name=Draws.city,
         status="idle",
     )
+    of_token = {"contract": "contract", "token_id": "token_id", "to_address": "owner_address"}
     transfers = model(
         "token_transfers",
-        ForeignKey(
-            tokens.name, {"contract": "contract", "token_id": "token_id", "to_address": "owner_address"}
-        ),
+        ForeignKey(tokens.name, of_token),
         transaction_hash=hex_text(F.col("transfer_id"), 64),
         event_name="Transfer",
         block_number=lambda draws: draws.integer(1, 5_000_000),
         from_address=ZERO_ADDRESS,
     )
+    round_no = Draws(SEED, "stake_id")["round"].integer(1, 240)
+    start = int(TODAY.timestamp()) + round_no * DAY + TRIAL_START_HOURS[0] * HOUR
     stakes = model(
         "stakes",
         ForeignKey(tokens.name, {"ship_id": "token_id", "class_field": "ship_class"}, where=is_ship),
-        round_no=lambda draws: draws.integer(1, 240),
+        round_no=round_no,
+        start_time=start,
+        end_time=start + TRIAL_HOURS * HOUR,
+        stake_name=lambda draws: draws.choice(NOUNS),
         chain_id=lambda draws: draws.integer(0, 1),
     )
     escorts = ManyToMany("stake_escorts", stakes.name, tokens.name, per_row=2, where=is_ship)

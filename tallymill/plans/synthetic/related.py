@@ -25,10 +25,10 @@ def with_random_parents(children: DataFrame, parents: DataFrame, draws: Draws, c
     numbered = with_position(parents, parents.columns[:1], "_parent")
     total = numbered.count()
     # Consecutive numbers from a random start are all different.
-    steps = F.expr(f"slice(sequence(0, {count}), 1, {min(count, total)})")
-    drawn = children.withColumn("_parent", F.explode(steps)).withColumn(
-        "_parent", (F.col("_parent") + draws.integer(0, max(total, 1) - 1)) % max(total, 1)
-    )
+    steps = F.expr(f"explode(slice(sequence(0, {count}), 1, {min(count, total)}))")
+    choices = max(total, 1)
+    number = (F.col("_parent") + draws.integer(0, choices - 1)) % choices
+    drawn = children.withColumn("_parent", steps).withColumn("_parent", number)
     return probe(drawn, numbered, ["_parent"]).drop("_parent")
 
 

@@ -54,21 +54,22 @@ def _field_pattern(field: StructField) -> str:
         return f"(?>{_TEXT})"
     number = _INTEGER if isinstance(field.dataType, IntegralType) else _DECIMAL
     value = "|".join([number, *sorted(NULL_WORDS, key=len, reverse=True)])
-    return f'(?>"(?:{value})"|{value})'
+    # Most fields are a few digits, so those are tried first.
+    return f'(?>[0-9]++(?=,)|"(?:{value})"|{value})'
 
 
 def _parse(lines: DataFrame, fields: StructType, header_mark: str, required: Collection[str]) -> DataFrame:
     # Spark's CSV parser pads short lines and takes "1f" or "Infinity" for numbers, so a pattern decides
-    # which lines are records. It knows a single word for null, so fields are split as text and cast after.
+    # which lines are records. In those, the parser leaves null any number field that it cannot read.
     line = F.col("line_text")
     well_formed = line.rlike(rf"^{','.join(map(_field_pattern, fields))}\z")
-    as_text = ", ".join(f"{quoted(name)} string" for name in fields.names)
-    split = lines.withColumn("_fields", F.from_csv(F.when(well_formed, line), as_text, DIALECT))
+    values = F.from_csv(F.when(well_formed, line), fields.toDDL(), {**DIALECT, "nullValue": "NA"})
 
-    def typed(field: StructField) -> str:
-        text = f"_fields.{quoted(field.name)}"
-        value = f"if({text} IN {NULL_WORDS}, NULL, {text})"
-        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+    def cleaned(field: StructField) -> str:
+        name = quoted(field.name)
+        if isinstance(field.dataType, NumericType):
+            return f"if(isnan(_fields.{name}), NULL, _fields.{name}) AS {name}"
+        return f"if(_fields.{name} IN {NULL_WORDS}, NULL, _fields.{name}) AS {name}"
 
     is_record = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in ["_fields", *required]))
     marks = {
@@ -76,7 +77,8 @@ def _parse(lines: DataFrame, fields: StructType, header_mark: str, required: Col
         "_has_mark": F.substring_index(line, ",", 1).isin(header_mark, f'"{header_mark}"'),
         "line_text": F.when(~is_record, line),
     }
-    return split.selectExpr("*", *map(typed, fields)).withColumns(marks).drop("_fields")
+    parsed = lines.withColumn("_fields", values).selectExpr("*", *map(cleaned, fields))
+    return parsed.withColumns(marks).drop("_fields")
 
 
 def read_csv(

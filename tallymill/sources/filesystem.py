@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +33,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file; fails if there already is one."""
-        self._fs.create(self._path, False).close()
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def create(self, text: str = "") -> None:
+        """Write a small new file; fails if there already is one."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""

@@ -1,5 +1,6 @@
 """Parquet tables that a job can rewrite while reading them, and that a failed write cannot damage."""
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 
@@ -12,6 +13,7 @@ from tallymill.sources.scratch import scratch_path
 
 _VERSION = re.compile(r"(\d{8})\.(full|append)")
 _COMMITTED = "_COMMITTED"
+_SCHEMA = "_SCHEMA"
 
 Check = Callable[[DataFrame], None]
 
@@ -85,6 +87,8 @@ class StoredTable:
 
     def _read_versions(self, versions: Sequence[str]) -> DataFrame:
         known = self._schemas.get(versions[0])
+        if not known and (saved := self._folder / f"{versions[0]}/{_SCHEMA}").exists():
+            known = StructType.fromJson(json.loads(saved.read_text()))
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(*(f"{self.path}/{version}" for version in versions))
 
@@ -100,11 +104,14 @@ class StoredTable:
         version = f"{last + 1:08d}.{kind}"
         with defaults(self.spark, WIDE_ROWS):
             rows.write.options(**options).parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
+        if partition_by:
+            # Folder names carry no types, and without rows there is no file to learn the columns from.
+            (self._folder / f"{version}/{_SCHEMA}").create(rows.schema.json())
         self._schemas[version] = rows.schema
         stored = self._read_versions([version])
         if check:
             check(stored)
-        (self._folder / f"{version}/{_COMMITTED}").touch()
+        (self._folder / f"{version}/{_COMMITTED}").create()
         return stored
 
 

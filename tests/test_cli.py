@@ -30,6 +30,7 @@ def test_list_describes_every_query(capsys):
         ("ledger {examples}/contracts.toml --data {data} --folder {tmp}", "positions", 2),
         ("status {data}/stakes.parquet --at 1708628400 --output {tmp}", "", 3),
         ("compact {data}/stakes.parquet --key stake_id --files 2 --output {tmp}", "", 260),
+        ("profile-columns {data}/token_registry.parquet --output {tmp}", "", 11),
         ("clone stakes --data {data} --output {tmp}", "stakescopy", 260),
         ("employees 12 --seed 3 --output {tmp}", "", 12),
     ],
@@ -55,6 +56,19 @@ def test_example_profile(spark, run, tmp_path):
     )
 
 
+def test_commands_over_files(spark, run, tmp_path):
+    (tmp_path / "page.html").write_bytes("港 &lt; 港".encode("gb18030"))
+    write_text(tmp_path / "words.txt", ["港", "<"])
+    run("decode-files {tmp}/page.html --html --output {tmp}/texts")
+    run("search {tmp}/texts --keywords {tmp}/words.txt --output {tmp}/hits")
+    hits = StoredTable(spark, tmp_path / "hits").read().select("keyword", "start_index")
+    assert_same_rows(hits, [("港", 0), ("<", 2), ("港", 4)])
+
+    write_text(tmp_path / "groups.jsonl", ['{"name": "g", "type": "Selector", "all": ["c", "b", "a"]}'])
+    run("filter-groups {tmp}/groups.jsonl --exclude b --output {tmp}/groups")
+    assert StoredTable(spark, tmp_path / "groups").read().first().members == ["a", "c"]
+
+
 def test_export_flags(run, tmp_path):
     run("export-csv {data}/customer.parquet --key c_custkey --index --output {tmp}/out")
     assert folder_lines(tmp_path / "out") == ["0,-10,,,,", "1,-7,,,,", "2,-4,,,,"]

@@ -148,6 +148,14 @@ def test_compaction_keeps_all_values_in_even_uncompressed_files(spark, tmp_path,
     assert {file.row_group(0).column(0).compression for file in files} == {"UNCOMPRESSED"}
 
 
+def test_compaction_by_size(spark, tmp_path):
+    table = spark.range(300_000).selectExpr("id AS row_index", "xxhash64(id) AS noise")
+    stored = StoredTable(spark, tmp_path / "in").replace(table)
+    megabytes = sum(file.stat().st_size for file in tmp_path.glob("in/*/part-*")) / 2**20
+    files = export.file_boundaries(export.compact(stored, tmp_path / "out", target_mb=1), "row_index")
+    assert files.count() == math.ceil(megabytes) > 2
+
+
 def test_export_with_header_and_without_index(scattered, tmp_path):
     table = scattered.range(3).selectExpr("-id AS key", "id / 4 AS x")
     export.export_csv(table, f"{tmp_path}/out", ["key"], ["x"], header=True, index=False, decimals=None)

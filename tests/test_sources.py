@@ -37,6 +37,14 @@ def test_table_starts_from_its_initial_rows(spark, tmp_path):
     assert ids(table) == [1, 5]
 
 
+@pytest.mark.parametrize("rows", [[(1, "007")], []])
+def test_partition_columns_keep_their_type(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path).replace(
+        literal_table(spark, rows, "id int, part string"), partition_by=["part"]
+    )
+    assert_same_rows(StoredTable(spark, tmp_path).read(), rows)
+
+
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append])
 def test_failed_write_leaves_the_table_intact(spark, tmp_path, write):
     table = StoredTable(spark, tmp_path)
