@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from tallymill.functions.columns import any_of, quoted, require_columns
-from tallymill.operators.sizing import input_bytes
+from tallymill.operators.sizing import for_sketching, input_bytes
 from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.literals import literal_table
 
@@ -96,7 +96,7 @@ def describe(df: DataFrame, accuracy: int = 2000) -> DataFrame:
             percentile_approx({value}, array(0.25, 0.5, 0.75), {accuracy}) AS quartiles)"""
 
     def summarised(fields: Mapping[int, StructField]) -> DataFrame:
-        return df.selectExpr(f"inline(array({', '.join(starmap(figures, fields.items()))}))")
+        return for_sketching(df).selectExpr(f"inline(array({', '.join(starmap(figures, fields.items()))}))")
 
     return _by_column_sets(df, summarised).select(
         F.get(F.lit(df.columns), "position").alias("column_name"),

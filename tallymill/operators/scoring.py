@@ -13,7 +13,7 @@ from tallymill.functions.columns import require_columns
 from tallymill.functions.numbers import nan_to_null
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_group_position, with_running_sum
-from tallymill.operators.sizing import measured
+from tallymill.operators.sizing import for_sketching, measured
 from tallymill.sources.scratch import materialize
 
 DEFAULT_LABELS = tuple(range(100, 1001, 100))
@@ -147,7 +147,8 @@ def approximate_rank_scores(df: DataFrame, profile: ScoreProfile, rank_error: fl
         rank = F.floor(passed * summary.n / labels) + 1
         return F.when(value.isNotNull(), rule.label(F.ceil(rank * labels / summary.n)))
 
-    sketches = df.groupBy(profile.group_by).agg(F.array(*map(sketch, profile.rules)).alias("_sketches"))
+    per_rule = F.array(*map(sketch, profile.rules)).alias("_sketches")
+    sketches = for_sketching(df).groupBy(profile.group_by).agg(per_rule)
     scores = {rule.output: score(index, rule) for index, rule in enumerate(profile.rules)}
     return lookup(df, measured(sketches), [profile.group_by]).withColumns(scores).drop("_sketches")
 

@@ -7,6 +7,7 @@ from tallymill.sources.scratch import materialize
 _SMALL_BYTES = 10 * 2**20
 _MIN_TASK_BYTES = 2**18
 _MAX_TASK_BYTES = 2**27
+_MAX_SKETCHES = 10_000
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -39,3 +40,8 @@ def spread(scan: DataFrame) -> DataFrame:
     if size < cores * _MAX_TASK_BYTES and max(len(scan.inputFiles()), 1) < tasks:
         return scan.repartition(tasks)
     return scan
+
+
+def for_sketching(scan: DataFrame) -> DataFrame:
+    """``scan`` in a bounded number of tasks, because one task has to merge a quantile sketch from each of them."""
+    return scan.coalesce(_MAX_SKETCHES)

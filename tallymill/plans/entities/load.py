@@ -43,9 +43,8 @@ def load_companies(
     records = lines.where(_IS_RECORD)
 
     # Exclusion and numbering work on a few columns; the wide records are moved once, to get their index.
-    marked = mark_exits(
-        records.select(*_LINE_KEY, "id1", "t1"), read_exit_lists(spark, exit_paths), "file_name"
-    )
+    exits = read_exit_lists(spark, exit_paths)
+    marked = mark_exits(records.select(*_LINE_KEY, "id1", "t1"), exits, "file_name")
     marks = materialize(marked.select(*_LINE_KEY, "kept"), "marks")
     index, *_ = run_together(
         spark,
@@ -70,9 +69,9 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
         F.expr("count_if(line_kind = 'rejected') AS rejected"),
         F.expr(f"max(t1) FILTER (WHERE {_IS_RECORD}) AS max_year"),
     )
-    judged = with_group_values(files, ["delivery"], {"accepted": F.min("has_header") == F.max("has_header")})
+    checked = with_group_values(files, ["delivery"], {"accepted": F.min("has_header") == F.max("has_header")})
     report = StoredTable(spark, f"{output}/file_report").replace(
-        judged.selectExpr(
+        checked.selectExpr(
             "file_name",
             "delivery",
             "has_header",
@@ -82,13 +81,10 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
             "if(accepted, max_year, NULL) AS max_year",
         )
     )
-    refused, example = (
-        report.where("NOT accepted").agg(F.count_distinct("delivery"), F.min("delivery")).first()
-    )
-    if refused:
-        logger.error(
-            "refused %d deliveries whose files disagree on having a header, such as %s", refused, example
-        )
+    refused = report.where("NOT accepted")
+    count, example = refused.agg(F.count_distinct("delivery"), F.min("delivery")).first()
+    if count:
+        logger.error("refused %d deliveries with mixed headers, such as %s", count, example)
 
     accepted = lookup(lines, report.where("accepted").select("file_name"), ["file_name"], "left_semi")
     records = accepted.where(_IS_RECORD).selectExpr("file_name", *COMPANY_FIELDS, "delivery")

@@ -78,21 +78,13 @@ def stakes_in_rounds_of(stakes: DataFrame, registry: DataFrame, owner: str, chai
 def owner_round_links(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     """A row per owner and round they entered, with the numbers of links that either end has."""
     owners = ship_directory(registry).selectExpr("ship_id", "lower(owner_address) AS owner_address")
-    links = materialize(
-        lookup(
-            stakes.where("round_no IS NOT NULL"),
-            owners.where("owner_address IS NOT NULL"),
-            ["ship_id"],
-            "inner",
-        )
-        .groupBy("owner_address", "round_no")
-        .agg(
-            F.count("*").alias("stake_count"),
-            F.sort_array(F.collect_set("ship_id")).alias("ship_ids"),
-            F.sum(F.col("total_earning").cast("decimal(38,4)")).alias("earning"),
-        ),
-        "links",
+    entries = lookup(stakes.where("round_no IS NOT NULL"), owners.dropna(), ["ship_id"], "inner")
+    links = entries.groupBy("owner_address", "round_no").agg(
+        F.count("*").alias("stake_count"),
+        F.sort_array(F.collect_set("ship_id")).alias("ship_ids"),
+        F.sum(F.col("total_earning").cast("decimal(38,4)")).alias("earning"),
     )
+    links = materialize(links, "links")
     per_owner = links.groupBy("owner_address").agg(F.count("*").alias("owner_round_count"))
     per_round = links.groupBy("round_no").agg(F.count("*").alias("round_owner_count"))
     return lookup(lookup(links, per_owner, ["owner_address"]), measured(per_round), ["round_no"])

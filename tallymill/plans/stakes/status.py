@@ -33,47 +33,49 @@ def status_at(counts: DataFrame, ticks: int | range) -> DataFrame:
     if not ticks or ticks.step < 1:
         raise ValueError("ticks must be a time or an ascending range of times")
 
-    # Periods that begin and end between the same ticks are merged before they are repeated for each tick.
-    unfinished = counts.where(f"end_time > {ticks[0]} OR start_time > {ticks[0]}")
-    spans = unfinished.groupBy(
-        *GROUP,
-        _next_tick("start_time", ticks).alias("from_tick"),
-        _next_tick("end_time", ticks).alias("to_tick"),
-    ).agg(F.sum("named").alias("named"), F.min("start_time").alias("started"))
-    tick = F.col("tick")
-    trial_hours = [start + hour for start in TRIAL_START_HOURS for hour in range(TRIAL_HOURS)]
-    in_trial = F.floor(F.pmod(tick, DAY) / HOUR).isin(trial_hours)
-    groups = (
-        spans.withColumn("tick", F.expr(f"explode(sequence({ticks[0]}L, {ticks[-1]}L, {ticks.step}L))"))
-        .where(
-            F.when(in_trial, F.expr("from_tick <= tick AND tick < to_tick"))
-            .otherwise(tick < F.col("from_tick"))
-        )
-        .groupBy(
-            "tick", "chain_id", "stake_name", F.when(in_trial, F.col("class_field")).alias("class_field")
-        )
-        .agg(F.sum("named").alias("total"), F.min("started").alias("started"))
-    )
-
     # These windows hold the entries of one message, not stakes.
     chain = Window.partitionBy("tick", "chain_id")
     class_number = F.nullif(F.array_position(F.lit(list(CLASS_ORDER)), F.col("class_field")), F.lit(0))
     in_order = chain.orderBy(*map(F.asc_nulls_last, [class_number, "stake_name", "class_field"]))
     everyone = F.sum("total").over(chain)
-    elapsed = tick.cast("double") - F.min("started").over(chain)
+    elapsed = F.col("tick").cast("double") - F.min("started").over(chain)
     quota = F.floor(F.least(everyone * (elapsed / TRIAL_HOURS / HOUR), everyone)) + 1
     left = quota - (F.sum("total").over(in_order) - F.col("total"))
-    return groups.select(
+    return _groups_per_tick(counts, ticks).select(
         "tick",
         *GROUP,
         F.when(F.col("chain_id") == 0, "97").otherwise("98").alias("chain_label"),
-        F.when(in_trial, "current").otherwise("next").alias("stage"),
+        F.when(_in_trial(), "current").otherwise("next").alias("stage"),
         "total",
-        F.when(in_trial, F.least("total", F.greatest(left, F.lit(0)))).otherwise(0).alias("active"),
+        F.when(_in_trial(), F.least("total", F.greatest(left, F.lit(0)))).otherwise(0).alias("active"),
         F.row_number().over(in_order).alias("position"),
     )
 
 
+def _in_trial() -> Column:
+    hours = [start + hour for start in TRIAL_START_HOURS for hour in range(TRIAL_HOURS)]
+    return F.floor(F.pmod("tick", DAY) / HOUR).isin(hours)
+
+
+def _groups_per_tick(counts: DataFrame, ticks: range) -> DataFrame:
+    """The ``total`` and earliest start of the stakes that run at each tick, or wait if it lies between trials."""
+    # Periods that begin and end between the same ticks are merged before they are repeated for each tick.
+    span = _next_tick("start_time", ticks).alias("from_tick"), _next_tick("end_time", ticks).alias("to_tick")
+    spans = (
+        counts.where(f"end_time > {ticks[0]} OR start_time > {ticks[0]}")
+        .groupBy(*GROUP, *span)
+        .agg(F.sum("named").alias("named"), F.min("start_time").alias("started"))
+    )
+    running, waiting = F.expr("from_tick <= tick AND tick < to_tick"), F.expr("tick < from_tick")
+    return (
+        spans.withColumn("tick", F.expr(f"explode(sequence({ticks[0]}L, {ticks[-1]}L, {ticks.step}L))"))
+        .where(F.when(_in_trial(), running).otherwise(waiting))
+        .withColumn("class_field", F.when(_in_trial(), F.col("class_field")))
+        .groupBy("tick", *GROUP)
+        .agg(F.sum("named").alias("total"), F.min("started").alias("started"))
+    )
+
+
 def _next_tick(time: str, ticks: range) -> Column:
     """The first tick at or after ``time``, or the one that would follow the last."""
     start, end, step = ticks[0], ticks[-1] + ticks.step, ticks.step

@@ -58,15 +58,15 @@ def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
     Bytes that are no text have the encoding ``binary`` and a null text.
     """
 
-    def judged(text: Column, candidate: Column) -> Column:
+    def rated(text: Column, candidate: Column) -> Column:
         # Control characters count three times. The Cyrillic encodings differ in which case is which, so
         # fewer capitals decide between equals.
         flaws = F.regexp_count(text, F.lit(f"(?![a-z ])(?:{'|'.join(_FLAWS)})")) + 2 * F.regexp_count(
             text, F.lit(_CONTROL)
         )
         capitals = F.regexp_count(text, F.lit(r"[\p{Lu}&&[^A-Z]]"))
-        verdict = F.struct(flaws.alias("flaws"), capitals, candidate.alias("candidate"), text.alias("text"))
-        return F.when(text.isNotNull(), verdict)
+        rating = F.struct(flaws.alias("flaws"), capitals, candidate.alias("candidate"), text.alias("text"))
+        return F.when(text.isNotNull(), rating)
 
     rate = F.expr("_best.flaws / greatest(length(_best.text), 1)")
     encoding = F.when(rate > MAX_FLAW_RATE, "binary").otherwise(
@@ -74,7 +74,7 @@ def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
     )
     return (
         df.withColumn("_readings", map_values(_readings, "array<string>", column))
-        .transform(with_computed, "_best", F.array_min(F.transform("_readings", judged)))
+        .transform(with_computed, "_best", F.array_min(F.transform("_readings", rated)))
         .withColumns(
             {
                 "encoding": encoding,

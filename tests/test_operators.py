@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
 from tallymill.operators.grouping import first_per_key, last_per_key, with_group_values
+from tallymill.operators.joins import probe
 from tallymill.operators.keywords import find_keywords
 from tallymill.operators.mapping import map_batches, map_rows
 from tallymill.operators.ordering import as_of_join, with_group_position, with_position, with_running_sum
 from tallymill.operators.paging import one_page
-from tallymill.operators.profiling import narrow_types
+from tallymill.operators.profiling import describe, narrow_types
 from tallymill.operators.ranges import cidr_cover, merge_ranges
 from tallymill.operators.relations import RelationList, RelationProfile, with_relation_values
 from tallymill.operators.scoring import (
@@ -217,6 +218,22 @@ def test_relation_functions_with_another_list_format(spark, function, expected):
     assert_same_rows(results, [(1, expected), (2, None), (3, None), (4, None), (5, None)])
 
 
+def test_quartiles_of_many_merged_sketches_stay_within_a_thousandth(spark):
+    size = 300_000
+    table = spark.range(0, size, 1, 40).selectExpr("id AS ascending", f"id * 7919 % {size} AS shuffled")
+    for row in describe(table).collect():
+        assert (row.p25, row.p50, row.p75) == pytest.approx(
+            (size / 4, size / 2, size * 3 / 4), abs=size / 1000
+        )
+
+
+def test_exploded_rows_are_never_broadcast(spark):
+    exploded = spark.range(1).selectExpr("explode(sequence(1L, 1000L)) AS id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert "SortMergeJoin" in final_plan(probe(exploded, spark.range(2_000_000), ["id"]))
+        assert "BuildRight" in final_plan(probe(exploded, spark.range(2000), ["id"]))
+
+
 def test_narrowing_casts_numbers_and_keeps_the_rest(spark):
     row = (126, 127, 2**31 - 1, 1.5, 1e39, " x ")
     narrowed, _ = narrow_types(
