@@ -124,6 +124,6 @@ def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     return target.where(~is_true(condition))
 
 
-def delete_keys(target: DataFrame, doomed: DataFrame) -> DataFrame:
-    """Remove the rows that agree with a row of ``doomed`` in all of its columns."""
-    return lookup(target, doomed.distinct(), doomed.columns, "left_anti")
+def delete_keys(target: DataFrame, doomed: DataFrame, salt_by: str | None = None) -> DataFrame:
+    """Remove the rows that agree with a row of ``doomed`` in all its columns. ``salt_by`` is as for `lookup`."""
+    return lookup(target, doomed.distinct(), doomed.columns, "left_anti", salt_by=salt_by)

@@ -45,21 +45,29 @@ def get_or_create(
     require_columns(target, [id_column, *columns])
     require_columns(requests, [request_id, *columns], absent=[id_column])
 
+    def with_match(asking: DataFrame, keys: Sequence[Key], name: str) -> DataFrame:
+        """Add the id that the first matching one of ``keys`` leads to."""
+        asking = asking.withColumn(name, F.lit(None).cast("long"))
+        for key in keys:
+            ids = target.groupBy(*key).agg(F.max(id_column).alias("_id"))
+            found = lookup(asking, ids, key, salt_by=request_id)
+            asking = found.withColumn(name, F.coalesce(name, "_id")).drop("_id")
+        return asking
+
     keyed = any_of(all_of(map(F.isnotnull, key)) for key in unique_keys)
-    matched = _with_match(requests, target, unique_keys, id_column, "_by_key")
-    matched = _with_match(matched, target, [fields] if fields else [], id_column, "_by_fields")
-    matched = materialize(matched.withColumn("_by_fields", F.when(~keyed, F.col("_by_fields"))), "requests")
+    by_key = with_match(requests.where(keyed), unique_keys, "_by_key")
+    by_fields = with_match(requests.where(~keyed), [fields] if fields else [], "_by_fields")
+    matched = materialize(by_key.unionByName(by_fields, allowMissingColumns=True), "requests")
 
     wanting = matched.where(keyed & F.isnull("_by_key")).select(*requests.columns)
     created = with_next_ids(_creators(wanting, unique_keys, request_id), target, id_column, [request_id])
 
     resolved = matched.withColumn("_new", F.lit(None))
+    creation = F.struct(F.col(id_column).alias("id"), F.col(request_id).alias("by")).alias("_row")
+    in_time = F.when(F.col("_row.by") <= F.col(request_id), F.col("_row"))
     for key in unique_keys:
-        rows = created.select(
-            *key, F.struct(F.col(id_column).alias("id"), F.col(request_id).alias("by")).alias("_row")
-        )
-        in_time = F.when(F.col("_row.by") <= F.col(request_id), F.col("_row"))
-        resolved = lookup(resolved, rows, key).withColumn("_new", F.coalesce("_new", in_time)).drop("_row")
+        found = lookup(resolved, created.select(*key, creation), key, salt_by=request_id)
+        resolved = found.withColumn("_new", F.coalesce("_new", in_time)).drop("_row")
     outcome = (
         F.when(F.isnotnull("_by_key"), "by_key")
         .when(F.col("_new.by") == F.col(request_id), "created")
@@ -72,17 +80,6 @@ def get_or_create(
     return Resolution(outcomes, created.to(target.schema.toNullable()))
 
 
-def _with_match(
-    requests: DataFrame, target: DataFrame, keys: Sequence[Key], id_column: str, name: str
-) -> DataFrame:
-    """Add the id that the first matching one of ``keys`` leads to."""
-    requests = requests.withColumn(name, F.lit(None).cast("long"))
-    for key in keys:
-        ids = target.groupBy(*key).agg(F.max(id_column).alias("_id"))
-        requests = lookup(requests, ids, key).withColumn(name, F.coalesce(name, "_id")).drop("_id")
-    return requests
-
-
 def _creators(wanting: DataFrame, unique_keys: Sequence[Key], request_id: str) -> DataFrame:
     """The requests that create a row: those that share no key with an earlier one that does.
 

@@ -6,40 +6,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
-from tallymill.operators.sizing import fits_broadcast
+from tallymill.operators.sizing import fits_broadcast, for_sketching
+
+Keys = Sequence[str] | Mapping[str, str]
+
+# A key is hot if it has a hundredth of the sampled rows, so no more than a hundred keys can be.
+_MOST_HOT_KEYS = 100
+_SAMPLE_FRACTION = 0.02
+_LEAST_SALTS = 256
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Sequence[str] | Mapping[str, str],
+    on: Keys,
     how: str = "left",
     *,
     nulls_match: bool = False,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Join ``table``, which has few rows per key, to ``rows``, where any key may be hot.
 
-    ``on`` lists shared key columns, or maps those of ``rows`` to those of ``table``. The result has the
-    columns of ``rows`` and then the other columns of ``table``.
+    ``on`` lists shared key columns, or maps those of ``rows`` to those of ``table``. ``how`` is left, inner,
+    left_semi or left_anti. The result has the columns of ``rows`` and then the other columns of ``table``.
+
+    Spark broadcasts a table that is small enough. Otherwise hot keys are split in two ways:
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A table that
-    was just aggregated by the join key does not, so a plain join to it leaves the hot key to one task.
-    Null-safe equality hashes differently from a grouping, which gives ``table`` a shuffle of its own.
-    Whether to broadcast instead is left to Spark, which goes by size.
+    - With ``salt_by``, a column that tells a key's rows apart, hot keys are found from a sample and salted.
+      That takes an extra pass over the keys, so it suits rows that come straight from files.
+    - Adaptive execution splits any partition that is still very large, but only if both sides come straight
+      from a shuffle, which a table just aggregated by the join key does not. The join therefore uses
+      null-safe equality, which hashes differently from a grouping and gives ``table`` a shuffle of its own.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    if salt_by and not fits_broadcast(table) and not fits_broadcast(rows):
+        rows, table = _salted(rows, table, pairs, salt_by)
+        pairs["_salt"] = "_salt"
+
     aliases = {name: f"_key{index}" for index, name in enumerate(pairs.values())}
     table = table.withColumnsRenamed(aliases)
     if not nulls_match:
         table = table.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases.values()))
     condition = " AND ".join(f"{quoted(left)} <=> {aliases[right]}" for left, right in pairs.items())
-    return rows.join(table, F.expr(condition), how).drop(*aliases.values())
+    return rows.join(table, F.expr(condition), how).drop("_salt", *aliases.values())
 
 
-def probe(expanded: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame:
+def probe(expanded: DataFrame, table: DataFrame, on: Keys, *, salt_by: str | None = None) -> DataFrame:
     """An inner `lookup` for rows that an explode has multiplied.
 
     The planner takes such rows to be as few as before and might broadcast them. Here only ``table`` can be
     broadcast, and only if it is within the session's limit.
     """
-    return lookup(expanded, table.hint("broadcast" if fits_broadcast(table) else "merge"), on, "inner")
+    hinted = table.hint("broadcast" if fits_broadcast(table) else "merge")
+    return lookup(expanded, hinted, on, "inner", salt_by=salt_by)
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, pairs: Mapping[str, str], salt_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of hot keys over many values of ``_salt``, and repeat their table rows for each value.
+
+    The sample only decides which keys are dealt out; whatever it finds, the join gives the same rows. Salts
+    are hashes and not random numbers, so a task that is redone sends each row where it went before.
+    """
+    row_hash = F.xxhash64(*pairs)
+    sample = for_sketching(rows.select(row_hash.alias("hash")).sample(_SAMPLE_FRACTION, seed=0))
+    most_frequent = f"approx_top_k(hash, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS})"
+    sampled, top = sample.selectExpr("count(*)", most_frequent).first()
+    hot = [key for key, count in top if count * _MOST_HOT_KEYS >= sampled]
+
+    salts = max(4 * rows.sparkSession.sparkContext.defaultParallelism, _LEAST_SALTS)
+    salt = F.when(row_hash.isin(hot), F.pmod(F.hash(salt_by), salts)).otherwise(0)
+    table_hash = F.xxhash64(
+        *(F.col(right).try_cast(rows.schema[left].dataType) for left, right in pairs.items())
+    )
+    every_salt = F.sequence(F.lit(0), F.when(table_hash.isin(hot), salts - 1).otherwise(0))
+    return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(every_salt))

@@ -43,5 +43,5 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def for_sketching(scan: DataFrame) -> DataFrame:
-    """``scan`` in a bounded number of tasks, because one task has to merge a quantile sketch from each of them."""
+    """``scan`` in a bounded number of tasks, because one task has to merge a sketch from each of them."""
     return scan.coalesce(_MAX_SKETCHES)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.grouping import with_group_values
 from tallymill.operators.joins import lookup
+from tallymill.operators.sizing import measured
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.literals import literal_table
 
@@ -28,21 +28,36 @@ def exit_year(exit_date: Column) -> Column:
     return F.greatest(year, F.lit(EARLIEST_YEAR))
 
 
-def mark_exits(companies: DataFrame, exits: DataFrame, file_column: str) -> DataFrame:
-    """Add the latest year of the row's file, the company's earliest exit, and whether the row is ``kept``."""
-    first_exits = exits.groupBy("id1").agg(F.min(exit_year(F.col("exit_date"))).alias("exit_year"))
-    dated = with_group_values(companies, [file_column], {"file_year": F.max("t1").cast("int")})
-    return lookup(dated, first_exits, ["id1"]).withColumn(
-        "kept", F.expr("(exit_year < file_year) IS NOT TRUE")
-    )
+def mark_exits(companies: DataFrame, exits: DataFrame, file_column: str, row_key: str) -> DataFrame:
+    """Add the latest year of the row's file, the company's earliest exit, and whether the row is ``kept``.
 
+    ``row_key`` tells a file's rows apart.
+    """
+    return _with_decision(companies, _file_years(companies, file_column), exits, salt_by=row_key)
 
-def mark_exits_and_repeats(companies: DataFrame, exits: DataFrame, file_column: str) -> DataFrame:
+
+def mark_exits_and_repeats(
+    companies: DataFrame, exits: DataFrame, file_column: str, row_key: str
+) -> DataFrame:
     """`mark_exits` plus the stricter ``kept_if_sole``, which also drops an id that repeats within a file."""
     key = [file_column, "id1"]
-    repeated = companies.groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    marked = lookup(mark_exits(companies, exits, file_column), repeated, key, nulls_match=True)
-    return marked.withColumn("kept_if_sole", F.expr("kept AND _copies IS NULL")).drop("_copies")
+    ids = companies.groupBy(*key).agg(F.count("*").alias("copies"))
+    decided = _with_decision(ids, _file_years(companies, file_column), exits)
+    marks = decided.withColumn("kept_if_sole", F.expr("kept AND copies = 1")).drop("copies")
+    return lookup(companies, marks, key, nulls_match=True, salt_by=row_key)
+
+
+def _file_years(companies: DataFrame, file_column: str) -> DataFrame:
+    return measured(companies.groupBy(file_column).agg(F.max("t1").cast("int").alias("file_year")))
+
+
+def _with_decision(
+    rows: DataFrame, file_years: DataFrame, exits: DataFrame, salt_by: str | None = None
+) -> DataFrame:
+    first_exits = exits.groupBy("id1").agg(F.min(exit_year(F.col("exit_date"))).alias("exit_year"))
+    dated = lookup(lookup(rows, first_exits, ["id1"], salt_by=salt_by), file_years, file_years.columns[:1])
+    kept = F.expr("(exit_year < file_year) IS NOT TRUE AS kept")
+    return dated.select(*rows.columns, "file_year", "exit_year", kept)
 
 
 def exclusion_report(marked: DataFrame, file_column: str) -> DataFrame:

@@ -44,7 +44,7 @@ def load_companies(
 
     # Exclusion and numbering work on a few columns; the wide records are moved once, to get their index.
     exits = read_exit_lists(spark, exit_paths)
-    marked = mark_exits(records.select(*_LINE_KEY, "id1", "t1"), exits, "file_name")
+    marked = mark_exits(records.select(*_LINE_KEY, "id1", "t1"), exits, "file_name", "line_id")
     marks = materialize(marked.select(*_LINE_KEY, "kept"), "marks")
     index, *_ = run_together(
         spark,

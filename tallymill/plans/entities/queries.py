@@ -106,9 +106,8 @@ def entity_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_exclusion_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the rows that the exit lists remove, under the plain rule and the one that also drops repeats."""
     companies = read_table(spark, data_dir, "entity_years").select("row_id", "source_file", "id1", "t1")
-    marked = exits.mark_exits_and_repeats(
-        companies, read_table(spark, data_dir, "entity_exits"), "source_file"
-    )
+    listed = read_table(spark, data_dir, "entity_exits")
+    marked = exits.mark_exits_and_repeats(companies, listed, "source_file", "row_id")
     marks = materialize(marked.drop("t1"), "marks")
     scratch_table(spark, "file_report").replace(exits.exclusion_report(marks, "source_file"))
     return marks
@@ -133,10 +132,9 @@ def entity_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_group_mean_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its industry's count and mean of m11 to every company row."""
-    companies = read_table(spark, data_dir, "entity_years").select(
-        "row_id", "ind", nan_to_null("m11").alias("m11")
-    )
-    return with_group_values(companies, ["ind"], {"group_count": F.count("m11"), "group_mean": F.avg("m11")})
+    companies = read_table(spark, data_dir, "entity_years").withColumn("m11", nan_to_null("m11"))
+    figures = {"group_count": F.count("m11"), "group_mean": F.avg("m11")}
+    return with_group_values(companies.select("row_id", "ind", "m11"), ["ind"], figures, salt_by="row_id")
 
 
 def entity_first_value_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +144,8 @@ def entity_first_value_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_m11": F.min_by(nan_to_null("m11"), "row_id"),
         "first_row": F.min("row_id"),
     }
-    merged = with_group_values(read_table(spark, data_dir, "entity_years"), ["id1"], baseline)
+    companies = read_table(spark, data_dir, "entity_years")
+    merged = with_group_values(companies, ["id1"], baseline, salt_by="row_id")
     return merged.selectExpr(
         "row_id", "id1", "t1", "first_t1", "first_m11", "row_id <=> first_row AS is_first"
     )

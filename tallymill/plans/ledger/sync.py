@@ -108,7 +108,8 @@ class Ledger:
 
         # Metadata is bulky, so only the reports of unseen tokens are sorted out and decoded.
         unseen = moved.join(stored, TOKEN_KEY, "left_anti")
-        uris = latest_reports(lookup(reports, unseen.select(*TOKEN_KEY), TOKEN_KEY, "left_semi"), "token_uri")
+        wanted = lookup(reports, unseen.select(*TOKEN_KEY), TOKEN_KEY, "left_semi", salt_by="report_id")
+        uris = latest_reports(wanted, "token_uri")
         last_id = greatest_id(stored, "registry_id")
         numbered = with_position(unseen, TOKEN_KEY, "registry_id", start=last_id + 1)
         added = numbered.join(with_traits(uris), TOKEN_KEY, "left")

@@ -61,8 +61,9 @@ def redundant_rules(rules: DataFrame, suffixes: DataFrame) -> DataFrame:
     # The earliest container may be the rule itself, so the second earliest is kept as well.
     earliest = F.slice(F.sort_array(F.collect_set("container")), 1, 2).alias("earliest")
     other = F.expr("get(filter(earliest, found -> found.pattern <> pattern OR found.host <> host), 0)")
+    per_host = found.groupBy("file_name", "host").agg(earliest)
     return (
-        lookup(rules, found.groupBy("file_name", "host").agg(earliest), ["file_name", "host"], "inner")
+        lookup(rules, per_host, ["file_name", "host"], "inner", salt_by="line_id")
         .transform(with_computed, "container", other)
         .where("container IS NOT NULL")
         .selectExpr(

@@ -29,11 +29,13 @@ def _distinct_networks(networks: DataFrame, locations: DataFrame) -> DataFrame:
     return materialize(lookup(distinct, countries, ["geoname_id"]), "networks")
 
 
-def with_country(rows: DataFrame, column: str, networks: DataFrame, locations: DataFrame) -> DataFrame:
+def with_country(
+    rows: DataFrame, column: str, networks: DataFrame, locations: DataFrame, row_key: str | None = None
+) -> DataFrame:
     """Add the most specific ``network`` around the address in ``column``, with its country.
 
     ``strict_network`` is the most specific one of more than one address. Each distinct address is looked up
-    once, however often it occurs.
+    once, however often it occurs. A ``row_key`` lets the rows of a very frequent address be salted.
     """
     addresses = with_address(rows.select(column).distinct(), column)
     is_wider = F.col("prefix_length") < address_bits(F.col("family"))
@@ -45,7 +47,7 @@ def with_country(rows: DataFrame, column: str, networks: DataFrame, locations: D
             F.max_by("network", F.when(is_wider, F.col("prefix_length"))).alias("strict_network"),
         )
     )
-    return lookup(rows, best.select(column, "best.*", "strict_network"), [column])
+    return lookup(rows, best.select(column, "best.*", "strict_network"), [column], salt_by=row_key)
 
 
 def location_spread(rows: DataFrame, group: str, column: str, networks: DataFrame) -> DataFrame:

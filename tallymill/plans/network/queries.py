@@ -33,7 +33,7 @@ def ip_list_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ip_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the country of every peer address through the most specific network that contains it."""
     fetches = read_table(spark, data_dir, "peer_fetches").select("fetch_id", "peer_ip")
-    return geo.with_country(fetches, "peer_ip", *_geo_tables(spark, data_dir))
+    return geo.with_country(fetches, "peer_ip", *_geo_tables(spark, data_dir), row_key="fetch_id")
 
 
 def ip_location_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ LOCAL_OFFSET = "+08:00"
 _LISTED = ["stake_id", "round_no", "ship_id", "start_time", "end_time"]
 
 
+def with_ships(stakes: DataFrame, ships: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows about ships to the stakes, of which a single ship may have a large share."""
+    return lookup(stakes, ships, ["ship_id"], how, salt_by="stake_id")
+
+
 def round_pages(
     stakes: DataFrame,
     registry: DataFrame,
@@ -50,7 +55,7 @@ def _require_published(round_no: int) -> None:
 def _for_display(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     names = ship_directory(registry).selectExpr("ship_id", "ship_name AS ship")
     times = {f"{end}_text": local_text(F.col(f"{end}_time"), LOCAL_OFFSET) for end in ("start", "end")}
-    return lookup(stakes, names, ["ship_id"]).withColumns(times).drop("ship_id", "start_time", "end_time")
+    return with_ships(stakes, names).withColumns(times).drop("ship_id", "start_time", "end_time")
 
 
 def search_stakes(stakes: DataFrame, registry: DataFrame, searches: Sequence[str]) -> DataFrame:
@@ -65,20 +70,21 @@ def search_stakes(stakes: DataFrame, registry: DataFrame, searches: Sequence[str
         .withColumn("search_text", F.explode(F.lit(list(dict.fromkeys(searches)))))
         .where(contains_all(F.col("words"), words(F.col("search_text"))))
     )
-    return lookup(stakes, found.select("ship_id", "search_text", "ship_name"), ["ship_id"], "inner")
+    return with_ships(stakes, measured(found.select("ship_id", "search_text", "ship_name")), "inner")
 
 
 def stakes_in_rounds_of(stakes: DataFrame, registry: DataFrame, owner: str, chain_id: int) -> DataFrame:
     """All stakes of the rounds that ``owner`` entered on that chain."""
     owned = ship_directory(registry).where(F.lower("owner_address") == owner.lower()).select("ship_id")
-    entered = lookup(stakes.where(F.col("chain_id") == chain_id), owned, ["ship_id"], "left_semi")
-    return lookup(stakes, measured(entered.select("round_no").distinct()), ["round_no"], "left_semi")
+    entered = with_ships(stakes.where(F.col("chain_id") == chain_id), measured(owned), "left_semi")
+    rounds = measured(entered.select("round_no").distinct())
+    return lookup(stakes, rounds, ["round_no"], "left_semi", salt_by="stake_id")
 
 
 def owner_round_links(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     """A row per owner and round they entered, with the numbers of links that either end has."""
     owners = ship_directory(registry).selectExpr("ship_id", "lower(owner_address) AS owner_address")
-    entries = lookup(stakes.where("round_no IS NOT NULL"), owners.dropna(), ["ship_id"], "inner")
+    entries = with_ships(stakes.where("round_no IS NOT NULL"), owners.dropna(), "inner")
     links = entries.groupBy("owner_address", "round_no").agg(
         F.count("*").alias("stake_count"),
         F.sort_array(F.collect_set("ship_id")).alias("ship_ids"),

@@ -94,7 +94,7 @@ def stakes_with_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     embedded = directory.selectExpr(
         "ship_id", "struct(ship_id AS token_id, ship_name, owner_address) AS ship"
     )
-    return lookup(read_table(spark, data_dir, "stakes"), embedded, ["ship_id"]).select(*_STAKE_ITEM, "ship")
+    return listings.with_ships(read_table(spark, data_dir, "stakes"), embedded).select(*_STAKE_ITEM, "ship")
 
 
 def round_class_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +132,5 @@ def stake_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, "stakes", read_table(spark, data_dir, "stakes"))
     retired = ships(read_table(spark, data_dir, "token_registry")).where("status = 'retired'")
     earning = delete_where(table.read(), F.col("total_earning") == 0)
-    remaining = table.replace(delete_keys(earning, retired.selectExpr("token_id AS ship_id")))
+    remaining = table.replace(delete_keys(earning, retired.selectExpr("token_id AS ship_id"), "stake_id"))
     return remaining.select("stake_id", "ship_id", "round_no", "total_earning")

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from tallymill.functions.invented import NOUNS, Draws
 from tallymill.functions.times import DAY, HOUR
 from tallymill.operators.changes import greatest_id
-from tallymill.operators.joins import lookup
 from tallymill.plans.ledger.events import ZERO_ADDRESS
 from tallymill.plans.ledger.metadata import SHIP_CONTRACT
 from tallymill.plans.registry.ships import ship_directory
+from tallymill.plans.stakes.listings import with_ships
 from tallymill.plans.stakes.status import CLASS_ORDER, TRIAL_HOURS, TRIAL_START_HOURS
 from tallymill.plans.synthetic.grids import extend_grid
 from tallymill.plans.synthetic.related import (
@@ -62,7 +62,7 @@ def related_rows_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent and store four warnings per stake, each about a random stake and inheriting from its ship."""
     stakes = read_table(spark, data_dir, "stakes").select("stake_id", "ship_id", "round_no")
     ships = ship_directory(read_table(spark, data_dir, "token_registry"))
-    parents = lookup(stakes, ships.select("ship_id", "owner_address", "ship_name"), ["ship_id"], "inner")
+    parents = with_ships(stakes, ships.select("ship_id", "owner_address", "ship_name"), "inner")
     ids = id_range(spark, 4 * parents.count(), "warning_id")
     warnings = with_random_parents(ids, parents, Draws(SEED, "warning_id"))
     return scratch_table(spark, "warnings").replace(warnings)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
 from tallymill.operators.grouping import first_per_key, last_per_key, with_group_values
-from tallymill.operators.joins import probe
+from tallymill.operators.joins import lookup, probe
 from tallymill.operators.keywords import find_keywords
 from tallymill.operators.mapping import map_batches, map_rows
 from tallymill.operators.ordering import as_of_join, with_group_position, with_position, with_running_sum
@@ -51,6 +51,17 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, hot_key):
         )
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_evens_out_hot_keys_and_changes_no_row(scattered, how):
+    key = "int(CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN 7 WHEN 2 THEN NULL ELSE id END) AS key"
+    rows = scattered.range(8000).selectExpr("id", key)
+    table = scattered.range(0, 8000, 3).selectExpr("id AS known", "-id AS value")
+    salted = lookup(rows, table, {"key": "known"}, how, salt_by="id")
+    assert_same_rows(salted, rows.join(table, rows.key == table.known, how).drop("known"))
+    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_one_row_per_key_keeps_that_rows_nulls(spark):
     table = literal_table(
         spark, [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 0, "z")], "k string, o int, v string"
