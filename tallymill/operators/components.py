@@ -3,9 +3,10 @@
 Each pass gives every node a leader from its own component and replaces the nodes by their leaders, until no
 edge is left. Leaders are chosen by a fresh random priority, which shrinks the graph by a constant factor per
 pass whatever its diameter (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-Each task first joins up the edges it happens to hold, which lets the last passes finish at once.
+Each task first joins up the chunk of edges that it holds, so the pass that is left with one chunk is the last.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,23 +26,23 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     A component is named after an arbitrary one of its nodes. A task holds ``chunk_edges`` edges at a time.
     """
     passes = []
-    edges = _simplified(edges)
-    while True:
-        stars = materialize(_local_stars(edges, len(passes), chunk_edges), "stars")
+    edges = materialize(_simplified(edges), "edges")
+    while (chunks := math.ceil(edges.count() / chunk_edges)) > 1:
+        stars = materialize(_local_stars(edges.coalesce(chunks), len(passes), chunk_edges), "stars")
         leaders = materialize(
             stars.groupBy("node").agg(F.min_by("hub", "priority").alias("component")), "leaders"
         )
         passes.append(leaders)
         spokes = stars.where("node <> hub")
-        spokes = lookup(spokes, leaders.withColumnRenamed("component", "a"), ["node"], "inner")
-        spokes = lookup(spokes, leaders.withColumnRenamed("component", "b"), {"hub": "node"}, "inner")
+        # A hub may have any number of spokes, whereas a node is a spoke once per chunk at most.
+        spokes = lookup(spokes, leaders.toDF("hub", "b"), ["hub"], "inner", salt_by="node")
+        spokes = lookup(spokes, leaders.toDF("node", "a"), ["node"], "inner")
         edges = materialize(_simplified(spokes), "edges")
-        if edges.isEmpty():
-            break
 
-    components = passes.pop()
+    stars = _local_stars(edges.coalesce(1), len(passes), chunk_edges)
+    components = materialize(stars.selectExpr("node", "hub AS component"), "components")
     for leaders in reversed(passes):
-        merged = lookup(leaders, components.withColumnRenamed("component", "merged"), {"component": "node"})
+        merged = lookup(leaders, components.toDF("component", "merged"), ["component"], salt_by="node")
         components = materialize(
             merged.selectExpr("node", "coalesce(merged, component) AS component"), "components"
         )
@@ -63,7 +64,7 @@ def _local_stars(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             numbers = pc.index_in(ends, nodes).to_numpy()
             node_priorities = np.empty(len(nodes), np.int64)
             node_priorities[numbers] = priorities
-            hubs = _least_connected(len(nodes), *np.split(numbers, 2))
+            hubs = least_connected(len(nodes), *np.split(numbers, 2))
             yield pa.record_batch({"node": nodes, "hub": nodes.take(hubs), "priority": node_priorities[hubs]})
 
     node_type = edges.schema["a"].dataType.simpleString()
@@ -73,7 +74,7 @@ def _local_stars(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     return drawn.mapInArrow(contract, f"node {node_type}, hub {node_type}, priority bigint")
 
 
-def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``count - 1``, the least node that the edges connect each of them to."""
     parent = np.arange(count)
     while len(left):

@@ -1,19 +1,20 @@
 """Joins whose hot keys are split between tasks."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
-from tallymill.operators.sizing import fits_broadcast, for_sketching
+from tallymill.operators.sizing import fits_broadcast, shuffle_partitions
 
 Keys = Sequence[str] | Mapping[str, str]
 
-# A key is hot if it has a hundredth of the sampled rows, so no more than a hundred keys can be.
-_MOST_HOT_KEYS = 100
 _SAMPLE_FRACTION = 0.02
-_LEAST_SALTS = 256
+_LEAST_SAMPLED_ROWS = 4
+_LEAST_SHARES = 100
 
 
 def lookup(
@@ -40,8 +41,9 @@ def lookup(
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     if salt_by and not fits_broadcast(table) and not fits_broadcast(rows):
-        rows, table = _salted(rows, table, pairs, salt_by)
-        pairs["_salt"] = "_salt"
+        if hot_keys := _hot_keys(rows, list(pairs)):
+            rows, table = _salted(rows, table, pairs, salt_by, hot_keys)
+            pairs["_salt"] = "_salt"
 
     aliases = {name: f"_key{index}" for index, name in enumerate(pairs.values())}
     table = table.withColumnsRenamed(aliases)
@@ -61,24 +63,37 @@ def probe(expanded: DataFrame, table: DataFrame, on: Keys, *, salt_by: str | Non
     return lookup(expanded, hinted, on, "inner", salt_by=salt_by)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys in a sample of ``rows``, listed under the number of salts that they need.
+
+    A key is hot if it fills a mean shuffle partition alone, so there are no more of them than partitions.
+    It gets at least four salts for each partition that it would fill.
+    """
+    shares = max(shuffle_partitions(rows.sparkSession), _LEAST_SHARES)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy("hash").count()
+    filled = counts.withColumn("filled", F.col("count") * shares / counts.select(F.sum("count")).scalar())
+    hot_keys = defaultdict(list)
+    for key in filled.where(f"filled >= 1 AND count >= {_LEAST_SAMPLED_ROWS}").collect():
+        hot_keys[4 ** (1 + math.ceil(math.log(key.filled, 4)))].append(key.hash)
+    return hot_keys
+
+
 def _salted(
-    rows: DataFrame, table: DataFrame, pairs: Mapping[str, str], salt_by: str
+    rows: DataFrame, table: DataFrame, pairs: Mapping[str, str], salt_by: str, hot_keys: Mapping[int, list[int]]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys over many values of ``_salt``, and repeat their table rows for each value.
 
-    The sample only decides which keys are dealt out; whatever it finds, the join gives the same rows. Salts
-    are hashes and not random numbers, so a task that is redone sends each row where it went before.
+    Whichever keys are taken to be hot, the join gives the same rows. Salts are hashes and not random
+    numbers, so a task that is redone sends each row where it went before.
     """
-    row_hash = F.xxhash64(*pairs)
-    sample = for_sketching(rows.select(row_hash.alias("hash")).sample(_SAMPLE_FRACTION, seed=0))
-    most_frequent = f"approx_top_k(hash, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS})"
-    sampled, top = sample.selectExpr("count(*)", most_frequent).first()
-    hot = [key for key, count in top if count * _MOST_HOT_KEYS >= sampled]
-
-    salts = max(4 * rows.sparkSession.sparkContext.defaultParallelism, _LEAST_SALTS)
-    salt = F.when(row_hash.isin(hot), F.pmod(F.hash(salt_by), salts)).otherwise(0)
-    table_hash = F.xxhash64(
-        *(F.col(right).try_cast(rows.schema[left].dataType) for left, right in pairs.items())
+    cases = (
+        f"WHEN _salt IN ({', '.join(f'{key}L' for key in keys)}) THEN {salts}" for salts, keys in hot_keys.items()
+    )
+    salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    table_keys = (F.col(right).try_cast(rows.schema[left].dataType) for left, right in pairs.items())
+    rows, table = rows.withColumn("_salt", F.xxhash64(*pairs)), table.withColumn("_salt", F.xxhash64(*table_keys))
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-    every_salt = F.sequence(F.lit(0), F.when(table_hash.isin(hot), salts - 1).otherwise(0))
-    return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(every_salt))

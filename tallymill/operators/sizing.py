@@ -1,6 +1,6 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.scratch import materialize
 
@@ -45,3 +45,9 @@ def spread(scan: DataFrame) -> DataFrame:
 def for_sketching(scan: DataFrame) -> DataFrame:
     """``scan`` in a bounded number of tasks, because one task has to merge a sketch from each of them."""
     return scan.coalesce(_MAX_SKETCHES)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session's shuffles are written."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

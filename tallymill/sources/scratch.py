@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.filesystem import Location
 
+# Nothing reads a job's shuffle files once its result is stored, so they need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -43,6 +46,6 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     tells the planner its true size.
     """
     path = scratch_path(df.sparkSession, label)
-    with defaults(df.sparkSession, WIDE_ROWS):
+    with defaults(df.sparkSession, WIDE_ROWS | _FREE_SHUFFLES):
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
