@@ -1,16 +1,18 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import threading
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Nothing is broadcast or merged into one partition, and the time zone is not UTC and has a half-hour offset.
 SCATTERED = {
@@ -131,3 +133,20 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_frames():
+    """Meanwhile, note every DataFrame that is written as Parquet, under the id of the thread that writes it."""
+    frames, write = defaultdict(list), DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames[threading.get_ident()].append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield frames
