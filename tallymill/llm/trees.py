@@ -54,20 +54,24 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf_rows: int = 1) -> Forest:
     """One tree with the splits of least Gini impurity. It predicts the share of label 1 in a row's leaf."""
     grower = _Grower(features, depth, min_leaf_rows, ridge=1e-9, shrinkage=1.0)
-    grower.add_tree(-labels.astype(float), np.ones(len(labels)))
+    grower.add_tree(-labels.astype(float), np.ones(len(labels)), np.arange(features.shape[1]))
     return grower.forest(bias=0.0)
 
 
 def fit_boosted_trees(
     features: np.ndarray, labels: np.ndarray, trees: int, depth: int, learning_rate: float, min_leaf_rows: int
 ) -> Forest:
-    """Newton boosting of the logistic loss. The forest predicts the log odds of label 1."""
+    """Newton boosting of the logistic loss. The forest predicts the log odds of label 1.
+
+    Each tree sees a random half of the features, so that with few labels no single one decides alone.
+    """
+    draw, width = np.random.default_rng(0), features.shape[1]
     grower = _Grower(features, depth, min_leaf_rows, ridge=1.0, shrinkage=learning_rate)
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     log_odds = np.full(len(labels), bias)
     for _ in range(trees):
         chance = sigmoid(log_odds)
-        log_odds += grower.add_tree(chance - labels, chance * (1 - chance))
+        log_odds += grower.add_tree(chance - labels, chance * (1 - chance), draw.permutation(width)[width // 2 :])
     return grower.forest(bias)
 
 
@@ -76,44 +80,44 @@ class _Grower:
 
     def __init__(self, features: np.ndarray, depth: int, min_leaf_rows: int, ridge: float, shrinkage: float):
         self.depth, self.min_leaf_rows, self.ridge, self.shrinkage = depth, min_leaf_rows, ridge, shrinkage
-        self.edges = [_bin_edges(column) for column in features.T]
-        self.bins = np.column_stack([np.searchsorted(*pair) for pair in zip(self.edges, features.T)])
+        self.features = features
+        self.bins = np.column_stack([np.searchsorted(_bin_edges(column), column) for column in features.T])
         self.nodes: list[tuple[int, float, int, float] | None] = []
         self.roots: list[int] = []
 
-    def add_tree(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Grow a tree and return its value for every training row."""
-        values = np.zeros(len(gradients))
+    def add_tree(self, gradients: np.ndarray, hessians: np.ndarray, usable: np.ndarray) -> np.ndarray:
+        """Grow a tree on the ``usable`` features and return its value for every training row."""
+        bins, values = self.bins[:, usable], np.zeros(len(gradients))
         self.roots.append(len(self.nodes))
         self.nodes.append(None)
         pending = [(self.roots[-1], np.arange(len(gradients)), 0)]
         while pending:
             node, rows, level = pending.pop()
-            split = self._best_split(rows, gradients, hessians) if level < self.depth else None
+            split = self._best_split(bins[rows], gradients[rows], hessians[rows]) if level < self.depth else None
             if split is None:
                 value = -self.shrinkage * gradients[rows].sum() / (hessians[rows].sum() + self.ridge)
                 self.nodes[node], values[rows] = (0, np.inf, node, value), value
                 continue
-            feature, last_bin = split
+            column, last_bin = split
+            goes_left, tested = bins[rows, column] <= last_bin, self.features[rows, usable[column]]
             left = len(self.nodes)
-            self.nodes[node] = (feature, self.edges[feature][last_bin], left, 0.0)
+            self.nodes[node] = (usable[column], (tested[goes_left].max() + tested[~goes_left].min()) / 2, left, 0.0)
             self.nodes += [None, None]
-            goes_left = self.bins[rows, feature] <= last_bin
             pending += [(left, rows[goes_left], level + 1), (left + 1, rows[~goes_left], level + 1)]
         return values
 
     def forest(self, bias: float) -> Forest:
         return Forest(*map(np.array, zip(*self.nodes)), np.array(self.roots), self.depth, bias)
 
-    def _best_split(self, rows: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> tuple[int, int] | None:
-        width = len(self.edges)
-        cells = (self.bins[rows] + BINS * np.arange(width)).ravel()
+    def _best_split(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> tuple[int, int] | None:
+        width = bins.shape[1]
+        cells = (bins + BINS * np.arange(width)).ravel()
 
         def both_sides(weights: np.ndarray | None) -> np.ndarray:
             left = np.bincount(cells, weights, width * BINS).reshape(width, BINS).cumsum(axis=1)
             return np.stack([left, left[:, -1:] - left])
 
-        gradient, hessian = (both_sides(values[rows].repeat(width)) for values in (gradients, hessians))
+        gradient, hessian = (both_sides(values.repeat(width)) for values in (gradients, hessians))
         fit = (gradient**2 / (hessian + self.ridge)).sum(axis=0)
         gain = np.where(both_sides(None).min(axis=0) >= self.min_leaf_rows, fit - fit[:, -1:], 0.0)
         return divmod(int(gain.argmax()), BINS) if gain.max() > _LEAST_GAIN else None
