@@ -151,6 +151,6 @@ def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Elemen
     inherited = parent.furniture - {"form"} if mark else parent.furniture
     if "main" in (tag, values.get("role")):
         inherited = frozenset()
-    container = number if tag in _CONTAINERS else parent.container
+    container = number if own or tag in _CONTAINERS else parent.container
     kind = _TAG_KINDS.get(tag, 0)
     return _Element(tag, kind, parent.link, inherited | own, max(mark, parent.article_mark), container)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.literals import literal_table
 
-_TAGS = {"article": "article", "main": "main", "menu": "nav", "sidebar": "aside", "footer": "footer"}
+_TAGS = {"article": "article", "main": "main", "menu": "nav", "sidebar": "aside", "masthead": "header"}
 
 
 def example_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
@@ -30,13 +30,12 @@ class _PageWriter:
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        top = self.maybe(self.notice("cookie-notice")) + self.part("menu", self.links()) + self.maybe(self.advert())
-        column = self.article() + self.maybe(self.part("related", self.links())) + self.maybe(self.comments())
+        top = self.box("cookie-notice", "p") + self.box("masthead", "h1", "p") + self.part("menu", self.links())
+        column = self.box("ad", "span") + self.article() + self.box("related", "h2", "ul") + self.comments()
         if self.draw.random() < 0.5:
             column = self.part("main", column)
-        sidebar = self.part("sidebar", f"<h3>{self.filler(1, 3)}</h3>{self.links()}")
-        footer = self.part("footer", self.maybe(self.links()) + self.filler(3, 20))
-        return f"<html><body>{top}{column}{self.maybe(sidebar)}{self.maybe(self.notice('newsletter'))}{footer}"
+        bottom = self.box("sidebar", "h2", "p", "ul", "li") + self.box("newsletter", "h2", "p", "label")
+        return f"<html><body>{top}{column}{bottom}{self.box('footer', 'ul', 'p', 'span', chance=0.9)}</body></html>"
 
     def article(self) -> str:
         # Only markup can tell an article of a few words from its surroundings.
@@ -48,7 +47,7 @@ class _PageWriter:
             if kind == "list":
                 parts.append(f"<ul>{''.join(self.block('li', 1, 15) for _ in range(3))}</ul>")
             elif kind == "advert":
-                parts.append(self.part("ad", self.filler(2, 25)))
+                parts.append(self.box("ad", "h2", "p", "span", chance=1, named=1))
             else:
                 shapes = {"long": ("p", 15, 200), "short": ("p", 1, 14), "heading": ("h2", 1, 8)}
                 parts.append(self.block(*shapes.get(kind, ("blockquote", 4, 50))))
@@ -65,15 +64,18 @@ class _PageWriter:
         return f"<{tag}><a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
     def comments(self) -> str:
-        authors = (f"<div><a href='/'>{self.filler(1, 2)}</a></div>" for _ in range(self.draw.randint(1, 3)))
-        comments = (self.part("comment", f"{author}<p>{self.filler(2, 60)}</p>") for author in authors)
-        return self.part("comments", "".join(comments))
+        """Where markup names them, comments may be longer than the article."""
+        authors = (f"<div><a href='/'>{self.filler(1, 2)}</a></div>" for _ in range(self.draw.randrange(3)))
+        texts = (f"{author}<p>{self.filler(2, 300 if self.naming else 90)}</p>" for author in authors)
+        return self.part("comments", "".join(self.part("comment", text) for text in texts))
 
-    def advert(self) -> str:
-        return self.part("ad", self.filler(1, 30), named=0.7)
+    def box(self, name: str, *tags: str, chance: float = 0.6, named: float = 0.85) -> str:
+        """Perhaps a part that is not the article, with some of these elements. Not every site names them all."""
 
-    def notice(self, name: str) -> str:
-        return self.part(name, f"<p>{self.filler(5, 45)}</p>", named=0.7)
+        def element(tag: str) -> str:
+            return self.links() if tag == "ul" else f"<{tag}>{self.filler(1, 6 if tag[0] in 'hl' else 50)}</{tag}>"
+
+        return self.maybe(self.part(name, "".join(self.maybe(element(tag), 0.7) for tag in tags), named), chance)
 
     def links(self) -> str:
         items = (f"<li><a href='/'>{self.filler(1, 5)}</a></li>" for _ in range(self.draw.randint(2, 5)))
@@ -86,7 +88,7 @@ class _PageWriter:
             return f"<{_TAGS[name]}>{inside}</{_TAGS[name]}>"
         return f"<div class='{name}'>{inside}</div>"
 
-    def maybe(self, markup: str, chance: float = 0.5) -> str:
+    def maybe(self, markup: str, chance: float) -> str:
         return markup if self.draw.random() < chance else ""
 
     def filler(self, least: int, most: int) -> str:
