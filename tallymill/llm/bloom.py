@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import all_of, is_true
+from tallymill.operators.joins import lookup
+from tallymill.operators.sizing import fits_broadcast
 from tallymill.sources.scratch import materialize
 
 _WORDS = [f"_word{index}" for index in range(8)]
@@ -54,6 +56,20 @@ class BlockedBloomFilter:
         return rows.join(F.broadcast(self.blocks), _block(column, self.n_blocks) == F.col("_block"), "left")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with no row of ``keys`` in its columns, where nulls match.
+
+    If there are too many keys to broadcast, only the rows that a filter of their first column cannot clear
+    are shuffled. The rest go straight from the scan to the result.
+    """
+    if fits_broadcast(keys):
+        return lookup(rows, keys, keys.columns, "left_anti", nulls_match=True)
+    first = keys.columns[0]
+    bloom = BlockedBloomFilter.of(keys, first)
+    checked = lookup(bloom.possible_hits(rows, first), keys, keys.columns, "left_anti", nulls_match=True)
+    return bloom.sure_misses(rows, first).unionByName(checked)
+
+
 def _block(column: str, n_blocks: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned(F.xxhash64(column), 32) * n_blocks, 32)
 

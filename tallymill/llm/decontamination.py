@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
-from tallymill.llm.bloom import BlockedBloomFilter
+from tallymill.llm.bloom import BlockedBloomFilter, without_keys
 from tallymill.llm.rows import packed, text_or_empty, text_variant, unpacked
 from tallymill.operators.joins import lookup, probe
 from tallymill.sources.scratch import materialize
@@ -63,7 +63,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows of ``docs``, unchanged, in which `find_contamination` finds no window."""
     contaminated = _hits(docs, benchmark, window_words).select(*_DOCUMENT)
     rows = packed(docs, doc_id=F.col("doc_id"), variant=text_variant())
-    return unpacked(lookup(rows, contaminated, _DOCUMENT, "left_anti", nulls_match=True))
+    return unpacked(without_keys(rows, contaminated))
 
 
 def _words() -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
+from tallymill.llm.bloom import without_keys
 from tallymill.llm.minhash import SKETCH_TYPE, MinHash
 from tallymill.llm.rows import packed, text_or_empty, text_variant, unpacked
 from tallymill.llm.set_links import spanning_links
@@ -77,7 +78,7 @@ def drop_near_duplicates(
     ids = find_near_duplicates(docs, minhash, task_members).groupBy("doc_id", "kept").count()
     affected = materialize(ids.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"), "affected")
     rows = packed(docs, doc_id=F.col("doc_id"), text=text_or_empty())
-    kept = lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti").select("row")
+    kept = without_keys(rows, affected.select("doc_id")).select("row")
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
         repeats = lookup(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id")
