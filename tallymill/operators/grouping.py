@@ -29,7 +29,7 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick:
 
 
 def with_group_values(
-    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], *, salt_by: str | None = None
+    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], *, salt_by: Column | str | None = None
 ) -> DataFrame:
     """Attach its group's ``aggregates`` to every row; null keys get nulls. ``salt_by`` is as for `lookup`."""
     groups = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))

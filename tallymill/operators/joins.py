@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
@@ -24,7 +24,7 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
-    salt_by: str | None = None,
+    salt_by: Column | str | None = None,
 ) -> DataFrame:
     """Join ``table``, which has few rows per key, to ``rows``, where any key may be hot.
 
@@ -40,7 +40,7 @@ def lookup(
       null-safe equality, which hashes differently from a grouping and gives ``table`` a shuffle of its own.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    if salt_by and not fits_broadcast(table) and not fits_broadcast(rows):
+    if salt_by is not None and not fits_broadcast(table) and not fits_broadcast(rows):
         if hot_keys := _hot_keys(rows, list(pairs)):
             rows, table = _salted(rows, table, pairs, salt_by, hot_keys)
             pairs["_salt"] = "_salt"
@@ -53,7 +53,7 @@ def lookup(
     return rows.join(table, F.expr(condition), how).drop("_salt", *aliases.values())
 
 
-def probe(expanded: DataFrame, table: DataFrame, on: Keys, *, salt_by: str | None = None) -> DataFrame:
+def probe(expanded: DataFrame, table: DataFrame, on: Keys, *, salt_by: Column | str | None = None) -> DataFrame:
     """An inner `lookup` for rows that an explode has multiplied.
 
     The planner takes such rows to be as few as before and might broadcast them. Here only ``table`` can be
@@ -63,6 +63,11 @@ def probe(expanded: DataFrame, table: DataFrame, on: Keys, *, salt_by: str | Non
     return lookup(expanded, hinted, on, "inner", salt_by=salt_by)
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """A ``salt_by`` for rows without a known key: all their columns that can be hashed."""
+    return F.struct(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """The hashes of the hot keys in a sample of ``rows``, listed under the number of salts that they need.
 
@@ -80,7 +85,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, pairs: Mapping[str, str], salt_by: str, hot_keys: Mapping[int, list[int]]
+    rows: DataFrame, table: DataFrame, pairs: Mapping[str, str], salt_by: Column | str, hot_keys: Mapping[int, list]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys over many values of ``_salt``, and repeat their table rows for each value.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, whole_row
 from tallymill.operators.sizing import measured
 from tallymill.sources.scratch import materialize
 
@@ -98,7 +98,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, at: str, since: str) -> Data
     local = blocks.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far)).where("_asked")
     carried = lookup(local, _entries_before(blocks), ["_block"])
     answers = carried.selectExpr("_time", "coalesce(_entry, _carry) AS _entry")
-    return lookup(rows, answers, {at: "_time"}).select(*rows.columns, "_entry.*")
+    answered = lookup(rows, answers, {at: "_time"}, salt_by=whole_row(rows))
+    return answered.select(*rows.columns, "_entry.*")
 
 
 def _entries_before(blocks: DataFrame) -> DataFrame:

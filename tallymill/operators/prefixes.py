@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
 from tallymill.functions.ip import address_bits, parse_address, prefix_masks
-from tallymill.operators.joins import probe
+from tallymill.operators.joins import probe, whole_row
 
 # The columns that identify a network. A single address is a network of the full length.
 PREFIX = ["family", "prefix_length", "high", "low"]
@@ -61,4 +61,5 @@ def containing_networks(df: DataFrame, networks: DataFrame, *, strictly: bool =
 
     The `PREFIX` of a pair is the network's.
     """
-    return probe(enclosing_prefixes(df, prefix_lengths(networks), strictly=strictly), networks, PREFIX)
+    cuts = enclosing_prefixes(df, prefix_lengths(networks), strictly=strictly)
+    return probe(cuts, networks, PREFIX, salt_by=whole_row(cuts))

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import lookup
 from tallymill.operators.sequences import explode_sequence
+from tallymill.operators.sizing import measured
 
 
 def merge_ranges(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -23,24 +25,16 @@ def merge_ranges(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
 def merged_starts(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For each group and ``first_ip``, its farthest ``last_ip`` and the ``merged_start`` of its fused range."""
     bucket = [*groups, "_bucket"]
-
-    def fused(heads: DataFrame) -> DataFrame:
-        start = "if(first_ip <= _open_end + 1, _open_start, first_ip) AS merged_start"
-        return _with_open_range(heads, bucket).selectExpr(*bucket, "first_ip", "last_ip", start)
-
     heads = ranges.groupBy(*groups, "first_ip").agg(F.max("last_ip").alias("last_ip"))
     heads = heads.withColumn("_bucket", F.shiftright("first_ip", 16))
+    start = "if(first_ip <= _open_end + 1, _open_start, first_ip) AS merged_start"
+    fused = measured(_with_open_range(heads, bucket).selectExpr(*bucket, "first_ip", "last_ip", start))
     # Only the last fused range of a bucket can reach into later buckets. Fusing those gives the range that
-    # is open where each bucket begins, and with that range added the bucket can be fused on its own.
-    tails = (
-        fused(heads)
-        .groupBy(*bucket)
-        .agg(F.max("merged_start").alias("first_ip"), F.max("last_ip").alias("last_ip"))
-    )
-    entering = _with_open_range(tails, groups).selectExpr(
-        *bucket, "_open_start AS first_ip", "_open_end AS last_ip"
-    )
-    return fused(heads.unionByName(entering)).where("shiftright(first_ip, 16) = _bucket").drop("_bucket")
+    # is open where each bucket begins, which takes in the bucket's ranges as far as it reaches.
+    tails = fused.groupBy(*bucket).agg(F.max("merged_start").alias("first_ip"), F.max("last_ip").alias("last_ip"))
+    entering = _with_open_range(tails, groups).select(*bucket, "_open_start", "_open_end")
+    start = "if(merged_start <= _open_end + 1, _open_start, merged_start) AS merged_start"
+    return lookup(fused, entering, bucket, nulls_match=True).selectExpr(*groups, "first_ip", "last_ip", start)
 
 
 def _with_open_range(ranges: DataFrame, partition: Sequence[str]) -> DataFrame:

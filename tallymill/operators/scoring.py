@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import require_columns
 from tallymill.functions.numbers import nan_to_null
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, whole_row
 from tallymill.operators.ordering import with_group_position, with_running_sum
 from tallymill.operators.sizing import for_sketching, measured
 from tallymill.sources.scratch import materialize
@@ -107,7 +107,7 @@ def rank_scores(df: DataFrame, profile: ScoreProfile) -> DataFrame:
 
     scores = {rule.output: score(index, rule) for index, rule in enumerate(profile.rules)}
     cuts = materialize(_exact_cuts(df, profile), "cuts")
-    return lookup(df, cuts, [profile.group_by]).withColumns(scores).drop("_cuts")
+    return lookup(df, cuts, [profile.group_by], salt_by=whole_row(df)).withColumns(scores).drop("_cuts")
 
 
 def _exact_cuts(df: DataFrame, profile: ScoreProfile) -> DataFrame:
@@ -150,7 +150,8 @@ def approximate_rank_scores(df: DataFrame, profile: ScoreProfile, rank_error: fl
     per_rule = F.array(*map(sketch, profile.rules)).alias("_sketches")
     sketches = for_sketching(df).groupBy(profile.group_by).agg(per_rule)
     scores = {rule.output: score(index, rule) for index, rule in enumerate(profile.rules)}
-    return lookup(df, measured(sketches), [profile.group_by]).withColumns(scores).drop("_sketches")
+    joined = lookup(df, measured(sketches), [profile.group_by], salt_by=whole_row(df))
+    return joined.withColumns(scores).drop("_sketches")
 
 
 def quantile_scores(df: DataFrame, profile: ScoreProfile, row_key: str) -> DataFrame:

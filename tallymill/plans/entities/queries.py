@@ -191,7 +191,7 @@ def entity_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table as even Parquet files, by target rows and as 200 files, and report every file."""
-    indexed = with_row_index(read_table(spark, data_dir, "entity_years"), ["row_id"])
+    indexed = materialize(with_row_index(read_table(spark, data_dir, "entity_years"), ["row_id"]), "indexed")
 
     def layout(name: str, **size: int) -> DataFrame:
         files = export.file_boundaries(export.compact(indexed, scratch_path(spark, name), **size), "row_id")

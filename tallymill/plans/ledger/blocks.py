@@ -67,13 +67,13 @@ def scan_ranges(logs: DataFrame, positions: DataFrame, step: int = SCAN_STEP) ->
     """Cut the blocks from each contract's position to the chain head into ranges, and count their logs."""
     head = F.lit(chain_head(logs)).cast("long")
     planned = explode_sequence(positions, F.col("position") + 1, head, "from_block", step)
-    distinct_logs = logs.select(*LOG_KEY, F.lower("address").alias("address"), "block_number").distinct()
+    keys = logs.select(*LOG_KEY, F.lower("address").alias("address"), "block_number")
     found = (
-        lookup(distinct_logs, positions, ["address"], "inner")
+        lookup(keys, positions, ["address"], "inner", salt_by="transaction_hash")
         .where("block_number > position")
-        .selectExpr(
-            "address", f"block_number - (block_number - position - 1) % {step} AS from_block", "1 AS logs"
-        )
+        .selectExpr(*LOG_KEY, "address", f"block_number - (block_number - position - 1) % {step} AS from_block")
+        .distinct()
+        .selectExpr("address", "from_block", "1 AS logs")
     )
     return (
         found.unionByName(planned.selectExpr("address", "from_block", "0 AS logs"))

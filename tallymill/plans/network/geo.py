@@ -58,7 +58,7 @@ def location_spread(rows: DataFrame, group: str, column: str, networks: DataFram
     peers = materialize(with_address(spellings, column).drop(column).distinct(), "peers")
     touched = enclosing_prefixes(peers, prefix_lengths(prefixes)).distinct()
     spreads = (
-        probe(touched, prefixes, PREFIX)
+        probe(touched, prefixes, PREFIX, salt_by=group)
         .groupBy(group)
         .agg(
             F.sum("count").alias("network_count"),
