@@ -1,97 +1,139 @@
-"""Find all occurrences of many keywords in whole texts, overlapping and nested ones included."""
+"""Find all occurrences of many keywords in whole texts, overlapping and nested ones included.
 
+The keywords and all their prefixes are hashed into a Bloom filter of bounded size. Every position of a text
+is extended byte by byte while the filter knows the prefix, which is done for many positions at once and where
+the text lies. Only the cuts that the filter takes for keywords leave the task, to a join that confirms them.
+"""
+
+import math
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import reduce
+from itertools import count
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import lookup, probe
+from tallymill.operators.joins import lookup, whole_row
+from tallymill.operators.sizing import fits_broadcast
+from tallymill.sources.scratch import materialize
 
-# An automaton takes some 50 bytes of every Python worker's memory per character of its keywords.
-AUTOMATON_CHARACTERS = 4_000_000
+# So many bytes of keywords go into one filter, which then takes 128 MiB of every Python worker's memory.
+FILTER_KEYWORD_BYTES = 2**25
+_CELLS_PER_BYTE = 16
+_MOST_CELL_BITS = 27
 
-_HITS_PER_BATCH = 100_000
-_PIECE_CHARACTERS = 256
+# The arrays for so many positions stay in a core's cache.
+_POSITIONS = 2**16
+_CUT_BYTES = 2**21
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_keywords(
-    texts: DataFrame, column: str, keywords: DataFrame, automaton_characters: int = AUTOMATON_CHARACTERS
+    texts: DataFrame, column: str, keywords: DataFrame, filter_keyword_bytes: int = FILTER_KEYWORD_BYTES
 ) -> DataFrame:
     """A row per occurrence, with the other columns of ``texts``, the ``keyword`` and its ``start_index``.
 
     ``keywords`` has one text column; repeats count once, and null or empty ones never match. Matching is
-    literal, and the index counts code points from 0. A list of up to ``automaton_characters`` is broadcast
-    and the texts are searched where they lie. A longer list is joined to the texts' substrings instead.
+    literal, and the index counts code points from 0. The texts are read once for every
+    ``filter_keyword_bytes`` of keywords, which by default is some four million words.
     """
-    keywords = keywords.toDF("keyword").where("keyword <> ''").distinct()
-    characters, longest = keywords.selectExpr("nvl(sum(length(keyword)), 0)", "max(length(keyword))").first()
-    if characters <= automaton_characters:
-        return _search_with_automaton(texts, column, keywords.toArrow()["keyword"].to_pylist())
-    return _search_with_joins(texts, column, keywords, longest)
+    keywords = keywords.toDF("keyword").where("keyword <> ''")
+    parts = math.ceil((keywords.agg(F.sum(F.octet_length("keyword"))).first()[0] or 1) / filter_keyword_bytes)
+    shares = (keywords.where(F.pmod(F.hash("keyword"), parts) == part).distinct() for part in range(parts))
+    cuts = reduce(DataFrame.union, (_likely_cuts(texts, column, share) for share in shares))
+    if not fits_broadcast(keywords):
+        # Looking for hot keywords would otherwise search the texts a second time.
+        cuts = materialize(cuts, "cuts")
+    return lookup(cuts, keywords, ["keyword"], "left_semi", salt_by=whole_row(cuts))
 
 
-def _search_with_automaton(texts: DataFrame, column: str, keywords: list[str]) -> DataFrame:
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, keyword in enumerate(keywords):
-        automaton.add_word(keyword, number)
-    automaton.make_automaton()
-    lengths = np.array([len(keyword) for keyword in keywords], np.int32)
-    shared = texts.sparkSession.sparkContext.broadcast((automaton, pa.array(keywords, pa.string()), lengths))
+def _likely_cuts(texts: DataFrame, column: str, keywords: DataFrame) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_filter_of(keywords.toArrow()["keyword"].combine_chunks()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, words, lengths = shared.value
         for batch in batches:
-            hits = chain.from_iterable(
-                (row, *hit)
-                for row, text in enumerate(batch[column].to_pylist())
-                if text
-                for hit in automaton.iter(text)
-            )
-            while len(found := np.fromiter(islice(hits, 3 * _HITS_PER_BATCH), np.int32)):
-                rows, ends, numbers = found.reshape(-1, 3).T
-                result = batch.drop_columns([column]).take(rows).append_column("keyword", words.take(numbers))
-                yield result.append_column("start_index", pa.array(ends - lengths[numbers] + 1))
-
-    schema = StructType([*texts.drop(column).schema, *StructType.fromDDL("keyword string, start_index int")])
-    return (texts if keywords else texts.limit(0)).mapInArrow(search, schema)
-
-
-def _search_with_joins(texts: DataFrame, column: str, keywords: DataFrame, longest: int) -> DataFrame:
-    """Search by two equi-joins, which shuffle about log2(``longest``) short rows per character of text.
-
-    A keyword's *anchor* is its longest prefix whose length is a power of two. The first join finds the
-    places where an anchor starts and tells which lengths are worth cutting there; the second checks the cuts.
-    """
-    carried = texts.drop(column).columns
-    anchors = keywords.selectExpr(
-        "left(keyword, shiftleft(1, length(bin(length(keyword))) - 1)) AS _anchor",
-        "length(keyword) AS _length",
-    ).distinct()
-    # Reaching a character takes time in proportion to its index, so texts are cut into overlapping pieces.
-    size = max(_PIECE_CHARACTERS, longest)
-    pieces = F.regexp_extract_all(column, F.lit(f"(?s)(?=(.{{1,{size + longest - 1}}})).{{1,{size}}}"), 1)
-    widths = ", ".join(str(2**power) for power in range(longest.bit_length()))
-    places = (
-        texts.select(*carried, F.posexplode(pieces).alias("_number", "_piece"))
-        .withColumn("_place", F.expr(f"explode(sequence(1, least(length(_piece), {size})))"))
-        .withColumn("_width", F.expr(f"explode(array({widths}))"))
-        .withColumn("_ahead", F.expr("substring(_piece, _place, 2 * _width - 1)"))
-        .where("length(_ahead) >= _width")
-        .selectExpr(
-            *carried,
-            f"_number * {size} + _place - 1 AS start_index",
-            "_ahead",
-            "left(_ahead, _width) AS _anchor",
-        )
-    )
-    cuts = (
-        probe(places, anchors, ["_anchor"])
-        .where("length(_ahead) >= _length")
-        .selectExpr(*carried, "left(_ahead, _length) AS keyword", "start_index")
-    )
-    return lookup(cuts, keywords, ["keyword"], "left_semi")
+            carried = batch.drop_columns([column])
+            for rows, cuts, start_indexes in _search(shared.value, batch[column]):
+                result = carried.take(rows).append_column("keyword", cuts)
+                yield result.append_column("start_index", pa.array(start_indexes, pa.int32()))
+
+    schema = StructType([*texts.drop(column).schema, *StructType.fromDDL("keyword binary, start_index int")])
+    return texts.mapInArrow(search, schema).withColumn("keyword", F.col("keyword").cast("string"))
+
+
+def _filter_of(keywords: pa.Array) -> np.ndarray:
+    """A byte per cell. Every prefix sets the lowest bit of its cell, and every keyword its `_end_marks`."""
+    data, offsets = _bytes_of(keywords)
+    cells = np.zeros(2 ** min((len(data) * _CELLS_PER_BYTE + 1).bit_length(), _MOST_CELL_BITS), np.uint8)
+    places, ends, hashes = offsets[:-1], offsets[1:], np.zeros(len(keywords), np.uint64)
+    while len(places):
+        hashes, places = _extended(hashes, data[places]), places + 1
+        cells[_cell(cells, hashes)] |= 1
+        more = places < ends
+        for cell, bit in _end_marks(cells, hashes[~more]):
+            np.bitwise_or.at(cells, cell, bit)
+        places, ends, hashes = places[more], ends[more], hashes[more]
+    return cells
+
+
+def _search(cells: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Batches of the cuts that pass the filter and lie inside one text: their rows, bytes and start indexes."""
+    data, offsets = _bytes_of(texts)
+    lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+    characters_before_text, characters = np.cumsum(lengths, dtype=np.int64) - lengths, np.zeros(1, np.int64)
+    for first in range(0, len(data), _POSITIONS):
+        characters = characters[-1] + np.cumsum(data[first : first + _POSITIONS] & 0xC0 != 0x80)
+        starts, sizes = map(np.concatenate, zip(*_passing(cells, data, first)))
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        inside = np.flatnonzero(starts + sizes <= offsets[rows + 1])
+        for part in np.array_split(inside, sizes[inside].sum() // _CUT_BYTES + 1):
+            indexes = characters[starts[part] - first] - 1 - characters_before_text[rows[part]]
+            yield rows[part], _cut(data, starts[part], sizes[part]), indexes
+
+
+def _passing(cells: np.ndarray, data: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Size by size, the starts and sizes of the cuts from a run of positions that the filter takes for keywords."""
+    starts = np.arange(first, min(first + _POSITIONS, len(data)))
+    hashes = np.zeros(len(starts), np.uint64)
+    for size in count(1):
+        if not (fitting := np.searchsorted(starts, len(data) - size, side="right")):
+            return
+        hashes = _extended(hashes[:fitting], data[size - 1 :].take(starts[:fitting]))
+        flags = cells.take(_cell(cells, hashes))
+        marked = np.flatnonzero(flags > 1)
+        one, other = (cells.take(cell) & bit > 0 for cell, bit in _end_marks(cells, hashes.take(marked)))
+        whole = starts.take(marked[one & other])
+        yield whole, np.full(len(whole), size)
+        known = np.flatnonzero(flags > 0)
+        starts, hashes = starts.take(known), hashes.take(known)
+
+
+def _extended(hashes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
+    return (~hashes ^ next_bytes) * _FACTOR
+
+
+def _cell(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - len(cells).bit_length())).view(np.int64)
+
+
+def _end_marks(cells: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cell of a keyword and a second one, each with one of its seven upper bits."""
+    for drawn in (hashes, (hashes ^ hashes >> np.uint64(32)) * _FACTOR):
+        yield _cell(cells, drawn), np.uint8(2) << (drawn >> np.uint64(28)).astype(np.uint8) % 7
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and the offset of each text followed by the end of the last."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def _cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    content = data.take(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(content)])

@@ -62,6 +62,24 @@ def test_salting_evens_out_hot_keys_and_changes_no_row(scattered, how):
     assert len(sizes) == 5 and max(sizes) < 1.5 * min(sizes)
 
 
+def partition_sizes(rows) -> list[int]:
+    return [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+
+
+def test_a_key_is_hot_by_the_number_of_partitions(scattered):
+    rows = scattered.range(0, 200_000, 1, 2).selectExpr("id", "if(id % 125 = 0, 0, id) AS key")
+    with session_settings(scattered, {"spark.sql.shuffle.partitions": "500"}):
+        sizes = partition_sizes(lookup(rows, scattered.range(9).selectExpr("id AS key", "1"), ["key"], salt_by="id"))
+    assert sum(sizes) == 200_000 and max(sizes) < 2 * 400
+
+
+def test_rows_that_share_a_time_are_spread_for_an_as_of_join(scattered):
+    rows = scattered.range(9000).selectExpr("id", "if(id % 3 = 0, 50, id) AS at")
+    joined = as_of_join(rows, scattered.range(0, 9000, 100).toDF("since"), "at", "since")
+    assert joined.where("since = at DIV 100 * 100").count() == 9000
+    assert max(sizes := partition_sizes(joined)) < 1.5 * min(sizes)
+
+
 def test_one_row_per_key_keeps_that_rows_nulls(spark):
     table = literal_table(
         spark, [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 0, "z")], "k string, o int, v string"
@@ -158,17 +176,20 @@ def test_ranges_merge_across_buckets_and_are_covered_minimally(scattered):
     assert_same_rows(cidr_cover(literal_table(scattered, expected, schema)), blocks)
 
 
-@pytest.mark.parametrize("automaton_characters", [10**6, 0], ids=["automaton", "joins"])
-def test_both_ways_of_searching_find_every_occurrence(spark, automaton_characters):
+@pytest.mark.parametrize(
+    ("filter_keyword_bytes", "cell_bits"), [(10**6, 27), (200, 27), (10**6, 6)], ids=["one", "several", "overfull"]
+)
+def test_any_number_and_size_of_filters_finds_every_occurrence(scattered, monkeypatch, filter_keyword_bytes, cell_bits):
+    monkeypatch.setattr("tallymill.operators.keywords._MOST_CELL_BITS", cell_bits)
     chance = random.Random(4)
     texts = list(enumerate([*TEXTS, "".join(chance.choices("ab😀\n", k=3000))]))
     keywords = ["he", "she", "hers", "he", "", "ouou", "😀he😀", "x" * 300]
     keywords += ["".join(chance.choices("ab😀\n", k=length)) for length in [1, 2, 3, 4, 5, 6] * 6]
     found = find_keywords(
-        literal_table(spark, texts, "id int, text string"),
+        literal_table(scattered, texts, "id int, text string").coalesce(2),
         "text",
-        literal_table(spark, [[keyword] for keyword in [*keywords, None]], "word string"),
-        automaton_characters,
+        literal_table(scattered, [[keyword] for keyword in [*keywords, None]], "word string"),
+        filter_keyword_bytes,
     )
     assert_same_rows(found, [(number, *hit) for number, text in texts for hit in occurrences(text, keywords)])
 
