@@ -1,48 +1,11 @@
-"""Reading the top level of JSON objects, and writing JSON, inside the JVM."""
+"""Writing JSON inside the JVM."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import let, quoted
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _parse_object(text: Column, object_type: str) -> Column:
-    # Spark stops reading after the first value and would overlook rubbish that follows the object.
-    # As the first of exactly two array elements, the text has to be one whole value.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STRICT)
-    return let(
-        wrapped, lambda pair: F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
-    )
-
-
-def object_members(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named members as variants; null unless ``text`` is a JSON object.
-
-    Of repeated keys the last counts.
-    """
-    return _parse_object(text, f"struct<{', '.join(f'{quoted(name)}: variant' for name in names)}>")
-
-
-def object_keys(text: Column) -> Column:
-    """The keys of a JSON object as written, repeats included; null if ``text`` is no object."""
-    return F.map_keys(_parse_object(text, "map<string, string>"))
-
-
-def as_string(variant: Column) -> Column:
-    """The text of a JSON string, and null for any other kind of value."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
-
-
-def as_strings(variant: Column) -> Column:
-    """The strings in a JSON array; none if it is no array."""
-    elements = F.try_variant_get(variant, "$", "array<variant>")
-    return F.coalesce(F.array_compact(F.transform(elements, as_string)), F.array())
-
 
 def json_value(value: Column) -> Column:
     """The JSON text of any value, ``null`` included."""

@@ -1,45 +1,34 @@
-"""Lossless JSON for the jobs that descend into documents or write them back.
+"""Lossless JSON of any depth, for the jobs that descend into documents or write them back.
 
-Spark's variant type refuses repeated keys and respells numbers (``1.50`` as ``1.5``, long integers as
-doubles). These helpers keep every number as written and let the last of repeated keys count.
+Spark's parser refuses repeated keys, deep nesting and long numbers, and respells numbers (``1.50`` as ``1.5``,
+long integers as doubles). These helpers keep every number as written and let the last of repeated keys count.
+What `parse_object` accepts is the library's one definition of a JSON object.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator
 from json.encoder import encode_basestring
-from types import EllipsisType, NoneType
-
-from pyspark.sql import Column
-
-from tallymill.functions.arrow import map_values
-from tallymill.functions.columns import quoted
-
-# Deeper documents count as unreadable, as they do for most parsers, instead of overflowing the stack.
-MAX_DEPTH = 500
-
-Path = Sequence[str | int | EllipsisType]
 
 
 class Number(str):
     """A JSON number, as the text it was written with."""
 
 
-_KINDS = {str: "string", Number: "number", bool: "boolean", NoneType: "null", list: "array", dict: "object"}
-
-
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+_LOSSLESS = {"parse_int": Number, "parse_float": Number, "parse_constant": _refuse}
+_NEXT_MARK = re.compile(r"[ \t\n\r]*(.?)", re.DOTALL)
+
+
 def parse(text: str) -> object:
     """The value of ``text``; raises ``ValueError`` if it is not JSON."""
     try:
-        value = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
-    except RecursionError as error:
-        raise ValueError("nested too deeply") from error
-    if text.count("{") + text.count("[") > MAX_DEPTH and _depth(value) > MAX_DEPTH:
-        raise ValueError("nested too deeply")
-    return value
+        return json.loads(text, **_LOSSLESS)
+    except RecursionError:
+        return parse_with_stack(text)
 
 
 def parse_object(text: str | None) -> dict | None:
@@ -51,70 +40,71 @@ def parse_object(text: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def _depth(value: object) -> int:
-    level, depth = [value], 0
-    while containers := [item for item in level if isinstance(item, (dict, list))]:
-        level = [
-            child for item in containers for child in (item.values() if isinstance(item, dict) else item)
-        ]
-        depth += 1
-    return depth
+def parse_with_stack(text: str) -> object:
+    """`parse` for any depth: the standard decoder reads the scalars, and the open containers are kept in a list."""
+    read_scalar, position = json.JSONDecoder(**_LOSSLESS).raw_decode, 0
+
+    def takes(mark: str) -> bool:
+        nonlocal position
+        found = _NEXT_MARK.match(text, position)
+        position = found.end() if found[1] == mark else found.start(1)
+        return found[1] == mark
+
+    def value() -> object:
+        nonlocal position
+        for mark, container in (("{", dict), ("[", list)):
+            if takes(mark):
+                unfinished.append(container())
+                return unfinished[-1]
+        scalar, position = read_scalar(text, position)
+        return scalar
+
+    unfinished = []
+    root = value()
+    while unfinished:
+        parent = unfinished[-1]
+        if takes("]" if isinstance(parent, list) else "}"):
+            unfinished.pop()
+        elif parent and not takes(","):
+            raise ValueError(f"expected a comma at {position}")
+        elif isinstance(parent, list):
+            parent.append(value())
+        elif type(key := value()) is str and takes(":"):
+            parent[key] = value()
+        else:
+            raise ValueError(f"expected a key and a colon at {position}")
+    if not takes(""):
+        raise ValueError(f"extra text at {position}")
+    return root
 
 
 def render(value: object, sort_keys: bool = True) -> str:
     """Compact JSON text with only the escapes that JSON requires."""
-    return storable(_render(value, sort_keys))
+    pieces, unfinished = [], [(iter([("", value)]), "")]
+    while unfinished:
+        for lead, item in unfinished[-1][0]:
+            if isinstance(item, str):
+                pieces += lead, item if isinstance(item, Number) else encode_basestring(item)
+            elif isinstance(item, (dict, list)):
+                opening, closing = "{}" if isinstance(item, dict) else "[]"
+                pieces += lead, opening
+                unfinished.append((_children(item, sort_keys), closing))
+                break
+            else:
+                pieces += lead, json.dumps(item)
+        else:
+            pieces.append(unfinished.pop()[1])
+    return storable("".join(pieces))
 
 
-def _render(value: object, sort_keys: bool) -> str:
-    if isinstance(value, str):
-        return value if isinstance(value, Number) else encode_basestring(value)
-    if isinstance(value, dict):
-        keys = sorted(value) if sort_keys else value
-        return (
-            "{"
-            + ",".join([f"{encode_basestring(key)}:{_render(value[key], sort_keys)}" for key in keys])
-            + "}"
-        )
-    if isinstance(value, list):
-        return "[" + ",".join([_render(item, sort_keys) for item in value]) + "]"
-    return json.dumps(value)
+def _children(container: dict | list, sort_keys: bool) -> Iterator[tuple[str, object]]:
+    """Each value in a container, after the comma and key that lead up to it."""
+    if isinstance(container, list):
+        return (("," * bool(number), item) for number, item in enumerate(container))
+    keys = sorted(container) if sort_keys else container
+    return (("," * bool(number) + encode_basestring(key) + ":", container[key]) for number, key in enumerate(keys))
 
 
 def storable(text: str) -> str:
     """``text`` with unpaired surrogates, which JSON can spell but UTF-8 cannot hold, escaped again."""
     return text if text.isascii() else text.encode(errors="backslashreplace").decode()
-
-
-def values_at(text: Column | str, paths: Mapping[str, Path]) -> Column:
-    """A struct with the ``kind`` and ``text`` of the value at each named path of a JSON object, from one parse.
-
-    A path has strings for members and integers for array elements, and gives null if it leads nowhere. One
-    that ends in ``...`` gives the list of an array's elements. The kinds are string, number, boolean, null,
-    array and object. A string has its own text, anything else its JSON text.
-    """
-
-    def json_values(document: str | None) -> tuple:
-        root = parse_object(document)
-        return tuple([_follow(root, path) for path in paths.values()])
-
-    value = "struct<kind: string, text: string>"
-    types = {name: f"array<{value}>" if path[-1] is ... else value for name, path in paths.items()}
-    return map_values(json_values, ", ".join(f"{quoted(name)} {types[name]}" for name in paths), text)
-
-
-def _follow(value: object, path: Path) -> tuple | list | None:
-    for step in path:
-        is_member = isinstance(value, dict) and step in value
-        is_element = isinstance(value, list) and isinstance(step, int) and -len(value) <= step < len(value)
-        if is_member or is_element:
-            value = value[step]
-        elif step is ... and isinstance(value, list):
-            return [_kind_and_text(element) for element in value]
-        else:
-            return [] if path[-1] is ... else None
-    return _kind_and_text(value)
-
-
-def _kind_and_text(value: object) -> tuple[str, str]:
-    return _KINDS[type(value)], storable(value) if isinstance(value, str) else render(value)

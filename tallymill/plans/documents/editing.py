@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 
 from tallymill.functions.arrow import map_values
-from tallymill.functions.json_text import Path, parse, parse_object, render
+from tallymill.functions.json_paths import Path
+from tallymill.functions.json_text import parse, parse_object, render
 
 
 @dataclass(frozen=True)

@@ -62,19 +62,27 @@ def _runs(rows: Iterator[tuple]) -> Iterator[tuple]:
             yield *key, count, [render(replaced), render(merged)] if replaced else [render(merged)]
 
 
-def _merge(earlier: object, later: object) -> object:
-    if not (isinstance(earlier, dict) and isinstance(later, dict)):
-        return later
-    earlier.update({key: _merge(earlier.get(key), value) for key, value in later.items()})
-    return earlier
+def _merge(merged: dict, document: dict) -> dict:
+    pending = [(merged, document)]
+    while pending:
+        earlier, later = pending.pop()
+        for key, value in later.items():
+            if isinstance(value, dict) and isinstance(earlier.get(key), dict):
+                pending.append((earlier[key], value))
+            else:
+                earlier[key] = value
+    return merged
 
 
 def _note_replacements(replaced: dict, document: dict) -> None:
-    for key, value in document.items():
-        if not isinstance(value, dict):
-            replaced[key] = None
-        elif (below := replaced.setdefault(key, {})) is not None:
-            _note_replacements(below, value)
+    pending = [(replaced, document)]
+    while pending:
+        notes, members = pending.pop()
+        for key, value in members.items():
+            if not isinstance(value, dict):
+                notes[key] = None
+            elif (below := notes.setdefault(key, {})) is not None:
+                pending.append((below, value))
 
 
 def _merge_texts(texts: list[str] | None) -> str | None:

@@ -26,12 +26,14 @@ INTEGER_KEYS = frozenset(
 ADDRESS_KEYS = frozenset("token_address owner_of from_address to_address address sender".split())
 
 _ISO_TIME = re.compile(r"[0-9W-]{7,10}([T ].+)?")
-# An exponent of more than four digits would spell a number of megabytes.
-_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?")
+_NUMBER = re.compile(r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE]([+-]?[0-9]+))?")
 _DIGITS = re.compile("-?[0-9]+")
 _HEX = re.compile("0x[0-9a-fA-F]+")
 _ADDRESS = re.compile("0x[0-9a-fA-F]{40}")
 
+# Digits that are written out may be any number, but eleven characters must not unfold into a gigabyte of zeros.
+_MOST_IMPLIED_ZEROS = 2**24
+
 _RESULT = "struct<is_json: boolean, record: string, members: array<struct<path: string, value: string>>>"
 
 
@@ -58,23 +60,29 @@ def _normalise(text: str | None) -> tuple:
         return False, text, []
     if not isinstance(document, dict):
         return True, text, []
-    members = list(_convert_members(document, ""))
+    members = list(_convert_members(document))
     return True, render(document, sort_keys=False), members
 
 
-def _convert_members(document: dict, pointer: str) -> Iterator[tuple[str, str | None]]:
+def _convert_members(document: dict) -> Iterator[tuple[str, str | None]]:
     """Convert in place, through objects and the objects directly inside arrays."""
-    for key, value in document.items():
-        path = f"{pointer}/{key.replace('~', '~0').replace('/', '~1')}"
-        if isinstance(value, dict):
-            yield from _convert_members(value, path)
-        elif isinstance(value, list):
-            for index, item in enumerate(value):
-                if isinstance(item, dict):
-                    yield from _convert_members(item, f"{path}/{index}")
-        elif value and (convert := _converter(key)) and not _is_zero(value):
-            document[key] = convert(value) if isinstance(value, str) else None
-            yield storable(path), document[key]
+    trail = [("", document, iter(document.items()))]
+    while trail:
+        _, parent, members = trail[-1]
+        for key, value in members:
+            if isinstance(value, dict):
+                trail.append((key, value, iter(value.items())))
+                break
+            if isinstance(value, list):
+                objects = ((str(index), item) for index, item in enumerate(value) if isinstance(item, dict))
+                trail.append((key, value, objects))
+                break
+            if value and (convert := _converter(key)) and not _is_zero(value):
+                parent[key] = convert(value) if isinstance(value, str) else None
+                steps = [*(step for step, _, _ in trail), key]
+                yield storable("/".join(step.replace("~", "~0").replace("/", "~1") for step in steps)), parent[key]
+        else:
+            trail.pop()
 
 
 def _is_zero(value: object) -> bool:
@@ -92,9 +100,14 @@ def _converter(key: str) -> Callable[[str], str | None] | None:
 
 
 def _truncated(text: str) -> Number | None:
-    if not _NUMBER.fullmatch(text):
+    if not (number := _NUMBER.fullmatch(text)):
+        return None
+    digits, exponent = number[1], Decimal(number[2] or 0)
+    if not Decimal(digits) or exponent < -len(digits):
+        return Number("0")
+    if exponent > len(digits) + _MOST_IMPLIED_ZEROS:
         return None
-    whole = Decimal(text).to_integral_value(ROUND_DOWN)
+    whole = Decimal(f"{digits}e{exponent}").to_integral_value(ROUND_DOWN)
     return Number(f"{whole:f}" if whole else "0")
 
 

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import with_computed
-from tallymill.functions.json_columns import object_keys
-from tallymill.functions.json_text import values_at
+from tallymill.functions.json_paths import strings_in, text_if, with_keys, with_values
 from tallymill.operators.sizing import spread
 from tallymill.plans.documents.editing import DeletePath, SetValue, edited
 from tallymill.plans.documents.merging import deep_merge
@@ -31,10 +29,6 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "token_reports")).select("report_id", "payload")
 
 
-def _text_if(value: Column, *kinds: str) -> Column:
-    return F.when(value.kind.isin(*kinds), value.text)
-
-
 def api_record_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the service answers with times, integers and addresses converted, and list every conversion."""
     stored = normalise_answers(_payloads(spark, data_dir), "payload", scratch_table(spark, "answers"))
@@ -54,10 +48,9 @@ def payload_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         "hp_now": ["stats", "hp", "now"],
         "first_earning": ["history", 0, "earning"],
     }
-    values = values_at("payload", {**paths, "tags": ["tags", ...]})
-    found = _payloads(spark, data_dir).withColumn("found", values)
-    scalars = (_text_if(found.found[name], "string", "number", "boolean") for name in paths)
-    tags = F.filter("found.tags", lambda tag: _text_if(tag, "string") != "").text
+    found = with_values(_payloads(spark, data_dir), "found", "payload", {**paths, "tags": ["tags", ...]})
+    scalars = (text_if(found.found[name], "string", "number", "boolean") for name in paths)
+    tags = F.array_remove(strings_in(found.found.tags), "")
     return found.select(
         "report_id",
         *(F.coalesce(text, F.lit("")).alias(name) for name, text in zip(paths, scalars)),
@@ -67,10 +60,9 @@ def payload_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_unread_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which top-level members of each answer nothing reads, to catch new or forgotten ones."""
-    unread = F.sort_array(F.array_except(object_keys(F.col("payload")), F.lit(READ_KEYS)))
     return (
-        _payloads(spark, data_dir)
-        .transform(with_computed, "unread_keys", unread)
+        with_keys(_payloads(spark, data_dir), "keys", "payload")
+        .withColumn("unread_keys", F.sort_array(F.array_except("keys", F.lit(READ_KEYS))))
         .selectExpr("report_id", "unread_keys", "array_size(unread_keys) AS unread_count")
         .where("unread_count > 0")
     )
@@ -80,21 +72,21 @@ def attrs_typed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read typed columns from the attrs that have the key max, and test for max 4 and not deleted."""
     paths = {name: [name] for name in ("max", "rate", "desc", "is_deleted")} | {"first_aa": ["min", 0, "aa"]}
     registry = spread(read_table(spark, data_dir, "token_registry"))
-    found = with_computed(registry, "found", values_at("attrs", paths))
+    found = with_values(registry, "found", "attrs", paths)
 
     def integer(name: str) -> Column:
-        text = _text_if(found.found[name], "number", "string")
+        text = text_if(found.found[name], "number", "string")
         return F.when(text.rlike(r"^-?(0|[1-9][0-9]*)\z"), text.try_cast("int"))
 
-    flag = _text_if(found.found["is_deleted"], "boolean", "string")
+    flag = text_if(found.found["is_deleted"], "boolean", "string")
     return (
         found.where("found.max IS NOT NULL")
         .select(
             "registry_id",
             integer("max").alias("max_value"),
             integer("first_aa").alias("first_aa"),
-            _text_if(found.found["rate"], "number").cast("double").alias("rate"),
-            _text_if(found.found["desc"], "string").alias("desc_text"),
+            text_if(found.found["rate"], "number").cast("double").alias("rate"),
+            text_if(found.found["desc"], "string").alias("desc_text"),
             F.when(flag.isin("true", "false"), flag == "true").alias("is_deleted"),
         )
         .withColumn("is_match", F.expr("(max_value = 4 AND NOT is_deleted) IS TRUE"))

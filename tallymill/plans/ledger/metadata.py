@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
-from tallymill.functions.columns import with_computed
-from tallymill.functions.json_columns import as_string, object_members
+from tallymill.functions.json_paths import text_if, with_values
 
 SHIP_CONTRACT = "ship"
 TRAITS = ["ship_class", "ship_name", "hull_type"]
@@ -24,12 +23,12 @@ def data_uri_bytes(uri: Column, media_type: str) -> Column:
 def with_metadata(reports: DataFrame) -> DataFrame:
     """Replace ``token_uri`` by ``readable``, ``meta_name``, ``meta_description`` and ``image_texts``."""
     text = F.try_validate_utf8(data_uri_bytes(F.col("token_uri"), "application/json").cast("string"))
-    parsed = with_computed(reports, "_meta", object_members(text, ["name", "description", "image"]))
+    parsed = with_values(reports, "_meta", text, {name: [name] for name in ("name", "description", "image")})
     members = {
         "readable": F.isnotnull("_meta"),
-        "meta_name": as_string(F.col("_meta.name")),
-        "meta_description": as_string(F.col("_meta.description")),
-        "image_texts": as_string(F.col("_meta.image")),
+        "meta_name": text_if(F.col("_meta.name"), "string"),
+        "meta_description": text_if(F.col("_meta.description"), "string"),
+        "image_texts": text_if(F.col("_meta.image"), "string"),
     }
     image = data_uri_bytes(F.col("image_texts"), "image/svg+xml")
     unpacked = parsed.withColumns(members).drop("_meta", "token_uri")

@@ -5,23 +5,24 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import any_of, with_computed
-from tallymill.functions.json_columns import as_string, as_strings, object_members
+from tallymill.functions.columns import any_of
+from tallymill.functions.json_paths import strings_in, text_if, with_values
 from tallymill.operators.joins import lookup
+from tallymill.operators.sizing import measured
 
 _LINE = ["line_id", "file_name"]
 
 
 def parse_selectors(lines: DataFrame) -> DataFrame:
     """The JSON lines that describe a named group of type Selector, with its ``members``."""
-    group = object_members(F.col("line_text"), ["name", "type", "all"])
-    return (
-        with_computed(lines, "group", group)
-        .where(as_string(F.col("group.type")) == "Selector")
+    paths = {"name": ["name"], "type": ["type"], "members": ["all", ...]}
+    return measured(
+        with_values(lines, "group", "line_text", paths)
+        .where(text_if(F.col("group.type"), "string") == "Selector")
         .select(
             *_LINE,
-            as_string(F.col("group.name")).alias("group_name"),
-            as_strings(F.col("group.all")).alias("members"),
+            text_if(F.col("group.name"), "string").alias("group_name"),
+            strings_in(F.col("group.members")).alias("members"),
         )
         .where("group_name IS NOT NULL")
     )
@@ -43,9 +44,8 @@ def filter_selectors(selectors: DataFrame, include: str, exclude: str, preferred
 
     listed = selectors.select(*_LINE, F.explode("members").alias("group_name"))
     names = selectors.select("file_name", "group_name").distinct()
-    nested = (
-        lookup(listed, names, names.columns, "left_semi").selectExpr(*_LINE, "true AS is_nested").distinct()
-    )
+    nested = lookup(listed, names, names.columns, "left_semi", salt_by="line_id")
+    nested = nested.selectExpr(*_LINE, "true AS is_nested").distinct()
     filtered = F.sort_array(F.transform(F.filter("members", is_kept), sort_key))["member"]
     is_base = F.isnull("is_nested")
     return selectors.join(nested, _LINE, "left").select(

@@ -4,10 +4,17 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from decimal import Decimal
 
-from tallymill.plans.documents.normalising import ADDRESS_KEYS, INTEGER_KEYS
-from tallymill.plans.documents.queries import READ_KEYS
 from tests.support import grouped
 
+# The members that hold integers, those that hold addresses, and those that downstream jobs read.
+INTEGER_KEYS = """
+    block_number number log_index transaction_index gas gas_price gas_limit gas_used receipt_cumulative_gas_used
+    receipt_gas_used receipt_status difficulty total_difficulty transaction_count base_fee_per_gas balance token_id
+    amount block_number_minted id decimals tokenId earning
+""".split()
+ADDRESS_KEYS = "token_address owner_of from_address to_address address sender".split()
+READ_KEYS = "token_address token_id amount block_number name created_at updated_at last_transfer".split()
+
 
 @dataclass
 class Written:

@@ -1,16 +1,20 @@
+import base64
 import json
 import random
+from datetime import UTC, datetime
 from functools import reduce
 
 import pytest
 
+from tallymill.functions.json_paths import with_values
 from tallymill.plans.documents.editing import DeletePath, SetValue, edited
 from tallymill.plans.documents.merging import deep_merge
 from tallymill.plans.documents.normalising import normalise_answers
+from tallymill.plans.index import all_queries
 from tallymill.sources.literals import literal_table
 from tallymill.sources.stored_table import StoredTable
 from tests.brute_force.documents import canonical, merged
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, session_settings, write_tables
 
 
 def test_histories_cut_into_many_runs_merge_as_in_one_pass(scattered):
@@ -70,3 +74,53 @@ def test_normalised_records_keep_their_other_members(spark, tmp_path, caplog):
         ],
     )
     assert "2 answers are not JSON" in caplog.text
+
+
+def test_values_come_out_as_written(spark):
+    numbers = ["7", "-0", "-0.0", "0.5", "1.50", "100.0", "0.00000001", "1e2", "1E+400", "9" * 19, "0." + "1" * 40]
+    cases = {f'{{"a": {number}}}': ("number", number) for number in numbers} | {
+        ' {"a": 1, "a": "last"}\n': ("string", "last"),
+        '{"a": "\\ud83d\\ude00\\u00e9"}': ("string", "😀é"),
+        '{"a": null}': ("null", "null"),
+        '{"a": [1.0]}': ("array", None),
+        '{"a": {}}': ("object", None),
+        '{"A": true}': None,
+    }
+    table = literal_table(spark, [[text] for text in cases], "text string").repartition(1)
+    assert_same_rows(with_values(table, "found", "text", {"a": ["a"]}).select("text", "found.a"), cases.items())
+
+
+def test_all_jobs_agree_on_what_a_json_object_is(spark, given_dir, tmp_path):
+    lead = '{"id":1e00002,"max":4,"name":"amber","type":"Selector","z":'
+    plain = lead.replace("1e00002", "100")
+    sound = [f"{plain}{'[' * depth}{']' * depth}}}" for depth in (501, 1002)] + [f"{plain}{'9' * 1200}}}"]
+    sound += [lead + '{"z":' * 20_000 + "1" + "}" * 20_001]
+    texts = list(enumerate([*sound, f"{plain}1}},null] junk", f"{plain}1}},{{}}", f"{plain}1}} {{}}"]))
+    token = {"contract": "ship", "fetched_at": datetime(2024, 5, 1, tzinfo=UTC), "list_kind": "group", "file_name": "a"}
+    rows = [
+        token
+        | dict.fromkeys(["report_id", "registry_id", "token_id", "line_id"], number)
+        | dict.fromkeys(["payload", "attrs", "line_text"], text)
+        | {"token_uri": f"data:application/json;base64,{base64.b64encode(text.encode()).decode()}"}
+        for number, text in texts
+    ]
+    folder = write_tables(tmp_path, dict.fromkeys(["token_reports", "token_registry", "list_lines"], rows), given_dir)
+    expected = {
+        "payload_deep_merge": lambda number, text: ("ship", number, 1, text),
+        "attrs_edit": lambda number, text: (number, '{"ccc":50,' + text[1:]),
+        "attrs_typed_filter": lambda number, _: (number, 4, None, None, None, None, False),
+        "api_record_normalise": lambda number, _: (number, "/id", "100"),
+        "payload_lenient_extract": lambda number, _: (number, "amber", "", "", "", []),
+        "payload_unread_keys": lambda number, _: (number, ["id", "max", "type", "z"], 4),
+        "token_name_search": lambda number, _: ("amber", "ship", number, "amber"),
+        "token_metadata_decode": lambda number, _: (number, True, "amber", None, None),
+        "selector_group_filter": lambda number, _: (number, "a", "amber", True, []),
+    }
+    if_broken = {
+        "attrs_edit": lambda number, text: (number, text),
+        "payload_lenient_extract": lambda number, _: (number, "", "", "", "", []),
+        "token_metadata_decode": lambda number, _: (number, False, None, None, None),
+    }
+    for name, row in expected.items():
+        broken = [if_broken[name](*pair) for pair in texts[len(sound) :] if name in if_broken]
+        assert_same_rows(all_queries()[name](spark, folder), [*(row(*pair) for pair in enumerate(sound)), *broken])

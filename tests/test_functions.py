@@ -149,14 +149,25 @@ def test_json_keeps_numbers_and_unpaired_surrogates_as_written():
     assert json_text.render(json_text.parse(text)) == text
 
 
-def test_json_depth_is_limited_instead_of_crashing():
-    def nested(depth: int) -> str:
-        return '{"a":' * depth + "1" + "}" * depth
-
-    assert json_text.render(json_text.parse_object(nested(500))) == nested(500)
-    assert json_text.parse_object(nested(501)) is None
-    assert json_text.parse_object(nested(100_000)) is None
-    assert json_text.parse_object(json.dumps({"wide": [{}] * 1000})) is not None
+@pytest.mark.parametrize("depth", [501, 1002, 100_000])
+def test_json_of_any_depth_makes_a_round_trip(depth):
+    text = '{"a":[' * depth + "1.0" + "]}" * depth
+    assert json_text.render(json_text.parse_object(text)) == text
+    assert json_text.parse_object(text[:-1]) is None
+
+
+def test_the_parser_for_deep_json_agrees_with_the_standard_one():
+    def outcome(parser, text: str) -> str | None:
+        try:
+            return json_text.render(parser(text), sort_keys=False)
+        except ValueError:
+            return None
+
+    chance, sound = random.Random(0), json.dumps({"b": [1, {"a": None}, []], "a": {"c": "x"}, "d": {}})
+    for _ in range(5000):
+        at = chance.randrange(len(sound) + 1)
+        text = sound[:at] + chance.choice(["", *'{}[],:" 1b\n', "NaN"]) + sound[at + chance.randrange(3) :]
+        assert outcome(json_text.parse_with_stack, text) == outcome(json_text.parse, text), text
 
 
 def test_draws_are_uniform_and_independent_of_each_other_and_of_partitions(spark):
