@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system Spark can read."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_names(self) -> Iterator[str]:
+        """The relative names of all files below this folder, also those that Spark's readers pass over."""
+        for status in self._fs.listStatus(self._path):
+            name = status.getPath().getName()
+            yield from (f"{name}/{below}" for below in (self / name).file_names()) if status.isDirectory() else [name]
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return stream.readAllBytes().decode()
@@ -48,3 +55,7 @@ class Location:
             raise FileExistsError(str(self))
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete a folder with its content. Callers pass only folders that they made themselves in this run."""
+        self._fs.delete(self._path, True)

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = Location(spark, shared_folder(spark)) / f"tallymill-{uuid.uuid4().hex}"
             folder.make_temporary_folder()
             _application_folders[application] = str(folder)
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    _short_lived.get([]).append(path)
+    return path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what this thread has meanwhile put into scratch space."""
+    paths: list[str] = []
+    outer = _short_lived.set(paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in paths:
+            Location(spark, path).remove()
 
 
 def materialize(df: DataFrame, label: str = "rows") -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet tables that a job can rewrite while reading them, and that a failed write cannot damage."""
 
 import json
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 
@@ -11,9 +12,10 @@ from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.filesystem import Location
 from tallymill.sources.scratch import scratch_path
 
-_VERSION = re.compile(r"(\d{8})\.(full|append)")
+_VERSION = re.compile(r"(?P<number>\d{8})\.(?:full|append|since(?P<since>\d{8}))")
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_SCHEMA"
+_NOTE = "_NOTE"
 
 Check = Callable[[DataFrame], None]
 
@@ -21,31 +23,49 @@ Check = Callable[[DataFrame], None]
 class StoredTable:
     """A folder of numbered Parquet datasets, such as ``00000003.full`` and ``00000004.append``.
 
-    The table is its newest full dataset and the appends after it. Every write goes to a new subfolder and
-    counts only once it is marked as committed, so readers see all of it or nothing. No data is ever
-    deleted; `superseded` lists what a retention policy may remove. A table has one writer at a time.
+    The table is its newest full dataset and the appends after it. One named ``00000012.since00000004`` takes
+    the place of the appends from that number on. Every write goes to a new subfolder and counts only once it
+    is marked as committed, so readers see all of it or nothing. A table has one writer at a time.
 
     ``initial`` holds the rows that the table starts with, which adopts an existing table without a copy.
+
+    With ``merge_every``, that many appends of like age are merged into one, so the live folders and the times
+    that a row is rewritten both grow with the logarithm of the appends. With ``keep_superseded``, this object
+    deletes the datasets that it wrote itself, that many writes after they were superseded; readers must be
+    done by then. Nothing else is ever deleted, and `superseded` lists what a retention policy may remove.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        initial: DataFrame | None = None,
+        *,
+        merge_every: int | None = None,
+        keep_superseded: int | None = None,
+    ):
+        if merge_every is not None and merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
         self.spark = spark
         self.path = str(path)
         self._folder = Location(spark, self.path)
         self._initial = initial
-        self._schemas: dict[str, StructType] = {}
+        self._merge_every = merge_every
+        self._keep_superseded = keep_superseded
+        self._written: dict[str, StructType] = {}
+        self._superseded_at: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._initial is not None or bool(self.live_versions())
 
     def live_versions(self) -> list[str]:
-        """The subfolders that make up the table, oldest first."""
-        live = []
+        """The subfolders that make up the table, oldest first. Superseded ones are not looked into."""
+        live, covered_from = [], math.inf
         for version in reversed(self._versions()):
-            if (self._folder / f"{version}/{_COMMITTED}").exists():
+            first, number = _span(version)
+            if number < covered_from and (self._folder / f"{version}/{_COMMITTED}").exists():
                 live.append(version)
-                if version.endswith("full"):
-                    break
+                covered_from = first
         return live[::-1]
 
     def superseded(self) -> list[str]:
@@ -71,22 +91,42 @@ class StoredTable:
         check: Check | None = None,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        note: object = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
-        ``check`` sees the stored rows before the commit and refuses them by raising.
+        ``check`` sees the stored rows before the commit and refuses them by raising. A ``note``, which may be
+        any JSON value, is committed together with the rows.
         """
-        return self._write(rows, "full", check, partition_by, options or {})
+        return self._write(rows, "full", check, partition_by, options or {}, note)
+
+    def note(self) -> object:
+        """The note of the latest write, or None if it had none."""
+        files = [self._folder / f"{version}/{_NOTE}" for version in self.live_versions()[-1:]]
+        return json.loads(files[0].read_text()) if files and files[0].exists() else None
 
     def append(self, rows: DataFrame, *, check: Check | None = None) -> DataFrame:
         """Add ``rows``, which have the table's columns, and return them as stored."""
+        if self._merge_every:
+            self._merge_appends(self._merge_every)
         return self._write(rows, "append", check, (), {})
 
+    def _merge_appends(self, count: int) -> None:
+        def tier(version: str) -> int:
+            first, number = _span(version)
+            return int(math.log(number - first + 1, count))
+
+        while True:
+            newest = [version for version in self.live_versions() if not version.endswith("full")][-count:]
+            if len(newest) < count or tier(newest[0]) > tier(newest[-1]):
+                return
+            self._write(self._read_versions(newest).hint("rebalance"), f"since{_span(newest[0])[0]:08d}", None, (), {})
+
     def _versions(self) -> list[str]:
         return [name for name in self._folder.child_names() if _VERSION.fullmatch(name)]
 
     def _read_versions(self, versions: Sequence[str]) -> DataFrame:
-        known = self._schemas.get(versions[0])
+        known = self._written.get(versions[0])
         if not known and (saved := self._folder / f"{versions[0]}/{_SCHEMA}").exists():
             known = StructType.fromJson(json.loads(saved.read_text()))
         reader = self.spark.read.schema(known) if known else self.spark.read
@@ -99,6 +139,7 @@ class StoredTable:
         check: Check | None,
         partition_by: Sequence[str],
         options: Mapping[str, str],
+        note: object = None,
     ) -> DataFrame:
         last = max((int(name.partition(".")[0]) for name in self._versions()), default=0)
         version = f"{last + 1:08d}.{kind}"
@@ -107,13 +148,29 @@ class StoredTable:
         if partition_by:
             # Folder names carry no types, and without rows there is no file to learn the columns from.
             (self._folder / f"{version}/{_SCHEMA}").create(rows.schema.json())
-        self._schemas[version] = rows.schema
+        if note is not None:
+            (self._folder / f"{version}/{_NOTE}").create(json.dumps(note))
+        self._written[version] = rows.schema
         stored = self._read_versions([version])
         if check:
             check(stored)
         (self._folder / f"{version}/{_COMMITTED}").create()
+        if self._keep_superseded is not None:
+            self._remove_own_superseded(last + 1)
         return stored
 
+    def _remove_own_superseded(self, now: int) -> None:
+        for version in self._written.keys() - self.live_versions():
+            if now - self._superseded_at.setdefault(version, now) >= self._keep_superseded:
+                (self._folder / version).remove()
+                del self._written[version], self._superseded_at[version]
+
+
+def _span(version: str) -> tuple[int, int]:
+    """The numbers of the first and the last write that a dataset stands for."""
+    name = _VERSION.fullmatch(version)
+    return 0 if version.endswith("full") else int(name["since"] or name["number"]), int(name["number"])
+
 
 def scratch_table(spark: SparkSession, label: str, initial: DataFrame | None = None) -> StoredTable:
     """A new stored table that lasts as long as the application."""

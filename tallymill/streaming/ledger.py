@@ -15,8 +15,7 @@ from tallymill.plans.ledger.balances import net_balances
 from tallymill.plans.ledger.events import LOG_KEY, coin_transfers, nft_transfers
 from tallymill.plans.ledger.owners import TOKEN_KEY, TokenContract, current_owners
 from tallymill.sources.literals import literal_table
-from tallymill.sources.stored_table import StoredTable
-from tallymill.streaming.runner import KeyedTable, start_stream
+from tallymill.streaming.runner import KeyedTable, start_stream, stream_table
 
 
 class TransferIngest:
@@ -33,7 +32,7 @@ class TransferIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/transfers", literal_table(spark, [], self.SCHEMA))
+        self.table = stream_table(spark, f"{folder}/transfers", literal_table(spark, [], self.SCHEMA))
 
     def start(self, logs: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(logs, self.ingest, self.folder, interval)

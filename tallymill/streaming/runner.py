@@ -10,8 +10,18 @@ from tallymill.operators.grouping import last_per_key
 from tallymill.session import LARGE_STATE, defaults
 from tallymill.sources.catalog import TABLES
 from tallymill.sources.literals import literal_table
+from tallymill.sources.scratch import short_lived_scratch
 from tallymill.sources.stored_table import StoredTable
 
+# A stream's tables merge their appends in eights, and give readers this many writes to finish with old data.
+_MERGE_EVERY = 8
+_KEEP_SUPERSEDED = 100
+
+
+def stream_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
+    """A stored table that stays quick to read, and of bounded overhead, however many batches write to it."""
+    return StoredTable(spark, path, initial, merge_every=_MERGE_EVERY, keep_superseded=_KEEP_SUPERSEDED)
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
@@ -30,9 +40,15 @@ def start_stream(
     """Run a batch every ``interval``, such as ``"30 seconds"``, or without one catch up and stop.
 
     A batch that was under way at a stop is handed over again, so ``handle_batch`` must be safe to repeat.
+    What it puts into scratch space is removed when it returns.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy).trigger(**trigger)
     with defaults(rows.sparkSession, LARGE_STATE):
         return writer.option("checkpointLocation", f"{folder}/progress").start()
 
@@ -48,7 +64,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 50
     ):
         empty = literal_table(spark, [], f"{schema}, batch_id bigint")
-        self._table = StoredTable(spark, path, empty)
+        self._table = StoredTable(spark, path, empty, keep_superseded=_KEEP_SUPERSEDED)
         self._schema = empty.schema
         self._keys = keys
         self._compact_after = compact_after

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.plans.stakes.status import GROUP, PERIOD, stake_counts, status_at, status_messages
-from tallymill.sources.stored_table import StoredTable
-from tallymill.streaming.runner import KeyedTable, start_stream
+from tallymill.streaming.runner import KeyedTable, start_stream, stream_table
 
 _COUNT_SCHEMA = (
     "chain_id int, stake_name string, class_field string, start_time bigint, end_time bigint, named bigint"
@@ -28,8 +27,8 @@ class StatusPublisher:
         self.folder = folder
         self.clock = clock
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, [*GROUP, *PERIOD])
-        self.status = StoredTable(spark, f"{folder}/status")
-        self.messages = StoredTable(spark, f"{folder}/messages")
+        self.status = stream_table(spark, f"{folder}/status")
+        self.messages = stream_table(spark, f"{folder}/messages")
 
     def start(self, stakes: DataFrame, interval: str | None = None) -> StreamingQuery:
         if interval:

@@ -9,9 +9,12 @@ import pytest
 from tallymill.plans.ledger.owners import current_owners
 from tallymill.plans.ledger.queries import CONTRACTS
 from tallymill.sources.catalog import read_table
+from tallymill.sources.filesystem import Location
 from tallymill.sources.literals import literal_table
+from tallymill.sources.scratch import materialize
+from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming.ledger import BalanceTracker, OwnerTracker, TransferIngest
-from tallymill.streaming.runner import KeyedTable, read_arrivals
+from tallymill.streaming.runner import KeyedTable, read_arrivals, start_stream
 from tallymill.streaming.status import StatusPublisher
 from tests.brute_force.ledger import coin_accounts, ingested_transfers
 from tests.brute_force.stakes import status_rows
@@ -99,3 +102,23 @@ def test_keyed_table_sheds_superseded_rows(spark, tmp_path):
         table.upsert(literal_table(spark, [(None, batch), (batch, 0)], "key int, value int"), batch)
     assert_same_rows(table.read(), [(None, 3), (0, 0), (1, 0), (2, 0), (3, 0)])
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"00000004.full", "00000005.append"}
+
+
+def test_many_appends_leave_few_folders_and_spare_those_of_an_earlier_run(spark, tmp_path):
+    StoredTable(spark, tmp_path).append(spark.range(1))
+    table = StoredTable(spark, tmp_path, merge_every=3, keep_superseded=2)
+    for batch in range(1, 29):
+        table.append(spark.range(batch, batch + 1, numPartitions=1))
+        assert len(table.live_versions()) <= 7 and len(list(tmp_path.iterdir())) <= 12
+    reopened = StoredTable(spark, tmp_path)
+    assert_same_rows(reopened.read(), [(batch,) for batch in range(29)])
+    assert len(reopened.live_versions()) == 3 and reopened.superseded() == [f"{tmp_path}/00000001.append"]
+
+
+def test_a_batch_leaves_nothing_in_scratch_space(spark, tmp_path):
+    earlier, files = materialize(spark.range(3)), []
+    spark.range(3).toDF("c_custkey").write.parquet(f"{tmp_path}/inbox")
+    rows = read_arrivals(spark, f"{tmp_path}/inbox", "customer")
+    start_stream(rows, lambda batch, _: files.extend(materialize(batch).inputFiles()), tmp_path, None).awaitTermination()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert earlier.count() == 3
