@@ -31,9 +31,19 @@ def word_limbs(word: str) -> list[Column]:
 
 def word_to_text(word: Column) -> Column:
     """The decimal digits of a 256-bit word of 64 hex digits."""
+    return F.coalesce(short_word_text(word), unsigned_text(_limb_array(word), WORD_LIMBS))
+
+
+def negative_word_text(word: Column) -> Column:
+    """The decimal text of a word of 64 upper-case hex digits that is negative in two's complement."""
+    inverted = _limb_array(F.translate(word, "0123456789ABCDEF", "FEDCBA9876543210"))
+    magnitude = F.transform(inverted, lambda limb, index: limb + (index == 0).cast("int"))
+    return F.concat(F.lit("-"), unsigned_text(magnitude, WORD_LIMBS))
+
+
+def _limb_array(word: Column) -> Column:
     pieces = F.reverse(F.regexp_extract_all(F.concat(F.lit("0"), word), F.lit(".{5}"), 0))
-    limbs = F.transform(pieces, lambda piece: F.conv(piece, 16, 10).cast("long"))
-    return F.coalesce(short_word_text(word), unsigned_text(limbs, WORD_LIMBS))
+    return F.transform(pieces, lambda piece: F.conv(piece, 16, 10).cast("long"))
 
 
 def short_word_text(word: Column) -> Column:
@@ -75,7 +85,7 @@ def _settled(limbs: Column) -> Column:
 
 
 def unsigned_text(limbs: Column, count: int) -> Column:
-    """The decimal digits of the first ``count`` limbs of an array, each from 0 to 2**20 - 1.
+    """The decimal digits of the first ``count`` limbs of an array, each from 0 to 2**20.
 
     This is long multiplication of the limbs with their weights, one group of digits at a time.
     """

@@ -1,11 +1,16 @@
 """What accounts hold according to the logs, exact for 256-bit amounts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
 from tallymill.functions.wide_integers import WORD_LIMBS, signed_text, word_limbs, word_to_text
-from tallymill.plans.ledger.events import ZERO_ADDRESS, multi_token_items, nft_transfers
+from tallymill.operators.grouping import with_group_values
+from tallymill.plans.ledger.events import ZERO_ADDRESS, filter_logs, multi_token_items, nft_transfers
+from tallymill.plans.ledger.owners import CHAIN_ORDER
+from tallymill.sources.scratch import materialize
 
 _LIMBS = [f"_limb{index}" for index in range(WORD_LIMBS)]
 
@@ -26,6 +31,29 @@ def net_balances(transfers: DataFrame, assets: list[str], *figures: Column) -> D
     return with_computed(totals, "balance", signed_text(_LIMBS)).drop(*_LIMBS)
 
 
+def all_holdings(
+    logs: DataFrame, accounts: Collection[str] | None = None, contracts: Collection[str] | None = None
+) -> DataFrame:
+    """A row for every NFT and multi-token that an account holds, optionally of some ``accounts`` and ``contracts``.
+
+    ``last_block`` is when the account last sent or received the token, and ``account_tokens`` the account's
+    number of rows. Markets count as holders, and the zero address holds nothing.
+    """
+    logs, token = filter_logs(logs, contracts=contracts), ["address", "token_word"]
+    last_block = F.max("block_number").alias("last_block")
+    receiver = F.max_by("to_address", F.struct(*CHAIN_ORDER)).alias("account")
+    nfts = nft_transfers(logs).groupBy(*token).agg(receiver, last_block, F.lit("1").alias("balance"))
+    multi = net_balances(multi_token_items(logs), token, last_block).where(F.col("balance").rlike("^[1-9]"))
+    held = nfts.withColumn("kind", F.lit("nft")).unionByName(multi.withColumn("kind", F.lit("multi")))
+    held = held.where(F.col("account") != ZERO_ADDRESS)
+    if accounts is not None:
+        held = held.where(F.col("account").isin([account.lower() for account in accounts]))
+    token_id = word_to_text(F.col("token_word")).alias("token_id")
+    held = materialize(held.select("account", "address", "kind", token_id, "balance", "last_block"), "holdings")
+    figures = {"account_tokens": F.count("*")}
+    return with_group_values(held, ["account"], figures, salt_by=F.struct("address", "token_id"))
+
+
 def multi_token_holdings(logs: DataFrame) -> DataFrame:
     """Every account's positive balance of every multi-token id."""
     balances = net_balances(multi_token_items(logs), ["address", "token_word"])

@@ -1,11 +1,11 @@
 """Decode raw logs with Spark expressions.
 
 A log *fits* a layout if it has its first topic and number of topics, topics and data are whole hex bytes,
-every argument lies inside the data, and strings are valid UTF-8. Other logs are passed over. A log may have
-been delivered more than once; its copies agree in all columns.
+every argument lies inside the data, integers lie in their type's range, and strings are valid UTF-8. Other
+logs are passed over. A log may have been delivered more than once; its copies agree in all columns.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import astuple
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import all_of, any_of, let, with_computed
-from tallymill.functions.wide_integers import short_word_text, word_to_text
+from tallymill.functions.wide_integers import negative_word_text, short_word_text, word_to_text
 from tallymill.plans.ledger.layouts import (
     COIN_TRANSFER,
     KNOWN_EVENTS,
@@ -31,8 +31,8 @@ ZERO_ADDRESS = "0x" + "00" * 20
 _WORD = 32
 _PLAIN_WORDS = 5
 _LAYOUT_SCHEMA = (
-    "topic string, topic_count int, event_name string, words int, plain_kinds array<string>, "
-    "arguments array<struct<name: string, kind: string, dynamic: boolean, slot: int, words: int>>"
+    "layout int, topic string, topic_count int, event_name string, words int, plain_kinds array<string>, arguments "
+    "array<struct<name: string, kind: string, size: int, dynamic: boolean, words: int, slot: int, position: int>>"
 )
 
 
@@ -131,8 +131,12 @@ def _hex_words(content: Column) -> Column:
     return F.regexp_extract_all(F.hex(content), F.lit(".{64}"), 0)
 
 
+def _hex_text(digits: Column) -> Column:
+    return F.concat(F.lit("0x"), F.lower(digits))
+
+
 def _address(word: Column) -> Column:
-    return F.concat(F.lit("0x"), F.lower(F.substring(word, 25, 40)))
+    return _hex_text(F.substring(word, 25, 40))
 
 
 def word_to_long(word: Column) -> Column:
@@ -149,6 +153,20 @@ def decode_logs(
     ``filters`` are those of `filter_logs`. The layouts are joined as a table, so the expressions are the
     same for ten of them or ten thousand.
     """
+    decoded = _decoded(logs, layouts, event, filters).withColumn("arg_names", F.col("arguments.name"))
+    return decoded.select(*LOG_KEY, "block_number", "address", "event_name", "arg_names", "arg_values")
+
+
+def decode_arguments(
+    logs: DataFrame, layouts: Sequence[EventLayout], *, event: str | None = None, **filters
+) -> DataFrame:
+    """`decode_logs` with a row per argument: its declared ``position`` from 0, ``arg_name`` and ``arg_value``."""
+    pairs = "inline(arrays_zip(arguments, arg_values)) AS (argument, arg_value)"
+    arguments = _decoded(logs, layouts, event, filters).selectExpr(*LOG_KEY, "event_name", pairs)
+    return arguments.selectExpr(*LOG_KEY, "argument.position", "event_name", "argument.name AS arg_name", "arg_value")
+
+
+def _decoded(logs: DataFrame, layouts: Sequence[EventLayout], event: str | None, filters: dict) -> DataFrame:
     by_shape = {(layout.topic, layout.topic_count): layout for layout in layouts}
     if len(by_shape) < len(set(layouts)):
         raise ValueError("two different layouts have the same first topic and number of topics")
@@ -156,13 +174,14 @@ def decode_logs(
     if not wanted:
         raise ValueError(f"no layout for the event {event!r}")
     rows = [
-        (*shape, layout.name, layout.words, layout.plain_kinds, list(map(astuple, layout.arguments)))
-        for shape, layout in wanted.items()
+        (number, *shape, layout.name, layout.words, layout.plain_kinds, list(map(astuple, layout.arguments)))
+        for number, (shape, layout) in enumerate(wanted.items())
     ]
+    known = literal_table(logs.sparkSession, rows, _LAYOUT_SCHEMA)
     shaped = (
         filter_logs(logs, **filters)
         .withColumns({"topic": F.lower(F.get("topics", 0)), "topic_count": F.array_size("topics")})
-        .join(literal_table(logs.sparkSession, rows, _LAYOUT_SCHEMA), ["topic", "topic_count"])
+        .join(known, ["topic", "topic_count"])
     )
     # Most logs hold a few plain words, which generated code converts. Lambdas, which Spark interprets, are
     # left with lists, strings and very large integers.
@@ -174,42 +193,53 @@ def decode_logs(
         .withColumn("quick", quick)
         .transform(with_computed, "arg_values", completed)
         .where("forall(arg_values, value -> value IS NOT NULL)")
-        .selectExpr(
-            *LOG_KEY,
-            "block_number",
-            "lower(address) AS address",
-            "event_name",
-            "arguments.name AS arg_names",
-            "arg_values",
-        )
+        .selectExpr(*LOG_KEY, "block_number", "lower(address) AS address", "layout", "arg_values")
+        # Only the layout's number goes through the shuffle that removes copies.
         .distinct()
+        .join(known.select("layout", "event_name", "arguments"), "layout")
     )
 
 
-def _word_text(kind: Column, word: Column, integer_text: Callable[[Column], Column]) -> Column:
+def _word_text(kind: Column, word: Column, integer_text: Column) -> Column:
     is_true = (word != "0" * 64).cast("string")
-    return (
-        F.when(kind == "address", _address(word))
-        .when(kind == "uint", integer_text(word))
-        .when(kind == "bool", is_true)
-    )
+    return F.when(kind == "address", _address(word)).when(kind == "bool", is_true).otherwise(integer_text)
 
 
 def _plain_text(slot: int) -> Column:
-    word = F.hex(F.substring("_bytes", _WORD * slot + 1, _WORD))
-    return _word_text(F.get("plain_kinds", slot), word, short_word_text)
+    kind, word = F.get("plain_kinds", slot), F.hex(F.substring("_bytes", _WORD * slot + 1, _WORD))
+    return _word_text(kind, word, F.when(kind == "uint", short_word_text(word)))
+
+
+def _sized_text(kind: Column, size: Column, word: Column) -> Column:
+    """A fixed byte string or an integer of ``size`` bytes; null for an integer outside its type's range."""
+    unused = F.substr(word, F.lit(1), 64 - 2 * size)
+    is_negative = (kind == "int") & (F.substr(word, 65 - 2 * size, F.lit(1)) >= "8")
+    return (
+        F.when(kind == "fixed", _hex_text(F.substr(word, F.lit(1), 2 * size)))
+        .when(is_negative, F.when(F.ltrim(unused, F.lit("F")) == "", negative_word_text(word)))
+        .when(F.ltrim(unused, F.lit("0")) == "", word_to_text(word))
+    )
 
 
 def _argument_text(argument: Column) -> Column:
     """The text of any argument, given as a row of a layout; null if it cannot be read."""
     kind, slot = argument["kind"], argument["slot"]
 
+    def item_text(word: Column) -> Column:
+        return _word_text(kind, word, _sized_text(kind, argument["size"], word))
+
+    def joined(items: Column) -> Column:
+        return F.when(F.forall(items, F.isnotnull), F.array_join(items, ","))
+
     def text(content: Column) -> Column:
-        items = F.transform(_hex_words(content), lambda word: _word_text(kind, word, word_to_text))
-        return F.when(kind == "string", _utf8(content)).otherwise(F.array_join(items, ","))
+        return (
+            F.when(kind == "string", _utf8(content))
+            .when(kind == "bytes", _hex_text(F.hex(content)))
+            .otherwise(let(F.transform(_hex_words(content), item_text), joined))
+        )
 
     in_place = F.substr("_bytes", slot * _WORD + 1, argument["words"] * _WORD)
-    pointed_at = _pointed_at(slot, F.when(kind == "string", 1).otherwise(_WORD))
+    pointed_at = _pointed_at(slot, F.when(kind.isin("string", "bytes"), 1).otherwise(_WORD))
     return let(F.when(argument["dynamic"], pointed_at).otherwise(in_place), text)
 
 

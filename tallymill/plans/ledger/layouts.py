@@ -1,13 +1,23 @@
 """How the arguments of contract events are laid out in raw logs."""
 
+import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from tallymill.plans.ledger.keccak import keccak256
 
-_TYPE = r"(?P<kind>address|bool|uint(?=\d))\d*(?P<list>\[(?P<count>\d*)\])?|string"
-_ARGUMENT = re.compile(rf"(?P<type>{_TYPE})(?P<indexed> indexed)? (?P<name>\w+)")
+logger = logging.getLogger(__name__)
+
+# The kind and the size in bytes of every type that fills one word.
+_WORD_TYPES = {
+    "address": ("address", 32),
+    "bool": ("bool", 32),
+    **{f"{kind}{8 * size}": (kind, size) for kind in ("uint", "int") for size in range(1, 33)},
+    **{f"bytes{size}": ("fixed", size) for size in range(1, 33)},
+}
+_TYPE = re.compile(r"(?P<item>\w+)(?P<list>\[(?P<count>[1-9]\d{0,5})?\])?")
+_DECLARATION = re.compile(r"(?P<type>\S+)(?P<indexed> indexed)?(?: (?P<name>\w+))?")
 
 
 @dataclass(frozen=True)
@@ -15,13 +25,16 @@ class Argument:
     """An argument fills ``words`` words from ``slot``, counting through the further topics and then the data.
 
     The word of a ``dynamic`` argument is the byte offset in the data of a length, which the content follows.
+    Integers and fixed byte strings use ``size`` bytes of a word. ``position`` is its place in the declaration.
     """
 
     name: str
     kind: str
+    size: int
     dynamic: bool
-    slot: int
     words: int
+    slot: int
+    position: int
 
 
 @dataclass(frozen=True)
@@ -35,28 +48,33 @@ class EventLayout:
 
     @classmethod
     def parse(cls, signature: str) -> "EventLayout":
-        """Read a signature such as ``Upgrade(address indexed owner, uint256[] ids)``.
-
-        Arguments are unsigned integers, addresses, bools, lists of these, or strings.
-        """
+        """Read a signature without tuples, such as ``Upgrade(address indexed owner, uint256[] ids)``."""
         head = re.fullmatch(r"(\w+)\((.*)\)", signature.strip())
-        if not head:
+        declared = [_DECLARATION.fullmatch(text.strip()) for text in head[2].split(",") if text] if head else [None]
+        if not all(declared):
             raise ValueError(f"not an event signature: {signature!r}")
-        declared = [_ARGUMENT.fullmatch(text.strip()) for text in head[2].split(",") if text]
-        # Of an indexed list or string, a log holds only the hash.
-        if not all(declared) or any(m["indexed"] and (m["list"] or not m["kind"]) for m in declared):
-            raise ValueError(f"cannot decode the arguments of {signature!r}")
+        return cls.from_abi({"name": head[1], "inputs": [match.groupdict() for match in declared]})
 
+    @classmethod
+    def from_abi(cls, event: Mapping) -> "EventLayout":
+        """Read one event of an ABI. Its first topic is its ``topic`` if it has one, or else its signature's hash.
+
+        Arguments are integers, addresses, bools and fixed byte strings, lists of these, strings, bytes, or
+        tuples that lie in place, which are flattened. Raises ``ValueError`` with the reason for anything else.
+        """
+        if event.get("anonymous"):
+            raise ValueError("an anonymous event has no first topic to go by")
+        inputs = event.get("inputs", [])
+        members = [(bool(item.get("indexed")), member) for item in inputs for member in _members(item)]
         arguments, slot = [], 0
-        for match in sorted(declared, key=lambda match: not match["indexed"]):
-            kind, words = match["kind"] or "string", int(match["count"] or 1)
-            arguments.append(
-                Argument(match["name"], kind, kind == "string" or match["list"] == "[]", slot, words)
-            )
-            slot += words
-        topic = keccak256(f"{head[1]}({','.join(match['type'] for match in declared)})".encode())
-        topic_count = 1 + sum(bool(match["indexed"]) for match in declared)
-        return cls(head[1], f"0x{topic.hex()}", topic_count, tuple(arguments))
+        for position, (_, member) in sorted(enumerate(members), key=lambda entry: not entry[1][0]):
+            arguments.append(Argument(*member, slot, position))
+            slot += arguments[-1].words
+        signature = f"{event['name']}({','.join(map(_canonical_type, inputs))})"
+        topic = event.get("topic") or f"0x{keccak256(signature.encode()).hex()}"
+        if not re.fullmatch("0x[0-9a-f]{64}", topic.lower()):
+            raise ValueError(f"{topic!r} is not a topic")
+        return cls(event["name"], topic.lower(), 1 + sum(indexed for indexed, _ in members), tuple(arguments))
 
     @property
     def words(self) -> int:
@@ -65,26 +83,55 @@ class EventLayout:
 
     @property
     def plain_kinds(self) -> list[str | None]:
-        """The kind of each argument that is just the word in the slot of its own number, and else None."""
+        """The kind of each argument that is the whole word in the slot of its own number, and else None."""
         return [
-            argument.kind if (argument.slot, argument.words, argument.dynamic) == (number, 1, False) else None
-            for number, argument in enumerate(self.arguments)
+            item.kind if (item.slot, item.words, item.size, item.dynamic) == (number, 1, 32, False) else None
+            for number, item in enumerate(self.arguments)
         ]
 
     def __getitem__(self, name: str) -> Argument:
         return {argument.name: argument for argument in self.arguments}[name]
 
 
-def layouts_from_abi(abi: Iterable[Mapping]) -> list[EventLayout]:
-    """The events of a contract's ABI, as its compiler writes it. Anonymous events have no topic to go by."""
+def _members(item: Mapping, path: str = "") -> Iterator[tuple[str, str, int, bool, int]]:
+    """The name, kind, size, dynamic flag and words of an ABI input, or of each member of a tuple."""
+    name = ".".join(filter(None, [path, item.get("name")]))
+    declared = _TYPE.fullmatch(item["type"])
+    if item.get("indexed") and item["type"] not in _WORD_TYPES:
+        # Of an indexed list, string or tuple, a log holds only the hash.
+        yield name, "fixed", 32, False, 1
+    elif item["type"] in ("string", "bytes"):
+        yield name, item["type"], 1, True, 1
+    elif item["type"] == "tuple":
+        members = [member for component in item["components"] for member in _members(component, name)]
+        if any(dynamic for *_, dynamic, _ in members):
+            raise ValueError(f"the tuple {name!r} does not lie in place")
+        yield from members
+    elif declared and declared["item"] in _WORD_TYPES:
+        yield name, *_WORD_TYPES[declared["item"]], declared["list"] == "[]", int(declared["count"] or 1)
+    else:
+        raise ValueError(f"cannot decode the type {item['type']!r}")
+
+
+def _canonical_type(item: Mapping) -> str:
+    base, bracket, rest = item["type"].partition("[")
+    if base == "tuple":
+        return f"({','.join(map(_canonical_type, item['components']))}){bracket}{rest}"
+    if base not in (*_WORD_TYPES, "string", "bytes"):
+        raise ValueError(f"cannot decode the type {item['type']!r}")
+    return item["type"]
 
-    def declared(argument: Mapping) -> str:
-        return f"{argument['type']}{' indexed' if argument.get('indexed') else ''} {argument['name']}"
 
-    events = (entry for entry in abi if entry.get("type") == "event" and not entry.get("anonymous"))
-    return [
-        EventLayout.parse(f"{event['name']}({','.join(map(declared, event['inputs']))})") for event in events
-    ]
+def layouts_from_abi(abi: Iterable[Mapping]) -> list[EventLayout]:
+    """The events of a contract's ABI, as its compiler writes it. Each unusable one is logged with the reason."""
+    layouts = []
+    for event in (entry for entry in abi if entry.get("type") == "event"):
+        try:
+            layouts.append(EventLayout.from_abi(event))
+        except (KeyError, ValueError) as error:
+            reason = f"it lacks {error}" if isinstance(error, KeyError) else error
+            logger.warning("the event %s is unusable: %s", event.get("name"), reason)
+    return layouts
 
 
 # The events of the coin, NFT and multi-token standards and of the game's contracts.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import any_of
 from tallymill.operators.grouping import last_per_key
+from tallymill.operators.ordering import with_group_position
 from tallymill.plans.ledger.events import ZERO_ADDRESS
 
 TOKEN_KEY = ["contract", "token_id"]
@@ -58,6 +59,26 @@ def held_tokens(transfers: DataFrame, contracts: Sequence[TokenContract]) -> Dat
     return owners.where(F.col("owner_address") != ZERO_ADDRESS)
 
 
+def audited_history(transfers: DataFrame) -> DataFrame:
+    """Every transfer of a token with its ``position`` from 1, the previous one's receiver and block, and a ``link``.
+
+    The link is ``broken`` where the sender is not the previous receiver, or for the first transfer the zero
+    address; ``unknown`` if either is null; and else ``ok``. Transfers are joined to their predecessors by
+    position, so a token with a very long history is not ordered in one task.
+    """
+    parties = ["lower(from_address) AS from_address", "lower(to_address) AS to_address"]
+    moves = transfers.where("token_id IS NOT NULL").selectExpr("transfer_id", *TOKEN_KEY, *CHAIN_ORDER, *parties)
+    placed = with_group_position(moves, TOKEN_KEY, [*CHAIN_ORDER, "transfer_id"], "place", "total")
+    previous = placed.selectExpr(
+        *TOKEN_KEY, "place + 1 AS place", "to_address AS previous_holder", "block_number AS previous_block"
+    )
+    link = f"""CASE from_address = if(place = 0, '{ZERO_ADDRESS}', previous_holder)
+               WHEN true THEN 'ok' WHEN false THEN 'broken' ELSE 'unknown' END AS link"""
+    shown = ["block_number", "from_address", "to_address", "previous_holder", "previous_block"]
+    linked = placed.join(previous, [*TOKEN_KEY, "place"], "left")
+    return linked.selectExpr("transfer_id", *TOKEN_KEY, "place + 1 AS position", *shown, link)
+
+
 def latest_reports(reports: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the remote service's latest answer for each token."""
     latest = last_per_key(reports.select(*TOKEN_KEY, *REPORT_ORDER, *columns), TOKEN_KEY, REPORT_ORDER)

@@ -1,12 +1,13 @@
 """Ready-made queries over ``chain_logs``, ``token_transfers``, ``token_registry`` and ``token_reports``."""
 
+import json
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import with_computed
-from tallymill.functions.json_columns import as_string, object_members
+from tallymill.functions.json_paths import text_if, with_values
 from tallymill.functions.wide_integers import word_to_text
 from tallymill.operators.paging import page_records, paginate
 from tallymill.operators.sizing import spread
@@ -114,10 +115,10 @@ def token_metadata_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tokens whose latest reported name contains a search term, in any case."""
     terms = F.lit(["amber", "drift", "élan", "星海"])
-    name = as_string(F.col("members.name"))
+    name = text_if(F.col("members.name"), "string")
     return (
         owners.latest_reports(read_table(spark, data_dir, "token_reports"), "payload")
-        .transform(with_computed, "members", object_members(F.col("payload"), ["name"]))
+        .transform(with_values, "members", "payload", {"name": ["name"]})
         .select(*TOKEN_KEY, name.alias("token_name"))
         .select(F.explode(terms).alias("term"), *TOKEN_KEY, "token_name")
         .where("contains(lower(token_name), term)")
@@ -129,6 +130,22 @@ def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.decode_logs(spread(read_table(spark, data_dir, "chain_logs")), layouts.KNOWN_EVENTS)
 
 
+def log_abi_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the logs by an ABI with signed, byte, tuple and hashed arguments, reporting its one unusable event."""
+    abi = json.loads((resources.files(__package__) / "sample.abi.json").read_text(encoding="utf-8"))
+    return events.decode_arguments(spread(read_table(spark, data_dir, "chain_logs")), layouts.layouts_from_abi(abi))
+
+
+def account_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every NFT and multi-token that each account holds, over all contracts."""
+    return balances.all_holdings(read_table(spark, data_dir, "chain_logs"))
+
+
+def token_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every token's transfers in order, flagging those whose sender shows that the scan missed one."""
+    return owners.audited_history(read_table(spark, data_dir, "token_transfers"))
+
+
 def contract_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from its transfer events whether each contract is a coin, an NFT or a multi-token."""
     standards = {

@@ -17,7 +17,7 @@ INTERNAL = {
     "hull": [*map(wallet, ["b0", "b5", "b6", "a2"])],
 }
 
-# Each event's arguments in the topics and in the data: @ address, ? bool, $ string, * list, 5 five words.
+# Each event's arguments in the topics and in the data: @ address, ? bool, $ string, % bytes, * list, 5 five words.
 EVENTS = [
     ("Transfer", "@from @to", "value"),
     ("Transfer", "@from @to tokenId", ""),
@@ -53,23 +53,25 @@ def _arguments(specs: list[str], data: bytes) -> dict:
             value = "true" if value else "false"
         elif spec[0] == "$":
             value = take(value + 32, *numbers(value, 1)).decode()
+        elif spec[0] == "%":
+            value = "0x" + take(value + 32, *numbers(value, 1)).hex()
         elif spec[0] == "*":
             value = numbers(value + 32, *numbers(value, 1))
         elif spec[0] == "5":
             value = numbers(at, 5)
-        arguments[spec.lstrip("@?$*5")] = value
+        arguments[spec.lstrip("@?$%*5")] = value
         at += 160 if spec[0] == "5" else 32
     return arguments
 
 
-def decoded_logs(tables):
+def decoded_logs(tables, events=EVENTS):
     for log in {(log.transaction_hash, log.log_index): log for log in tables.chain_logs}.values():
         topics = [(topic or "").lower() for topic in log.topics]
         if not all(re.fullmatch("0x[0-9a-f]{64}", topic) for topic in topics):
             continue
         if not re.fullmatch("0x([0-9a-f]{2})*", log.log_data.lower()):
             continue
-        for name, indexed, plain in EVENTS:
+        for name, indexed, plain in events:
             if len(topics) == 1 + len(indexed.split()) and topics[0] == TOPICS[name]:
                 try:
                     args = _arguments(
@@ -113,6 +115,47 @@ def log_decode(tables):
         ), texts
 
 
+def log_abi_decode(tables):
+    def signed(value: int, bits: int) -> int | None:
+        value -= 2**256 * (value >= 2**255)
+        return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+    events = [
+        ("Transfer", "@_from @_to _id", ""),
+        ("Approval", "@owner @spender", "value"),
+        ("ApprovalForAll", "owner @operator", "?approved"),
+        ("Create", "", "tokenId pic_id %class $name"),
+        ("Buy", "", "@order.buyer 5order.amounts"),
+        ("ClaimToken", "", "@claimer amount nonce"),
+    ]
+    typed = {
+        ("Transfer", "_id"): "0x{:064x}".format,
+        ("Approval", "value"): lambda value: signed(value, 256),
+        ("ApprovalForAll", "owner"): "0x{:064x}".format,
+        ("Create", "pic_id"): lambda value: signed(value, 16),
+        ("Buy", "order.amounts"): lambda values: ",".join(map(str, values)) if max(values) < 256 else None,
+        ("ClaimToken", "amount"): lambda value: signed(value, 72),
+    }
+    for log in decoded_logs(tables, events):
+        values = {name: typed.get((log.event, name), str)(value) for name, value in log.args.items()}
+        for position, name in enumerate(values if None not in values.values() else []):
+            shown = "" if name.startswith("_") else name
+            yield log.transaction_hash, log.log_index, position, log.event, shown, str(values[name])
+
+
+def account_holdings(tables):
+    moves = sorted(_transfers(tables, "tokenId"), key=_chain_order)
+    last = {(log.address, str(log.args["tokenId"])): log for log in moves}
+    rows = [(log.to, address, "nft", token, "1", log.block_number) for (address, token), log in last.items()]
+    touched = {}
+    for *_, block, address, _, sender, receiver, token, _ in sorted(multi_token_moves(tables), key=lambda row: row[3]):
+        touched[address, sender, token] = touched[address, receiver, token] = block
+    for address, account, token, balance in multi_token_balances(tables):
+        rows.append((account, address, "multi", token, balance, touched[address, account, token]))
+    counts = Counter(row[0] for row in rows)
+    return [(*row, counts[row[0]]) for row in rows if row[0] != ZERO]
+
+
 def contract_standards(tables):
     def standard(log) -> str:
         return "multi_token" if log.event != "Transfer" else "nft" if "tokenId" in log.args else "coin"

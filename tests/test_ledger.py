@@ -2,8 +2,8 @@ import hashlib
 
 import pytest
 
-from tallymill.plans.ledger import blocks, queries
-from tallymill.plans.ledger.events import decode_logs
+from tallymill.plans.ledger import balances, blocks, queries
+from tallymill.plans.ledger.events import decode_arguments, decode_logs
 from tallymill.plans.ledger.keccak import keccak256
 from tallymill.plans.ledger.layouts import KNOWN_EVENTS, EventLayout, layouts_from_abi
 from tallymill.plans.ledger.sync import Ledger
@@ -11,7 +11,7 @@ from tallymill.sources.catalog import TABLES, read_table
 from tallymill.sources.literals import literal_table
 from tests.brute_force import ledger as brute_force
 from tests.odd_tables import TOPICS, wallet, words
-from tests.support import Tables, assert_same_rows, final_plan, rows_of
+from tests.support import Tables, assert_same_rows, final_plan, plan_of, rows_of, written_frames
 
 TOKEN_COLUMNS = ["contract", "token_id", "owner_address", "ship_class", "ship_name", "hull_type"]
 OTHER_COLUMNS = ["registry_id", "status", "total_reward", "books", "attrs"]
@@ -34,7 +34,7 @@ def open_ledger(spark, table, tmp_path):
 def test_a_stop_at_any_write_neither_loses_nor_doubles_rows(
     open_ledger, table, odd_dir, monkeypatch, stopped, write
 ):
-    def stop(rows):
+    def stop(rows, **options):
         raise InterruptedError
 
     ledger = open_ledger()
@@ -64,6 +64,16 @@ def test_sync_resumes_at_the_saved_position(open_ledger, table, odd_dir):
     assert set(open_ledger().scan_positions().values()) == {4_900_000}
 
 
+def test_a_later_refresh_reads_only_later_blocks(open_ledger, table, odd_dir):
+    logs, reports = table("chain_logs"), table("token_reports")
+    open_ledger().run(logs.where(logs.block_number <= 4_200_003), reports)
+    with written_frames() as written:
+        tokens = open_ledger().run(logs, reports).select(*TOKEN_COLUMNS, "last_block")
+    assert_same_rows(tokens, [row[:7] for row in brute_force.token_ledger_run(Tables(odd_dir))])
+    [owners] = [frame for frames in written.values() for frame in frames if frame.columns[3:] == ["last_block"]]
+    assert "GreaterThan(block_number,4200003)" in plan_of(owners)
+
+
 @pytest.mark.parametrize("step", [Ledger.refresh_tokens, Ledger.repair_from_reports])
 def test_registry_steps_keep_other_columns_and_can_be_repeated(open_ledger, table, step):
     ledger, before = open_ledger(), table("token_registry")
@@ -108,13 +118,54 @@ def test_decoding_by_a_contracts_abi(spark):
     assert rows_of(decoded) == [("0x1", 0, 1, "0xc", "Gift", ("kind", "flags", "to"), values)]
 
 
+def test_every_width_of_integers_and_byte_strings(spark):
+    cases = []
+    for size in range(1, 33):
+        half, word = 2 ** (8 * size - 1), int.from_bytes(bytes(range(200, 232)))
+        cases += [(f"uint{8 * size}", value, value < 2 * half and str(value)) for value in (2 * half - 1, 2**256 - 1)]
+        signed = [0, -1, -half, half - 1, *([-half - 1, half] if size < 32 else [])]
+        cases += [(f"int{8 * size}", value, -half <= value < half and str(value)) for value in signed]
+        cases.append((f"bytes{size}", word, "0x" + bytes(range(200, 200 + size)).hex()))
+    layouts = {kind: EventLayout.parse(f"Set({kind})") for kind, _, _ in cases}
+    logs = [
+        ("0x1", number, 1, None, 0, "0xc", [layouts[kind].topic], "0x" + words(value % 2**256))
+        for number, (kind, value, _) in enumerate(cases)
+    ]
+    decoded = decode_arguments(literal_table(spark, logs, TABLES["chain_logs"].schema), list(layouts.values()))
+    assert_same_rows(decoded, [("0x1", n, 0, "Set", "", text) for n, (*_, text) in enumerate(cases) if text])
+
+
+def test_tuples_are_flattened_and_unusable_events_reported(spark, caplog):
+    pair = {"name": "pair", "type": "tuple", "components": [{"name": "a", "type": "int8"}, {"name": "b", "type": "bool"}]}
+    events = [
+        {"name": "Odd", "inputs": [{"name": "x", "type": "nosuchtype"}]},
+        {"name": "Hidden", "inputs": [], "anonymous": True},
+        {"name": "Grant", "inputs": [pair, {"name": "role", "type": "string", "indexed": True}, {"type": "bytes"}]},
+    ]
+    layouts = layouts_from_abi([event | {"type": "event"} for event in events])
+    assert "Odd is unusable: cannot decode the type 'nosuchtype'" in caplog.text and "Hidden" in caplog.text
+    topics = ["0x" + keccak256(b"Grant((int8,bool),string,bytes)").hex(), "0x" + words(0xAB)]
+    log = ("0x1", 0, 1, None, 0, "0xc", topics, "0x" + words(2**256 - 2, 1, 96, 2) + "FF00")
+    decoded = decode_arguments(literal_table(spark, [log, log], TABLES["chain_logs"].schema), layouts)
+    expected = [(0, "pair.a", "-2"), (1, "pair.b", "true"), (2, "role", topics[1]), (3, "", "0xff00")]
+    assert_same_rows(decoded.select("position", "arg_name", "arg_value"), expected)
+
+
+def test_holdings_of_chosen_accounts_and_contracts(table, odd_dir):
+    rows = brute_force.account_holdings(Tables(odd_dir))
+    account, contract = rows[0][:2]
+    wanted = [row[:-1] for row in rows if row[:2] == (account, contract)]
+    found = balances.all_holdings(table("chain_logs"), [account.upper()], [contract.upper()])
+    assert_same_rows(found, [(*row, len(wanted)) for row in wanted])
+
+
 def test_topics_follow_from_the_signatures():
     assert {layout.name: layout.topic for layout in KNOWN_EVENTS} == TOPICS
     for size in (0, 135, 136, 300):
         assert keccak256(b"x" * size, padding=0x06) == hashlib.sha3_256(b"x" * size).digest()
 
 
-@pytest.mark.parametrize("arguments", ["", "(int256 x)", "(uint x)", "(string indexed x)", "(uint256[][] x)"])
+@pytest.mark.parametrize("arguments", ["", "(int7 x)", "(uint x)", "(bytes33 indexed x)", "(uint256[][] x)"])
 def test_undecodable_signatures_are_refused(arguments):
     with pytest.raises(ValueError):
         EventLayout.parse(f"Gift{arguments}")
