@@ -22,6 +22,7 @@ from tallymill.plans.ledger.layouts import KNOWN_EVENTS, layouts_from_abi
 from tallymill.plans.ledger.owners import TokenContract
 from tallymill.plans.ledger.sync import Ledger
 from tallymill.plans.network import domains, geo_loading, ip_lists, selectors
+from tallymill.plans.registry.checking import Reference, UniqueKey, find_violations
 from tallymill.plans.registry.cloning import clone_tables
 from tallymill.plans.stakes.status import stake_counts, status_at, status_messages
 from tallymill.plans.synthetic.rows import fill_employees
@@ -214,11 +215,20 @@ def filter_groups(
 
 
 @command
-def clone(spark: SparkSession, names: Sequence[str], *, data: str, output: str) -> None:
-    """Copy tables together with their not-null and uniqueness rules."""
+def clone(spark: SparkSession, names: Sequence[str], *, output: str, data: str | None = None) -> None:
+    """Copy tables from a folder or the catalog together with their not-null and uniqueness rules."""
     clone_tables(spark, data, names, output)
 
 
+@command
+def check_constraints(spark: SparkSession, rules: str, *, output: str | None = None) -> None:
+    """List the values in catalog tables that break the unique keys and references of a TOML or JSON file."""
+    settings = _settings(rules)
+    kinds = {"unique": UniqueKey, "references": Reference}
+    declared = [kind(**rule) for section, kind in kinds.items() for rule in settings.get(section, [])]
+    _deliver(find_violations(spark, declared), output)
+
+
 @command
 def employees(spark: SparkSession, rows: int, *, output: str, seed: int = 0) -> None:
     """Add invented employees to a table."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
 from tallymill.session import run_together
-from tallymill.sources.catalog import TABLES, table_path
+from tallymill.sources.catalog import TABLES, catalog_table, table_path
 from tallymill.sources.constraints import ConstrainedTable, is_required, is_unique, with_rules
 from tallymill.sources.literals import literal_table
 
@@ -17,15 +17,16 @@ _COLUMN_SCHEMA = (
 )
 
 
-def clone_tables(spark: SparkSession, data_dir: str, names: Sequence[str], output: str) -> DataFrame:
+def clone_tables(spark: SparkSession, data_dir: str | None, names: Sequence[str], output: str) -> DataFrame:
     """Create ``<output>/<name>copy`` for each table, load its rows, and describe the copies' columns.
 
-    Columns are discovered from the files. Rules are those recorded in the files and those the catalog
-    declares. A load that breaks them raises ``ConstraintError`` and leaves the copy as it was.
+    Columns are discovered from the files in ``data_dir``, or without one from Spark's catalog. Rules are those
+    recorded there and those that `TABLES` declares. A load that breaks them raises ``ConstraintError`` and
+    leaves the copy as it was.
     """
 
     def clone(name: str) -> DataFrame:
-        source = spark.read.parquet(table_path(data_dir, name))
+        source = spark.read.parquet(table_path(data_dir, name)) if data_dir else catalog_table(spark, name)
         rules = (TABLES[name].required, TABLES[name].unique) if name in TABLES else ()
         copy = ConstrainedTable(spark, f"{output}/{name}copy", with_rules(source.schema, *rules))
         copy.insert(source)

@@ -1,18 +1,23 @@
 """Ready-made queries over ``token_registry`` and the tables that feed it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import contains_all
 from tallymill.operators.changes import update_from, upsert, with_next_ids
 from tallymill.operators.get_or_create import get_or_create
+from tallymill.operators.grouping import last_per_key
 from tallymill.operators.joins import lookup
 from tallymill.operators.sizing import measured
 from tallymill.plans.ledger.owners import CHAIN_ORDER, REPORT_ORDER, TOKEN_KEY
+from tallymill.plans.registry.checking import Reference, UniqueKey, find_violations
 from tallymill.plans.registry.cloning import clone_tables
 from tallymill.plans.registry.ships import rank_ships, ship_records
 from tallymill.session import run_together
 from tallymill.sources.catalog import read_table
+from tallymill.sources.constraints import enforce_rules
 from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.stored_table import scratch_table
 
@@ -94,14 +99,18 @@ def token_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each token's latest reported holder into the stored registry, inserting unknown tokens."""
+    """Merge each token's latest reported holder into the stored registry, inserting unknown tokens.
+
+    Of a token that is registered twice, the row with the greater ``registry_id`` stays.
+    """
     registry = scratch_table(spark, "registry", read_table(spark, data_dir, "token_registry"))
-    stored = registry.read()
+    stored = last_per_key(registry.read(), TOKEN_KEY, ["registry_id"])
     reports = read_table(spark, data_dir, "token_reports")
     changes = reports.selectExpr(*TOKEN_KEY, "owner_of AS owner_address", *REPORT_ORDER)
     merged = materialize(upsert(stored, changes, TOKEN_KEY, REPORT_ORDER, action="action"), "merged")
-    inserted = with_next_ids(merged.where("action = 'inserted'"), stored, "registry_id", TOKEN_KEY)
-    registry.replace(merged.where("action <> 'inserted'").unionByName(inserted).drop("action"))
+    inserted = with_next_ids(merged.where("action = 'inserted'"), registry.read(), "registry_id", TOKEN_KEY)
+    unique = partial(enforce_rules, schema=stored.schema, keys=[TOKEN_KEY])
+    registry.replace(merged.where("action <> 'inserted'").unionByName(inserted).drop("action"), check=unique)
     return merged.select(*TOKEN_KEY, "owner_address", "ship_name", "status", "total_reward", "action")
 
 
@@ -144,3 +153,22 @@ def table_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the registry, the transfers and the stakes with their rules, and describe the copies' columns."""
     names = ["token_registry", "token_transfers", "stakes"]
     return clone_tables(spark, data_dir, names, scratch_path(spark, "copies"))
+
+
+def catalog_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value that breaks a unique key or a reference among tokens, stakes and networks."""
+    # The views go into a session of their own, where they cannot hide or replace any of the caller's.
+    session = spark.newSession()
+    for name in ("token_registry", "token_transfers", "stakes", "geo_networks", "geo_locations"):
+        read_table(session, data_dir, name).createTempView(name)
+    rules = [
+        UniqueKey("registry_key", "token_registry", TOKEN_KEY),
+        UniqueKey("transfer_key", "token_transfers", ["contract", "transaction_hash", "log_index"]),
+        Reference("transfer_token", "token_transfers", TOKEN_KEY, "token_registry", TOKEN_KEY),
+        Reference("stake_ship", "stakes", ["ship_id"], "token_registry", ["token_id"], "contract = 'ship'"),
+        Reference("network_location", "geo_networks", ["geoname_id"], "geo_locations", ["geoname_id"]),
+        Reference(
+            "network_registered", "geo_networks", ["registered_country_geoname_id"], "geo_locations", ["geoname_id"]
+        ),
+    ]
+    return scratch_table(spark, "violations").replace(find_violations(session, rules))

@@ -110,6 +110,7 @@ TABLES = {
         required=("fetch_id", "fetched_at", "is_html"),
         unique=("fetch_id",),
     ),
+    "unmarked_bodies": TableDefinition("body_id bigint, body binary", required=("body_id",), unique=("body_id",)),
     "documents": TableDefinition("doc_id bigint, text string", required=("doc_id",), unique=("doc_id",)),
     "events": TableDefinition("event_id bigint, ts timestamp, user_id bigint", required=("event_id",)),
     "customer": TableDefinition("c_custkey bigint", required=("c_custkey",), unique=("c_custkey",)),
@@ -125,6 +126,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].schema).parquet(table_path(data_dir, name))
 
 
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table or view that Spark's catalog knows by ``name``, with the columns that it records."""
+    if not spark.catalog.tableExists(name):
+        raise ValueError(f"the catalog has no table {name!r}")
+    return spark.table(name)
+
+
 def read_list_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The stored lines of all hand-kept lists of one kind: ip, rule, keyword or group."""
     lines = read_table(spark, data_dir, "list_lines")

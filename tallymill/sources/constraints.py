@@ -1,6 +1,6 @@
 """Not-null and uniqueness rules, kept in a schema's field metadata and enforced on insert."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +41,20 @@ def with_rules(
     return StructType(fields)
 
 
-def enforce_rules(rows: DataFrame, schema: StructType) -> None:
-    """Raise `ConstraintError` if ``rows`` break rules of ``schema``. As in SQL, nulls never count as repeats."""
+def enforce_rules(rows: DataFrame, schema: StructType, keys: Collection[Sequence[str]] = ()) -> None:
+    """Raise `ConstraintError` if ``rows`` break rules of ``schema`` or repeat one of the composite ``keys``.
+
+    As in SQL, nulls never count as repeats.
+    """
     offences = []
     if required := [field.name for field in schema if is_required(field)]:
         rules = F.array(*(F.when(F.isnull(quoted(name)), f"{name} must not be null") for name in required))
         incomplete = rows.where(any_of(F.isnull(quoted(name)) for name in required))
         offences.append(incomplete.select(F.explode(rules).alias("rule")))
-    for name in (field.name for field in schema if is_unique(field)):
-        repeats = (
-            rows.groupBy(F.col(quoted(name)).alias("value")).count().where("value IS NOT NULL AND count > 1")
-        )
-        offences.append(repeats.select(F.lit(f"{name} must be unique").alias("rule")))
+    for key in [*([field.name] for field in schema if is_unique(field)), *keys]:
+        complete = rows.where(~any_of(F.isnull(quoted(name)) for name in key))
+        repeats = complete.groupBy(*map(quoted, key)).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        offences.append(repeats.select(F.lit(f"{', '.join(key)} must be unique").alias("rule")))
     if offences and (broken := reduce(DataFrame.union, offences).agg(F.collect_set("rule")).first()[0]):
         raise ConstraintError("; ".join(sorted(broken)))
 

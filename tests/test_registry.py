@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallymill.plans.registry import queries
+from tallymill.plans.registry.checking import Reference, UniqueKey, find_violations
 from tallymill.plans.registry.cloning import clone_tables
 from tallymill.plans.registry.ships import rank_ships, ship_directory
 from tallymill.sources.catalog import TABLES, read_table
-from tallymill.sources.constraints import ConstraintError
+from tallymill.sources.constraints import ConstraintError, enforce_rules
 from tallymill.sources.stored_table import StoredTable
 from tests.support import Tables, assert_same_rows, write_tables
 
@@ -47,3 +48,25 @@ def test_a_ship_registered_twice_is_listed_once(spark, tmp_path, given_dir):
     ]
     write_tables(tmp_path, {"token_registry": entries}, like=given_dir)
     assert_same_rows(ship_directory(read_table(spark, tmp_path, "token_registry")), [(7, "name 2", None)])
+
+
+def test_an_upsert_leaves_one_row_for_a_token_registered_twice(spark, tmp_path, given_dir):
+    entries = [{"registry_id": n, "contract": "ship", "token_id": 7, "ship_name": f"name {n}"} for n in (2, 1)]
+    write_tables(tmp_path, {"token_registry": entries, "token_reports": []}, like=given_dir)
+    assert_same_rows(queries.token_upsert(spark, tmp_path).select("token_id", "ship_name"), [(7, "name 2")])
+    registry = read_table(spark, tmp_path, "token_registry")
+    with pytest.raises(ConstraintError, match="contract, token_id must be unique"):
+        enforce_rules(registry, registry.schema, [["contract", "token_id"]])
+
+
+def test_views_are_checked_and_cloned_by_name(spark, tmp_path):
+    session = spark.newSession()
+    session.sql("VALUES (1, 'a'), (1, 'a'), (2, NULL), (2, NULL), (3, 'A') AS t(id, code)").createTempView("items")
+    session.sql("VALUES ('a'), ('a') AS t(code)").createTempView("codes")
+    rules = [UniqueKey("key", "items", ["code", "id"]), Reference("known", "items", ["code"], "codes", ["code"])]
+    assert_same_rows(find_violations(session, rules), [("key", "items", "a|1", 2), ("known", "items", "A", 1)])
+    for rule, named in [(UniqueKey("x", "nothing", ["id"]), "nothing"), (UniqueKey("x", "items", ["size"]), "size")]:
+        with pytest.raises(ValueError, match=named):
+            find_violations(session, [rule])
+    clone_tables(session, None, ["items"], tmp_path)
+    assert_same_rows(StoredTable(session, tmp_path / "itemscopy").read(), session.table("items"))
