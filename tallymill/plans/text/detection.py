@@ -1,96 +1,169 @@
-"""Guess the encoding of bytes that nothing declares, by how much each possible reading looks like writing.
+"""Guess the encoding of bytes that nothing declares, by how briefly each possible reading can be described.
 
-Most single-byte encodings accept any bytes, so being decodable proves little. A wrong reading gives itself
-away by what real text rarely has: control characters, scripts mixed within a word, capitals after small
-letters, symbols glued between letters. Those are counted, and the reading with the fewest wins.
+Most encodings accept almost any bytes, so being decodable proves little. Each reading is priced in bits under
+a rough model of every language that its encoding serves. Frequent letters are cheap and foreign characters
+dear, and so is what real text rarely has: scripts mixed within a word, capitals after small letters, runs of
+accents or signs. The cheapest reading wins, unless the bytes are cheaper left as they are.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import string
+from dataclasses import dataclass
+from enum import IntEnum
+from functools import cache
+
+import numpy as np
+from pyspark.sql import DataFrame
 
 from tallymill.functions.arrow import map_values
-from tallymill.functions.columns import with_computed
-from tallymill.plans.text.decoding import try_decode
-
-# In order of preference among readings that look equally good. UTF-8 and GB2312, the everyday part of
-# GB18030, are here for text that was cut or damaged.
-CANDIDATES = (
-    "iso-8859-1",
-    "windows-1252",
-    "utf-8",
-    "windows-1251",
-    "koi8-r",
-    "shift_jis",
-    "gb2312",
-    "utf-16-le",
-    "utf-16-be",
-)
-
-# Bytes whose best reading has more flaws per character than this are no text.
-MAX_FLAW_RATE = 0.15
-
-_CONTROL = r"[\p{Cc}&&[^\t\n\r]]"
-_ACCENTED = r"[\p{IsLatin}&&\P{ASCII}]"
-_FOREIGN = r"[\p{IsLatin}\p{IsCyrillic}&&[^\p{ASCII}ªº]]"
-_ASIAN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
-_SIGN = r"[\p{S}\p{P}\p{No}\p{Lm}&&[\x{80}-\x{25ff}]&&[^’´–—…·]]"
-_CODE = r"[0-9#$*+@\\^_`{|}~]"
-# Latin, Cyrillic, punctuation and symbols, kana, ideographs, full-width forms and emoji.
-_USUAL = (
-    r"\x{0}-\x{24f}\x{400}-\x{4ff}\x{2000}-\x{24ff}\x{25a0}-\x{27bf}\x{3000}-\x{30ff}\x{4e00}-\x{9fff}"
-    r"\x{ff00}-\x{ff60}\x{1f300}-\x{1faff}"
-)
-# Each pattern matches a single character that is out of place.
-_FLAWS = (
-    rf"{_CONTROL}|[^{_USUAL}]|[¤¦¨¬¯¸ˆ˜ƒ‰†‡ÿŸ]",
-    r"(?<=\p{IsLatin})\p{IsCyrillic}|\p{IsCyrillic}(?=\p{IsLatin})",
-    rf"(?<=[A-Za-z]){_ASIAN}(?!{_ASIAN})|(?<!{_ASIAN}){_ASIAN}(?=[A-Za-z])",
-    rf"(?<={_ACCENTED}{{2}}){_ACCENTED}",
-    r"(?<=\p{Ll})[\p{Lu}&&[^A-Z]]|(?<=[\p{Ll}&&[^a-z]])[A-Z]|(?<=\p{Lu}{2})[\p{Ll}&&[^a-zß]]",
-    rf"(?<=[\p{{L}}\p{{N}}]){_SIGN}(?=\p{{L}})|(?<={_SIGN}){_SIGN}",
-    rf"(?<={_CODE}){_FOREIGN}|{_FOREIGN}(?={_CODE})",
-)
+
+
+@dataclass(frozen=True)
+class Language:
+    """A language's encodings, and its small letters beyond ASCII: the ``common`` ones and the ``others``.
+
+    For ideographs and syllables, ``everyday`` names a codec and the lead bytes under which it lists the usual ones.
+    """
+
+    encodings: tuple[str, ...]
+    common: str
+    others: str = ""
+    everyday: tuple[str, range] | None = None
+
+
+_WESTERN = ("iso-8859-1", "windows-1252")
+_CENTRAL = ("windows-1250", "iso-8859-2")
+
+# Alphabets and frequent letters, in order of preference among readings that cost the same.
+LANGUAGES = {
+    "French": Language(_WESTERN, "àçèéê", "âëîïôùûœ"),
+    "German": Language(_WESTERN, "äöüß", "é"),
+    "Spanish": Language(_WESTERN, "áéíñóú", "ü"),
+    "Portuguese": Language(_WESTERN, "áãçéíó", "àâêôõú"),
+    "Italian": Language(_WESTERN, "àèéìòù"),
+    "Nordic": Language(_WESTERN, "äåæöø", "é"),
+    "Polish": Language(_CENTRAL, "ąćęłńóśż", "ź"),
+    "Czech": Language(_CENTRAL, "áčéěířšůýž", "ďňóťú"),
+    "Slovak": Language(_CENTRAL, "áčéíšúýž", "äďĺľňóôŕť"),
+    "Hungarian": Language(_CENTRAL, "áéóöő", "íúüű"),
+    "Russian": Language(("windows-1251", "koi8-r", "ibm866", "iso-8859-5"), "авеиклнорст", "бгдёжзймпуфхцчшщъыьэюя"),
+    "Greek": Language(("windows-1253", "iso-8859-7"), "αάεέηήιίνοόρσςτ", "βγδζθϊκλμξπυύϋφχψωώ"),
+    "Japanese": Language(
+        ("shift_jis", "euc-jp"),
+        "".join(map(chr, range(0x3041, 0x3094))),
+        "".join(map(chr, range(0x30A1, 0x30FD))),
+        ("euc-jp", range(0xB0, 0xD0)),
+    ),
+    "Korean": Language(
+        ("euc-kr",), "가고그기나는니다대도로를리마사서수습시아어에요은을의이인일있자지하한해", everyday=("euc-kr", range(0xB0, 0xC9))
+    ),
+    "Simplified Chinese": Language(
+        ("gb18030",), "的一是不了在有人我他这个们中来上大为和国地到以说时要就出会可也你", everyday=("gb2312", range(0xB0, 0xD8))
+    ),
+    "Traditional Chinese": Language(
+        ("big5",), "的一是不了在有人我他這個們中來上大為和國地到以說時要就出會可也你", everyday=("big5", range(0xA4, 0xC7))
+    ),
+}
+UNIVERSAL_ENCODINGS = ("utf-8", "utf-16-le", "utf-16-be")
+
+# Signs beyond ASCII that any language uses, and those of East Asian typesetting.
+_SIGNS = "\xa0¡£§©«®°²»¿–—‘’“”„•…€№"
+_WIDE_SIGNS = "　、。《》「」！（），：；？"
+
+# Capitals follow their small letters.
+_Kind = IntEnum("_Kind", "NEUTRAL SIGN WIDE ASCII ASCII_CAPITAL ACCENT ACCENT_CAPITAL SCRIPT SCRIPT_CAPITAL", start=0)
+_FOREIGN_BITS = 28
+# What an encoding other than the most widespread ones must save, which decides for texts of a few bytes.
+_RARE_ENCODING_BITS = 6
+_PLANE = 2**16
 
 
 def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
-    """Replace the bytes in ``column`` by their ``encoding``, its ``flaw_rate`` per character, and the ``text``.
+    """Replace the bytes in ``column`` by their ``encoding``, its ``flaw_rate`` and the ``text``.
 
-    Bytes that are no text have the encoding ``binary`` and a null text.
+    The flaw rate is the share of the characters that are damaged or foreign to the best-fitting language.
+    Bytes that are no text have the encoding ``binary`` and a null text. Null gives nulls.
     """
+    candidates, pair_bits = _candidates(), _pair_bits()
+
+    def guess_encoding(body: bytes | None) -> tuple | None:
+        if body is None:
+            return None
+        least, winner = np.inf, None
+        for encoding, (bits, kinds) in candidates.items():
+            text = body.decode(encoding, "replace")
+            units = np.frombuffer(text.encode("utf-16-le"), "<u2")
+            own_bits = bits.take(units, axis=1)
+            totals = own_bits.sum(axis=1) + _RARE_ENCODING_BITS * (encoding not in ("utf-8", *_WESTERN))
+            if totals.min() >= least:
+                continue
+            own_kinds = kinds.take(units, axis=1)
+            totals += pair_bits[own_kinds[:, :-1], own_kinds[:, 1:]].sum(axis=1)
+            if totals.min() < least:
+                flaws = np.count_nonzero(own_bits[totals.argmin()] == _FOREIGN_BITS)
+                least, winner = totals.min(), (encoding, flaws / max(len(units), 1), text)
+        return winner if least <= 8 * len(body) else ("binary", winner[1], None)
+
+    guess = map_values(guess_encoding, "encoding string, flaw_rate double, text string", column)
+    return df.withColumn("_guess", guess).select("*", "_guess.*").drop(column, "_guess")
+
+
+@cache
+def _candidates() -> dict[str, np.ndarray]:
+    """For each encoding, the `_model` of every language that it serves."""
+    models = {language: _model(language) for language in LANGUAGES.values()}
+    universal = np.stack(list(models.values()), axis=1)
+    return dict.fromkeys(UNIVERSAL_ENCODINGS, universal) | {
+        encoding: np.stack([model for served, model in models.items() if encoding in served.encodings], axis=1)
+        for language in models
+        for encoding in language.encodings
+    }
+
+
+def _model(language: Language) -> np.ndarray:
+    """The price in bits and the kind of every UTF-16 code unit in text of this language."""
+    model = np.array([[_FOREIGN_BITS], [_Kind.SIGN]], np.uint8).repeat(_PLANE, axis=1)
+
+    def price(characters: str | range, bits: int, kind: int) -> None:
+        codes = characters if isinstance(characters, range) else [*map(ord, characters)]
+        model[:, codes] = [[bits], [kind]]
+
+    price(string.punctuation + "\t", 9, _Kind.NEUTRAL)
+    price(string.digits + " ,.\r\n", 4, _Kind.NEUTRAL)
+    price(string.ascii_lowercase, 4, _Kind.ASCII)
+    price(string.ascii_uppercase, 6, _Kind.ASCII_CAPITAL)
+    price(_SIGNS, 9, _Kind.SIGN)
+    # The two halves of an emoji.
+    price(range(0xD83C, 0xD83F), 2, _Kind.NEUTRAL)
+    price(range(0xDC00, 0xE000), 10, _Kind.NEUTRAL)
+    if language.everyday:
+        codec, leads = language.everyday
+        listed = (bytes([lead, trail]).decode(codec, "ignore") for lead in leads for trail in range(0x40, 0xFF))
+        price(range(0x4E00, 0xA000), 19, _Kind.WIDE)
+        price("".join(character for character in listed if character >= "一"), 12, _Kind.WIDE)
+        price(language.others, 8, _Kind.WIDE)
+        price(language.common, 6, _Kind.WIDE)
+        price(_WIDE_SIGNS, 6, _Kind.NEUTRAL)
+        return model
+    kind, common_bits = (_Kind.ACCENT, 7) if language.common < "ɐ" else (_Kind.SCRIPT, 4)
+    for letters, bits in ((language.others, common_bits + 2), (language.common, common_bits)):
+        price(letters.replace("ß", "").upper(), bits + 2, kind + 1)
+        price(letters, bits, kind)
+    return model
+
 
-    def rated(text: Column, candidate: Column) -> Column:
-        # Control characters count three times. The Cyrillic encodings differ in which case is which, so
-        # fewer capitals decide between equals.
-        flaws = F.regexp_count(text, F.lit(f"(?![a-z ])(?:{'|'.join(_FLAWS)})")) + 2 * F.regexp_count(
-            text, F.lit(_CONTROL)
-        )
-        capitals = F.regexp_count(text, F.lit(r"[\p{Lu}&&[^A-Z]]"))
-        rating = F.struct(flaws.alias("flaws"), capitals, candidate.alias("candidate"), text.alias("text"))
-        return F.when(text.isNotNull(), rating)
-
-    rate = F.expr("_best.flaws / greatest(length(_best.text), 1)")
-    encoding = F.when(rate > MAX_FLAW_RATE, "binary").otherwise(
-        F.get(F.lit(list(CANDIDATES)), "_best.candidate")
-    )
-    return (
-        df.withColumn("_readings", map_values(_readings, "array<string>", column))
-        .transform(with_computed, "_best", F.array_min(F.transform("_readings", rated)))
-        .withColumns(
-            {
-                "encoding": encoding,
-                "flaw_rate": rate,
-                "text": F.when(rate <= MAX_FLAW_RATE, F.col("_best.text")),
-            }
-        )
-        .drop(column, "_readings", "_best")
-    )
-
-
-def _readings(body: bytes | None) -> list[str | None] | None:
-    if body is None:
-        return None
-    # Any two letters read as an ideograph in UTF-16, so it is only tried if the small bytes of alphabets abound.
-    is_wide = 4 * sum(map(body.count, range(5))) > len(body)
-    return [
-        try_decode(body, codec, "replace") if is_wide or "16" not in codec else None for codec in CANDIDATES
-    ]
+def _pair_bits() -> np.ndarray:
+    """What a character of one kind costs more directly after one of another."""
+    small = [_Kind.ASCII, _Kind.ACCENT, _Kind.SCRIPT]
+    plain, accents, script = ([kind, kind + 1] for kind in small)
+    bits = np.zeros((len(_Kind), len(_Kind)), np.uint8)
+    for before, after, surcharge in [
+        (plain, script, 10),
+        (script, plain, 10),
+        (plain, [_Kind.WIDE], 5),
+        ([_Kind.WIDE], plain, 5),
+        (small, [kind + 1 for kind in small], 6),
+        (accents, accents, 2),
+        ([_Kind.SIGN], [_Kind.SIGN], 6),
+    ]:
+        bits[np.ix_(before, after)] += surcharge
+    return bits

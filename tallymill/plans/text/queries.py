@@ -68,3 +68,9 @@ def body_charset_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_guessed_encoding(unexplained.select("fetch_id", "body"), "body").withColumnRenamed(
         "text", "body_text"
     )
+
+
+def unmarked_body_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guess the encoding of every plain-text body that declares none, and decode it."""
+    bodies = spread(read_table(spark, data_dir, "unmarked_bodies"))
+    return with_guessed_encoding(bodies, "body").withColumnRenamed("text", "body_text")

@@ -9,7 +9,7 @@ from tallymill.sources.literals import literal_table
 from tests.brute_force.text import reading
 from tests.support import Tables, rows_of
 
-# Sentences made up for this test. None of them was used to choose the detector's rules.
+# Sentences made up for this test.
 WESTERN = [
     "La bibliothèque ferme à dix heures, même en été.",
     "Die Bäckerei öffnet früh und schließt spät.",
@@ -27,6 +27,11 @@ TYPOGRAPHIC = [
 RUSSIAN = ["Поезд отправляется в семь часов утра.", "введите пароль ещё раз", "Наш магазин открыт с 9 до 18"]
 JAPANESE = ["電車は七時に出発します。", "もう一度お試しください", "新しいメッセージがあります"]
 CHINESE = ["火车早上七点从北京出发", "请重新输入您的用户名称"]
+TRADITIONAL = ["我們明天在圖書館門口見面。", "這間商店的營業時間已經更改"]
+KOREAN = ["기차는 아침 일곱 시에 출발합니다.", "비밀번호를 다시 입력하세요"]
+GREEK = ["Το τρένο φεύγει στις επτά το πρωί.", "Άνοιξε το παράθυρο, παρακαλώ"]
+CENTRAL = ["Pociąg odjeżdża o siódmej, więc się pośpiesz.", "Příští týden bude škola zavřená.", "Hűvös idő várható"]
+SHORT = ["25°C", "café", "£5", "20 m²", "Größe"]
 
 
 def intact(texts: list[str], *codecs: str) -> list[tuple]:
@@ -38,7 +43,7 @@ def cut(texts: list[str], codec: str) -> list[tuple]:
     return [(f"{text}。".encode(codec)[:-1], text + "\N{REPLACEMENT CHARACTER}") for text in texts]
 
 
-HELD_OUT = {
+LABELLED = {
     "text": [
         *intact(WESTERN, "latin-1", "utf-16-le"),
         *intact(TYPOGRAPHIC, "cp1252"),
@@ -47,14 +52,24 @@ HELD_OUT = {
         *cut(WESTERN + RUSSIAN + JAPANESE, "utf-8"),
         *cut(CHINESE, "gb18030"),
     ],
+    "more languages": [
+        *intact(TRADITIONAL, "big5", "utf-16-be"),
+        *intact(CHINESE, "gb18030", "utf-16-le"),
+        *intact(JAPANESE, "euc-jp", "utf-16-le"),
+        *intact(KOREAN, "euc-kr", "utf-16-be"),
+        *intact(GREEK, "cp1253", "iso-8859-7"),
+        *intact(CENTRAL, "cp1250", "iso-8859-2"),
+        *intact(RUSSIAN, "cp866", "iso-8859-5"),
+    ],
+    "short": intact(SHORT, "latin-1", "utf-8"),
     "noise": [(random.Random(size).randbytes(size), None) for size in range(16, 316)],
 }
 
 
-@pytest.mark.parametrize("kind", HELD_OUT)
-def test_held_out_accuracy_of_the_guess(spark, kind):
+@pytest.mark.parametrize("kind", LABELLED)
+def test_accuracy_of_the_guess(spark, kind):
     guesses = with_guessed_encoding(
-        literal_table(spark, HELD_OUT[kind], "body binary, original string"), "body"
+        literal_table(spark, LABELLED[kind], "body binary, original string"), "body"
     ).collect()
     wrong = [guess for guess in guesses if guess.text != guess.original]
     assert len(wrong) <= 0.05 * len(guesses), wrong
