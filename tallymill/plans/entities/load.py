@@ -13,6 +13,9 @@ from tallymill.plans.entities.exits import exclusion_report, mark_exits, read_ex
 from tallymill.session import run_together
 from tallymill.sources.catalog import COMPANY_FIELDS, COMPANY_SCHEMA
 from tallymill.sources.csv_files import read_records
+from tallymill.sources.filesystem import Location
+from tallymill.sources.lines import is_hidden, is_part_of_split_file
+from tallymill.sources.literals import literal_table
 from tallymill.sources.scratch import materialize
 from tallymill.sources.stored_table import StoredTable
 
@@ -25,9 +28,10 @@ _LINE_KEY = ["file_name", "line_id"]
 _IS_RECORD = "line_kind = 'record'"
 
 
-def read_company_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_company_files(spark: SparkSession, paths: Sequence[str], records_first: bool = False) -> DataFrame:
     """Every line of the files, typed and classed as header, record, empty or rejected."""
-    return read_records(spark, paths, COMPANY_SCHEMA, header_mark="ID1", required=("t1", "pro"))
+    rules = {"header_mark": "ID1", "required": ("t1", "pro"), "records_first": records_first}
+    return read_records(spark, paths, COMPANY_SCHEMA, **rules)
 
 
 def load_companies(
@@ -61,9 +65,14 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
     Such a mix suggests files of different origin, so nothing of that delivery is loaded. The stored table
     ``deliveries`` gets a partition per accepted delivery. Returns the stored report, a row per file.
+
+    An empty file has no header. Spark cannot read files or folders whose names start with ``_`` or ``.``.
+    Such CSV files are logged as errors and reported as not accepted, with a null ``has_header``.
     """
-    lines = read_company_files(spark, [inbox]).withColumn("delivery", F.substring_index("file_name", "/", 1))
-    files = lines.groupBy("file_name", "delivery").agg(
+    delivery = F.substring_index("file_name", "/", 1)
+    lines = read_company_files(spark, [inbox]).withColumn("delivery", delivery)
+    listed = _listed_files(spark, inbox).withColumn("delivery", delivery)
+    files = lines.unionByName(listed, allowMissingColumns=True).groupBy("file_name", "delivery").agg(
         F.expr("bool_or(line_kind = 'header') AS has_header"),
         F.expr(f"count_if({_IS_RECORD}) AS records"),
         F.expr("count_if(line_kind = 'rejected') AS rejected"),
@@ -71,7 +80,7 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     )
     checked = with_group_values(files, ["delivery"], {"accepted": F.min("has_header") == F.max("has_header")})
     report = StoredTable(spark, f"{output}/file_report").replace(
-        checked.selectExpr(
+        checked.withColumn("accepted", F.expr("accepted AND has_header IS NOT NULL")).selectExpr(
             "file_name",
             "delivery",
             "has_header",
@@ -81,7 +90,7 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
             "if(accepted, max_year, NULL) AS max_year",
         )
     )
-    refused = report.where("NOT accepted")
+    refused = report.where("NOT accepted AND has_header IS NOT NULL")
     count, example = refused.agg(F.count_distinct("delivery"), F.min("delivery")).first()
     if count:
         logger.error("refused %d deliveries with mixed headers, such as %s", count, example)
@@ -102,7 +111,7 @@ def split_companies(spark: SparkSession, paths: Sequence[str], output: str) -> D
 
     Both datasets carry the same ``row_index``. Returns them lined up again by it.
     """
-    records = read_company_files(spark, paths).where(_IS_RECORD)
+    records = read_company_files(spark, paths, records_first=True).where(_IS_RECORD)
     indexed = with_row_index(records, _LINE_KEY).selectExpr("row_index", *COMPANY_FIELDS)
     relations = indexed.select("row_index", "id1", "id2")
     wide, narrow = run_together(
@@ -113,6 +122,15 @@ def split_companies(spark: SparkSession, paths: Sequence[str], output: str) -> D
     return wide.join(narrow.drop("id1"), "row_index")
 
 
+def _listed_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """An empty line for every ordinary file, so that each is reported, and one of no kind for each hidden CSV file."""
+    names = [name for name in Location(spark, inbox).file_names() if not is_part_of_split_file(name)]
+    if hidden := [name for name in names if is_hidden(name) and name.lower().endswith(".csv")]:
+        logger.error("%d files cannot be read until they are renamed, such as %s", len(hidden), hidden[0])
+    lines = [*((name, "empty") for name in names if not is_hidden(name)), *((name, None) for name in hidden)]
+    return literal_table(spark, lines, "file_name string, line_kind string")
+
+
 def _quarantine(lines: DataFrame, output: str) -> None:
     rejected = lines.where("line_kind = 'rejected'").select(*_LINE_KEY, "line_text")
     StoredTable(lines.sparkSession, f"{output}/rejected").replace(rejected)

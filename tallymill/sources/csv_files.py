@@ -32,6 +32,7 @@ def read_records(
     *,
     header_mark: str,
     required: Collection[str] = (),
+    records_first: bool = False,
 ) -> DataFrame:
     """Read CSV files of one record per line into ``schema``, which has text and number columns.
 
@@ -40,11 +41,14 @@ def read_records(
     - ``header``: a first line whose first field is ``header_mark``, so files may differ in having one
     - ``record``: all fields are there and well-formed, and the ``required`` ones have values
     - ``empty``, or else ``rejected``, with the line kept in ``line_text``
+
+    A first line that has the mark and is also well-formed is a header, or with ``records_first`` a record.
     """
     fields = StructType.fromDDL(schema)
     lines = read_lines(spark, paths, lambda text: _parse(text, fields, header_mark, required))
-    kind = F.expr("""
-        CASE WHEN line_id = 1 AND _has_mark THEN 'header' WHEN _is_record THEN 'record'
+    is_header = "line_id = 1 AND _has_mark" + " AND NOT _is_record" * records_first
+    kind = F.expr(f"""
+        CASE WHEN {is_header} THEN 'header' WHEN _is_record THEN 'record'
              WHEN line_text = '' THEN 'empty' ELSE 'rejected' END""")
     return lines.withColumn("line_kind", kind).drop("_has_mark", "_is_record")
 

@@ -58,6 +58,15 @@ def write_lines(lines: DataFrame, path: str, order: str = "line_id") -> None:
     ).write.partitionBy("file_name").text(path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether `read_lines`, like all of Spark's readers, passes over the file with this relative name."""
+    return any(step.startswith(".") or (step.startswith("_") and "=" not in step) for step in name.split("/"))
+
+
+def is_part_of_split_file(name: str) -> bool:
+    return any(step.startswith("file_name=") for step in name.split("/")[-2:-1])
+
+
 def _shared_depth(spark: SparkSession, paths: Sequence[str]) -> int:
     shared = os.path.commonprefix([Location(spark, path).parts for path in paths])
     return len(list(takewhile(_GLOB_CHARACTERS.isdisjoint, shared)))

@@ -65,6 +65,20 @@ def test_load_excludes_quarantines_reports_and_replaces(spark, tmp_path):
     assert_same_rows(StoredTable(spark, output / "companies").read().select("id1"), [("gone",), ("stays",)])
 
 
+def test_empty_and_hidden_files_are_reported(spark, tmp_path, caplog):
+    for name, lines in {"a.csv": [csv_line("a")], "_b.csv": [csv_line("b")], "e.csv": [], "_SUCCESS": []}.items():
+        write_text(tmp_path / "in/one" / name, lines)
+    report = load_deliveries(spark, f"{tmp_path}/in", tmp_path / "out")
+    expected = [("one/a.csv", False, True, 1), ("one/_b.csv", None, False, 0), ("one/e.csv", False, True, 0)]
+    assert_same_rows(report.select("file_name", "has_header", "accepted", "loaded_rows"), expected)
+    assert "one/_b.csv" in caplog.text
+
+
+def test_a_first_record_that_starts_like_a_header_is_split_too(spark, tmp_path):
+    paths = [write_text(tmp_path / f"in/{name}", lines) for name, lines in {"a": [csv_line("ID1")], "b": [HEADER]}.items()]
+    assert_same_rows(split_companies(spark, paths, tmp_path / "out").select("row_index", "id1"), [(0, "ID1")])
+
+
 def test_a_delivery_with_mixed_headers_is_refused_alone(spark, tmp_path, caplog):
     files = {
         "ok/a": [csv_line("a"), "bad"],
