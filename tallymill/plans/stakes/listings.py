@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import contains_all, words
 from tallymill.functions.times import local_text
 from tallymill.operators.joins import lookup, probe
 from tallymill.operators.ordering import with_position
-from tallymill.operators.paging import DEFAULT_PAGE_SIZE, one_page, paginate
+from tallymill.operators.paging import DEFAULT_PAGE_SIZE, one_page, page_records, paginate
 from tallymill.operators.sequences import explode_sequence
 from tallymill.operators.sizing import measured
 from tallymill.plans.registry.ships import ship_directory
@@ -19,6 +19,7 @@ FIRST_PUBLISHED_ROUND = 20
 LOCAL_OFFSET = "+08:00"
 
 _LISTED = ["stake_id", "round_no", "ship_id", "start_time", "end_time"]
+_LINK = ["owner_address", "round_no"]
 
 
 def with_ships(stakes: DataFrame, ships: DataFrame, how: str = "left") -> DataFrame:
@@ -83,13 +84,26 @@ def stakes_in_rounds_of(stakes: DataFrame, registry: DataFrame, owner: str, chai
 
 def owner_round_links(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     """A row per owner and round they entered, with the numbers of links that either end has."""
+    ship_ids = F.sort_array(F.collect_set("ship_id")).alias("ship_ids")
+    return _links(_entries(stakes, registry), ship_ids)
+
+
+def paged_owner_round_links(stakes: DataFrame, registry: DataFrame, size: int) -> DataFrame:
+    """`owner_round_links` with a row for each page of a link's ships instead of one list of them all."""
+    entries = materialize(_entries(stakes, registry), "entries")
+    fleets = paginate(entries.select(*_LINK, "ship_id").distinct(), _LINK, ["ship_id"], size)
+    return lookup(page_records(fleets, _LINK, F.col("ship_id"), size), _links(entries), _LINK, "inner")
+
+
+def _entries(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     owners = ship_directory(registry).selectExpr("ship_id", "lower(owner_address) AS owner_address")
     entries = with_ships(stakes.where("round_no IS NOT NULL"), owners.dropna(), "inner")
-    links = entries.groupBy("owner_address", "round_no").agg(
-        F.count("*").alias("stake_count"),
-        F.sort_array(F.collect_set("ship_id")).alias("ship_ids"),
-        F.sum(F.col("total_earning").cast("decimal(38,4)")).alias("earning"),
-    )
+    return entries.select(*_LINK, "ship_id", "total_earning")
+
+
+def _links(entries: DataFrame, *figures: Column) -> DataFrame:
+    earning = F.sum(F.col("total_earning").cast("decimal(38,4)")).alias("earning")
+    links = entries.groupBy(*_LINK).agg(F.count("*").alias("stake_count"), *figures, earning)
     links = materialize(links, "links")
     per_owner = links.groupBy("owner_address").agg(F.count("*").alias("owner_round_count"))
     per_round = links.groupBy("round_no").agg(F.count("*").alias("round_owner_count"))

@@ -63,6 +63,12 @@ def owner_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.owner_round_links(stakes, registry)
 
 
+def owner_round_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`owner_rounds` with each link's ships in pages of 100, so that no record grows with an owner's fleet."""
+    stakes, registry = read_table(spark, data_dir, "stakes"), read_table(spark, data_dir, "token_registry")
+    return listings.paged_owner_round_links(stakes, registry, size=100)
+
+
 def ships_with_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every ship with all its stakes in one row; `ship_stake_pages` suits ships with millions."""
     stake_list = F.sort_array(F.collect_list(F.struct(*_STAKE_ITEM))).alias("stake_list")
@@ -78,14 +84,17 @@ def ships_with_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_stake_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nest each ship's stakes in pages of 100, so that no record grows with the ship's history."""
+    """Deliver every ship with its stakes in pages of 100; a ship without stakes has one empty page."""
     size = 100
-    stakes = (
-        read_table(spark, data_dir, "stakes").where("ship_id IS NOT NULL").select("ship_id", *_STAKE_ITEM)
-    )
-    return page_records(
-        paginate(stakes, ["ship_id"], ["stake_id"], size), ["ship_id"], F.struct(*_STAKE_ITEM), size
-    )
+    stakes = read_table(spark, data_dir, "stakes").where("ship_id IS NOT NULL").select("ship_id", *_STAKE_ITEM)
+    pages = page_records(paginate(stakes, ["ship_id"], ["stake_id"], size), ["ship_id"], F.struct(*_STAKE_ITEM), size)
+    fleet = ships(read_table(spark, data_dir, "token_registry"))
+    fleet = fleet.selectExpr("token_id AS ship_id", "struct(ship_name, owner_address) AS attr")
+    # An outer join would bring all pages of a ship to one task.
+    idle = lookup(fleet, stakes.select("ship_id").distinct(), ["ship_id"], "left_anti")
+    every_page = lookup(pages, fleet, ["ship_id"], "inner").unionByName(idle, allowMissingColumns=True)
+    defaults = ["nvl(page, 1) AS page", f"{size} AS size", "nvl(total, 0) AS total", "nvl(data, array()) AS data"]
+    return every_page.selectExpr("ship_id AS token_id", "attr", *defaults)
 
 
 def stakes_with_ship(spark: SparkSession, data_dir: str) -> DataFrame:

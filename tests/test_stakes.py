@@ -45,3 +45,21 @@ def test_one_page_of_a_round(spark, odd_dir):
     for wrong in ({"round_no": 19}, {"round_no": 20, "page": 0}):
         with pytest.raises(ValueError, match="at least"):
             listings.round_page(*tables, **wrong)
+
+
+@pytest.mark.parametrize(
+    ("paged", "whole", "items"),
+    [
+        (queries.ship_stake_pages, queries.ships_with_stakes, "stake_list"),
+        (queries.owner_round_pages, queries.owner_rounds, "ship_ids"),
+    ],
+)
+def test_pages_join_up_to_the_unpaged_rows(spark, data_dir, paged, whole, items):
+    expected = whole(spark, data_dir).toArrow()
+    pages = sorted(paged(spark, data_dir).toArrow().to_pylist(), key=lambda page: page["page"])
+    rows = []
+    for own in grouped(pages, lambda page: repr({**page, "page": None, "data": None})).values():
+        assert [len(page["data"]) for page in own[:-1]] == [100] * (len(own) - 1)
+        row = {"stake_count": own[0]["total"], **own[0], items: [item for page in own for item in page["data"]]}
+        rows.append([row[name] for name in expected.column_names])
+    assert_same_rows(rows, expected)
