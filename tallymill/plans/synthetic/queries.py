@@ -1,5 +1,6 @@
 """Ready-made generators whose sizes, choices and parents come from the stored tables."""
 
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -12,10 +13,13 @@ from tallymill.functions.times import DAY, HOUR
 from tallymill.operators.changes import greatest_id
 from tallymill.plans.ledger.events import ZERO_ADDRESS
 from tallymill.plans.ledger.metadata import SHIP_CONTRACT
+from tallymill.plans.ledger.owners import TOKEN_KEY
+from tallymill.plans.registry.queries import BUSIEST_WALLET
 from tallymill.plans.registry.ships import ship_directory
 from tallymill.plans.stakes.listings import with_ships
 from tallymill.plans.stakes.status import CLASS_ORDER, TRIAL_HOURS, TRIAL_START_HOURS
 from tallymill.plans.synthetic.grids import extend_grid
+from tallymill.plans.synthetic.histories import invent_histories, unused_tokens
 from tallymill.plans.synthetic.related import (
     ForeignKey,
     ManyToMany,
@@ -38,6 +42,10 @@ ACCOUNT_COLUMNS = """
     status string, start_at timestamp NOT NULL, end_at timestamp NOT NULL, attrs string NOT NULL,
     books array<int> NOT NULL, nickname string
 """
+HISTORY_COLUMNS = """
+    transfer_id bigint NOT NULL, contract string NOT NULL, token_id bigint NOT NULL, block_number bigint NOT NULL,
+    from_address string NOT NULL, to_address string NOT NULL, previous_id bigint, replaced_by_id bigint
+"""
 
 
 def employee_bulk_generate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +82,41 @@ def hourly_grid_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend_grid(scratch_table(spark, "grid"), events, "user_id", "ts", now, step="hour", seed=SEED)
 
 
+def transfer_history_generate(spark: SparkSession, data_dir: str, seed: int = SEED, per_token: int = 4) -> DataFrame:
+    """Invent and store a new token per registry row, each with a chain of transfers between known owners."""
+    registry = read_table(spark, data_dir, "token_registry")
+    wallets = registry.select(F.lower("owner_address").alias("wallet")).where(F.col("wallet") != ZERO_ADDRESS)
+    if wallets.isEmpty():
+        wallets = spark.range(1).select(F.lit(BUSIEST_WALLET))
+    chains = invent_histories(unused_tokens(registry), wallets, per_token=per_token, seed=seed)
+    own_keys = [ForeignKey("transfers", {column: "transfer_id"}) for column in ("previous_id", "replaced_by_id")]
+    model = Model("transfers", StructType.fromDDL(HISTORY_COLUMNS), foreign_keys=own_keys, draft=lambda _: chains)
+    return generate_models(spark, [model], scratch_path(spark, "histories"), seed=seed)[model.name]
+
+
 def model_graph_generate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Double the registry, the transfers and the stakes with invented rows that fit together.
+    """Double the registry and the stakes with invented rows that fit together, and give the new tokens a history.
 
-    New transfers and stakes point at old or new tokens and inherit their owner and class, and every new
-    stake is linked to two escort ships. Returns each invented row as a JSON ``record`` with its ids.
+    Every new token is minted once and reaches its owner in three transfers after the last stored block. New
+    stakes enter new rounds with old or new ships, inherit their class, and are each linked to two escort
+    ships. Returns each invented row as a JSON ``record`` with its ids.
     """
 
-    def model(name: str, *foreign_keys: ForeignKey, **overrides) -> Model:
+    def model(name: str, *foreign_keys: ForeignKey, draft: Callable | None = None, **overrides) -> Model:
         rows = read_table(spark, data_dir, name)
         schema = with_rules(rows.schema, TABLES[name].required, TABLES[name].unique)
-        return Model(name, schema, rows.count(), foreign_keys, overrides, existing=rows)
+        return Model(name, schema, 0 if draft else rows.count(), foreign_keys, overrides, rows, draft)
+
+    def histories(new: Mapping[str, DataFrame]) -> DataFrame:
+        stored, minted = read_table(spark, data_dir, "token_transfers"), new["token_registry"]
+        return invent_histories(
+            minted.select(*TOKEN_KEY, "owner_address"),
+            minted.select("owner_address"),
+            per_token=3,
+            seed=SEED,
+            first_id=greatest_id(stored, "transfer_id") + 1,
+            first_block=greatest_id(stored, "block_number") + 1,
+        )
 
     def hex_text(source: Column, digits: int) -> Column:
         return F.concat(F.lit("0x"), F.substring(F.sha2(source.cast("string"), 256), 1, digits))
@@ -101,21 +133,23 @@ def model_graph_generate(spark: SparkSession, data_dir: str) -> DataFrame:
         ship_name=Draws.city,
         status="idle",
     )
-    of_token = {"contract": "contract", "token_id": "token_id", "to_address": "owner_address"}
     transfers = model(
         "token_transfers",
-        ForeignKey(tokens.name, of_token),
+        ForeignKey(tokens.name, {name: name for name in TOKEN_KEY}),
+        draft=histories,
         transaction_hash=hex_text(F.col("transfer_id"), 64),
         event_name="Transfer",
-        block_number=lambda draws: draws.integer(1, 5_000_000),
-        from_address=ZERO_ADDRESS,
     )
-    round_no = Draws(SEED, "stake_id")["round"].integer(1, 240)
-    start = int(TODAY.timestamp()) + round_no * DAY + TRIAL_START_HOURS[0] * HOUR
+    # One new round a day, from the day after the last stored round ended. Impossible numbers are passed over.
+    stored = read_table(spark, data_dir, "stakes")
+    last_round = greatest_id(stored.where(stored.round_no < 2**30), "round_no")
+    last_end = max(greatest_id(stored.where(stored.end_time < 2**32), "end_time"), int(TODAY.timestamp()))
+    days_ahead = Draws(SEED, "stake_id")["round"].integer(1, 240)
+    start = (last_end // DAY + days_ahead) * DAY + TRIAL_START_HOURS[0] * HOUR
     stakes = model(
         "stakes",
         ForeignKey(tokens.name, {"ship_id": "token_id", "class_field": "ship_class"}, where=is_ship),
-        round_no=round_no,
+        round_no=last_round + days_ahead,
         start_time=start,
         end_time=start + TRIAL_HOURS * HOUR,
         stake_name=lambda draws: draws.choice(NOUNS),

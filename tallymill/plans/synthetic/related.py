@@ -1,6 +1,6 @@
 """Invent rows for tables that point at each other, so that no foreign key dangles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from graphlib import TopologicalSorter
@@ -14,6 +14,7 @@ from tallymill.operators.changes import greatest_id
 from tallymill.operators.joins import probe
 from tallymill.operators.ordering import with_position
 from tallymill.plans.synthetic.rows import Overrides, fill_columns, id_range
+from tallymill.sources.constraints import is_required
 from tallymill.sources.stored_table import StoredTable
 
 
@@ -46,7 +47,11 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Model:
-    """A table to add ``rows`` invented rows to. Its first column is its id; ``existing`` rows serve as parents too."""
+    """A table to add ``rows`` invented rows to. Its first column is its id; ``existing`` rows serve as parents too.
+
+    Rows that must agree with each other come from a ``draft`` instead. It gets the new rows of the parents by
+    name and returns the ids and any other columns, which are kept as they are; only the rest is invented.
+    """
 
     name: str
     schema: StructType
@@ -54,6 +59,7 @@ class Model:
     foreign_keys: Sequence[ForeignKey] = ()
     overrides: Overrides = field(default_factory=dict)
     existing: DataFrame | None = None
+    draft: Callable[[Mapping[str, DataFrame]], DataFrame] | None = None
 
     @property
     def id_column(self) -> str:
@@ -83,10 +89,13 @@ def generate_models(
     """Invent the rows of all models, parents first, and store them as ``<output>/<name>``.
 
     A child draws its parent from existing and new rows alike. A needed parent with neither gets one row.
-    Returns the new rows by table name. Raises ``ValueError`` for cycles and for keys without any parent.
+    A nullable key to the model's own table stays null, unless a draft or an override fills it. Returns the new
+    rows by table name. Raises ``ValueError`` for other cycles and for keys without any parent.
     """
     by_name = {model.name: model for model in models}
-    parents = {model.name: {key.parent for key in model.foreign_keys} for model in models}
+    parents = {
+        model.name: {key.parent for key in model.foreign_keys if not _may_stay_null(model, key)} for model in models
+    }
     named = {name for link in links for name in (link.left, link.right)}.union(*parents.values())
     if unknown := named - set(by_name):
         raise ValueError(f"unknown models: {sorted(unknown)}")
@@ -109,8 +118,12 @@ def generate_models(
     for model in ordered:
         draws = Draws(seed, model.id_column)[model.name]
         last_id = 0 if model.existing is None else greatest_id(model.existing, model.id_column)
-        rows = id_range(spark, counts[model.name], model.id_column, last_id + 1)
+        rows = model.draft(new) if model.draft else id_range(spark, counts[model.name], model.id_column, last_id + 1)
         for number, key in enumerate(model.foreign_keys):
+            unset = [column for column in key.columns if column not in rows.columns]
+            if not unset or _may_stay_null(model, key):
+                rows = rows.select("*", *(F.lit(None).alias(column) for column in unset))
+                continue
             taken = (F.col(source).alias(column) for column, source in key.columns.items())
             choices = candidates(key.parent, key.where, "_id", *taken)
             if counts[model.name] and choices.isEmpty():
@@ -125,3 +138,7 @@ def generate_models(
         pairs = with_random_parents(left, right, Draws(seed, "left_id")[link.name], link.per_row)
         new[link.name] = StoredTable(spark, f"{output}/{link.name}").replace(pairs)
     return new
+
+
+def _may_stay_null(model: Model, key: ForeignKey) -> bool:
+    return key.parent == model.name and not any(is_required(model.schema[column]) for column in key.columns)

@@ -21,7 +21,7 @@ from tallymill.plans.synthetic.rows import fill_employees, fill_table
 from tallymill.sources.constraints import ConstrainedTable, with_rules
 from tallymill.sources.literals import literal_table
 from tallymill.sources.stored_table import StoredTable
-from tests.support import Tables, assert_same_rows, grouped, rows_of
+from tests.support import Tables, assert_same_rows, grouped, rows_of, write_tables
 
 
 def required(columns: str) -> StructType:
@@ -164,6 +164,34 @@ def test_a_model_that_needs_itself_is_refused(spark, tmp_path):
         )
 
 
+def unbroken_chains(transfers: list[dict]) -> dict:
+    """Each token's transfers in block order, which must lead from a mint from holder to holder."""
+    chains = grouped(sorted(transfers, key=lambda row: row["block_number"]), lambda row: (row["contract"], row["token_id"]))
+    for chain in chains.values():
+        assert [row["from_address"] for row in chain] == ["0x" + "00" * 20, *(row["to_address"] for row in chain[:-1])]
+        assert len({row["block_number"] for row in chain}) == len(chain)
+    return chains
+
+
+def test_invented_histories_refer_to_their_own_table(spark, data_dir):
+    registry = Tables(data_dir).token_registry
+    rows = queries.transfer_history_generate(spark, data_dir).toArrow().to_pylist()
+    assert sorted(row["transfer_id"] for row in rows) == list(range(1, 4 * len(registry) + 1))
+    chains = unbroken_chains(rows)
+    assert Counter(contract for contract, _ in chains) == Counter(row.contract for row in registry)
+    assert chains.keys().isdisjoint((row.contract, row.token_id) for row in registry)
+    for chain in chains.values():
+        assert [row["previous_id"] for row in chain] == [None, *(row["transfer_id"] for row in chain[:3])]
+    owners = {row.owner_address.lower() for row in registry if row.owner_address} - {"0x" + "00" * 20}
+    assert all(row["to_address"] in owners and row["replaced_by_id"] is None for row in rows)
+
+
+def test_histories_without_known_owners_go_to_the_busiest_wallet(spark, tmp_path, given_dir):
+    write_tables(tmp_path, {"token_registry": [{"registry_id": 1, "contract": "hull", "token_id": 5}]}, like=given_dir)
+    rows = queries.transfer_history_generate(spark, tmp_path, per_token=2).select("token_id", "to_address")
+    assert_same_rows(rows, [(6, "0x" + "c1" * 20)] * 2)
+
+
 def test_invented_ledger_rows_fit_the_stored_ones(spark, data_dir):
     stored = Tables(data_dir)
     invented = grouped(queries.model_graph_generate(spark, data_dir).collect(), lambda row: row.table_name)
@@ -171,22 +199,20 @@ def test_invented_ledger_rows_fit_the_stored_ones(spark, data_dir):
     def new(name: str) -> list[dict]:
         return [json.loads(row.record) for row in invented.get(name, [])]
 
-    for name, id_column in {
-        "token_registry": "registry_id",
-        "token_transfers": "transfer_id",
-        "stakes": "stake_id",
-    }.items():
-        assert len({row[id_column] for row in getattr(stored, name) + new(name)}) == 2 * len(
-            getattr(stored, name)
-        )
+    for name, id_column, added in [
+        ("token_registry", "registry_id", len(stored.token_registry)),
+        ("token_transfers", "transfer_id", 3 * len(stored.token_registry)),
+        ("stakes", "stake_id", len(stored.stakes)),
+    ]:
+        assert len({row[id_column] for row in getattr(stored, name) + new(name)}) == len(getattr(stored, name)) + added
     tokens = {
         (row["contract"], row["token_id"]): row for row in stored.token_registry + new("token_registry")
     }
     assert len(tokens) == 2 * len(stored.token_registry)
-    assert all(
-        tokens[row["contract"], row["token_id"]]["owner_address"] == row.get("to_address")
-        for row in new("token_transfers")
-    )
+    last_holders = {token: chain[-1]["to_address"] for token, chain in unbroken_chains(new("token_transfers")).items()}
+    assert last_holders == {(row["contract"], row["token_id"]): row["owner_address"] for row in new("token_registry")}
+    periods = {(row["round_no"], row["start_time"], row["end_time"]) for row in new("stakes")}
+    assert len({number for number, _, _ in periods} - {row.round_no for row in stored.stakes}) == len(periods)
     assert all(
         tokens["ship", row["ship_id"]]["ship_class"] == row.get("class_field") for row in new("stakes")
     )
