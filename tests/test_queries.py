@@ -1,5 +1,6 @@
 """Every query with an exact result against its SQL or its row-by-row version, on given, odd and empty tables."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 
 from tallymill.plans.index import all_queries, equivalent_sql
 from tests.brute_force import documents, entities, ledger, network, stakes, text
-from tests.support import SCATTERED, Tables, assert_same_rows, run_sql, session_settings
+from tests.support import SCATTERED, Tables, assert_same_rows, plan_of, run_sql, session_settings, written_frames
 
 QUERIES = all_queries()
 SQL = {name: sql for name, query in QUERIES.items() if (sql := equivalent_sql(query))}
@@ -28,11 +29,12 @@ def runs(request, spark):
     def run(name: str) -> pa.Table:
         result = QUERIES[name](spark, folder)
         rows = result.toArrow()
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        plans = "".join(map(plan_of, [result, *written.pop(threading.get_ident(), [])]))
+        assert not [node for node in UNSCALABLE_NODES if node in plans]
         return rows
 
-    with session_settings(spark, SCATTERED if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+    settings = SCATTERED if request.param == "odd" else {}
+    with session_settings(spark, settings), written_frames() as written, ThreadPoolExecutor(4) as pool:
         return folder, {name: pool.submit(run, name) for name in [*SQL, *BRUTE_FORCE]}
 
 
