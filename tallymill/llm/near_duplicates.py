@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
-from tallymill.llm.bloom import without_keys
+from tallymill.llm.bloom import BlockedBloomFilter, without_keys
 from tallymill.llm.minhash import SKETCH_TYPE, MinHash
 from tallymill.llm.rows import packed, text_or_empty, text_variant, unpacked
 from tallymill.llm.set_links import spanning_links
@@ -98,6 +98,7 @@ def _candidate_links(members: DataFrame, minhash: MinHash, task_members: int) ->
     entries = members.select("member", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("first"))
     shared = materialize(buckets.where("n > 1"), "buckets")
+    entries = BlockedBloomFilter.of(shared, "bucket").possible_hits(entries, "bucket")
     entries = materialize(probe(entries, shared, ["bucket"], salt_by="member"), "entries")
 
     crowded = entries.where(entries.n > task_members).selectExpr("member AS a", "first AS b")
@@ -126,8 +127,10 @@ def _screen(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _full_sets(clusters: DataFrame, members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The shingles of the clusters' members. A Bloom filter keeps the other texts out of the shuffle."""
     wanted = materialize(probe(clusters, members.select("member", "doc_id", "variant"), ["member"]), "wanted")
-    texts = probe(docs.select("doc_id", text_variant(), "text"), wanted, ["doc_id", "variant"])
+    texts = BlockedBloomFilter.of(wanted, "doc_id").possible_hits(docs.select("doc_id", "text"), "doc_id")
+    texts = probe(texts.select("*", text_variant()), wanted, ["doc_id", "variant"])
     texts = texts.select("group", "member", "text").distinct()
     return with_computed(texts, "tokens", map_texts(minhash.shingle_sets, "array<bigint>"))
 
