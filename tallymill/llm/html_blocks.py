@@ -4,11 +4,11 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 BLOCK_TYPE = (
-    "struct<text string, words int, link_density double, tag_kind int, furniture int, "
-    "article_mark int, mark_gap int, container_share double>"
+    "struct<text string, words int, link_density double, tag_kind int, furniture int, article_mark int, in_lead int>"
 )
 
 _MARKUP = re.compile(
@@ -46,57 +46,105 @@ _ARTICLE_NAMES = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1,
 # A class name with one of these words describes a state, as in "has-sidebar" or "category-social".
 _STATE_NAMES = set("category has is no tag with without".split())
 
+# How many times the words count in a container with a lesser heading and with the main one.
+_HEADING_WEIGHTS = {3: 2, 4: 6}
+
+
+@dataclass(eq=False)
+class _Container:
+    """An element that groups blocks, with the number of blocks and of unlinked words anywhere inside it."""
+
+    parent: "_Container | None"
+    blocks: int = 0
+    words: float = 0
+
 
 class _Element(NamedTuple):
     """An open element, with what it and its ancestors say about the text inside."""
 
+    container: _Container
     tag: str = ""
     tag_kind: int = 0
     link: bool = False
     furniture: frozenset[str] = frozenset()
     article_mark: int = 0
-    container: int = 0
+
+
+class _Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    element: _Element
 
 
 def text_blocks(page: str) -> list[tuple]:
     """The page's blocks in order, as `BLOCK_TYPE`. A block ends at every tag that is not inline.
 
-    ``link_density`` is the share of its characters inside links. ``furniture`` says that its markup names a
-    menu, advert or the like. ``article_mark`` is how clearly its markup names the article, and ``mark_gap``
-    how much clearer that is elsewhere on the page. ``container_share`` is the unlinked text under its
-    nearest container relative to the container with the most.
+    - ``link_density`` is the share of its characters inside links.
+    - ``furniture`` says that its markup names a menu, advert or the like.
+    - ``article_mark`` is how clearly its markup names the article.
+    - ``in_lead`` says that it is no furniture and lies in the page's most clearly named part, or on a page
+      without such names in its `_fullest_part`.
     """
-    blocks, container_words = [], Counter()
-    for pieces in _block_pieces(page):
-        words = "".join(text for text, _ in pieces).split()
-        if not words:
-            continue
-        element = next(element for text, element in pieces if text.strip())
-        linked = sum(len("".join(text.split())) for text, element in pieces if element.link)
-        density = linked / sum(map(len, words))
-        blocks.append((" ".join(words), len(words), density, element))
-        if not element.furniture:
-            container_words[element.container] += len(words) * (1 - density)
-
-    clearest = max((element.article_mark for *_, element in blocks if not element.furniture), default=0)
-    most_words = max(container_words.values(), default=0) or 1
-    return [
-        (*block, element.tag_kind, int(bool(element.furniture)), element.article_mark)
-        + (clearest - element.article_mark, container_words[element.container] / most_words)
-        for *block, element in blocks
-    ]
-
-
-def _block_pieces(page: str) -> Iterator[list[tuple[str, _Element]]]:
-    """Each block as its pieces of decoded text, with the innermost element around each."""
-    stack, open_tags, pieces = [_Element()], Counter(), []
+    containers, blocks = [_Container(None)], []
+    for pieces in _block_pieces(page, containers):
+        if words := "".join(text for text, _ in pieces).split():
+            linked = sum(len("".join(text.split())) for text, element in pieces if element.link)
+            element = next(element for text, element in pieces if text.strip())
+            blocks.append(_Block(" ".join(words), len(words), linked / sum(map(len, words)), element))
+
+    candidates = [block for block in blocks if not block.element.furniture]
+    clearest = max((block.element.article_mark for block in candidates), default=0)
+    fullest = set() if clearest else _fullest_part(containers, candidates)
+
+    def context(element: _Element) -> tuple:
+        leads = element.article_mark == clearest if clearest else element.container in fullest
+        is_furniture = bool(element.furniture)
+        return element.tag_kind, int(is_furniture), element.article_mark, int(leads and not is_furniture)
+
+    return [(*block[:3], *context(block.element)) for block in blocks]
+
+
+def _fullest_part(containers: list[_Container], blocks: list[_Block]) -> set[_Container]:
+    """The container with the most unlinked text of its own, and all containers inside it.
+
+    A container of a single block leaves it to its parent. One with a heading weighs more, and also owns the
+    text of the containers inside it. ``containers`` are listed after their parents.
+    """
+    for block in blocks:
+        block.element.container.blocks += 1
+        block.element.container.words += block.words * (1 - block.link_density)
+    for container in reversed(containers[1:]):
+        container.parent.blocks += container.blocks
+        container.parent.words += container.words
+    owners, weights = {containers[0]: containers[0]}, Counter()
+    for container in containers[1:]:
+        owners[container] = container if container.blocks > 1 else owners[container.parent]
+    for block in blocks:
+        weights[owners[block.element.container]] += block.words * (1 - block.link_density)
+    for block in blocks:
+        owner = owners[block.element.container]
+        # A heading that stands alone at the top level is the site's name.
+        if owner is block.element.container or owner.blocks < len(blocks):
+            weights[owner] = max(weights[owner], _HEADING_WEIGHTS.get(block.element.tag_kind, 0) * owner.words)
+
+    part = {owner for owner, _ in weights.most_common(1)}
+    for container in containers:
+        if container.parent in part:
+            part.add(container)
+    return part
+
+
+def _block_pieces(page: str, containers: list[_Container]) -> Iterator[list[tuple[str, _Element]]]:
+    """Each block as its pieces of decoded text, with the innermost element around each. Adds to ``containers``."""
+    stack, open_tags, pieces = [_Element(containers[0])], Counter(), []
 
     def close(tag: str) -> None:
         remaining = max(open_tags[tag] - 1, 0)
         while open_tags[tag] > remaining:
             open_tags[stack.pop().tag] -= 1
 
-    for number, (text, closing, tag, attributes) in enumerate(_tokens(page), start=1):
+    for text, closing, tag, attributes in _tokens(page):
         if text := text + " " * (tag == "br"):
             # Numbers of over seven digits are all beyond Unicode, and Python refuses to read very long ones.
             pieces.append((html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), stack[-1]))
@@ -112,7 +160,9 @@ def _block_pieces(page: str) -> Iterator[list[tuple[str, _Element]]]:
                 close("a" if tag == "a" else "p")
             while tag in _ENDED_BY.get(stack[-1].tag, ()):
                 close(stack[-1].tag)
-            stack.append(_opened(stack[-1], tag, attributes, number))
+            stack.append(_opened(stack[-1], tag, attributes))
+            if tag in _CONTAINERS:
+                containers.append(stack[-1].container)
             open_tags[tag] += 1
     yield pieces
 
@@ -131,7 +181,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
     yield page[position:], "", "", ""
 
 
-def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
+def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
     if tag in _INLINE:
         return parent._replace(tag=tag, link=parent.link or (tag == "a" and "href" in attributes.lower()))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -151,6 +201,6 @@ def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Elemen
     inherited = parent.furniture - {"form"} if mark else parent.furniture
     if "main" in (tag, values.get("role")):
         inherited = frozenset()
-    container = number if own or tag in _CONTAINERS else parent.container
-    kind = _TAG_KINDS.get(tag, 0)
-    return _Element(tag, kind, parent.link, inherited | own, max(mark, parent.article_mark), container)
+    container = _Container(parent.container) if tag in _CONTAINERS else parent.container
+    mark = max(mark, parent.article_mark)
+    return _Element(container, tag, _TAG_KINDS.get(tag, 0), parent.link, inherited | own, mark)

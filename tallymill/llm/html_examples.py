@@ -15,7 +15,7 @@ from tallymill.sources.literals import literal_table
 _TAGS = {"article": "article", "main": "main", "menu": "nav", "sidebar": "aside", "masthead": "header"}
 
 
-def example_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 450, seed: int = 0) -> DataFrame:
     """``count`` pages with their ``html`` and ``main_blocks``, the texts of the article's blocks in order."""
     writers = [_PageWriter(random.Random(f"{seed} {number}"), number % 3) for number in range(count)]
     rows = [(writer.page(), writer.main_blocks) for writer in writers]
@@ -27,55 +27,66 @@ class _PageWriter:
 
     def __init__(self, draw: random.Random, naming: int):
         self.draw, self.naming = draw, naming
+        self.clutter = draw.choice([0.1, 0.6, 0.6, 0.9])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        top = self.box("cookie-notice", "p") + self.box("masthead", "h1", "p") + self.part("menu", self.links())
-        column = self.box("ad", "span") + self.article() + self.box("related", "h2", "ul") + self.comments()
+        menu = self.part("menu", self.links())
+        top = self.some(self.box("cookie-notice", "p"), self.box("masthead", "h1", "p"), menu, menu)
+        column = self.some(self.box("ad", "span")) + self.article()
+        column += self.some(self.box("related", "h2", "ul"), self.comments())
         if self.draw.random() < 0.5:
             column = self.part("main", column)
-        bottom = self.box("sidebar", "h2", "p", "ul", "li") + self.box("newsletter", "h2", "p", "label")
-        return f"<html><body>{top}{column}{bottom}{self.box('footer', 'ul', 'p', 'span', chance=0.9)}</body></html>"
+        sides = self.box("sidebar", "h2", "p", "ul", "li"), self.box("newsletter", "h2", "p", "label")
+        return f"<html><body>{top}{column}{self.some(*sides, self.box('footer', 'ul', 'p', 'span'))}</body></html>"
 
     def article(self) -> str:
-        # Only markup can tell an article of a few words from its surroundings.
-        brief = self.naming and self.draw.random() < 0.3
-        lead = self.draw.choice(["p", "p", "span"])
-        parts = [self.block("h1", 1, 12), self.block(lead, 1, 12) if brief else self.block(lead, 40, 150)]
+        # Only markup or a title can tell an article of a few words from its surroundings.
+        title = self.draw.choice(["h1", "h1", "h1", "h2", None])
+        brief = (self.naming or title == "h1") and self.draw.random() < 0.3
+        paragraph = self.draw.choice(["p", "p", "p", "div"])
+        parts = [self.block(title, 1, 12)] if title else []
+        parts.append(self.block(self.draw.choice([paragraph, "span"]), *((1, 12) if brief else (40, 150))))
+        shapes = [*[(paragraph, 15, 200)] * 5, *[(paragraph, 1, 14)] * 2, ("h2", 1, 8), ("blockquote", 4, 50)]
         for _ in range(0 if brief else self.draw.randint(2, 9)):
-            kind = self.draw.choices(["long", "short", "heading", "list", "quote", "advert"], [9, 4, 2, 1, 1, 1])[0]
-            if kind == "list":
-                parts.append(f"<ul>{''.join(self.block('li', 1, 15) for _ in range(3))}</ul>")
-            elif kind == "advert":
-                parts.append(self.box("ad", "h2", "p", "span", chance=1, named=1))
-            else:
-                shapes = {"long": ("p", 15, 200), "short": ("p", 1, 14), "heading": ("h2", 1, 8)}
-                parts.append(self.block(*shapes.get(kind, ("blockquote", 4, 50))))
-        if self.naming and self.draw.random() < 0.3:
-            parts.append(f"<table><tr>{self.block('td', 1, 4)}{self.block('td', 1, 30)}</table>")
+            match self.draw.choices(["block", "list", "table", "section", "advert"], [16, 1, 1, 1, 1])[0]:
+                case "list":
+                    parts.append(f"<ul>{''.join(self.block('li', 1, 15) for _ in range(3))}</ul>")
+                case "table":
+                    parts.append(f"<table><tr>{self.block('td', 1, 4)}{self.block('td', 1, 30)}</table>")
+                case "section":
+                    parts.append(f"<section>{self.block('h2', 1, 8)}{self.block(paragraph, 15, 200)}</section>")
+                case "advert":
+                    parts.append(self.box("ad", *(["h2", "p", "span"] if self.naming else ["ul"]), named=1))
+                case _:
+                    parts.append(self.block(*self.draw.choice(shapes)))
+        # Link lists and their captions often share the article's container, where only their shape gives them away.
+        parts.append(self.maybe(f"<h3>{self.filler(1, 3)}</h3>{self.links()}", 0.25))
+        if not self.naming and self.draw.random() < 0.4:
+            parts = [self.filler(1, 8), self.links(), *parts, self.links(), self.filler(2, 12)]
         name = self.draw.choice(["article", "article", "content"])
-        return self.part(name, "".join(parts) + self.maybe(self.links(), 0.1))
+        return self.part(name, "".join(parts), named=0.9 if title == "h1" else 1)
 
     def block(self, tag: str, least: int, most: int) -> str:
-        """A block of the article. Some paragraphs begin with a link."""
+        """A block of the article. Some paragraphs and titles begin with a link."""
         words = self.filler(least, most).split()
         self.main_blocks.append(" ".join(words))
-        linked = self.draw.randint(1, 8) if tag == "p" and self.draw.random() < 0.25 else 0
+        linked = self.draw.randint(1, 8) if tag in ("p", "h1") and self.draw.random() < 0.25 else 0
         return f"<{tag}><a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
     def comments(self) -> str:
-        """Where markup names them, comments may be longer than the article."""
-        authors = (f"<div><a href='/'>{self.filler(1, 2)}</a></div>" for _ in range(self.draw.randrange(3)))
-        texts = (f"{author}<p>{self.filler(2, 300 if self.naming else 90)}</p>" for author in authors)
-        return self.part("comments", "".join(self.part("comment", text) for text in texts))
+        author = self.maybe("<div><a href='/'>{}</a></div>", 0.7)
+        texts = (self.filler(2, self.draw.choice([30, 200])) for _ in range(self.draw.randrange(4)))
+        comments = (self.part("comment", f"{author.format(self.filler(1, 2))}<p>{text}</p>") for text in texts)
+        return self.part("comments", "".join(comments))
 
-    def box(self, name: str, *tags: str, chance: float = 0.6, named: float = 0.85) -> str:
-        """Perhaps a part that is not the article, with some of these elements. Not every site names them all."""
+    def box(self, name: str, *tags: str, named: float = 0.85) -> str:
+        """A part that is not the article, with some of these elements. Not every site names them all."""
 
         def element(tag: str) -> str:
             return self.links() if tag == "ul" else f"<{tag}>{self.filler(1, 6 if tag[0] in 'hl' else 50)}</{tag}>"
 
-        return self.maybe(self.part(name, "".join(self.maybe(element(tag), 0.7) for tag in tags), named), chance)
+        return self.part(name, "".join(self.maybe(element(tag), 0.7) for tag in tags), named)
 
     def links(self) -> str:
         items = (f"<li><a href='/'>{self.filler(1, 5)}</a></li>" for _ in range(self.draw.randint(2, 5)))
@@ -88,6 +99,9 @@ class _PageWriter:
             return f"<{_TAGS[name]}>{inside}</{_TAGS[name]}>"
         return f"<div class='{name}'>{inside}</div>"
 
+    def some(self, *parts: str) -> str:
+        return "".join(self.maybe(part, self.clutter) for part in parts)
+
     def maybe(self, markup: str, chance: float) -> str:
         return markup if self.draw.random() < chance else ""
 

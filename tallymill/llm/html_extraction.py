@@ -23,14 +23,17 @@ from tallymill.llm.trees import Forest, fit_tree
 # Each feature is a field of the block itself (0), of the one before (-1) or of the one after (1).
 FEATURES = (
     *((step, field) for step in (0, -1, 1) for field in ("words", "link_density")),
-    *((0, field) for field in ("tag_kind", "furniture", "article_mark", "mark_gap", "container_share")),
+    *((0, field) for field in ("tag_kind", "furniture", "article_mark", "in_lead")),
 )
 
 
-def fit_block_classifier(labelled: DataFrame, *, depth: int = 10, max_blocks: int = 200_000) -> Forest:
+def fit_block_classifier(
+    labelled: DataFrame, *, depth: int = 8, min_gain: float = 2.0, max_blocks: int = 200_000
+) -> Forest:
     """Grow a tree from pages with their ``html`` and ``main_blocks``, the texts of the blocks to keep.
 
-    Up to ``max_blocks`` blocks are used, chosen by hash. Pages with null labels are ignored.
+    Up to ``max_blocks`` blocks are used, chosen by hash. Pages with null labels are ignored. ``min_gain``
+    prunes the tree as in `fit_tree`.
     """
     pages = _with_blocks(labelled.select("html", "main_blocks").where("main_blocks IS NOT NULL"))
 
@@ -41,7 +44,7 @@ def fit_block_classifier(labelled: DataFrame, *, depth: int = 10, max_blocks: in
     examples = pages.select(F.inline(F.transform("blocks", example)))
     sample = examples.orderBy(F.xxhash64("features", "is_main")).limit(max_blocks).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return fit_tree(features, np.asarray(sample["is_main"]), depth)
+    return fit_tree(features, np.asarray(sample["is_main"]), depth, min_gain)
 
 
 def extract_main_text(pages: DataFrame, classifier: Forest | None = None) -> DataFrame:

@@ -51,9 +51,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf_rows: int = 1) -> Forest:
-    """One tree with the splits of least Gini impurity. It predicts the share of label 1 in a row's leaf."""
-    grower = _Grower(features, depth, min_leaf_rows, ridge=1e-9, shrinkage=1.0)
+def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_gain: float = _LEAST_GAIN) -> Forest:
+    """One tree with the splits of least Gini impurity. It predicts the share of label 1 in a row's leaf.
+
+    A split must lower the summed squared error by over ``min_gain``; setting one row apart gains less than 1.
+    """
+    grower = _Grower(features, depth, min_gain=min_gain)
     grower.add_tree(-labels.astype(float), np.ones(len(labels)), np.arange(features.shape[1]))
     return grower.forest(bias=0.0)
 
@@ -75,13 +78,19 @@ def fit_boosted_trees(
     return grower.forest(bias)
 
 
+@dataclass
 class _Grower:
     """Bins the features once, and grows trees from the sums of gradients per bin."""
 
-    def __init__(self, features: np.ndarray, depth: int, min_leaf_rows: int, ridge: float, shrinkage: float):
-        self.depth, self.min_leaf_rows, self.ridge, self.shrinkage = depth, min_leaf_rows, ridge, shrinkage
-        self.features = features
-        self.bins = np.column_stack([np.searchsorted(_bin_edges(column), column) for column in features.T])
+    features: np.ndarray
+    depth: int
+    min_leaf_rows: int = 1
+    min_gain: float = _LEAST_GAIN
+    ridge: float = 1e-9
+    shrinkage: float = 1.0
+
+    def __post_init__(self):
+        self.bins = np.column_stack([np.searchsorted(_bin_edges(column), column) for column in self.features.T])
         self.nodes: list[tuple[int, float, int, float] | None] = []
         self.roots: list[int] = []
 
@@ -120,7 +129,7 @@ class _Grower:
         gradient, hessian = (both_sides(values.repeat(width)) for values in (gradients, hessians))
         fit = (gradient**2 / (hessian + self.ridge)).sum(axis=0)
         gain = np.where(both_sides(None).min(axis=0) >= self.min_leaf_rows, fit - fit[:, -1:], 0.0)
-        return divmod(int(gain.argmax()), BINS) if gain.max() > _LEAST_GAIN else None
+        return divmod(int(gain.argmax()), BINS) if gain.max() > self.min_gain else None
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ PAGES = [
     (f"<article>{BODY}<section id=comments><article><p>{ASIDE}</p></article></section></article>", TEXT),
     (f"<form><div class=post>{BODY}<form><label>Your name</label><button>Send</button></form></div></form>", TEXT),
     (f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Some site</div>", TEXT),
+    (f"<div><p>{ASIDE}</p></div><div>{BODY.replace('p>', 'div>')}</div><div>{f'<p>{FIRST}</p>' * 3}</div>", TEXT),
+    (f"<div>{ASIDE}</div><div><h1>Two</h1>{f'<section><h2>parts</h2><p>{FIRST}</section>' * 2}</div>", f"Two{f' parts {FIRST}' * 2}"),
     (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Some site</table>", TEXT),
     ("<ARTICLE><header><h1>A &amp; B</h1></header><p>un<b>bro</b>ken&nbsp;\n text<br>&#233;&lt;p&gt;", "A & B unbroken text é<p>"),
     ("<article><script>a='</p>'</script><!-- <p>no --><p title='a>b'>1 < 2<style>p{}</style><p hidden>no", "1 < 2"),
@@ -55,7 +57,7 @@ def test_accuracy_on_held_out_examples(spark, classifier):
 def test_the_labels_decide_what_is_kept(spark):
     page = f"<p>{FIRST}</p><p>Keep this</p><p>{SECOND}</p>"
     labelled = documents(spark, [(page, ["Keep this"]), (None, None)], "html string, main_blocks array<string>")
-    assert extract_main_text(labelled, fit_block_classifier(labelled)).first().text == "Keep this"
+    assert extract_main_text(labelled, fit_block_classifier(labelled, min_gain=0.1)).first().text == "Keep this"
 
 
 def test_blocks_have_word_counts_and_link_densities():
