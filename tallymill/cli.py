@@ -49,7 +49,7 @@ def query(spark: SparkSession, name: str, *, data: str, output: str | None = Non
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"no query is called {name!r}; the command 'list' shows all")
-    _deliver(queries[name](spark, data), output)
+    deliver(queries[name](spark, data), output)
 
 
 @command
@@ -91,14 +91,14 @@ def compact(
     files: int | None = None,
 ) -> None:
     """Rewrite a Parquet dataset as even files in key order, by their rows, their size or their number."""
-    indexed = with_row_index(_dataset(spark, table), key)
+    indexed = with_row_index(read_dataset(spark, table), key)
     export.compact(indexed, output, target_rows=rows, target_mb=megabytes, file_count=files)
 
 
 @command
 def profile_columns(spark: SparkSession, table: str, *, output: str | None = None) -> None:
     """Count the missing and distinct values in every column of a Parquet dataset."""
-    _deliver(column_profile(_dataset(spark, table)), output)
+    deliver(column_profile(read_dataset(spark, table)), output)
 
 
 @command
@@ -113,7 +113,7 @@ def export_csv(
     decimals: int | None = None,
 ) -> None:
     """Export a Parquet dataset as CSV in key order."""
-    rows = _dataset(spark, table)
+    rows = read_dataset(spark, table)
     export.export_csv(rows, output, key, rows.columns, header=header, index=index, decimals=decimals)
 
 
@@ -152,14 +152,14 @@ def decode_logs(
         [layout for path in abis for layout in layouts_from_abi(_settings(path))] if abis else KNOWN_EVENTS
     )
     filters = {"contracts": contracts or None, "from_block": from_block, "to_block": to_block}
-    _deliver(events.decode_logs(_dataset(spark, logs), known, event=event, **filters), output)
+    deliver(events.decode_logs(read_dataset(spark, logs), known, event=event, **filters), output)
 
 
 @command
 def status(spark: SparkSession, stakes: str, *, at: int | None = None, output: str | None = None) -> None:
     """Compute each chain's status message, now or at a time in epoch seconds."""
-    counts = stake_counts(_dataset(spark, stakes))
-    _deliver(status_messages(status_at(counts, int(time.time()) if at is None else at)), output)
+    counts = stake_counts(read_dataset(spark, stakes))
+    deliver(status_messages(status_at(counts, int(time.time()) if at is None else at)), output)
 
 
 @command
@@ -173,7 +173,7 @@ def check_rules(
     spark: SparkSession, paths: Sequence[str], *, suffixes: str, output: str | None = None
 ) -> None:
     """Find the redundant rules of domain rule lists."""
-    _deliver(domains.check_rule_lists(spark, paths, domains.read_public_suffixes(spark, suffixes)), output)
+    deliver(domains.check_rule_lists(spark, paths, domains.read_public_suffixes(spark, suffixes)), output)
 
 
 @command
@@ -187,7 +187,7 @@ def search(
     spark: SparkSession, table: str, *, keywords: str, column: str = "text", output: str | None = None
 ) -> None:
     """Find every occurrence of a text file's keywords in a column of a Parquet dataset."""
-    _deliver(find_keywords(_dataset(spark, table), column, spark.read.text(keywords)), output)
+    deliver(find_keywords(read_dataset(spark, table), column, spark.read.text(keywords)), output)
 
 
 @command
@@ -196,7 +196,7 @@ def decode_files(
 ) -> None:
     """Decode files of unknown encoding into text."""
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    _deliver(files.withColumn("reading", decoded("content", html)).select("path", "reading.*"), output)
+    deliver(files.withColumn("reading", decoded("content", html)).select("path", "reading.*"), output)
 
 
 @command
@@ -211,7 +211,7 @@ def filter_groups(
 ) -> None:
     """Filter and sort the members of the selector groups in files of JSON lines."""
     groups = selectors.parse_selectors(read_lines(spark, paths))
-    _deliver(selectors.filter_selectors(groups, include, exclude, preferred), output)
+    deliver(selectors.filter_selectors(groups, include, exclude, preferred), output)
 
 
 @command
@@ -226,7 +226,7 @@ def check_constraints(spark: SparkSession, rules: str, *, output: str | None = N
     settings = _settings(rules)
     kinds = {"unique": UniqueKey, "references": Reference}
     declared = [kind(**rule) for section, kind in kinds.items() for rule in settings.get(section, [])]
-    _deliver(find_violations(spark, declared), output)
+    deliver(find_violations(spark, declared), output)
 
 
 @command
@@ -261,7 +261,7 @@ def stream(
     job.start(read_arrivals(spark, inbox, table, files_per_batch), interval).awaitTermination()
 
 
-def _dataset(spark: SparkSession, path: str) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A stored table that another command has written, or plain Parquet files."""
     table = StoredTable(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)
@@ -276,7 +276,7 @@ def _contracts(path: str) -> list[TokenContract]:
     return [TokenContract(**contract) for contract in _settings(path)["contracts"]]
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def deliver(result: DataFrame, output: str | None) -> None:
     """Store the result as a table, or without a place for it show its first rows."""
     if output:
         StoredTable(result.sparkSession, output).replace(result)
