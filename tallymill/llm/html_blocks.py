@@ -30,7 +30,13 @@ _INLINE = set(
 )
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}}
 _CONTAINERS = set("article body div main section td".split())
-_TAG_KINDS = {"li": 1, "p": 2, "pre": 2, "blockquote": 2, **{f"h{level}": 3 for level in range(2, 7)}, "h1": 4}
+_LIST_ITEM, _PARAGRAPH, _HEADING, _MAIN_HEADING = range(1, 5)
+_TAG_KINDS = {
+    "li": _LIST_ITEM,
+    **dict.fromkeys(["p", "pre", "blockquote"], _PARAGRAPH),
+    **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], _HEADING),
+    "h1": _MAIN_HEADING,
+}
 
 # Tags, and words in class names, ids and roles, that sites commonly give to what surrounds an article.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav".split())
@@ -47,7 +53,9 @@ _ARTICLE_NAMES = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1,
 _STATE_NAMES = set("category has is no tag with without".split())
 
 # How many times the words count in a container with a lesser heading and with the main one.
-_HEADING_WEIGHTS = {3: 2, 4: 6}
+_HEADING_WEIGHTS = {_HEADING: 2, _MAIN_HEADING: 6}
+# A main heading below a menu is a title rather than the site's name, and is worth so many words by itself.
+_TITLE_WORDS = 80
 
 
 @dataclass(eq=False)
@@ -122,11 +130,13 @@ def _fullest_part(containers: list[_Container], blocks: list[_Block]) -> set[_Co
         owners[container] = container if container.blocks > 1 else owners[container.parent]
     for block in blocks:
         weights[owners[block.element.container]] += block.words * (1 - block.link_density)
-    for block in blocks:
-        owner = owners[block.element.container]
-        # A heading that stands alone at the top level is the site's name.
-        if owner is block.element.container or owner.blocks < len(blocks):
-            weights[owner] = max(weights[owner], _HEADING_WEIGHTS.get(block.element.tag_kind, 0) * owner.words)
+    first_menu = next((number for number, block in enumerate(blocks) if block.link_density == 1), len(blocks))
+    for number, block in enumerate(blocks):
+        owner, kind = owners[block.element.container], block.element.tag_kind
+        # Alone in its container, a lesser heading is a caption, and a main one at the top level the site's name.
+        if owner is block.element.container or (kind == _MAIN_HEADING and owner.blocks < len(blocks)):
+            words = owner.words + _TITLE_WORDS * (kind == _MAIN_HEADING and number > first_menu)
+            weights[owner] = max(weights[owner], _HEADING_WEIGHTS.get(kind, 0) * words)
 
     part = {owner for owner, _ in weights.most_common(1)}
     for container in containers:
