@@ -56,14 +56,11 @@ def find_near_duplicates(
     members = _distinct_sets(linkable)
 
     clusters = connected_components(_candidate_links(members, minhash, task_members)).toDF("member", "group")
-    confirmed = spanning_links(_full_sets(clusters, members, docs, minhash), minhash.threshold, task_members)
-    ids = members.select("member", "doc_id")
-    near = probe(probe(confirmed, ids.toDF("a", "one"), ["a"]), ids.toDF("b", "other"), ["b"])
-    originals = members.selectExpr("digest", "doc_id AS other")
-    equal = lookup(linkable.selectExpr("digest", "doc_id AS one"), originals, ["digest"], "inner", salt_by="one")
-    links = near.select("one", "other").union(equal.select("one", "other")).toDF("a", "b")
-
-    classes = lookup(rows.select("doc_id", "n_shingles"), _least_ids(links), ["doc_id"])
+    near = spanning_links(_full_sets(clusters, members, docs, minhash), minhash.threshold, task_members)
+    originals = members.selectExpr("digest", "doc_id AS b")
+    equal = lookup(linkable.selectExpr("digest", "doc_id AS a"), originals, ["digest"], "inner", salt_by="a")
+
+    classes = lookup(rows.select("doc_id", "n_shingles"), _least_ids(near.union(equal.select("a", "b"))), ["doc_id"])
     classes = classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -131,7 +128,7 @@ def _full_sets(clusters: DataFrame, members: DataFrame, docs: DataFrame, minhash
     wanted = materialize(probe(clusters, members.select("member", "doc_id", "variant"), ["member"]), "wanted")
     texts = BlockedBloomFilter.of(wanted, "doc_id").possible_hits(docs.select("doc_id", "text"), "doc_id")
     texts = probe(texts.select("*", text_variant()), wanted, ["doc_id", "variant"])
-    texts = texts.select("group", "member", "text").distinct()
+    texts = texts.selectExpr("group", "member", "bigint(doc_id) AS node", "text").distinct()
     return with_computed(texts, "tokens", map_texts(minhash.shingle_sets, "array<bigint>"))
 
 

@@ -36,16 +36,17 @@ _MATRIX_COLUMNS = 2**15
 
 
 def spanning_links(sets: DataFrame, threshold: float, task_members: int) -> DataFrame:
-    """Links ``a``, ``b`` between members of a group that connect exactly what its similar pairs connect.
+    """Links ``a``, ``b`` between nodes that connect exactly what the similar pairs of each group connect.
 
-    ``sets`` has the bigints ``group`` and ``member`` and the distinct bigint ``tokens`` of each member. Pairs
-    are similar from a similarity of ``threshold`` on. No task compares more than ``task_members`` sets at once.
+    ``sets`` has the bigints ``group``, the unique ``member`` and the ``node`` that it stands for, and the
+    member's distinct bigint ``tokens``. Pairs are similar from a similarity of ``threshold`` on. No task
+    compares more than ``task_members`` sets at once.
     """
     if task_members < 2:
         raise ValueError("task_members must be at least 2")
     p, q = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
     size = F.size("tokens").cast("bigint")
-    sets = sets.select("group", "member", "tokens", size.alias("size"), ((p - q) * size).alias("debt"))
+    sets = sets.select("group", "member", "node", "tokens", size.alias("size"), ((p - q) * size).alias("debt"))
     members = materialize(sets, "sets")
     crowded = F.expr(f"n > {task_members} OR (n > 2 AND size > {_TASK_TOKENS})")
     links, bounded = [], []
@@ -56,7 +57,7 @@ def spanning_links(sets: DataFrame, threshold: float, task_members: int) -> Data
             break
         bounded.append(lookup(members, crowds, ["group"], "left_anti", salt_by="member"))
         centred = _centred(lookup(members, crowds, ["group"], "inner", salt_by="member"), q + p)
-        links.append(centred.where("near").selectExpr("member AS a", "hub AS b"))
+        links.append(centred.where("near").selectExpr("node AS a", "hub AS b"))
         members = _subgroups(centred, q + p)
 
     def link_group(group: pa.Table) -> pa.Table:
@@ -78,9 +79,9 @@ def _centred(members: DataFrame, cost: int) -> DataFrame:
     core = F.coalesce("core", F.array())
     members = members.withColumn("tokens", F.concat(F.array_except("tokens", core), F.array_except(core, "tokens")))
     excess = f"debt + {cost}L * size(tokens) AS excess"
-    members = materialize(members.selectExpr("group", "member", "tokens", excess), "differences")
+    members = materialize(members.selectExpr("group", "member", "node", "tokens", excess), "differences")
     hubs = members.groupBy("group").agg(
-        F.min("excess").alias("least"), F.min_by("member", F.struct("excess", "member")).alias("hub")
+        F.min("excess").alias("least"), F.min_by("node", F.struct("excess", "node")).alias("hub")
     )
     members = lookup(members, materialize(hubs, "hubs"), ["group"], "inner", salt_by="member")
     return members.withColumn("near", F.expr("excess + least <= 0"))
@@ -107,11 +108,9 @@ def _subgroups(centred: DataFrame, cost: int) -> DataFrame:
     entries = probe(offers, partners, ["group", "holders"], salt_by="member").where(
         "reach >= if(near, far_excess, any_excess) AND excess <= if(near, far_reach, any_reach)"
     )
-    entries = probe(entries, ordered.select("group", "member", "tokens"), ["group", "member"])
-    members = entries.selectExpr(
-        "subgroup AS group", "member", "slice(tokens, 1, size) AS tokens", "size", f"excess - {cost}L * size AS debt"
-    )
-    return materialize(members, "sets")
+    entries = probe(entries, ordered.select("group", "member", "node", "tokens"), ["group", "member"])
+    kept = "slice(tokens, 1, size) AS tokens", "size", f"excess - {cost}L * size AS debt"
+    return materialize(entries.selectExpr("subgroup AS group", "member", "node", *kept), "sets")
 
 
 def _by_frequency(centred: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def _by_frequency(centred: DataFrame) -> DataFrame:
     )
     shared = materialize(shared.where("frequency > 1"), "shared")
     postings = probe(postings, shared, ["group", "token"], salt_by="member")
-    member = ["group", "member", "excess", "least", "near"]
+    member = ["group", "member", "node", "excess", "least", "near"]
     held = F.sort_array(F.collect_list(F.struct("frequency", "holders", "token")), asc=False)
     listed = postings.groupBy(*member).agg(held.alias("held"))
     places = F.transform("held", lambda entry, at: F.struct(entry.holders.alias("holders"), (at + 1).alias("size")))
@@ -136,12 +135,12 @@ def _by_frequency(centred: DataFrame) -> DataFrame:
 
 def _links_within(group: pa.Table, cost: int) -> pa.Table:
     """A spanning forest of the linked pairs of one bounded group, as stars."""
-    members, debts, sizes = (group[name].to_numpy() for name in ("member", "debt", "size"))
+    nodes, debts, sizes = (group[name].to_numpy() for name in ("node", "debt", "size"))
     excess = debts + cost * sizes
     linked = excess[:, None] + excess <= 2 * cost * _overlaps(group["tokens"].combine_chunks())
-    roots = least_connected(len(members), *np.nonzero(np.triu(linked, 1)))
-    joined = np.flatnonzero(roots != np.arange(len(members)))
-    return pa.table({"a": members[joined], "b": members[roots[joined]]})
+    roots = least_connected(len(nodes), *np.nonzero(np.triu(linked, 1)))
+    joined = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"a": nodes[joined], "b": nodes[roots[joined]]})
 
 
 def _overlaps(sets: pa.ListArray) -> np.ndarray:

@@ -33,8 +33,8 @@ def test_divided_crowds_connect_what_all_pairs_do(spark, threshold, task_members
     bases = [set(draw.sample(range(90), 24)) for _ in range(3)]
     sets = [draw.choice(bases) ^ set(draw.sample(range(90), draw.randrange(14))) for _ in range(120)]
     sets += [tokens ^ {draw.randrange(90)} for tokens in draw.sample(sets, 30)]
-    rows = [(0, number, sorted(tokens)) for number, tokens in enumerate(sets)]
-    table = documents(spark, rows, "group bigint, member bigint, tokens array<bigint>")
+    rows = [(0, -number, number, sorted(tokens)) for number, tokens in enumerate(sets)]
+    table = documents(spark, rows, "group bigint, member bigint, node bigint, tokens array<bigint>")
     links = spanning_links(table, float(threshold), task_members).toArrow()
     expected = list(brute_force.jaccard_components(list(enumerate(sets)), threshold).values())
     assert least_connected(len(sets), links["a"].to_numpy(), links["b"].to_numpy()).tolist() == expected
