@@ -17,6 +17,7 @@ from tallymill.sources.scratch import materialize
 
 _WORDS = [f"_word{index}" for index in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
+_KEYS_PER_TASK = 1_000_000
 
 # 32 MiB of bits, which hold 16 million keys at one false positive in a thousand.
 MAX_BLOCKS = 2**19
@@ -36,13 +37,14 @@ class BlockedBloomFilter:
         It never has more than ``max_blocks`` rows, which is what makes it safe to broadcast. More keys only
         raise the rate of false positives.
         """
-        n_blocks = min(keys.count() * bits_per_key // _BLOCK_BITS + 1, max_blocks)
+        n_keys = keys.count()
+        n_blocks = min(n_keys * bits_per_key // _BLOCK_BITS + 1, max_blocks)
         one = F.lit(1).cast("bigint")
         words = (
             F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in _bits(column).items()
         )
         blocks = keys.groupBy(_block(column, n_blocks).alias("_block")).agg(*words)
-        return cls(materialize(blocks, "bloom"), n_blocks)
+        return cls(materialize(blocks.coalesce(n_keys // _KEYS_PER_TASK + 1), "bloom"), n_blocks)
 
     def possible_hits(self, rows: DataFrame, column: str) -> DataFrame:
         """All rows whose ``column`` is a key of the filter, and a few others. No row is shuffled."""
