@@ -17,13 +17,16 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import with_computed
 from tallymill.llm.rows import text_or_empty
 from tallymill.llm.texts import map_texts, run_sums, slices
 from tallymill.operators.joins import lookup
-from tallymill.operators.sizing import fits_broadcast
+from tallymill.sources.literals import literal_table
 from tallymill.sources.scratch import materialize
 from tallymill.sources.stored_table import StoredTable
 
+CACHE_SCHEMA = "tokenizer string, content binary, n_tokens bigint"
+
 # The more text is cut into words at once, the fewer of them are distinct. The library's own output is bulky.
 _WORD_SLICE_BYTES = 2**24
 _ENCODE_SLICE_BYTES = 2**20
@@ -73,25 +76,19 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: StoredTable) ->
     misses are counted, so a failed run can simply be repeated.
     """
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
+    texts = with_computed(texts, "content", F.unhex(F.sha2("text", 256)))
     rows = materialize(texts.selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "content"), "digests")
 
     def cached() -> DataFrame:
-        return cache.read().where(F.col("tokenizer") == counter.version).select("content", "n_tokens")
-
-    def encode(misses: DataFrame) -> None:
-        version = F.lit(counter.version).alias("tokenizer")
-        cache.append(misses.select(version, "content", counter.column(docs.sparkSession).alias("n_tokens")))
-
-    # Copies are merged within each task before the shuffle, and the join below reuses that shuffle.
-    distinct = texts.select("content", "text").dropDuplicates(["content"])
-    if not cache.exists():
-        encode(distinct)
-    else:
-        missing = materialize(rows.select("content").distinct().join(cached(), "content", "left_anti"), "misses")
-        if not missing.isEmpty():
-            missing = missing.hint("broadcast" if fits_broadcast(missing) else "merge")
-            encode(distinct.join(missing, "content", "left_semi"))
+        stored = cache.read() if cache.exists() else literal_table(docs.sparkSession, [], CACHE_SCHEMA)
+        return stored.where(stored.tokenizer == counter.version).select("content", "n_tokens")
+
+    missing = materialize(rows.select("content").distinct().join(cached(), "content", "left_anti"), "misses")
+    if not missing.isEmpty():
+        # Copies are merged within each task before the shuffle, and the join reuses that shuffle.
+        distinct = texts.select("content", "text").dropDuplicates(["content"])
+        misses = distinct.join(missing, "content", "left_semi").withColumn("tokenizer", F.lit(counter.version))
+        cache.append(misses.select("tokenizer", "content", counter.column(docs.sparkSession).alias("n_tokens")))
     return lookup(rows, cached(), ["content"], "inner", salt_by="doc_id").drop("content")
 
 
