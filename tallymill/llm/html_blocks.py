@@ -41,11 +41,11 @@ _TAG_KINDS = {
 # Tags, and words in class names, ids and roles, that sites commonly give to what surrounds an article.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav".split())
 _FURNITURE_NAMES = _FURNITURE_TAGS | set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot gdpr login
-    masthead modal navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsense adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs colophon
+    comment comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot gdpr
+    legal login masthead modal navbar navigation newsletter notice pager pagination popup promo rail recommended
+    related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored
+    subscribe teaser toolbar topbar widget""".split()
 )
 # Those that they give to the article itself (2) and to the column around it (1).
 _ARTICLE_NAMES = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
@@ -54,8 +54,8 @@ _STATE_NAMES = set("category has is no tag with without".split())
 
 # How many times the words count in a container with a lesser heading and with the main one.
 _HEADING_WEIGHTS = {_HEADING: 2, _MAIN_HEADING: 6}
-# A main heading below a menu is a title rather than the site's name, and is worth so many words by itself.
-_TITLE_WORDS = 80
+# A title with fewer words around it stands in a header, and the article is the container around that.
+_HEADER_WORDS = 30
 
 
 @dataclass(eq=False)
@@ -78,7 +78,8 @@ class _Element(NamedTuple):
     article_mark: int = 0
 
 
-class _Block(NamedTuple):
+@dataclass(eq=False)
+class _Block:
     text: str
     words: int
     link_density: float
@@ -91,8 +92,7 @@ def text_blocks(page: str) -> list[tuple]:
     - ``link_density`` is the share of its characters inside links.
     - ``furniture`` says that its markup names a menu, advert or the like.
     - ``article_mark`` is how clearly its markup names the article.
-    - ``in_lead`` says that it is no furniture and lies in the page's most clearly named part, or on a page
-      without such names in its `_fullest_part`.
+    - ``in_lead`` says that it is one of the page's `_leading_blocks`.
     """
     containers, blocks = [_Container(None)], []
     for pieces in _block_pieces(page, containers):
@@ -101,16 +101,23 @@ def text_blocks(page: str) -> list[tuple]:
             element = next(element for text, element in pieces if text.strip())
             blocks.append(_Block(" ".join(words), len(words), linked / sum(map(len, words)), element))
 
-    candidates = [block for block in blocks if not block.element.furniture]
-    clearest = max((block.element.article_mark for block in candidates), default=0)
-    fullest = set() if clearest else _fullest_part(containers, candidates)
+    lead = set(_leading_blocks(containers, [block for block in blocks if not block.element.furniture]))
+    return [
+        (block.text, block.words, block.link_density, block.element.tag_kind)
+        + (int(bool(block.element.furniture)), block.element.article_mark, int(block in lead))
+        for block in blocks
+    ]
 
-    def context(element: _Element) -> tuple:
-        leads = element.article_mark == clearest if clearest else element.container in fullest
-        is_furniture = bool(element.furniture)
-        return element.tag_kind, int(is_furniture), element.article_mark, int(leads and not is_furniture)
 
-    return [(*block[:3], *context(block.element)) for block in blocks]
+def _leading_blocks(containers: list[_Container], blocks: list[_Block]) -> list[_Block]:
+    """The most clearly named blocks and a title right before them, or if none is named those of the fullest part."""
+    if clearest := max((block.element.article_mark for block in blocks), default=0):
+        named = [block for block in blocks if block.element.article_mark == clearest]
+        before = blocks[: blocks.index(named[0])][-1:]
+        titles = [block for block in before if block.element.tag_kind == _MAIN_HEADING and block.element.article_mark]
+        return titles + named
+    fullest = _fullest_part(containers, blocks)
+    return [block for block in blocks if block.element.container in fullest]
 
 
 def _fullest_part(containers: list[_Container], blocks: list[_Block]) -> set[_Container]:
@@ -130,13 +137,13 @@ def _fullest_part(containers: list[_Container], blocks: list[_Block]) -> set[_Co
         owners[container] = container if container.blocks > 1 else owners[container.parent]
     for block in blocks:
         weights[owners[block.element.container]] += block.words * (1 - block.link_density)
-    first_menu = next((number for number, block in enumerate(blocks) if block.link_density == 1), len(blocks))
-    for number, block in enumerate(blocks):
-        owner, kind = owners[block.element.container], block.element.tag_kind
-        # Alone in its container, a lesser heading is a caption, and a main one at the top level the site's name.
-        if owner is block.element.container or (kind == _MAIN_HEADING and owner.blocks < len(blocks)):
-            words = owner.words + _TITLE_WORDS * (kind == _MAIN_HEADING and number > first_menu)
-            weights[owner] = max(weights[owner], _HEADING_WEIGHTS.get(kind, 0) * words)
+    for block in blocks:
+        owner, kind = block.element.container, block.element.tag_kind
+        while kind == _MAIN_HEADING and owner.words < _HEADER_WORDS and owner.parent:
+            owner = owner.parent
+        # A main heading that only the whole page gives text to is the site's name.
+        if owner is block.element.container or owner.blocks < len(blocks):
+            weights[owner] = max(weights[owner], _HEADING_WEIGHTS.get(kind, 0) * owner.words)
 
     part = {owner for owner, _ in weights.most_common(1)}
     for container in containers:

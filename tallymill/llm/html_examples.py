@@ -41,31 +41,35 @@ class _PageWriter:
         return f"<html><body>{top}{column}{self.some(*sides, self.box('footer', 'ul', 'p', 'span'))}</body></html>"
 
     def article(self) -> str:
-        # Only markup or a title can tell an article of a few words from its surroundings.
+        # Only markup can tell an article of a few words from its surroundings.
         title = self.draw.choice(["h1", "h1", "h1", "h2", None])
-        brief = (self.naming or title == "h1") and self.draw.random() < 0.3
+        brief = self.naming and self.draw.random() < 0.3
         paragraph = self.draw.choice(["p", "p", "p", "div"])
         parts = [self.block(title, 1, 12)] if title else []
         parts.append(self.block(self.draw.choice([paragraph, "span"]), *((1, 12) if brief else (40, 150))))
         shapes = [*[(paragraph, 15, 200)] * 5, *[(paragraph, 1, 14)] * 2, ("h2", 1, 8), ("blockquote", 4, 50)]
         for _ in range(0 if brief else self.draw.randint(2, 9)):
-            match self.draw.choices(["block", "list", "table", "section", "advert"], [16, 1, 1, 1, 1])[0]:
+            match self.draw.choice([*["block"] * 14, "list", "table", "section", "advert", "links", "links"]):
                 case "list":
                     parts.append(f"<ul>{''.join(self.block('li', 1, 15) for _ in range(3))}</ul>")
                 case "table":
                     parts.append(f"<table><tr>{self.block('td', 1, 4)}{self.block('td', 1, 30)}</table>")
                 case "section":
                     parts.append(f"<section>{self.block('h2', 1, 8)}{self.block(paragraph, 15, 200)}</section>")
-                case "advert":
-                    parts.append(self.box("ad", *(["h2", "p", "span"] if self.naming else ["ul"]), named=1))
+                case "advert" if self.naming:
+                    parts.append(self.box("ad", "h2", "p", "span", named=1))
+                case "links":
+                    parts.append(self.links())
                 case _:
                     parts.append(self.block(*self.draw.choice(shapes)))
+        if title == "h1" and self.draw.random() < 0.3:
+            parts = [f"<div>{parts[0]}</div><div>{''.join(parts[1:])}</div>"]
         # Link lists and their captions often share the article's container, where only their shape gives them away.
         parts.append(self.maybe(f"<h3>{self.filler(1, 3)}</h3>{self.links()}", 0.25))
         if not self.naming and self.draw.random() < 0.4:
             parts = [self.filler(1, 8), self.links(), *parts, self.links(), self.filler(2, 12)]
         name = self.draw.choice(["article", "article", "content"])
-        return self.part(name, "".join(parts), named=0.9 if title == "h1" else 1)
+        return self.part(name, "".join(parts), named=0.9 if title == "h1" and not brief else 1)
 
     def block(self, tag: str, least: int, most: int) -> str:
         """A block of the article. Some paragraphs and titles begin with a link."""

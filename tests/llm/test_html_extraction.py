@@ -11,7 +11,9 @@ from tests.llm.support import documents, prose, with_clashing_columns, without_c
 from tests.support import Tables, assert_same_rows
 
 FIRST, SECOND, ASIDE = prose(1, 70), prose(2, 45), prose(3, 30)
-BODY, TEXT = f"<h1>The title</h1><p>{FIRST}</p><p>Short one.</p><p>{SECOND}</p>", f"The title {FIRST} Short one. {SECOND}"
+BODY = f"<h1>The title</h1><p>{FIRST}</p><p>Short one.</p><p>{SECOND}</p>"
+TEXT = f"The title {FIRST} Short one. {SECOND}"
+SECTION = f"<section><h2>parts</h2><p>{FIRST}</section>"
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>All the news</a><li><a href=/c>About</a></ul>"
 
 # Made-up pages, some with deliberately broken markup, and their main texts.
@@ -25,9 +27,12 @@ PAGES = [
     (f"<form><div class=post>{BODY}<form><label>Your name</label><button>Send</button></form></div></form>", TEXT),
     (f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Some site</div>", TEXT),
     (f"<div><p>{ASIDE}</p></div><div>{BODY.replace('p>', 'div>')}</div><div>{f'<p>{FIRST}</p>' * 3}</div>", TEXT),
-    (f"<div>{ASIDE}</div><div><h1>Two</h1>{f'<section><h2>parts</h2><p>{FIRST}</section>' * 2}</div>", f"Two{f' parts {FIRST}' * 2}"),
+    (f"<div>{ASIDE}</div><div><h1>Two</h1>{SECTION * 2}</div>", f"Two{f' parts {FIRST}' * 2}"),
+    (f"<div id=content><h1>Above</h1><div class=entry><p>{FIRST}</div><p>{ASIDE}</div>", f"Above {FIRST}"),
+    (f"{LINKS}<div><div><h1>Split</h1>up</div><div><p>{FIRST}<p>{SECOND}</div></div>", f"Split up {FIRST} {SECOND}"),
     (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Some site</table>", TEXT),
-    ("<ARTICLE><header><h1>A &amp; B</h1></header><p>un<b>bro</b>ken&nbsp;\n text<br>&#233;&lt;p&gt;", "A & B unbroken text é<p>"),
+    ("<ARTICLE><header><h1>A &amp; B</h1></header><p>&#233;&lt;p&gt;", "A & B é<p>"),
+    ("<article><p>un<b>bro</b>ken&nbsp;\n text<br>here", "unbroken text here"),
     ("<article><script>a='</p>'</script><!-- <p>no --><p title='a>b'>1 < 2<style>p{}</style><p hidden>no", "1 < 2"),
     (f"<article><p>&#{'9' * 5000};<![if x]></i></div> cut <a href='", "\ufffd cut"),
     ("<article>" + "<div>" * 20_000 + f"<p>{FIRST}" * 2000, " ".join([FIRST] * 2000)),
