@@ -70,8 +70,8 @@ def mix_sources(
     """Take up to ``budget`` words from ``docs``, shared between sources by the ``weight`` of each ``source``.
 
     The budget defaults to the size of the corpus. No document is cut or taken more than ``max_epochs`` times;
-    what a source cannot supply is shared among the others by weight. ``size`` measures a document in other
-    units than words, such as a column of token counts.
+    what a source cannot supply is shared among the others by weight. Every source ends within one of its own
+    documents of its target. ``size`` measures a document in other units than words, such as token counts.
 
     Null is a source like any other. A source without a positive weight gives nothing, and one that is listed
     twice has the greater weight. Documents of size zero, such as null and empty texts, are never taken. Rows
@@ -117,6 +117,8 @@ def _schedule(sizes: DataFrame, budget: int, seed: int) -> DataFrame:
     queues = queues.select(*_DOCUMENT, "words", "target", "epoch", draw.alias("draw"))
     turn = ["epoch", "draw", "doc_id", "variant"]
     queues = with_running_sum(queues, ["source"], turn, "words", "served", "queued")
-    timed = queues.selectExpr(*_DOCUMENT, "words", "served", "served / target AS finish_time")
+    # A queue ends with the document that reaches its target, so no source makes up for the others' rounding.
+    due = queues.where("served - words < target")
+    timed = due.selectExpr(*_DOCUMENT, "words", "served", "served / target AS finish_time")
     merged = with_running_sum(timed, [], ["finish_time", "source", "served"], "words", "mixed", "queued")
     return merged.where(F.col("mixed") <= budget).selectExpr(*_DOCUMENT, "mixed - words AS offset")

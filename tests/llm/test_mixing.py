@@ -21,18 +21,18 @@ def corpus(counts: dict) -> list[tuple]:
 
 
 def assert_near_targets(report: list, docs: list[tuple], weights: dict) -> None:
-    sizes, taken = Counter(), Counter()
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for _, text, source in docs:
         sizes[source] += len(brute_force.words_of(text))
     targets = brute_force.targets(sizes, weights, sizes.total(), epochs=3)
     expected = [(key, len(brute_force.words_of(text)), sizes[source], targets[source]) for key, text, source in docs]
     assert_same_rows([row[:4] for row in report], expected)
-    for row in report:
+    for row, repeats in Counter(report).items():
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
-        taken[row.source] += row.taken
-    largest = max(row.size for row in report)
-    assert sizes.total() - 2 * largest < taken.total() <= sizes.total()
-    assert all(abs(taken[source] - targets[source]) <= 2 * largest for source in sizes)
+        taken[row.source] += repeats * row.taken
+        largest[row.source] = max(largest[row.source], repeats * row.size)
+    assert sizes.total() - max(largest.values()) < taken.total() <= sizes.total()
+    assert all(abs(taken[source] - targets[source]) <= largest[source] for source in sizes)
 
 
 def test_small_sources_stop_at_three_epochs_and_the_rest_is_reshared(scattered):
