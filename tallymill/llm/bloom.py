@@ -17,6 +17,7 @@ from tallymill.sources.scratch import materialize
 
 _WORDS = [f"_word{index}" for index in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
+_LEAST_BITS_PER_KEY = 2
 _KEYS_PER_TASK = 1_000_000
 
 # 32 MiB of bits, which hold 16 million keys at one false positive in a thousand.
@@ -25,7 +26,7 @@ MAX_BLOCKS = 2**19
 
 @dataclass(frozen=True)
 class BlockedBloomFilter:
-    blocks: DataFrame
+    blocks: DataFrame | None
     n_blocks: int
 
     @classmethod
@@ -35,9 +36,12 @@ class BlockedBloomFilter:
         """A filter of the values in ``column``.
 
         It never has more than ``max_blocks`` rows, which is what makes it safe to broadcast. More keys only
-        raise the rate of false positives.
+        raise the rate of false positives. Once hardly any row would be cleared, no blocks are built and all
+        rows pass.
         """
         n_keys = keys.count()
+        if n_keys * _LEAST_BITS_PER_KEY > max_blocks * _BLOCK_BITS:
+            return cls(None, 0)
         n_blocks = min(n_keys * bits_per_key // _BLOCK_BITS + 1, max_blocks)
         one = F.lit(1).cast("bigint")
         words = (
@@ -48,10 +52,14 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, column: str) -> DataFrame:
         """All rows whose ``column`` is a key of the filter, and a few others. No row is shuffled."""
+        if self.blocks is None:
+            return rows
         return self._probed(rows, column).where(_all_bits_set(column)).drop("_block", *_WORDS)
 
     def sure_misses(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows that are not among the `possible_hits`."""
+        if self.blocks is None:
+            return rows.limit(0)
         return self._probed(rows, column).where(~is_true(_all_bits_set(column))).drop("_block", *_WORDS)
 
     def _probed(self, rows: DataFrame, column: str) -> DataFrame:

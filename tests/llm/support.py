@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallymill.sources.literals import literal_table
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-WORKING_NAMES = "row variant words size hash slot bucket member group blocks offset count _key0 _salt _block a.b".split()
+WORKING_NAMES = """
+    row variant words size hash slot bucket member group blocks offset count _key0 _salt _block a.b
+""".split()
 
 
 def prose(seed: object, words: int) -> str:

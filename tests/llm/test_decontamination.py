@@ -34,7 +34,9 @@ def test_matches_a_search_at_every_position(scattered, window_words):
     assert_same_rows(found, brute_force.contamination(docs, items, window_words))
 
 
-def test_only_the_contaminated_rows_of_a_repeated_id_are_dropped(spark):
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_only_the_contaminated_rows_of_a_repeated_id_are_dropped(request, session):
+    spark = request.getfixturevalue(session)
     clean = [(1, "harmless"), (None, None), (2, "twice"), (2, "twice")]
     docs = with_clashing_columns(documents(spark, [*clean, (1, QUESTION), (None, QUESTION)]))
     kept = drop_contaminated(docs, documents(spark, [(0, QUESTION)], ITEMS))

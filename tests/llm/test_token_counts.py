@@ -28,7 +28,8 @@ def library_counts(name: str, docs: list[tuple]) -> list[tuple]:
 
 def test_three_tokenizers_share_a_cache_and_count_as_their_libraries_do(scattered, tmp_path):
     draw = random.Random(0)
-    pieces = [" ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85", "the", "'s", "é", "я", "星", "1", "!", "<|endoftext|>"]
+    pieces = [" ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85"]
+    pieces += ["the", "'s", "é", "я", "星", "1", "!", "<|endoftext|>"]
     texts = [None, "", "", "same", "same", prose(1, 40_000)]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(500)]
     docs = [(number % 90 or None, text) for number, text in enumerate(texts)]

@@ -45,7 +45,7 @@ def test_the_longest_rule_wins_over_shorter_ones_and_the_list(spark):
     assert_same_rows(result.select(["url", "host", "path", "rule", "verdict"]), cases)
 
 
-@pytest.mark.parametrize("max_blocks", [1, 1000])
+@pytest.mark.parametrize("max_blocks", [1, 6, 1000])
 def test_false_positives_and_a_hot_url_change_no_verdict(scattered, max_blocks):
     def numbered(rows: int, number: str):
         return scattered.range(0, rows, 1, 3).selectExpr("id", f"concat('http://example.org/', {number}) AS url")
