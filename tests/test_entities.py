@@ -75,7 +75,7 @@ def test_empty_and_hidden_files_are_reported(spark, tmp_path, caplog):
 
 
 def test_a_first_record_that_starts_like_a_header_is_split_too(spark, tmp_path):
-    paths = [write_text(tmp_path / f"in/{name}", lines) for name, lines in {"a": [csv_line("ID1")], "b": [HEADER]}.items()]
+    paths = [write_text(tmp_path / "in/a", [csv_line("ID1")]), write_text(tmp_path / "in/b", [HEADER])]
     assert_same_rows(split_companies(spark, paths, tmp_path / "out").select("row_index", "id1"), [(0, "ID1")])
 
 

@@ -136,7 +136,8 @@ def test_every_width_of_integers_and_byte_strings(spark):
 
 
 def test_tuples_are_flattened_and_unusable_events_reported(spark, caplog):
-    pair = {"name": "pair", "type": "tuple", "components": [{"name": "a", "type": "int8"}, {"name": "b", "type": "bool"}]}
+    components = [{"name": "a", "type": "int8"}, {"name": "b", "type": "bool"}]
+    pair = {"name": "pair", "type": "tuple", "components": components}
     events = [
         {"name": "Odd", "inputs": [{"name": "x", "type": "nosuchtype"}]},
         {"name": "Hidden", "inputs": [], "anonymous": True},
@@ -176,3 +177,11 @@ def test_transactions_of_chosen_accounts_in_a_block_range(table):
         table("chain_logs"), [wallet("D2")], from_block=4_300_000, to_block=4_300_000
     )
     assert set(rows_of(found.select("account", "block_number"))) == {(wallet("d2"), 4_300_000)}
+
+
+def test_a_contract_with_a_third_of_the_logs_is_salted_for_its_scan_ranges(scattered):
+    columns = ["string(id) AS transaction_hash", "0 AS log_index", "id AS block_number"]
+    logs = scattered.range(6000).selectExpr(*columns, "string(if(id % 3 = 0, 0, id)) AS address")
+    ranges = blocks.scan_ranges(logs, blocks.initial_positions(logs), step=3000)
+    assert "_salt" in plan_of(ranges)
+    assert_same_rows(ranges.where("address = '0'"), [("0", 0, 2999, 1000), ("0", 3000, 5999, 1000)])

@@ -31,7 +31,7 @@ from tallymill.operators.sequences import explode_sequence
 from tallymill.sources.literals import literal_table
 from tests.brute_force.text import occurrences
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, final_plan, grouped, rows_of, session_settings
+from tests.support import assert_same_rows, final_plan, grouped, plan_of, rows_of, session_settings, written_frames
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
@@ -80,6 +80,16 @@ def test_rows_that_share_a_time_are_spread_for_an_as_of_join(scattered):
     assert max(sizes := partition_sizes(joined)) < 1.5 * min(sizes)
 
 
+def test_the_hub_of_a_third_of_all_edges_is_salted(scattered):
+    edges = scattered.range(1, 6001).selectExpr("id AS a", "if(id % 3 = 0, 0, -id) AS b")
+    with written_frames() as written:
+        components = connected_components(edges, chunk_edges=2500)
+    assert_same_rows(components.groupBy("component").count().groupBy("count").count(), [(2001, 1), (2, 4000)])
+    [frames] = written.values()
+    assert sum("_salt" in plan_of(frame) for frame in frames) == 2
+    assert max(sizes := partition_sizes(frames[-1])) < 1.5 * min(sizes)
+
+
 def test_one_row_per_key_keeps_that_rows_nulls(spark):
     table = literal_table(
         spark, [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 0, "z")], "k string, o int, v string"

@@ -119,6 +119,7 @@ def test_a_batch_leaves_nothing_in_scratch_space(spark, tmp_path):
     earlier, files = materialize(spark.range(3)), []
     spark.range(3).toDF("c_custkey").write.parquet(f"{tmp_path}/inbox")
     rows = read_arrivals(spark, f"{tmp_path}/inbox", "customer")
-    start_stream(rows, lambda batch, _: files.extend(materialize(batch).inputFiles()), tmp_path, None).awaitTermination()
+    stream = start_stream(rows, lambda batch, _: files.extend(materialize(batch).inputFiles()), tmp_path, None)
+    stream.awaitTermination()
     assert files and not any(Location(spark, file).exists() for file in files)
     assert earlier.count() == 3

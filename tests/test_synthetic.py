@@ -166,7 +166,8 @@ def test_a_model_that_needs_itself_is_refused(spark, tmp_path):
 
 def unbroken_chains(transfers: list[dict]) -> dict:
     """Each token's transfers in block order, which must lead from a mint from holder to holder."""
-    chains = grouped(sorted(transfers, key=lambda row: row["block_number"]), lambda row: (row["contract"], row["token_id"]))
+    in_order = sorted(transfers, key=lambda row: row["block_number"])
+    chains = grouped(in_order, lambda row: (row["contract"], row["token_id"]))
     for chain in chains.values():
         assert [row["from_address"] for row in chain] == ["0x" + "00" * 20, *(row["to_address"] for row in chain[:-1])]
         assert len({row["block_number"] for row in chain}) == len(chain)
