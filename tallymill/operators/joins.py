@@ -12,11 +12,15 @@ from tallymill.operators.sizing import fits_broadcast, shuffle_partitions
 
 Keys = Sequence[str] | Mapping[str, str]
 
-_SAMPLE_FRACTION = 0.02
 _LEAST_SAMPLED_ROWS = 4
 _LEAST_SHARES = 100
 
 
+def sampled(rows: DataFrame) -> DataFrame:
+    """The share of ``rows`` in which hot keys are looked for."""
+    return rows.sample(0.02, seed=0)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -25,6 +29,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     salt_by: Column | str | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``table``, which has few rows per key, to ``rows``, where any key may be hot.
 
@@ -34,14 +39,15 @@ def lookup(
     Spark broadcasts a table that is small enough. Otherwise hot keys are split in two ways:
 
     - With ``salt_by``, a column that tells a key's rows apart, hot keys are found from a sample and salted.
-      That takes an extra pass over the keys, so it suits rows that come straight from files.
+      That takes an extra pass over the keys, so it suits rows that come straight from files. For others,
+      pass as ``sample`` what becomes of their `sampled` input.
     - Adaptive execution splits any partition that is still very large, but only if both sides come straight
       from a shuffle, which a table just aggregated by the join key does not. The join therefore uses
       null-safe equality, which hashes differently from a grouping and gives ``table`` a shuffle of its own.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     if salt_by is not None and not fits_broadcast(table) and not fits_broadcast(rows):
-        if hot_keys := _hot_keys(rows, list(pairs)):
+        if hot_keys := _hot_keys(sampled(rows) if sample is None else sample, list(pairs)):
             rows, table = _salted(rows, table, pairs, salt_by, hot_keys)
             pairs["_salt"] = "_salt"
 
@@ -53,14 +59,14 @@ def lookup(
     return rows.join(table, F.expr(condition), how).drop("_salt", *aliases.values())
 
 
-def probe(expanded: DataFrame, table: DataFrame, on: Keys, *, salt_by: Column | str | None = None) -> DataFrame:
+def probe(expanded: DataFrame, table: DataFrame, on: Keys, **salting) -> DataFrame:
     """An inner `lookup` for rows that an explode has multiplied.
 
     The planner takes such rows to be as few as before and might broadcast them. Here only ``table`` can be
     broadcast, and only if it is within the session's limit.
     """
     hinted = table.hint("broadcast" if fits_broadcast(table) else "merge")
-    return lookup(expanded, hinted, on, "inner", salt_by=salt_by)
+    return lookup(expanded, hinted, on, "inner", **salting)
 
 
 def whole_row(rows: DataFrame) -> Column:
@@ -68,15 +74,14 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """The hashes of the hot keys in a sample of ``rows``, listed under the number of salts that they need.
+def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys in a ``sample``, listed under the number of salts that they need.
 
     A key is hot if it fills a mean shuffle partition alone, so there are no more of them than partitions.
     It gets at least four salts for each partition that it would fill.
     """
-    shares = max(shuffle_partitions(rows.sparkSession), _LEAST_SHARES)
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("hash").count()
+    shares = max(shuffle_partitions(sample.sparkSession), _LEAST_SHARES)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
     filled = counts.withColumn("filled", F.col("count") * shares / counts.select(F.sum("count")).scalar())
     hot_keys = defaultdict(list)
     for key in filled.where(f"filled >= 1 AND count >= {_LEAST_SAMPLED_ROWS}").collect():
