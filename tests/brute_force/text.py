@@ -1,5 +1,6 @@
 import html
 import re
+import string
 from contextlib import suppress
 from urllib.parse import unquote
 
@@ -57,3 +58,37 @@ def body_keyword_counts(tables):
     for key, found in grouped(hits, lambda hit: (hit[0], hit[1].fetched_at.date())).items():
         peers = {fetch.fetch_id: fetch.peer_ip for _, fetch in found}
         yield *key, len(found), len(peers), len(set(peers.values()) - {None})
+
+
+def _span(first: int, last: int) -> str:
+    return "".join(map(chr, range(first, last + 1)))
+
+
+def _latin(codecs: str, small_letters: str) -> tuple:
+    return codecs, small_letters + small_letters.upper(), string.ascii_letters, 0.6
+
+
+# Each language's own encodings, its letters beyond ASCII, its common letters and their least share.
+_LANGUAGES = [
+    *(_latin("cp1252", letters) for letters in ("àâçèéêëîïôùûœ", "äöüß", "áéíñóúü")),
+    *(_latin("cp1250 iso-8859-2", letters) for letters in ("ąćęłńóśźż", "áčďéěíňóřšťúůýž")),
+    ("cp1251 koi8-r cp866 iso-8859-5", _span(0x410, 0x44F) + "Ёё", "аеилнорст", 0.35),
+    ("cp1253 iso-8859-7", _span(0x386, 0x3CE), "αάεέηήιίνοόρσςτ", 0.4),
+    ("shift_jis euc-jp", _span(0x3041, 0x30FC) + _span(0x4E00, 0x9FFF), _span(0x3041, 0x3093), 0.25),
+    ("euc-kr", _span(0xAC00, 0xD7A3), "가고기는다도로를리마서에은을의이인있자지한", 0.12),
+    ("gb18030 big5", _span(0x4E00, 0x9FFF), "的一是不了在有人我他这這个個们們来來上到和大地", 0.05),
+]
+_ALPHABETS = [frozenset(letters + string.ascii_letters) for _, letters, _, _ in _LANGUAGES]
+_NEUTRAL = frozenset(_span(0x20, 0x7E) + "\t\r\n°²€£“”、。，")
+
+
+def legible_readings(body: bytes) -> set[str]:
+    """The readings that hold only one language's letters, enough of them common ones, and neutral signs."""
+    found = set()
+    for (codecs, _, common, share), alphabet in zip(_LANGUAGES, _ALPHABETS):
+        for codec in [*codecs.split(), "utf-8", "utf-16-le", "utf-16-be"]:
+            text = body.decode(codec, "replace")
+            letters = [] if set(text) - alphabet - _NEUTRAL else [letter for letter in text if letter in alphabet]
+            if letters and sum(letter in common for letter in letters) >= share * len(letters):
+                found.add(text)
+    return found

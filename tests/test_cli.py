@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.cli import main
+from tallymill.cli import check_constraints, main
 from tallymill.plans.index import all_queries
 from tallymill.sources.stored_table import StoredTable
 from tests.odd_tables import company, csv_line
@@ -69,6 +69,14 @@ def test_commands_over_files(spark, run, tmp_path):
     assert StoredTable(spark, tmp_path / "groups").read().first().members == ["a", "c"]
 
 
+def test_constraints_from_the_example_file(spark, tmp_path):
+    session = spark.newSession()
+    session.sql("VALUES ('ship', 1), ('hull', 2) AS t(contract, token_id)").createTempView("token_registry")
+    session.sql("VALUES (1), (2) AS t(ship_id)").createTempView("stakes")
+    check_constraints(session, f"{EXAMPLES}/constraints.toml", output=str(tmp_path))
+    assert_same_rows(StoredTable(spark, tmp_path).read(), [("stake_ship", "stakes", "2", 1)])
+
+
 def test_export_flags(run, tmp_path):
     run("export-csv {data}/customer.parquet --key c_custkey --index --output {tmp}/out")
     assert folder_lines(tmp_path / "out") == ["0,-10,,,,", "1,-7,,,,", "2,-4,,,,"]

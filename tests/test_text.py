@@ -6,7 +6,7 @@ from tallymill.plans.text import queries
 from tallymill.plans.text.decoding import decoded
 from tallymill.plans.text.detection import with_guessed_encoding
 from tallymill.sources.literals import literal_table
-from tests.brute_force.text import reading
+from tests.brute_force.text import legible_readings, reading
 from tests.support import Tables, rows_of
 
 # Sentences made up for this test.
@@ -75,6 +75,13 @@ def test_accuracy_of_the_guess(spark, kind):
     assert len(wrong) <= 0.05 * len(guesses), wrong
 
 
+def test_bodies_with_one_legible_reading_get_it(spark, given_dir):
+    texts = {row.body_id: row.body_text for row in queries.unmarked_body_decode(spark, given_dir).collect()}
+    readings = {row.body_id: legible_readings(row.body or b"") for row in Tables(given_dir).unmarked_bodies}
+    right = [texts[key] in legible for key, legible in readings.items() if len(legible) == 1]
+    assert texts.keys() == readings.keys() and sum(right) >= 0.99 * len(right) > 0.8 * len(texts)
+
+
 def test_exactly_the_unexplained_bodies_are_guessed(spark, data_dir):
     fetches = Tables(data_dir).peer_fetches
     bodies = {
