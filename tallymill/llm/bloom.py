@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import all_of, is_true
+from tallymill.functions.columns import all_of
 from tallymill.operators.joins import lookup
 from tallymill.operators.sizing import fits_broadcast
 from tallymill.sources.scratch import materialize
@@ -50,20 +50,22 @@ class BlockedBloomFilter:
         blocks = keys.groupBy(_block(column, n_blocks).alias("_block")).agg(*words)
         return cls(materialize(blocks.coalesce(n_keys // _KEYS_PER_TASK + 1), "bloom"), n_blocks)
 
-    def possible_hits(self, rows: DataFrame, column: str) -> DataFrame:
-        """All rows whose ``column`` is a key of the filter, and a few others. No row is shuffled."""
-        if self.blocks is None:
-            return rows
-        return self._probed(rows, column).where(_all_bits_set(column)).drop("_block", *_WORDS)
+    def with_flag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add a flag that is true wherever ``column`` is a key of the filter, and for a few other rows.
 
-    def sure_misses(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows that are not among the `possible_hits`."""
+        No row is shuffled.
+        """
         if self.blocks is None:
-            return rows.limit(0)
-        return self._probed(rows, column).where(~is_true(_all_bits_set(column))).drop("_block", *_WORDS)
+            return rows.withColumn(name, F.lit(True))
+        probed = rows.join(F.broadcast(self.blocks), _block(column, self.n_blocks) == F.col("_block"), "left")
+        bits_set = all_of(F.bit_get(word, bit) == 1 for word, bit in _bits(column).items())
+        return probed.withColumn(name, F.isnotnull("_block") & bits_set).drop("_block", *_WORDS)
 
-    def _probed(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(F.broadcast(self.blocks), _block(column, self.n_blocks) == F.col("_block"), "left")
+    def possible_hits(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.with_flag(rows, column, "_hit").where("_hit").drop("_hit")
+
+    def sure_misses(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.with_flag(rows, column, "_hit").where("NOT _hit").drop("_hit")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -88,7 +90,3 @@ def _bits(column: str) -> dict[str, Column]:
     """The number of the key's bit in each word, from six bits each of a second hash."""
     second = F.xxhash64(column, F.lit(1))
     return {word: F.shiftright(second, 6 * index).bitwiseAND(63).cast("int") for index, word in enumerate(_WORDS)}
-
-
-def _all_bits_set(column: str) -> Column:
-    return all_of(F.bit_get(word, bit) == 1 for word, bit in _bits(column).items())

@@ -46,8 +46,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     but is not listed. Repeated items count once. Rows with a repeated or null ``doc_id`` are each judged by
     their own text. Either table may be empty, and other columns are ignored.
     """
-    hits = _hits(docs, benchmark, window_words)
-    sizes = docs.select("doc_id", text_variant(), F.size(_words()).cast("bigint").alias("n_words"))
+    sizes, hits = _search(docs, benchmark, window_words)
     rows = lookup(sizes, hits, _DOCUMENT, nulls_match=True)
     return rows.select(
         "doc_id",
@@ -61,9 +60,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, unchanged, in which `find_contamination` finds no window."""
-    contaminated = _hits(docs, benchmark, window_words).select(*_DOCUMENT)
+    _, hits = _search(docs, benchmark, window_words)
     rows = packed(docs, doc_id=F.col("doc_id"), variant=text_variant())
-    return unpacked(without_keys(rows, contaminated))
+    return unpacked(without_keys(rows, hits.select(*_DOCUMENT)))
 
 
 def _words() -> Column:
@@ -73,8 +72,8 @@ def _words() -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """A stored row with ``n_hit``, ``spans`` and ``item_ids`` for each contaminated document."""
+def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of every row, and the `_hits`."""
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     windows = _windows(benchmark, window_words)
@@ -82,20 +81,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     texts = with_computed(docs.select("doc_id", text_variant(), "text"), "words", _words()).drop("text")
     corpus = _with_shingles(texts.withColumn("width", F.explode(F.lit(widths))))
     index = _prefix_index(windows, corpus)
-
-    occurrences = _occurrences(corpus, index, window_words)
-    documents = occurrences.groupBy(*_DOCUMENT).agg(
-        F.collect_set(F.struct("start", "length")).alias("places"), F.collect_set("item_ids").alias("item_ids")
-    )
-    covered = F.transform("places", lambda place: F.sequence(place.start, place.start + place["length"] - 1))
-    documents = with_computed(documents, "covered", _sorted_union(covered))
-    hits = documents.select(
-        *_DOCUMENT,
-        F.size("covered").alias("n_hit"),
-        _runs(F.col("covered")).alias("spans"),
-        _sorted_union(F.col("item_ids")).alias("item_ids"),
-    )
-    return materialize(hits, "hits")
+    is_first = (corpus.width == widths[0]) & (F.coalesce("position", F.lit(0)) == 0)
+    places = _notable_places(corpus.withColumn("is_first", is_first), index, window_words)
+    return places.where("is_first").select(*_DOCUMENT, "n_words"), _hits(places.where("is_suspect"), index)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -109,9 +97,12 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _with_shingles(texts: DataFrame) -> DataFrame:
-    """A row for every ``width`` consecutive ``words``, with their ``position`` from 0 and their hash ``shingle``."""
+    """A row for every ``width`` consecutive ``words``, with their ``position`` from 0 and their hash ``shingle``.
+
+    A text with fewer words keeps one row, with a null position.
+    """
     last = F.size("words") - F.col("width")
-    placed = texts.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    placed = texts.withColumn("position", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
     parts = (F.when(placed.width > step, F.get("words", placed.position + step)) for step in range(_SHINGLE_WORDS))
     return placed.withColumn("shingle", F.xxhash64(*parts))
 
@@ -131,22 +122,38 @@ def _prefix_index(windows: DataFrame, corpus: DataFrame) -> DataFrame:
     return materialize(index, "prefixes")
 
 
-def _occurrences(corpus: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
-    """A row for every ``start`` at which a document holds a window. Only the nearby words go into the join."""
-    suspects = BlockedBloomFilter.of(index, "shingle", _BITS_PER_SHINGLE).possible_hits(corpus, "shingle")
+def _notable_places(corpus: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
+    """The places whose shingle may be in the index, with the words ``nearby``, and each row's first place.
+
+    The first places carry the word counts, which saves splitting all texts once more.
+    """
+    places = BlockedBloomFilter.of(index, "shingle", _BITS_PER_SHINGLE).with_flag(corpus, "shingle", "is_suspect")
     skipped = F.greatest(F.col("position") - window_words + 1, F.lit(0))
-    suspects = suspects.select(
+    context = {
+        "n_words": F.size("words").cast("bigint"),
+        "skipped": skipped,
+        "nearby": F.when(places.is_suspect, F.slice("words", skipped + 1, 2 * window_words - 1)),
+    }
+    return materialize(places.where("is_suspect OR is_first").withColumns(context).drop("words"), "places")
+
+
+def _hits(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """A stored row with ``n_hit``, ``spans`` and ``item_ids`` for each contaminated document."""
+    matches = probe(suspects, index, ["shingle"], salt_by="doc_id").withColumn("start", F.expr("position - before"))
+    bounded = matches.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
+    occurrences = bounded.where("slice(nearby, greatest(start - skipped, 0) + 1, length) = wording")
+    documents = occurrences.groupBy(*_DOCUMENT).agg(
+        F.collect_set(F.struct("start", "length")).alias("places"), F.collect_set("item_ids").alias("item_ids")
+    )
+    covered = F.transform("places", lambda place: F.sequence(place.start, place.start + place["length"] - 1))
+    documents = with_computed(documents, "covered", _sorted_union(covered))
+    hits = documents.select(
         *_DOCUMENT,
-        "shingle",
-        "position",
-        F.size("words").alias("n_words"),
-        skipped.alias("skipped"),
-        F.slice("words", skipped + 1, 2 * window_words - 1).alias("nearby"),
+        F.size("covered").alias("n_hit"),
+        _runs(F.col("covered")).alias("spans"),
+        _sorted_union(F.col("item_ids")).alias("item_ids"),
     )
-    matches = probe(materialize(suspects, "suspects"), index, ["shingle"], salt_by="doc_id")
-    placed = matches.withColumn("start", F.expr("position - before"))
-    bounded = placed.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-    return bounded.where("slice(nearby, greatest(start - skipped, 0) + 1, length) = wording")
+    return materialize(hits, "hits")
 
 
 def _sorted_union(arrays: Column) -> Column:
