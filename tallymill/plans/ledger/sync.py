@@ -99,13 +99,13 @@ class Ledger:
     def refresh_tokens(self, reports: DataFrame) -> DataFrame:
         """Set every token's owner from its last transfer, and add unseen tokens with their reported traits.
 
-        Returns the new registry, with ``is_new`` marking the added tokens. The registry notes the scan
-        positions up to which it is fresh, and the next refresh reads only the transfers of later blocks.
+        Returns the new registry, with ``is_new`` marking the added tokens. The registry notes the block up to
+        which it is fresh, and the next refresh for the same contracts reads only the transfers after that.
         """
-        stored, positions, fresh_to = self.registry.read(), self.scan_positions(), self.registry.note()
-        transfers = self.transfers.read()
-        if fresh_to and fresh_to.keys() >= positions.keys():
-            transfers = transfers.where(F.col("block_number") > min(fresh_to.values()))
+        stored, transfers, earlier = self.registry.read(), self.transfers.read(), self.registry.note()
+        fresh = {"contracts": repr(list(self.contracts)), "block": min(self.scan_positions().values())}
+        if earlier and earlier["contracts"] == fresh["contracts"]:
+            transfers = transfers.where(F.col("block_number") > earlier["block"])
         owners = current_owners(transfers, self.contracts)
         moved = owners.selectExpr(*TOKEN_KEY, "owner_address", "block_number AS last_block")
         moved = materialize(moved, "owners")
@@ -120,7 +120,7 @@ class Ledger:
 
         kept = stored.withColumn("owner_address", F.lower("owner_address"))
         tokens = update_from(kept, moved, TOKEN_KEY).unionByName(added, allowMissingColumns=True)
-        return self.registry.replace(tokens, note=positions).withColumn("is_new", F.col("registry_id") > last_id)
+        return self.registry.replace(tokens, note=fresh).withColumn("is_new", F.col("registry_id") > last_id)
 
     def repair_from_reports(self, reports: DataFrame) -> DataFrame:
         """Overwrite the registry with the remote service's view, logging differing owners in ``owner_changes``.
