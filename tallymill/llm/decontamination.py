@@ -99,7 +99,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _with_shingles(texts: DataFrame) -> DataFrame:
     """A row for every ``width`` consecutive ``words``, with their ``position`` from 0 and their hash ``shingle``.
 
-    A text with fewer words keeps one row, with a null position.
+    A text with fewer words keeps one row, with a null position. In Spark's generated code the rows of a text
+    share its ``words``, which must be dropped before anything is shuffled or stored.
     """
     last = F.size("words") - F.col("width")
     placed = texts.withColumn("position", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))

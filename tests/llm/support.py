@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -30,6 +31,10 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     return literal_table(spark, rows, schema).coalesce(2)
 

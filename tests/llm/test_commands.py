@@ -2,8 +2,7 @@ import pytest
 
 from tallymill.cli import read_dataset
 from tallymill.llm.__main__ import main
-from tests.llm.support import documents, prose
-from tests.llm.test_token_counts import vocabulary
+from tests.llm.support import documents, prose, vocabulary
 from tests.support import write_text
 
 SCHEMA = "doc_id bigint, item_id bigint, quality int, source string, url string, text string, html string"

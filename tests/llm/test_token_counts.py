@@ -1,4 +1,3 @@
-import os
 import random
 
 import pytest
@@ -9,14 +8,10 @@ from pyspark.sql import functions as F
 from tallymill.llm.queries import token_totals
 from tallymill.llm.token_counts import TokenCounter, count_tokens
 from tallymill.sources.stored_table import StoredTable
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, prose, vocabulary, with_clashing_columns
 from tests.support import Tables, assert_same_rows
 
 
-def vocabulary(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def library_counts(name: str, docs: list[tuple]) -> list[tuple]:
     texts = [text or "" for _, text in docs]
     if name.endswith(".model"):
