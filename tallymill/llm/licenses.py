@@ -5,7 +5,7 @@ text, runs of paragraphs, lines and sentences. Sets of a and b bigrams with c in
 2c / (a + b). To reach a threshold t, c and so both sizes must be at least t / (2 − t) times either size.
 That bound prunes twice without losing a match:
 
-- A document is cut into passages only if it has one of the bigrams that a match cannot all do without.
+- A match cannot lack all of a template's *telling* bigrams, so documents and passages without any are dropped.
 - A passage is joined only to the templates of a fitting size.
 
 The templates are broadcast, and no text is shuffled.
@@ -28,6 +28,7 @@ from tallymill.sources.scratch import materialize
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 _DOCUMENT = ["doc_id", "variant"]
+_WORD = r"\p{Alnum}+"
 _PARAGRAPH_BREAK = r"\n[^\w\n]*\n"
 _SENTENCE_BREAK = r"[.!?]\s+"
 _SIZE_CLASS_RATIO = 1.25
@@ -55,7 +56,7 @@ def scan_licenses(
     known = _template_table(docs.sparkSession, templates, least_share)
     paragraphs = max((len(re.split(_PARAGRAPH_BREAK, text.strip())) for _, text in templates), default=1)
     rows = docs.select("doc_id", text_variant(), text_or_empty().alias("text"))
-    passages = _passages(rows.where(_has_telling_bigram(known)), paragraphs)
+    passages = _passages(rows, _telling_bigrams(known), paragraphs)
 
     classes = known.withColumn("size_class", F.explode(F.sequence(_size_class("least"), _size_class("most"))))
     candidates = passages.join(F.broadcast(classes), "size_class").where("n BETWEEN least AND most")
@@ -69,8 +70,8 @@ def scan_licenses(
     return result.selectExpr("doc_id", "best.license", "best.similarity", "coalesce(licenses, array()) AS licenses")
 
 
-def _bigrams(text: str) -> Column:
-    words = F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(r"\p{Alnum}+"), 0)
+def _bigrams(text: Column | str) -> Column:
+    words = F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
 
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
@@ -94,26 +95,34 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], l
     return rows.withColumns({"least": F.ceil(size * least_share), "most": F.floor(size / least_share)})
 
 
-def _has_telling_bigram(known: DataFrame) -> Column:
-    """Whether ``text`` has one of a template's longest bigrams, of which more are taken than a match may lack."""
+def _telling_bigrams(known: DataFrame) -> list[str]:
+    """Each template's longest bigrams, one more of them than a match may lack."""
     by_length = F.transform("template", lambda pair: F.struct(F.length(pair).alias("length"), pair.alias("pair")))
     longest = F.slice(F.sort_array(by_length, asc=False), 1, (F.size("template") - F.col("least") + 1).cast("int"))
-    telling = [row[0] for row in known.select(F.explode(longest.pair)).distinct().collect()]
-    return F.exists(_bigrams("text"), lambda pair: pair.isin(telling))
+    return [row[0] for row in known.select(F.explode(longest.pair)).distinct().collect()]
 
 
-def _passages(rows: DataFrame, most_paragraphs: int) -> DataFrame:
-    """A row for each distinct passage, with its number, its distinct ``bigrams`` and their count ``n``."""
+def _passages(rows: DataFrame, telling: list[str], most_paragraphs: int) -> DataFrame:
+    """Each distinct passage that has a ``telling`` bigram, with its number, its ``bigrams`` and their count ``n``."""
 
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, at: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(most_paragraphs), F.size(paragraphs) - at))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, at + 1, length), "\n"))
+    def may_match(bigrams: Column | str) -> Column:
+        return F.exists(bigrams, lambda pair: pair.isin(telling))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+    def run(at: Column, length: Column | int) -> Column:
+        return F.array_join(F.slice("paragraphs", at + 1, length), "\n")
 
+    def runs_from(_: Column, at: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.lit(most_paragraphs))
+        promising = F.filter(lengths, lambda length: F.array_contains(F.slice("marks", at + 1, length), True))
+        return F.transform(promising, lambda length: run(at, length))
+
+    paragraphs = F.filter(F.split("text", _PARAGRAPH_BREAK), lambda paragraph: paragraph.rlike(_WORD))
+    rows = with_computed(rows.where(may_match(_bigrams("text"))), "paragraphs", paragraphs)
+    # A paragraph is tested together with the next, because a bigram may span the break.
+    rows = with_computed(rows, "marks", F.transform("paragraphs", lambda _, at: may_match(_bigrams(run(at, 2)))))
     cuts = (F.split("text", pattern) for pattern in ("\n", _SENTENCE_BREAK, rf"{_SENTENCE_BREAK}|\n"))
-    texts = F.array_distinct(F.concat(F.array("text"), let(F.split("text", _PARAGRAPH_BREAK), runs), *cuts))
+    texts = F.array_distinct(F.concat(F.array("text"), F.flatten(F.transform("paragraphs", runs_from)), *cuts))
     passages = rows.select(*_DOCUMENT, F.posexplode(texts).alias("passage", "text"))
-    passages = with_computed(passages, "bigrams", F.array_distinct(_bigrams("text"))).drop("text")
+    passages = with_computed(passages, "bigrams", _bigrams("text")).where(may_match("bigrams"))
+    passages = passages.select(*_DOCUMENT, "passage", F.array_distinct("bigrams").alias("bigrams"))
     return passages.withColumn("n", F.size("bigrams")).withColumn("size_class", _size_class("n"))

@@ -88,7 +88,7 @@ def licenses(docs: list[tuple], templates: list[tuple[str, str]], threshold: flo
         return set(zip(words, words[1:]))
 
     def paragraphs(text: str) -> list[str]:
-        return re.split(r"\n[^\w\n]*\n", text, flags=re.ASCII)
+        return [part for part in re.split(r"\n[^\w\n]*\n", text, flags=re.ASCII) if re.search("[A-Za-z0-9]", part)]
 
     known = [(name, bigrams(text)) for name, text in templates]
     any_bigram = set().union(*(template for _, template in known))

@@ -21,6 +21,7 @@ def test_texts_headers_and_notices_are_told_apart(scattered):
     cases = [(as_comment(name), [name]) for name in names] + [
         (f"{prose(1, 30_000)} RELEASED under the MIT Licence. {prose(2, 50)}", ["MIT"]),
         ("Licensed under CC BY-NC 4.0.\nSPDX-License-Identifier: ISC", ["CC-BY-NC-4.0", "ISC"]),
+        (f"Intro\n\n{FULL_TEXTS['MIT']}\n{prose(3, 99)}".replace("\n\n", "\n" * 9), ["MIT"]),
         ("She studied at MIT and is licensed under state law to reserve all rights.", []),
         (None, []),
         ("", []),
