@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.grouping import with_group_values
 from tallymill.operators.joins import lookup
-from tallymill.operators.ordering import with_position, with_row_index
-from tallymill.plans.entities.exits import exclusion_report, mark_exits, read_exit_lists
+from tallymill.operators.ordering import with_row_index, with_running_sum
+from tallymill.operators.sizing import measured
+from tallymill.plans.entities.exits import mark_exits, read_exit_lists
 from tallymill.session import run_together
 from tallymill.sources.catalog import COMPANY_FIELDS, COMPANY_SCHEMA
 from tallymill.sources.csv_files import read_records
 from tallymill.sources.filesystem import Location
 from tallymill.sources.lines import is_hidden, is_part_of_split_file
 from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import materialize
 from tallymill.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -46,17 +46,27 @@ def load_companies(
     lines = read_company_files(spark, paths)
     records = lines.where(_IS_RECORD)
 
-    # Exclusion and numbering work on a few columns; the wide records are moved once, to get their index.
+    # Exclusion works on a few columns and leaves a bitmap of the kept lines in each run of 64. Only the runs are
+    # sorted, and they are so few that the wide records can often get their index without being moved.
+    run, bit = F.expr("shiftright(line_id, 6) AS run"), "shiftleft(1L, int(line_id & 63))"
     exits = read_exit_lists(spark, exit_paths)
     marked = mark_exits(records.select(*_LINE_KEY, "id1", "t1"), exits, "file_name", "line_id")
-    marks = materialize(marked.select(*_LINE_KEY, "kept"), "marks")
-    index, *_ = run_together(
+    runs = marked.groupBy("file_name", run).agg(
+        F.count("*").alias("rows_before"),
+        F.count_if("kept").alias("rows_after"),
+        F.expr(f"bit_or(if(kept, {bit}, 0)) AS kept_lines"),
+    )
+    runs = with_running_sum(runs, [], ["file_name", "run"], "rows_after", "next_index", "total")
+    report = runs.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
+    numbered, *_ = run_together(
         spark,
-        lambda: with_position(marks.where("kept").select(*_LINE_KEY), _LINE_KEY, "row_index"),
-        lambda: StoredTable(spark, f"{output}/file_report").replace(exclusion_report(marks, "file_name")),
+        lambda: measured(runs.select("file_name", "run", "kept_lines", "next_index")),
+        lambda: StoredTable(spark, f"{output}/file_report").replace(report),
         lambda: _quarantine(lines, output),
     )
-    companies = records.join(index, _LINE_KEY).selectExpr("row_index", "file_name", *COMPANY_FIELDS)
+    kept = lookup(records.select("*", run), numbered, ["file_name", "run"], "inner").where(f"kept_lines & {bit} <> 0")
+    index = "next_index - bit_count(shiftrightunsigned(kept_lines, int(line_id & 63))) AS row_index"
+    companies = kept.selectExpr(index, "file_name", *COMPANY_FIELDS)
     return StoredTable(spark, f"{output}/companies").replace(companies, options=PARQUET_OPTIONS)
 
 
