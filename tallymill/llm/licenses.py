@@ -1,18 +1,18 @@
 """Recognise licences by the Dice coefficient of word bigrams, with DataFrame operations alone.
 
-A licence is usually a small part of a document, so the templates are compared with *passages*: the whole
-text, runs of paragraphs, lines and sentences. Sets of a and b bigrams with c in common have the coefficient
+A licence is usually a small part of a document, so the templates are compared with *passages*: runs of
+consecutive words, wherever they begin and end. Sets of a and b bigrams with c in common have the coefficient
 2c / (a + b). To reach a threshold t, c and so both sizes must be at least t / (2 − t) times either size.
-That bound prunes twice without losing a match:
+That bound prunes without losing a match:
 
-- A match cannot lack all of a template's *telling* bigrams, so documents and passages without any are dropped.
-- A passage is joined only to the templates of a fitting size.
+- A match cannot lack all of a template's *telling* bigrams, so documents without any are dropped.
+- A document is searched only for the templates of which it has enough bigrams.
+- A passage need not be extended once it has outgrown the template.
 
 The templates are broadcast, and no text is shuffled.
 """
 
 import json
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +29,8 @@ MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 _DOCUMENT = ["doc_id", "variant"]
 _WORD = r"\p{Alnum}+"
-_PARAGRAPH_BREAK = r"\n[^\w\n]*\n"
-_SENTENCE_BREAK = r"[.!?]\s+"
-_SIZE_CLASS_RATIO = 1.25
+# A piece of text ends with its sentence or its line.
+_PIECE_BREAK = r"[.!?]\s+|\n"
 _ROUNDING = 1e-9
 
 
@@ -41,8 +40,12 @@ def scan_licenses(
     """For every row of ``docs``: ``doc_id``, the best ``license``, its ``similarity``, and all ``licenses``.
 
     ``templates`` are pairs of a licence's name and a text. Whole texts are normalised to lower-case runs of
-    ASCII letters and digits, with "licence" spelt "license". Each passage stands for its most similar
-    template, if that reaches ``threshold``; ties go to the first name in alphabetical order.
+    ASCII letters and digits, with "licence" spelt "license". A passage matches a template if it reaches
+    ``threshold``. Unless it consists of whole lines or sentences, it counts as at least as large as the
+    template, so that the opening words of a notice do not pass for the notice.
+
+    Related licences match the same words. A match is listed if it is the best one at more than half of the
+    bigrams that it shares with its template; ties go to the first name in alphabetical order.
 
     A document without a match, such as a null or empty one, has a null licence and similarity and an empty
     list. Rows with a repeated or null ``doc_id`` are each judged by their own text. Other columns are
@@ -54,75 +57,141 @@ def scan_licenses(
         raise ValueError("too many templates for one scan")
     least_share = threshold / (2 - threshold) - _ROUNDING
     known = _template_table(docs.sparkSession, templates, least_share)
-    paragraphs = max((len(re.split(_PARAGRAPH_BREAK, text.strip())) for _, text in templates), default=1)
     rows = docs.select("doc_id", text_variant(), text_or_empty().alias("text"))
-    passages = _passages(rows, _telling_bigrams(known), paragraphs)
-
-    classes = known.withColumn("size_class", F.explode(F.sequence(_size_class("least"), _size_class("most"))))
-    candidates = passages.join(F.broadcast(classes), "size_class").where("n BETWEEN least AND most")
-    dice = F.expr("2 * size(array_intersect(bigrams, template)) / (n + size(template))")
-    matches = with_computed(candidates, "similarity", dice).where(F.col("similarity") >= threshold)
-
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "license", "similarity")).alias("best")
-    per_passage = matches.groupBy(*_DOCUMENT, "passage").agg(best).select(*_DOCUMENT, "best.*")
-    found = per_passage.groupBy(*_DOCUMENT).agg(best, F.sort_array(F.collect_set("license")).alias("licenses"))
+    matches = _matches(_candidates(rows, known), threshold)
+
+    match = F.struct((-F.col("similarity")).alias("rank"), "license", "similarity", "number", "end", "n_places")
+    places = matches.select(*_DOCUMENT, match.alias("match"), F.explode("places").alias("place"))
+    winners = places.groupBy(*_DOCUMENT, "place").agg(F.min("match").alias("match"))
+    listed = winners.groupBy(*_DOCUMENT, "match").count().where("2 * count > match.n_places")
+    names = F.sort_array(F.collect_set("match.license"))
+    found = listed.groupBy(*_DOCUMENT).agg(F.min("match").alias("best"), names.alias("licenses"))
     result = lookup(rows.drop("text"), materialize(found, "licenses"), _DOCUMENT, nulls_match=True)
     return result.selectExpr("doc_id", "best.license", "best.similarity", "coalesce(licenses, array()) AS licenses")
 
 
-def _bigrams(text: Column | str) -> Column:
-    words = F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
+
 
+def _bigrams(text: Column | str) -> Column:
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.transform(following, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
 
-    return let(words, pairs)
-
-
-def _size_class(size: str) -> Column:
-    return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+    return let(_words(text), pairs)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], least_share: float) -> DataFrame:
-    """Each ``license`` with the bigrams of a ``template`` and the ``least`` and ``most`` that a match can have."""
+    """Each ``license`` with the bigrams of a ``template`` and the ``least`` and ``most`` that a match can have.
+
+    A template has a ``number``. Its ``telling`` bigrams are its longest, one more of them than a match may lack.
+    """
     records = json.dumps([{"license": name, "text": text} for name, text in templates])
     rows = spark.range(0, 1, 1, 1).select(
-        F.inline(F.from_json(F.lit(records), "array<struct<license string, text string>>"))
+        F.posexplode(F.from_json(F.lit(records), "array<struct<license string, text string>>")).alias("number", "row")
     )
-    rows = rows.select("license", F.array_distinct(_bigrams("text")).alias("template")).where("size(template) > 0")
+    rows = rows.select("number", "row.license", F.array_distinct(_bigrams("row.text")).alias("template"))
     size = F.size("template")
-    return rows.withColumns({"least": F.ceil(size * least_share), "most": F.floor(size / least_share)})
+    rows = rows.where(size > 0).withColumns({"least": F.ceil(size * least_share), "most": F.floor(size / least_share)})
+    by_length = F.transform("template", lambda pair: F.struct(F.length(pair).alias("length"), pair.alias("pair")))
+    longest = F.slice(F.sort_array(by_length, asc=False), 1, (size - F.col("least") + 1).cast("int"))
+    return rows.withColumn("telling", longest.pair)
 
 
-def _telling_bigrams(known: DataFrame) -> list[str]:
-    """Each template's longest bigrams, one more of them than a match may lack."""
-    by_length = F.transform("template", lambda pair: F.struct(F.length(pair).alias("length"), pair.alias("pair")))
-    longest = F.slice(F.sort_array(by_length, asc=False), 1, (F.size("template") - F.col("least") + 1).cast("int"))
-    return [row[0] for row in known.select(F.explode(longest.pair)).distinct().collect()]
-
-
-def _passages(rows: DataFrame, telling: list[str], most_paragraphs: int) -> DataFrame:
-    """Each distinct passage that has a ``telling`` bigram, with its number, its ``bigrams`` and their count ``n``."""
-
-    def may_match(bigrams: Column | str) -> Column:
-        return F.exists(bigrams, lambda pair: pair.isin(telling))
-
-    def run(at: Column, length: Column | int) -> Column:
-        return F.array_join(F.slice("paragraphs", at + 1, length), "\n")
-
-    def runs_from(_: Column, at: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.lit(most_paragraphs))
-        promising = F.filter(lengths, lambda length: F.array_contains(F.slice("marks", at + 1, length), True))
-        return F.transform(promising, lambda length: run(at, length))
-
-    paragraphs = F.filter(F.split("text", _PARAGRAPH_BREAK), lambda paragraph: paragraph.rlike(_WORD))
-    rows = with_computed(rows.where(may_match(_bigrams("text"))), "paragraphs", paragraphs)
-    # A paragraph is tested together with the next, because a bigram may span the break.
-    rows = with_computed(rows, "marks", F.transform("paragraphs", lambda _, at: may_match(_bigrams(run(at, 2)))))
-    cuts = (F.split("text", pattern) for pattern in ("\n", _SENTENCE_BREAK, rf"{_SENTENCE_BREAK}|\n"))
-    texts = F.array_distinct(F.concat(F.array("text"), F.flatten(F.transform("paragraphs", runs_from)), *cuts))
-    passages = rows.select(*_DOCUMENT, F.posexplode(texts).alias("passage", "text"))
-    passages = with_computed(passages, "bigrams", _bigrams("text")).where(may_match("bigrams"))
-    passages = passages.select(*_DOCUMENT, "passage", F.array_distinct("bigrams").alias("bigrams"))
-    return passages.withColumn("n", F.size("bigrams")).withColumn("size_class", _size_class("n"))
+def _candidates(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each document, laid out by `_with_layout`, beside every template of which it has enough bigrams."""
+    index = known.select("number", F.explode("telling").alias("pair"))
+    numbers = index.groupBy("pair").agg(F.collect_list("number").alias("numbers")).collect()
+    telling = [row.pair for row in numbers]
+    numbers_of = F.from_json(F.lit(json.dumps(dict(numbers))), "map<string, array<int>>")
+
+    rows = rows.where(F.exists(_bigrams("text"), lambda pair: pair.isin(telling)))
+    rows = _with_layout(with_computed(rows, "bigrams", _bigrams("text")))
+    told = F.array_distinct(F.filter("bigrams", lambda pair: pair.isin(telling)))
+    suggested = F.array_distinct(F.flatten(F.transform(told, lambda pair: F.element_at(numbers_of, pair))))
+    pairs = rows.withColumn("number", F.explode(suggested)).join(F.broadcast(known.drop("telling")), "number")
+    return pairs.where("size(array_intersect(bigrams, template)) >= least")
+
+
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by arrays that let a passage be extended in constant time.
+
+    For every word, ``before`` and ``after`` count the other words of its piece. For every bigram, ``previous``
+    and ``next`` are the nearest places of an equal one, or else lie just outside the text.
+    """
+
+    def counts(words: Column) -> Column:
+        return F.transform(words, lambda _, at: F.struct(at.alias("before"), (F.size(words) - at - 1).alias("after")))
+
+    def links(ordered: Column) -> Column:
+        def link(own: Column, rank: Column) -> Column:
+            def neighbour(step: int, outside: Column | int) -> Column:
+                other = F.get(ordered, rank + step)
+                return F.when(other.pair == own.pair, other.at).otherwise(outside)
+
+            previous, following = neighbour(-1, -1), neighbour(1, F.size(ordered))
+            return F.struct(own.at.alias("at"), previous.alias("previous"), following.alias("next"))
+
+        return F.sort_array(F.transform(ordered, link))
+
+    words = F.flatten(F.transform(F.split("text", _PIECE_BREAK), lambda piece: let(_words(piece), counts)))
+    ordered = F.sort_array(F.transform("bigrams", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))))
+    rows = with_computed(with_computed(rows, "words", words), "links", let(ordered, links))
+    sources = {"before": "words", "after": "words", "previous": "links", "next": "links"}
+    layout = F.struct(*(F.col(source)[name].alias(name) for name, source in sources.items()))
+    return rows.select(*_DOCUMENT, "bigrams", F.inline(F.array(layout)))
+
+
+def _matches(candidates: DataFrame, threshold: float) -> DataFrame:
+    """From each start, the best passage if it matches, with the ``places`` of the template's bigrams in it.
+
+    A passage gains nothing by starting earlier than a bigram of the template, or than the piece that holds one.
+    """
+
+    def located(passage: Column) -> Column:
+        places = F.filter(F.sequence(passage.start, passage.end), lambda at: F.get("shared", at))
+        return F.struct(passage.similarity.alias("similarity"), passage.end.alias("end"), places.alias("places"))
+
+    rows = with_computed(candidates, "shared", F.transform("bigrams", lambda pair: F.array_contains("template", pair)))
+    hits = F.filter(F.sequence(F.lit(0), F.size("shared") - 1), lambda at: F.get("shared", at))
+    starts = let(hits, lambda hits: F.array_union(hits, F.transform(hits, lambda at: at - F.get("before", at))))
+    passages = F.filter(F.transform(starts, _best_passage), lambda passage: passage.similarity >= threshold)
+    rows = rows.select(*_DOCUMENT, "license", "number", F.inline(F.transform(passages, located)))
+    return rows.withColumn("n_places", F.size("places"))
+
+
+def _best_passage(start: Column) -> Column:
+    """The ``start``, ``end`` and ``similarity`` of the shortest best passage from here; null if none can match."""
+    template_size = F.size("template")
+
+    def state(*values: Column) -> Column:
+        names = ("size", "common", "similarity", "start", "end")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    def extended(so_far: Column, at: Column) -> Column:
+        new = F.get("previous", at) < start
+        size, common = so_far.size + new.cast("int"), so_far.common + (new & F.get("shared", at)).cast("int")
+        whole = (F.get("before", start) == 0) & (F.get("after", at + 1) == 0)
+        dice = 2 * common / (F.when(whole, size).otherwise(F.greatest(size, template_size)) + template_size)
+        end = F.when(dice > so_far.similarity, at).otherwise(so_far.end)
+        return state(size, common, F.greatest(dice, so_far.similarity), start, end)
+
+    def best_within(reach: Column) -> Column:
+        enough = F.size(F.array_remove(F.slice("shared", start + 1, reach), False)) >= F.col("least")
+        empty = state(F.lit(0), F.lit(0), F.lit(0.0), start, start)
+        return F.when(enough, F.aggregate(F.sequence(start, start + reach - 1), empty, extended))
+
+    return let(_reach(start), best_within)
+
+
+def _reach(start: Column) -> Column:
+    """A length beyond which a passage from ``start`` is too large, or has the bigrams of one that starts later.
+
+    The latter holds once its first bigram or piece has recurred, and keeps the work on repetitive texts linear.
+    """
+    lead = F.when(F.get("before", start) == 0, F.get("after", start) + 1).otherwise(1)
+    recurred = F.array_max(F.slice("next", start + 1, lead)) - start
+    near = F.least(recurred, 2 * F.col("most")).cast("int")
+    size = F.size(F.filter(F.slice("previous", start + 1, near), lambda at: at < start))
+    return F.when(size > F.col("most"), near).otherwise(recurred)

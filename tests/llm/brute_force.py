@@ -3,7 +3,9 @@
 import re
 import string
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -83,30 +85,36 @@ def near_duplicates(docs: list[tuple], width: int, threshold: str) -> list[tuple
 
 
 def licenses(docs: list[tuple], templates: list[tuple[str, str]], threshold: float) -> list[tuple]:
-    def bigrams(text: str) -> set:
-        words = re.findall("[a-z0-9]+", text.lower().replace("licenc", "licens"))
-        return set(zip(words, words[1:]))
-
-    def paragraphs(text: str) -> list[str]:
-        return [part for part in re.split(r"\n[^\w\n]*\n", text, flags=re.ASCII) if re.search("[A-Za-z0-9]", part)]
-
-    known = [(name, bigrams(text)) for name, text in templates]
-    any_bigram = set().union(*(template for _, template in known))
-    longest = max(len(paragraphs(text.strip())) for _, text in templates)
+    def words(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower().replace("licenc", "licens"))
+
+    def matches(own: list[tuple], breaks: set[int], template: set) -> Iterator[tuple]:
+        hits = {at for at, pair in enumerate(own) if pair in template}
+        for start in hits | {max(at for at in breaks if at <= hit) for hit in hits}:
+            seen, common, best = set(), set(), (0,)
+            for end in range(start, len(own)):
+                seen.add(own[end])
+                if end in hits:
+                    common.add(own[end])
+                size = len(seen) if start in breaks and end + 2 in breaks else max(len(seen), len(template))
+                if (dice := 2 * len(common) / (size + len(template))) > best[0]:
+                    best = dice, end
+            if best[0] >= threshold:
+                yield *best, [at for at in hits if start <= at <= best[1]]
+
+    known = [(name, set(pairwise(words(text)))) for name, text in templates]
     rows = []
     for doc_id, text in ((doc_id, text or "") for doc_id, text in docs):
-        parts = paragraphs(text)
-        passages = {text, *("\n".join(parts[at : at + n + 1]) for at in range(len(parts)) for n in range(longest))}
-        for pattern in ("\n", r"[.!?]\s+", r"[.!?]\s+|\n"):
-            passages.update(re.split(pattern, text, flags=re.ASCII))
-        best = [
-            min((-2 * len(own & template) / (len(own) + len(template)), name) for name, template in known)
-            for own in map(bigrams, passages)
-            if own & any_bigram
-        ]
-        found = sorted(match for match in best if -match[0] >= threshold)
+        own = list(pairwise(words(text)))
+        breaks = {0, *accumulate(len(words(piece)) for piece in re.split(r"[.!?]\s+|\n", text, flags=re.ASCII))}
+        rivals = defaultdict(list)
+        for number, (name, template) in enumerate(known):
+            for dice, end, places in [] if template.isdisjoint(own) else matches(own, breaks, template):
+                for place in places:
+                    rivals[place].append((-dice, name, number, end, len(places)))
+        found = sorted(match for match, won in Counter(map(min, rivals.values())).items() if 2 * won > match[-1])
         top = (found[0][1], -found[0][0]) if found else (None, None)
-        rows.append((doc_id, *top, sorted({name for _, name in found})))
+        rows.append((doc_id, *top, sorted({match[1] for match in found})))
     return rows
 
 

@@ -32,6 +32,32 @@ def test_texts_headers_and_notices_are_told_apart(scattered):
     assert_same_rows(result.drop("similarity"), expected)
 
 
+def test_every_template_is_found_inside_a_long_text_without_blank_lines(spark):
+    def layouts(text: str) -> list[str]:
+        parts = [prose(1, 400), *(" ".join(paragraph.split()) for paragraph in text.split("\n\n")), prose(2, 400)]
+        return ["\n".join(parts), " ".join(parts), " ".join(parts).replace(". ", " ")]
+
+    cases = list(enumerate((name, layout) for name, text in TEMPLATES for layout in layouts(text)))
+    result = scan_licenses(documents(spark, [(number, text) for number, (_, text) in cases]))
+    assert_same_rows(result, [(number, name, 1.0, [name]) for number, (name, _) in cases])
+
+
+def test_embedded_licences_may_be_lengthened_shortened_or_repeated(spark):
+    mit, bsd = (" ".join(FULL_TEXTS[name].split()) for name in ("MIT", "BSD-3-Clause"))
+    cases = [
+        (mit.replace("The above", f"{prose(3, 45)} The above"), ["MIT"]),
+        (mit.replace("The above", "0 " * 2000 + "The above"), ["MIT"]),
+        (mit.replace("The above", "All rights reserved. The above"), ["LicenseRef-All-Rights-Reserved", "MIT"]),
+        (mit.partition(", WHETHER")[0] + ".", ["MIT"]),
+        (f"{mit} {bsd}", ["BSD-3-Clause", "MIT"]),
+        ("Released under the MIT License. " * 3000, ["MIT"]),
+        ("This work is licensed under the terms that its owner sets.", []),
+    ]
+    docs = [(number, f"{prose(1, 400)} {text} {prose(2, 400)}") for number, (text, _) in enumerate(cases)]
+    result = scan_licenses(documents(spark, docs)).select("doc_id", "licenses")
+    assert_same_rows(result, [(number, names) for number, (_, names) in enumerate(cases)])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.85])
 def test_pruning_loses_no_match(spark, threshold):
     draw = random.Random(threshold)
