@@ -13,10 +13,11 @@ from tallymill.llm.mixing import cycled_weights, mix_sources
 from tallymill.llm.near_duplicates import find_near_duplicates
 from tallymill.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from tallymill.llm.quality_rules import assess_quality
-from tallymill.llm.sharding import assign_shards
+from tallymill.llm.sharding import write_shards
 from tallymill.llm.token_counts import TokenCounter, count_tokens
 from tallymill.operators.sizing import spread
 from tallymill.sources.catalog import table_path
+from tallymill.sources.scratch import scratch_path
 from tallymill.sources.stored_table import scratch_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -55,9 +56,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, for shards of up to 64 MiB of text."""
+    """The shard of every document, read back from shards of up to 64 MiB of text written to scratch space."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return assign_shards(docs).drop("text")
+    path = scratch_path(spark, "shards")
+    write_shards(docs, path)
+    # An empty corpus leaves no file to take the schema from.
+    schema = docs.select("doc_id").schema.add("n_bytes", "long").add("shard", "string").add("shard_depth", "integer")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,15 @@ def test_no_rows_and_no_room(spark):
         assign_shards(documents(spark, []), 0)
 
 
+def test_the_query_reports_on_written_shards_that_hold_every_text(spark, given_dir, empty_dir):
+    result = shard_assignment(spark, given_dir)
+    assert [file.split("/")[-2] for file in result.inputFiles()] == ["shard=s"]
+    stored = spark.read.parquet(*result.inputFiles()).select("doc_id", "text")
+    assert_same_rows(stored, [(doc.doc_id, doc.text) for doc in Tables(given_dir).documents])
+    assert result.dtypes == assign_shards(stored).drop("text").dtypes
+    assert shard_assignment(spark, empty_dir).count() == 0
+
+
 def test_a_corpus_within_the_limit_is_one_shard(spark, given_dir):
     expected = [(doc.doc_id, len(doc.text.encode()), "s", 0) for doc in Tables(given_dir).documents]
     assert_same_rows(shard_assignment(spark, given_dir), expected)
