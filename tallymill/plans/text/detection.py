@@ -4,17 +4,28 @@ Most encodings accept almost any bytes, so being decodable proves little. Each r
 a rough model of every language that its encoding serves. Frequent letters are cheap and foreign characters
 dear, and so is what real text rarely has: scripts mixed within a word, capitals after small letters, runs of
 accents or signs. The cheapest reading wins, unless the bytes are cheaper left as they are.
+
+Python only decodes and counts characters, because Spark lacks most of the encodings. The prices are broadcast
+tables of a fixed size, and the readings are scored and chosen by joins and aggregates.
 """
 
 import string
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache
+from functools import cache, partial
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
+from tallymill.operators.joins import lookup
+from tallymill.sources.literals import literal_table
+from tallymill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -64,6 +75,7 @@ LANGUAGES = {
     ),
 }
 UNIVERSAL_ENCODINGS = ("utf-8", "utf-16-le", "utf-16-be")
+_ENCODINGS = [*UNIVERSAL_ENCODINGS, *dict.fromkeys(name for served in LANGUAGES.values() for name in served.encodings)]
 
 # Signs beyond ASCII that any language uses, and those of East Asian typesetting.
 _SIGNS = "\xa0¡£§©«®°²»¿–—‘’“”„•…€№"
@@ -75,6 +87,7 @@ _FOREIGN_BITS = 28
 # What an encoding other than the most widespread ones must save, which decides for texts of a few bytes.
 _RARE_ENCODING_BITS = 6
 _PLANE = 2**16
+_UNITS_PER_BATCH = 2**18
 
 
 def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
@@ -83,49 +96,91 @@ def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
     The flaw rate is the share of the characters that are damaged or foreign to the best-fitting language.
     Bytes that are no text have the encoding ``binary`` and a null text. Null gives nulls.
     """
-    candidates, pair_bits = _candidates(), _pair_bits()
-
-    def guess_encoding(body: bytes | None) -> tuple | None:
-        if body is None:
-            return None
-        least, winner = np.inf, None
-        for encoding, (bits, kinds) in candidates.items():
-            text = body.decode(encoding, "replace")
-            units = np.frombuffer(text.encode("utf-16-le"), "<u2")
-            own_bits = bits.take(units, axis=1)
-            totals = own_bits.sum(axis=1) + _RARE_ENCODING_BITS * (encoding not in ("utf-8", *_WESTERN))
-            if totals.min() >= least:
-                continue
-            own_kinds = kinds.take(units, axis=1)
-            totals += pair_bits[own_kinds[:, :-1], own_kinds[:, 1:]].sum(axis=1)
-            if totals.min() < least:
-                flaws = np.count_nonzero(own_bits[totals.argmin()] == _FOREIGN_BITS)
-                least, winner = totals.min(), (encoding, flaws / max(len(units), 1), text)
-        return winner if least <= 8 * len(body) else ("binary", winner[1], None)
-
-    guess = map_values(guess_encoding, "encoding string, flaw_rate double, text string", column)
-    return df.withColumn("_guess", guess).select("*", "_guess.*").drop(column, "_guess")
+
+    def decode(body: bytes | None, encoding: str | None) -> str | None:
+        return None if encoding in (None, "binary") else body.decode(encoding, "replace")
+
+    # Stored, so that a row has the same number when it is scored and when it is decoded.
+    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "bodies")
+    bodies = rows.select("_row", F.col(column).alias("body")).where("body IS NOT NULL")
+    count_pairs = partial(_count_pairs, stand_ins=_stand_ins())
+    counts = bodies.mapInArrow(count_pairs, "_row bigint, encoding int, previous int, unit int, n int")
+    rows = lookup(rows, _cheapest_readings(counts), ["_row"])
+
+    # An empty body has no characters to count, and so no reading.
+    best, size = F.col("_best"), F.octet_length(column)
+    named = F.get(F.lit(_ENCODINGS), F.coalesce(best.encoding, F.lit(0)))
+    encoding = F.when(best.bits > 8 * size.cast("bigint"), "binary").when(size.isNotNull(), named)
+    flaw_rate = F.when(size == 0, 0.0).otherwise(best.flaw_rate)
+    text = map_values(decode, "string", column, encoding)
+    guessed = rows.select("*", encoding.alias("encoding"), flaw_rate.alias("flaw_rate"), text.alias("text"))
+    return guessed.drop(column, "_row", "_best")
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], stand_ins: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each body in each encoding, how often a UTF-16 code ``unit`` follows another. The first follows a space."""
+    for batch in batches:
+        bodies = batch["body"].to_pylist()
+        for number, encoding in enumerate(_ENCODINGS):
+            texts = [(" " + body.decode(encoding, "replace")).encode("utf-16-le") for body in bodies]
+            units = stand_ins.take(np.frombuffer(b"".join(texts), "<u2"))
+            owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) // 2 for text in texts])
+            for first in range(0, len(units), _UNITS_PER_BATCH):
+                unit, owner = (part[first : first + _UNITS_PER_BATCH + 1].astype(np.int64) for part in (units, owners))
+                pairs = (owner[1:] << 32 | unit[:-1] << 16 | unit[1:])[owner[:-1] == owner[1:]]
+                pairs, n = np.unique(pairs, return_counts=True)
+                values = np.array([np.full(len(n), number), pairs >> 16 & 0xFFFF, pairs & 0xFFFF, n], np.int32)
+                names = ["_row", "encoding", "previous", "unit", "n"]
+                yield pa.record_batch([batch["_row"].take(pairs >> 32), *values], names)
+
+
+def _cheapest_readings(counts: DataFrame) -> DataFrame:
+    """For each ``_row``, the ``_best`` reading: its ``encoding`` by number, its ``bits`` and its ``flaw_rate``."""
+    spark, languages = counts.sparkSession, list(enumerate(LANGUAGES.values()))
+    served = (
+        (encoding, number, _RARE_ENCODING_BITS * (name not in ("utf-8", *_WESTERN)))
+        for (encoding, name), (number, language) in product(enumerate(_ENCODINGS), languages)
+        if name in UNIVERSAL_ENCODINGS + language.encodings
+    )
+    units = set(_stand_ins().tolist())
+    models = enumerate(map(_model, LANGUAGES.values()))
+    priced = ((number, unit, *model[unit]) for number, model in models for unit in units if unit in model)
+    readings = literal_table(spark, served, "encoding int, language int, encoding_bits int")
+    prices = literal_table(spark, priced, "language int, unit int, price int, kind int")
+    kinds = prices.selectExpr("language", "unit AS previous", "kind AS previous_kind")
+    surcharges = literal_table(spark, _surcharges(), "previous_kind int, kind int, surcharge int")
+
+    bits = F.expr("sum(n * (price + coalesce(surcharge, 0))) + max(encoding_bits) AS bits")
+    flaw_rate = F.expr(f"sum(if(price = {_FOREIGN_BITS}, n, 0)) / sum(n) AS flaw_rate")
+    return (
+        counts.join(F.broadcast(readings), "encoding")
+        .join(F.broadcast(prices), ["language", "unit"], "left")
+        .join(F.broadcast(kinds), ["language", "previous"], "left")
+        .fillna({"price": _FOREIGN_BITS, "kind": _Kind.SIGN.value, "previous_kind": _Kind.SIGN.value})
+        .join(F.broadcast(surcharges), ["previous_kind", "kind"], "left")
+        .groupBy("_row", "encoding", "language")
+        .agg(bits, flaw_rate)
+        .groupBy("_row")
+        .agg(F.expr("min_by(struct(encoding, bits, flaw_rate), struct(bits, encoding, language)) AS _best"))
+    )
 
 
 @cache
-def _candidates() -> dict[str, np.ndarray]:
-    """For each encoding, the `_model` of every language that it serves."""
-    models = {language: _model(language) for language in LANGUAGES.values()}
-    universal = np.stack(list(models.values()), axis=1)
-    return dict.fromkeys(UNIVERSAL_ENCODINGS, universal) | {
-        encoding: np.stack([model for served, model in models.items() if encoding in served.encodings], axis=1)
-        for language in models
-        for encoding in language.encodings
-    }
+def _stand_ins() -> np.ndarray:
+    """For every code unit, the first that all languages price alike. Counting those leaves far fewer pairs."""
+    models, first = [*map(_model, LANGUAGES.values())], {}
+    prices = zip(*(map(model.get, range(_PLANE)) for model in models))
+    return np.array([first.setdefault(price, unit) for unit, price in enumerate(prices)], np.uint16)
 
 
-def _model(language: Language) -> np.ndarray:
-    """The price in bits and the kind of every UTF-16 code unit in text of this language."""
-    model = np.array([[_FOREIGN_BITS], [_Kind.SIGN]], np.uint8).repeat(_PLANE, axis=1)
+@cache
+def _model(language: Language) -> dict[int, tuple[int, int]]:
+    """The price in bits and the kind of every UTF-16 code unit that is not foreign to this language."""
+    model = {}
 
     def price(characters: str | range, bits: int, kind: int) -> None:
-        codes = characters if isinstance(characters, range) else [*map(ord, characters)]
-        model[:, codes] = [[bits], [kind]]
+        codes = characters if isinstance(characters, range) else map(ord, characters)
+        model.update(dict.fromkeys(codes, (bits, int(kind))))
 
     price(string.punctuation + "\t", 9, _Kind.NEUTRAL)
     price(string.digits + " ,.\r\n", 4, _Kind.NEUTRAL)
@@ -151,11 +206,11 @@ def _model(language: Language) -> np.ndarray:
     return model
 
 
-def _pair_bits() -> np.ndarray:
-    """What a character of one kind costs more directly after one of another."""
+def _surcharges() -> list[tuple[int, int, int]]:
+    """Two kinds, and what a character of the second costs more directly after one of the first."""
     small = [_Kind.ASCII, _Kind.ACCENT, _Kind.SCRIPT]
     plain, accents, script = ([kind, kind + 1] for kind in small)
-    bits = np.zeros((len(_Kind), len(_Kind)), np.uint8)
+    bits = Counter()
     for before, after, surcharge in [
         (plain, script, 10),
         (script, plain, 10),
@@ -165,5 +220,5 @@ def _pair_bits() -> np.ndarray:
         (accents, accents, 2),
         ([_Kind.SIGN], [_Kind.SIGN], 6),
     ]:
-        bits[np.ix_(before, after)] += surcharge
-    return bits
+        bits.update(dict.fromkeys(product(map(int, before), map(int, after)), surcharge))
+    return [(*kinds, surcharge) for kinds, surcharge in bits.items()]

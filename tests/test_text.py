@@ -7,7 +7,7 @@ from tallymill.plans.text.decoding import decoded
 from tallymill.plans.text.detection import with_guessed_encoding
 from tallymill.sources.literals import literal_table
 from tests.brute_force.text import legible_readings, reading
-from tests.support import Tables, rows_of
+from tests.support import Tables, assert_same_rows, plan_of, rows_of
 
 # Sentences made up for this test.
 WESTERN = [
@@ -75,6 +75,23 @@ def test_accuracy_of_the_guess(spark, kind):
     assert len(wrong) <= 0.05 * len(guesses), wrong
 
 
+def test_readings_are_scored_and_chosen_in_the_plan(scattered):
+    long = " ".join(RUSSIAN * 4000)
+    # Damage made up for this test: a pair that draws two surcharges, and one foreign character.
+    flawed = WESTERN[0] + " éÉ\x01"
+    cases = [
+        (flawed.encode(), "utf-8", 1 / len(flawed), flawed),
+        *[("café".encode("latin-1"), "iso-8859-1", 0.0, "café")] * 2,
+        (long.encode("koi8-r"), "koi8-r", 0.0, long),
+        (bytes(9), "binary", 1.0, None),
+        (b"", "utf-8", 0.0, ""),
+        (None, None, None, None),
+    ]
+    guesses = with_guessed_encoding(literal_table(scattered, [case[:1] for case in cases], "body binary"), "body")
+    assert all(node in plan_of(guesses) for node in ("BroadcastHashJoin", "min_by"))
+    assert_same_rows(guesses, [case[1:] for case in cases])
+
+
 def test_bodies_with_one_legible_reading_get_it(spark, given_dir):
     texts = {row.body_id: row.body_text for row in queries.unmarked_body_decode(spark, given_dir).collect()}
     readings = {row.body_id: legible_readings(row.body or b"") for row in Tables(given_dir).unmarked_bodies}
