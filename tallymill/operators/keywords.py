@@ -13,6 +13,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +27,10 @@ FILTER_KEYWORD_BYTES = 2**25
 _CELLS_PER_BYTE = 16
 _MOST_CELL_BITS = 27
 
+# The tasks' filters are merged in blocks of eight 64-bit words.
+_WORDS = [f"word{index}" for index in range(8)]
+_BLOCK_CELLS = 8 * len(_WORDS)
+
 # The arrays for so many positions stay in a core's cache.
 _POSITIONS = 2**16
 _CUT_BYTES = 2**21
@@ -42,18 +47,25 @@ def find_keywords(
     ``filter_keyword_bytes`` of keywords, which by default is some four million words.
     """
     keywords = keywords.toDF("keyword").where("keyword <> ''")
-    parts = math.ceil((keywords.agg(F.sum(F.octet_length("keyword"))).first()[0] or 1) / filter_keyword_bytes)
-    shares = (keywords.where(F.pmod(F.hash("keyword"), parts) == part).distinct() for part in range(parts))
-    cuts = reduce(DataFrame.union, (_likely_cuts(texts, column, share) for share in shares))
-    if not fits_broadcast(keywords):
-        # Looking for hot keywords would otherwise search the texts a second time.
-        cuts = materialize(cuts, "cuts")
+    n_bytes = keywords.agg(F.sum(F.octet_length("keyword"))).first()[0] or 1
+    parts = math.ceil(n_bytes / filter_keyword_bytes)
+
+    def cuts_for(part: int) -> DataFrame:
+        in_share = F.pmod(F.hash("keyword"), parts) == part
+        shared = texts.sparkSession.sparkContext.broadcast(_filter_of(keywords.where(in_share), n_bytes // parts))
+        # A false positive may be another share's keyword, which would then be found twice.
+        cuts = _likely_cuts(texts, column, shared).where(in_share)
+        if parts > 1 or not fits_broadcast(keywords):
+            # So only one filter is held at a time, and looking for hot keywords does not search the texts again.
+            cuts = materialize(cuts, "cuts")
+            shared.destroy()
+        return cuts
+
+    cuts = reduce(DataFrame.union, map(cuts_for, range(parts)))
     return lookup(cuts, keywords, ["keyword"], "left_semi", salt_by=whole_row(cuts))
 
 
-def _likely_cuts(texts: DataFrame, column: str, keywords: DataFrame) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_filter_of(keywords.toArrow()["keyword"].combine_chunks()))
-
+def _likely_cuts(texts: DataFrame, column: str, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns([column])
@@ -65,10 +77,30 @@ def _likely_cuts(texts: DataFrame, column: str, keywords: DataFrame) -> DataFram
     return texts.mapInArrow(search, schema).withColumn("keyword", F.col("keyword").cast("string"))
 
 
-def _filter_of(keywords: pa.Array) -> np.ndarray:
-    """A byte per cell. Every prefix sets the lowest bit of its cell, and every keyword its `_end_marks`."""
+def _filter_of(keywords: DataFrame, n_bytes: int) -> np.ndarray:
+    """The cells for about ``n_bytes`` of keywords, which are hashed where they lie. Only merged cells are fetched."""
+    n_cells = max(2 ** min((n_bytes * _CELLS_PER_BYTE + 1).bit_length(), _MOST_CELL_BITS), _BLOCK_CELLS)
+
+    def used_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(n_cells, np.uint8)
+        for batch in batches:
+            _add(cells, batch["keyword"])
+        blocks = cells.view(np.int64).reshape(-1, len(_WORDS))
+        for first in range(0, len(blocks), _POSITIONS):
+            used = first + np.flatnonzero(blocks[first : first + _POSITIONS].any(axis=1))
+            yield pa.record_batch([used, *blocks[used].T], ["block", *_WORDS])
+
+    partial = keywords.mapInArrow(used_blocks, ", ".join(f"{name} bigint" for name in ["block", *_WORDS]))
+    merged = partial.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+    blocks = np.zeros((n_cells // _BLOCK_CELLS, len(_WORDS)), np.int64)
+    for batch in merged.toArrow().to_batches():
+        blocks[batch["block"].to_numpy()] = np.column_stack([batch[word].to_numpy() for word in _WORDS])
+    return blocks.reshape(-1).view(np.uint8)
+
+
+def _add(cells: np.ndarray, keywords: pa.Array) -> None:
+    """A cell is a byte. Every prefix sets the lowest bit of its cell, and every keyword its `_end_marks`."""
     data, offsets = _bytes_of(keywords)
-    cells = np.zeros(2 ** min((len(data) * _CELLS_PER_BYTE + 1).bit_length(), _MOST_CELL_BITS), np.uint8)
     places, ends, hashes = offsets[:-1], offsets[1:], np.zeros(len(keywords), np.uint64)
     while len(places):
         hashes, places = _extended(hashes, data[places]), places + 1
@@ -77,7 +109,6 @@ def _filter_of(keywords: pa.Array) -> np.ndarray:
         for cell, bit in _end_marks(cells, hashes[~more]):
             np.bitwise_or.at(cells, cell, bit)
         places, ends, hashes = places[more], ends[more], hashes[more]
-    return cells
 
 
 def _search(cells: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:

@@ -204,6 +204,21 @@ def test_any_number_and_size_of_filters_finds_every_occurrence(scattered, monkey
     assert_same_rows(found, [(number, *hit) for number, text in texts for hit in occurrences(text, keywords)])
 
 
+def test_only_a_filter_of_bounded_size_is_fetched_however_many_keywords(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.operators.keywords._MOST_CELL_BITS", 12)
+    keywords = spark.range(0, 20_000, 1, 4).selectExpr("concat('<', id, '>')")
+    fetched, fetch = [], type(keywords).toArrow
+
+    def note_and_fetch(frame):
+        fetched.append(fetch(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(keywords), "toArrow", note_and_fetch)
+    found = find_keywords(spark.sql("SELECT '<7><19999><20000>' AS text"), "text", keywords, 70_000)
+    assert max(table.nbytes for table in fetched) < 2**13
+    assert_same_rows(found, [("<7>", 0), ("<19999>", 3)])
+
+
 def test_a_text_with_more_hits_than_a_batch(spark):
     texts = spark.sql("SELECT repeat('a', 250000) AS text")
     found = find_keywords(texts, "text", spark.sql("SELECT 'aa'"))
