@@ -6,15 +6,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.cli import command, deliver, main, read_dataset
-from tallymill.llm import token_counts, url_filter
+from tallymill.llm import repeated_passages, token_counts, url_filter
 from tallymill.llm.decontamination import WINDOW_WORDS, drop_contaminated
 from tallymill.llm.html_extraction import extract_main_text
 from tallymill.llm.licenses import scan_licenses
 from tallymill.llm.minhash import MinHash
 from tallymill.llm.mixing import mix_sources
 from tallymill.llm.near_duplicates import drop_near_duplicates
+from tallymill.llm.prefix_trie import build_prefix_trie
 from tallymill.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from tallymill.llm.quality_rules import clean_documents
+from tallymill.llm.ranked_search import rank_documents
 from tallymill.llm.sharding import MAX_SHARD_BYTES, write_shards
 from tallymill.sources.stored_table import StoredTable
 
@@ -61,6 +63,26 @@ def deduplicate(
     deliver(drop_near_duplicates(read_dataset(spark, docs), MinHash(shingle_words, percent / 100)), output)
 
 
+@command
+def cut_repeats(
+    spark: SparkSession, docs: str, *, window_words: int = repeated_passages.WINDOW_WORDS, output: str | None = None
+) -> None:
+    """Cut out of every document the passages that a document with a smaller id holds too."""
+    deliver(repeated_passages.remove_repeated_passages(read_dataset(spark, docs), window_words), output)
+
+
+@command
+def prefix_trie(spark: SparkSession, conversations: str, *, output: str | None = None) -> None:
+    """List every distinct opening of the conversations once, with its last turn and what sharing it saves."""
+    deliver(build_prefix_trie(read_dataset(spark, conversations)).with_texts(), output)
+
+
+@command
+def rank(spark: SparkSession, docs: str, *, queries: str, top: int = 10, output: str | None = None) -> None:
+    """Find the best documents by BM25 for a table of item_id and text."""
+    deliver(rank_documents(read_dataset(spark, docs), read_dataset(spark, queries), top), output)
+
+
 @command
 def decontaminate(
     spark: SparkSession, docs: str, *, benchmark: str, window_words: int = WINDOW_WORDS, output: str | None = None

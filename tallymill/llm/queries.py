@@ -13,6 +13,9 @@ from tallymill.llm.mixing import cycled_weights, mix_sources
 from tallymill.llm.near_duplicates import find_near_duplicates
 from tallymill.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from tallymill.llm.quality_rules import assess_quality
+from tallymill.llm.ranked_search import rank_documents
+from tallymill.llm.repeated_passages import remove_repeated_passages
+from tallymill.llm.rows import text_or_empty
 from tallymill.llm.sharding import write_shards
 from tallymill.llm.token_counts import TokenCounter, count_tokens
 from tallymill.operators.sizing import spread
@@ -99,5 +102,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(_texts(spark, data_dir)).select("doc_id", *figures, "base_failed", "kept", *removals)
 
 
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to windows of 50 that an earlier one holds, and a hash of the rest."""
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    cut = remove_repeated_passages(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return rank_documents(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), top=10)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -4,7 +4,7 @@ Texts are split once and their words replaced by codes. Patterns are then matche
 only, and everything else is integer arithmetic.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -46,6 +46,19 @@ def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
         yield texts[first:end]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches into larger ones, of one batch plus ``max_bytes`` at most. None is empty."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= max_bytes:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -60,6 +73,12 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[0]`` consecutive numbers from ``firsts[0]``, then ``sizes[1]`` from ``firsts[1]``, and so on."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], sizes)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 

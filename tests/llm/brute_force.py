@@ -1,5 +1,7 @@
 """The corpus operators restated row by row, with no regard for cost."""
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -135,3 +137,77 @@ def buckets(rows: list[tuple[str, int]], max_bytes: int, prefix: str = "") -> di
         return {bits: prefix for bits, _ in rows}
     zero, one = ([row for row in rows if row[0].startswith(prefix + bit)] for bit in "01")
     return buckets(zero, max_bytes, prefix + "0") | buckets(one, max_bytes, prefix + "1")
+
+
+def passage_removals(docs: list[tuple], width: int = 50) -> list[tuple]:
+    """For each document its id, word count, the positions that are removed, and the words that are kept."""
+    worded = [(doc_id, words_of(text)) for doc_id, text in docs]
+    holders = defaultdict(set)
+    for doc_id, words in worded:
+        for window in windows_of(words, width) if doc_id is not None and len(words) >= width else []:
+            holders[window].add(doc_id)
+    rows = []
+    for doc_id, words in worded:
+        removed = {
+            start + step
+            for start, window in enumerate(windows_of(words, width))
+            if doc_id is not None and min(holders.get(window, [doc_id])) < doc_id
+            for step in range(width)
+        }
+        rows.append((doc_id, len(words), sorted(removed), [word for at, word in enumerate(words) if at not in removed]))
+    return rows
+
+
+def conversations_of(turns: list[tuple]) -> dict[int, list[tuple]]:
+    """Each conversation's roles and texts in order, from rows of id, turn number, role and text."""
+    filled = ((key, turn is not None, turn or 0, role or "", text or "") for key, turn, role, text in turns)
+    conversations = defaultdict(list)
+    for key, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        conversations[key].append((role, text))
+    return dict(conversations)
+
+
+def trie_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """Per node: smallest member, depth, the parent's, members, children, leaves, saved characters, hash of the ends."""
+    members = defaultdict(list)
+    for key, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(key)
+    children = Counter(node[:-1] for node in members if node)
+    rows = []
+    for node, keys in members.items():
+        subtree = [other for other in members if other[: len(node)] == node]
+        leaves = sum(not children[other] for other in subtree)
+        saved = sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other)
+        ends = ",".join(str(key) for key in keys if len(conversations[key]) == len(node))
+        parent = members[node[:-1]][0] if node else None
+        digest = hashlib.sha256(ends.encode()).hexdigest()
+        rows.append((keys[0], len(node), parent, len(keys), children[node], leaves, saved, digest))
+    return rows
+
+
+def rankings(docs: list[tuple], queries: list[tuple], top: int = 10, k1: int = 8, b: int = 75) -> list[tuple]:
+    """Every document scored for every query: item, rank, document and score."""
+
+    def terms_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    counted = [(doc_id, counts) for doc_id, text in docs if (counts := Counter(terms_of(text)))]
+    n_docs, n_terms = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+
+    def score(terms: list[str], counts: Counter) -> int:
+        norm = 100 - b + b * counts.total() * n_docs // n_terms
+        return sum(
+            math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm))
+            for term in terms
+            if term in counts
+        )
+
+    rows = []
+    for item_id, text in set(queries):
+        terms = terms_of(text)
+        scores = sorted((-score(terms, counts), doc_id is None, doc_id or 0, doc_id) for doc_id, counts in counted)
+        rows += [(item_id, rank, best[-1], -best[0]) for rank, best in enumerate(scores[:top], 1) if best[0]]
+    return rows

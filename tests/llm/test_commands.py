@@ -13,7 +13,8 @@ def inputs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     texts = enumerate([prose(0, 60), prose(0, 60), "short"])
     rows = [(key, key, key % 2, "web", f"http://example.org/{key}", text, f"<p>{text}") for key, text in texts]
-    documents(spark, rows, SCHEMA).write.parquet(str(folder / "rows"))
+    as_turns = ["doc_id AS conv_id", "0 AS turn", "'user' AS role"]
+    documents(spark, rows, SCHEMA).selectExpr("*", *as_turns).write.parquet(str(folder / "rows"))
     write_text(folder / "urls.txt", ["example.org/1"])
     write_text(folder / "weights.csv", ["web,1"])
     return folder
@@ -27,6 +28,9 @@ def inputs(spark, tmp_path_factory):
         ("clean", "true", 2),
         ("score --labels {inputs}/rows", "score BETWEEN 0 AND 1", 3),
         ("deduplicate --percent 90", "true", 2),
+        ("cut-repeats --window-words 20", "n_removed = 60", 1),
+        ("prefix-trie", "n_convs = 2 AND role = 'user'", 1),
+        ("rank --queries {inputs}/rows --top 1", "doc_id = 0", 2),
         ("decontaminate --benchmark {inputs}/rows", "true", 0),
         ("licenses", "license IS NULL", 3),
         ("count-tokens --vocabulary {vocabulary} --cache {inputs}/cache", "n_tokens = 1", 1),
