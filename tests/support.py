@@ -55,6 +55,11 @@ def folder_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
 
 
+def parquet_files(folder: Path) -> dict[Path, int]:
+    """When each Parquet file below a folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
 class Record(dict):
     __getattr__ = dict.__getitem__
 
