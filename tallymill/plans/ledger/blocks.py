@@ -1,6 +1,6 @@
 """Logs seen by transaction, by block and by range of blocks."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,18 @@ def chain_head(logs: DataFrame) -> int | None:
     return logs.agg(F.max("block_number")).first()[0]
 
 
-def receipts(logs: DataFrame, **filters) -> DataFrame:
-    """One row per transaction with its logs in order. The block gas limit bounds how many there can be."""
+def receipts(logs: DataFrame, by: Sequence[str] = (), **filters) -> DataFrame:
+    """One row per transaction and value of ``by`` with its logs in order. The block gas limit bounds their number."""
     log = F.struct("log_index", F.lower("address").alias("address"), "topics", "log_data")
     return (
         filter_logs(logs, **filters)
-        .groupBy("block_number", "transaction_hash")
+        .groupBy(*by, "block_number", "transaction_hash")
         .agg(
             F.min("transaction_index").alias("transaction_index"),
             F.sort_array(F.collect_set(log)).alias("logs"),
         )
         .selectExpr(
-            "block_number", "transaction_hash", "transaction_index", "bigint(size(logs)) AS log_count", "logs"
+            *by, "block_number", "transaction_hash", "transaction_index", "bigint(size(logs)) AS log_count", "logs"
         )
     )
 
