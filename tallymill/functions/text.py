@@ -19,8 +19,8 @@ def split_literal(text: Column, delimiter: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of letters and digits in ``text``, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The runs of letters and decimal digits in ``text``, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
 def contains_all(values: Column, wanted: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The registry's ships: as a lookup for other tables, as a ranking, and as published records."""
+"""The registry's ships: as a lookup for other tables, as search results, as a ranking, and as published records."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.json_columns import json_amount, json_object, json_value
 from tallymill.operators.grouping import last_per_key
+from tallymill.operators.word_index import WordIndex
 from tallymill.plans.ledger.metadata import SHIP_CONTRACT
 
+SEARCHED_COLUMNS = ("owner_address", "ship_name", "token_id")
+
 # Each task keeps only its own best rows, so all that is sorted and numbered is the requested top.
 RANKING_SQL = """
 WITH candidates AS (
@@ -41,6 +44,13 @@ def ship_directory(registry: DataFrame) -> DataFrame:
     return last_per_key(entries, ["ship_id"], ["registry_id"]).drop("registry_id")
 
 
+def search_ships(registry: DataFrame, searches: DataFrame, columns: Sequence[str] = SEARCHED_COLUMNS) -> DataFrame:
+    """For each text in ``searches``, the ships that have all its words in ``columns``, as in `WordIndex.search`."""
+    shown = ["registry_id", "token_id", "ship_name"]
+    index = WordIndex.of(ships(registry).select(*dict.fromkeys([*shown, *columns])), columns)
+    return index.search(searches).select("search_text", *shown, "total")
+
+
 def rank_ships(registry: DataFrame, statuses: Sequence[str], factor: int, limit: int) -> DataFrame:
     """The ``limit`` ships of those statuses with the highest reward times ``factor``, by `RANKING_SQL`."""
     arguments = {"statuses": list(statuses), "factor": factor, "limit": limit}

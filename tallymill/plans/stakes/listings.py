@@ -1,17 +1,15 @@
 """Stakes together with their ships: paged, searched and summed up."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import contains_all, words
 from tallymill.functions.times import local_text
 from tallymill.operators.joins import lookup, probe
 from tallymill.operators.ordering import with_position
 from tallymill.operators.paging import DEFAULT_PAGE_SIZE, one_page, page_records, paginate
 from tallymill.operators.sequences import explode_sequence
 from tallymill.operators.sizing import measured
+from tallymill.operators.word_index import WordIndex
 from tallymill.plans.registry.ships import ship_directory
 from tallymill.sources.scratch import materialize
 
@@ -59,19 +57,14 @@ def _for_display(stakes: DataFrame, registry: DataFrame) -> DataFrame:
     return with_ships(stakes, names).withColumns(times).drop("ship_id", "start_time", "end_time")
 
 
-def search_stakes(stakes: DataFrame, registry: DataFrame, searches: Sequence[str]) -> DataFrame:
-    """For each ``search_text``, the stakes whose ship has all its words in its owner, name or number.
+def search_stakes(stakes: DataFrame, registry: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each text in ``searches``, the stakes whose ship has all its words in its owner, name or number.
 
     Only whole words match, in any case and without stemming. Ships are searched before stakes are joined.
     """
-    ship_words = words(F.concat_ws(" ", "owner_address", "ship_name", F.col("ship_id").cast("string")))
-    found = (
-        ship_directory(registry)
-        .withColumn("words", ship_words)
-        .withColumn("search_text", F.explode(F.lit(list(dict.fromkeys(searches)))))
-        .where(contains_all(F.col("words"), words(F.col("search_text"))))
-    )
-    return with_ships(stakes, measured(found.select("ship_id", "search_text", "ship_name")), "inner")
+    index = WordIndex.of(ship_directory(registry), ["owner_address", "ship_name", "ship_id"])
+    found = index.search(searches).where("total > 0").select("ship_id", "search_text", "ship_name")
+    return with_ships(stakes, materialize(found, "found"), "inner")
 
 
 def stakes_in_rounds_of(stakes: DataFrame, registry: DataFrame, owner: str, chain_id: int) -> DataFrame:

@@ -15,6 +15,7 @@ from tallymill.plans.stakes import listings
 from tallymill.plans.stakes.listings import LOCAL_OFFSET
 from tallymill.plans.stakes.status import stake_counts, status_at, status_messages
 from tallymill.sources.catalog import read_table
+from tallymill.sources.literals import literal_table
 from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.stored_table import scratch_table
 
@@ -46,7 +47,8 @@ def stake_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stake_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stakes by free-text searches over their ship's owner, name and number."""
     stakes, registry = read_table(spark, data_dir, "stakes"), read_table(spark, data_dir, "token_registry")
-    found = listings.search_stakes(stakes, registry, ["Amber drift", "ÉLAN", "heron 7"])
+    searches = literal_table(spark, [("Amber drift",), ("ÉLAN",), ("heron 7",)], "search_text string")
+    found = listings.search_stakes(stakes, registry, searches)
     return found.select("search_text", "stake_id", "round_no", "ship_id", "ship_name")
 
 

@@ -5,7 +5,7 @@ WITH ships AS (
     QUALIFY row_number() OVER (PARTITION BY token_id ORDER BY registry_id DESC) = 1
 ), searched AS (
     SELECT ship_id, ship_name, unnest(['Amber drift', 'ÉLAN', 'heron 7']) AS search_text,
-           regexp_split_to_array(lower(concat_ws(' ', owner_address, ship_name, ship_id)), '[^\pL\pN]') AS words
+           regexp_split_to_array(lower(concat_ws(' ', owner_address, ship_name, ship_id)), '[^\pL\p{Nd}]') AS words
     FROM ships
 )
 SELECT search_text, stake_id, round_no, ship_id, ship_name

@@ -92,3 +92,17 @@ def legible_readings(body: bytes) -> set[str]:
             if letters and sum(letter in common for letter in letters) >= share * len(letters):
                 found.add(text)
     return found
+
+
+def word_searches(rows: list[tuple], searches: list, width: int):
+    """The answers to ``searches`` from pairs of a row's searched values and its ``width`` shown ones."""
+
+    def words(*values) -> set[str]:
+        text = " ".join(str(value) for value in values if value is not None).lower()
+        return set("".join(letter if letter.isalpha() or letter.isdecimal() else " " for letter in text).split())
+
+    indexed = [(words(*searched), shown) for searched, shown in rows]
+    for search in set(searches) - {None}:
+        wanted = words(search)
+        found = [shown for held, shown in indexed if wanted and wanted <= held]
+        yield from ((search, *shown, len(found)) for shown in found or [[None] * width])
