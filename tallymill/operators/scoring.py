@@ -204,9 +204,3 @@ def rank_edges(groups_by_size: Mapping[int, int], bins: int) -> list[Fraction]:
         below, above = rank_at(math.floor(position)), rank_at(math.ceil(position))
         edges.append(below + (above - below) * (position % 1))
     return edges
-
-
-def score_counts(scored: DataFrame, score: str) -> list[tuple[int, int]]:
-    """The number of rows with each label, in label order."""
-    counts = scored.groupBy(score).count().collect()
-    return sorted((label, rows) for label, rows in counts if label is not None)

@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.relations import RelationProfile, with_relation_values
-from tallymill.operators.scoring import (
-    ScoreProfile,
-    approximate_rank_scores,
-    quantile_scores,
-    rank_scores,
-    score_counts,
-)
+from tallymill.operators.reports import Figures, observed, value_counts
+from tallymill.operators.scoring import ScoreProfile, approximate_rank_scores, quantile_scores, rank_scores
 from tallymill.plans.entities.load import PARQUET_OPTIONS, load_companies
 from tallymill.sources.catalog import COMPANY_SCHEMA
 from tallymill.sources.literals import literal_table
@@ -66,6 +61,13 @@ class Stage:
             case _:
                 return rank_scores(companies, self.parameters)
 
+    def figures(self) -> Figures:
+        """What the stage reports: how many rows have a value in each new column, and how many have each score."""
+        figures = {f"{name} filled": F.count(name) for name in self.parameters.outputs}
+        for rule in self.parameters.rules if isinstance(self.parameters, ScoreProfile) else []:
+            figures |= value_counts(rule.output, rule.labels)
+        return figures
+
 
 @dataclass(frozen=True)
 class IndicatorProfile:
@@ -115,25 +117,27 @@ def run_indicators(spark: SparkSession, profile: IndicatorProfile, output: str)
         fingerprint = _fingerprint(fingerprint, stage)
         previous, table = table, StoredTable(spark, f"{output}/{stage.name}/{fingerprint}/companies")
         if table.exists():
-            logger.info("stage %s is already done", stage.name)
+            logger.info("stage %s is already done: %s", stage.name, table.note())
         else:
             save_stage(previous.read(), stage, "row_index", table)
     return table.read()
 
 
 def save_stage(companies: DataFrame, stage: Stage, row_key: str, table: StoredTable) -> DataFrame:
-    """Save ``companies`` with the stage's new columns, provided that no row was lost or added."""
-    expected = companies.count()
-
-    def keeps_row_count(stored: DataFrame) -> None:
-        if (found := stored.count()) != expected:
-            raise RuntimeError(f"stage {stage.name} turned {expected} rows into {found}")
+    """Save ``companies`` with the stage's new columns, provided that no row was lost or added.
 
-    return table.replace(stage.apply(companies, row_key), check=keeps_row_count, options=PARQUET_OPTIONS)
+    The table's note is the stage's report, which is counted during the write.
+    """
+    expected = companies.count()
+    rows, report = observed(stage.apply(companies, row_key), stage.figures())
 
+    def checked_report() -> dict:
+        if (figures := report())["rows"] != expected:
+            raise RuntimeError(f"stage {stage.name} turned {expected} rows into {figures['rows']}")
+        logger.info("stage %s: %s", stage.name, figures)
+        return figures
 
-def report_scores(scored: DataFrame, score: str) -> None:
-    logger.info("rows per %s: %s", score, score_counts(scored, score))
+    return table.replace(rows, note=checked_report, options=PARQUET_OPTIONS)
 
 
 def _file_summary(spark: SparkSession, paths: Sequence[str]) -> tuple:

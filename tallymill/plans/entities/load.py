@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallymill.operators.grouping import with_group_values
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_row_index, with_running_sum
-from tallymill.operators.sizing import measured
+from tallymill.operators.sizing import input_bytes, measured
 from tallymill.plans.entities.exits import mark_exits, read_exit_lists
 from tallymill.session import run_together
+from tallymill.sources.buckets import Buckets
 from tallymill.sources.catalog import COMPANY_FIELDS, COMPANY_SCHEMA
 from tallymill.sources.csv_files import read_records
 from tallymill.sources.filesystem import Location
@@ -116,19 +117,30 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     return report
 
 
-def split_companies(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
+def split_companies(spark: SparkSession, paths: Sequence[str], output: str, buckets: int | None = None) -> DataFrame:
     """Store the records as ``wide``, without the bulky relation list, and ``narrow``, with only ids.
 
-    Both datasets carry the same ``row_index``. Returns them lined up again by it.
+    Both datasets carry the same ``row_index`` and are bucketed by it, by default in as many ``buckets`` as the
+    size of the files calls for. Returns them `rejoined`.
     """
     records = read_company_files(spark, paths, records_first=True).where(_IS_RECORD)
     indexed = with_row_index(records, _LINE_KEY).selectExpr("row_index", *COMPANY_FIELDS)
-    relations = indexed.select("row_index", "id1", "id2")
-    wide, narrow = run_together(
+    layout = Buckets("row_index", buckets) if buckets else Buckets.for_size("row_index", input_bytes(records))
+
+    def store(name: str, half: DataFrame) -> None:
+        StoredTable(spark, f"{output}/{name}").replace(half, buckets=layout, options=PARQUET_OPTIONS)
+
+    run_together(
         spark,
-        lambda: StoredTable(spark, f"{output}/wide").replace(indexed.drop("id2"), options=PARQUET_OPTIONS),
-        lambda: StoredTable(spark, f"{output}/narrow").replace(relations, options=PARQUET_OPTIONS),
+        lambda: store("wide", indexed.drop("id2")),
+        lambda: store("narrow", indexed.select("row_index", "id1", "id2")),
     )
+    return rejoined(spark, output)
+
+
+def rejoined(spark: SparkSession, folder: str) -> DataFrame:
+    """The two datasets of `split_companies` lined up again, bucket by bucket and without a shuffle."""
+    wide, narrow = (StoredTable(spark, f"{folder}/{name}").read() for name in ("wide", "narrow"))
     return wide.join(narrow.drop("id1"), "row_index")
 
 

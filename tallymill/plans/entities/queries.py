@@ -13,6 +13,7 @@ from tallymill.operators.grouping import with_group_values
 from tallymill.operators.mapping import map_batches
 from tallymill.operators.ordering import with_row_index
 from tallymill.operators.relations import RelationProfile
+from tallymill.operators.reports import materialize_and_report, value_counts
 from tallymill.operators.scoring import (
     ScoreProfile,
     ScoreRule,
@@ -21,7 +22,7 @@ from tallymill.operators.scoring import (
     rank_scores,
 )
 from tallymill.plans.entities import exits, export, links
-from tallymill.plans.entities.indicators import Stage, report_scores, save_stage
+from tallymill.plans.entities.indicators import Stage, save_stage
 from tallymill.session import run_together
 from tallymill.sources.catalog import COMPANY_FIELDS, MEASURES, read_table
 from tallymill.sources.csv_files import read_record_texts
@@ -43,9 +44,8 @@ def entity_relation_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_relation_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum s21 over each row's relation list, counting unknown companies as zero."""
     summed = links.with_relation_sum(read_table(spark, data_dir, "entity_years"), "s21")
-    sums = materialize(summed.select("row_id", "id1", "s21_sum"), "sums")
-    logger.info("%d rows have a relation sum above 0", sums.where(nan_to_null("s21_sum") > 0).count())
-    return sums
+    above_zero = F.count_if(nan_to_null("s21_sum") > 0)
+    return materialize_and_report(summed.select("row_id", "id1", "s21_sum"), "sums", {"s21_sum>0": above_zero})
 
 
 def entity_relation_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def entity_rank_score(spark: SparkSession, data_dir: str) -> DataFrame:
         ScoreRule("r11", "r11_score", labels=range(1, 101)),
     ]
     scored = rank_scores(read_table(spark, data_dir, "entity_years"), ScoreProfile("t1", rules))
-    report_scores(scored, "f11_score")
-    return scored.select("row_id", "t1", "f11_score", "d11_score", "r11_score")
+    scores = scored.select("row_id", "t1", "f11_score", "d11_score", "r11_score")
+    return materialize_and_report(scores, "scores", value_counts("f11_score", rules[0].labels))
 
 
 def entity_rank_score_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +87,8 @@ def entity_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place companies within their year by f11 and reversed d11, and score the places in ten quantile bins."""
     rules = [ScoreRule("f11", "f11_score"), ScoreRule("d11", "d11_score", reverse=True)]
     scored = quantile_scores(read_table(spark, data_dir, "entity_years"), ScoreProfile("t1", rules), "row_id")
-    scores = materialize(
-        scored.select("row_id", "t1", "f11_rank", "f11_score", "d11_rank", "d11_score"), "scores"
-    )
-    report_scores(scores, "f11_score")
-    return scores
+    scores = scored.select("row_id", "t1", "f11_rank", "f11_score", "d11_rank", "d11_score")
+    return materialize_and_report(scores, "scores", value_counts("f11_score", rules[0].labels))
 
 
 def entity_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,20 @@ import json
 import math
 import re
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.session import WIDE_ROWS, defaults
+from tallymill.sources.buckets import Buckets
 from tallymill.sources.filesystem import Location
 from tallymill.sources.scratch import scratch_path
 
 _VERSION = re.compile(r"(?P<number>\d{8})\.(?:full|append|since(?P<since>\d{8}))")
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_SCHEMA"
+_BUCKETS = "_BUCKETS"
 _NOTE = "_NOTE"
 
 Check = Callable[[DataFrame], None]
@@ -90,15 +93,19 @@ class StoredTable:
         *,
         check: Check | None = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         options: Mapping[str, str] | None = None,
         note: object = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the stored rows before the commit and refuses them by raising. A ``note``, which may be
-        any JSON value, is committed together with the rows.
+        any JSON value, is committed together with the rows; a function is asked for it once they are written.
+        A table in ``buckets`` is read as such until something is appended to it.
         """
-        return self._write(rows, "full", check, partition_by, options or {}, note)
+        if buckets and partition_by:
+            raise ValueError("a table is either partitioned or bucketed")
+        return self._write(rows, "full", check, partition_by, options or {}, note, buckets)
 
     def note(self) -> object:
         """The note of the latest write, or None if it had none."""
@@ -111,6 +118,17 @@ class StoredTable:
             self._merge_appends(self._merge_every)
         return self._write(rows, "append", check, (), {})
 
+    def last_write(self) -> int:
+        """The number of the latest committed write, or 0 before the first."""
+        return max((_span(version)[1] for version in self.live_versions()), default=0)
+
+    def appended_after(self, write: int) -> DataFrame | None:
+        """The rows appended after that write, and any merged with them; None if the table was replaced since."""
+        later = [version for version in self.live_versions() if _span(version)[1] > write]
+        if any(version.endswith("full") for version in later):
+            return None
+        return self._read_versions(later) if later else self.read().limit(0)
+
     def _merge_appends(self, count: int) -> None:
         def tier(version: str) -> int:
             first, number = _span(version)
@@ -129,6 +147,8 @@ class StoredTable:
         known = self._written.get(versions[0])
         if not known and (saved := self._folder / f"{versions[0]}/{_SCHEMA}").exists():
             known = StructType.fromJson(json.loads(saved.read_text()))
+        if len(versions) == 1 and (layout := self._folder / f"{versions[0]}/{_BUCKETS}").exists():
+            return Buckets(**json.loads(layout.read_text())).read(self.spark, f"{self.path}/{versions[0]}", known)
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(*(f"{self.path}/{version}" for version in versions))
 
@@ -140,16 +160,21 @@ class StoredTable:
         partition_by: Sequence[str],
         options: Mapping[str, str],
         note: object = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         last = max((int(name.partition(".")[0]) for name in self._versions()), default=0)
         version = f"{last + 1:08d}.{kind}"
         with defaults(self.spark, WIDE_ROWS):
-            rows.write.options(**options).parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
-        if partition_by:
+            if buckets:
+                buckets.write(rows, f"{self.path}/{version}", options)
+                (self._folder / f"{version}/{_BUCKETS}").create(json.dumps(asdict(buckets)))
+            else:
+                rows.write.options(**options).parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
+        if partition_by or buckets:
             # Folder names carry no types, and without rows there is no file to learn the columns from.
             (self._folder / f"{version}/{_SCHEMA}").create(rows.schema.json())
         if note is not None:
-            (self._folder / f"{version}/{_NOTE}").create(json.dumps(note))
+            (self._folder / f"{version}/{_NOTE}").create(json.dumps(note() if callable(note) else note))
         self._written[version] = rows.schema
         stored = self._read_versions([version])
         if check:

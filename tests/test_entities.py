@@ -11,12 +11,21 @@ import pytest
 from tallymill.operators.scoring import ScoreProfile, ScoreRule, approximate_rank_scores
 from tallymill.plans.entities import export, indicators, links, queries
 from tallymill.plans.entities.indicators import IndicatorProfile, run_indicators
-from tallymill.plans.entities.load import load_companies, load_deliveries, read_company_files, split_companies
+from tallymill.plans.entities.load import load_companies, load_deliveries, read_company_files, rejoined, split_companies
 from tallymill.sources.catalog import COMPANY_FIELDS, MEASURES, read_table
 from tallymill.sources.stored_table import StoredTable
 from tests.brute_force.entities import listed_ids, parse_record, present
 from tests.odd_tables import HEADER, ODD_TABLES, company, csv_line
-from tests.support import Tables, assert_same_rows, folder_lines, grouped, rows_of, write_text
+from tests.support import (
+    Tables,
+    assert_same_rows,
+    final_plan,
+    folder_lines,
+    grouped,
+    rows_of,
+    write_text,
+    written_frames,
+)
 
 MEANS = {"name": "means", "kind": "relations", "values": ["s21"], "outputs": ["s21_avg"]}
 SCORES = {
@@ -109,6 +118,34 @@ def test_split_datasets_line_up_despite_null_and_repeated_ids(scattered, tmp_pat
     assert StoredTable(scattered, tmp_path / "out/narrow").read().columns == ["row_index", "id1", "id2"]
 
 
+def test_split_datasets_join_without_a_shuffle_when_opened_again(scattered, tmp_path):
+    lines, folder = [csv_line(id2=f"list{n}", s21=str(n)) for n in range(30)], tmp_path / "it's out"
+    split_companies(scattered, [write_text(tmp_path / "a.csv", lines)], folder, buckets=4)
+    paired = rejoined(scattered, folder).select("row_index", "s21", "id2")
+    assert_same_rows(paired, [(n, float(n), f"list{n}") for n in range(30)])
+    assert "Join" in final_plan(paired) and "Exchange" not in final_plan(paired)
+    assert "SelectedBucketsCount: 1 out of 4" in final_plan(paired.where("row_index = 7"))
+    assert not [table for table in scattered.catalog.listTables() if table.name.startswith("tallymill")]
+
+
+def test_scores_are_computed_once_and_counted_while_they_are_written(spark, odd_dir, caplog):
+    caplog.set_level(logging.INFO, "tallymill")
+    with written_frames() as written:
+        scores = queries.entity_rank_score(spark, odd_dir)
+    assert sum("f11_score" in frame.columns for frames in written.values() for frame in frames) == 1
+    assert "Join" not in final_plan(scores)
+    counts = dict(rows_of(scores.groupBy("f11_score").count()))
+    report = {"rows": scores.count()} | {f"f11_score={label}": counts.get(label, 0) for label in range(100, 1001, 100)}
+    assert str(report) in caplog.text
+
+
+def test_a_stage_is_saved_with_its_report(spark, tmp_path):
+    companies = spark.range(10).selectExpr("id", "1 AS t1", "if(id < 9, double(id), NULL) AS f11")
+    stage = indicators.Stage("scores", "rank_scores", ScoreProfile("t1", [ScoreRule("f11", "score", [1, 2])]))
+    indicators.save_stage(companies, stage, "id", StoredTable(spark, tmp_path))
+    assert StoredTable(spark, tmp_path).note() == {"rows": 10, "score filled": 9, "score=1": 4, "score=2": 5}
+
+
 def test_indicator_job_resumes_and_redoes_only_what_changed(spark, tmp_path, monkeypatch):
     lines = [csv_line(company(n), company((n + 1) % 4), s21=str(n)) for n in range(4)]
     settings = {"paths": [write_text(tmp_path / "a.csv", lines)], "stages": [MEANS, SCORES]}
@@ -121,7 +158,7 @@ def test_indicator_job_resumes_and_redoes_only_what_changed(spark, tmp_path, mon
         return sorted(path.parts[-5] for path in tmp_path.glob("out/*/*/companies/*/_COMMITTED"))
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="turned 4 rows into 8"):
-        patch.setattr(indicators, "rank_scores", lambda companies, profile: companies.union(companies))
+        patch.setattr(indicators, "rank_scores", lambda rows, _: rows.union(rows).selectExpr("*", "1 AS score"))
         run()
     assert finished() == ["load", "means"]
     assert run() == [(0, 1.0, 500), (1, 2.0, 800), (2, 3.0, 1000), (3, 0.0, 300)]
