@@ -1,14 +1,19 @@
 """Find all occurrences of many keywords in whole texts, overlapping and nested ones included.
 
-The keywords and all their prefixes are hashed into a Bloom filter of bounded size. Every position of a text
-is extended byte by byte while the filter knows the prefix, which is done for many positions at once and where
-the text lies. Only the cuts that the filter takes for keywords leave the task, to a join that confirms them.
+Rolling hashes give the hash of any cut of a text in one step, whatever its length. Only the lengths that keywords
+have are tried, and those by a search over their ranks that first doubles and then halves its step: a keyword of
+the 13th length is reached through its prefixes of the 1st, 2nd, 4th, 8th and 12th. These prefixes are hashed into
+a Bloom filter of bounded size, each with the step that leads on. So following a keyword takes at most twice the
+logarithm of the number of lengths, and a false positive adds steps but never hides one.
+
+This is done for many positions at once and where the text lies. Only the cuts that the filter takes for keywords
+leave the task, to a join that confirms them.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +29,12 @@ from tallymill.sources.scratch import materialize
 
 # So many bytes of keywords go into one filter, which then takes 128 MiB of every Python worker's memory.
 FILTER_KEYWORD_BYTES = 2**25
-_CELLS_PER_BYTE = 16
-_MOST_CELL_BITS = 27
+_FILTER_BYTES_PER_BYTE = 16
+_MOST_SIZE_BITS = 27
 
 # The tasks' filters are merged in blocks of eight 64-bit words.
 _WORDS = [f"word{index}" for index in range(8)]
-_BLOCK_CELLS = 8 * len(_WORDS)
+_BLOCK_BYTES = 8 * len(_WORDS)
 
 # The arrays for so many positions stay in a core's cache.
 _POSITIONS = 2**16
@@ -37,6 +42,34 @@ _CUT_BYTES = 2**21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+class _Filter(NamedTuple):
+    """The keywords' distinct ``sizes`` in ascending order, and 16-bit ``cells``.
+
+    A prefix sets the `_step_bit` of its cell in the low byte, and a keyword its `_end_marks` in the high one.
+    """
+
+    sizes: np.ndarray
+    cells: np.ndarray
+
+
+class _RollingHash:
+    """Polynomial hashes of cuts of up to ``span`` bytes."""
+
+    def __init__(self, span: int):
+        self._powers, self._inverses = (
+            np.cumprod(np.append(np.uint64(1), np.full(span, factor, np.uint64)))
+            for factor in (_FACTOR, pow(int(_FACTOR), -1, 2**64))
+        )
+
+    def prefixes(self, data: np.ndarray) -> np.ndarray:
+        """The hashes of the first 0, 1, 2, ... bytes."""
+        sums = np.cumsum((data + np.uint64(1)) * self._inverses[: len(data)])
+        return np.append(np.uint64(0), sums) * self._powers[: len(data) + 1]
+
+    def cuts(self, prefixes: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return prefixes.take(starts + sizes) - prefixes.take(starts) * self._powers[sizes]
+
+
 def find_keywords(
     texts: DataFrame, column: str, keywords: DataFrame, filter_keyword_bytes: int = FILTER_KEYWORD_BYTES
 ) -> DataFrame:
@@ -47,12 +80,15 @@ def find_keywords(
     ``filter_keyword_bytes`` of keywords, which by default is some four million words.
     """
     keywords = keywords.toDF("keyword").where("keyword <> ''")
-    n_bytes = keywords.agg(F.sum(F.octet_length("keyword"))).first()[0] or 1
+    size = F.octet_length("keyword")
+    n_bytes, sizes = keywords.agg(F.sum(size), F.sort_array(F.collect_set(size))).first()
+    n_bytes, sizes = n_bytes or 1, np.array(sizes or [1])
     parts = math.ceil(n_bytes / filter_keyword_bytes)
 
     def cuts_for(part: int) -> DataFrame:
         in_share = F.pmod(F.hash("keyword"), parts) == part
-        shared = texts.sparkSession.sparkContext.broadcast(_filter_of(keywords.where(in_share), n_bytes // parts))
+        context = texts.sparkSession.sparkContext
+        shared = context.broadcast(_filter_of(keywords.where(in_share), sizes, n_bytes // parts))
         # A false positive may be another share's keyword, which would then be found twice.
         cuts = _likely_cuts(texts, column, shared).where(in_share)
         if parts > 1 or not fits_broadcast(keywords):
@@ -77,74 +113,86 @@ def _likely_cuts(texts: DataFrame, column: str, shared: Broadcast) -> DataFrame:
     return texts.mapInArrow(search, schema).withColumn("keyword", F.col("keyword").cast("string"))
 
 
-def _filter_of(keywords: DataFrame, n_bytes: int) -> np.ndarray:
-    """The cells for about ``n_bytes`` of keywords, which are hashed where they lie. Only merged cells are fetched."""
-    n_cells = max(2 ** min((n_bytes * _CELLS_PER_BYTE + 1).bit_length(), _MOST_CELL_BITS), _BLOCK_CELLS)
+def _filter_of(keywords: DataFrame, sizes: np.ndarray, n_bytes: int) -> _Filter:
+    """A filter for about ``n_bytes`` of keywords, which are hashed where they lie. Only merged cells are fetched."""
+    filter_bytes = 2 ** min((n_bytes * _FILTER_BYTES_PER_BYTE + 1).bit_length(), _MOST_SIZE_BITS)
+    shape = max(filter_bytes // _BLOCK_BYTES, 1), len(_WORDS)
 
     def used_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(n_cells, np.uint8)
+        blocks = np.zeros(shape, np.int64)
         for batch in batches:
-            _add(cells, batch["keyword"])
-        blocks = cells.view(np.int64).reshape(-1, len(_WORDS))
+            for rows in np.array_split(np.arange(len(batch)), batch.nbytes // _CUT_BYTES + 1):
+                _add(_Filter(sizes, blocks.reshape(-1).view(np.uint16)), batch["keyword"].take(rows))
         for first in range(0, len(blocks), _POSITIONS):
             used = first + np.flatnonzero(blocks[first : first + _POSITIONS].any(axis=1))
             yield pa.record_batch([used, *blocks[used].T], ["block", *_WORDS])
 
     partial = keywords.mapInArrow(used_blocks, ", ".join(f"{name} bigint" for name in ["block", *_WORDS]))
     merged = partial.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in _WORDS))
-    blocks = np.zeros((n_cells // _BLOCK_CELLS, len(_WORDS)), np.int64)
+    blocks = np.zeros(shape, np.int64)
     for batch in merged.toArrow().to_batches():
         blocks[batch["block"].to_numpy()] = np.column_stack([batch[word].to_numpy() for word in _WORDS])
-    return blocks.reshape(-1).view(np.uint8)
+    return _Filter(sizes, blocks.reshape(-1).view(np.uint16))
 
 
-def _add(cells: np.ndarray, keywords: pa.Array) -> None:
-    """A cell is a byte. Every prefix sets the lowest bit of its cell, and every keyword its `_end_marks`."""
+def _add(bloom: _Filter, keywords: pa.Array) -> None:
+    """Mark the way to each keyword. Ranks count from 1."""
     data, offsets = _bytes_of(keywords)
-    places, ends, hashes = offsets[:-1], offsets[1:], np.zeros(len(keywords), np.uint64)
-    while len(places):
-        hashes, places = _extended(hashes, data[places]), places + 1
-        cells[_cell(cells, hashes)] |= 1
-        more = places < ends
-        for cell, bit in _end_marks(cells, hashes[~more]):
-            np.bitwise_or.at(cells, cell, bit)
-        places, ends, hashes = places[more], ends[more], hashes[more]
-
-
-def _search(cells: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    rolling = _RollingHash(len(data))
+    prefixes, starts = rolling.prefixes(data), offsets[:-1]
+    goals = np.searchsorted(bloom.sizes, np.diff(offsets)) + 1
+    ranks = np.ones_like(goals)
+    while len(starts):
+        hashes, more = rolling.cuts(prefixes, starts, bloom.sizes[ranks - 1]), ranks < goals
+        for cell, bit in _end_marks(bloom.cells, hashes[~more]):
+            np.bitwise_or.at(bloom.cells, cell, bit)
+        starts, ranks, goals = starts[more], ranks[more], goals[more]
+        powers = np.log2(np.minimum(ranks, goals - ranks)).astype(np.int64)
+        np.bitwise_or.at(bloom.cells, _cell(bloom.cells, hashes[more]), _step_bit(powers))
+        ranks = ranks + 2**powers
+
+
+def _search(bloom: _Filter, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
     """Batches of the cuts that pass the filter and lie inside one text: their rows, bytes and start indexes."""
     data, offsets = _bytes_of(texts)
     lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
     characters_before_text, characters = np.cumsum(lengths, dtype=np.int64) - lengths, np.zeros(1, np.int64)
-    for first in range(0, len(data), _POSITIONS):
-        characters = characters[-1] + np.cumsum(data[first : first + _POSITIONS] & 0xC0 != 0x80)
-        starts, sizes = map(np.concatenate, zip(*_passing(cells, data, first)))
-        rows = np.searchsorted(offsets, starts, side="right") - 1
-        inside = np.flatnonzero(starts + sizes <= offsets[rows + 1])
+    # A run of positions is at least as long as what has to be hashed beyond it.
+    run = max(_POSITIONS, bloom.sizes[-1])
+    span = min(run + bloom.sizes[-1], len(data))
+    rolling = _RollingHash(span)
+    for first in range(0, len(data) - bloom.sizes[0] + 1, run):
+        characters = characters[-1] + np.cumsum(data[first : first + run] & 0xC0 != 0x80)
+        starts, sizes = map(np.concatenate, zip(*_passing(bloom, rolling, data[first : first + span], run)))
+        rows = np.searchsorted(offsets, first + starts, side="right") - 1
+        inside = np.flatnonzero(first + starts + sizes <= offsets[rows + 1])
         for part in np.array_split(inside, sizes[inside].sum() // _CUT_BYTES + 1):
-            indexes = characters[starts[part] - first] - 1 - characters_before_text[rows[part]]
-            yield rows[part], _cut(data, starts[part], sizes[part]), indexes
-
-
-def _passing(cells: np.ndarray, data: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Size by size, the starts and sizes of the cuts from a run of positions that the filter takes for keywords."""
-    starts = np.arange(first, min(first + _POSITIONS, len(data)))
-    hashes = np.zeros(len(starts), np.uint64)
-    for size in count(1):
-        if not (fitting := np.searchsorted(starts, len(data) - size, side="right")):
-            return
-        hashes = _extended(hashes[:fitting], data[size - 1 :].take(starts[:fitting]))
-        flags = cells.take(_cell(cells, hashes))
-        marked = np.flatnonzero(flags > 1)
-        one, other = (cells.take(cell) & bit > 0 for cell, bit in _end_marks(cells, hashes.take(marked)))
+            indexes = characters[starts[part]] - 1 - characters_before_text[rows[part]]
+            yield rows[part], _cut(data, first + starts[part], sizes[part]), indexes
+
+
+def _passing(bloom: _Filter, rolling: _RollingHash, data: np.ndarray, run: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Step by step, the starts and sizes of the cuts from the first ``run`` bytes that are taken for keywords."""
+    prefixes, pending = rolling.prefixes(data), [(1, np.arange(min(run, len(data))))]
+    while pending:
+        rank, starts = pending.pop()
+        size = bloom.sizes[rank - 1]
+        if not len(starts := starts[: np.searchsorted(starts, len(data) - size, side="right")]):
+            continue
+        hashes = rolling.cuts(prefixes, starts, size)
+        flags = bloom.cells.take(_cell(bloom.cells, hashes))
+        marked = np.flatnonzero(flags > 0xFF)
+        one, other = (bloom.cells.take(cell) & bit > 0 for cell, bit in _end_marks(bloom.cells, hashes.take(marked)))
         whole = starts.take(marked[one & other])
         yield whole, np.full(len(whole), size)
-        known = np.flatnonzero(flags > 0)
-        starts, hashes = starts.take(known), hashes.take(known)
+        # Steps double as long as the rank is a power of two. After any other step, only smaller ones follow.
+        for power in range((rank & -rank).bit_length() - (rank.bit_count() > 1)):
+            if rank + 2**power <= len(bloom.sizes):
+                pending.append((rank + 2**power, starts.take(np.flatnonzero(flags & _step_bit(power) > 0))))
 
 
-def _extended(hashes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
-    return (~hashes ^ next_bytes) * _FACTOR
+def _step_bit(power: np.ndarray | int) -> np.ndarray:
+    return np.uint16(1 << power % 8)
 
 
 def _cell(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -152,9 +200,9 @@ def _cell(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _end_marks(cells: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The cell of a keyword and a second one, each with one of its seven upper bits."""
+    """The cell of a keyword and a second one, each with one of its eight upper bits."""
     for drawn in (hashes, (hashes ^ hashes >> np.uint64(32)) * _FACTOR):
-        yield _cell(cells, drawn), np.uint8(2) << (drawn >> np.uint64(28)).astype(np.uint8) % 7
+        yield _cell(cells, drawn), np.uint16(0x100) << (drawn >> np.uint64(28)).astype(np.uint16) % 8
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,15 @@ import random
 from fractions import Fraction
 from ipaddress import IPv4Address, summarize_address_range
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators import keywords as keyword_scan
 from tallymill.operators.components import connected_components
 from tallymill.operators.grouping import first_per_key, last_per_key, with_group_values
 from tallymill.operators.joins import lookup, probe
@@ -25,7 +28,6 @@ from tallymill.operators.scoring import (
     quantile_scores,
     rank_edges,
     rank_scores,
-    score_counts,
 )
 from tallymill.operators.sequences import explode_sequence
 from tallymill.sources.literals import literal_table
@@ -187,10 +189,10 @@ def test_ranges_merge_across_buckets_and_are_covered_minimally(scattered):
 
 
 @pytest.mark.parametrize(
-    ("filter_keyword_bytes", "cell_bits"), [(10**6, 27), (200, 27), (10**6, 6)], ids=["one", "several", "overfull"]
+    ("filter_keyword_bytes", "size_bits"), [(10**6, 27), (200, 27), (10**6, 6)], ids=["one", "several", "overfull"]
 )
-def test_any_number_and_size_of_filters_finds_every_occurrence(scattered, monkeypatch, filter_keyword_bytes, cell_bits):
-    monkeypatch.setattr("tallymill.operators.keywords._MOST_CELL_BITS", cell_bits)
+def test_any_number_and_size_of_filters_finds_every_occurrence(scattered, monkeypatch, filter_keyword_bytes, size_bits):
+    monkeypatch.setattr("tallymill.operators.keywords._MOST_SIZE_BITS", size_bits)
     chance = random.Random(4)
     texts = list(enumerate([*TEXTS, "".join(chance.choices("ab😀\n", k=3000))]))
     keywords = ["he", "she", "hers", "he", "", "ouou", "😀he😀", "x" * 300]
@@ -205,7 +207,7 @@ def test_any_number_and_size_of_filters_finds_every_occurrence(scattered, monkey
 
 
 def test_only_a_filter_of_bounded_size_is_fetched_however_many_keywords(spark, monkeypatch):
-    monkeypatch.setattr("tallymill.operators.keywords._MOST_CELL_BITS", 12)
+    monkeypatch.setattr("tallymill.operators.keywords._MOST_SIZE_BITS", 12)
     keywords = spark.range(0, 20_000, 1, 4).selectExpr("concat('<', id, '>')")
     fetched, fetch = [], type(keywords).toArrow
 
@@ -219,6 +221,29 @@ def test_only_a_filter_of_bounded_size_is_fetched_however_many_keywords(spark, m
     assert_same_rows(found, [("<7>", 0), ("<19999>", 3)])
 
 
+def test_nested_keywords_of_hundreds_of_lengths_across_runs_of_positions(spark):
+    chance = random.Random(5)
+    texts = ["".join(chance.choices("ab", k=150_000)), "=" * 900 + "x", "b"]
+    keywords = [texts[0][65_000 : 65_000 + size] for size in [*range(12, 700), 70_000]]
+    keywords += ["=" * size + "x" for size in range(0, 1000, 7)]
+    table = literal_table(spark, enumerate(texts), "id int, text string").coalesce(1)
+    found = find_keywords(table, "text", literal_table(spark, zip(keywords), "word string"))
+    assert_same_rows(found, [(number, *hit) for number, text in enumerate(texts) for hit in occurrences(text, keywords)])
+
+
+@pytest.mark.parametrize("other_lengths", [0, 40])
+def test_the_cuts_that_are_hashed_do_not_grow_with_a_keywords_length(other_lengths):
+    def cuts_hashed(length: int) -> int:
+        words = ["=" * (length - 1) + "x", *("y" * size for size in range(1, other_lengths + 1))]
+        bloom = keyword_scan._Filter(np.unique([len(word) for word in words]), np.zeros(2**16, np.uint16))
+        keyword_scan._add(bloom, pa.array(words))
+        with patch.object(keyword_scan, "_cell", wraps=keyword_scan._cell) as cell:
+            assert not any(len(rows) for rows, _, _ in keyword_scan._search(bloom, pa.array(["=" * 500_000])))
+        return sum(len(call.args[1]) for call in cell.call_args_list)
+
+    assert max(cuts_hashed(1001), cuts_hashed(100_001)) <= 1.5 * cuts_hashed(11)
+
+
 def test_a_text_with_more_hits_than_a_batch(spark):
     texts = spark.sql("SELECT repeat('a', 250000) AS text")
     found = find_keywords(texts, "text", spark.sql("SELECT 'aa'"))
@@ -241,7 +266,7 @@ def test_rank_seven_of_a_hundred_gets_the_eighth_label(scattered):
     profile = ScoreProfile("g", [ScoreRule("id", "score", labels=range(1, 101))])
     scored = rank_scores(scattered.range(1, 101).withColumn("g", F.lit(1)), profile)
     assert_same_rows(scored, [(rank, 1, math.ceil(rank / 100 * 100)) for rank in range(1, 101)])
-    assert score_counts(scored, "score")[5:7] == [(6, 1), (8, 2)]
+    assert sorted(rows_of(scored.groupBy("score").count()))[5:7] == [(6, 1), (8, 2)]
 
 
 @pytest.mark.parametrize("sizes", [{1: 1}, {11: 1}, {3: 2, 40: 1}, {7: 5, 8: 1, 1000: 2}])
