@@ -1,12 +1,10 @@
 """Token metadata: JSON in a base64 data URI, with an SVG image in another data URI inside it."""
 
-from xml.etree import ElementTree
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.arrow import map_values
 from tallymill.functions.json_paths import text_if, with_values
+from tallymill.functions.svg import with_svg_texts
 
 SHIP_CONTRACT = "ship"
 TRAITS = ["ship_class", "ship_name", "hull_type"]
@@ -32,16 +30,7 @@ def with_metadata(reports: DataFrame) -> DataFrame:
     }
     image = data_uri_bytes(F.col("image_texts"), "image/svg+xml")
     unpacked = parsed.withColumns(members).drop("_meta", "token_uri")
-    return unpacked.withColumn("image_texts", map_values(_svg_texts, "array<string>", image))
-
-
-def _svg_texts(image: bytes | None) -> list[str] | None:
-    # Spark's xpath would fail the whole job on one malformed image.
-    try:
-        root = ElementTree.fromstring(image or b"")
-    except (ElementTree.ParseError, LookupError, ValueError):
-        return None
-    return ["".join(node.itertext()) for node in root.iter() if node.tag.rpartition("}")[2] == "text"]
+    return with_svg_texts(unpacked, "image_texts", image)
 
 
 def with_traits(tokens: DataFrame) -> DataFrame:

@@ -40,11 +40,13 @@ def real_owner(holder: Column, sender: Column, contracts: Sequence[TokenContract
     return F.when(any_of(map(is_parked, contracts)), sender).otherwise(holder)
 
 
-def current_owners(transfers: DataFrame, contracts: Sequence[TokenContract]) -> DataFrame:
-    """Each token's ``owner_address`` and last transfer. ``transfers`` may be a stream, in any order."""
+def current_owners(
+    transfers: DataFrame, contracts: Sequence[TokenContract], order: Sequence[str] = tuple(CHAIN_ORDER)
+) -> DataFrame:
+    """Each token's ``owner_address`` and last transfer by ``order``. ``transfers`` may be a stream, in any order."""
     parties = ["from_address", "to_address"]
-    moves = transfers.where("token_id IS NOT NULL").select(*TOKEN_KEY, *CHAIN_ORDER, *parties)
-    last = moves.groupBy(*TOKEN_KEY).agg(F.max(F.struct(*CHAIN_ORDER, *parties)).alias("last"))
+    moves = transfers.where("token_id IS NOT NULL").select(*TOKEN_KEY, *order, *parties)
+    last = moves.groupBy(*TOKEN_KEY).agg(F.max(F.struct(*order, *parties)).alias("last"))
     return last.select(
         *TOKEN_KEY,
         real_owner(F.col("last.to_address"), F.col("last.from_address"), contracts).alias("owner_address"),

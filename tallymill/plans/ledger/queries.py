@@ -28,7 +28,9 @@ CONTRACTS = (
 SCANNED_TO_BLOCK = 4_200_000
 
 
-def _open_ledger(spark: SparkSession, data_dir: str, *, with_registry: bool = True) -> Ledger:
+def _open_ledger(
+    spark: SparkSession, data_dir: str, *, with_registry: bool = True, position: int = SCANNED_TO_BLOCK
+) -> Ledger:
     """A ledger in scratch space that starts from the given tables and leaves them untouched."""
     return Ledger(
         spark,
@@ -36,7 +38,7 @@ def _open_ledger(spark: SparkSession, data_dir: str, *, with_registry: bool = Tr
         CONTRACTS,
         transfers=read_table(spark, data_dir, "token_transfers"),
         registry=read_table(spark, data_dir, "token_registry") if with_registry else None,
-        start_position=SCANNED_TO_BLOCK,
+        start_position=position,
     )
 
 
@@ -45,9 +47,8 @@ def transfer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = _open_ledger(spark, data_dir, with_registry=False)
     ledger.sync_transfers(read_table(spark, data_dir, "chain_logs"))
     shown = {"from_address": F.lower("from_address"), "to_address": F.lower("to_address")}
-    return (
-        ledger.transfers.read().withColumns({**shown, "is_new": F.isnotnull("synced_to")}).drop("synced_to")
-    )
+    marked = ledger.transfers.read().withColumns({**shown, "is_new": F.isnotnull("synced_to")})
+    return marked.drop("synced_to", "transfer_id")
 
 
 def token_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,14 @@ def token_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select(*TOKEN_KEY, "owner_address", *TRAITS, "last_block", "is_new")
 
 
+def token_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a refreshed ledger that stands at block 4,250,000: store the transfers it missed, and refresh again."""
+    ledger, reports = _open_ledger(spark, data_dir, position=4_250_000), read_table(spark, data_dir, "token_reports")
+    ledger.refresh_tokens(reports)
+    tokens = ledger.backfill(read_table(spark, data_dir, "chain_logs"), reports)
+    return tokens.select(*TOKEN_KEY, "owner_address", "previous_owner", "is_new", "recovered")
+
+
 def token_remote_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the registry from the remote service's latest answers, logging every owner that differed."""
     registry = read_table(spark, data_dir, "token_registry")

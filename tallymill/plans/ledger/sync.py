@@ -4,13 +4,13 @@ Every step commits all of its rows or none, and has no further effect when repea
 point, running the job again therefore gives the same tables as an undisturbed run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import any_of
 from tallymill.operators.changes import greatest_id, missing_rows, update_from, with_next_ids
+from tallymill.operators.grouping import last_per_key
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_position
 from tallymill.operators.sizing import measured
@@ -18,6 +18,7 @@ from tallymill.plans.ledger.blocks import chain_head
 from tallymill.plans.ledger.events import LOG_KEY, filter_logs, nft_transfers, word_to_long
 from tallymill.plans.ledger.metadata import TRAITS, with_traits
 from tallymill.plans.ledger.owners import (
+    CHAIN_ORDER,
     TOKEN_KEY,
     TokenContract,
     current_owners,
@@ -31,15 +32,19 @@ from tallymill.sources.stored_table import StoredTable
 
 TRANSFER_KEY = ["contract", *LOG_KEY]
 
-# ``synced_to`` is the chain head of the sync that added a transfer, and null for adopted ones.
+# Adopted transfers have a ``transfer_id``. The others have ``synced_to``, the last block of the scan that added them.
 TRANSFER_SCHEMA = (
     "contract string, transaction_hash string, log_index int, event_name string, transaction_index int, "
-    "block_number bigint, from_address string, to_address string, token_id bigint, synced_to bigint"
+    "block_number bigint, from_address string, to_address string, token_id bigint, synced_to bigint, "
+    "transfer_id bigint"
 )
 # ``last_block`` is the block of the last transfer that a refresh has seen.
 REGISTRY_SCHEMA = f"{TABLES['token_registry'].schema}, last_block bigint"
 _POSITION_SCHEMA = "contract string, position bigint"
 
+# A contract with the first and the last block to scan for it.
+_Scan = tuple[TokenContract, int, int]
+
 
 class Ledger:
     """The stored tables ``transfers``, ``registry``, ``positions`` and ``owner_changes`` in one folder.
@@ -91,22 +96,48 @@ class Ledger:
         behind = [c for c in self.contracts if head is not None and positions[c.name] < head]
         if not behind:
             return
-        found = _transfers_above(logs, behind, positions, head)
-        self.transfers.append(missing_rows(self.transfers.read(), found, TRANSFER_KEY))
+        self._store_missing(logs, [(contract, positions[contract.name] + 1, head) for contract in behind])
         positions |= {contract.name: head for contract in behind}
         self.positions.replace(literal_table(self.spark, positions.items(), _POSITION_SCHEMA).coalesce(1))
 
-    def refresh_tokens(self, reports: DataFrame) -> DataFrame:
+    def rescan(self, logs: DataFrame, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
+        """Add the transfers that earlier scans missed in these blocks, both included, and return them.
+
+        An end that is left out is open. Blocks above a contract's position are left to `sync_transfers`, and
+        the positions stay as they are.
+        """
+        positions = self.scan_positions()
+        first = -(2**63) if from_block is None else from_block
+        lasts = positions if to_block is None else {name: min(block, to_block) for name, block in positions.items()}
+        return self._store_missing(logs, [(contract, first, lasts[contract.name]) for contract in self.contracts])
+
+    def backfill(
+        self, logs: DataFrame, reports: DataFrame, from_block: int | None = None, to_block: int | None = None
+    ) -> DataFrame:
+        """`rescan` these blocks and refresh the registry.
+
+        Returns every token with its ``previous_owner``, whether it ``is_new``, and how many transfers were
+        ``recovered`` for it. Of a token that is registered twice, the later entry is shown.
+        """
+        previous = self.registry.read().selectExpr("registry_id", "lower(owner_address) AS previous_owner")
+        recovered = self.rescan(logs, from_block, to_block).groupBy(*TOKEN_KEY).agg(F.count("*").alias("recovered"))
+        tokens = last_per_key(self.refresh_tokens(reports), TOKEN_KEY, ["registry_id"])
+        return tokens.join(recovered, TOKEN_KEY, "left").join(previous, "registry_id", "left").fillna({"recovered": 0})
+
+    def refresh_tokens(self, reports: DataFrame, *, full: bool = False) -> DataFrame:
         """Set every token's owner from its last transfer, and add unseen tokens with their reported traits.
 
-        Returns the new registry, with ``is_new`` marking the added tokens. The registry notes the block up to
-        which it is fresh, and the next refresh for the same contracts reads only the transfers after that.
+        Returns the new registry, with ``is_new`` marking the added tokens. The registry notes the last write
+        to the transfers that it has seen. Unless it is ``full``, the next refresh for the same contracts works
+        out only the tokens that later writes name, each from all its transfers, whatever their blocks.
         """
-        stored, transfers, earlier = self.registry.read(), self.transfers.read(), self.registry.note()
-        fresh = {"contracts": repr(list(self.contracts)), "block": min(self.scan_positions().values())}
-        if earlier and earlier["contracts"] == fresh["contracts"]:
-            transfers = transfers.where(F.col("block_number") > earlier["block"])
-        owners = current_owners(transfers, self.contracts)
+        stored, transfers, earlier = self.registry.read(), self.transfers.read(), self.registry.note() or {}
+        fresh = {"contracts": repr(list(self.contracts)), "write": self.transfers.last_write()}
+        if not full and "write" in earlier and earlier["contracts"] == fresh["contracts"]:
+            if (appended := self.transfers.appended_after(earlier["write"])) is not None:
+                named = measured(appended.select(*TOKEN_KEY).distinct())
+                transfers = lookup(transfers, named, TOKEN_KEY, "left_semi", salt_by="transaction_hash")
+        owners = current_owners(transfers, self.contracts, [*CHAIN_ORDER, "transfer_id"])
         moved = owners.selectExpr(*TOKEN_KEY, "owner_address", "block_number AS last_block")
         moved = materialize(moved, "owners")
 
@@ -155,23 +186,23 @@ class Ledger:
         self.registry.replace(tokens.select(*stored.columns))
         return tokens
 
+    def _store_missing(self, logs: DataFrame, scans: Sequence[_Scan]) -> DataFrame:
+        return self.transfers.append(missing_rows(self.transfers.read(), _scanned(logs, scans), TRANSFER_KEY))
 
-def _transfers_above(
-    logs: DataFrame, contracts: Sequence[TokenContract], positions: Mapping[str, int], head: int
-) -> DataFrame:
-    """The contracts' NFT transfers from their positions to ``head``, as far as a bigint holds the token id."""
-    names = {contract.address.lower(): contract.name for contract in contracts}
-    start = min(positions[name] for name in names.values()) + 1
-    transfers = nft_transfers(filter_logs(logs, contracts=names, from_block=start, to_block=head))
-    above = (
-        (F.col("address") == address) & (F.col("block_number") > positions[name])
-        for address, name in names.items()
-    )
-    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+
+def _scanned(logs: DataFrame, scans: Sequence[_Scan]) -> DataFrame:
+    """The contracts' NFT transfers in their blocks, as far as a bigint holds the token id."""
+    contracts, firsts, lasts = zip(*scans)
+    addresses = [contract.address.lower() for contract in contracts]
+
+    def by_contract(values: Sequence) -> Column:
+        return F.map_from_arrays(F.lit(addresses), F.lit(list(values)))[F.col("address")]
+
+    transfers = nft_transfers(filter_logs(logs, contracts=addresses, from_block=min(firsts), to_block=max(lasts)))
     return (
-        transfers.where(any_of(above))
+        transfers.where(F.col("block_number").between(by_contract(firsts), by_contract(lasts)))
         .select(
-            name_of[F.col("address")].alias("contract"),
+            by_contract([contract.name for contract in contracts]).alias("contract"),
             *LOG_KEY,
             F.lit("Transfer").alias("event_name"),
             "transaction_index",
@@ -179,7 +210,8 @@ def _transfers_above(
             "from_address",
             "to_address",
             word_to_long(F.col("token_word")).alias("token_id"),
-            F.lit(head).cast("long").alias("synced_to"),
+            by_contract(lasts).cast("long").alias("synced_to"),
+            F.lit(None).cast("long").alias("transfer_id"),
         )
         .where("token_id IS NOT NULL")
     )

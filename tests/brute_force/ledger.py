@@ -312,12 +312,12 @@ def holder_inventory_pages(tables):
         )
 
 
-def _synced(tables) -> list[Record]:
+def _synced(tables, is_scanned=lambda block: block > 4_200_000) -> list[Record]:
     transfers = [Record(row, is_new=False) for row in tables.token_transfers]
     known = {(row.contract, row.transaction_hash, row.log_index) for row in transfers}
     for log in _transfers(tables, "tokenId"):
         contract, token = NAMES.get(log.address), log.args["tokenId"]
-        is_due = contract and log.block_number > 4_200_000 and token < 2**63
+        is_due = contract and is_scanned(log.block_number) and token < 2**63
         if is_due and (contract, log.transaction_hash, log.log_index) not in known:
             parties = {"from_address": log.sender, "to_address": log.to}
             transfers.append(
@@ -334,7 +334,8 @@ def transfer_sync(tables):
 
 def _refreshed(tables, transfers):
     stored = _by_token(tables.token_registry, lambda row: row.registry_id)
-    moves, reports = _by_token(transfers, _chain_order), _latest_reports(tables)
+    moves = _by_token(transfers, lambda row: (*_chain_order(row), row.get("transfer_id", 0)))
+    reports = _latest_reports(tables)
     for token in stored | moves:
         row, move = stored.get(token), moves.get(token)
         owner = _owner(token[0], move.to_address, move.from_address) if move else _lower(row.owner_address)
@@ -352,6 +353,14 @@ def token_ledger_run(tables):
     return [(*token, block, is_new) for token, _, block, is_new in _refreshed(tables, _synced(tables))]
 
 
+def token_ledger_backfill(tables, first: int = 0, last: int = 4_250_000):
+    previous = {token[:2]: token[2] for token, *_ in _refreshed(tables, tables.token_transfers)}
+    transfers = _synced(tables, lambda block: first <= block <= last)
+    recovered = Counter((row.contract, row.token_id) for row in transfers if row.is_new)
+    for token, *_ in _refreshed(tables, transfers):
+        yield *token[:3], previous.get(token[:2]), token[:2] not in previous, recovered[token[:2]]
+
+
 def token_remote_refresh(tables):
     stored, reports = _by_token(tables.token_registry, lambda row: row.registry_id), _latest_reports(tables)
     stored_count, reported_count = (

@@ -6,7 +6,7 @@ from tallymill.plans.ledger import balances, blocks, queries
 from tallymill.plans.ledger.events import decode_arguments, decode_logs
 from tallymill.plans.ledger.keccak import keccak256
 from tallymill.plans.ledger.layouts import KNOWN_EVENTS, EventLayout, layouts_from_abi
-from tallymill.plans.ledger.sync import Ledger
+from tallymill.plans.ledger.sync import TRANSFER_SCHEMA, Ledger
 from tallymill.sources.catalog import TABLES, read_table
 from tallymill.sources.literals import literal_table
 from tests.brute_force import ledger as brute_force
@@ -64,14 +64,47 @@ def test_sync_resumes_at_the_saved_position(open_ledger, table, odd_dir):
     assert set(open_ledger().scan_positions().values()) == {4_900_000}
 
 
-def test_a_later_refresh_reads_only_later_blocks(open_ledger, table, odd_dir):
+def test_a_later_refresh_works_out_only_the_tokens_of_later_writes(open_ledger, table, odd_dir):
     logs, reports = table("chain_logs"), table("token_reports")
     open_ledger().run(logs.where(logs.block_number <= 4_200_003), reports)
-    with written_frames() as written:
-        tokens = open_ledger().run(logs, reports).select(*TOKEN_COLUMNS, "last_block")
-    assert_same_rows(tokens, [row[:7] for row in brute_force.token_ledger_run(Tables(odd_dir))])
-    [owners] = [frame for frames in written.values() for frame in frames if frame.columns[3:] == ["last_block"]]
-    assert "GreaterThan(block_number,4200003)" in plan_of(owners)
+
+    def tokens_worked_out(step) -> set[tuple]:
+        with written_frames() as written:
+            tokens = step(open_ledger()).select(*TOKEN_COLUMNS, "last_block")
+        assert_same_rows(tokens, [row[:7] for row in brute_force.token_ledger_run(Tables(odd_dir))])
+        [owners] = [frame for frames in written.values() for frame in frames if frame.columns[3:] == ["last_block"]]
+        return set(rows_of(owners.select("contract", "token_id")))
+
+    moved = tokens_worked_out(lambda ledger: ledger.run(logs, reports))
+    later = open_ledger().transfers.read().where("synced_to = 4900000")
+    assert moved == set(rows_of(later.select("contract", "token_id")))
+    assert not tokens_worked_out(lambda ledger: ledger.refresh_tokens(reports))
+    assert moved < tokens_worked_out(lambda ledger: ledger.refresh_tokens(reports, full=True))
+
+
+def test_transfers_stored_below_the_position_reach_the_registry(spark, open_ledger, table):
+    def refresh_after(*moves: tuple) -> list[tuple]:
+        rows = [("ship", f"0x{block}", token, "Transfer", 0, block, None, to, token, 0, None) for token, block, to in moves]
+        open_ledger().transfers.append(literal_table(spark, rows, TRANSFER_SCHEMA))
+        tokens = open_ledger().refresh_tokens(table("token_reports")).where("token_id BETWEEN 901 AND 903")
+        return sorted(rows_of(tokens.select("token_id", "owner_address", "is_new")))
+
+    assert refresh_after((901, 500, "a"), (902, 500, "a")) == [(901, "a", True), (902, "a", True)]
+    older_newer_and_unseen = (901, 400, "b"), (902, 600, "b"), (903, 1, "b")
+    assert refresh_after(*older_newer_and_unseen) == [(901, "a", False), (902, "b", False), (903, "b", True)]
+
+
+def test_a_backfill_keeps_to_its_blocks_and_survives_a_stop(open_ledger, table, odd_dir):
+    logs, reports = table("chain_logs"), table("token_reports")
+    open_ledger().refresh_tokens(reports)
+    # The first attempt stops between its two writes.
+    recovered = open_ledger().rescan(logs, 4_200_000, 4_800_000).count()
+    tokens = open_ledger().backfill(logs, reports, 4_200_000, 4_800_000)
+    expected = list(brute_force.token_ledger_backfill(Tables(odd_dir), 4_200_000, 4_200_000))
+    assert recovered == sum(row[-1] for row in expected) > 0
+    assert_same_rows(tokens.select(*TOKEN_COLUMNS[:3], "previous_owner", "is_new"), [row[:5] for row in expected])
+    assert open_ledger().transfers.read().count() == table("token_transfers").count() + recovered
+    assert set(open_ledger().scan_positions().values()) == {4_200_000}
 
 
 @pytest.mark.parametrize("step", [Ledger.refresh_tokens, Ledger.repair_from_reports])
