@@ -33,7 +33,7 @@ def with_values(df: DataFrame, name: str, text: Column | str, paths: Mapping[str
     def in_python(root: dict) -> tuple:
         return tuple([_value_at(root, path) for path in paths.values()])
 
-    return _with_reading(df, name, text, in_jvm, in_python)
+    return with_reading(df, name, text, in_jvm, in_python)
 
 
 def with_keys(df: DataFrame, name: str, text: Column | str) -> DataFrame:
@@ -42,7 +42,7 @@ def with_keys(df: DataFrame, name: str, text: Column | str) -> DataFrame:
     def in_jvm(root: Column) -> Column:
         return F.map_keys(root.cast("map<string, variant>"))
 
-    return _with_reading(df, name, text, in_jvm, lambda root: list(map(storable, root)))
+    return with_reading(df, name, text, in_jvm, lambda root: list(map(storable, root)))
 
 
 def text_if(value: Column, *kinds: str) -> Column:
@@ -55,9 +55,20 @@ def strings_in(values: Column) -> Column:
     return F.coalesce(F.filter(values, lambda value: value.kind == "string").text, F.array())
 
 
-def _with_reading(
+def respelt(text: Column) -> Column:
+    """Whether JSON text may hold a number or an escape that Spark would not give back as it is written."""
+    return text.rlike(_RESPELT)
+
+
+def with_reading(
     df: DataFrame, name: str, text: Column | str, in_jvm: Callable[[Column], Column], in_python: Callable
 ) -> DataFrame:
+    """Add what ``in_jvm`` makes of a JSON object as a variant; null if ``text`` is no object.
+
+    Python sees only the objects that Spark refuses or respells, or for which ``in_jvm`` gives null. They are
+    passed to ``in_python`` as dicts.
+    """
+
     def read_exactly(document: str | None) -> object:
         root = document and parse_object(document)
         return None if root is None else in_python(root)
@@ -73,7 +84,7 @@ def _with_reading(
         is_whole = F.try_variant_get(pair, "$[1]", "bigint") == marker
         return F.when(is_whole, let(F.try_variant_get(pair, "$[0]", "variant"), in_jvm))
 
-    quick = F.when(may_be_object & ~trimmed.rlike(_RESPELT), let(pair, read_first))
+    quick = F.when(may_be_object & ~respelt(trimmed), let(pair, read_first))
     df = with_computed(df.withColumn("_json", F.btrim(text, F.lit(" \t\n\r"))), name, quick)
     left_over = F.when(may_be_object & F.isnull(name), F.make_valid_utf8(trimmed))
     exact = map_values(read_exactly, df.schema[name].dataType.simpleString(), left_over)

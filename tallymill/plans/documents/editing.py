@@ -1,18 +1,24 @@
 """Set and delete values by path in stored JSON objects.
 
 A step of a path is a key in an object and an index in an array, where negative ones count from the end.
-An edit whose path leads nowhere does nothing.
+An edit whose path leads nowhere does nothing. Objects are edited in the JVM as variants. Python takes over only
+those that would not come back from there as they are written.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.functions.arrow import map_values
-from tallymill.functions.json_paths import Path
-from tallymill.functions.json_text import parse, parse_object, render
+from tallymill.functions.columns import let
+from tallymill.functions.json_paths import Path, respelt, with_reading
+from tallymill.functions.json_text import parse, render
+
+_INDEX = re.compile("-?[0-9]+")
+# Far below the size at which Spark refuses to build a variant, and above any index into such a text.
+_MOST_VARIANT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -28,31 +34,73 @@ class DeletePath:
     path: Path
 
 
-def edited(document: Column | str, edits: Sequence[SetValue | DeletePath]) -> Column:
-    """The object after ``edits``, in order, as compact JSON with sorted keys. Other texts stay as they are."""
+def with_edits(df: DataFrame, column: str, edits: Sequence[SetValue | DeletePath]) -> DataFrame:
+    """``column`` after ``edits``, in order, as compact JSON with sorted keys. Texts that are no object stay."""
     if any(isinstance(edit.path, str) or not edit.path for edit in edits):
         raise ValueError("a path must be a non-empty list of keys and indexes")
     steps = [
         ([str(step) for step in edit.path], render(edit.value) if isinstance(edit, SetValue) else None)
         for edit in edits
     ]
+    added = F.lit(render([[path[-1], parse(new_json)] for path, new_json in steps if new_json]))
+
+    def in_jvm(root: Column) -> Column:
+        for path, new_json in steps:
+            root = let(root, lambda parent: _edited_variant(parent, path, new_json))
+        additions_fit = ~respelt(added) & F.try_parse_json(added).isNotNull()
+        return F.when(additions_fit & _prints_alike(F.concat(column, added)), F.to_json(root))
 
-    def edit_json(text: str | None) -> str | None:
-        root = parse_object(text)
-        if root is None:
-            return text
+    def in_python(root: dict) -> str:
         for path, new_json in steps:
             _apply(root, path, new_json)
         return render(root)
 
-    return map_values(edit_json, "string", document)
+    edited = with_reading(df, "_edited", column, in_jvm, in_python)
+    return edited.withColumn(column, F.coalesce("_edited", column)).drop("_edited")
+
+
+def _prints_alike(text: Column) -> Column:
+    """Spark escapes control characters in capitals, and sorts keys by UTF-16 units instead of code points."""
+    sorts_otherwise = text.rlike(r"[\x{10000}-\x{10FFFF}]") & text.rlike(r"[\uE000-\uFFFF]|\\u[eEfF]")
+    is_usual = (F.octet_length(text) < _MOST_VARIANT_BYTES) & F.is_valid_utf8(text)
+    return is_usual & ~text.rlike(r"\\u00[01]") & ~sorts_otherwise
+
+
+def _edited_variant(parent: Column, path: Sequence[str], new_json: str | None) -> Column:
+    """`_apply` for a variant."""
+    step, *rest = path
+    new = F.try_parse_json(F.lit(new_json or "null"))
+
+    def changed(child: Column) -> Column:
+        return _edited_variant(child, rest, new_json) if rest else new
+
+    def in_object(members: Column) -> Column:
+        if rest:
+            return F.transform_values(members, lambda key, child: F.when(key == step, changed(child)).otherwise(child))
+        others = F.map_filter(members, lambda key, _: key != step)
+        return others if new_json is None else F.map_concat(others, F.create_map(F.lit(step), new))
+
+    def in_array(elements: Column) -> Column:
+        index = max(min(int(step), _MOST_VARIANT_BYTES), -_MOST_VARIANT_BYTES)
+        target = F.array_size(elements) + index if index < 0 else F.lit(index)
+        if not rest and new_json is None:
+            return F.filter(elements, lambda _, at: at != target)
+        replaced = F.transform(elements, lambda child, at: F.when(at == target, changed(child)).otherwise(child))
+        if rest:
+            return replaced
+        extended = F.concat(F.array(new), elements) if index < 0 else F.concat(elements, F.array(new))
+        return F.when(target.between(0, F.array_size(elements) - 1), replaced).otherwise(extended)
+
+    containers = {"map<string, variant>": in_object} | ({"array<variant>": in_array} if _INDEX.fullmatch(step) else {})
+    edits = (F.to_variant_object(let(F.try_variant_get(parent, "$", kind), edit)) for kind, edit in containers.items())
+    return F.coalesce(*edits, parent)
 
 
 def _apply(parent: object, path: Sequence[str], new_json: str | None) -> None:
     step, *rest = path
     if isinstance(parent, dict):
         exists = step in parent
-    elif isinstance(parent, list) and re.fullmatch("-?[0-9]+", step):
+    elif isinstance(parent, list) and _INDEX.fullmatch(step):
         step = int(step)
         exists = -len(parent) <= step < len(parent)
     else:
@@ -67,4 +115,4 @@ def _apply(parent: object, path: Sequence[str], new_json: str | None) -> None:
     elif exists or isinstance(parent, dict):
         parent[step] = parse(new_json)
     else:
-        parent.insert(step, parse(new_json))
+        parent.insert(0 if step < 0 else len(parent), parse(new_json))

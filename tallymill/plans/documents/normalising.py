@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
 from tallymill.functions.json_text import Number, parse, render, storable
+from tallymill.operators.reports import observed
 from tallymill.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -34,22 +35,27 @@ _ADDRESS = re.compile("0x[0-9a-fA-F]{40}")
 # Digits that are written out may be any number, but eleven characters must not unfold into a gigabyte of zeros.
 _MOST_IMPLIED_ZEROS = 2**24
 
-_RESULT = "struct<is_json: boolean, record: string, members: array<struct<path: string, value: string>>>"
+_RESULT = "is_json boolean, record string, members array<struct<path: string, value: string>>, oversized int"
 
 
 def normalise_answers(answers: DataFrame, column: str, table: StoredTable) -> DataFrame:
-    """Store the rows with the JSON in ``column`` normalised, and log how many texts are not JSON.
+    """Store the rows with the JSON in ``column`` normalised, and log what could not be read.
 
     Times become epoch seconds, integers numbers and addresses lower case; a member that should convert but
-    does not becomes null. The stored rows, which are returned, also have ``is_json`` and the converted
-    ``members`` as JSON Pointer ``path`` and text ``value``.
+    does not becomes null. So does a number whose exponent stands for over 2^24 zeros. The stored rows, which
+    are returned, also have ``is_json``, the converted ``members`` as JSON Pointer ``path`` and text ``value``,
+    and the count of such ``oversized`` numbers.
     """
     results = answers.withColumn("_result", map_values(_normalise, _RESULT, column))
     result = F.col("_result")
-    fields = {column: result.record, "is_json": result.is_json, "members": result.members}
-    stored = table.replace(results.withColumns(fields).drop("_result"))
-    if broken := stored.where("NOT is_json").count():
+    fields = {column: result.record} | {name: result[name] for name in ("is_json", "members", "oversized")}
+    figures = {"broken": F.count_if(~F.col("is_json")), "oversized": F.sum("oversized")}
+    rows, report = observed(results.withColumns(fields).drop("_result"), figures)
+    stored = table.replace(rows, note=report)
+    if broken := report()["broken"]:
         logger.warning("%d answers are not JSON; they are marked in %s", broken, table.path)
+    if oversized := report()["oversized"]:
+        logger.warning("%d numbers are too long to write out and became null; see %s", oversized, table.path)
     return stored
 
 
@@ -57,15 +63,21 @@ def _normalise(text: str | None) -> tuple:
     try:
         document = parse(text or "")
     except ValueError:
-        return False, text, []
+        return False, text, [], 0
     if not isinstance(document, dict):
-        return True, text, []
-    members = list(_convert_members(document))
-    return True, render(document, sort_keys=False), members
-
-
-def _convert_members(document: dict) -> Iterator[tuple[str, str | None]]:
-    """Convert in place, through objects and the objects directly inside arrays."""
+        return True, text, [], 0
+    members, oversized = [], 0
+    for path, parent, key in _convertible_members(document):
+        try:
+            parent[key] = _converter(key)(parent[key]) if isinstance(parent[key], str) else None
+        except OverflowError:
+            parent[key], oversized = None, oversized + 1
+        members.append((path, parent[key]))
+    return True, render(document, sort_keys=False), members, oversized
+
+
+def _convertible_members(document: dict) -> Iterator[tuple[str, dict, str]]:
+    """Their paths, objects and keys, through objects and the objects directly inside arrays."""
     trail = [("", document, iter(document.items()))]
     while trail:
         _, parent, members = trail[-1]
@@ -77,10 +89,9 @@ def _convert_members(document: dict) -> Iterator[tuple[str, str | None]]:
                 objects = ((str(index), item) for index, item in enumerate(value) if isinstance(item, dict))
                 trail.append((key, value, objects))
                 break
-            if value and (convert := _converter(key)) and not _is_zero(value):
-                parent[key] = convert(value) if isinstance(value, str) else None
+            if value and _converter(key) and not _is_zero(value):
                 steps = [*(step for step, _, _ in trail), key]
-                yield storable("/".join(step.replace("~", "~0").replace("/", "~1") for step in steps)), parent[key]
+                yield storable("/".join(step.replace("~", "~0").replace("/", "~1") for step in steps)), parent, key
         else:
             trail.pop()
 
@@ -106,7 +117,7 @@ def _truncated(text: str) -> Number | None:
     if not Decimal(digits) or exponent < -len(digits):
         return Number("0")
     if exponent > len(digits) + _MOST_IMPLIED_ZEROS:
-        return None
+        raise OverflowError(text)
     whole = Decimal(f"{digits}e{exponent}").to_integral_value(ROUND_DOWN)
     return Number(f"{whole:f}" if whole else "0")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.json_paths import strings_in, text_if, with_keys, with_values
 from tallymill.operators.sizing import spread
-from tallymill.plans.documents.editing import DeletePath, SetValue, edited
+from tallymill.plans.documents.editing import DeletePath, SetValue, with_edits
 from tallymill.plans.documents.merging import deep_merge
 from tallymill.plans.documents.normalising import normalise_answers
 from tallymill.plans.ledger.owners import REPORT_ORDER, TOKEN_KEY
@@ -97,5 +97,5 @@ def attrs_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit the stored attrs: set ccc, set or append the second element of min, and delete its first."""
     edits = [SetValue(["ccc"], 50), SetValue(["min", 1], 50), DeletePath(["min", 0])]
     registry = scratch_table(spark, "registry", read_table(spark, data_dir, "token_registry"))
-    updated = registry.replace(spread(registry.read()).withColumn("attrs", edited("attrs", edits)))
+    updated = registry.replace(with_edits(spread(registry.read()), "attrs", edits))
     return updated.selectExpr("registry_id", "attrs AS new_attrs")

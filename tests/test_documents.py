@@ -3,11 +3,13 @@ import json
 import random
 from datetime import UTC, datetime
 from functools import reduce
+from xml.etree import ElementTree
 
 import pytest
 
 from tallymill.functions.json_paths import with_values
-from tallymill.plans.documents.editing import DeletePath, SetValue, edited
+from tallymill.functions.svg import plain_svg_texts, with_svg_texts
+from tallymill.plans.documents.editing import DeletePath, SetValue, with_edits
 from tallymill.plans.documents.merging import deep_merge
 from tallymill.plans.documents.normalising import normalise_answers
 from tallymill.plans.index import all_queries
@@ -52,7 +54,67 @@ def test_histories_cut_into_many_runs_merge_as_in_one_pass(scattered):
 )
 def test_edits_by_path(spark, edit, expected):
     table = literal_table(spark, [['{"list": [1, {"x": 2.0}]}']], "text string")
-    assert table.select(edited("text", [edit])).first()[0] == expected
+    assert with_edits(table, "text", [edit]).first()[0] == expected
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_jvm_edits_plain_objects_as_python_does(spark, monkeypatch, seed):
+    chance, keys = random.Random(seed), ["a", "0", "-1", "é"]
+
+    def document(depth: int):
+        if depth == 0 or (depth < 3 and chance.random() < 0.2):
+            return chance.choice([None, True, -7, 0.25, 10**17, '"\\/\n\t\x7f星😀', "[1]", "{}"])
+        if depth < 3 and chance.random() < 0.5:
+            return [document(depth - 1) for _ in range(chance.randrange(3))]
+        return {key: document(depth - 1) for key in chance.sample(keys, chance.randrange(5))}
+
+    paths = [[chance.choice(keys), *chance.choices([*keys, 1, -2, 10**20], k=size)] for size in (2, 2, 1, 1, 1, 0)]
+    edits = [chance.choice([DeletePath(path), SetValue(path, document(1))]) for path in paths]
+    texts = [json.dumps(document(3), ensure_ascii=False) for _ in range(400)]
+    # A repeated key sends an object to Python, and a first edit takes it away again.
+    marked = ['{"x": 1, "x": 2' + "," * (text != "{}") + text[1:] for text in texts]
+
+    def edited(texts: list[str]):
+        return with_edits(literal_table(spark, enumerate(texts), "id int, text string"), "text", [DeletePath(["x"]), *edits])
+
+    in_python = edited(marked).toArrow()
+    monkeypatch.setattr("tallymill.plans.documents.editing._apply", None)
+    assert_same_rows(edited(texts), in_python)
+
+
+def test_objects_that_spark_would_print_otherwise_are_left_to_python(spark):
+    cases = {'{"a":"\\u001F"}': '{"a":"\\u001f"}', '{"😀":1,"\\uff0c":2}': '{"，":2,"😀":1}', '{"a":1E2}': '{"a":1E2}'}
+    table = literal_table(spark, zip(cases), "text string")
+    assert_same_rows(with_edits(table, "text", [DeletePath(["x"])]), zip(cases.values()))
+    assert with_edits(spark.sql("SELECT '{}' AS text"), "text", [SetValue(["a"], 2.0)]).first()[0] == '{"a":2.0}'
+
+
+def test_the_jvm_reads_plain_images_and_never_one_that_is_malformed(spark):
+    plain = """<svg xmlns="http://www.w3.org/2000/svg"><g a="1" b='2'><text x="1">&amp;lt; é</text>\n<text></text></g>"""
+    plain += "<textPath/></svg>"
+    # Damage made up for this test.
+    pieces = ["<", ">", "&", '"', "/", " ", "\r", "\x01", "\uffff", "]]>", ' a="3"', "x:", "<g>", "</g>", "<text/>", "&#65;"]
+    pieces += ["<b>x</b>", "<!--<text>-->", "<![CDATA[<]]>", ' xmlns="}"', "<text>y</text>", ""]
+    images = {plain[:at] + piece + plain[at + cut :] for at in range(len(plain)) for piece in pieces for cut in (0, 1)}
+
+    def parsed(image: bytes | None) -> list[str] | None:
+        try:
+            nodes = ElementTree.fromstring(image or b"").iter()
+        except ElementTree.ParseError:
+            return None
+        return ["".join(node.itertext()) for node in nodes if node.tag.split("}")[-1] == "text"]
+
+    images = [*map(str.encode, images), plain.encode("utf-16"), b"<text>\xff</text>", b"<a>" * 9000, None]
+    table = literal_table(spark, zip(images), "image binary").repartition(4)
+    assert_same_rows(with_svg_texts(table, "texts", table.image), [(image, parsed(image)) for image in images])
+    assert table.where(table.image == plain.encode()).select(plain_svg_texts(table.image)).first()[0] == ["&lt; é", ""]
+
+
+def test_numbers_too_long_to_write_out_are_counted_and_logged(spark, tmp_path, caplog):
+    answers = literal_table(spark, [['{"id": 1e16777218, "gas": 1e3, "nonce": "?"}']], "text string")
+    stored = normalise_answers(answers, "text", StoredTable(spark, tmp_path))
+    assert_same_rows(stored.select("text", "oversized"), [('{"id":null,"gas":1000,"nonce":null}', 1)])
+    assert "1 numbers are too long" in caplog.text
 
 
 def test_normalised_records_keep_their_other_members(spark, tmp_path, caplog):
