@@ -1,6 +1,6 @@
 """Decode bytes by the first encoding that explains all of them.
 
-This runs in Python because Spark knows neither GB18030 nor HTML character references.
+Plain UTF-8 is settled in the JVM. The rest goes to Python, as Spark knows neither GB18030 nor HTML references.
 """
 
 import codecs
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrow import map_values
+from tallymill.functions.columns import is_true
 
 # Byte-order marks and their codecs. The UTF-8 mark is dropped; the UTF-16 ones stay as U+FEFF.
 _MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_BE: "utf-16-be", codecs.BOM_UTF16_LE: "utf-16-le"}
@@ -28,8 +29,12 @@ def decoded(body: Column | str, is_html: Column | str | bool = False) -> Column:
     ``utf-8``; ``gb18030``; and ``none``, which reads the bytes as Latin-1. In HTML, character references
     and then percent escapes are resolved once.
     """
-    is_html = F.lit(is_html) if isinstance(is_html, bool) else is_html
-    return map_values(_decode_body, "decided_by string, text string", body, is_html)
+    body, is_html = (F.col(value) if isinstance(value, str) else F.lit(value) for value in (body, is_html))
+    text = body.cast("string")
+    needs_more = text.startswith("\ufeff") | (is_true(is_html) & text.rlike("(?i)[&%]|charset"))
+    is_plain = F.is_valid_utf8(text) & ~needs_more
+    others = map_values(_decode_body, "decided_by string, text string", F.when(~is_plain, body), is_html)
+    return F.when(is_plain, F.struct(F.lit("utf-8").alias("decided_by"), text.alias("text"))).otherwise(others)
 
 
 def _decode_body(body: bytes | None, is_html: bool | None) -> tuple[str, str] | None:

@@ -5,20 +5,24 @@ a rough model of every language that its encoding serves. Frequent letters are c
 dear, and so is what real text rarely has: scripts mixed within a word, capitals after small letters, runs of
 accents or signs. The cheapest reading wins, unless the bytes are cheaper left as they are.
 
-Python only decodes and counts characters, because Spark lacks most of the encodings. The prices are broadcast
-tables of a fixed size, and the readings are scored and chosen by joins and aggregates.
+Python decodes and counts characters, because Spark lacks most of the encodings. It passes over the readings whose
+lower bound already exceeds the price of another, which are nearly all. The prices are a broadcast table of a fixed
+size, and the remaining readings are scored and chosen by joins and aggregates.
 """
 
+import codecs
 import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache, partial
-from itertools import product
+from functools import cache, partial, reduce
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +91,22 @@ _FOREIGN_BITS = 28
 # What an encoding other than the most widespread ones must save, which decides for texts of a few bytes.
 _RARE_ENCODING_BITS = 6
 _PLANE = 2**16
-_UNITS_PER_BATCH = 2**18
+_SLICE_BYTES = 2**18
+
+
+class _Prices(NamedTuple):
+    """UTF-16 code units that all languages price alike form one of the ``classes``, and two classes a *pair*.
+
+    ``bits`` and ``is_flaw`` say, for each language and pair, what its second unit costs after the first and
+    whether it is foreign. Each encoding has its ``languages`` and the ``extra_bits`` that it must save.
+    """
+
+    classes: np.ndarray
+    n_classes: int
+    bits: np.ndarray
+    is_flaw: np.ndarray
+    languages: list[list[int]]
+    extra_bits: list[int]
 
 
 def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
@@ -98,13 +117,12 @@ def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
     """
 
     def decode(body: bytes | None, encoding: str | None) -> str | None:
-        return None if encoding in (None, "binary") else body.decode(encoding, "replace")
+        return None if body is None else body.decode(encoding, "replace")
 
     # Stored, so that a row has the same number when it is scored and when it is decoded.
     rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "bodies")
     bodies = rows.select("_row", F.col(column).alias("body")).where("body IS NOT NULL")
-    count_pairs = partial(_count_pairs, stand_ins=_stand_ins())
-    counts = bodies.mapInArrow(count_pairs, "_row bigint, encoding int, previous int, unit int, n int")
+    counts = bodies.mapInArrow(partial(_count_pairs, prices=_prices()), "_row bigint, encoding int, pair int, n int")
     rows = lookup(rows, _cheapest_readings(counts), ["_row"])
 
     # An empty body has no characters to count, and so no reading.
@@ -112,52 +130,74 @@ def with_guessed_encoding(df: DataFrame, column: str) -> DataFrame:
     named = F.get(F.lit(_ENCODINGS), F.coalesce(best.encoding, F.lit(0)))
     encoding = F.when(best.bits > 8 * size.cast("bigint"), "binary").when(size.isNotNull(), named)
     flaw_rate = F.when(size == 0, 0.0).otherwise(best.flaw_rate)
-    text = map_values(decode, "string", column, encoding)
+    in_jvm = F.when(encoding == "utf-8", F.try_validate_utf8(F.col(column).cast("string")))
+    left_over = F.when(in_jvm.isNull() & (encoding != "binary"), F.col(column))
+    text = F.coalesce(in_jvm, map_values(decode, "string", left_over, encoding))
     guessed = rows.select("*", encoding.alias("encoding"), flaw_rate.alias("flaw_rate"), text.alias("text"))
     return guessed.drop(column, "_row", "_best")
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], stand_ins: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each body in each encoding, how often a UTF-16 code ``unit`` follows another. The first follows a space."""
+def _count_pairs(batches: Iterator[pa.RecordBatch], prices: _Prices) -> Iterator[pa.RecordBatch]:
+    """For each body in each of its `_plausible_encodings`, how often each ``pair`` occurs."""
     for batch in batches:
-        bodies = batch["body"].to_pylist()
-        for number, encoding in enumerate(_ENCODINGS):
-            texts = [(" " + body.decode(encoding, "replace")).encode("utf-16-le") for body in bodies]
-            units = stand_ins.take(np.frombuffer(b"".join(texts), "<u2"))
-            owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) // 2 for text in texts])
-            for first in range(0, len(units), _UNITS_PER_BATCH):
-                unit, owner = (part[first : first + _UNITS_PER_BATCH + 1].astype(np.int64) for part in (units, owners))
-                pairs = (owner[1:] << 32 | unit[:-1] << 16 | unit[1:])[owner[:-1] == owner[1:]]
-                pairs, n = np.unique(pairs, return_counts=True)
-                values = np.array([np.full(len(n), number), pairs >> 16 & 0xFFFF, pairs & 0xFFFF, n], np.int32)
-                names = ["_row", "encoding", "previous", "unit", "n"]
-                yield pa.record_batch([batch["_row"].take(pairs >> 32), *values], names)
+        ends = np.cumsum(pc.binary_length(batch["body"]).to_numpy(), dtype=np.int64)
+        _, firsts = np.unique(ends // _SLICE_BYTES, return_index=True)
+        for first, end in pairwise([*firsts.tolist(), len(batch)]):
+            rows, bodies = batch["_row"][first:end], np.array(batch["body"][first:end].to_pylist(), object)
+            for encoding, plausible in enumerate(_plausible_encodings(bodies, prices)):
+                pairs, lengths = _pairs(bodies[plausible], encoding, prices)
+                keys, n = np.unique(np.repeat(np.flatnonzero(plausible), lengths) << 32 | pairs, return_counts=True)
+                values = np.array([np.full(len(n), encoding), keys & 0xFFFFFFFF, n], np.int32)
+                yield pa.record_batch([rows.take(keys >> 32), *values], ["_row", "encoding", "pair", "n"])
+
+
+def _plausible_encodings(bodies: np.ndarray, prices: _Prices) -> np.ndarray:
+    """For each encoding and body, whether it may give the cheapest reading.
+
+    A reading costs at least what it would if each pair were priced in the language that suits it best. The
+    encoding with the lowest such bound sets the price to beat.
+    """
+
+    def totals(chosen: np.ndarray, encoding: int, tables: np.ndarray) -> np.ndarray:
+        pairs, lengths = _pairs(chosen, encoding, prices)
+        starts = np.cumsum(lengths) - lengths
+        sums = (np.add.reduceat(np.append(table.take(pairs), 0), starts) * (lengths > 0) for table in tables)
+        return reduce(np.minimum, sums) + prices.extra_bits[encoding]
+
+    tables = [prices.bits[languages] for languages in prices.languages]
+    bounds = np.array([totals(bodies, number, [table.min(axis=0)]) for number, table in enumerate(tables)])
+    favourites, to_beat = bounds.argmin(axis=0), np.zeros(len(bodies), np.int64)
+    for number in np.unique(favourites):
+        to_beat[favourites == number] = totals(bodies[favourites == number], number, tables[number])
+    # Of readings that cost the same, the earlier encoding wins.
+    return bounds + (np.arange(len(tables))[:, None] > favourites) <= to_beat
+
+
+def _pairs(bodies: np.ndarray, encoding: int, prices: _Prices) -> tuple[np.ndarray, np.ndarray]:
+    """The pair that ends in each unit of the bodies' readings, and their lengths. A first unit follows a space."""
+    decode = codecs.getdecoder(_ENCODINGS[encoding])
+    texts = [codecs.utf_16_le_encode(decode(body, "replace")[0])[0] for body in bodies]
+    lengths = np.fromiter(map(len, texts), np.int64) // 2
+    classes = prices.classes.take(np.frombuffer(b"".join(texts), "<u2"))
+    previous = np.roll(classes, 1)
+    previous[(np.cumsum(lengths) - lengths)[lengths > 0]] = prices.classes[ord(" ")]
+    return previous * prices.n_classes + classes, lengths
 
 
 def _cheapest_readings(counts: DataFrame) -> DataFrame:
     """For each ``_row``, the ``_best`` reading: its ``encoding`` by number, its ``bits`` and its ``flaw_rate``."""
-    spark, languages = counts.sparkSession, list(enumerate(LANGUAGES.values()))
-    served = (
-        (encoding, number, _RARE_ENCODING_BITS * (name not in ("utf-8", *_WESTERN)))
-        for (encoding, name), (number, language) in product(enumerate(_ENCODINGS), languages)
-        if name in UNIVERSAL_ENCODINGS + language.encodings
-    )
-    units = set(_stand_ins().tolist())
-    models = enumerate(map(_model, LANGUAGES.values()))
-    priced = ((number, unit, *model[unit]) for number, model in models for unit in units if unit in model)
-    readings = literal_table(spark, served, "encoding int, language int, encoding_bits int")
-    prices = literal_table(spark, priced, "language int, unit int, price int, kind int")
-    kinds = prices.selectExpr("language", "unit AS previous", "kind AS previous_kind")
-    surcharges = literal_table(spark, _surcharges(), "previous_kind int, kind int, surcharge int")
-
-    bits = F.expr("sum(n * (price + coalesce(surcharge, 0))) + max(encoding_bits) AS bits")
-    flaw_rate = F.expr(f"sum(if(price = {_FOREIGN_BITS}, n, 0)) / sum(n) AS flaw_rate")
+    spark, prices = counts.sparkSession, _prices()
+    served = zip(range(len(_ENCODINGS)), prices.languages, prices.extra_bits)
+    encodings = literal_table(spark, served, "encoding int, languages array<int>, extra_bits int")
+    priced = zip(range(prices.n_classes**2), prices.bits.T.tolist(), prices.is_flaw.T.tolist())
+    pairs = literal_table(spark, priced, "pair int, bits array<bigint>, is_flaw array<boolean>")
+
+    bits = F.expr("sum(n * bits[language]) + max(extra_bits) AS bits")
+    flaw_rate = F.expr("sum(if(is_flaw[language], n, 0)) / sum(n) AS flaw_rate")
     return (
-        counts.join(F.broadcast(readings), "encoding")
-        .join(F.broadcast(prices), ["language", "unit"], "left")
-        .join(F.broadcast(kinds), ["language", "previous"], "left")
-        .fillna({"price": _FOREIGN_BITS, "kind": _Kind.SIGN.value, "previous_kind": _Kind.SIGN.value})
-        .join(F.broadcast(surcharges), ["previous_kind", "kind"], "left")
+        counts.join(F.broadcast(encodings), "encoding")
+        .join(F.broadcast(pairs), "pair")
+        .withColumn("language", F.explode("languages"))
         .groupBy("_row", "encoding", "language")
         .agg(bits, flaw_rate)
         .groupBy("_row")
@@ -166,11 +206,24 @@ def _cheapest_readings(counts: DataFrame) -> DataFrame:
 
 
 @cache
-def _stand_ins() -> np.ndarray:
-    """For every code unit, the first that all languages price alike. Counting those leaves far fewer pairs."""
-    models, first = [*map(_model, LANGUAGES.values())], {}
-    prices = zip(*(map(model.get, range(_PLANE)) for model in models))
-    return np.array([first.setdefault(price, unit) for unit, price in enumerate(prices)], np.uint16)
+def _prices() -> _Prices:
+    models, numbers, foreign = [*map(_model, LANGUAGES.values())], {}, (_FOREIGN_BITS, _Kind.SIGN)
+    descriptions = zip(*(map(model.get, range(_PLANE)) for model in models))
+    classes = np.array([numbers.setdefault(description, len(numbers)) for description in descriptions], np.uint16)
+    bits, kinds = np.array([[entry or foreign for entry in description] for description in numbers]).T
+    surcharges = np.zeros((len(_Kind), len(_Kind)), np.int64)
+    for before, after, surcharge in _surcharges():
+        surcharges[before, after] = surcharge
+    pair_bits = bits[:, None, :] + surcharges[kinds[:, :, None], kinds[:, None, :]]
+    served = [UNIVERSAL_ENCODINGS + language.encodings for language in LANGUAGES.values()]
+    return _Prices(
+        classes,
+        len(numbers),
+        pair_bits.reshape(len(models), -1),
+        np.tile(bits == _FOREIGN_BITS, len(numbers)),
+        [[number for number, names in enumerate(served) if name in names] for name in _ENCODINGS],
+        [_RARE_ENCODING_BITS * (name not in ("utf-8", *_WESTERN)) for name in _ENCODINGS],
+    )
 
 
 @cache

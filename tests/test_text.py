@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from tallymill.plans.text import queries
+from tallymill.plans.text import detection, queries
 from tallymill.plans.text.decoding import decoded
 from tallymill.plans.text.detection import with_guessed_encoding
 from tallymill.sources.literals import literal_table
@@ -92,6 +93,16 @@ def test_readings_are_scored_and_chosen_in_the_plan(scattered):
     assert_same_rows(guesses, [case[1:] for case in cases])
 
 
+def test_the_readings_that_are_passed_over_could_not_have_won(spark, monkeypatch):
+    bodies = [body for labelled in LABELLED.values() for body, _ in labelled] + [b"", b"plain", b"#!?*", b"a\0"]
+    table = literal_table(spark, enumerate(bodies), "id int, body binary")
+    plausible = detection._plausible_encodings(np.array(bodies, object), detection._prices())
+    pruned = with_guessed_encoding(table, "body").toArrow()
+    monkeypatch.setattr(detection, "_plausible_encodings", lambda part, _: np.ones((len(plausible), len(part)), bool))
+    assert_same_rows(pruned, with_guessed_encoding(table, "body"))
+    assert plausible.sum() < 2 * len(bodies)
+
+
 def test_bodies_with_one_legible_reading_get_it(spark, given_dir):
     texts = {row.body_id: row.body_text for row in queries.unmarked_body_decode(spark, given_dir).collect()}
     readings = {row.body_id: legible_readings(row.body or b"") for row in Tables(given_dir).unmarked_bodies}
