@@ -11,13 +11,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.change_batches import apply_batch, store_in_parts
 from tallymill.operators.keywords import find_keywords
 from tallymill.operators.ordering import with_row_index
 from tallymill.operators.profiling import column_profile
+from tallymill.operators.word_index import WordIndex
 from tallymill.plans.entities import export, load
 from tallymill.plans.entities.indicators import IndicatorProfile, run_indicators
 from tallymill.plans.index import all_queries
 from tallymill.plans.ledger import events
+from tallymill.plans.ledger.archive import BLOCKS_PER_PART, LogArchive
 from tallymill.plans.ledger.layouts import KNOWN_EVENTS, layouts_from_abi
 from tallymill.plans.ledger.owners import TokenContract
 from tallymill.plans.ledger.sync import Ledger
@@ -30,6 +33,7 @@ from tallymill.plans.text.decoding import decoded
 from tallymill.session import build_session
 from tallymill.sources.catalog import read_table
 from tallymill.sources.lines import read_lines
+from tallymill.sources.partitioned_table import PartitionedTable
 from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming.ledger import BalanceTracker, OwnerTracker, TransferIngest
 from tallymill.streaming.runner import read_arrivals
@@ -68,9 +72,9 @@ def load_deliveries(spark: SparkSession, inbox: str, *, output: str) -> None:
 
 
 @command
-def split_companies(spark: SparkSession, paths: Sequence[str], *, output: str) -> None:
-    """Store company CSV files as a wide dataset and a narrow one of relation lists."""
-    load.split_companies(spark, paths, output)
+def split_companies(spark: SparkSession, paths: Sequence[str], *, output: str, buckets: int | None = None) -> None:
+    """Store company CSV files as a wide dataset and a narrow one of relation lists, which join without a shuffle."""
+    load.split_companies(spark, paths, output, buckets)
 
 
 @command
@@ -118,21 +122,60 @@ def export_csv(
 
 
 @command
-def ledger(spark: SparkSession, contracts: str, *, data: str, folder: str, repair: bool = False) -> None:
-    """Sync transfers and refresh the registry, or repair it from the remote service's reports."""
-    job = Ledger(
-        spark,
-        folder,
-        _contracts(contracts),
-        transfers=read_table(spark, data, "token_transfers"),
-        registry=read_table(spark, data, "token_registry"),
-        start_position=_settings(contracts).get("start_position", -1),
-    )
-    reports = read_table(spark, data, "token_reports")
+def ledger(
+    spark: SparkSession, contracts: str, *, data: str, folder: str, repair: bool = False, full: bool = False
+) -> None:
+    """Sync transfers and refresh the moved or all tokens, or repair the registry from the remote service's reports."""
+    job, reports = _open_ledger(spark, contracts, data, folder), read_table(spark, data, "token_reports")
     if repair:
         job.repair_from_reports(reports)
     else:
-        job.run(read_table(spark, data, "chain_logs"), reports)
+        job.sync_transfers(read_table(spark, data, "chain_logs"))
+        job.refresh_tokens(reports, full=full)
+
+
+@command
+def backfill(
+    spark: SparkSession,
+    contracts: str,
+    *,
+    data: str,
+    folder: str,
+    from_block: int | None = None,
+    to_block: int | None = None,
+    output: str | None = None,
+) -> None:
+    """Rescan blocks that a ledger has passed, store the transfers it missed, and list the tokens that they move."""
+    logs, reports = read_table(spark, data, "chain_logs"), read_table(spark, data, "token_reports")
+    tokens = _open_ledger(spark, contracts, data, folder).backfill(logs, reports, from_block, to_block)
+    deliver(tokens.where("recovered > 0"), output)
+
+
+@command
+def archive_logs(spark: SparkSession, logs: str, *, archive: str, blocks_per_part: int = BLOCKS_PER_PART) -> None:
+    """Add raw logs to an archive that is divided by block range."""
+    LogArchive(spark, archive, blocks_per_part).add(read_dataset(spark, logs))
+
+
+@command
+def lookup_logs(
+    spark: SparkSession, requests: str, *, archive: str, receipts: bool = False, output: str | None = None
+) -> None:
+    """Answer a table of block and time ranges from an archive, with logs or with a receipt per transaction."""
+    answer = LogArchive.receipts if receipts else LogArchive.lookup
+    deliver(answer(LogArchive(spark, archive), read_dataset(spark, requests)), output)
+
+
+@command
+def partition(spark: SparkSession, table: str, *, by: str, key: Sequence[str], output: str) -> None:
+    """Store a Parquet dataset in the parts that an integer SQL expression gives, ready for batches of changes."""
+    store_in_parts(read_dataset(spark, table), output, by, key)
+
+
+@command
+def apply_changes(spark: SparkSession, changes: str, *, table: str, key: Sequence[str], batch: int) -> None:
+    """Apply a numbered batch of inserts, updates and deletes, rewriting only the parts that it touches."""
+    apply_batch(PartitionedTable(spark, table), read_dataset(spark, changes), key, batch)
 
 
 @command
@@ -190,6 +233,14 @@ def search(
     deliver(find_keywords(read_dataset(spark, table), column, spark.read.text(keywords)), output)
 
 
+@command
+def search_words(
+    spark: SparkSession, table: str, *, searches: str, columns: Sequence[str], output: str | None = None
+) -> None:
+    """For every line of a text file, find the rows of a Parquet dataset whose columns have all its words."""
+    deliver(WordIndex.of(read_dataset(spark, table), columns).search(spark.read.text(searches)), output)
+
+
 @command
 def decode_files(
     spark: SparkSession, paths: Sequence[str], *, html: bool = False, output: str | None = None
@@ -263,8 +314,8 @@ def stream(
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A stored table that another command has written, or plain Parquet files."""
-    table = StoredTable(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    tables = (table for table in (StoredTable(spark, path), PartitionedTable(spark, path)) if table.exists())
+    return table.read() if (table := next(tables, None)) else spark.read.parquet(path)
 
 
 def _settings(path: str) -> dict | list:
@@ -276,6 +327,17 @@ def _contracts(path: str) -> list[TokenContract]:
     return [TokenContract(**contract) for contract in _settings(path)["contracts"]]
 
 
+def _open_ledger(spark: SparkSession, contracts: str, data: str, folder: str) -> Ledger:
+    return Ledger(
+        spark,
+        folder,
+        _contracts(contracts),
+        transfers=read_table(spark, data, "token_transfers"),
+        registry=read_table(spark, data, "token_registry"),
+        start_position=_settings(contracts).get("start_position", -1),
+    )
+
+
 def deliver(result: DataFrame, output: str | None) -> None:
     """Store the result as a table, or without a place for it show its first rows."""
     if output:

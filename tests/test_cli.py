@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.cli import check_constraints, main
+from tallymill.cli import check_constraints, main, read_dataset
 from tallymill.plans.index import all_queries
 from tallymill.sources.stored_table import StoredTable
 from tests.odd_tables import company, csv_line
@@ -28,6 +28,7 @@ def test_list_describes_every_query(capsys):
         ("query entity_column_profile --data {data} --output {tmp}", "", 55),
         ("decode-logs {data}/chain_logs.parquet --abis {examples}/upgrade.abi.json --output {tmp}", "", 1),
         ("ledger {examples}/contracts.toml --data {data} --folder {tmp}", "positions", 2),
+        ("backfill {examples}/contracts.toml --data {data} --folder {tmp}/job --to-block 9 --output {tmp}", "", 0),
         ("status {data}/stakes.parquet --at 1708628400 --output {tmp}", "", 3),
         ("compact {data}/stakes.parquet --key stake_id --files 2 --output {tmp}", "", 260),
         ("profile-columns {data}/token_registry.parquet --output {tmp}", "", 11),
@@ -69,6 +70,22 @@ def test_commands_over_files(spark, run, tmp_path):
     assert StoredTable(spark, tmp_path / "groups").read().first().members == ["a", "c"]
 
 
+def test_archive_and_lookup(spark, run, tmp_path):
+    spark.sql("SELECT 1 AS request_id, 4900000 AS from_block").write.parquet(f"{tmp_path}/requests")
+    run("archive-logs {data}/chain_logs.parquet --archive {tmp}/archive")
+    run("lookup-logs {tmp}/requests --archive {tmp}/archive --receipts --output {tmp}/found")
+    assert_same_rows(read_dataset(spark, f"{tmp_path}/found").select("block_number").distinct(), [(4_900_000,)])
+
+
+def test_partition_change_and_search(spark, run, tmp_path):
+    spark.sql("SELECT 'upsert' AS operation, 9999 AS stake_id, 'New Moon' AS stake_name").write.parquet(f"{tmp_path}/feed")
+    write_text(tmp_path / "searches.txt", ["moon"])
+    run("partition {data}/stakes.parquet --by round_no --key stake_id --output {tmp}/stakes")
+    run("apply-changes {tmp}/feed --table {tmp}/stakes --key stake_id --batch 1")
+    run("search-words {tmp}/stakes --searches {tmp}/searches.txt --columns stake_name --output {tmp}/found")
+    assert_same_rows(read_dataset(spark, f"{tmp_path}/found").select("stake_id", "total"), [(9999, 1)])
+
+
 def test_constraints_from_the_example_file(spark, tmp_path):
     session = spark.newSession()
     session.sql("VALUES ('ship', 1), ('hull', 2) AS t(contract, token_id)").createTempView("token_registry")
