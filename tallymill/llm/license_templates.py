@@ -1,31 +1,49 @@
 """The licence texts and notices that are looked for by default, each under its SPDX identifier."""
 
+import re
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A wording of a licence. ``naming`` lists the phrases in it that say which licence and version it is."""
+
+    license: str
+    text: str
+    naming: tuple[str, ...] = ()
+
+
+def _marked(spdx: str, text: str) -> Template:
+    """A template from a text with its naming phrases in square brackets."""
+    return Template(spdx, re.sub(r"[\[\]]", "", text), tuple(re.findall(r"\[([^\]]*)]", text)))
+
+
 # What one-line notices call a licence.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "AGPL-3.0": ["the [GNU Affero General Public License, version 3]"],
+    "Apache-2.0": ["the [Apache License, Version 2.0]", "the [Apache 2.0] License"],
+    "BSD-2-Clause": ["the [BSD 2-Clause License]"],
+    "BSD-3-Clause": ["the [BSD 3-Clause License]"],
+    "CC-BY-4.0": ["[CC BY 4.0]", "a [Creative Commons Attribution 4.0] International License"],
+    "CC-BY-NC-4.0": ["[CC BY-NC 4.0]", "a [Creative Commons Attribution-NonCommercial 4.0] International License"],
     "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "[CC BY-NC-ND 4.0]",
+        "a [Creative Commons Attribution-NonCommercial-NoDerivatives 4.0] International License",
     ],
     "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "[CC BY-NC-SA 4.0]",
+        "a [Creative Commons Attribution-NonCommercial-ShareAlike 4.0] International License",
     ],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
-    "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "CC-BY-ND-4.0": ["[CC BY-ND 4.0]", "a [Creative Commons Attribution-NoDerivatives 4.0] International License"],
+    "CC-BY-SA-4.0": ["[CC BY-SA 4.0]", "a [Creative Commons Attribution-ShareAlike 4.0] International License"],
+    "CC0-1.0": ["[CC0 1.0]"],
+    "GPL-2.0": ["the [GNU General Public License, version 2]", "[the GPLv2]"],
+    "GPL-3.0": ["the [GNU General Public License, version 3]", "[the GPLv3]"],
+    "ISC": ["the [ISC License]"],
+    "LGPL-2.1": ["the [GNU Lesser General Public License, version 2.1]"],
+    "LGPL-3.0": ["the [GNU Lesser General Public License, version 3]"],
+    "MIT": ["the [MIT License]"],
+    "MIT-0": ["the [MIT-0 License]", "the [MIT No Attribution] License"],
+    "MPL-2.0": ["the [Mozilla Public License, version 2.0]"],
 }
 
 # How one-line notices begin.
@@ -43,10 +61,7 @@ _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation
 the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions
-of the Software.
+to permit persons to whom the Software is furnished to do so{condition}.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
@@ -55,6 +70,11 @@ CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFT
 DEALINGS IN THE SOFTWARE.
 """
 
+_MIT_CONDITION = """, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions
+of the Software"""
+
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
@@ -91,7 +111,7 @@ products derived from this software without specific prior written permission.
 """
 
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
@@ -102,8 +122,8 @@ for the specific language governing permissions and limitations under the Licens
 """
 
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your
+This program is free software: you can redistribute it and/or modify it under the terms of the [GNU {kind}] Public
+License as published by the Free Software Foundation, either [version {version}] of the License, or (at your
 option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
@@ -112,23 +132,32 @@ more details.
 """
 
 _MPL_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+_TEXTS = {
+    "AGPL-3.0": _GNU_HEADER.format(kind="Affero General", version=3),
+    "Apache-2.0": _APACHE_HEADER,
+    "BSD-2-Clause": _BSD.format(third_clause=""),
+    "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "GPL-2.0": _GNU_HEADER.format(kind="General", version=2),
+    "GPL-3.0": _GNU_HEADER.format(kind="General", version=3),
+    "ISC": _ISC,
+    "LGPL-2.1": _GNU_HEADER.format(kind="Lesser General", version=2.1),
+    "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version=3),
+    "LicenseRef-All-Rights-Reserved": "[All rights reserved].",
+    "MIT": _MIT.format(condition=_MIT_CONDITION),
+    "MIT-0": _MIT.format(condition=""),
+    "MPL-2.0": _MPL_HEADER,
+}
+
 TEMPLATES = (
-    ("AGPL-3.0", _GNU_HEADER.format(kind="Affero General", version=3)),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("BSD-2-Clause", _BSD.format(third_clause="")),
-    ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    ("GPL-2.0", _GNU_HEADER.format(kind="General", version=2)),
-    ("GPL-3.0", _GNU_HEADER.format(kind="General", version=3)),
-    ("ISC", _ISC),
-    ("LGPL-2.1", _GNU_HEADER.format(kind="Lesser General", version=2.1)),
-    ("LGPL-3.0", _GNU_HEADER.format(kind="Lesser General", version=3)),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    ("MIT", _MIT),
-    ("MPL-2.0", _MPL_HEADER),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *((spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
+    *(_marked(spdx, text) for spdx, text in _TEXTS.items()),
+    *(
+        _marked(spdx, f"SPDX-License-[Identifier: {spdx}{scope}]")
+        for spdx in _NAMES
+        for scope in (("", "-only", "-or-later") if "GPL" in spdx else ("",))
+    ),
+    *(_marked(spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
 )

@@ -1,15 +1,16 @@
 """Recognise licences by the Dice coefficient of word bigrams, with DataFrame operations alone.
 
-A licence is usually a small part of a document, so the templates are compared with *passages*: runs of
-consecutive words, wherever they begin and end. Sets of a and b bigrams with c in common have the coefficient
-2c / (a + b). To reach a threshold t, c and so both sizes must be at least t / (2 − t) times either size.
-That bound prunes without losing a match:
+A licence is usually a small part of a document, so the templates are compared with *passages*: consecutive
+words, wherever they begin and end. Against one template a text alternates between *runs* of bigrams that the
+template has and *gaps* of others. A passage with c of the template's b distinct bigrams, whose gaps each add
+their distinct bigrams to g, has the coefficient 2c / (b + c + g). Bounds prune without losing a match:
 
+- To reach a threshold t, c must be at least bt / (2 − t), and g at most 2b(1 − t) / t.
 - A match cannot lack all of a template's *telling* bigrams, so documents without any are dropped.
 - A document is searched only for the templates of which it has enough bigrams.
-- A passage need not be extended once it has outgrown the template.
+- The best passages begin and end with a whole run. A copied licence is one run, however long it is.
 
-The templates are broadcast, and no text is shuffled.
+The templates are broadcast, and no text is shuffled. Bigrams are compared as 64-bit hashes.
 """
 
 import json
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import let, with_computed
-from tallymill.llm.license_templates import TEMPLATES
+from tallymill.functions.text import contains_all
+from tallymill.llm.license_templates import TEMPLATES, Template
 from tallymill.llm.rows import text_or_empty, text_variant
 from tallymill.operators.joins import lookup
 from tallymill.sources.scratch import materialize
@@ -28,24 +30,22 @@ from tallymill.sources.scratch import materialize
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 _DOCUMENT = ["doc_id", "variant"]
-_WORD = r"\p{Alnum}+"
-# A piece of text ends with its sentence or its line.
-_PIECE_BREAK = r"[.!?]\s+|\n"
+# The value of an SPDX tag is one word, and so is a version. A final ".0" is left out.
+_WORD = r"((?<=identifier: )[\w.-]*\w|\d++(?:\.(?!0\b)\d++)++|\p{Alnum}++)(?:\.0\b)?"
 _ROUNDING = 1e-9
+_BIN_BITS = 8
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.85
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.85) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the best ``license``, its ``similarity``, and all ``licenses``.
 
-    ``templates`` are pairs of a licence's name and a text. Whole texts are normalised to lower-case runs of
-    ASCII letters and digits, with "licence" spelt "license". A passage matches a template if it reaches
-    ``threshold``. Unless it consists of whole lines or sentences, it counts as at least as large as the
-    template, so that the opening words of a notice do not pass for the notice.
+    Whole texts are normalised to lower-case runs of ASCII letters and digits, with "licence" spelt "license".
+    Line breaks mean nothing. A passage matches a template if it reaches ``threshold`` and has all the bigrams
+    of its naming phrases, so the wording that notices share never stands in for a name or a version.
 
-    Related licences match the same words. A match is listed if it is the best one at more than half of the
-    bigrams that it shares with its template; ties go to the first name in alphabetical order.
+    Related licences match the same words. From each start only a template's best passage counts, and it is
+    listed unless a better match spans more than half of it. Of equally similar ones, the better is that of the
+    larger template, and then that of the first name in alphabetical order.
 
     A document without a match, such as a null or empty one, has a null licence and similarity and an empty
     list. Rows with a repeated or null ``doc_id`` are each judged by their own text. Other columns are
@@ -53,145 +53,145 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("too many templates for one scan")
-    least_share = threshold / (2 - threshold) - _ROUNDING
-    known = _template_table(docs.sparkSession, templates, least_share)
+    known = _template_table(docs.sparkSession, templates, threshold)
     rows = docs.select("doc_id", text_variant(), text_or_empty().alias("text"))
-    matches = _matches(_candidates(rows, known), threshold)
-
-    match = F.struct((-F.col("similarity")).alias("rank"), "license", "similarity", "number", "end", "n_places")
-    places = matches.select(*_DOCUMENT, match.alias("match"), F.explode("places").alias("place"))
-    winners = places.groupBy(*_DOCUMENT, "place").agg(F.min("match").alias("match"))
-    listed = winners.groupBy(*_DOCUMENT, "match").count().where("2 * count > match.n_places")
-    names = F.sort_array(F.collect_set("match.license"))
-    found = listed.groupBy(*_DOCUMENT).agg(F.min("match").alias("best"), names.alias("licenses"))
+    matches = materialize(_matches(_candidates(rows, known), threshold).distinct(), "matches")
+    names = F.sort_array(F.collect_set("rank.license"))
+    found = _unbeaten(matches).groupBy(*_DOCUMENT).agg(F.min("rank").alias("best"), names.alias("licenses"))
     result = lookup(rows.drop("text"), materialize(found, "licenses"), _DOCUMENT, nulls_match=True)
-    return result.selectExpr("doc_id", "best.license", "best.similarity", "coalesce(licenses, array()) AS licenses")
-
-
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
+    return result.selectExpr(
+        "doc_id", "best.license", "-best.minus_similarity AS similarity", "coalesce(licenses, array()) AS licenses"
+    )
 
 
 def _bigrams(text: Column | str) -> Column:
     def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.transform(following, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
+        return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.xxhash64(F.get(words, at), word))
 
-    return let(_words(text), pairs)
+    return let(F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD)), pairs)
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], least_share: float) -> DataFrame:
-    """Each ``license`` with the bigrams of a ``template`` and the ``least`` and ``most`` that a match can have.
+def _template_table(spark: SparkSession, templates: Sequence[Template], threshold: float) -> DataFrame:
+    """Each ``license`` with the bigrams of a ``template``, the ``least`` that a match has, and its ``most_gaps``.
 
-    A template has a ``number``. Its ``telling`` bigrams are its longest, one more of them than a match may lack.
+    A template has a ``number``, its ``naming`` bigrams, and all its bigrams once more in hash ``buckets``.
     """
-    records = json.dumps([{"license": name, "text": text} for name, text in templates])
-    rows = spark.range(0, 1, 1, 1).select(
-        F.posexplode(F.from_json(F.lit(records), "array<struct<license string, text string>>")).alias("number", "row")
-    )
-    rows = rows.select("number", "row.license", F.array_distinct(_bigrams("row.text")).alias("template"))
+    records = F.lit(json.dumps([template._asdict() for template in templates]))
+    parsed = F.from_json(records, "array<struct<license string, text string, naming array<string>>>")
+    rows = spark.range(0, 1, 1, 1).select(F.posexplode(parsed).alias("number", "row"))
+    naming = F.flatten(F.transform("row.naming", _bigrams)).alias("naming")
+    rows = rows.select("number", "row.license", F.array_distinct(_bigrams("row.text")).alias("template"), naming)
     size = F.size("template")
-    rows = rows.where(size > 0).withColumns({"least": F.ceil(size * least_share), "most": F.floor(size / least_share)})
-    by_length = F.transform("template", lambda pair: F.struct(F.length(pair).alias("length"), pair.alias("pair")))
-    longest = F.slice(F.sort_array(by_length, asc=False), 1, (size - F.col("least") + 1).cast("int"))
-    return rows.withColumn("telling", longest.pair)
+    n_buckets = F.ceil(4 * F.sqrt(size)).cast("int")
+    derived = {
+        "least": F.ceil(size * (threshold / (2 - threshold)) - _ROUNDING).cast("int"),
+        "most_gaps": F.floor(size * (2 / threshold - 2) + _ROUNDING).cast("int"),
+        "buckets": F.transform(
+            F.sequence(F.lit(0), n_buckets - 1),
+            lambda bucket: F.filter("template", lambda pair: F.pmod(pair, n_buckets) == bucket),
+        ),
+    }
+    return materialize(rows.where(size > 0).withColumns(derived), "templates")
+
+
+def _telling_bigrams(known: DataFrame) -> dict[int, list[int]]:
+    """The templates' numbers by their rarest bigrams: one that names it, or else one more than a match may lack."""
+    options = known.selectExpr(
+        "number",
+        "if(size(naming) > 0, 1, size(template) - least + 1) AS needed",
+        "explode(if(size(naming) > 0, array_distinct(naming), template)) AS pair",
+    )
+    options = options.selectExpr("*", "count(*) OVER (PARTITION BY pair) AS holders")
+    ranked = options.selectExpr("*", "row_number() OVER (PARTITION BY number ORDER BY holders, pair) AS place")
+    return dict(ranked.where("place <= needed").groupBy("pair").agg(F.collect_list("number")).collect())
 
 
 def _candidates(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Each document, laid out by `_with_layout`, beside every template of which it has enough bigrams."""
-    index = known.select("number", F.explode("telling").alias("pair"))
-    numbers = index.groupBy("pair").agg(F.collect_list("number").alias("numbers")).collect()
-    telling = [row.pair for row in numbers]
-    numbers_of = F.from_json(F.lit(json.dumps(dict(numbers))), "map<string, array<int>>")
-
-    rows = rows.where(F.exists(_bigrams("text"), lambda pair: pair.isin(telling)))
-    rows = _with_layout(with_computed(rows, "bigrams", _bigrams("text")))
-    told = F.array_distinct(F.filter("bigrams", lambda pair: pair.isin(telling)))
+    """Each document's ``bigrams`` beside every template of which it has enough."""
+    telling = _telling_bigrams(known)
+    pairs, numbers = (F.lit(json.dumps(list(part))) for part in (telling.keys(), telling.values()))
+    numbers_of = F.map_from_arrays(F.from_json(pairs, "array<bigint>"), F.from_json(numbers, "array<array<int>>"))
+
+    rows = rows.where(F.exists(_bigrams("text"), lambda pair: pair.isin(*telling)))
+    rows = with_computed(rows, "bigrams", _bigrams("text")).drop("text")
+    told = F.array_distinct(F.filter("bigrams", lambda pair: pair.isin(*telling)))
     suggested = F.array_distinct(F.flatten(F.transform(told, lambda pair: F.element_at(numbers_of, pair))))
-    pairs = rows.withColumn("number", F.explode(suggested)).join(F.broadcast(known.drop("telling")), "number")
-    return pairs.where("size(array_intersect(bigrams, template)) >= least")
+    paired = rows.withColumn("number", F.explode(suggested)).join(F.broadcast(known), "number")
+    return paired.where(let(F.array_intersect("bigrams", "template"), _is_enough))
 
 
-def _with_layout(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by arrays that let a passage be extended in constant time.
+def _is_enough(common: Column) -> Column:
+    return (F.size(common) >= F.col("least")) & contains_all(common, F.col("naming"))
 
-    For every word, ``before`` and ``after`` count the other words of its piece. For every bigram, ``previous``
-    and ``next`` are the nearest places of an equal one, or else lie just outside the text.
-    """
 
-    def counts(words: Column) -> Column:
-        return F.transform(words, lambda _, at: F.struct(at.alias("before"), (F.size(words) - at - 1).alias("after")))
+def _matches(candidates: DataFrame, threshold: float) -> DataFrame:
+    """From each run, the best passage if it matches: its ``start``, ``end`` and ``rank``, where less is better."""
 
-    def links(ordered: Column) -> Column:
-        def link(own: Column, rank: Column) -> Column:
-            def neighbour(step: int, outside: Column | int) -> Column:
-                other = F.get(ordered, rank + step)
-                return F.when(other.pair == own.pair, other.at).otherwise(outside)
+    def is_shared(pair: Column) -> Column:
+        return F.array_contains(F.get("buckets", F.pmod(pair, F.size("buckets")).cast("int")), pair)
 
-            previous, following = neighbour(-1, -1), neighbour(1, F.size(ordered))
-            return F.struct(own.at.alias("at"), previous.alias("previous"), following.alias("next"))
+    def changes(flags: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(flags) - 2), lambda at: F.get(flags, at) != F.get(flags, at + 1))
 
-        return F.sort_array(F.transform(ordered, link))
+    def runs(edges: Column) -> Column:
+        def run(at: Column) -> Column:
+            start, end = F.get(edges, at), F.get(edges, at + 1)
+            gap = F.size(F.array_distinct(_between(F.get(edges, at - 1), start)))
+            return F.struct(start.alias("start"), end.alias("end"), gap.alias("gap_before"))
 
-    words = F.flatten(F.transform(F.split("text", _PIECE_BREAK), lambda piece: let(_words(piece), counts)))
-    ordered = F.sort_array(F.transform("bigrams", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))))
-    rows = with_computed(with_computed(rows, "words", words), "links", let(ordered, links))
-    sources = {"before": "words", "after": "words", "previous": "links", "next": "links"}
-    layout = F.struct(*(F.col(source)[name].alias(name) for name, source in sources.items()))
-    return rows.select(*_DOCUMENT, "bigrams", F.inline(F.array(layout)))
+        return F.transform(F.sequence(F.lit(0), F.size(edges) - 2, F.lit(2)), run)
 
+    padded = F.concat(F.lit([False]), F.transform("bigrams", is_shared), F.lit([False]))
+    rows = with_computed(candidates, "runs", let(let(padded, changes), runs))
+    passages = F.transform("runs", lambda run, number: _best_passage(run, number, threshold))
+    matching = F.filter(passages, lambda passage: passage.similarity >= threshold)
+    rows = rows.select(*_DOCUMENT, "license", (-F.size("template")).alias("minus_size"), F.inline(matching))
+    rank = "struct(-similarity AS minus_similarity, minus_size, license) AS rank"
+    return rows.selectExpr(*_DOCUMENT, "start", "end", rank)
 
-def _matches(candidates: DataFrame, threshold: float) -> DataFrame:
-    """From each start, the best passage if it matches, with the ``places`` of the template's bigrams in it.
 
-    A passage gains nothing by starting earlier than a bigram of the template, or than the piece that holds one.
-    """
+def _best_passage(first: Column, number: Column, threshold: float) -> Column:
+    """The ``start``, ``end`` and ``similarity`` of the shortest best passage that begins with this run."""
+    size = F.size("template")
 
-    def located(passage: Column) -> Column:
-        places = F.filter(F.sequence(passage.start, passage.end), lambda at: F.get("shared", at))
-        return F.struct(passage.similarity.alias("similarity"), passage.end.alias("end"), places.alias("places"))
+    def state(*values: Column) -> Column:
+        names = ("in_runs", "in_gaps", "similarity", "start", "end")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
-    rows = with_computed(candidates, "shared", F.transform("bigrams", lambda pair: F.array_contains("template", pair)))
-    hits = F.filter(F.sequence(F.lit(0), F.size("shared") - 1), lambda at: F.get("shared", at))
-    starts = let(hits, lambda hits: F.array_union(hits, F.transform(hits, lambda at: at - F.get("before", at))))
-    passages = F.filter(F.transform(starts, _best_passage), lambda passage: passage.similarity >= threshold)
-    rows = rows.select(*_DOCUMENT, "license", "number", F.inline(F.transform(passages, located)))
-    return rows.withColumn("n_places", F.size("places"))
+    def extended(so_far: Column, run: Column) -> Column:
+        in_runs = so_far.in_runs + run.end - run.start
+        in_gaps = F.when(so_far.in_runs > 0, so_far.in_gaps + run.gap_before).otherwise(0)
 
+        def dice(n_common: Column) -> Column:
+            return 2 * n_common / (size + n_common + in_gaps)
 
-def _best_passage(start: Column) -> Column:
-    """The ``start``, ``end`` and ``similarity`` of the shortest best passage from here; null if none can match."""
-    template_size = F.size("template")
+        def exact(common: Column) -> Column:
+            return F.when(_is_enough(common), dice(F.size(common)))
 
-    def state(*values: Column) -> Column:
-        names = ("size", "common", "similarity", "start", "end")
-        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+        def updated(similarity: Column) -> Column:
+            end = F.when(similarity > so_far.similarity, run.end).otherwise(so_far.end)
+            return state(in_runs, in_gaps, F.greatest(similarity, so_far.similarity), first.start, end)
 
-    def extended(so_far: Column, at: Column) -> Column:
-        new = F.get("previous", at) < start
-        size, common = so_far.size + new.cast("int"), so_far.common + (new & F.get("shared", at)).cast("int")
-        whole = (F.get("before", start) == 0) & (F.get("after", at + 1) == 0)
-        dice = 2 * common / (F.when(whole, size).otherwise(F.greatest(size, template_size)) + template_size)
-        end = F.when(dice > so_far.similarity, at).otherwise(so_far.end)
-        return state(size, common, F.greatest(dice, so_far.similarity), start, end)
+        may_win = dice(F.least(in_runs, size)) >= F.greatest(so_far.similarity, F.lit(threshold))
+        return let(F.when(may_win, let(F.array_intersect(_between(first.start, run.end), "template"), exact)), updated)
 
-    def best_within(reach: Column) -> Column:
-        enough = F.size(F.array_remove(F.slice("shared", start + 1, reach), False)) >= F.col("least")
-        empty = state(F.lit(0), F.lit(0), F.lit(0.0), start, start)
-        return F.when(enough, F.aggregate(F.sequence(start, start + reach - 1), empty, extended))
+    # Every gap has a bigram at least.
+    within_reach = F.slice("runs", number + 1, F.col("most_gaps") + 1)
+    return F.aggregate(within_reach, state(F.lit(0), F.lit(0), F.lit(0.0), first.start, first.end), extended)
 
-    return let(_reach(start), best_within)
 
+def _between(start: Column, end: Column) -> Column:
+    return F.slice("bigrams", start + 1, end - start)
 
-def _reach(start: Column) -> Column:
-    """A length beyond which a passage from ``start`` is too large, or has the bigrams of one that starts later.
 
-    The latter holds once its first bigram or piece has recurred, and keeps the work on repetitive texts linear.
-    """
-    lead = F.when(F.get("before", start) == 0, F.get("after", start) + 1).otherwise(1)
-    recurred = F.array_max(F.slice("next", start + 1, lead)) - start
-    near = F.least(recurred, 2 * F.col("most")).cast("int")
-    size = F.size(F.filter(F.slice("previous", start + 1, near), lambda at: at < start))
-    return F.when(size > F.col("most"), near).otherwise(recurred)
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches of which no better one spans more than half. Such a one meets the bin of their middle."""
+    bins = f"explode(sequence(shiftright(start, {_BIN_BITS}), shiftright(end, {_BIN_BITS}))) AS bin"
+    rival = matches.selectExpr("*", bins).alias("rival")
+    own = matches.selectExpr("*", f"shiftright(start + end, {_BIN_BITS + 1}) AS bin").alias("own")
+    beaten = """own.doc_id <=> rival.doc_id AND own.variant = rival.variant AND own.bin = rival.bin
+        AND rival.rank < own.rank
+        AND 2 * (least(own.end, rival.end) - greatest(own.start, rival.start)) > own.end - own.start"""
+    return own.join(rival.hint("merge"), F.expr(beaten), "left_anti")

@@ -7,7 +7,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -36,6 +36,56 @@ def text_figures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def _ends_clause(word: str) -> bool:
+    return word.rstrip("\"')]»”’").endswith(tuple(".!?,;:…؟।")) or any(mark in word for mark in "。！？，、")
+
+
+def _is_noisy(word: str) -> bool:
+    return any({*pair} <= {*marks} for pair in pairwise(word) for marks in ("#*$%&|<>", "!?"))
+
+
+def _is_separator(word: str) -> bool:
+    return not word.strip("|/>»›•·")
+
+
+def _stutters(words: list[str]) -> int:
+    return sum(word == following for word, following in pairwise(words))
+
+
+def text_statistics(text: str | None) -> tuple:
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    _, characters, _, repeated_lines, repeated_words, _ = text_figures(text)
+    tests = [
+        lambda word: any(mark in word for mark in "#*$%&|<>"),
+        _is_noisy,
+        _is_separator,
+        _ends_clause,
+        lambda word: any({*pair} <= {*string.ascii_uppercase} for pair in pairwise(word)),
+        lambda word: any(digit in word for digit in string.digits),
+        lambda word: not word.isascii() or any(map(str.isalpha, word)),
+    ]
+    counts = [len(set(words)), _stutters(words), repeated_words, *(sum(map(test, words)) for test in tests)]
+    n_words, n_lines = len(words) or 1, len(lines) or 1
+    lengths = characters / n_words, len(words) / n_lines
+    return len(words), *lengths, repeated_lines / n_lines, *(count / n_words for count in counts)
+
+
+def cleaned(text: str | None, notices: tuple[str, ...]) -> tuple:
+    """The lines that fail each of the three rules, the characters lost, the text that is left, and the verdict."""
+    lines, failures = (text or "").split("\n"), []
+    for number, line in enumerate(lines):
+        words = words_of(line)
+        is_notice = len(words) <= 25 and any(phrase in line.lower() for phrase in notices)
+        punctuation = not any(map(_ends_clause, words)) or sum(map(_is_noisy, words)) > 0.3 * len(words)
+        navigation = sum(map(_is_separator, words)) > 0.2 * len(words)
+        boilerplate = line in lines[:number] or _stutters(words) > 0.4 * len(words) or is_notice
+        failures.append((punctuation, navigation, boilerplate) if words else (False,) * 3)
+    lost = sum(len("".join(words_of(line))) for line, failed in zip(lines, failures) if any(failed))
+    _, characters, *_, base_failed = text_figures(text)
+    left = "\n".join(line for line, failed in zip(lines, failures) if not any(failed))
+    return *map(sum, zip(*failures)), lost, left, not base_failed and lost <= 0.4 * characters
+
+
 def contamination(docs: list[tuple], items: list[tuple], width: int = 10) -> list[tuple]:
     """For each document its id, word count, the positions that are hit, and the items."""
 
@@ -86,37 +136,44 @@ def near_duplicates(docs: list[tuple], width: int, threshold: str) -> list[tuple
     return [(doc_id, len(shingles), least.get(doc_id), least.get(doc_id) == doc_id) for doc_id, shingles in sets]
 
 
-def licenses(docs: list[tuple], templates: list[tuple[str, str]], threshold: float) -> list[tuple]:
-    def words(text: str) -> list[str]:
-        return re.findall("[a-z0-9]+", text.lower().replace("licenc", "licens"))
-
-    def matches(own: list[tuple], breaks: set[int], template: set) -> Iterator[tuple]:
-        hits = {at for at, pair in enumerate(own) if pair in template}
-        for start in hits | {max(at for at in breaks if at <= hit) for hit in hits}:
-            seen, common, best = set(), set(), (0,)
-            for end in range(start, len(own)):
-                seen.add(own[end])
-                if end in hits:
-                    common.add(own[end])
-                size = len(seen) if start in breaks and end + 2 in breaks else max(len(seen), len(template))
-                if (dice := 2 * len(common) / (size + len(template))) > best[0]:
-                    best = dice, end
+def licenses(docs: list[tuple], templates: list[tuple], threshold: float) -> list[tuple]:
+    def bigrams(text: str) -> list[tuple]:
+        text, words = text.lower().replace("licenc", "licens"), []
+        for found in re.finditer(r"(?<=identifier: )[\w.-]*\w|(\d+(?:\.\d+)+)|[a-z0-9]+", text, re.ASCII):
+            words.append(found[1].removesuffix(".0") if found[1] else found[0])
+        return list(pairwise(words))
+
+    def matches(own: list[tuple], template: set, naming: set) -> Iterator[tuple]:
+        for start in (at for at, pair in enumerate(own) if pair in template and (at == 0 or own[at - 1] not in template)):
+            common, gaps, best = set(), [set()], (0,)
+            for end, pair in enumerate(own[start:], start + 1):
+                if pair not in template:
+                    gaps[-1].add(pair)
+                    continue
+                common.add(pair)
+                gaps += [set()] * bool(gaps[-1])
+                dice = 2 * len(common) / (len(template) + len(common) + sum(map(len, gaps)))
+                if naming <= common and dice > best[0]:
+                    best = dice, start, end
             if best[0] >= threshold:
-                yield *best, [at for at in hits if start <= at <= best[1]]
+                yield best
 
-    known = [(name, set(pairwise(words(text)))) for name, text in templates]
+    known = [(name, set(bigrams(text)), {*chain(*map(bigrams, naming))}) for name, text, naming in templates]
     rows = []
-    for doc_id, text in ((doc_id, text or "") for doc_id, text in docs):
-        own = list(pairwise(words(text)))
-        breaks = {0, *accumulate(len(words(piece)) for piece in re.split(r"[.!?]\s+|\n", text, flags=re.ASCII))}
-        rivals = defaultdict(list)
-        for number, (name, template) in enumerate(known):
-            for dice, end, places in [] if template.isdisjoint(own) else matches(own, breaks, template):
-                for place in places:
-                    rivals[place].append((-dice, name, number, end, len(places)))
-        found = sorted(match for match, won in Counter(map(min, rivals.values())).items() if 2 * won > match[-1])
-        top = (found[0][1], -found[0][0]) if found else (None, None)
-        rows.append((doc_id, *top, sorted({match[1] for match in found})))
+    for doc_id, text in docs:
+        own = bigrams(text or "")
+        rivals = [
+            ((-dice, -len(template), name), set(range(start, end)))
+            for name, template, naming in known
+            for dice, start, end in ([] if template.isdisjoint(own) else matches(own, template, naming))
+        ]
+        found = sorted(
+            rank
+            for rank, span in rivals
+            if not any(other < rank and 2 * len(span & other_span) > len(span) for other, other_span in rivals)
+        )
+        top = (found[0][-1], -found[0][0]) if found else (None, None)
+        rows.append((doc_id, *top, sorted({rank[-1] for rank in found})))
     return rows
 
 

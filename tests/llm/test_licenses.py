@@ -2,14 +2,14 @@ import random
 
 import pytest
 
-from tallymill.llm.license_templates import TEMPLATES
+from tallymill.llm.license_templates import TEMPLATES, Template
 from tallymill.llm.licenses import scan_licenses
 from tallymill.llm.queries import license_findings
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, prose, with_clashing_columns
 from tests.support import Tables, assert_same_rows
 
-FULL_TEXTS = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+FULL_TEXTS = {name: text for name, text, _ in sorted(TEMPLATES, key=lambda template: len(template.text))}
 
 
 def test_texts_headers_and_notices_are_told_apart(scattered):
@@ -32,12 +32,40 @@ def test_texts_headers_and_notices_are_told_apart(scattered):
     assert_same_rows(result.drop("similarity"), expected)
 
 
+def test_no_name_or_version_is_reported_that_the_text_does_not_state(spark):
+    cases = {
+        "This work is licensed under the\nterms of a commercial agreement and may not be copied.": [],
+        "This project is licensed under the\nEclipse Public License 2.0.": [],
+        "This project is licensed under the Eclipse Public License, version 2.0.": [],
+        "This project is licensed under the GNU General Public License.": [],
+        "This project is licensed under the GNU General Public License, version 2.5.": [],
+        "This project is licensed under the GNU\nGeneral Public License, Version 3.0.": ["GPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 International License.": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 License.": ["CC-BY-4.0"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: MIT-CMU": [],
+        "/* SPDX-License-Identifier: GPL-2.0-only */": ["GPL-2.0"],
+        "Released under the MIT-0 License.": ["MIT-0"],
+        FULL_TEXTS["GPL-2.0"].replace("version 2", "version 1"): [],
+        FULL_TEXTS["LGPL-2.1"].replace("Lesser", "Library"): [],
+        FULL_TEXTS["Apache-2.0"].replace("2.0", "1.1"): [],
+    }
+    result = scan_licenses(documents(spark, enumerate(cases)))
+    assert_same_rows(result.select("doc_id", "licenses"), enumerate(cases.values()))
+
+
+def test_of_equally_similar_templates_the_larger_wins_and_then_the_first_name(spark):
+    templates = [Template("A", "one two three"), Template("C", "one two three four"), Template("B", "one two three four")]
+    result = scan_licenses(documents(spark, [(1, "so one two three four")]), templates)
+    assert_same_rows(result, [(1, "B", 1.0, ["B"])])
+
+
 def test_every_template_is_found_inside_a_long_text_without_blank_lines(spark):
     def layouts(text: str) -> list[str]:
         parts = [prose(1, 400), *(" ".join(paragraph.split()) for paragraph in text.split("\n\n")), prose(2, 400)]
         return ["\n".join(parts), " ".join(parts), " ".join(parts).replace(". ", " ")]
 
-    cases = list(enumerate((name, layout) for name, text in TEMPLATES for layout in layouts(text)))
+    cases = list(enumerate((name, layout) for name, text, _ in TEMPLATES for layout in layouts(text)))
     result = scan_licenses(documents(spark, [(number, text) for number, (_, text) in cases]))
     assert_same_rows(result, [(number, name, 1.0, [name]) for number, (name, _) in cases])
 
@@ -61,7 +89,7 @@ def test_embedded_licences_may_be_lengthened_shortened_or_repeated(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.85])
 def test_pruning_loses_no_match(spark, threshold):
     draw = random.Random(threshold)
-    texts = [*FULL_TEXTS.values(), *(text for _, text in draw.sample(TEMPLATES, 40))]
+    texts = [*FULL_TEXTS.values(), *(template.text for template in draw.sample(TEMPLATES, 40))]
     docs = list(enumerate(edited(text, draw.randint(0, len(text) // 30), draw) for text in texts * 2))
     result = scan_licenses(documents(spark, docs), threshold=threshold)
     assert_same_rows(result, brute_force.licenses(docs, TEMPLATES, threshold))
