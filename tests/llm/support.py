@@ -48,3 +48,29 @@ def without_clashing_columns(result: DataFrame) -> pa.Table:
     table = result.toArrow()
     assert {value for name in WORKING_NAMES for value in table[name].to_pylist()} == {"extra"}
     return table.drop_columns(WORKING_NAMES)
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df``, and count the rows that all its shuffles write."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return total
+
+
+def messy_texts(count: int) -> list[str | None]:
+    """Texts whose lines lie on both sides of every quality rule."""
+    draw = random.Random(0)
+    odd = ["|", "»", "a|b", "!!", "#*", "?", "end.”", "。x", "USA", "7", "é", "so so so", "Click here,", "", "\t"]
+
+    def line() -> str:
+        words = prose(draw.randrange(30), draw.choice([0, 3, 22, 40])).split()
+        words += draw.choices(odd, k=draw.choice([0, 0, 3, 9]))
+        return " ".join(words).replace(".", draw.choice([".", ".", ".", ""]))
+
+    return [None, "", *("\n".join(line() for _ in range(draw.randrange(12))) for _ in range(count))]

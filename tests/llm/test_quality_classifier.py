@@ -9,7 +9,8 @@ from tallymill.llm.quality_classifier import document_statistics, fit_quality_mo
 from tallymill.llm.queries import quality_scores
 from tallymill.llm.trees import fit_boosted_trees, fit_tree
 from tallymill.sources.literals import literal_table
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.support import documents, messy_texts, prose, with_clashing_columns
 from tests.support import Tables, assert_same_rows, write_tables
 
 LABELS = "doc_id bigint, quality int"
@@ -20,6 +21,14 @@ def ring(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return points, np.hypot(points[:, 0], points[:, 1]) < 1.2
 
 
+def test_statistics_match_a_count_word_by_word(spark):
+    texts = messy_texts(300)
+    found = [row.statistics for row in sorted(document_statistics(documents(spark, enumerate(texts))).collect())]
+    expected = np.array([brute_force.text_statistics(text) for text in texts])
+    assert expected.any(axis=0).all()
+    np.testing.assert_allclose(np.array([tuple(row) for row in found]), expected, rtol=1e-6)
+
+
 def test_boosting_learns_a_shape_that_no_single_cut_separates():
     model = fit_boosted_trees(*ring(3000, 0), trees=40, depth=4, learning_rate=0.3, min_leaf_rows=3)
     points, inside = ring(1000, 1)

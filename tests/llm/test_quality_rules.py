@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from tallymill.llm.quality_rules import QualityRules, assess_quality, clean_documents
+from tallymill.llm.quality_rules import NOTICE_PHRASES, QualityRules, assess_quality, clean_documents
 from tallymill.llm.queries import quality_verdicts
 from tests.llm import brute_force
-from tests.llm.support import documents, prose, with_clashing_columns, without_clashing_columns
+from tests.llm.support import documents, messy_texts, prose, with_clashing_columns, without_clashing_columns
 from tests.support import Tables, assert_same_rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -22,6 +22,15 @@ def test_base_figures_of_odd_texts(scattered):
     assert_same_rows(result, [(doc_id, *brute_force.text_figures(text)) for doc_id, text in rows])
 
 
+def test_line_rules_and_verdicts_match_a_reading_line_by_line(spark):
+    docs = list(enumerate(messy_texts(400)))
+    expected = [(doc_id, *brute_force.cleaned(text, NOTICE_PHRASES)) for doc_id, text in docs]
+    assert all(0 < sum(map(bool, column)) < len(docs) for column in zip(*expected))
+    lines = [f"{rule}_lines" for rule in ("punctuation", "navigation", "boilerplate")]
+    result = assess_quality(documents(spark, docs)).select("doc_id", *lines, "removed_chars", "clean_text", "kept")
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.parametrize(
     ("line", "counts"),
     [
