@@ -2,7 +2,8 @@
 
 A key's hash picks one block of 512 bits, a cache line, and one bit in each of the block's eight words (Putze,
 Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters", 2007). The filter is a table with a
-row per block, so building it is an aggregate and probing it is one lookup in a broadcast table.
+row per block, so building it is an aggregate and probing it is one lookup in a broadcast table. A filter too large
+to broadcast can be split between tasks by block instead.
 """
 
 from dataclasses import dataclass
@@ -28,36 +29,40 @@ MAX_BLOCKS = 2**19
 class BlockedBloomFilter:
     blocks: DataFrame | None
     n_blocks: int
+    is_split: bool = False
 
     @classmethod
     def of(
-        cls, keys: DataFrame, column: str, bits_per_key: int = 16, max_blocks: int = MAX_BLOCKS
+        cls, keys: DataFrame, column: str, bits_per_key: int = 16, max_blocks: int = MAX_BLOCKS, may_split: bool = False
     ) -> "BlockedBloomFilter":
         """A filter of the values in ``column``.
 
         It never has more than ``max_blocks`` rows, which is what makes it safe to broadcast. More keys only
         raise the rate of false positives. Once hardly any row would be cleared, no blocks are built and all
-        rows pass.
+        rows pass. A filter that ``may_split`` grows instead, and is then joined by shuffle, which suits narrow rows.
         """
         n_keys = keys.count()
-        if n_keys * _LEAST_BITS_PER_KEY > max_blocks * _BLOCK_BITS:
-            return cls(None, 0)
-        n_blocks = min(n_keys * bits_per_key // _BLOCK_BITS + 1, max_blocks)
+        n_blocks = n_keys * bits_per_key // _BLOCK_BITS + 1
+        if not may_split:
+            if n_keys * _LEAST_BITS_PER_KEY > max_blocks * _BLOCK_BITS:
+                return cls(None, 0)
+            n_blocks = min(n_blocks, max_blocks)
         one = F.lit(1).cast("bigint")
         words = (
             F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in _bits(column).items()
         )
         blocks = keys.groupBy(_block(column, n_blocks).alias("_block")).agg(*words)
-        return cls(materialize(blocks.coalesce(n_keys // _KEYS_PER_TASK + 1), "bloom"), n_blocks)
+        return cls(materialize(blocks.coalesce(n_keys // _KEYS_PER_TASK + 1), "bloom"), n_blocks, n_blocks > max_blocks)
 
     def with_flag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add a flag that is true wherever ``column`` is a key of the filter, and for a few other rows.
 
-        No row is shuffled.
+        No row is shuffled unless the filter is split.
         """
         if self.blocks is None:
             return rows.withColumn(name, F.lit(True))
-        probed = rows.join(F.broadcast(self.blocks), _block(column, self.n_blocks) == F.col("_block"), "left")
+        blocks = self.blocks.hint("shuffle_hash" if self.is_split else "broadcast")
+        probed = rows.join(blocks, _block(column, self.n_blocks) == F.col("_block"), "left")
         bits_set = all_of(F.bit_get(word, bit) == 1 for word, bit in _bits(column).items())
         return probed.withColumn(name, F.isnotnull("_block") & bits_set).drop("_block", *_WORDS)
 

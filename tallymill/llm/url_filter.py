@@ -1,7 +1,8 @@
 """Allow or block pages by rules on host and path, and by a list of URLs of any length.
 
 A blocked Bloom filter of the list clears almost all pages where they are read. Only its possible hits are
-shuffled, to an exact hash join that removes the false positives.
+shuffled, to an exact hash join that removes the false positives. The filter of a list of over 16 million URLs is
+split by hash. The pages' distinct URLs then go through filter and join alone, and leave a list of just the hits.
 """
 
 import string
@@ -50,8 +51,8 @@ def filter_urls(
 
     A URL that is null or has no ``://`` has an empty host and path. Null, empty and repeated list entries
     change nothing, and repeated pages are judged alike. Either table may be empty. Other columns pass
-    through unless a result column replaces them. ``max_blocks`` bounds the Bloom filter and has no effect on
-    the result.
+    through unless a result column replaces them. ``max_blocks`` bounds the Bloom filter that is broadcast, and
+    has no effect on the result.
     """
     rules = dict(rules or {})
     if unknown := set(rules.values()) - set(VERDICTS):
@@ -72,7 +73,11 @@ def filter_urls(
 
 
 def _with_listed(rows: DataFrame, entries: DataFrame, max_blocks: int) -> DataFrame:
-    bloom = BlockedBloomFilter.of(entries, "canonical_url", max_blocks=max_blocks)
+    bloom = BlockedBloomFilter.of(entries, "canonical_url", max_blocks=max_blocks, may_split=True)
+    if bloom.is_split:
+        possible = bloom.possible_hits(rows.select("canonical_url").distinct(), "canonical_url")
+        entries = materialize(possible.hint("shuffle_hash").join(entries, "canonical_url"), "hits")
+        bloom = BlockedBloomFilter.of(entries, "canonical_url", max_blocks=max_blocks)
     exact = entries.withColumn("listed", F.lit(True))
     exact = exact.hint("broadcast" if fits_broadcast(exact) else "shuffle_hash")
     # The fetches of one URL may agree in every column, so they are dealt out by the task that read them.

@@ -1,3 +1,6 @@
+import random
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +58,43 @@ def test_false_positives_and_a_hot_url_change_no_verdict(scattered, max_blocks):
     assert_same_rows(result.selectExpr("id", "verdict = 'block'"), expected)
 
 
+def test_a_list_beyond_one_filter_is_split_and_the_join_removes_its_false_positives(scattered, monkeypatch):
+    def noted(bloom, rows, column):
+        passed.append((bloom.is_split, possible_hits(bloom, rows, column)))
+        return passed[-1][1]
+
+    passed, possible_hits = [], BlockedBloomFilter.possible_hits
+    monkeypatch.setattr(BlockedBloomFilter, "possible_hits", noted)
+    pages = scattered.range(50_000).selectExpr("id", "'http://example.org/' || id AS url")
+    listed = scattered.range(49_990, 60_000).selectExpr("'HTTPS://WWW.example.org:443//' || id || '/#top' AS url")
+    blocked = filter_urls(pages, listed, max_blocks=8).where("listed").select("id")
+    assert_same_rows(blocked, zip(range(49_990, 50_000)))
+    assert [is_split for is_split, _ in passed] == [True, False] and 10 < passed[0][1].count() < 200
+
+
+def test_matches_a_test_of_every_rule_and_every_listed_url(spark):
+    draw = random.Random(0)
+    hosts, paths = ["org", "a.org", "b.a.org", "ba.org", "a.net"], ["/", "/x/", "/x/y/", "/xy/"]
+    rules = {"org/x/": "block", "a.org/": "allow", "b.a.org/": "block", "a.org/x/": "allow", "net/x/y/": "block"}
+    spellings = ["http://{}{}", "HTTPS://www.{}{}?utm_source=feed", "x://{}{}#top"]
+    listed = draw.sample([(host, path) for host in [*hosts, "absent.example"] for path in paths], 12)
+    expected = []
+    for host, path, spelling in ((host, path, spelling) for host in hosts for path in paths for spelling in spellings):
+        url = spelling.format(host.upper(), path)
+        fitting = [
+            rule
+            for rule in sorted(rules)
+            if f".{host}".endswith(f".{rule.split('/')[0]}") and path.startswith(rule[rule.index("/") :])
+        ]
+        rule = max(fitting, key=len, default=None)
+        expected.append((url, urlsplit(url).hostname, rule, rules.get(rule, "block" if (host, path) in listed else "allow")))
+    entries = urls(spark, [draw.choice(spellings).format(*page) for page in listed])
+    judged = filter_urls(urls(spark, [row[0] for row in expected]), entries, rules)
+    assert_same_rows(judged.select("url", "host", "rule", "verdict"), expected)
+    # Two rules of eight characters fit, and the first in alphabetical order decides.
+    assert ("http://B.A.ORG/x/", "b.a.org", "a.org/x/", "allow") in expected
+
+
 def test_the_filter_keeps_every_key_and_few_others(spark):
     bloom = BlockedBloomFilter.of(spark.range(5000), "id")
     assert bloom.sure_misses(spark.range(5000), "id").count() == 0
