@@ -1,8 +1,8 @@
 """Token counts that are computed once per distinct text and tokenizer, and then kept in a cache.
 
 The cache is a stored table of digests and counts. A run digests its texts, joins the digests to the cache,
-encodes one text for each digest that is missing, and appends those counts. Over an unchanged corpus it
-encodes nothing and moves no text.
+encodes one text for each digest that is missing, and appends those counts. A Bloom filter of the misses keeps the
+other texts where they are read, so a run shuffles text in proportion to what is new.
 """
 
 import hashlib
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import with_computed
+from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.rows import text_or_empty
 from tallymill.llm.texts import map_texts, run_sums, slices
 from tallymill.operators.joins import lookup
@@ -85,8 +86,9 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: StoredTable) ->
 
     missing = materialize(rows.select("content").distinct().join(cached(), "content", "left_anti"), "misses")
     if not missing.isEmpty():
+        wanted = BlockedBloomFilter.of(missing, "content").possible_hits(texts, "content")
         # Copies are merged within each task before the shuffle, and the join reuses that shuffle.
-        distinct = texts.select("content", "text").dropDuplicates(["content"])
+        distinct = wanted.select("content", "text").dropDuplicates(["content"])
         misses = distinct.join(missing, "content", "left_semi").withColumn("tokenizer", F.lit(counter.version))
         cache.append(misses.select("tokenizer", "content", counter.column(docs.sparkSession).alias("n_tokens")))
     return lookup(rows, cached(), ["content"], "inner", salt_by="doc_id").drop("content")

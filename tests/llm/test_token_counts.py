@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.llm.queries import token_totals
 from tallymill.llm.token_counts import TokenCounter, count_tokens
 from tallymill.sources.stored_table import StoredTable
-from tests.llm.support import documents, prose, vocabulary, with_clashing_columns
-from tests.support import Tables, assert_same_rows
+from tests.llm.support import documents, prose, shuffled_rows, vocabulary, with_clashing_columns
+from tests.support import Tables, assert_same_rows, written_frames
 
 
 def library_counts(name: str, docs: list[tuple]) -> list[tuple]:
@@ -46,6 +46,17 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path):
         assert (cache.read().count(), len(cache.live_versions())) == (2, 2)
 
 
+def test_a_warm_run_shuffles_little_more_than_its_misses(scattered, tmp_path):
+    counter, cache = TokenCounter(vocabulary("byte_bpe_50k.json")), StoredTable(scattered, tmp_path)
+    docs = [(number, prose(number, 5)) for number in range(2000)]
+    count_tokens(documents(scattered, docs[20:]), counter, cache)
+    with written_frames() as written:
+        counts = count_tokens(documents(scattered, docs), counter, cache)
+    assert_same_rows(counts, library_counts("byte_bpe_50k.json", docs))
+    [encoded] = [frame for frames in written.values() for frame in frames if "n_tokens" in frame.columns]
+    assert 20 <= shuffled_rows(encoded) < 60
+
+
 def test_other_files_are_refused():
     with pytest.raises(ValueError, match="vocabulary"):
         TokenCounter(vocabulary("byte_bpe_50k.tiktoken"))
