@@ -123,9 +123,11 @@ def mix(
 
 
 @command
-def shard(spark: SparkSession, docs: str, *, output: str, max_bytes: int = MAX_SHARD_BYTES) -> None:
-    """Write the documents as one Parquet file per shard."""
-    write_shards(read_dataset(spark, docs), output, max_bytes)
+def shard(
+    spark: SparkSession, docs: str, *, output: str, max_bytes: int = MAX_SHARD_BYTES, order: Sequence[str] = ()
+) -> None:
+    """Write the documents as one Parquet file per shard, shuffled or in the order of columns such as mix_offset."""
+    write_shards(read_dataset(spark, docs), output, max_bytes, order=order)
 
 
 if __name__ == "__main__":

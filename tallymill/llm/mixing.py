@@ -32,14 +32,15 @@ class Mix:
     schedule: DataFrame
 
     def documents(self, offset_column: str | None = None) -> DataFrame:
-        """The mixed corpus in its order, with an unchanged row for each time that a row is taken.
+        """The mixed corpus, with an unchanged row for each time that a row is taken.
 
-        ``offset_column`` names a column for the number of words in the mix before the row.
+        ``offset_column`` names a column for the number of words in the mix before the row, and has the rows
+        sorted by it. Without one the texts are not sorted, since no later step could keep their order.
         """
         rows = packed(self.docs, doc_id=F.col("doc_id"), source=F.col("source"), variant=text_variant())
-        taken = lookup(rows, self.schedule, _DOCUMENT, "inner", nulls_match=True).orderBy("offset")
+        taken = lookup(rows, self.schedule, _DOCUMENT, "inner", nulls_match=True)
         if offset_column:
-            return unpacked(taken.withColumn(offset_column, F.col("offset")), offset_column)
+            return unpacked(taken.orderBy("offset").withColumn(offset_column, F.col("offset")), offset_column)
         return unpacked(taken)
 
     def report(self) -> DataFrame:

@@ -16,7 +16,7 @@ from tallymill.llm.quality_rules import assess_quality
 from tallymill.llm.ranked_search import rank_documents
 from tallymill.llm.repeated_passages import remove_repeated_passages
 from tallymill.llm.rows import text_or_empty
-from tallymill.llm.sharding import write_shards
+from tallymill.llm.sharding import MAX_SHARD_BYTES, write_shards
 from tallymill.llm.token_counts import TokenCounter, count_tokens
 from tallymill.operators.sizing import spread
 from tallymill.sources.catalog import table_path
@@ -58,11 +58,11 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_assignment(spark: SparkSession, data_dir: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """The shard of every document, read back from shards of up to 64 MiB of text written to scratch space."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_corpus_table(spark, data_dir, "documents")
     path = scratch_path(spark, "shards")
-    write_shards(docs, path)
+    write_shards(docs, path, max_bytes)
     # An empty corpus leaves no file to take the schema from.
     schema = docs.select("doc_id").schema.add("n_bytes", "long").add("shard", "string").add("shard_depth", "integer")
     return spark.read.schema(schema).parquet(path).select(*schema.names)

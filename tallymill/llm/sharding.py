@@ -9,9 +9,12 @@ bucket. Slots that are still too full get a further, deeper page, so one large d
 whole directory again and again. It is built from sizes alone, in aggregates that combine before they shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.rows import packed, text_or_empty, unpacked
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_group_position
@@ -27,42 +30,53 @@ _LEAST_DEEPER_BITS = 8
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with the UTF-8 size ``n_bytes`` of its text, its ``shard`` and the ``shard_depth``.
 
-    A shard is named ``s`` and the ``shard_depth`` leading bits of its hashes, such as ``s0110``. Its texts
-    have ``max_bytes`` at most, unless it is a single document that is larger, which is never cut.
+    A shard is named ``s`` and the ``shard_depth`` leading bits of its rows' ``shard_hash``, such as ``s0110``. Its
+    texts have ``max_bytes`` at most, unless they all have one hash, as a single larger document has.
 
-    A null or empty text has no bytes. No bit tells apart rows that share a ``doc_id``, null included. Where
-    they exceed the limit together, they fill overflow shards named ``s0110-0``, ``s0110-1`` and so on. Other
-    columns pass through unless a result column replaces them, and no rows give no shards.
+    Rows that share a ``doc_id``, null included, are numbered, and hashed together with their number. The repeats
+    of a document in a mix are thus spread over the shards. A null or empty text has no bytes. Other columns pass
+    through unless a result column replaces them, and no rows give no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")
-    rows = packed(
-        docs,
-        hash=F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _HASH_BITS),
-        n_bytes=F.octet_length(text_or_empty()).cast("bigint"),
-    )
+    rows = packed(docs, doc_id=F.col("doc_id"), n_bytes=F.octet_length(text_or_empty()).cast("bigint"))
+    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "repeat"), 64 - _HASH_BITS)
+    rows = _with_repeat_numbers(rows).select("row", "n_bytes", hashed.alias("hash"))
     directory = _directory(materialize(rows.drop("row"), "sizes"), max_bytes)
     for bits, page in directory.items():
         entries = page.selectExpr("slot", f"bucket AS bucket{bits}")
         rows = lookup(rows.withColumn("slot", _leading(bits)), entries, ["slot"])
     rows = rows.withColumn("bucket", F.coalesce(*(f"bucket{bits}" for bits in directory)))
     name = "concat('s', substr(bin(shiftleft(1L, bucket.depth) + bucket.prefix), 2)) AS shard"
-    rows = rows.selectExpr("row", "n_bytes", "bucket", name, "bucket.depth AS shard_depth")
+    rows = rows.selectExpr("row", "n_bytes", name, "bucket.depth AS shard_depth", "hash AS shard_hash")
+    return unpacked(rows, "n_bytes", "shard", "shard_depth", "shard_hash")
 
-    overflows = F.expr(f"bucket.bytes > {max_bytes} AND bucket.rows > 1")
-    if not all(page.where(overflows).isEmpty() for page in directory.values()):
-        rows = rows.where(~overflows).unionByName(_in_overflow_shards(rows.where(overflows), max_bytes))
-    return unpacked(rows, "n_bytes", "shard", "shard_depth")
 
+def gather_shards(assigned: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The result of `assign_shards` with each shard's rows in one partition, by ``order`` and then by hash.
 
-def gather_shards(assigned: DataFrame) -> DataFrame:
-    """The result of `assign_shards` with each shard's rows next to each other in one partition."""
-    return assigned.repartition("shard").sortWithinPartitions("shard")
+    The hash alone shuffles a shard, in the same way on every run.
+    """
+    return assigned.repartition("shard").sortWithinPartitions("shard", *order, "shard_hash")
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0) -> None:
+def write_shards(
+    docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0, order: Sequence[str] = ()
+) -> None:
     """Write one Parquet file per shard to the new folder ``path``, in subfolders such as ``shard=s0110``."""
-    gather_shards(assign_shards(docs, max_bytes, seed)).write.partitionBy("shard").parquet(path)
+    gather_shards(assign_shards(docs, max_bytes, seed), order).write.partitionBy("shard").parquet(path)
+
+
+def _with_repeat_numbers(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``doc_id`` as text in ``repeat``, where the first has null. Only repeats are sorted."""
+    repeated = materialize(rows.groupBy("doc_id").count().where("count > 1").drop("count"), "repeated")
+    if repeated.isEmpty():
+        return rows.withColumn("repeat", F.lit(None).cast("string"))
+    bloom = BlockedBloomFilter.of(repeated, "doc_id")
+    repeats = bloom.possible_hits(rows, "doc_id").withColumn("variant", F.xxhash64(F.to_json("row")))
+    numbered = with_group_position(repeats, ["doc_id"], ["variant"], "position", "total")
+    numbered = numbered.select(*rows.columns, F.expr("string(nullif(position, 0)) AS repeat"))
+    return numbered.unionByName(bloom.sure_misses(rows, "doc_id"), allowMissingColumns=True)
 
 
 def _leading(bits: int) -> Column:
@@ -88,23 +102,13 @@ def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 def _page(sizes: DataFrame, least_depth: int, bits: int, max_bytes: int) -> DataFrame:
     """For each slot in use, the shallowest bucket above it that fits the limit or that no bit can split."""
-    rows = sizes.selectExpr(
-        "slot", "n_bytes AS bytes", "1L AS rows", "n_bytes AS largest", "hash AS low", "hash AS high"
-    )
-    combine = {"bytes": F.sum, "rows": F.sum, "largest": F.max, "low": F.min, "high": F.max}
+    rows = sizes.selectExpr("slot", "n_bytes AS bytes", "hash AS low", "hash AS high")
+    combine = {"bytes": F.sum, "low": F.min, "high": F.max}
     totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
     slots = materialize(rows.groupBy("slot").agg(*totals), "slots")
     paths = slots.withColumn("depth", F.explode(F.sequence(F.lit(least_depth), F.lit(bits))))
     paths = paths.withColumn("prefix", F.expr(f"shiftrightunsigned(slot, {bits} - depth)"))
     buckets = paths.groupBy("depth", "prefix").agg(*totals).where(f"bytes <= {max_bytes} OR low = high")
-    buckets = buckets.selectExpr("depth", "prefix", "struct(depth, prefix, bytes, rows, largest) AS bucket")
+    buckets = buckets.selectExpr("depth", "prefix", "struct(depth, prefix) AS bucket")
     above = lookup(paths, materialize(buckets, "buckets"), ["depth", "prefix"], salt_by="slot")
     return above.groupBy("slot", "bytes").agg(F.min("bucket").alias("bucket"))
-
-
-def _in_overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """Deal a bucket's rows into shards of as many rows as fit even if all are as large as its largest."""
-    ordered = rows.withColumn("variant", F.xxhash64("row.text"))
-    numbered = with_group_position(ordered, ["shard"], ["variant"], "position", "total")
-    number = F.expr(f"position DIV greatest({max_bytes} DIV bucket.largest, 1)")
-    return numbered.withColumn("shard", F.concat_ws("-", "shard", number)).select(*rows.columns)

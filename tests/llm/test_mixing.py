@@ -8,7 +8,7 @@ from tallymill.llm.mixing import cycled_weights, mix_sources
 from tallymill.llm.queries import source_mix
 from tests.llm import brute_force
 from tests.llm.support import documents, with_clashing_columns, without_clashing_columns
-from tests.support import Tables, assert_same_rows
+from tests.support import Tables, assert_same_rows, plan_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight int"
@@ -61,6 +61,15 @@ def test_every_stretch_of_the_mix_has_the_target_shares(scattered):
     assert sorted(first_epoch) == list(range(200, 300)) != first_epoch
 
 
+def test_a_very_long_text_is_measured_and_taken_whole_without_sorting_it(spark):
+    docs = [(1, "word " * 300_000, "a"), (2, "two words", "a")]
+    table = documents(spark, docs, SCHEMA)
+    mix = mix_sources(table, cycled_weights(table, [1]))
+    assert_same_rows(mix.report().select("doc_id", "size", "taken"), [(1, 300_000, 300_000), (2, 2, 2)])
+    assert_same_rows(mix.documents(), docs)
+    assert "rangepartitioning" not in plan_of(mix.documents())
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, docs):
     table = documents(spark, docs, SCHEMA)

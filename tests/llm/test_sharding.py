@@ -1,13 +1,14 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.llm.queries import shard_assignment
 from tallymill.llm.sharding import assign_shards, write_shards
 from tests.llm import brute_force
 from tests.llm.support import documents, with_clashing_columns, without_clashing_columns
-from tests.support import Tables, assert_same_rows, grouped
+from tests.support import Tables, assert_same_rows, grouped, rows_of
 
 
 def sized(count: int) -> list[tuple]:
@@ -22,10 +23,10 @@ def test_only_buckets_over_the_limit_are_split(scattered):
     buckets = brute_force.buckets([row[1:] for row in rows], 1000)
     expected = [(doc_id, size, f"s{buckets[bits]}", len(buckets[bits])) for doc_id, bits, size in rows]
     result = without_clashing_columns(assign_shards(with_clashing_columns(docs), 1000))
-    assert_same_rows(result.drop_columns("text"), expected)
+    assert_same_rows(result.drop_columns(["text", "shard_hash"]), expected)
 
 
-def test_rows_that_share_an_id_overflow_within_the_limit(spark):
+def test_rows_that_share_an_id_are_parted_within_the_limit(spark):
     rows = [*sized(30), *[(7, "x" * 300)] * 20, *((None, "y" * size) for size in range(100, 130))]
     result = assign_shards(documents(spark, rows), 1000).collect()
     assert Counter(row[:2] for row in result) == Counter(rows)
@@ -41,18 +42,40 @@ def test_more_data_only_splits_shards_and_each_is_one_file(spark, tmp_path):
     assert {len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("shards/shard=*")} == {1}
 
 
+def test_repeats_are_spread_and_every_run_orders_each_shard_alike(scattered, tmp_path):
+    def shards(rows: list[tuple], folder: str, **order) -> dict[str, list[tuple]]:
+        write_shards(documents(scattered, rows, "doc_id bigint, text string, place int"), f"{tmp_path}/{folder}", 1000, **order)
+        return {file.parent.name: rows_of(pq.ParquetFile(file).read()) for file in tmp_path.glob(f"{folder}/*/*.parquet")}
+
+    rows = [(*row, place) for place, row in enumerate(sized(100) * 3)]
+    first = shards(rows, "first")
+    assert first == shards(rows[::-1], "second")
+    assert len({(row[0], name) for name, shard in first.items() for row in shard}) > 280
+    ordered = shards(rows, "ordered", order=["place"])
+    assert ordered == {name: sorted(shard, key=lambda row: row[2]) for name, shard in first.items()} != first
+
+
+def test_the_query_splits_as_one_bit_at_a_time_would(spark, given_dir):
+    docs = spark.read.parquet(f"{given_dir}/documents.parquet")
+    rows = docs.selectExpr("doc_id", "left(lpad(bin(xxhash64(0, doc_id)), 64, '0'), 62)", "octet_length(text)").collect()
+    buckets = brute_force.buckets([row[1:] for row in rows], 30_000)
+    expected = [(doc_id, size, f"s{buckets[bits]}", len(buckets[bits])) for doc_id, bits, size in rows]
+    assert len(set(buckets.values())) > 50
+    assert_same_rows(shard_assignment(spark, given_dir, 30_000), expected)
+
+
 def test_no_rows_and_no_room(spark):
     assert assign_shards(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="max_bytes"):
         assign_shards(documents(spark, []), 0)
 
 
-def test_the_query_reports_on_written_shards_that_hold_every_text(spark, given_dir, empty_dir):
+def test_the_query_reports_on_written_shards_that_hold_whole_rows(spark, given_dir, empty_dir):
     result = shard_assignment(spark, given_dir)
     assert [file.split("/")[-2] for file in result.inputFiles()] == ["shard=s"]
-    stored = spark.read.parquet(*result.inputFiles()).select("doc_id", "text")
-    assert_same_rows(stored, [(doc.doc_id, doc.text) for doc in Tables(given_dir).documents])
-    assert result.dtypes == assign_shards(stored).drop("text").dtypes
+    stored = spark.read.parquet(*result.inputFiles()).drop("n_bytes", "shard_depth", "shard_hash")
+    assert_same_rows(stored, Tables(given_dir).documents)
+    assert result.dtypes == assign_shards(stored.select("doc_id", "text")).drop("text", "shard_hash").dtypes
     assert shard_assignment(spark, empty_dir).count() == 0
 
 
