@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gather all rows in shards of bounded size, named in the column ``shard``."""
+    """Deal all rows, the repeats of a document apart, into shuffled shards of bounded size, named in ``shard``."""
     return gather_shards(assign_shards(docs))
 
 
@@ -70,7 +70,7 @@ def main() -> None:
     parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
     shards = run(build_session("corpus-pipeline"), arguments.tables)
-    shards.write.partitionBy("shard").parquet(arguments.output)
+    gather_shards(shards).write.partitionBy("shard").parquet(arguments.output)
 
 
 if __name__ == "__main__":
