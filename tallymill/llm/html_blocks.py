@@ -1,14 +1,23 @@
-"""Flatten one HTML page into blocks of text, in a single pass that tolerates any markup."""
+"""Flatten one HTML page into blocks of text and measure them, in a single pass that tolerates any markup.
+
+Nothing here decides what is kept. Sites name their parts as they please, so a name is only reported together with
+what the named element holds, and the classifier learns when to believe it.
+"""
 
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
-BLOCK_TYPE = (
-    "struct<text string, words int, link_density double, tag_kind int, furniture int, article_mark int, in_lead int>"
+# What markup may call an element, from the surest sign of a page's furniture to the surest sign of its article.
+ROLES = ("furniture", "suspect", "frame", "column", "article")
+
+MEASURES = (
+    *("words", "link_density", "tag_kind"),
+    *("group_link_density", "group_heading", "fullness", "title_apart", "title_focus"),
+    *(f"{role}_{measure}" for role in ROLES for measure in ("share", "heading")),
+    *("suspect_words", "suspect_is_section", "innermost_role", "untitled_role", "article_elsewhere"),
 )
 
 _MARKUP = re.compile(
@@ -29,7 +38,8 @@ _INLINE = set(
     small span strike strong sub sup time tt u var wbr""".split()
 )
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}}
-_CONTAINERS = set("article body div main section td".split())
+_CONTAINERS = set("article aside body div footer form header main nav section td".split())
+_CODE = {"code", "pre"}
 _LIST_ITEM, _PARAGRAPH, _HEADING, _MAIN_HEADING = range(1, 5)
 _TAG_KINDS = {
     "li": _LIST_ITEM,
@@ -38,149 +48,167 @@ _TAG_KINDS = {
     "h1": _MAIN_HEADING,
 }
 
-# Tags, and words in class names, ids and roles, that sites commonly give to what surrounds an article.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav".split())
-_FURNITURE_NAMES = _FURNITURE_TAGS | set(
-    """ad ads adsense adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs colophon
-    comment comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot gdpr
-    legal login masthead modal navbar navigation newsletter notice pager pagination popup promo rail recommended
-    related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored
-    subscribe teaser toolbar topbar widget""".split()
-)
-# Those that they give to the article itself (2) and to the column around it (1).
-_ARTICLE_NAMES = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
+# Tags, and words in class names, ids and ARIA roles, by the role that they suggest. The suspect words are also
+# everyday topics, and frames may hold a title or a whole page.
+_NAMES = {
+    "furniture": """ad ads adsense adv advert advertisement adverts aside breadcrumb breadcrumbs button colophon comment
+        comments complementary consent contentinfo cookie dialog disqus footer gdpr login masthead modal nav navbar
+        newsletter pager pagination popup promo replies reply respond sidebar signup sponsored subscribe teaser toolbar
+        topbar widget""",
+    "suspect": """advertising alert banner cookies copyright disclaimer discussion foot legal menu navigation notice
+        rail recommended related responses search share sharing side social sponsor""",
+    "frame": "form header",
+    "column": "content main",
+    "article": "article entry post story",
+}
+_ROLE_OF = {name: ROLES.index(role) for role, names in _NAMES.items() for name in names.split()}
+_FURNITURE, _SUSPECT, _, _COLUMN, _ARTICLE = range(len(ROLES))
 # A class name with one of these words describes a state, as in "has-sidebar" or "category-social".
 _STATE_NAMES = set("category has is no tag with without".split())
 
-# How many times the words count in a container with a lesser heading and with the main one.
-_HEADING_WEIGHTS = {_HEADING: 2, _MAIN_HEADING: 6}
-# A title with fewer words around it stands in a header, and the article is the container around that.
+# A title with fewer words around it stands in a header, and belongs to the container around that.
 _HEADER_WORDS = 30
+_ABSENT = -1
 
 
-@dataclass(eq=False)
-class _Container:
-    """An element that groups blocks, with the number of blocks and of unlinked words anywhere inside it."""
-
-    parent: "_Container | None"
-    blocks: int = 0
-    words: float = 0
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An element, with counts of the text anywhere inside it. ``words`` are those outside links."""
 
-
-class _Element(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
-
-    container: _Container
+    parent: "_Element | None" = None
     tag: str = ""
     tag_kind: int = 0
+    roles: frozenset[int] = frozenset()
     link: bool = False
-    furniture: frozenset[str] = frozenset()
-    article_mark: int = 0
-
-
-@dataclass(eq=False)
-class _Block:
-    text: str
-    words: int
-    link_density: float
-    element: _Element
-
-
-def text_blocks(page: str) -> list[tuple]:
-    """The page's blocks in order, as `BLOCK_TYPE`. A block ends at every tag that is not inline.
+    hidden: bool = False
+    code: bool = False
 
-    - ``link_density`` is the share of its characters inside links.
-    - ``furniture`` says that its markup names a menu, advert or the like.
-    - ``article_mark`` is how clearly its markup names the article.
-    - ``in_lead`` says that it is one of the page's `_leading_blocks`.
+    blocks: int = 0
+    all_words: int = 0
+    words: float = 0
+    heading: int = 0
+    own_words: float = 0
+    words_by_title: float = 0
+
+    group: "_Element | None" = None
+    titled: "_Element | None" = None
+    named: tuple = (None,) * len(ROLES)
+    innermost_role: int = _ABSENT
+    most_own_words: float = 0
+
+
+def text_blocks(page: str) -> list[tuple[str, tuple]]:
+    """The page's visible blocks in order, each with its `MEASURES`, which are -1 where they do not apply.
+
+    A block ends at every tag that is not inline, and at inline furniture. Its ``link_density`` is the share of its
+    characters inside links. Its *group* is the nearest container of several blocks. All other counts and shares are
+    of words outside links, and a ``heading`` is the highest kind of tag in an element.
+
+    - ``fullness`` compares the most text that a group around it has of its own with the most on the page.
+    - ``title_apart`` counts the words that the nearest main heading has around it in a group without the block.
+      If there are few, ``title_focus`` is the share of the page's blocks outside the group that holds both.
+    - For each of the `ROLES`, the nearest element so named has a ``share`` of the page and a ``heading``.
+      ``untitled_role`` is the first for which that is not the main heading.
+    - ``article_elsewhere`` is the page's share in its largest named article or column, if the block is outside it.
     """
-    containers, blocks = [_Container(None)], []
-    for pieces in _block_pieces(page, containers):
+    elements, blocks = [page_element := _Element()], []
+    for pieces in _block_pieces(page, elements):
         if words := "".join(text for text, _ in pieces).split():
             linked = sum(len("".join(text.split())) for text, element in pieces if element.link)
             element = next(element for text, element in pieces if text.strip())
-            blocks.append(_Block(" ".join(words), len(words), linked / sum(map(len, words)), element))
-
-    lead = set(_leading_blocks(containers, [block for block in blocks if not block.element.furniture]))
-    return [
-        (block.text, block.words, block.link_density, block.element.tag_kind)
-        + (int(bool(block.element.furniture)), block.element.article_mark, int(block in lead))
-        for block in blocks
-    ]
-
-
-def _leading_blocks(containers: list[_Container], blocks: list[_Block]) -> list[_Block]:
-    """The most clearly named blocks and a title right before them, or if none is named those of the fullest part."""
-    if clearest := max((block.element.article_mark for block in blocks), default=0):
-        named = [block for block in blocks if block.element.article_mark == clearest]
-        before = blocks[: blocks.index(named[0])][-1:]
-        titles = [block for block in before if block.element.tag_kind == _MAIN_HEADING and block.element.article_mark]
-        return titles + named
-    fullest = _fullest_part(containers, blocks)
-    return [block for block in blocks if block.element.container in fullest]
-
-
-def _fullest_part(containers: list[_Container], blocks: list[_Block]) -> set[_Container]:
-    """The container with the most unlinked text of its own, and all containers inside it.
-
-    A container of a single block leaves it to its parent. One with a heading weighs more, and also owns the
-    text of the containers inside it. ``containers`` are listed after their parents.
-    """
-    for block in blocks:
-        block.element.container.blocks += 1
-        block.element.container.words += block.words * (1 - block.link_density)
-    for container in reversed(containers[1:]):
-        container.parent.blocks += container.blocks
-        container.parent.words += container.words
-    owners, weights = {containers[0]: containers[0]}, Counter()
-    for container in containers[1:]:
-        owners[container] = container if container.blocks > 1 else owners[container.parent]
-    for block in blocks:
-        weights[owners[block.element.container]] += block.words * (1 - block.link_density)
-    for block in blocks:
-        owner, kind = block.element.container, block.element.tag_kind
-        while kind == _MAIN_HEADING and owner.words < _HEADER_WORDS and owner.parent:
-            owner = owner.parent
-        # A main heading that only the whole page gives text to is the site's name.
-        if owner is block.element.container or owner.blocks < len(blocks):
-            weights[owner] = max(weights[owner], _HEADING_WEIGHTS.get(kind, 0) * owner.words)
-
-    part = {owner for owner, _ in weights.most_common(1)}
-    for container in containers:
-        if container.parent in part:
-            part.add(container)
-    return part
-
-
-def _block_pieces(page: str, containers: list[_Container]) -> Iterator[list[tuple[str, _Element]]]:
-    """Each block as its pieces of decoded text, with the innermost element around each. Adds to ``containers``."""
-    stack, open_tags, pieces = [_Element(containers[0])], Counter(), []
-
-    def close(tag: str) -> None:
-        remaining = max(open_tags[tag] - 1, 0)
+            blocks.append((" ".join(words), len(words), linked / sum(map(len, words)), element))
+    _add_up(elements, blocks)
+    page_words = page_element.words or 1
+    most_own_words = max(element.own_words for element in elements) or 1
+    articles, columns = ([element for element in elements if role in element.roles] for role in (_ARTICLE, _COLUMN))
+    largest = max(articles or columns, key=lambda element: element.words, default=None)
+    inside_largest = {largest}
+    for element in elements[1:]:
+        if element.parent in inside_largest:
+            inside_largest.add(element)
+
+    def measures(element: _Element) -> Iterator[float]:
+        group, titled, suspect = element.group, element.titled, element.named[_SUSPECT]
+        yield from (element.tag_kind, 1 - group.words / group.all_words, group.heading)
+        yield group.most_own_words / most_own_words
+        if titled:
+            yield titled.words_by_title
+            yield (1 - titled.blocks / len(blocks)) * (titled.words_by_title < _HEADER_WORDS)
+        else:
+            yield from (_ABSENT, _ABSENT)
+        for named in element.named:
+            yield from (named.words / page_words, named.heading) if named else (_ABSENT, _ABSENT)
+        yield from (suspect.words / suspect.blocks, suspect.tag == "section") if suspect else (_ABSENT, _ABSENT)
+        yield element.innermost_role
+        untitled = (role for role, named in enumerate(element.named) if named and named.heading < _MAIN_HEADING)
+        yield next(untitled, len(ROLES))
+        yield _ABSENT if largest is None or element in inside_largest else largest.words / page_words
+
+    return [(text, (words, density, *map(float, measures(element)))) for text, words, density, element in blocks]
+
+
+def _add_up(elements: list[_Element], blocks: list[tuple]) -> None:
+    """Fill in the counts and the nearest ancestors of ``elements``, which are listed after their parents."""
+    for _, words, link_density, element in blocks:
+        element.blocks += 1
+        element.all_words += words
+        element.words += words * (1 - link_density)
+        element.heading = element.tag_kind
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.blocks += element.blocks
+        parent.all_words += element.all_words
+        parent.words += element.words
+        parent.heading = max(parent.heading, element.heading)
+        if element.heading == _MAIN_HEADING and element.blocks > 1:
+            parent.words_by_title = max(parent.words_by_title, element.words)
+
+    for element in elements:
+        parent = element.parent or element
+        is_group = element is parent or (element.tag in _CONTAINERS and element.blocks > 1)
+        element.group = element if is_group else parent.group
+        has_title = element.heading == _MAIN_HEADING and (element.words >= _HEADER_WORDS or element is parent)
+        element.titled = element if is_group and has_title else parent.titled
+        element.named, element.innermost_role = parent.named, min(element.roles, default=parent.innermost_role)
+        if element.roles:
+            element.named = tuple(element if role in element.roles else far for role, far in enumerate(parent.named))
+    for _, words, link_density, element in blocks:
+        element.group.own_words += words * (1 - link_density)
+    for element in elements:
+        element.most_own_words = max(element.own_words, (element.parent or element).most_own_words)
+
+
+def _block_pieces(page: str, elements: list[_Element]) -> Iterator[list[tuple[str, _Element]]]:
+    """Each block as its pieces of decoded text, with the innermost element around each. Adds to ``elements``."""
+    stack, open_tags, pieces = [elements[0]], Counter(), []
+
+    def close(tag: str) -> _Element | None:
+        closed, remaining = None, max(open_tags[tag] - 1, 0)
         while open_tags[tag] > remaining:
-            open_tags[stack.pop().tag] -= 1
+            closed = stack.pop()
+            open_tags[closed.tag] -= 1
+        return closed
 
     for text, closing, tag, attributes in _tokens(page):
-        if text := text + " " * (tag == "br"):
+        if (text := text + " " * (tag == "br")) and not stack[-1].hidden:
             # Numbers of over seven digits are all beyond Unicode, and Python refuses to read very long ones.
             pieces.append((html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), stack[-1]))
         if not tag:
             continue
-        if tag not in _INLINE and pieces:
-            yield pieces
-            pieces = []
+        element = None
         if closing:
-            close(tag)
+            element = close(tag)
         elif tag not in _EMPTY and tag not in _NO_TEXT:
             if tag == "a" or tag not in _INLINE:
                 close("a" if tag == "a" else "p")
             while tag in _ENDED_BY.get(stack[-1].tag, ()):
                 close(stack[-1].tag)
-            stack.append(_opened(stack[-1], tag, attributes))
-            if tag in _CONTAINERS:
-                containers.append(stack[-1].container)
+            stack.append(element := _opened(stack[-1], tag, attributes))
+            elements.append(element)
             open_tags[tag] += 1
+        if pieces and (tag not in _INLINE or (element and element.roles)):
+            yield pieces
+            pieces = []
     yield pieces
 
 
@@ -199,25 +227,21 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
-    if tag in _INLINE:
-        return parent._replace(tag=tag, link=parent.link or (tag == "a" and "href" in attributes.lower()))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = {tag} if tag in _FURNITURE_TAGS or tag in _ARTICLE_NAMES else set()
-    if tag not in ("html", "body"):
+    code, names = parent.code or tag in _CODE, {tag}
+    # The classes of a page describe its layout, and those in a listing its syntax.
+    if values and tag not in ("html", "body") and not code:
         for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
             parts = {part.lower() for part in _NAME_PART.findall(name)}
             names |= set() if parts & _STATE_NAMES else parts
-    mark = max((_ARTICLE_NAMES.get(name, 0) for name in names), default=0)
-    own = names & _FURNITURE_NAMES
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        own.add("hidden")
-    if max(mark, parent.article_mark) == 2:
-        # An article's own header holds its title.
-        own.discard("header")
-    # Some sites wrap the whole page in a form, or the main column in something named after its sidebar.
-    inherited = parent.furniture - {"form"} if mark else parent.furniture
-    if "main" in (tag, values.get("role")):
-        inherited = frozenset()
-    container = _Container(parent.container) if tag in _CONTAINERS else parent.container
-    mark = max(mark, parent.article_mark)
-    return _Element(container, tag, _TAG_KINDS.get(tag, 0), parent.link, inherited | own, mark)
+    roles = frozenset(_ROLE_OF[name] for name in names if name in _ROLE_OF)
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    return _Element(
+        parent,
+        tag,
+        parent.tag_kind if tag in _INLINE else _TAG_KINDS.get(tag, 0),
+        roles & {_FURNITURE} if tag in _INLINE else roles,
+        parent.link or (tag == "a" and "href" in values),
+        parent.hidden or (hidden and tag not in ("html", "body")),
+        code,
+    )

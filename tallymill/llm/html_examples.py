@@ -1,21 +1,22 @@
 """The small labelled table that the default block classifier learns from.
 
 The pages are invented. They put filler text into the layouts that sites commonly use, with the parts named by
-HTML5 tags, by class names, or not at all. Pages labelled by hand from a real crawl can be used instead, or
-added to these.
+HTML5 tags, by class names, or not at all. Some names mislead: wrappers are called after the sidebar beside the
+article, sections after their topics, and teasers are articles. Pages labelled by hand from a real crawl can be used
+instead, or added to these.
 """
 
+import itertools
 import random
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.literals import literal_table
 
-_TAGS = {"article": "article", "main": "main", "menu": "nav", "sidebar": "aside", "masthead": "header"}
+_TAGS = {"article": "article", "main": "main", "menu": "nav", "sidebar": "aside", "header": "header"}
 
 
-def example_pages(spark: SparkSession, count: int = 450, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
     """``count`` pages with their ``html`` and ``main_blocks``, the texts of the article's blocks in order."""
     writers = [_PageWriter(random.Random(f"{seed} {number}"), number % 3) for number in range(count)]
     rows = [(writer.page(), writer.main_blocks) for writer in writers]
@@ -27,74 +28,103 @@ class _PageWriter:
 
     def __init__(self, draw: random.Random, naming: int):
         self.draw, self.naming = draw, naming
-        self.clutter = draw.choice([0.1, 0.6, 0.6, 0.9])
+        self.clutter = draw.choice([0.05, 0.3, 0.6, 0.9])
+        # Only markup can tell an article of a few words from its surroundings.
+        self.brief = naming and draw.random() < 0.25
         self.main_blocks: list[str] = []
+        self.serial = itertools.count()
 
     def page(self) -> str:
-        menu = self.part("menu", self.links())
-        top = self.some(self.box("cookie-notice", "p"), self.box("masthead", "h1", "p"), menu, menu)
-        column = self.some(self.box("ad", "span")) + self.article()
-        column += self.some(self.box("related", "h2", "ul"), self.comments())
-        if self.draw.random() < 0.5:
-            column = self.part("main", column)
-        sides = self.box("sidebar", "h2", "p", "ul", "li"), self.box("newsletter", "h2", "p", "label")
-        return f"<html><body>{top}{column}{self.some(*sides, self.box('footer', 'ul', 'p', 'span'))}</body></html>"
+        menu, advert = self.part("menu", self.links()), self.box("ad", "span")
+        top = self.some(self.box(self.pick("cookie", "notice"), "p"), self.box("header", "h1", "small"), menu, menu)
+        below = self.box("related", "h2", "ul"), self.teasers(), self.comments(), self.box("form", "h2", "label")
+        column = self.some(advert) + (self.article() if self.draw.random() < 0.97 else "") + self.some(*below)
+        column = self.wrapped(column, "main", 0.5)
+        sides = [self.box(self.pick("sidebar", "side"), "h2", "p", "ul", "li"), self.box("newsletter", "h2", "p")]
+        middle = self.some(sides.pop(self.draw.randrange(2))) + column + self.some(*sides)
+        if not self.brief:
+            middle = self.wrapped(middle, self.pick("content-sidebar", "right-sidebar", "social-page", "form"), 0.3)
+        middle = self.wrapped(middle, self.pick("page", "page", "content"), 0.3)
+        return f"<html><body>{top}{middle}{self.some(self.box('footer', 'ul', 'p', 'small'))}</body></html>"
 
     def article(self) -> str:
-        # Only markup can tell an article of a few words from its surroundings.
-        title = self.draw.choice(["h1", "h1", "h1", "h2", None])
-        brief = self.naming and self.draw.random() < 0.3
-        paragraph = self.draw.choice(["p", "p", "p", "div"])
+        title, paragraph = self.pick("h1", "h1", "h1", "h2", None), self.pick("p", "p", "p", "div")
         parts = [self.block(title, 1, 12)] if title else []
-        parts.append(self.block(self.draw.choice([paragraph, "span"]), *((1, 12) if brief else (40, 150))))
-        shapes = [*[(paragraph, 15, 200)] * 5, *[(paragraph, 1, 14)] * 2, ("h2", 1, 8), ("blockquote", 4, 50)]
-        for _ in range(0 if brief else self.draw.randint(2, 9)):
-            match self.draw.choice([*["block"] * 14, "list", "table", "section", "advert", "links", "links"]):
+        if title and self.draw.random() < 0.25:
+            parts[0] += self.block(self.pick("p", "div", "h2"), 1, 15)
+        if not self.brief and self.draw.random() < 0.15:
+            parts.append(self.section(paragraph) + self.section(paragraph))
+        else:
+            parts.append(self.block(self.pick(paragraph, paragraph, "span"), *((1, 12) if self.brief else (25, 150))))
+        shapes = [*[(paragraph, 15, 90)] * 4, (paragraph, 90, 300), *[(paragraph, 1, 14)] * 2, ("h2", 1, 8), ("blockquote", 4, 50)]
+        for _ in range(0 if self.brief else self.pick(0, 1, 2, 3, 5, 7, 9)):
+            match self.pick(*["block"] * 12, "list", "table", "section", "section", "section", "box", "box", "links"):
                 case "list":
                     parts.append(f"<ul>{''.join(self.block('li', 1, 15) for _ in range(3))}</ul>")
                 case "table":
                     parts.append(f"<table><tr>{self.block('td', 1, 4)}{self.block('td', 1, 30)}</table>")
                 case "section":
-                    parts.append(f"<section>{self.block('h2', 1, 8)}{self.block(paragraph, 15, 200)}</section>")
-                case "advert" if self.naming:
-                    parts.append(self.box("ad", "h2", "p", "span", named=1))
+                    parts.append(self.section(paragraph))
+                case "box" if self.naming:
+                    parts.append(self.box(self.pick("ad", "sidebar", "notice", "form"), "h2", "p", "label", named=1))
                 case "links":
                     parts.append(self.links())
                 case _:
-                    parts.append(self.block(*self.draw.choice(shapes)))
-        if title == "h1" and self.draw.random() < 0.3:
-            parts = [f"<div>{parts[0]}</div><div>{''.join(parts[1:])}</div>"]
+                    parts.append(self.block(*self.pick(*shapes)))
+        if title and self.draw.random() < 0.35:
+            body = self.wrapped("".join(parts[1:]), self.pick("entry-content", "text"), 0.7)
+            parts = [self.part(self.pick("header", "title"), parts[0]), body]
         # Link lists and their captions often share the article's container, where only their shape gives them away.
         parts.append(self.maybe(f"<h3>{self.filler(1, 3)}</h3>{self.links()}", 0.25))
-        if not self.naming and self.draw.random() < 0.4:
+        parts.append(self.maybe(self.comments(), 0.15 if self.naming else 0))
+        if not self.naming and self.draw.random() < 0.25:
             parts = [self.filler(1, 8), self.links(), *parts, self.links(), self.filler(2, 12)]
-        name = self.draw.choice(["article", "article", "content"])
-        return self.part(name, "".join(parts), named=0.9 if title == "h1" and not brief else 1)
+        name = self.pick("article", "article", "content", "article" if self.brief else "post social-topic")
+        if title == "h1" and self.naming and not self.brief and self.draw.random() < 0.15:
+            credits = self.maybe(f"<p>{self.filler(3, 30)}</p>", 0.7)
+            return self.part("content", parts[0] + self.part("entry", "".join(parts[1:])) + credits)
+        return self.part(name, "".join(parts), named=0.85 if title == "h1" and not self.brief else 1)
+
+    def section(self, paragraph: str) -> str:
+        """A part of the article, which may be called after a topic that sounds like furniture."""
+        inside = self.block("h2", 1, 8) if self.draw.random() < 0.8 else ""
+        inside += "".join(self.block(paragraph, 12, 100) for _ in range(self.draw.randint(1, 3)))
+        return f"<section id='{self.pick('legal', 'more') if self.naming else ''}'>{inside}</section>"
 
     def block(self, tag: str, least: int, most: int) -> str:
         """A block of the article. Some paragraphs and titles begin with a link."""
         words = self.filler(least, most).split()
         self.main_blocks.append(" ".join(words))
-        linked = self.draw.randint(1, 8) if tag in ("p", "h1") and self.draw.random() < 0.25 else 0
+        linked = self.draw.randint(1, 8) if tag in ("p", "h1") and self.draw.random() < 0.2 else 0
         return f"<{tag}><a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
+    def teasers(self) -> str:
+        def teaser() -> str:
+            title = self.pick("<h2><a href='/'>{}</a></h2>", "<h2><a href='/'>{}</a></h2>", "<h2>{}</h2>", "")
+            return self.part("article", f"{title.format(self.filler(2, 9))}<p>{self.filler(4, 25)}</p>")
+
+        return "".join(teaser() for _ in range(0 if self.brief else self.pick(0, 0, 1, 1, 3)))
+
     def comments(self) -> str:
-        author = self.maybe("<div><a href='/'>{}</a></div>", 0.7)
-        texts = (self.filler(2, self.draw.choice([30, 200])) for _ in range(self.draw.randrange(4)))
-        comments = (self.part("comment", f"{author.format(self.filler(1, 2))}<p>{text}</p>") for text in texts)
-        return self.part("comments", "".join(comments))
+        author = self.pick("<div><a href='/'>{}</a></div>", "<div>{}</div>", "")
+        texts = (self.filler(2, self.pick(30, 30, 120)) for _ in range(self.draw.randrange(4)))
+        item = self.pick("item", "comment", "article")
+        comments = (self.part(item, f"{author.format(self.filler(1, 4))}<p>{text}</p>") for text in texts)
+        caption = self.maybe(f"<h3>{self.filler(1, 3)}</h3>", 0.4)
+        return self.part(self.pick("comments", "comments", "discussion"), caption + "".join(comments))
 
     def box(self, name: str, *tags: str, named: float = 0.85) -> str:
         """A part that is not the article, with some of these elements. Not every site names them all."""
 
         def element(tag: str) -> str:
-            return self.links() if tag == "ul" else f"<{tag}>{self.filler(1, 6 if tag[0] in 'hl' else 50)}</{tag}>"
+            most = 50 if tag in ("p", "span") else 8
+            return self.links() if tag == "ul" else f"<{tag}>{self.filler(1, most)}</{tag}>"
 
         return self.part(name, "".join(self.maybe(element(tag), 0.7) for tag in tags), named)
 
     def links(self) -> str:
-        items = (f"<li><a href='/'>{self.filler(1, 5)}</a></li>" for _ in range(self.draw.randint(2, 5)))
-        return f"<ul>{''.join(items)}</ul>"
+        items = [f"<a href='/'>{self.filler(1, 5)}</a>" for _ in range(self.draw.randint(2, 5))]
+        return f"<ul><li>{'<li>'.join(items)}</ul>" if self.draw.random() < 0.75 else f"<div>{' | '.join(items)}</div>"
 
     def part(self, name: str, inside: str, named: float = 1.0) -> str:
         if not self.naming or self.draw.random() > named:
@@ -103,12 +133,18 @@ class _PageWriter:
             return f"<{_TAGS[name]}>{inside}</{_TAGS[name]}>"
         return f"<div class='{name}'>{inside}</div>"
 
+    def wrapped(self, inside: str, name: str, chance: float) -> str:
+        return self.part(name, inside) if self.draw.random() < chance else inside
+
     def some(self, *parts: str) -> str:
         return "".join(self.maybe(part, self.clutter) for part in parts)
 
     def maybe(self, markup: str, chance: float) -> str:
         return markup if self.draw.random() < chance else ""
 
+    def pick(self, *choices):
+        return self.draw.choice(choices)
+
     def filler(self, least: int, most: int) -> str:
-        count = self.draw.randint(least, most)
-        return " ".join("".join(self.draw.choices(string.ascii_lowercase, k=5)) for _ in range(count))
+        """Only the number of words matters, and that no two texts are equal."""
+        return " ".join([f"{next(self.serial):03d}"] * self.draw.randint(least, most))

@@ -2,8 +2,9 @@
 
 A page is flattened into blocks. Each is described by its word count and link density and those of the blocks
 before and after it (Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features",
-2010), and by what the markup around it is called, without which a two-word paragraph cannot be told from an
-advert. Python only cuts the blocks; the tree runs as a Spark expression, and nothing is shuffled.
+2010). That cannot tell a two-word paragraph from an advert, or a long comment from the article, so the same counts
+are also summed over the elements around the block, named and unnamed. Python only cuts and measures the blocks; the
+tree runs as a Spark expression, and nothing is shuffled.
 """
 
 import numpy as np
@@ -14,26 +15,26 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallymill.functions.columns import with_computed
-from tallymill.llm.html_blocks import BLOCK_TYPE, text_blocks
+from tallymill.llm.html_blocks import MEASURES, text_blocks
 from tallymill.llm.html_examples import example_pages
 from tallymill.llm.rows import packed, unpacked
 from tallymill.llm.texts import map_texts
 from tallymill.llm.trees import Forest, fit_tree
 
-# Each feature is a field of the block itself (0), of the one before (-1) or of the one after (1).
+# Each feature is a measure of the block itself (0), of the one before (-1) or of the one after (1).
 FEATURES = (
-    *((step, field) for step in (0, -1, 1) for field in ("words", "link_density")),
-    *((0, field) for field in ("tag_kind", "furniture", "article_mark", "in_lead")),
+    *((0, measure) for measure in MEASURES),
+    *((step, measure) for step in (-1, 1) for measure in ("words", "link_density")),
 )
 
 
 def fit_block_classifier(
-    labelled: DataFrame, *, depth: int = 8, min_gain: float = 2.0, max_blocks: int = 200_000
+    labelled: DataFrame, *, depth: int = 14, min_gain: float = 4.0, max_blocks: int = 200_000
 ) -> Forest:
     """Grow a tree from pages with their ``html`` and ``main_blocks``, the texts of the blocks to keep.
 
-    Up to ``max_blocks`` blocks are used, chosen by hash. Pages with null labels are ignored. ``min_gain``
-    prunes the tree as in `fit_tree`.
+    Up to ``max_blocks`` blocks are used, chosen by hash. Pages with null labels are ignored, and it is an error
+    if no block is left. ``min_gain`` prunes the tree as in `fit_tree`.
     """
     pages = _with_blocks(labelled.select("html", "main_blocks").where("main_blocks IS NOT NULL"))
 
@@ -43,6 +44,8 @@ def fit_block_classifier(
 
     examples = pages.select(F.inline(F.transform("blocks", example)))
     sample = examples.orderBy(F.xxhash64("features", "is_main")).limit(max_blocks).toArrow()
+    if not len(sample):
+        raise ValueError("there are no labelled blocks to learn from")
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_tree(features, np.asarray(sample["is_main"]), depth, min_gain)
 
@@ -64,7 +67,7 @@ def extract_main_text(pages: DataFrame, classifier: Forest | None = None) -> Dat
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
-    result_type = f"array<{BLOCK_TYPE}>"
+    result_type = "array<struct<text string, measures array<float>>>"
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def cut(htmls: pa.Array) -> pa.Array:
@@ -75,4 +78,5 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
 
 def _features(blocks: Column, at: Column) -> list[Column]:
     """The `FEATURES` of the block at an index. The ends of the page count as blocks without words."""
-    return [F.coalesce(F.get(blocks, at + step)[field].cast("double"), F.lit(0.0)) for step, field in FEATURES]
+    measures = {step: F.get(blocks, at + step).measures for step in (-1, 0, 1)}
+    return [F.coalesce(measures[step][MEASURES.index(name)], F.lit(0.0)) for step, name in FEATURES]

@@ -1,12 +1,15 @@
 import html
 import re
+from collections import Counter
 
 import pytest
 
+from tallymill.llm import html_extraction
 from tallymill.llm.html_blocks import text_blocks
 from tallymill.llm.html_examples import example_pages
 from tallymill.llm.html_extraction import extract_main_text, fit_block_classifier
 from tallymill.llm.queries import main_texts
+from tests.llm import layouts
 from tests.llm.support import documents, prose, with_clashing_columns, without_clashing_columns
 from tests.support import Tables, assert_same_rows
 
@@ -36,6 +39,16 @@ PAGES = [
     ("<article><script>a='</p>'</script><!-- <p>no --><p title='a>b'>1 < 2<style>p{}</style><p hidden>no", "1 < 2"),
     (f"<article><p>&#{'9' * 5000};<![if x]></i></div> cut <a href='", "\ufffd cut"),
     ("<article>" + "<div>" * 20_000 + f"<p>{FIRST}" * 2000, " ".join([FIRST] * 2000)),
+    (f"<div class=content-sidebar-wrap><article>{BODY}</article><aside><p>{ASIDE}</aside></div>", TEXT),
+    (f"<div class='page right-sidebar'><article>{BODY}</article></div>", TEXT),
+    (f"<div class='page right-sidebar'><div>{BODY}</div><div class=sidebar><p>{ASIDE}</div></div>", TEXT),
+    (f"<article id=social-media-history>{BODY}</article>", TEXT),
+    (f"<main><div class=content>{BODY}</div></main><article><h2>Next</h2><p>{prose(4, 15)}</article>", TEXT),
+    (f"<main><div class=content>{BODY}</div><article><p>{prose(4, 8)}</article></main>", TEXT),
+    (f"<article>{BODY}<section id=discussion><h2>Debate</h2><p>{ASIDE}</section></article>", f"{TEXT} Debate {ASIDE}"),
+    (f"<article>{BODY}<p>Up <span class=ad>Buy now</span> to<span hidden>day</span> here.", f"{TEXT} Up to here."),
+    (f"<article>{BODY}<div id=disqus_thread><p>{ASIDE}<p>{prose(4, 90)}</div></article>", TEXT),
+    (f"<article>{BODY}<pre>x = 1 <span class=comment># one</span></pre></article>", f"{TEXT} x = 1 # one"),
 ]
 
 
@@ -54,9 +67,36 @@ def test_layouts_and_broken_markup(scattered, classifier):
 
 def test_accuracy_on_held_out_examples(spark, classifier):
     pages = extract_main_text(example_pages(spark, 150, seed=1), classifier).collect()
-    pairs = [(set(page.text.split()), set(" ".join(page.main_blocks).split())) for page in pages]
-    common = sum(len(found & wanted) for found, wanted in pairs)
-    assert common >= 0.98 * max(sum(map(len, side)) for side in zip(*pairs))
+    pairs = [(Counter(page.text.split()), Counter(" ".join(page.main_blocks).split())) for page in pages]
+    common = sum((found & wanted).total() for found, wanted in pairs)
+    assert common >= 0.98 * max(sum(map(Counter.total, side)) for side in zip(*pairs))
+
+
+def kept_words(spark, classifier, strip=str) -> tuple[list[str], int]:
+    """The words extracted from the hand-written layouts, and how many words their articles have."""
+    pages = [strip(layouts.filled(layout)) for layout in layouts.LAYOUTS.values()]
+    found = extract_main_text(documents(spark, zip(pages), "html string"), classifier).collect()
+    return [word for page in found for word in page.text.split()], "".join(pages).count("keep")
+
+
+@pytest.mark.parametrize("strip", [str, layouts.without_names, layouts.without_names_or_telling_tags])
+def test_precision_and_recall_on_hand_written_layouts(spark, classifier, strip):
+    found, wanted = kept_words(spark, classifier, strip)
+    assert found.count("keep") >= 0.98 * max(len(found), wanted)
+
+
+def test_verdicts_change_without_the_word_counts_and_link_densities(spark, classifier, monkeypatch):
+    def zeroed(page: str) -> list[tuple]:
+        return [(text, (0, 0, *measures[2:])) for text, measures in text_blocks(page)]
+
+    found = kept_words(spark, classifier)
+    monkeypatch.setattr(html_extraction, "text_blocks", zeroed)
+    assert kept_words(spark, classifier) != found
+
+
+def test_nothing_is_learnt_from_an_empty_table(spark):
+    with pytest.raises(ValueError, match="no labelled blocks"):
+        fit_block_classifier(example_pages(spark, 0))
 
 
 def test_the_labels_decide_what_is_kept(spark):
@@ -67,7 +107,7 @@ def test_the_labels_decide_what_is_kept(spark):
 
 def test_blocks_have_word_counts_and_link_densities():
     blocks = text_blocks("<div>ab <a href=x>cd</a><p><a name=y>e</a></div>")
-    assert [block[:3] for block in blocks] == [("ab cd", 2, 0.5), ("e", 1, 0.0)]
+    assert [(text, *measures[:2]) for text, measures in blocks] == [("ab cd", 2, 0.5), ("e", 1, 0.0)]
 
 
 def test_query_returns_each_article(spark, given_dir):
