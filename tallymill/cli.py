@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.operators.change_batches import apply_batch, store_in_parts
+from tallymill.operators.change_batches import apply_batch, delete_in_parts, store_in_parts, update_in_parts
 from tallymill.operators.keywords import find_keywords
 from tallymill.operators.ordering import with_row_index
 from tallymill.operators.profiling import column_profile
@@ -35,6 +36,7 @@ from tallymill.sources.catalog import read_table
 from tallymill.sources.lines import read_lines
 from tallymill.sources.partitioned_table import PartitionedTable
 from tallymill.sources.stored_table import StoredTable
+from tallymill.streaming.changes import ChangeFeed
 from tallymill.streaming.ledger import BalanceTracker, OwnerTracker, TransferIngest
 from tallymill.streaming.runner import read_arrivals
 from tallymill.streaming.status import StatusPublisher
@@ -158,12 +160,12 @@ def archive_logs(spark: SparkSession, logs: str, *, archive: str, blocks_per_par
 
 
 @command
-def lookup_logs(
-    spark: SparkSession, requests: str, *, archive: str, receipts: bool = False, output: str | None = None
-) -> None:
-    """Answer a table of block and time ranges from an archive, with logs or with a receipt per transaction."""
-    answer = LogArchive.receipts if receipts else LogArchive.lookup
-    deliver(answer(LogArchive(spark, archive), read_dataset(spark, requests)), output)
+def lookup(spark: SparkSession, kind: str, *, requests: str, archive: str, output: str | None = None) -> None:
+    """Answer a table of block and time ranges from an archive with logs, receipts or accounts' transactions."""
+    answers = {"logs": LogArchive.lookup, "receipts": LogArchive.receipts, "transactions": LogArchive.transactions}
+    if kind not in answers:
+        raise SystemExit("the kind must be logs, receipts or transactions")
+    deliver(answers[kind](LogArchive(spark, archive), read_dataset(spark, requests)), output)
 
 
 @command
@@ -173,9 +175,31 @@ def partition(spark: SparkSession, table: str, *, by: str, key: Sequence[str], o
 
 
 @command
-def apply_changes(spark: SparkSession, changes: str, *, table: str, key: Sequence[str], batch: int) -> None:
+def apply_changes(spark: SparkSession, changes: str, *, table: str, batch: int, order: Sequence[str] = ()) -> None:
     """Apply a numbered batch of inserts, updates and deletes, rewriting only the parts that it touches."""
-    apply_batch(PartitionedTable(spark, table), read_dataset(spark, changes), key, batch)
+    apply_batch(PartitionedTable(spark, table), read_dataset(spark, changes), batch, order=order)
+
+
+@command
+def follow_changes(
+    spark: SparkSession, inbox: str, *, table: str, folder: str, order: Sequence[str] = (), interval: str | None = None
+) -> None:
+    """Apply the files of changes that arrive in a folder, each once. The first file sets their columns."""
+    changes = read_arrivals(spark, inbox, spark.read.parquet(inbox).schema)
+    ChangeFeed(PartitionedTable(spark, table), folder, order).start(changes, interval).awaitTermination()
+
+
+@command
+def update(spark: SparkSession, table: str, *, assign: Sequence[str], where: str, batch: int) -> None:
+    """Set columns, each given as name=SQL, where a condition holds, rewriting only the parts that this touches."""
+    values = {name.strip(): F.expr(value) for name, _, value in (text.partition("=") for text in assign)}
+    update_in_parts(PartitionedTable(spark, table), F.expr(where), values, batch)
+
+
+@command
+def delete(spark: SparkSession, table: str, *, where: str, batch: int) -> None:
+    """Delete the rows for which a condition holds, rewriting only their parts."""
+    delete_in_parts(PartitionedTable(spark, table), F.expr(where), batch)
 
 
 @command

@@ -1,84 +1,149 @@
-"""Apply batches of keyed inserts, updates and deletes to a partitioned table, at the cost of the parts they touch.
+"""Apply inserts, updates and deletes to a partitioned table, at the cost of the parts that they touch.
 
-A batch is a table with the key columns, any of the other columns, and an ``operation`` for each row:
+A batch of keyed changes is a table with the key columns, any of the other columns, and an ``operation`` for each row:
 
-- ``insert`` adds a row unless its key is stored. Columns that the batch lacks are null.
+- ``insert`` adds a row unless its key is stored. Columns that it does not set are null.
 - ``update`` overwrites columns of the stored row, even with null, and passes over an unknown key.
 - ``upsert`` updates a stored key and inserts an unknown one.
 - ``delete`` removes the stored row.
 
 An optional column ``changed`` lists the columns that a row sets. Where it is null, the row sets all in the batch.
+
+An update or a delete by condition is a batch too. Every batch is applied all or not at all, and gives the parts that
+were rewritten. One whose number is not above the last one applied is passed over, so it may be delivered again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tallymill.functions.columns import any_of, require_columns
+from tallymill.functions.columns import all_of, any_of, require_columns
+from tallymill.operators.changes import delete_where, update_where
 from tallymill.operators.joins import lookup
-from tallymill.sources.partitioned_table import PART, PartitionedTable
+from tallymill.operators.pruning import rows_in_reach
+from tallymill.operators.sizing import measured
+from tallymill.sources.partitioned_table import PART, PartitionedTable, parts_of
 from tallymill.sources.scratch import materialize, short_lived_scratch
 
 logger = logging.getLogger(__name__)
 
 OPERATIONS = ("insert", "update", "upsert", "delete")
 
+Parts = set[int | None]
+
 
 def store_in_parts(rows: DataFrame, path: str, part: str, keys: Sequence[str]) -> PartitionedTable:
     """Store ``rows`` as batch 0 of a table divided by the SQL expression ``part``, unless that has been done."""
     require_columns(rows, keys)
     table = PartitionedTable(rows.sparkSession, path)
     if not table.exists():
-        table.create(rows.schema, part)
+        table.create(rows.schema, part, keys, ranged=_integer_key(rows, keys))
     if table.last_batch() < 0:
         rows = table.with_part(rows)
-        table.replace_parts(_parts_of(rows), _clustered(rows, keys), batch=0)
+        _rewrite(table, parts_of(rows), rows, batch=0)
     return table
 
 
-def apply_batch(table: PartitionedTable, changes: DataFrame, keys: Sequence[str], batch: int) -> set[int | None]:
-    """Apply ``changes`` all or not at all, and return the parts that were rewritten.
+def apply_batch(
+    table: PartitionedTable, changes: DataFrame, batch: int, *, order: Sequence[str] = (), feed: str = ""
+) -> Parts:
+    """Apply keyed ``changes``, rewriting the parts in which a row with one of their keys lies before or after.
+
+    The changes to one key take effect one after another by the columns ``order``, nulls first. Repeated changes
+    count once. A null key, an unknown operation or column, and different changes that tie in key and order are
+    errors. Sources that number their batches independently each name their ``feed``.
 
-    Those are the parts in which a row with one of the batch's keys lies before or after it. To find them only
-    the table's keys are read. A ``batch`` whose number is not above the last one applied is passed over, so a
-    feed may deliver it again. Repeated changes count once. A null key, an unknown operation or column, and two
-    different changes to one key are errors.
+    To find the stored rows, only keys are read. If one of them is an integer, they are read only from the parts
+    whose range of it holds a changed key.
     """
-    if batch <= table.last_batch():
-        logger.info("batch %d has been applied before", batch)
+    if _was_applied(table, batch, feed):
         return set()
+    keys, empty = table.keys(), table.read(()).drop(PART)
+    columns = [name for name in changes.columns if name not in (*keys, "operation", "changed")]
+    columns = [name for name in columns if name in empty.columns or name not in order]
+    require_columns(changes, [*keys, "operation", *order])
+    require_columns(empty, columns)
     with short_lived_scratch(table.spark):
-        stored = table.read()
-        changes = materialize(_checked(changes, stored.drop(PART), keys), "changes")
-        changed_keys = changes.select(*keys)
-        # The range reaches the scan, where it rules out files by their statistics.
-        in_range = F.col(keys[0]).between(*changes.agg(F.min(keys[0]), F.max(keys[0])).first())
-        left = _parts_of(lookup(stored.where(in_range), changed_keys, keys, "left_semi"))
+        steps = _steps(changes, empty, keys, columns, order)
+        if order:
+            steps = _since_last_delete(materialize(steps, "steps"), keys)
+        effects = materialize(_net_effects(steps, keys, columns), "effects")
+        changed_keys = effects.select(*keys)
+        left = parts_of(lookup(_rows_near(table, changed_keys), changed_keys, keys, "left_semi"))
         before = lookup(table.read(left), changed_keys, keys, "left_semi").drop(PART)
-        after = materialize(table.with_part(_changed_rows(before, changes, keys)), "changed")
-        touched = left | _parts_of(after)
+        after = materialize(table.with_part(_changed_rows(before, effects, keys, columns)), "changed")
+        touched = left | parts_of(after)
         bystanders = lookup(table.read(touched), changed_keys, keys, "left_anti")
-        table.replace_parts(touched, _clustered(bystanders.unionByName(after), keys), batch)
-    logger.info("batch %d rewrote %d parts", batch, len(touched))
-    return touched
+        return _rewrite(table, touched, bystanders.unionByName(after), batch, feed)
 
 
-def _checked(changes: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key, with the table's types and with ``changed`` filled in."""
-    columns = [name for name in changes.columns if name not in (*keys, "operation", "changed")]
-    require_columns(changes, [*keys, "operation"])
-    require_columns(target, [*keys, *columns])
-    every_column = F.lit(columns).cast("array<string>")
+def update_in_parts(table: PartitionedTable, condition: Column, values: Mapping[str, object], batch: int) -> Parts:
+    """`update_where`, rewriting the parts in which a matching row lies before or after. Keys cannot be set.
+
+    To find those parts, only the columns of ``condition`` are read, and it is pushed down to the scan.
+    """
+    if keys := set(values) & {*table.keys(), PART}:
+        raise ValueError(f"these columns cannot be set: {sorted(keys)}")
+    if _was_applied(table, batch):
+        return set()
+
+    def updated(rows: DataFrame) -> DataFrame:
+        return table.with_part(update_where(rows, condition, values))
+
+    left = parts_of(table.read().where(condition))
+    touched = left | parts_of(updated(table.read(left).where(condition)))
+    return _rewrite(table, touched, updated(table.read(touched)), batch)
+
+
+def delete_in_parts(table: PartitionedTable, condition: Column, batch: int) -> Parts:
+    """`delete_where`, rewriting the parts that hold a matching row. They are found as in `update_in_parts`."""
+    if _was_applied(table, batch):
+        return set()
+    touched = parts_of(table.read().where(condition))
+    return _rewrite(table, touched, delete_where(table.read(touched), condition), batch)
+
+
+def _was_applied(table: PartitionedTable, batch: int, feed: str = "") -> bool:
+    if was_applied := batch <= table.last_batch(feed):
+        logger.info("batch %d has been applied before", batch)
+    return was_applied
+
+
+def _rewrite(table: PartitionedTable, parts: Parts, rows: DataFrame, batch: int, feed: str = "") -> Parts:
+    """Write few files for each part, sorted by key. Adaptive execution splits a large part between tasks."""
+    table.replace_parts(parts, rows.hint("rebalance", PART).sortWithinPartitions(PART, *table.keys()), batch, feed)
+    logger.info("batch %d rewrote %d parts", batch, len(parts))
+    return parts
+
+
+def _integer_key(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first key that is an integer, if any is."""
+    return [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)][:1]
+
+
+def _rows_near(table: PartitionedTable, keys: DataFrame) -> DataFrame:
+    for key in _integer_key(keys, keys.columns):
+        return rows_in_reach(table, key, keys.select(keys[key].alias("first"), keys[key].alias("last")))
+    return table.read()
+
+
+def _steps(
+    changes: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """One checked ``_change`` for each key and place ``_at`` in the order, with its ``row`` in the table's types."""
+
+    def typed(name: str) -> Column:
+        return F.col(name).cast(target.schema[name].dataType).alias(name)
+
+    every_column = F.lit(list(columns)).cast("array<string>")
     changed = F.coalesce("changed", every_column) if "changed" in changes.columns else every_column
-    values = (F.col(name).cast(target.schema[name].dataType) for name in [*keys, *columns])
-    change = F.struct("operation", "changed", *columns)
-    grouped = (
-        changes.select(*values, "operation", changed.alias("changed"))
-        .groupBy(*keys)
-        .agg(F.first(change).alias("_change"), (F.min(F.to_json(change)) < F.max(F.to_json(change))).alias("_differ"))
-    )
+    change = F.struct("operation", changed.alias("changed"), F.struct(*map(typed, [*keys, *columns])).alias("row"))
+    placed = changes.select(*map(typed, keys), F.struct(*order or [F.lit(0)]).alias("_at"), change.alias("_change"))
+    differ = F.min(F.to_json("_change")) < F.max(F.to_json("_change"))
+    grouped = placed.groupBy(*keys, "_at").agg(F.first("_change").alias("_change"), differ.alias("_differ"))
     fault = (
         F.when(any_of(map(F.isnull, keys)), "a null key")
         .when(F.col("_differ"), "several different changes")
@@ -86,31 +151,50 @@ def _checked(changes: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
         .when(F.size(F.array_except("_change.changed", every_column)) > 0, "a column that the batch lacks")
     )
     refusal = F.raise_error(F.concat(fault, F.lit(" in the change to "), F.to_json(F.struct(*keys))))
-    checked = grouped.withColumn("_change", F.when(fault.isNull(), F.col("_change")).otherwise(refusal))
-    return checked.select(*keys, "_change.*")
+    return grouped.withColumn("_change", F.when(fault.isNull(), F.col("_change")).otherwise(refusal)).drop("_differ")
 
 
-def _changed_rows(before: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What the table holds under the keys of ``changes`` afterwards, given what it held ``before``."""
-    paired = changes.join(before.select(*keys, F.struct("*").alias("_old")), list(keys), "left")
-    is_stored, operation = F.isnotnull("_old"), F.col("operation")
+def _since_last_delete(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's steps from its last delete on, as nothing before it leaves a trace."""
+    deletes = steps.where("_change.operation = 'delete'").groupBy(*keys).agg(F.max("_at").alias("_deleted_at"))
+    marked = lookup(steps, measured(deletes), keys, salt_by="_at")
+    return marked.where("_deleted_at IS NULL OR _at >= _deleted_at").drop("_deleted_at")
 
-    def value(name: str) -> Column:
-        if name in keys:
-            return F.col(name)
-        if name not in changes.columns:
-            return F.col("_old")[name]
-        is_set = F.array_contains("changed", name) & ~(is_stored & (operation == "insert"))
-        return F.when(is_set, F.col(name)).otherwise(F.col("_old")[name])
-
-    remaining = paired.where((operation != "delete") & (is_stored | (operation != "update")))
-    return remaining.select(*(value(name).alias(name) for name in before.columns))
 
+def _net_effects(steps: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What each key's steps come to, by aggregates, so that those of a busy key never meet in one task.
 
-def _parts_of(rows: DataFrame) -> set[int | None]:
-    return {row[PART] for row in rows.select(PART).distinct().collect()}
+    ``_deletes`` tells whether a stored row goes. ``_creation`` is the first step that would add a row, and
+    ``_update0`` and so on are the last steps that would overwrite each of the ``columns``.
+    """
+    operation, at = F.col("_change.operation"), F.col("_at")
 
+    def last_update(name: str) -> Column:
+        overwrites = operation.isin("update", "upsert") & F.array_contains("_change.changed", name)
+        return F.max_by(F.struct(at, F.col("_change.row")[name].alias("value")), F.when(overwrites, at))
+
+    return steps.groupBy(*keys).agg(
+        F.bool_or(operation == "delete").alias("_deletes"),
+        F.min_by(F.struct(at, "_change.*"), F.when(operation.isin("insert", "upsert"), at)).alias("_creation"),
+        *(last_update(name).alias(f"_update{number}") for number, name in enumerate(columns)),
+    )
 
-def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Few files for each part, sorted by key. Adaptive execution splits a large part between tasks."""
-    return rows.hint("rebalance", PART).sortWithinPartitions(PART, *keys)
+
+def _changed_rows(before: DataFrame, effects: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What the table holds under the keys of ``effects`` afterwards, given what it held ``before``."""
+    old, creation = F.col("_old"), F.col("_creation")
+    lives_on = all_of(F.col(key) == old[key] for key in keys) & ~F.col("_deletes")
+    paired = effects.join(before.select(F.struct("*").alias("_old")), lives_on, "left")
+
+    def value(name: str) -> Column:
+        if name not in columns:
+            return F.col(name) if name in keys else old[name]
+        update = F.col(f"_update{columns.index(name)}")
+        return (
+            F.when(old.isNotNull(), F.when(update.isNull(), old[name]).otherwise(update["value"]))
+            .when(update["_at"] > creation["_at"], update["value"])
+            .when(F.array_contains(creation["changed"], name), creation["row"][name])
+        )
+
+    remaining = paired.where(old.isNotNull() | creation.isNotNull())
+    return remaining.select(*(value(name).alias(name) for name in before.columns))

@@ -38,13 +38,3 @@ def join_intervals(
     probes = probes.withColumn("_bin", F.expr("shiftright(_value, _shift)")).where("_bin IS NOT NULL")
     joined = probe(probes, intervals.withColumn("_bin", bins), [*on, "_shift", "_bin"], salt_by=salt_by)
     return joined.where(f"_value BETWEEN {first} AND {last}").drop("_value", "_shift", "_bin")
-
-
-def overlapping(spans: DataFrame, intervals: DataFrame, first: str, last: str, on: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``spans`` that share a value with an interval that agrees in ``on``. Both have the two ends."""
-    others = intervals.selectExpr(*on, f"{first} AS _first", f"{last} AS _last").where("_first <= _last")
-    spans = spans.where(f"{first} <= {last}")
-    # Of two intervals that overlap, one holds the start of the other.
-    starting_inside = join_intervals(spans, others, F.col(first), "_first", "_last", on)
-    holding_a_start = join_intervals(others, spans, F.col("_first"), first, last, on, salt_by="_last")
-    return starting_inside.unionByName(holding_a_start).select(*spans.columns).distinct()

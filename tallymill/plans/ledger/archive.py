@@ -1,29 +1,38 @@
-"""An archive of raw logs, divided by block range, that answers requests from the parts they can reach."""
+"""An archive of raw logs, divided by block range, that answers tables of requests from the parts they can reach.
 
-from collections import defaultdict
+A request is a row with columns of `REQUEST_SCHEMA`; those that its table lacks are null.
+
+- Both ends of a range are included, a null end is open, and a reversed range matches nothing.
+- Times count only where no block is given, and never match a log without a time.
+- ``address`` is the emitting contract, and ``topic`` the first topic, which names the event. ``account`` is a party
+  to a transfer. They compare without case, and null stands for all.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.intervals import join_intervals, overlapping
-from tallymill.plans.ledger.blocks import receipts
-from tallymill.plans.ledger.events import filter_logs
+from tallymill.operators.intervals import join_intervals
+from tallymill.operators.pruning import rows_in_reach
+from tallymill.plans.ledger.balances import both_sides
+from tallymill.plans.ledger.blocks import receipts, transaction_summaries
+from tallymill.plans.ledger.events import LOG_KEY, any_transfers, filter_logs
 from tallymill.sources.catalog import TABLES
-from tallymill.sources.partitioned_table import PART, PartitionedTable
+from tallymill.sources.partitioned_table import PART, PartitionedTable, as_integer, parts_of
 from tallymill.sources.scratch import materialize
 
 BLOCKS_PER_PART = 50_000
 
 LOG_SCHEMA = TABLES["chain_logs"].schema
-REQUEST_SCHEMA = (
-    "request_id bigint, from_block bigint, to_block bigint, from_time timestamp, to_time timestamp, address string"
-)
+RANGE_SCHEMA = "request_id bigint, from_block bigint, to_block bigint, from_time timestamp, to_time timestamp"
+REQUEST_SCHEMA = f"{RANGE_SCHEMA}, address string, topic string, account string"
 
-# What a request can range over, as an integer for each log.
-_AXES = {"block": "block_number", "time": "unix_micros(block_time)"}
-_ORDER = [PART, "block_number", "log_index", "transaction_hash"]
+_BLOCK, _TIME = "block_number", "block_time"
+_ORDER = [PART, _BLOCK, "log_index", "transaction_hash"]
 
 
 class LogArchive:
@@ -42,71 +51,75 @@ class LogArchive:
         """Store the ``logs`` that the archive lacks, all or none. Only the parts of their blocks are rewritten."""
         schema = StructType.fromDDL(LOG_SCHEMA)
         if not self.table.exists():
-            ends = {f"{end}_{axis}": f"{end}({value})" for axis, value in _AXES.items() for end in ("min", "max")}
-            self.table.create(schema, f"block_number div {self._blocks_per_part}", ends)
+            self.table.create(schema, f"{_BLOCK} div {self._blocks_per_part}", LOG_KEY, ranged=[_BLOCK, _TIME])
         arrived = self.table.with_part(logs.select(*schema.names))
-        parts = {row[PART] for row in arrived.select(PART).distinct().collect()}
+        parts = parts_of(arrived)
         # One sort drops the copies, spreads a busy part over many tasks, and lets readers skip row groups.
         merged = self.table.read(parts).unionByName(arrived).repartitionByRange(*_ORDER).dropDuplicates(_ORDER)
         self.table.replace_parts(parts, merged.sortWithinPartitions(*_ORDER), self.table.last_batch() + 1)
 
     def between(self, from_block: int, to_block: int) -> DataFrame:
         """The logs of one range of blocks, for any job that takes raw logs."""
-        parts = self.table.parts().where((F.col("max_block") >= from_block) & (F.col("min_block") <= to_block))
-        logs = self.table.read({part[PART] for part in parts.collect()})
+        extents = self.table.extents(_BLOCK).items()
+        logs = self.table.read({part for part, (first, last) in extents if first <= to_block and from_block <= last})
         return filter_logs(logs, from_block=from_block, to_block=to_block).drop(PART)
 
     def lookup(self, requests: DataFrame) -> DataFrame:
-        """A row for each ``request_id`` and log that it matches, with the ``address`` in lower case.
+        """A row for each request and log in its range, ``address`` and ``topic``. The address is in lower case."""
 
-        ``requests`` has columns of `REQUEST_SCHEMA`, and those that it lacks are null. Both ends of a range are
-        included, a null end is open, and a reversed range matches nothing. Times count only where no block is
-        given, and never match a log without a time. A null address stands for all contracts.
-        """
-        parts = self.table.parts()
-        ranges = materialize(_as_ranges(requests, parts), "requests")
-        found = [
-            self._matches(ranges, *kind, reached) for kind, reached in _reached_parts(ranges, parts).items()
-        ] or [self._matches(ranges, "block", False, set())]
-        return reduce(DataFrame.union, found)
+        def comparable(logs: DataFrame) -> DataFrame:
+            return logs.withColumns({"address": F.lower("address"), "topic": F.lower(F.get("topics", 0))})
+
+        return self._answers(requests, ["address", "topic"], comparable).drop("topic")
 
     def receipts(self, requests: DataFrame) -> DataFrame:
-        """`lookup` with a row for each request and transaction, and the matching logs nested in order."""
+        """`lookup` with a row for each ``request_id`` and transaction, and the matching logs nested in order."""
         return receipts(self.lookup(requests), by=["request_id"])
 
-    def _matches(self, ranges: DataFrame, axis: str, by_address: bool, parts: set[int]) -> DataFrame:
-        logs = self.table.read(parts).drop(PART).withColumn("address", F.lower("address"))
-        on = ["address"] if by_address else []
-        ranges = ranges.where((ranges.axis == axis) & (ranges.by_address == by_address))
-        ranges = ranges.select("request_id", "first", "last", *on)
-        matches = join_intervals(logs, ranges, F.expr(_AXES[axis]), "first", "last", on, salt_by="transaction_hash")
-        return matches.select("request_id", *logs.columns)
-
-
-def _as_ranges(requests: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each request as a range from ``first`` to ``last`` on one ``axis``, cut off where the archive ends."""
-    extent = parts.selectExpr(*(f"{end}({end}_{axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")))
-    limits = {name: F.lit(value).cast("bigint") for name, value in extent.first().asDict().items()}
-    by_time = "from_block IS NULL AND to_block IS NULL AND nvl(from_time, to_time) IS NOT NULL"
-    return (
-        requests.to(StructType.fromDDL(REQUEST_SCHEMA))
-        .withColumns(limits)
-        .selectExpr(
-            "request_id",
-            "lower(address) AS address",
-            "address IS NOT NULL AS by_address",
-            f"if({by_time}, 'time', 'block') AS axis",
-            f"if({by_time}, greatest(unix_micros(from_time), min_time), greatest(from_block, min_block)) AS first",
-            f"if({by_time}, least(unix_micros(to_time), max_time), least(to_block, max_block)) AS last",
-        )
-    )
+    def transactions(self, requests: DataFrame) -> DataFrame:
+        """For each ``request_id``, the transactions in which its ``account`` sent or received coins or NFTs.
 
+        Only transfers in the request's range and of its ``address`` count. Several rows with one id are one
+        request, in which a transfer counts once.
+        """
+        sides = self._answers(requests, ["address", "account"], lambda logs: both_sides(any_transfers(logs)))
+        return transaction_summaries(sides.distinct(), by=["request_id"])
+
+    def _answers(
+        self, requests: DataFrame, filters: Sequence[str], prepare: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Each ``request_id`` with its rows among those that ``prepare`` makes of logs, which have the ``filters``.
 
-def _reached_parts(ranges: DataFrame, parts: DataFrame) -> dict[tuple[str, bool], set[int]]:
-    """The parts that the requests of each ``axis``, with and without an address, have to read."""
-    kinds = (f"'{axis}', {by_address}, min_{axis}, max_{axis}" for axis in _AXES for by_address in (False, True))
-    spans = parts.selectExpr(PART, f"stack({2 * len(_AXES)}, {', '.join(kinds)}) AS (axis, by_address, first, last)")
-    reached = defaultdict(set)
-    for span in overlapping(spans, ranges, "first", "last", ["axis", "by_address"]).collect():
-        reached[span.axis, span.by_address].add(span[PART])
-    return reached
+        Requests that range over the same column and give the same filters are answered by one scan and one join.
+        """
+        ranges = materialize(self._as_ranges(requests, filters), "requests")
+
+        def matches(column: str, given: list[str]) -> DataFrame:
+            alike = ranges.where((ranges.column == column) & (ranges.given == F.lit(given).cast("array<string>")))
+            asked = alike.select("request_id", "first", "last", *given)
+            rows = prepare(rows_in_reach(self.table, column, asked).drop(PART))
+            found = join_intervals(rows, asked, as_integer(rows, column), "first", "last", given, "transaction_hash")
+            return found.select("request_id", *rows.columns)
+
+        kinds = ranges.select("column", "given").distinct().collect() or [(_BLOCK, [])]
+        return reduce(DataFrame.union, starmap(matches, kinds))
+
+    def _as_ranges(self, requests: DataFrame, filters: Sequence[str]) -> DataFrame:
+        """Each request as a range of one ``column``, cut off where the archive ends, and the filters ``given``."""
+
+        def cut_off(column: str, first: Column, last: Column) -> Column:
+            ends = [end for extent in self.table.extents(column).values() for end in extent] or [0]
+            first, last = F.greatest(first, F.lit(min(ends))), F.least(last, F.lit(max(ends)))
+            return F.struct(F.lit(column).alias("column"), first.alias("first"), last.alias("last"))
+
+        by_time = F.expr("from_block IS NULL AND to_block IS NULL AND nvl(from_time, to_time) IS NOT NULL")
+        times = cut_off(_TIME, F.unix_micros("from_time"), F.unix_micros("to_time"))
+        blocks = cut_off(_BLOCK, F.col("from_block"), F.col("to_block"))
+        given = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in filters)))
+        ranges = requests.to(StructType.fromDDL(REQUEST_SCHEMA)).select(
+            "request_id",
+            F.inline(F.array(F.when(by_time, times).otherwise(blocks))),
+            *(F.lower(name).alias(name) for name in filters),
+            given.alias("given"),
+        )
+        return ranges.where("first <= last")

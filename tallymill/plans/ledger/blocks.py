@@ -39,10 +39,16 @@ def account_transactions(logs: DataFrame, accounts: Collection[str] | None = Non
 
     ``filters`` are the block or time ranges of `filter_logs`; ``accounts`` narrows the list down.
     """
-    sides = both_sides(any_transfers(filter_logs(logs, **filters))).where(F.col("account") != ZERO_ADDRESS)
+    sides = both_sides(any_transfers(filter_logs(logs, **filters)).distinct())
     if accounts is not None:
         sides = sides.where(F.col("account").isin([account.lower() for account in accounts]))
-    return sides.groupBy("account", "transaction_hash").agg(
+    return transaction_summaries(sides)
+
+
+def transaction_summaries(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row for each value of ``by``, account and transaction in distinct `both_sides`. The zero address has none."""
+    real_sides = sides.where(F.col("account") != ZERO_ADDRESS)
+    return real_sides.groupBy(*by, "account", "transaction_hash").agg(
         F.min("block_number").alias("block_number"),
         F.min("block_time").alias("block_time"),
         F.expr("count_if(sign < 0) AS sent"),

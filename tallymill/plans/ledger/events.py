@@ -268,8 +268,8 @@ def coin_transfers(logs: DataFrame) -> DataFrame:
 
 
 def any_transfers(logs: DataFrame) -> DataFrame:
-    """Distinct coin and NFT transfers, which have their parties in the same topics."""
-    return _transfers(fitting_logs(logs, COIN_TRANSFER, NFT_TRANSFER), COIN_TRANSFER, "block_time").distinct()
+    """Coin and NFT transfers, which have their parties in the same topics. Copies are left in."""
+    return _transfers(fitting_logs(logs, COIN_TRANSFER, NFT_TRANSFER), COIN_TRANSFER, "block_time")
 
 
 def multi_token_items(logs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, HOUR, local_text, parse_local_text, printable, wall_clock
+from tallymill.operators.change_batches import delete_in_parts, store_in_parts, update_in_parts
 from tallymill.operators.changes import delete_keys, delete_where, update_where
 from tallymill.operators.joins import lookup
 from tallymill.operators.paging import page_records, paginate
@@ -145,3 +146,15 @@ def stake_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     earning = delete_where(table.read(), F.col("total_earning") == 0)
     remaining = table.replace(delete_keys(earning, retired.selectExpr("token_id AS ship_id"), "stake_id"))
     return remaining.select("stake_id", "ship_id", "round_no", "total_earning")
+
+
+def stake_part_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update, move and delete stakes by condition in a table divided by round, and show which parts that rewrote."""
+    stakes, round_no, earning = read_table(spark, data_dir, "stakes"), F.col("round_no"), F.col("total_earning")
+    table = store_in_parts(stakes, scratch_path(spark, "stakes"), "floor(round_no / 10)", ["stake_id"])
+    reset = F.when(round_no == 191, 550).otherwise(0)
+    update_in_parts(table, round_no.between(189, 191), {"total_earning": reset}, batch=1)
+    update_in_parts(table, (round_no == 159) & F.isnull("chain_id"), {"round_no": round_no + 1, "chain_id": 0}, batch=2)
+    delete_in_parts(table, (round_no >= 190) & (earning == 0), batch=3)
+    stored = lookup(table.read(), table.parts(), ["part_no"], nulls_match=True)
+    return stored.selectExpr("stake_id", "round_no", "chain_id", "total_earning", "part_no", "batch AS last_batch")

@@ -2,11 +2,11 @@
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tallymill.session import WIDE_ROWS, defaults
 from tallymill.sources.filesystem import Location
@@ -16,6 +16,9 @@ PART = "part_no"
 
 _WRITE = re.compile(r"write_no=(\d+)")
 
+# Spark's default type for times has no statistics that a reader could skip row groups by.
+_COMPARABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class PartitionedTable:
     """A folder of Spark partitions such as ``write_no=3/part_no=15``, and a list of which write holds each part.
@@ -36,29 +39,33 @@ class PartitionedTable:
     def exists(self) -> bool:
         return self._latest_commit() is not None
 
-    def create(self, schema: StructType, part: str, figures: Mapping[str, str] | None = None) -> "PartitionedTable":
+    def create(self, schema: StructType, part: str, keys: Sequence[str], ranged: Sequence[str] = ()) -> None:
         """Start an empty table. ``part`` is SQL for the integer, or null, that a row's ``part_no`` is to be.
 
-        ``figures`` are integer SQL aggregates to note for every part when it is written, besides its ``n_rows``.
+        ``keys`` identify a row. ``ranged`` are the integer or timestamp columns whose `extents` are to be noted.
         """
         if self.exists():
             raise FileExistsError(f"there already is a table at {self.path}")
         columns = StructType([field for field in schema.toNullable() if field.name != PART]).add(PART, "long")
-        figures = {"n_rows": "count(*)", **(figures or {})}
-        layout = {"schema": columns.jsonValue(), "part": part, "figures": figures}
-        self._commit(self._next_write(), layout | {"batch": -1, "parts": []})
-        return self
+        layout = {"schema": columns.jsonValue(), "part": part, "keys": list(keys), "ranged": list(ranged)}
+        self._commit(self._next_write(), layout | {"batches": {}, "parts": []})
+
+    def keys(self) -> list[str]:
+        return self._state()["keys"]
 
-    def last_batch(self) -> int:
-        """The number of the latest batch, or -1 before the first."""
-        return self._state()["batch"]
+    def last_batch(self, feed: str = "") -> int:
+        """The number of the latest batch, or -1 before the first. Each ``feed`` numbers its own batches."""
+        return self._state()["batches"].get(feed, -1)
 
     def parts(self) -> DataFrame:
-        """Each ``part_no`` that has rows, with the ``batch`` that last wrote it and its figures."""
-        state = self._state()
-        names = [PART, "batch", *state["figures"]]
-        rows = ([part[name] for name in names] for part in state["parts"])
-        return literal_table(self.spark, rows, ", ".join(f"{name} bigint" for name in names))
+        """Each ``part_no`` that has rows, with the ``batch`` that last wrote it and its ``n_rows``."""
+        rows = ((part[PART], part["batch"], part["n_rows"]) for part in self._state()["parts"])
+        return literal_table(self.spark, rows, f"{PART} bigint, batch bigint, n_rows bigint")
+
+    def extents(self, column: str) -> dict[int | None, tuple[int, int]]:
+        """The least and the greatest value of a ranged ``column``, `as_integer`, in each part that has any."""
+        extents = {part[PART]: tuple(part["extents"][column]) for part in self._state()["parts"]}
+        return {part: extent for part, extent in extents.items() if None not in extent}
 
     def with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, F.expr(self._state()["part"]).cast("bigint"))
@@ -72,19 +79,21 @@ class PartitionedTable:
         chosen = [part for part in state["parts"] if parts is None or part[PART] in parts]
         return self._scan(state, [self._folder_of(part) for part in chosen])
 
-    def replace_parts(self, parts: Collection[int | None], rows: DataFrame, batch: int) -> None:
+    def replace_parts(self, parts: Collection[int | None], rows: DataFrame, batch: int, feed: str = "") -> None:
         """Make ``rows``, which come `with_part`, all that ``parts`` hold. The other parts' files stay as they are."""
         state, number = self._state(), self._next_write()
         path = f"{self.path}/write_no={number}"
-        with defaults(self.spark, WIDE_ROWS):
+        with defaults(rows.sparkSession, WIDE_ROWS | _COMPARABLE_TIMES):
             rows.to(StructType.fromJson(state["schema"])).write.parquet(path, partitionBy=PART)
-        figures = (F.expr(sql).cast("bigint").alias(name) for name, sql in state["figures"].items())
-        summaries = self._scan(state, [path]).groupBy(PART).agg(*figures).collect()
-        written = [summary.asDict() | {"write_no": number, "batch": batch} for summary in summaries]
+        stored = self._scan(state, [path])
+        values = {name: as_integer(stored, name) for name in state["ranged"]}
+        extents = F.struct(*(F.array(F.min(value), F.max(value)).alias(name) for name, value in values.items()))
+        summaries = stored.groupBy(PART).agg(F.count("*").alias("n_rows"), extents.alias("extents")).collect()
+        written = [summary.asDict(recursive=True) | {"write_no": number, "batch": batch} for summary in summaries]
         if strays := [part[PART] for part in written if part[PART] not in parts]:
             raise ValueError(f"rows belong to parts that are not being replaced, such as {strays[0]}")
         kept = [part for part in state["parts"] if part[PART] not in parts]
-        self._commit(number, state | {"batch": batch, "parts": kept + written})
+        self._commit(number, state | {"batches": state["batches"] | {feed: batch}, "parts": kept + written})
 
     def superseded(self) -> list[str]:
         """The folders of replaced parts and of failed batches."""
@@ -121,3 +130,12 @@ class PartitionedTable:
     def _commit(self, number: int, state: dict) -> None:
         (self._folder / f"write_no={number}/_PARTS").create(json.dumps(state))
         (self._folder / f"write_no={number}/_COMMITTED").create()
+
+
+def as_integer(rows: DataFrame, column: str) -> Column:
+    """An integer column as it is, and a timestamp as microseconds."""
+    return F.unix_micros(column) if rows.schema[column].dataType == TimestampType() else F.col(column)
+
+
+def parts_of(rows: DataFrame) -> set[int | None]:
+    return {row[PART] for row in rows.select(PART).distinct().collect()}

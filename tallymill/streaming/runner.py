@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallymill.operators.grouping import last_per_key
 from tallymill.session import LARGE_STATE, defaults
@@ -24,14 +25,15 @@ def stream_table(spark: SparkSession, path: str, initial: DataFrame | None = Non
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, table: str | StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream with the declared schema of ``table``."""
+    """The Parquet files that arrive in ``inbox``, as a stream with a schema or that of a declared ``table``."""
+    schema = TABLES[table].schema if isinstance(table, str) else table
     # Without this, a file more than a week older than the newest would be passed over.
     options = {"maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    return spark.readStream.schema(TABLES[table].schema).options(**options).parquet(inbox)
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def start_stream(

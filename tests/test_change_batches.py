@@ -2,15 +2,19 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.operators.change_batches import OPERATIONS, apply_batch, store_in_parts
+from tallymill.operators.change_batches import OPERATIONS, apply_batch, delete_in_parts, store_in_parts, update_in_parts
 from tallymill.sources.filesystem import Location
 from tallymill.sources.literals import literal_table
 from tallymill.sources.partitioned_table import PartitionedTable
-from tests.support import assert_same_rows, parquet_files
+from tallymill.streaming.changes import ChangeFeed
+from tallymill.streaming.runner import read_arrivals
+from tests.support import assert_same_rows, parquet_files, plan_of, written_frames
 
 SCHEMA = "id int, day int, note string"
 CHANGES = f"{SCHEMA}, operation string, changed array<string>"
+NUMBERED_CHANGES = f"{CHANGES}, step int"
 ROWS = [(number, None if number % 13 == 0 else number - 20, "old") for number in range(100)]
 
 
@@ -30,6 +34,19 @@ def changed_in_full(rows: list[tuple], changes: list[tuple]) -> list[tuple]:
     return rows
 
 
+def random_feed(draw: random.Random, count: int) -> list[tuple]:
+    """Changes to a few stored and unknown keys, of which a third are to one key."""
+    keys = [7 if draw.random() < 1 / 3 else draw.randrange(60, 140) for _ in range(count)]
+    choices = [None, 25, 300], [None, "new", "newer"], OPERATIONS, [None, [], ["day"], ["note"]]
+    return [(key, *map(draw.choice, choices)) for key in keys]
+
+
+def numbered(spark, changes: list[tuple]):
+    """The changes with their ``step``, of which the first is null, out of order and in part twice."""
+    rows = [(*change, step or None) for step, change in enumerate(changes)]
+    return literal_table(spark, rows[::-1] + rows[::4], NUMBERED_CHANGES)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return store_in_parts(literal_table(spark, ROWS, SCHEMA), tmp_path, "floor(day / 10)", ["id"])
@@ -37,7 +54,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def apply(spark, table):
-    return lambda changes, batch: apply_batch(table, literal_table(spark, changes, CHANGES), ["id"], batch)
+    return lambda changes, batch: apply_batch(table, literal_table(spark, changes, CHANGES), batch)
 
 
 def test_batches_equal_a_full_rewrite_and_leave_other_files_alone(scattered, table, apply, tmp_path):
@@ -100,3 +117,83 @@ def test_rows_cannot_overwrite_a_part_that_was_not_named(spark, table):
     with pytest.raises(ValueError, match="not being replaced"):
         table.replace_parts({1}, table.with_part(literal_table(spark, [(500, 25, "stray")], SCHEMA)), 1)
     assert table.read().count() == len(ROWS)
+
+
+def test_a_batch_opens_only_the_parts_whose_keys_span_its_own(table, apply, tmp_path):
+    for file in tmp_path.glob("*/part_no=[0-5]/*.parquet"):
+        file.write_bytes(b"damaged for the test")
+    assert apply([(1, -20, "first", "update", None), (99, None, None, "delete", None)], 1) == {-2, 7}
+
+
+def test_ordered_changes_take_effect_one_after_another(scattered, tmp_path):
+    draw, rows = random.Random(1), ROWS + [(key, 3, "twin") for key in range(60, 80)]
+    table = store_in_parts(literal_table(scattered, rows, SCHEMA), tmp_path, "floor(day / 10)", ["id"])
+    for batch, count in enumerate([200, 900], 1):
+        changes = random_feed(draw, count)
+        with written_frames() as written:
+            apply_batch(table, numbered(scattered, changes), batch, order=["step"])
+        rows = changed_in_full(rows, changes)
+        assert_same_rows(table.read(), [(*row, part_of(row)) for row in rows])
+    [frames] = written.values()
+    plans = "".join(map(plan_of, frames))
+    assert "partial_max_by" in plans and "Window" not in plans and "collect_list" not in plans
+
+
+def test_changes_that_tie_in_their_order_are_refused(spark, table):
+    tied = literal_table(spark, [(1, day, "x", "update", None, 5) for day in (1, 2)], NUMBERED_CHANGES)
+    with pytest.raises(Exception, match="several different changes"):
+        apply_batch(table, tied, 1, order=["step"])
+
+
+def test_keys_may_be_text_and_the_order_a_column_of_the_table(spark, tmp_path):
+    table = store_in_parts(literal_table(spark, [("a", 1), ("b", 1)], "name string, day int"), tmp_path, "day", ["name"])
+    changes = [("a", 9, "update"), ("a", 4, "update"), ("b", 2, "delete"), ("c", 3, "update"), ("c", 2, "insert")]
+    changes = literal_table(spark, changes, "name string, day int, operation string")
+    assert apply_batch(table, changes, 1, order=["day"]) == {1, 3, 9}
+    assert apply_batch(table, changes.selectExpr("'c' AS name", "'delete' AS operation"), 2) == {3}
+    assert_same_rows(table.read(), [("a", 9, 9)])
+
+
+def test_conditions_rewrite_only_the_parts_that_they_touch(scattered, table):
+    day, files = F.col("day"), set(table.read({-2, -1, 0, 6, 7}).inputFiles())
+    assert update_in_parts(table, day.between(18, 21), {"day": day + 30, "note": F.hex(day)}, 1) == {1, 2, 4, 5}
+    assert delete_in_parts(table, (day >= 30) & (day < 42), 2) == {3, 4}
+    assert update_in_parts(table, day == 10, {"day": None}, 3) == {1, None}
+    assert not update_in_parts(table, F.lit(True), {"note": "again"}, 3) and not delete_in_parts(table, F.lit(True), 2)
+    assert not delete_in_parts(table, day > 1000, 4)
+
+    rows = [(key, old + 30, f"{old:X}") if old in range(18, 22) else (key, old, note) for key, old, note in ROWS]
+    rows = [(key, None if old == 10 else old, note) for key, old, note in rows if old not in range(30, 42)]
+    assert_same_rows(table.read(), [(*row, part_of(row)) for row in rows])
+    assert files < set(table.read().inputFiles())
+
+
+def test_a_failed_update_changes_nothing(table):
+    with pytest.raises(ValueError, match="cannot be set"):
+        update_in_parts(table, F.lit(True), {"id": 1}, 1)
+    with pytest.raises(Exception, match="out of ink"):
+        update_in_parts(table, F.lit(True), {"note": F.when(F.col("id") == 99, F.raise_error("out of ink"))}, 1)
+    assert_same_rows(table.read().drop("part_no"), ROWS)
+    assert update_in_parts(table, F.col("id") == 99, {"note": "new"}, 1) == {7}
+
+
+def test_a_feed_is_applied_once_across_stops_and_beside_other_batches(spark, table, apply, tmp_path):
+    draw, rows, inbox = random.Random(2), ROWS, f"{tmp_path}/inbox"
+
+    class StoppingFeed(ChangeFeed):
+        def _apply(self, changes, batch_id):
+            super()._apply(changes, batch_id)
+            raise InterruptedError("stopped before the stream saved its progress")
+
+    def deliver(kind: type[ChangeFeed], changes: list[tuple]) -> None:
+        numbered(spark, changes).write.parquet(inbox, mode="append")
+        arrivals = read_arrivals(spark, inbox, numbered(spark, []).schema)
+        kind(table, f"{tmp_path}/feed", ["step"]).start(arrivals).awaitTermination()
+
+    first, second = random_feed(draw, 150), random_feed(draw, 30)
+    by_hand = [(key, 1, "by hand", "upsert", None) for key in range(60, 140)]
+    with pytest.raises(Exception, match="stopped before"):
+        deliver(StoppingFeed, first)
+    assert apply(by_hand, 5)
+    deliver(ChangeFeed, second)
+    assert_same_rows(table.read().drop("part_no"), changed_in_full(rows, first + by_hand + second))

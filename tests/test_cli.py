@@ -73,7 +73,7 @@ def test_commands_over_files(spark, run, tmp_path):
 def test_archive_and_lookup(spark, run, tmp_path):
     spark.sql("SELECT 1 AS request_id, 4900000 AS from_block").write.parquet(f"{tmp_path}/requests")
     run("archive-logs {data}/chain_logs.parquet --archive {tmp}/archive")
-    run("lookup-logs {tmp}/requests --archive {tmp}/archive --receipts --output {tmp}/found")
+    run("lookup receipts --requests {tmp}/requests --archive {tmp}/archive --output {tmp}/found")
     assert_same_rows(read_dataset(spark, f"{tmp_path}/found").select("block_number").distinct(), [(4_900_000,)])
 
 
@@ -81,11 +81,21 @@ def test_partition_change_and_search(spark, run, tmp_path):
     spark.sql("SELECT 'upsert' AS operation, 9999 AS stake_id, 'New Moon' AS stake_name").write.parquet(f"{tmp_path}/feed")
     write_text(tmp_path / "searches.txt", ["moon"])
     run("partition {data}/stakes.parquet --by round_no --key stake_id --output {tmp}/stakes")
-    run("apply-changes {tmp}/feed --table {tmp}/stakes --key stake_id --batch 1")
+    run("apply-changes {tmp}/feed --table {tmp}/stakes --batch 1")
     run("search-words {tmp}/stakes --searches {tmp}/searches.txt --columns stake_name --output {tmp}/found")
     assert_same_rows(read_dataset(spark, f"{tmp_path}/found").select("stake_id", "total"), [(9999, 1)])
 
 
+def test_update_delete_and_follow_changes(spark, run, tmp_path):
+    spark.sql("SELECT id, 0 AS score FROM range(4)").write.parquet(f"{tmp_path}/rows")
+    spark.sql("SELECT 'update' AS operation, 0 AS id, id AS score FROM range(8)").write.parquet(f"{tmp_path}/inbox")
+    run("partition {tmp}/rows --by id%2 --key id --output {tmp}/table")
+    run("update {tmp}/table --assign score=if(id=2,20,30) --where id>1 --batch 1")
+    run("delete {tmp}/table --where id=1 --batch 2")
+    run("follow-changes {tmp}/inbox --table {tmp}/table --folder {tmp}/feed --order score")
+    assert_same_rows(read_dataset(spark, f"{tmp_path}/table").drop("part_no"), [(0, 7), (2, 20), (3, 30)])
+
+
 def test_constraints_from_the_example_file(spark, tmp_path):
     session = spark.newSession()
     session.sql("VALUES ('ship', 1), ('hull', 2) AS t(contract, token_id)").createTempView("token_registry")
