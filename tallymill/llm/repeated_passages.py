@@ -8,8 +8,8 @@ keeps them out of the shuffle:
    Neighbouring windows mostly share their anchor (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so
    one *stretch* of some eighteen windows is counted and looked up at a time.
 2. A second pass reads the windows estimated to repeat, and groups them by a 128-bit digest of their words. Each
-   task first settles those that it holds in several documents itself. However common a window is, only its
-   earliest holder among some 800,000 windows is therefore shuffled.
+   task first settles those that it holds in several documents itself. However common a window is, within
+   texts or between them, it is therefore shuffled only once for some 800,000 windows.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ from tallymill.functions.arrow import map_values
 from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.count_min import KEYS_PER_BLOCK, CountMinSketch
 from tallymill.llm.rows import packed, text_variant, unpacked
-from tallymill.llm.texts import Words, gathered, map_texts, offsets_of, ranges, struct_of
+from tallymill.llm.texts import Words, gathered, is_first, map_texts, offsets_of, pair_codes, ranges, row_slices, struct_of
 from tallymill.operators.joins import lookup
 from tallymill.sources.scratch import materialize
 
@@ -34,7 +34,9 @@ WINDOW_WORDS = 50
 
 _TEXT_KEY = ["doc_id", "variant"]
 _STRETCHES = "array<struct<anchor bigint, first int, size int>>"
+_WINDOWS = "doc_id bigint, variant bigint, high bigint, low bigint, is_settled boolean, starts array<int>"
 _CUT = "text binary, n_words bigint, n_removed bigint, removed_spans array<struct<first int, end int>>"
+_SLICE_BYTES = 2**21
 _SETTLING_BYTES = 2**25
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -111,40 +113,61 @@ def _stretches(texts: pa.Array, window_words: int) -> pa.Array:
 
 def _later_windows(suspects: DataFrame, window_words: int) -> DataFrame:
     """For each text that has some, the ``starts`` of the windows that a document with a smaller id holds."""
-
-    def digest_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return map(_settled, gathered((_digested(window_words, **row) for row in rows), _SETTLING_BYTES))
-
-    schema = "doc_id bigint, variant bigint, start int, high bigint, low bigint"
-    binary = suspects.withColumn("text", F.col("text").cast("binary"))
-    windows = materialize(binary.mapInArrow(digest_windows, schema), "windows")
     earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
-    compared = windows.where("high IS NOT NULL").withColumn("earliest", earliest).where("doc_id > earliest")
-    later = compared.unionByName(windows.where("high IS NULL"), allowMissingColumns=True)
+    compared = digested_windows(suspects, window_words).withColumn("earliest", earliest)
+    later = compared.where("is_settled OR doc_id > earliest").withColumn("start", F.explode("starts"))
     return later.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
 
-def _digested(window_words: int, doc_id: int, variant: int, text: bytes, stretches: list[dict]) -> pa.RecordBatch:
-    """A row for each window in a text's ``stretches``, with the ``high`` and the ``low`` half of its digest."""
-    spaced = b" ".join([b"", *text.split(), b""])
-    spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
-    starts = ranges(*np.array(sorted((stretch["first"], stretch["size"]) for stretch in stretches)).T)
-    borders = zip(spaces[starts].tolist(), spaces[starts + window_words].tolist())
-    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(spaced[first:end]) for first, end in borders]), np.int64)
-    key = {"doc_id": np.full(len(starts), doc_id), "variant": np.full(len(starts), variant)}
-    return pa.record_batch(key | {"start": starts.astype(np.int32), "high": digests[::2], "low": digests[1::2]})
+def digested_windows(suspects: DataFrame, window_words: int) -> DataFrame:
+    """A row for each text and distinct window in its ``stretches``, with the ``starts`` at which the text holds it.
+
+    ``high`` and ``low`` are the halves of the window's digest. The windows that a task itself finds in an earlier
+    document need no digest, and share one row for each text, which ``is_settled``.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[rows] for batch in batches for rows in row_slices(batch["text"], _SLICE_BYTES))
+        return map(_settled, gathered((_windows(part, window_words) for part in parts), _SETTLING_BYTES))
+
+    return suspects.mapInArrow(digest, _WINDOWS)
+
+
+def _windows(suspects: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(suspects["text"]))
+    _, borders, spaced = pc.binary_join_element_wise(words.values.cast(pa.binary()), b"", b" ").buffers()
+    borders, spaced = np.frombuffer(borders, np.int32), spaced.to_pybytes()
+
+    firsts, sizes = (field.to_numpy() for field in suspects["stretches"].flatten().flatten())
+    rows, starts = np.repeat(pc.list_parent_indices(suspects["stretches"]), sizes), ranges(firsts, sizes)
+    first_words = words.offsets.to_numpy()[rows] + starts
+    spans = zip(borders[first_words].tolist(), borders[first_words + window_words].tolist())
+    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(spaced[first:end]) for first, end in spans]), np.int64)
+    key = {name: suspects[name].take(rows) for name in _TEXT_KEY}
+    return pa.record_batch(key | {"start": starts, "high": digests[::2], "low": digests[1::2]})
 
 
 def _settled(windows: pa.RecordBatch) -> pa.RecordBatch:
-    """Clear the digests of the windows that these rows already show to be in an earlier document."""
-    ids, high, low = (windows[name].to_numpy() for name in ("doc_id", "high", "low"))
-    digests = pa.Array.from_buffers(pa.binary(16), len(ids), [None, pa.py_buffer(np.column_stack([high, low]))])
-    groups = pc.dictionary_encode(digests).indices.to_numpy()
-    earliest = np.full(len(ids), ids.max())
-    np.minimum.at(earliest, groups, ids)
-    cleared = [pa.array(half, mask=ids > earliest[groups]) for half in (high, low)]
-    return pa.record_batch([*windows.drop_columns(["high", "low"]).columns, *cleared], windows.schema.names)
+    """Rows for single windows merged into those of `digested_windows`."""
+    ids, variants, starts, high, low = (column.to_numpy() for column in windows.columns)
+    digests, earliest = _wide_pair_codes(high, low), np.full(len(ids), ids.max())
+    np.minimum.at(earliest, digests, ids)
+    is_settled = ids > earliest[digests]
+
+    rows = pair_codes(_wide_pair_codes(ids, variants), np.where(is_settled, 0, digests + 1))
+    listed = np.sort(rows.astype(np.int64) << 32 | starts)
+    listed = listed[np.diff(listed, prepend=-1) > 0]
+    starts = pa.ListArray.from_arrays(offsets_of(np.bincount(listed >> 32)), listed.astype(np.int32))
+    # Settled rows take their text's key for a digest, which spreads them over the tasks.
+    high, low = np.where(is_settled, variants, high), np.where(is_settled, ids, low)
+    columns = {"doc_id": ids, "variant": variants, "high": high, "low": low, "is_settled": is_settled}
+    return pa.record_batch(columns).filter(is_first(rows)).append_column("starts", starts)
+
+
+def _wide_pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`pair_codes` for 64-bit numbers."""
+    pairs = pa.Array.from_buffers(pa.binary(16), len(left), [None, pa.py_buffer(np.column_stack([left, right]))])
+    return pairs.dictionary_encode().indices.to_numpy()
 
 
 def _without_windows(text: bytes, starts: list[int], window_words: int) -> tuple:

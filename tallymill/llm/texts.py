@@ -6,7 +6,7 @@ only, and everything else is integer arithmetic.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +40,13 @@ def map_texts(
 
 
 def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+    return (texts[rows] for rows in row_slices(texts, slice_bytes))
+
+
+def row_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
     _, firsts = np.unique(starts // slice_bytes, return_index=True)
-    for first, end in pairwise([*firsts.tolist(), len(texts)]):
-        yield texts[first:end]
+    return starmap(slice, pairwise([*firsts.tolist(), len(texts)]))
 
 
 def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

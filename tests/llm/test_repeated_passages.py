@@ -5,7 +5,7 @@ import pytest
 
 from tallymill.llm.count_min import CountMinSketch
 from tallymill.llm.queries import passage_removals
-from tallymill.llm.repeated_passages import remove_repeated_passages, suspect_stretches
+from tallymill.llm.repeated_passages import digested_windows, remove_repeated_passages, suspect_stretches
 from tallymill.llm.rows import text_variant
 from tallymill.plans.index import equivalent_sql
 from tests.llm import brute_force
@@ -54,6 +54,14 @@ def test_the_sketch_clears_nearly_all_windows_that_occur_once(spark):
     assert windows.total() < 500
 
 
+def test_a_common_window_leaves_a_task_once_however_often_texts_and_rows_repeat_it(spark):
+    docs = [(number // 3, "la " * (300 + number // 3)) for number in range(60)]
+    texts = documents(spark, docs).select("*", text_variant())
+    suspects = texts.join(suspect_stretches(texts, 50), ["doc_id", "variant"]).repartition(1)
+    windows = digested_windows(suspects, 50).select("doc_id", "is_settled", "starts")
+    assert_same_rows(windows, [(number, number > 0, list(range(251 + number))) for number in range(20)])
+
+
 @pytest.mark.parametrize("keys_per_block", [4, 64])
 def test_merged_sketches_never_underestimate(scattered, keys_per_block):
     counts = Counter({key: 1 if key % 10 else key // 10 % 5 + 1 for key in range(3000)})
