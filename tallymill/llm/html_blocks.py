@@ -17,7 +17,8 @@ MEASURES = (
     *("words", "link_density", "tag_kind"),
     *("group_link_density", "group_heading", "fullness", "title_apart", "title_focus"),
     *(f"{role}_{measure}" for role in ROLES for measure in ("share", "heading")),
-    *("suspect_words", "suspect_is_section", "innermost_role", "untitled_role", "article_elsewhere"),
+    *("suspect_words", "suspect_is_section", "innermost_role", "untitled_role"),
+    *("article_elsewhere", "past_article", "title_elsewhere"),
 )
 
 _MARKUP = re.compile(
@@ -28,10 +29,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_ENDING = re.compile(r"(?:area|bar|block|body|box|container|links|list|section|slot|unit|wrap|wrapper)$")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Thai, kana and Chinese characters, which are written without spaces. Two of them count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2}")
 _LONG_NUMBER = re.compile(r"&#0*(?=\d)(\d{1,8})\d*")
 
 # Elements by their part in a page, as the HTML standard defines them.
-_NO_TEXT = set("iframe noscript script select style svg template textarea title".split())
+_NO_TEXT = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp
@@ -40,6 +45,7 @@ _INLINE = set(
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}}
 _CONTAINERS = set("article aside body div footer form header main nav section td".split())
 _CODE = {"code", "pre"}
+_SIDE_PARTS = {"aside", "dialog", "footer", "nav"}
 _LIST_ITEM, _PARAGRAPH, _HEADING, _MAIN_HEADING = range(1, 5)
 _TAG_KINDS = {
     "li": _LIST_ITEM,
@@ -51,10 +57,10 @@ _TAG_KINDS = {
 # Tags, and words in class names, ids and ARIA roles, by the role that they suggest. The suspect words are also
 # everyday topics, and frames may hold a title or a whole page.
 _NAMES = {
-    "furniture": """ad ads adsense adv advert advertisement adverts aside breadcrumb breadcrumbs button colophon comment
-        comments complementary consent contentinfo cookie dialog disqus footer gdpr login masthead modal nav navbar
-        newsletter pager pagination popup promo replies reply respond sidebar signup sponsored subscribe teaser toolbar
-        topbar widget""",
+    "furniture": """ad ads adsbygoogle adsense adv advert advertisement adverts aside breadcrumb breadcrumbs button
+        colophon comment comments complementary consent contentinfo cookie dialog disqus footer gdpr login masthead
+        modal nav navbar newsletter pager pagination popup promo replies reply respond sidebar signup sponsored
+        subscribe teaser toolbar topbar widget""",
     "suspect": """advertising alert banner cookies copyright disclaimer discussion foot legal menu navigation notice
         rail recommended related responses search share sharing side social sponsor""",
     "frame": "form header",
@@ -63,8 +69,9 @@ _NAMES = {
 }
 _ROLE_OF = {name: ROLES.index(role) for role, names in _NAMES.items() for name in names.split()}
 _FURNITURE, _SUSPECT, _, _COLUMN, _ARTICLE = range(len(ROLES))
-# A class name with one of these words describes a state, as in "has-sidebar" or "category-social".
-_STATE_NAMES = set("category has is no tag with without".split())
+_DOUBTFUL = {_FURNITURE, _SUSPECT}
+# A name with one of these words describes a state or a topic, as in "has-sidebar" or "comments-on-the-law".
+_STATE_NAMES = set("and category has is no of on tag the with without".split())
 
 # A title with fewer words around it stands in a header, and belongs to the container around that.
 _HEADER_WORDS = 30
@@ -82,6 +89,7 @@ class _Element:
     link: bool = False
     hidden: bool = False
     code: bool = False
+    aside: bool = False
 
     blocks: int = 0
     all_words: int = 0
@@ -104,33 +112,45 @@ def text_blocks(page: str) -> list[tuple[str, tuple]]:
     characters inside links. Its *group* is the nearest container of several blocks. All other counts and shares are
     of words outside links, and a ``heading`` is the highest kind of tag in an element.
 
-    - ``fullness`` compares the most text that a group around it has of its own with the most on the page.
+    - ``fullness`` compares the most text that a group around it has of its own, sections included, with the most
+      that any group without a doubtful name has.
     - ``title_apart`` counts the words that the nearest main heading has around it in a group without the block.
       If there are few, ``title_focus`` is the share of the page's blocks outside the group that holds both.
     - For each of the `ROLES`, the nearest element so named has a ``share`` of the page and a ``heading``.
       ``untitled_role`` is the first for which that is not the main heading.
     - ``article_elsewhere`` is the page's share in its largest named article or column, if the block is outside it.
+      It is ``past_article`` if it also comes later.
+    - ``title_elsewhere`` is the most words around a main heading outside all furniture, if the block is in some.
     """
     elements, blocks = [page_element := _Element()], []
     for pieces in _block_pieces(page, elements):
         if words := "".join(text for text, _ in pieces).split():
             linked = sum(len("".join(text.split())) for text, element in pieces if element.link)
             element = next(element for text, element in pieces if text.strip())
-            blocks.append((" ".join(words), len(words), linked / sum(map(len, words)), element))
+            block = " ".join(words)
+            n_words = len(words) + (0 if block.isascii() else len(_UNSPACED.findall(block)))
+            blocks.append((block, n_words, linked / sum(map(len, words)), element))
     _add_up(elements, blocks)
     page_words = page_element.words or 1
-    most_own_words = max(element.own_words for element in elements) or 1
+    most_own_words = max(element.own_words for element in elements if not element.roles & _DOUBTFUL) or 1
     articles, columns = ([element for element in elements if role in element.roles] for role in (_ARTICLE, _COLUMN))
     largest = max(articles or columns, key=lambda element: element.words, default=None)
-    inside_largest = {largest}
+    inside_largest = {element for element in articles or columns if element.words == largest.words}
     for element in elements[1:]:
         if element.parent in inside_largest:
             inside_largest.add(element)
+    last_inside = max((at for at, block in enumerate(blocks) if block[-1] in inside_largest), default=len(blocks))
+    unfurnished = [block for block in blocks if not block[-1].named[_FURNITURE]]
+    title_words = dict.fromkeys((element.titled for *_, element in unfurnished if element.tag_kind == _MAIN_HEADING), 0)
+    for _, words, link_density, element in unfurnished:
+        if element.titled in title_words:
+            title_words[element.titled] += words * (1 - link_density)
+    title_elsewhere = max(title_words.values(), default=0)
 
-    def measures(element: _Element) -> Iterator[float]:
+    def measures(at: int, words: int, link_density: float, element: _Element) -> Iterator[float]:
         group, titled, suspect = element.group, element.titled, element.named[_SUSPECT]
-        yield from (element.tag_kind, 1 - group.words / group.all_words, group.heading)
-        yield group.most_own_words / most_own_words
+        yield from (words, link_density, element.tag_kind, 1 - group.words / group.all_words, group.heading)
+        yield min(group.most_own_words / most_own_words, 1)
         if titled:
             yield titled.words_by_title
             yield (1 - titled.blocks / len(blocks)) * (titled.words_by_title < _HEADER_WORDS)
@@ -143,8 +163,10 @@ def text_blocks(page: str) -> list[tuple[str, tuple]]:
         untitled = (role for role, named in enumerate(element.named) if named and named.heading < _MAIN_HEADING)
         yield next(untitled, len(ROLES))
         yield _ABSENT if largest is None or element in inside_largest else largest.words / page_words
+        yield at > last_inside
+        yield title_elsewhere if element.named[_FURNITURE] else _ABSENT
 
-    return [(text, (words, density, *map(float, measures(element)))) for text, words, density, element in blocks]
+    return [(text, tuple(map(float, measures(at, *block)))) for at, (text, *block) in enumerate(blocks)]
 
 
 def _add_up(elements: list[_Element], blocks: list[tuple]) -> None:
@@ -174,6 +196,9 @@ def _add_up(elements: list[_Element], blocks: list[tuple]) -> None:
             element.named = tuple(element if role in element.roles else far for role, far in enumerate(parent.named))
     for _, words, link_density, element in blocks:
         element.group.own_words += words * (1 - link_density)
+    for element in reversed(elements):
+        if element.tag == "section" and element.heading < _MAIN_HEADING and _FURNITURE not in element.roles:
+            element.parent.group.own_words += element.own_words
     for element in elements:
         element.most_own_words = max(element.own_words, (element.parent or element).most_own_words)
 
@@ -233,15 +258,17 @@ def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
     if values and tag not in ("html", "body") and not code:
         for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
             parts = {part.lower() for part in _NAME_PART.findall(name)}
-            names |= set() if parts & _STATE_NAMES else parts
+            if not parts & _STATE_NAMES:
+                names |= {part if part in _ROLE_OF else _NAME_ENDING.sub("", part) for part in parts}
     roles = frozenset(_ROLE_OF[name] for name in names if name in _ROLE_OF)
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return _Element(
         parent,
         tag,
-        parent.tag_kind if tag in _INLINE else _TAG_KINDS.get(tag, 0),
+        parent.tag_kind if tag in _INLINE else min(_TAG_KINDS.get(tag, 0), _HEADING if parent.aside else _MAIN_HEADING),
         roles & {_FURNITURE} if tag in _INLINE else roles,
         parent.link or (tag == "a" and "href" in values),
         parent.hidden or (hidden and tag not in ("html", "body")),
         code,
+        parent.aside or tag in _SIDE_PARTS,
     )

@@ -8,6 +8,8 @@ instead, or added to these.
 
 import itertools
 import random
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,37 @@ from tallymill.sources.literals import literal_table
 
 _TAGS = {"article": "article", "main": "main", "menu": "nav", "sidebar": "aside", "header": "header"}
 
+# Less regular ways to arrange an article. Its own parts are the titles, headings, paragraphs and text.
+_ARRANGEMENTS = (
+    "{title}{text}",
+    "<article class=comments-open>{title}{text}</article>",
+    "<div class=sidebar-layout><article>{text}</article></div>",
+    "<div class=sidebar-layout><article>{heading}{text}</article><aside>{other}</aside></div>",
+    "<div class=sidebar-layout><div>{title}{text}</div><div class=sidebar>{other}</div></div>",
+    "<div class=sidebar-layout><aside>{links}{other}</aside><article>{title}{paragraph}</article></div>{teaser}",
+    "<div class=nav-content><main><section id=search>{title}{text}<section id=legal>{heading}{paragraph}</main></div>",
+    "<main>{title}<section>{heading}{text}</section><section id=search>{heading}{paragraph}</section></main>",
+    "<main><div class=content>{title}{text}</div>{teaser}</main>",
+    "<main><div class=content>{title}{text}</div></main>{teaser}",
+    "<main><article>{title}{text}</article><section class=recommended><h2>{words}</h2>{teaser}</section></main>",
+    "<article>{title}{paragraph}</article><section>{teaser}{teaser}</section>",
+    "<div class=content>{title}<div class=entry>{text}</div>{other}</div>",
+    "<div>{title}{paragraph}<div class=story>{text}</div></div>",
+    "<main><article>{heading}{text}{paragraph}</article><article>{heading}{text}{paragraph}</article></main>",
+    "<main><article>{title}{text}{paragraph}</article><article>{title}{text}{paragraph}</article></main>",
+    "<article>{title}{text}</article><div>{thread}</div>",
+    "<div>{other}</div><div>{title}{text}</div><div>{thread}</div>",
+    "<div>{title}<div>{heading}{text}</div><div>{heading}{text}</div><div>{heading}{paragraph}</div></div>",
+    "<main>{title}{text}<div class=comments>{thread}</div></main>",
+    "<article>{title}{text}</article><section class=comments><h1>{words}</h1>{thread}</section>",
+    "<article>{title}{text}<section class=comments><article>{other}</article></section></article>",
+    "<div><div>{title}{subtitle}</div><div>{text}{paragraph}</div></div>",
+    "<div>{title}{text}</div><footer><h1>{words}</h1>{thread}</footer>",
+    "<article>{title}{text}<form>{other}<button>{words}</button></form></article>",
+    "<article>{title}<div>{text}</div><div class=ad>{words}</div><div>{paragraph}{paragraph}</div></article>",
+    "<table><tr><td>{links}<td>{title}{text}<tr><td>{words}</table>",
+)
+
 
 def example_pages(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
     """``count`` pages with their ``html`` and ``main_blocks``, the texts of the article's blocks in order."""
@@ -28,24 +61,44 @@ class _PageWriter:
 
     def __init__(self, draw: random.Random, naming: int):
         self.draw, self.naming = draw, naming
-        self.clutter = draw.choice([0.05, 0.3, 0.6, 0.9])
+        self.clutter = draw.choice([0, 0.1, 0.3, 0.6, 0.9])
         # Only markup can tell an article of a few words from its surroundings.
         self.brief = naming and draw.random() < 0.25
+        # Some sites give every named box a main heading of its own.
+        self.caption = "h1" if naming and not self.brief and draw.random() < 0.2 else "h2"
         self.main_blocks: list[str] = []
         self.serial = itertools.count()
 
     def page(self) -> str:
+        if not self.naming and self.draw.random() < 0.25:
+            return self.flat_page()
         menu, advert = self.part("menu", self.links()), self.box("ad", "span")
         top = self.some(self.box(self.pick("cookie", "notice"), "p"), self.box("header", "h1", "small"), menu, menu)
         below = self.box("related", "h2", "ul"), self.teasers(), self.comments(), self.box("form", "h2", "label")
-        column = self.some(advert) + (self.article() if self.draw.random() < 0.97 else "") + self.some(*below)
+        article = self.arrangement if self.naming and not self.brief and self.draw.random() < 0.5 else self.article
+        column = self.some(advert) + (article() if self.draw.random() < 0.97 else "") + self.some(*below)
         column = self.wrapped(column, "main", 0.5)
-        sides = [self.box(self.pick("sidebar", "side"), "h2", "p", "ul", "li"), self.box("newsletter", "h2", "p")]
+        sides = [self.box(self.pick("sidebar", "side"), "h2", "p", "ul", "li"), self.titled_box("newsletter")]
         middle = self.some(sides.pop(self.draw.randrange(2))) + column + self.some(*sides)
-        if not self.brief:
+        if not self.brief and self.caption != "h1":
             middle = self.wrapped(middle, self.pick("content-sidebar", "right-sidebar", "social-page", "form"), 0.3)
         middle = self.wrapped(middle, self.pick("page", "page", "content"), 0.3)
-        return f"<html><body>{top}{middle}{self.some(self.box('footer', 'ul', 'p', 'small'))}</body></html>"
+        footer = self.pick(self.box("footer", "ul", "p", "small"), self.titled_box("footer"))
+        return f"<html><body>{top}{middle}{self.some(footer)}</body></html>"
+
+    def flat_page(self) -> str:
+        """Blocks of one kind side by side, where only their own counts and their neighbours' tell them apart."""
+        tag = self.pick("p", "div")
+
+        def margin() -> str:
+            lines = (f"<a href='/'>{self.filler(1, 6)}</a>", self.filler(1, 9), f"<a href='/'>{self.filler(1, 9)}</a>")
+            return "".join(f"<{tag}>{line}</{tag}>" for line in lines[self.draw.randrange(3) :])
+
+        def passage() -> str:
+            return (self.block(tag, 1, 12) if self.draw.random() < 0.5 else "") + self.block(tag, 20, 120)
+
+        text = "".join(passage() for _ in range(self.draw.randint(1, 4)))
+        return f"<body>{margin()}{text}{margin()}{margin()}<{tag}>{self.filler(1, 12)}</{tag}></body>"
 
     def article(self) -> str:
         title, paragraph = self.pick("h1", "h1", "h1", "h2", None), self.pick("p", "p", "p", "div")
@@ -76,15 +129,33 @@ class _PageWriter:
             parts = [self.part(self.pick("header", "title"), parts[0]), body]
         # Link lists and their captions often share the article's container, where only their shape gives them away.
         parts.append(self.maybe(f"<h3>{self.filler(1, 3)}</h3>{self.links()}", 0.25))
-        parts.append(self.maybe(self.comments(), 0.15 if self.naming else 0))
+        related = self.maybe(f"<h3>{self.filler(1, 3)}</h3>", 0.5) + f"<p><a href='/'>{self.filler(1, 12)}</a></p>"
+        parts += [self.maybe(part, 0.15 * bool(self.naming)) for part in (self.part("related", related), self.comments())]
         if not self.naming and self.draw.random() < 0.25:
             parts = [self.filler(1, 8), self.links(), *parts, self.links(), self.filler(2, 12)]
         name = self.pick("article", "article", "content", "article" if self.brief else "post social-topic")
-        if title == "h1" and self.naming and not self.brief and self.draw.random() < 0.15:
-            credits = self.maybe(f"<p>{self.filler(3, 30)}</p>", 0.7)
-            return self.part("content", parts[0] + self.part("entry", "".join(parts[1:])) + credits)
         return self.part(name, "".join(parts), named=0.85 if title == "h1" and not self.brief else 1)
 
+    def arrangement(self) -> str:
+        def several(make: Callable[[], str], *counts: int) -> Callable[[], str]:
+            return lambda: "".join(make() for _ in range(self.pick(*counts)))
+
+        tag = self.pick("p", "p", "div")
+        short_lines = several(lambda: self.block(tag, 1, 14), 0, 0, 1)
+        makers = {
+            "title": lambda: self.block("h1", 1, 12),
+            "subtitle": lambda: self.block("div", 1, 8),
+            "heading": lambda: self.block("h2", 1, 8),
+            "paragraph": lambda: self.block(tag, 15, 60),
+            "text": several(lambda: self.block(tag, 35, 110) + short_lines(), 1, 1, 2, 2, 4),
+            "words": lambda: self.filler(1, 8),
+            "other": lambda: f"<p>{self.filler(3, 60)}</p>",
+            "thread": several(lambda: f"<p>{self.filler(5, 150)}</p>", 1, 2, 4, 9),
+            "teaser": self.teaser,
+            "links": self.links,
+        }
+        return re.sub(r"\{(\w+)}", lambda mark: makers[mark[1]](), self.pick(*_ARRANGEMENTS))
+
     def section(self, paragraph: str) -> str:
         """A part of the article, which may be called after a topic that sounds like furniture."""
         inside = self.block("h2", 1, 8) if self.draw.random() < 0.8 else ""
@@ -92,26 +163,34 @@ class _PageWriter:
         return f"<section id='{self.pick('legal', 'more') if self.naming else ''}'>{inside}</section>"
 
     def block(self, tag: str, least: int, most: int) -> str:
-        """A block of the article. Some paragraphs and titles begin with a link."""
+        """A block of the article. Some begin with a link; without names, one that is only a link is a menu line."""
         words = self.filler(least, most).split()
         self.main_blocks.append(" ".join(words))
         linked = self.draw.randint(1, 8) if tag in ("p", "h1") and self.draw.random() < 0.2 else 0
+        if tag == "p" and not self.naming:
+            linked = min(linked, len(words) // 2)
         return f"<{tag}><a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
-    def teasers(self) -> str:
-        def teaser() -> str:
-            title = self.pick("<h2><a href='/'>{}</a></h2>", "<h2><a href='/'>{}</a></h2>", "<h2>{}</h2>", "")
-            return self.part("article", f"{title.format(self.filler(2, 9))}<p>{self.filler(4, 25)}</p>")
+    def teaser(self) -> str:
+        title = self.pick("<h2><a href='/'>{}</a></h2>", "<h2><a href='/'>{}</a></h2>", "<h2>{}</h2>", "")
+        return self.part("article", f"{title.format(self.filler(2, 9))}<p>{self.filler(4, 30)}</p>")
 
-        return "".join(teaser() for _ in range(0 if self.brief else self.pick(0, 0, 1, 1, 3)))
+    def teasers(self) -> str:
+        return "".join(self.teaser() for _ in range(0 if self.brief else self.pick(0, 0, 1, 1, 3)))
 
     def comments(self) -> str:
         author = self.pick("<div><a href='/'>{}</a></div>", "<div>{}</div>", "")
-        texts = (self.filler(2, self.pick(30, 30, 120)) for _ in range(self.draw.randrange(4)))
-        item = self.pick("item", "comment", "article")
-        comments = (self.part(item, f"{author.format(self.filler(1, 4))}<p>{text}</p>") for text in texts)
-        caption = self.maybe(f"<h3>{self.filler(1, 3)}</h3>", 0.4)
-        return self.part(self.pick("comments", "comments", "discussion"), caption + "".join(comments))
+        item, name = self.pick("item", "comment", "article", None), self.pick("comments", "comments", "discussion")
+        most = 9 if self.naming and name == "comments" else 2
+        texts = (self.filler(2, self.pick(30, 30, 150)) for _ in range(self.pick(0, 1, 2, 3, most)))
+        comments = (f"{author.format(self.filler(1, 4))}<p>{text}</p>" for text in texts)
+        comments = (self.part(item, comment) if item else comment for comment in comments)
+        tag = self.caption if name == "comments" else "h3"
+        return self.part(name, self.maybe(f"<{tag}>{self.filler(1, 3)}</{tag}>", 0.5) + "".join(comments))
+
+    def titled_box(self, name: str) -> str:
+        paragraphs = (f"<p>{self.filler(3, 60)}</p>" for _ in range(self.pick(1, 1, 4 if self.naming else 1)))
+        return self.part(name, f"<{self.caption}>{self.filler(1, 6)}</{self.caption}>{''.join(paragraphs)}")
 
     def box(self, name: str, *tags: str, named: float = 0.85) -> str:
         """A part that is not the article, with some of these elements. Not every site names them all."""

@@ -29,7 +29,7 @@ FEATURES = (
 
 
 def fit_block_classifier(
-    labelled: DataFrame, *, depth: int = 14, min_gain: float = 4.0, max_blocks: int = 200_000
+    labelled: DataFrame, *, depth: int = 16, min_gain: float = 2.5, max_blocks: int = 200_000
 ) -> Forest:
     """Grow a tree from pages with their ``html`` and ``main_blocks``, the texts of the blocks to keep.
 

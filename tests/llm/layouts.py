@@ -6,6 +6,7 @@
 import re
 
 _MENU = "<ul class=menu>" + "<li class=menu-item><a href=/>[-2]</a></li>" * 6 + "</ul>"
+_LINKS = "<ul>" + "<li><a href=/>[-2]</a></li>" * 5 + "</ul>"
 
 LAYOUTS = {
     "blog theme": f"""
@@ -65,6 +66,9 @@ LAYOUTS = {
         <nav>{_MENU}</nav><div class="page left-sidebar"><div class=sidebar>{_MENU}<p>[-12]</p></div><article><h1>[+6]</h1>
         <p>[+29]</p><p>[+14]</p></article></div><section class=more><article><h2><a href=/>[-7]</a></h2><p>[-15]</p></article>
         <article><h2><a href=/>[-6]</a></h2><p>[-18]</p></article></section><footer>[-8]</footer>""",
+    "no containers": """
+        <p><a href=/>[-1]</a> <a href=/>[-2]</a> <a href=/>[-1]</a><p>[-5]<p><a href=/>[-3]</a><p>[+5]<p>[+64]<p>[+5]
+        <p>[+38] <a href=/>[+4]</a><p>[+51]<p>[-2]<p><a href=/>[-8]</a><p><a href=/>[-6]</a><p>[-5]""",
     "recipe": f"""
         <div class=topbar>[-9]</div>{_MENU}<div class=wrapper><div class=post><h1>[+4]</h1><p>[+61]</p><h2>[+1]</h2>
         <ul><li>[+3]<li>[+4]<li>[+2]<li>[+5]</ul><h2>[+1]</h2><ol><li>[+24]<li>[+31]<li>[+12]</ol>
@@ -72,6 +76,69 @@ LAYOUTS = {
         <div id=disqus_thread><div><b>[-1]</b><p>[-52]</p></div><div><b>[-2]</b><p>[-27]</p></div></div></div>""",
 }
 
+# Neither the measures nor the labelled pages have been adjusted to these.
+HELD_OUT = {
+    "magazine": f"""
+        <div class=skip-link><a href=#m>[-3]</a></div><header class=global>{_LINKS}</header><main id=m><article>
+        <header><p class=kicker>[+2]</p><h1>[+9]</h1>
+        <p class=dek>[+22]</p></header><figure><figcaption>[+14]</figcaption></figure><section class=body><p>[+88]
+        <p>[+61]<aside class=pullquote>[-19]</aside><p>[+97]<h2>[+3]</h2><p>[+55]</section></article>
+        <section class=most-read><h2>[-2]</h2>{_LINKS}</section></main><footer>{_LINKS}<small>[-12]</small></footer>""",
+    "government": f"""
+        <div id=global-cookie-message><p>[-21]</div><div class=phase-banner><p>[-14]</div>
+        <div class=crumbs>{_LINKS}</div><main><div class=grid-row><div class=two-thirds><h1>[+6]</h1><p>[+27]
+        <h2>[+3]</h2><p>[+15]<ul><li>[+7]<li>[+5]<li>[+11]</ul><p>[+32]</div><div class=one-third>
+        <h2>[-2]</h2>{_LINKS}</div></div></main><div class=feedback><h2>[-4]</h2><button>[-1]</button></div>
+        <footer>[-20]</footer>""",
+    "forum-like cms": f"""
+        <div id=page-wrapper><div id=branding><h1>[-2]</h1></div><div id=main-menu>{_LINKS}</div>
+        <div class='region region-content'><h1 class=page-title>[+5]</h1><div class='node node-story'>
+        <div class=field-item><p>[+64]<p>[+48]<p>[+9]</div></div><div id=comment-wrapper><h2>[-1]</h2>
+        <div class=comment-body><p>[-77]</div><div class=comment-body><p>[-130]</div></div></div>
+        <div class='region region-sidebar-first'><h2>[-2]</h2><p>[-44]</div></div>""",
+    "static blog": f"""
+        <header><a href=/>[-2]</a>{_LINKS}</header><div class=wrapper><h1>[+7]</h1><p>[+71]<pre>[+24]</pre>
+        <p>[+12]<pre>[+40]</pre><p>[+58]</div><div class=pagination><a href=/>[-5]</a></div><footer>
+        <p>[-16]</footer>""",
+    "newsletter site": f"""
+        <div class=main-menu>{_LINKS}</div><div class=single-post><div class=post-header>
+        <h1 class=post-title>[+8]</h1><h3 class=subtitle>[+15]</h3></div><div class=available-content>
+        <div class='body markup'><p>[+90]<p>[+45]<div class=subscription-widget-wrap><p>[-22]</p>
+        <form><button>[-1]</button></form></div><p>[+120]</div></div>
+        <div class=post-footer><a href=/>[-1]</a></div></div><div class=comments-section><p>[-35]<p>[-60]</div>""",
+    "press release": f"""
+        <table width=100%><tr><td>{_LINKS}<td><b>[+8]</b><p>[+75]<p>[+66]
+        <p>[+31]</td><td>[-6]</table><hr><center>[-11]</center>""",
+    "api docs": f"""
+        <nav class=navbar>{_LINKS}</nav><div class=docs-wrapper><aside>{_LINKS}{_LINKS}</aside><main>
+        <div class=container><article><nav>{_LINKS}</nav><div class=markdown><h1>[+2]</h1><p>[+19]<h2>[+1]</h2>
+        <table><tr><th>[+1]<th>[+1]<tr><td>[+1]<td>[+13]<tr><td>[+1]<td>[+8]</table><div class=admonition>
+        <p>[+24]</div></div></article><div class=toc>{_LINKS}</div></div></main></div><footer>[-9]</footer>""",
+    "tabloid": f"""
+        <div class=leaderboard-ad>[-1]</div><div id=hdr>{_LINKS}</div><div id=js-article-text><h2>[+24]</h2><ul>
+        <li>[+12]<li>[+14]</ul><div itemprop=articleBody><p>[+28]<p>[+24]<p>[+31]
+        <div class=related-carousel>{_LINKS}</div><p>[+26]<p>[+22]</div></div><div id=reader-comments><p>[-18]
+        <p>[-9]<p>[-41]</div><div class=puff>{_LINKS}{_LINKS}</div>""",
+    "faq": f"""
+        <header>{_LINKS}</header><main><h1>[+3]</h1><details><summary>[+8]</summary><p>[+42]</p></details>
+        <details><summary>[+8]</summary><p>[+42]</p></details><details><summary>[+8]</summary>
+        <p>[+42]</p></details><details><summary>[+8]</summary><p>[+42]</p></details></main><div class=cta>
+        <h2>[-4]</h2><p>[-15]</div><footer>{_LINKS}</footer>""",
+    "interview": f"""
+        <div class=top>{_LINKS}</div><div class=c1><h1>[+10]</h1><p><b>[+9]</b></p><p>[+70]</p><p><b>[+9]</b></p>
+        <p>[+70]</p><p><b>[+9]</b></p><p>[+70]</p><p><b>[+9]</b></p><p>[+70]</p></div><div class=c2><h4>[-2]</h4>
+        <p>[-35]</p>{_LINKS}</div><div class=btm>[-10]</div>""",
+    "shop story": f"""
+        <div class=announcement-bar><p>[-7]</div><header>{_LINKS}</header><div id=cart-drawer><h2>[-2]</h2>
+        <p>[-5]</div><main><article class=article-template><h1>[+6]</h1><div class=rte><p>[+52]<h3>[+4]</h3>
+        <p>[+38]</div></article><div class=product-grid><div><a href=/>[-4]</a><span>[-1]</span></div>
+        <div><a href=/>[-3]</a><span>[-1]</span></div></div></main><footer><h2>[-2]</h2><p>[-48]</footer>""",
+    "author box": f"""
+        <nav>{_LINKS}</nav><div id=primary><article><h1>[+5]</h1><div class=entry-content><p>[+66]<p>[+80]</div>
+        <div class=author-bio><h4>[-3]</h4><p>[-39]</div></article><div class=comment-respond><h3>[-3]</h3><form>
+        <p>[-12]</form></div></div><div id=secondary class=widget-area><p>[-50]</div>""",
+}
+
 
 def filled(layout: str) -> str:
     """The page with the word ``keep`` for each word of the article and ``drop`` for the others."""

@@ -49,6 +49,12 @@ PAGES = [
     (f"<article>{BODY}<p>Up <span class=ad>Buy now</span> to<span hidden>day</span> here.", f"{TEXT} Up to here."),
     (f"<article>{BODY}<div id=disqus_thread><p>{ASIDE}<p>{prose(4, 90)}</div></article>", TEXT),
     (f"<article>{BODY}<pre>x = 1 <span class=comment># one</span></pre></article>", f"{TEXT} x = 1 # one"),
+    (f"<main>{BODY}<div id=comments>{f'<p>{prose(4, 120)}' * 8}</div></main>", TEXT),
+    (f"<article>{BODY}</article><section id=comments><h1>Your say</h1><p>{prose(4, 90)}<p>{ASIDE}</section>", TEXT),
+    (f"<div>{BODY}</div><footer><h1>About us</h1><p>{prose(4, 50)}</footer>", TEXT),
+    (f"<main><article>{BODY}</article><article>{BODY}</article></main>", f"{TEXT} {TEXT}"),
+    (f"<article class=ad-free>{BODY}<ol class=commentlist><li>{ASIDE}</ol><ins class=adsbygoogle>Buy</ins>", TEXT),
+    (f"<article>{BODY}<video>No player.</video><p style='Visibility: hidden'>{ASIDE}</article>", TEXT),
 ]
 
 
@@ -72,9 +78,9 @@ def test_accuracy_on_held_out_examples(spark, classifier):
     assert common >= 0.98 * max(sum(map(Counter.total, side)) for side in zip(*pairs))
 
 
-def kept_words(spark, classifier, strip=str) -> tuple[list[str], int]:
+def kept_words(spark, classifier, strip=str, written=layouts.LAYOUTS) -> tuple[list[str], int]:
     """The words extracted from the hand-written layouts, and how many words their articles have."""
-    pages = [strip(layouts.filled(layout)) for layout in layouts.LAYOUTS.values()]
+    pages = [strip(layouts.filled(layout)) for layout in written.values()]
     found = extract_main_text(documents(spark, zip(pages), "html string"), classifier).collect()
     return [word for page in found for word in page.text.split()], "".join(pages).count("keep")
 
@@ -85,6 +91,12 @@ def test_precision_and_recall_on_hand_written_layouts(spark, classifier, strip):
     assert found.count("keep") >= 0.98 * max(len(found), wanted)
 
 
+@pytest.mark.parametrize(("strip", "precision", "recall"), [(str, 0.98, 0.99), (layouts.without_names, 0.88, 0.97)])
+def test_precision_and_recall_on_held_out_layouts(spark, classifier, strip, precision, recall):
+    found, wanted = kept_words(spark, classifier, strip, layouts.HELD_OUT)
+    assert found.count("keep") >= max(precision * len(found), recall * wanted)
+
+
 def test_verdicts_change_without_the_word_counts_and_link_densities(spark, classifier, monkeypatch):
     def zeroed(page: str) -> list[tuple]:
         return [(text, (0, 0, *measures[2:])) for text, measures in text_blocks(page)]
@@ -94,6 +106,14 @@ def test_verdicts_change_without_the_word_counts_and_link_densities(spark, class
     assert kept_words(spark, classifier) != found
 
 
+def test_neighbours_decide_between_blocks_that_are_otherwise_alike(spark, classifier):
+    page = f"<p><a href=/>Home</a><p>Members only<p><a href=/>Join</a><p>{FIRST}<p>Quite so.<p>{SECOND}"
+    measures = dict(text_blocks(page))
+    assert measures["Members only"] == measures["Quite so."]
+    found = extract_main_text(documents(spark, [(page,)], "html string"), classifier)
+    assert found.first().text == f"{FIRST} Quite so. {SECOND}"
+
+
 def test_nothing_is_learnt_from_an_empty_table(spark):
     with pytest.raises(ValueError, match="no labelled blocks"):
         fit_block_classifier(example_pages(spark, 0))
@@ -106,8 +126,9 @@ def test_the_labels_decide_what_is_kept(spark):
 
 
 def test_blocks_have_word_counts_and_link_densities():
-    blocks = text_blocks("<div>ab <a href=x>cd</a><p><a name=y>e</a></div>")
-    assert [(text, *measures[:2]) for text, measures in blocks] == [("ab cd", 2, 0.5), ("e", 1, 0.0)]
+    blocks = text_blocks("<div>ab <a href=x>cd</a><p><a name=y>e</a></div>一二三四五六")
+    expected = [("ab cd", 2, 0.5), ("e", 1, 0.0), ("一二三四五六", 4, 0.0)]
+    assert [(text, *measures[:2]) for text, measures in blocks] == expected
 
 
 def test_query_returns_each_article(spark, given_dir):
