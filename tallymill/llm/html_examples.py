@@ -109,7 +109,8 @@ class _PageWriter:
             parts.append(self.section(paragraph) + self.section(paragraph))
         else:
             parts.append(self.block(self.pick(paragraph, paragraph, "span"), *((1, 12) if self.brief else (25, 150))))
-        shapes = [*[(paragraph, 15, 90)] * 4, (paragraph, 90, 300), *[(paragraph, 1, 14)] * 2, ("h2", 1, 8), ("blockquote", 4, 50)]
+        shapes = [*[(paragraph, 15, 90)] * 4, (paragraph, 90, 300), *[(paragraph, 1, 14)] * 2]
+        shapes += [("h2", 1, 8), ("blockquote", 4, 50)]
         for _ in range(0 if self.brief else self.pick(0, 1, 2, 3, 5, 7, 9)):
             match self.pick(*["block"] * 12, "list", "table", "section", "section", "section", "box", "box", "links"):
                 case "list":
@@ -130,7 +131,8 @@ class _PageWriter:
         # Link lists and their captions often share the article's container, where only their shape gives them away.
         parts.append(self.maybe(f"<h3>{self.filler(1, 3)}</h3>{self.links()}", 0.25))
         related = self.maybe(f"<h3>{self.filler(1, 3)}</h3>", 0.5) + f"<p><a href='/'>{self.filler(1, 12)}</a></p>"
-        parts += [self.maybe(part, 0.15 * bool(self.naming)) for part in (self.part("related", related), self.comments())]
+        named_ends = self.part("related", related), self.comments()
+        parts += [self.maybe(part, 0.15 if self.naming else 0) for part in named_ends]
         if not self.naming and self.draw.random() < 0.25:
             parts = [self.filler(1, 8), self.links(), *parts, self.links(), self.filler(2, 12)]
         name = self.pick("article", "article", "content", "article" if self.brief else "post social-topic")

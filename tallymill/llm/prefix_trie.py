@@ -102,7 +102,8 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, shard
     if conv_ids is not None:
         steps = steps.unionByName(conv_ids.select(conv_id).dropna(), allowMissingColumns=True)
     sharded = steps.withColumn("shard", F.shiftright("conv_id", shard_bits)).repartition("shard")
-    ordered = sharded.sortWithinPartitions("conv_id", "turn", "tie").select("shard", "conv_id", "turn_digest", "n_chars")
+    ordered = sharded.sortWithinPartitions("conv_id", "turn", "tie")
+    ordered = ordered.select("shard", "conv_id", "turn_digest", "n_chars")
     shard_nodes = materialize(_map_rows(ordered, _walk_shards, _SHARD_NODE), "shard-nodes")
     ends = shard_nodes.where("size(end_ids) > 0").select("node", "shard", "end_ids")
     return PrefixTrie(_merged(shard_nodes), ends, turns)

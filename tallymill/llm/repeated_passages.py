@@ -26,7 +26,17 @@ from tallymill.functions.arrow import map_values
 from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.count_min import KEYS_PER_BLOCK, CountMinSketch
 from tallymill.llm.rows import packed, text_variant, unpacked
-from tallymill.llm.texts import Words, gathered, is_first, map_texts, offsets_of, pair_codes, ranges, row_slices, struct_of
+from tallymill.llm.texts import (
+    Words,
+    gathered,
+    is_first,
+    map_texts,
+    offsets_of,
+    pair_codes,
+    ranges,
+    row_slices,
+    struct_of,
+)
 from tallymill.operators.joins import lookup
 from tallymill.sources.scratch import materialize
 

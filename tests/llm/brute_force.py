@@ -144,7 +144,8 @@ def licenses(docs: list[tuple], templates: list[tuple], threshold: float) -> lis
         return list(pairwise(words))
 
     def matches(own: list[tuple], template: set, naming: set) -> Iterator[tuple]:
-        for start in (at for at, pair in enumerate(own) if pair in template and (at == 0 or own[at - 1] not in template)):
+        starts = (at for at, pair in enumerate(own) if pair in template and (at == 0 or own[at - 1] not in template))
+        for start in starts:
             common, gaps, best = set(), [set()], (0,)
             for end, pair in enumerate(own[start:], start + 1):
                 if pair not in template:

@@ -13,7 +13,8 @@ LAYOUTS = {
         <div class=site-container><header class=site-header><p class=site-title><a href=/>[-2]</a></p>
         <p class=site-description>[-6]</p></header><nav class=nav-primary>{_MENU}</nav>
         <div class=site-inner><div class=content-sidebar-wrap><main class=content>
-        <article class="post type-post category-travel"><header class=entry-header><h1 class=entry-title>[+7]</h1></header>
+        <article class="post type-post category-travel">
+        <header class=entry-header><h1 class=entry-title>[+7]</h1></header>
         <div class=entry-content><p>[+54]</p><p>[+31] <a href=/>[+3]</a> [+12]</p><h2>[+4]</h2><p>[+77]</p>
         <ul><li>[+9]</li><li>[+6]</li></ul><p>[+18]</p></div>
         <footer class=entry-footer><p>[-2] <a href=/>[-1]</a>, <a href=/>[-1]</a></p></footer></article>
@@ -29,7 +30,8 @@ LAYOUTS = {
         <div class="ad ad-inline"><span>[-1]</span></div><p>[+25]</p><blockquote><p>[+19]</p></blockquote><p>[+8]</p>
         <p>[+36]</p></div><div class=share-tools><a href=/>[-1]</a> <a href=/>[-1]</a></div></div>
         <div class=col-4><h3>[-2]</h3><div class=card><a href=/>[-9]</a><p>[-17]</p></div>
-        <div class=card><a href=/>[-8]</a><p>[-20]</p></div></div></div></div><div id=bottom>{_MENU}<p>[-25]</p></div>""",
+        <div class=card><a href=/>[-8]</a><p>[-20]</p></div></div></div></div>
+        <div id=bottom>{_MENU}<p>[-25]</p></div>""",
     "manual": f"""
         <div class=wy-grid-for-nav><nav class=wy-nav-side><form><input name=q></form>{_MENU}{_MENU}</nav>
         <section class=wy-nav-content-wrap><div class=wy-nav-content><div role=main class=document>
@@ -49,22 +51,24 @@ LAYOUTS = {
         <tr><td colspan=2><small>[-10]</small></td></tr></table>""",
     "journal": f"""
         <header><h1><a href=/>[-3]</a></h1>{_MENU}</header><main><article id=advertising-and-health><h1>[+14]</h1>
-        <section id=abstract><h2>[+1]</h2><p>[+140]</p></section><section id=methods><h2>[+1]</h2><p>[+95]</p><p>[+120]</p>
+        <section id=abstract><h2>[+1]</h2><p>[+140]</p></section>
+        <section id=methods><h2>[+1]</h2><p>[+95]</p><p>[+120]</p>
         </section><section id=discussion><h2>[+1]</h2><p>[+160]</p><p>[+75]</p></section></article>
-        <section class=recommended><h2>[-2]</h2><article><h3><a href=/>[-12]</a></h3><p>[-30]</p></article></section></main>
-        <footer><p>[-18]</p></footer>""",
+        <section class=recommended><h2>[-2]</h2><article><h3><a href=/>[-12]</a></h3><p>[-30]</p></article>
+        </section></main><footer><p>[-18]</p></footer>""",
     "utility classes": f"""
         <div id=app><div class="flex h-16">{_MENU}</div><div class="mx-auto max-w-3xl"><div class=mb-8>
-        <h1 class=text-4xl>[+8]</h1></div><div class=prose><p>[+45]</p><p>[+3]</p><p>[+71]</p><h3>[+5]</h3><p>[+39]</p></div>
-        </div><div class="mt-12 rounded"><h3>[-5]</h3><p>[-16]</p><form><button>[-1]</button></form></div>
-        <div class=text-sm>[-6]</div></div>""",
+        <h1 class=text-4xl>[+8]</h1></div><div class=prose><p>[+45]</p><p>[+3]</p><p>[+71]</p><h3>[+5]</h3>
+        <p>[+39]</p></div></div><div class="mt-12 rounded"><h3>[-5]</h3><p>[-16]</p>
+        <form><button>[-1]</button></form></div><div class=text-sm>[-6]</div></div>""",
     "server forms": f"""
         <form id=aspnetForm><div id=ctl00_header>[-4]{_MENU}</div><div id=ctl00_leftRail>{_MENU}</div>
         <div id=ctl00_mainContent><h1>[+4]</h1><div>[+52]</div><div>[+37]</div><div>[+64]</div></div>
         <div id=ctl00_footer>[-14]</div></form>""",
     "short news": f"""
-        <nav>{_MENU}</nav><div class="page left-sidebar"><div class=sidebar>{_MENU}<p>[-12]</p></div><article><h1>[+6]</h1>
-        <p>[+29]</p><p>[+14]</p></article></div><section class=more><article><h2><a href=/>[-7]</a></h2><p>[-15]</p></article>
+        <nav>{_MENU}</nav><div class="page left-sidebar"><div class=sidebar>{_MENU}<p>[-12]</p></div>
+        <article><h1>[+6]</h1><p>[+29]</p><p>[+14]</p></article></div>
+        <section class=more><article><h2><a href=/>[-7]</a></h2><p>[-15]</p></article>
         <article><h2><a href=/>[-6]</a></h2><p>[-18]</p></article></section><footer>[-8]</footer>""",
     "no containers": """
         <p><a href=/>[-1]</a> <a href=/>[-2]</a> <a href=/>[-1]</a><p>[-5]<p><a href=/>[-3]</a><p>[+5]<p>[+64]<p>[+5]
@@ -142,7 +146,8 @@ HELD_OUT = {
 
 def filled(layout: str) -> str:
     """The page with the word ``keep`` for each word of the article and ``drop`` for the others."""
-    return re.sub(r"\[([+-])(\d+)]", lambda mark: " ".join(["keep" if mark[1] == "+" else "drop"] * int(mark[2])), layout)
+    words = {"+": "keep", "-": "drop"}
+    return re.sub(r"\[([+-])(\d+)]", lambda mark: " ".join([words[mark[1]]] * int(mark[2])), layout)
 
 
 def without_names(page: str) -> str:

@@ -55,7 +55,7 @@ def test_no_name_or_version_is_reported_that_the_text_does_not_state(spark):
 
 
 def test_of_equally_similar_templates_the_larger_wins_and_then_the_first_name(spark):
-    templates = [Template("A", "one two three"), Template("C", "one two three four"), Template("B", "one two three four")]
+    templates = [Template("A", "one two three"), *(Template(name, "one two three four") for name in "CB")]
     result = scan_licenses(documents(spark, [(1, "so one two three four")]), templates)
     assert_same_rows(result, [(1, "B", 1.0, ["B"])])
 

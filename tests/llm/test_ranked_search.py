@@ -20,7 +20,8 @@ def test_matches_scoring_every_document(scattered, top, scoring, sizes):
     draw = random.Random(top)
 
     def babble(most: int) -> str:
-        words = draw.choices(["a", "A", "b2", "É", "é", "rare", "x\xa0y"], [9, 5, 8, 2, 2, 1, 1], k=draw.randint(0, most))
+        vocabulary = ["a", "A", "b2", "É", "é", "rare", "x\xa0y"]
+        words = draw.choices(vocabulary, [9, 5, 8, 2, 2, 1, 1], k=draw.randint(0, most))
         return "".join(draw.choice([" ", "-", "\n", "_\x00", "\x7f@`"]) + word for word in words)
 
     docs = [(number % 140 - 20, babble(12)) for number in range(150)] + [(500 - key, "same text") for key in range(40)]

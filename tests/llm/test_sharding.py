@@ -10,6 +10,8 @@ from tests.llm import brute_force
 from tests.llm.support import documents, with_clashing_columns, without_clashing_columns
 from tests.support import Tables, assert_same_rows, grouped, rows_of
 
+HASH_BITS = "left(lpad(bin(xxhash64(0, doc_id)), 64, '0'), 62)"
+
 
 def sized(count: int) -> list[tuple]:
     draw = random.Random(0)
@@ -18,7 +20,7 @@ def sized(count: int) -> list[tuple]:
 
 def test_only_buckets_over_the_limit_are_split(scattered):
     docs = documents(scattered, [*sized(400), (400, "x" * 200_000), (401, "x" * 999), (402, None), (None, "")])
-    hashes = docs.selectExpr("doc_id", "left(lpad(bin(xxhash64(0, doc_id)), 64, '0'), 62)", "octet_length(text)")
+    hashes = docs.selectExpr("doc_id", HASH_BITS, "octet_length(text)")
     rows = [(doc_id, bits, size or 0) for doc_id, bits, size in hashes.collect()]
     buckets = brute_force.buckets([row[1:] for row in rows], 1000)
     expected = [(doc_id, size, f"s{buckets[bits]}", len(buckets[bits])) for doc_id, bits, size in rows]
@@ -44,8 +46,10 @@ def test_more_data_only_splits_shards_and_each_is_one_file(spark, tmp_path):
 
 def test_repeats_are_spread_and_every_run_orders_each_shard_alike(scattered, tmp_path):
     def shards(rows: list[tuple], folder: str, **order) -> dict[str, list[tuple]]:
-        write_shards(documents(scattered, rows, "doc_id bigint, text string, place int"), f"{tmp_path}/{folder}", 1000, **order)
-        return {file.parent.name: rows_of(pq.ParquetFile(file).read()) for file in tmp_path.glob(f"{folder}/*/*.parquet")}
+        docs = documents(scattered, rows, "doc_id bigint, text string, place int")
+        write_shards(docs, f"{tmp_path}/{folder}", 1000, **order)
+        files = tmp_path.glob(f"{folder}/*/*.parquet")
+        return {file.parent.name: rows_of(pq.ParquetFile(file).read()) for file in files}
 
     rows = [(*row, place) for place, row in enumerate(sized(100) * 3)]
     first = shards(rows, "first")
@@ -57,7 +61,7 @@ def test_repeats_are_spread_and_every_run_orders_each_shard_alike(scattered, tmp
 
 def test_the_query_splits_as_one_bit_at_a_time_would(spark, given_dir):
     docs = spark.read.parquet(f"{given_dir}/documents.parquet")
-    rows = docs.selectExpr("doc_id", "left(lpad(bin(xxhash64(0, doc_id)), 64, '0'), 62)", "octet_length(text)").collect()
+    rows = docs.selectExpr("doc_id", HASH_BITS, "octet_length(text)").collect()
     buckets = brute_force.buckets([row[1:] for row in rows], 30_000)
     expected = [(doc_id, size, f"s{buckets[bits]}", len(buckets[bits])) for doc_id, bits, size in rows]
     assert len(set(buckets.values())) > 50

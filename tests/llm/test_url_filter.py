@@ -87,7 +87,8 @@ def test_matches_a_test_of_every_rule_and_every_listed_url(spark):
             if f".{host}".endswith(f".{rule.split('/')[0]}") and path.startswith(rule[rule.index("/") :])
         ]
         rule = max(fitting, key=len, default=None)
-        expected.append((url, urlsplit(url).hostname, rule, rules.get(rule, "block" if (host, path) in listed else "allow")))
+        by_list = "block" if (host, path) in listed else "allow"
+        expected.append((url, urlsplit(url).hostname, rule, rules.get(rule, by_list)))
     entries = urls(spark, [draw.choice(spellings).format(*page) for page in listed])
     judged = filter_urls(urls(spark, [row[0] for row in expected]), entries, rules)
     assert_same_rows(judged.select("url", "host", "rule", "verdict"), expected)
