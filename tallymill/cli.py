@@ -145,10 +145,15 @@ def backfill(
     folder: str,
     from_block: int | None = None,
     to_block: int | None = None,
+    archive: str | None = None,
     output: str | None = None,
 ) -> None:
     """Rescan blocks that a ledger has passed, store the transfers it missed, and list the tokens that they move."""
-    logs, reports = read_table(spark, data, "chain_logs"), read_table(spark, data, "token_reports")
+    if archive:
+        logs = LogArchive(spark, archive).between(from_block, to_block)
+    else:
+        logs = read_table(spark, data, "chain_logs")
+    reports = read_table(spark, data, "token_reports")
     tokens = _open_ledger(spark, contracts, data, folder).backfill(logs, reports, from_block, to_block)
     deliver(tokens.where("recovered > 0"), output)
 
@@ -161,10 +166,15 @@ def archive_logs(spark: SparkSession, logs: str, *, archive: str, blocks_per_par
 
 @command
 def lookup(spark: SparkSession, kind: str, *, requests: str, archive: str, output: str | None = None) -> None:
-    """Answer a table of block and time ranges from an archive with logs, receipts or accounts' transactions."""
-    answers = {"logs": LogArchive.lookup, "receipts": LogArchive.receipts, "transactions": LogArchive.transactions}
+    """Fetch from an archive the logs, receipts or transactions for a table of ranges, or receipts for hashes."""
+    answers = {
+        "logs": LogArchive.lookup,
+        "receipts": LogArchive.receipts,
+        "transactions": LogArchive.transactions,
+        "hashes": LogArchive.receipts_by_hash,
+    }
     if kind not in answers:
-        raise SystemExit("the kind must be logs, receipts or transactions")
+        raise SystemExit(f"the kind must be one of {', '.join(answers)}")
     deliver(answers[kind](LogArchive(spark, archive), read_dataset(spark, requests)), output)
 
 

@@ -31,7 +31,8 @@ class WordIndex:
         """Index ``rows`` by the `words` in ``columns``, which are read as text. Nulls have no words."""
         require_columns(rows, columns, absent=["search_text", "total"])
         text = F.concat_ws(" ", *(F.col(name).cast("string") for name in columns))
-        entries = rows.select(F.monotonically_increasing_id().alias("entry"), F.struct("*").alias("row"), _word_set(text))
+        number = F.monotonically_increasing_id().alias("entry")
+        entries = rows.select(number, F.struct("*").alias("row"), _word_set(text))
         entries = materialize(entries.selectExpr("*", _SIGNATURE), "entries")
         frequencies = entries.select(F.explode("words").alias("word")).groupBy("word").count()
         return cls(entries, materialize(frequencies, "frequencies"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.intervals import join_intervals
+from tallymill.operators.joins import lookup
 from tallymill.operators.pruning import rows_in_reach
 from tallymill.plans.ledger.balances import both_sides
 from tallymill.plans.ledger.blocks import receipts, transaction_summaries
@@ -38,7 +39,8 @@ _ORDER = [PART, _BLOCK, "log_index", "transaction_hash"]
 class LogArchive:
     """Every distinct log once, as delivered, in a `PartitionedTable` that knows each part's blocks and times.
 
-    ``blocks_per_part`` counts when the archive is first written, and stays as it was then.
+    ``blocks_per_part`` counts when the archive is first written, and stays as it was then. Each log is stored with
+    a ``hash_code``, eight bytes that stand for its transaction's hash in a search.
     """
 
     def __init__(self, spark: SparkSession, path: str, blocks_per_part: int = BLOCKS_PER_PART):
@@ -50,19 +52,23 @@ class LogArchive:
     def add(self, logs: DataFrame) -> None:
         """Store the ``logs`` that the archive lacks, all or none. Only the parts of their blocks are rewritten."""
         schema = StructType.fromDDL(LOG_SCHEMA)
+        coded = _with_hash_code(logs.select(*schema.names).to(schema))
         if not self.table.exists():
-            self.table.create(schema, f"{_BLOCK} div {self._blocks_per_part}", LOG_KEY, ranged=[_BLOCK, _TIME])
-        arrived = self.table.with_part(logs.select(*schema.names))
+            self.table.create(coded.schema, f"{_BLOCK} div {self._blocks_per_part}", LOG_KEY, ranged=[_BLOCK, _TIME])
+        arrived = self.table.with_part(coded)
         parts = parts_of(arrived)
         # One sort drops the copies, spreads a busy part over many tasks, and lets readers skip row groups.
         merged = self.table.read(parts).unionByName(arrived).repartitionByRange(*_ORDER).dropDuplicates(_ORDER)
         self.table.replace_parts(parts, merged.sortWithinPartitions(*_ORDER), self.table.last_batch() + 1)
 
-    def between(self, from_block: int, to_block: int) -> DataFrame:
+    def between(self, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
         """The logs of one range of blocks, for any job that takes raw logs."""
-        extents = self.table.extents(_BLOCK).items()
-        logs = self.table.read({part for part, (first, last) in extents if first <= to_block and from_block <= last})
-        return filter_logs(logs, from_block=from_block, to_block=to_block).drop(PART)
+        parts = {
+            part
+            for part, (first, last) in self.table.extents(_BLOCK).items()
+            if (from_block is None or from_block <= last) and (to_block is None or first <= to_block)
+        }
+        return filter_logs(self.table.read(parts), from_block=from_block, to_block=to_block).drop(PART, "hash_code")
 
     def lookup(self, requests: DataFrame) -> DataFrame:
         """A row for each request and log in its range, ``address`` and ``topic``. The address is in lower case."""
@@ -76,6 +82,16 @@ class LogArchive:
         """`lookup` with a row for each ``request_id`` and transaction, and the matching logs nested in order."""
         return receipts(self.lookup(requests), by=["request_id"])
 
+    def receipts_by_hash(self, hashes: DataFrame) -> DataFrame:
+        """The receipt of each distinct hash in a table of one column. Unknown and null ones give no row.
+
+        The blocks are found from the hash codes alone, and logs are read only from the parts of those blocks.
+        """
+        wanted = materialize(_with_hash_code(hashes.toDF("transaction_hash").distinct()), "hashes")
+        located = lookup(self.table.read().select("hash_code", _BLOCK), wanted, ["hash_code"], "left_semi")
+        blocks = materialize(located.selectExpr(f"{_BLOCK} AS first", f"{_BLOCK} AS last").distinct(), "blocks")
+        return receipts(lookup(rows_in_reach(self.table, _BLOCK, blocks), wanted, ["transaction_hash"], "left_semi"))
+
     def transactions(self, requests: DataFrame) -> DataFrame:
         """For each ``request_id``, the transactions in which its ``account`` sent or received coins or NFTs.
 
@@ -97,7 +113,7 @@ class LogArchive:
         def matches(column: str, given: list[str]) -> DataFrame:
             alike = ranges.where((ranges.column == column) & (ranges.given == F.lit(given).cast("array<string>")))
             asked = alike.select("request_id", "first", "last", *given)
-            rows = prepare(rows_in_reach(self.table, column, asked).drop(PART))
+            rows = prepare(rows_in_reach(self.table, column, asked).drop(PART, "hash_code"))
             found = join_intervals(rows, asked, as_integer(rows, column), "first", "last", given, "transaction_hash")
             return found.select("request_id", *rows.columns)
 
@@ -123,3 +139,7 @@ class LogArchive:
             given.alias("given"),
         )
         return ranges.where("first <= last")
+
+
+def _with_hash_code(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash_code", F.xxhash64("transaction_hash"))

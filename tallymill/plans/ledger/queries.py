@@ -12,6 +12,7 @@ from tallymill.functions.wide_integers import word_to_text
 from tallymill.operators.paging import page_records, paginate
 from tallymill.operators.sizing import spread
 from tallymill.plans.ledger import balances, blocks, events, layouts, owners
+from tallymill.plans.ledger.archive import LogArchive
 from tallymill.plans.ledger.events import LOG_KEY
 from tallymill.plans.ledger.metadata import TRAITS, with_metadata
 from tallymill.plans.ledger.owners import TOKEN_KEY, TokenContract
@@ -221,6 +222,13 @@ def transaction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transaction_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the logs, then fetch the receipt of every stored transfer's transaction by its hash alone."""
+    archive = LogArchive(spark, scratch_path(spark, "archive"))
+    archive.add(read_table(spark, data_dir, "chain_logs"))
+    return archive.receipts_by_hash(read_table(spark, data_dir, "token_transfers").select("transaction_hash"))
+
+
 def date_to_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the block that was current when each report was fetched."""
     times = read_table(spark, data_dir, "token_reports").select("report_id", "fetched_at")

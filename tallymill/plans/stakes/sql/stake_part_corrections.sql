@@ -6,7 +6,8 @@ WITH marked AS (
     SELECT stake_id, round_no AS old_round, if(is_moved, 160, round_no) AS new_round,
            if(is_moved, 0, chain_id) AS chain_id,
            if(is_reset, if(round_no = 191, 550, 0), total_earning)::DECIMAL(18, 4) AS earning,
-           CASE WHEN round_no >= 190 AND earning = 0 THEN 3 WHEN is_moved THEN 2 WHEN is_reset THEN 1 ELSE 0 END AS batch
+           CASE WHEN round_no >= 190 AND earning = 0 THEN 3
+                WHEN is_moved THEN 2 WHEN is_reset THEN 1 ELSE 0 END AS batch
     FROM marked
 ), parts AS (
     SELECT part_no, max(batch)::BIGINT AS last_batch

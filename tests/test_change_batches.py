@@ -146,7 +146,8 @@ def test_changes_that_tie_in_their_order_are_refused(spark, table):
 
 
 def test_keys_may_be_text_and_the_order_a_column_of_the_table(spark, tmp_path):
-    table = store_in_parts(literal_table(spark, [("a", 1), ("b", 1)], "name string, day int"), tmp_path, "day", ["name"])
+    rows = literal_table(spark, [("a", 1), ("b", 1)], "name string, day int")
+    table = store_in_parts(rows, tmp_path, "day", ["name"])
     changes = [("a", 9, "update"), ("a", 4, "update"), ("b", 2, "delete"), ("c", 3, "update"), ("c", 2, "insert")]
     changes = literal_table(spark, changes, "name string, day int, operation string")
     assert apply_batch(table, changes, 1, order=["day"]) == {1, 3, 9}

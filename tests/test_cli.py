@@ -76,9 +76,16 @@ def test_archive_and_lookup(spark, run, tmp_path):
     run("lookup receipts --requests {tmp}/requests --archive {tmp}/archive --output {tmp}/found")
     assert_same_rows(read_dataset(spark, f"{tmp_path}/found").select("block_number").distinct(), [(4_900_000,)])
 
+    backfill = "backfill {examples}/contracts.toml --data {data} --from-block 100"
+    run(backfill + " --folder {tmp}/one --output {tmp}/from_archive --archive {tmp}/archive")
+    run(backfill + " --folder {tmp}/other --output {tmp}/from_logs")
+    assert_same_rows(read_dataset(spark, f"{tmp_path}/from_archive"), read_dataset(spark, f"{tmp_path}/from_logs"))
+    assert not read_dataset(spark, f"{tmp_path}/from_archive").isEmpty()
+
 
 def test_partition_change_and_search(spark, run, tmp_path):
-    spark.sql("SELECT 'upsert' AS operation, 9999 AS stake_id, 'New Moon' AS stake_name").write.parquet(f"{tmp_path}/feed")
+    change = spark.sql("SELECT 'upsert' AS operation, 9999 AS stake_id, 'New Moon' AS stake_name")
+    change.write.parquet(f"{tmp_path}/feed")
     write_text(tmp_path / "searches.txt", ["moon"])
     run("partition {data}/stakes.parquet --by round_no --key stake_id --output {tmp}/stakes")
     run("apply-changes {tmp}/feed --table {tmp}/stakes --batch 1")

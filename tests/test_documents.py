@@ -75,7 +75,8 @@ def test_the_jvm_edits_plain_objects_as_python_does(spark, monkeypatch, seed):
     marked = ['{"x": 1, "x": 2' + "," * (text != "{}") + text[1:] for text in texts]
 
     def edited(texts: list[str]):
-        return with_edits(literal_table(spark, enumerate(texts), "id int, text string"), "text", [DeletePath(["x"]), *edits])
+        rows = literal_table(spark, enumerate(texts), "id int, text string")
+        return with_edits(rows, "text", [DeletePath(["x"]), *edits])
 
     in_python = edited(marked).toArrow()
     monkeypatch.setattr("tallymill.plans.documents.editing._apply", None)
@@ -90,10 +91,12 @@ def test_objects_that_spark_would_print_otherwise_are_left_to_python(spark):
 
 
 def test_the_jvm_reads_plain_images_and_never_one_that_is_malformed(spark):
-    plain = """<svg xmlns="http://www.w3.org/2000/svg"><g a="1" b='2'><text x="1">&amp;lt; é</text>\n<text></text></g>"""
+    plain = """<svg xmlns="http://www.w3.org/2000/svg"><g a="1" b='2'>"""
+    plain += """<text x="1">&amp;lt; é</text>\n<text></text></g>"""
     plain += "<textPath/></svg>"
     # Damage made up for this test.
-    pieces = ["<", ">", "&", '"', "/", " ", "\r", "\x01", "\uffff", "]]>", ' a="3"', "x:", "<g>", "</g>", "<text/>", "&#65;"]
+    pieces = ["<", ">", "&", '"', "/", " ", "\r", "\x01", "\uffff", "]]>"]
+    pieces += [' a="3"', "x:", "<g>", "</g>", "<text/>", "&#65;"]
     pieces += ["<b>x</b>", "<!--<text>-->", "<![CDATA[<]]>", ' xmlns="}"', "<text>y</text>", ""]
     images = {plain[:at] + piece + plain[at + cut :] for at in range(len(plain)) for piece in pieces for cut in (0, 1)}
 

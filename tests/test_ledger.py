@@ -84,7 +84,9 @@ def test_a_later_refresh_works_out_only_the_tokens_of_later_writes(open_ledger,
 
 def test_transfers_stored_below_the_position_reach_the_registry(spark, open_ledger, table):
     def refresh_after(*moves: tuple) -> list[tuple]:
-        rows = [("ship", f"0x{block}", token, "Transfer", 0, block, None, to, token, 0, None) for token, block, to in moves]
+        rows = [
+            ("ship", f"0x{block}", token, "Transfer", 0, block, None, to, token, 0, None) for token, block, to in moves
+        ]
         open_ledger().transfers.append(literal_table(spark, rows, TRANSFER_SCHEMA))
         tokens = open_ledger().refresh_tokens(table("token_reports")).where("token_id BETWEEN 901 AND 903")
         return sorted(rows_of(tokens.select("token_id", "owner_address", "is_new")))

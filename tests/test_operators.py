@@ -228,7 +228,8 @@ def test_nested_keywords_of_hundreds_of_lengths_across_runs_of_positions(spark):
     keywords += ["=" * size + "x" for size in range(0, 1000, 7)]
     table = literal_table(spark, enumerate(texts), "id int, text string").coalesce(1)
     found = find_keywords(table, "text", literal_table(spark, zip(keywords), "word string"))
-    assert_same_rows(found, [(number, *hit) for number, text in enumerate(texts) for hit in occurrences(text, keywords)])
+    expected = [(number, *hit) for number, text in enumerate(texts) for hit in occurrences(text, keywords)]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("other_lengths", [0, 40])

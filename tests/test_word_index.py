@@ -13,12 +13,14 @@ def test_thousands_of_searches_match_a_test_of_every_row(scattered):
     words = ["Amber", "ÉLAN", "elan", "星海", "ΟΔΟΣ", "x²", "7", "٧", *(f"w{number}" for number in range(40))]
 
     def phrase(most: int) -> str:
-        return draw.choice([" ", "-", "_, "]).join(draw.choices(words, range(len(words), 0, -1), k=draw.randint(0, most)))
+        separator = draw.choice([" ", "-", "_, "])
+        return separator.join(draw.choices(words, range(len(words), 0, -1), k=draw.randint(0, most)))
 
     rows = [(number % 290, phrase(4), draw.choice([None, "hot", phrase(2)])) for number in range(300)]
     rows += [(None, None, None), (1, " ".join(words), "hot"), (1, " ".join(words), "hot")]
     searches = [phrase(3).swapcase() for _ in range(3000)] + [None, "", "--", "hot", "HOT hot", "amb", "7 hot", "289"]
-    index = WordIndex.of(literal_table(scattered, rows, "entry int, words string, row string"), ["entry", "words", "row"])
+    table = literal_table(scattered, rows, "entry int, words string, row string")
+    index = WordIndex.of(table, table.columns)
     with written_frames() as written:
         found = index.search(literal_table(scattered, zip(searches), "text string"))
     assert_same_rows(found, word_searches([(row, row) for row in rows], searches, width=3))
