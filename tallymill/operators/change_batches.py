@@ -40,7 +40,8 @@ def store_in_parts(rows: DataFrame, path: str, part: str, keys: Sequence[str]) -
     require_columns(rows, keys)
     table = PartitionedTable(rows.sparkSession, path)
     if not table.exists():
-        table.create(rows.schema, part, keys, ranged=_integer_key(rows, keys))
+        key = _integer_key(rows, keys)
+        table.create(rows.schema, part, keys, ranged=[key] if key else [])
     if table.last_batch() < 0:
         rows = table.with_part(rows)
         _rewrite(table, parts_of(rows), rows, batch=0)
@@ -119,15 +120,15 @@ def _rewrite(table: PartitionedTable, parts: Parts, rows: DataFrame, batch: int,
     return parts
 
 
-def _integer_key(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The first key that is an integer, if any is."""
-    return [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)][:1]
+def _integer_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    return next((key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)), None)
 
 
 def _rows_near(table: PartitionedTable, keys: DataFrame) -> DataFrame:
-    for key in _integer_key(keys, keys.columns):
-        return rows_in_reach(table, key, keys.select(keys[key].alias("first"), keys[key].alias("last")))
-    return table.read()
+    """All stored rows that have one of the ``keys``, and as few others as the parts' extents allow."""
+    if not (key := _integer_key(keys, keys.columns)):
+        return table.read()
+    return rows_in_reach(table, key, keys.select(keys[key].alias("first"), keys[key].alias("last")))
 
 
 def _steps(

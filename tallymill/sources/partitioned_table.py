@@ -25,7 +25,7 @@ class PartitionedTable:
 
     Spark's dynamic partition overwrite swaps folders one by one and cannot empty a part, so a failure would leave
     half a batch behind. Here a batch writes its parts beside the old ones and then commits a new list. Readers
-    see all of it or nothing, and nothing is deleted; `superseded` names what a retention policy may remove.
+    see all of it or nothing. A batch deletes nothing; `superseded` names what a retention policy may remove.
 
     The list is held by the driver, as Spark holds the names of a table's files, so parts should number in the
     thousands rather than the millions. A table has one writer at a time.
@@ -35,6 +35,8 @@ class PartitionedTable:
         self.spark = spark
         self.path = str(path)
         self._folder = Location(spark, self.path)
+        # Each write of this object, and its last one after which that was still in use.
+        self._own_writes: dict[int, int] = {}
 
     def exists(self) -> bool:
         return self._latest_commit() is not None
@@ -94,6 +96,8 @@ class PartitionedTable:
             raise ValueError(f"rows belong to parts that are not being replaced, such as {strays[0]}")
         kept = [part for part in state["parts"] if part[PART] not in parts]
         self._commit(number, state | {"batches": state["batches"] | {feed: batch}, "parts": kept + written})
+        in_use = {number, *(part["write_no"] for part in kept)}
+        self._own_writes |= dict.fromkeys(in_use & {number, *self._own_writes}, number)
 
     def superseded(self) -> list[str]:
         """The folders of replaced parts and of failed batches."""
@@ -102,6 +106,14 @@ class PartitionedTable:
         folders = (f"{self.path}/{write}/{name}" for write in writes for name in (self._folder / write).child_names())
         return [folder for folder in folders if folder.rpartition("/")[2].startswith(PART) and folder not in live]
 
+    def remove_own_superseded(self, keep_writes: int) -> None:
+        """Delete the writes of this very object whose last part was replaced at least ``keep_writes`` writes ago."""
+        latest = max(self._own_writes, default=0)
+        for number, last_used in list(self._own_writes.items()):
+            if latest - last_used > keep_writes:
+                (self._folder / f"write_no={number}").remove()
+                del self._own_writes[number]
+
     def _scan(self, state: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         if not folders:

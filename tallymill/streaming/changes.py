@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.change_batches import apply_batch
 from tallymill.sources.partitioned_table import PartitionedTable
-from tallymill.streaming.runner import start_stream
+from tallymill.streaming.runner import KEEP_SUPERSEDED, start_stream
 
 
 class ChangeFeed:
@@ -29,3 +29,4 @@ class ChangeFeed:
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         stream_id = changes.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(self.table, changes, batch_id, order=self.order, feed=f"stream {stream_id}")
+        self.table.remove_own_superseded(KEEP_SUPERSEDED)

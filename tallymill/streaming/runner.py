@@ -16,12 +16,12 @@ from tallymill.sources.stored_table import StoredTable
 
 # A stream's tables merge their appends in eights, and give readers this many writes to finish with old data.
 _MERGE_EVERY = 8
-_KEEP_SUPERSEDED = 100
+KEEP_SUPERSEDED = 100
 
 
 def stream_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
     """A stored table that stays quick to read, and of bounded overhead, however many batches write to it."""
-    return StoredTable(spark, path, initial, merge_every=_MERGE_EVERY, keep_superseded=_KEEP_SUPERSEDED)
+    return StoredTable(spark, path, initial, merge_every=_MERGE_EVERY, keep_superseded=KEEP_SUPERSEDED)
 
 
 def read_arrivals(
@@ -66,7 +66,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 50
     ):
         empty = literal_table(spark, [], f"{schema}, batch_id bigint")
-        self._table = StoredTable(spark, path, empty, keep_superseded=_KEEP_SUPERSEDED)
+        self._table = StoredTable(spark, path, empty, keep_superseded=KEEP_SUPERSEDED)
         self._schema = empty.schema
         self._keys = keys
         self._compact_after = compact_after

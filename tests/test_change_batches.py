@@ -79,6 +79,18 @@ def test_an_emptied_part_leaves_no_rows_and_is_listed_for_removal(table, apply):
     assert [Path(folder).name for folder in table.superseded()] == ["part_no=3", "part_no=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_only_own_writes_are_removed_and_only_once_all_their_parts_are_long_replaced(spark, table, tmp_path):
+    reopened = PartitionedTable(spark, tmp_path)
+    for batch, days in enumerate([(1, 11), (2,), (3,), (4,)], 1):
+        delete_in_parts(reopened, F.col("day").isin(*days), batch)
+        reopened.remove_own_superseded(keep_writes=1)
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["0", "1", "2", "4", "5"]
+    assert table.read().count() == len(ROWS) - 5
+    delete_in_parts(reopened, F.lit(True), 5)
+    reopened.remove_own_superseded(keep_writes=0)
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["0", "1", "6"] and table.read().isEmpty()
+
+
 def test_a_batch_that_comes_again_changes_no_row(table, apply):
     changes = [(1, 55, "moved", "update", None), (200, 5, "new", "insert", None), (2, None, None, "delete", None)]
     assert apply(changes, 1) and not apply(changes, 1) and apply(changes, 2) and not apply([], 3)
