@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.rows import packed, text_or_empty, unpacked
 from tallymill.operators.joins import lookup
-from tallymill.operators.ordering import with_group_position
+from tallymill.operators.sequences import explode_sequence
 from tallymill.sources.scratch import materialize
 
 MAX_SHARD_BYTES = 64 * 2**20
@@ -26,6 +26,10 @@ _HASH_BITS = 62
 # A slot that the first page leaves too full usually holds one large document, which takes many bits to isolate.
 _LEAST_DEEPER_BITS = 8
 
+# So many copies of a row are restored by the task that reads it. More are shared out between tasks first.
+_FEW_COPIES = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with the UTF-8 size ``n_bytes`` of its text, its ``shard`` and the ``shard_depth``.
@@ -33,7 +37,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int =
     A shard is named ``s`` and the ``shard_depth`` leading bits of its rows' ``shard_hash``, such as ``s0110``. Its
     texts have ``max_bytes`` at most, unless they all have one hash, as a single larger document has.
 
-    Rows that share a ``doc_id``, null included, are numbered, and hashed together with their number. The repeats
+    Rows that share a ``doc_id``, null included, are hashed together with what tells them apart. The repeats
     of a document in a mix are thus spread over the shards. A null or empty text has no bytes. Other columns pass
     through unless a result column replaces them, and no rows give no shards.
     """
@@ -41,7 +45,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int =
         raise ValueError("max_bytes must be at least 1")
     rows = packed(docs, doc_id=F.col("doc_id"), n_bytes=F.octet_length(text_or_empty()).cast("bigint"))
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "repeat"), 64 - _HASH_BITS)
-    rows = _with_repeat_numbers(rows).select("row", "n_bytes", hashed.alias("hash"))
+    rows = _with_repeat_names(rows).select("row", "n_bytes", hashed.alias("hash"))
     directory = _directory(materialize(rows.drop("row"), "sizes"), max_bytes)
     for bits, page in directory.items():
         entries = page.selectExpr("slot", f"bucket AS bucket{bits}")
@@ -67,16 +71,26 @@ def write_shards(
     gather_shards(assign_shards(docs, max_bytes, seed), order).write.partitionBy("shard").parquet(path)
 
 
-def _with_repeat_numbers(rows: DataFrame) -> DataFrame:
-    """Number the rows of each ``doc_id`` as text in ``repeat``, where the first has null. Only repeats are sorted."""
+def _with_repeat_names(rows: DataFrame) -> DataFrame:
+    """Add a ``repeat`` that tells apart the rows of a ``doc_id``, and is null for its only row or first copy.
+
+    Only rows that may share their id are shuffled, and of a row's copies only one from each task.
+    """
     repeated = materialize(rows.groupBy("doc_id").count().where("count > 1").drop("count"), "repeated")
     if repeated.isEmpty():
         return rows.withColumn("repeat", F.lit(None).cast("string"))
     bloom = BlockedBloomFilter.of(repeated, "doc_id")
-    repeats = bloom.possible_hits(rows, "doc_id").withColumn("variant", F.xxhash64(F.to_json("row")))
-    numbered = with_group_position(repeats, ["doc_id"], ["variant"], "position", "total")
-    numbered = numbered.select(*rows.columns, F.expr("string(nullif(position, 0)) AS repeat"))
-    return numbered.unionByName(bloom.sure_misses(rows, "doc_id"), allowMissingColumns=True)
+    variant = F.xxhash64(F.to_json("row", _EXACT_TIMES)).alias("variant")
+    copies = bloom.possible_hits(rows, "doc_id").groupBy("doc_id", "n_bytes", variant)
+    distinct = materialize(copies.agg(F.first("row").alias("row"), F.expr("count(*) - 1 AS last")), "repeats")
+    varied = distinct.groupBy("doc_id").agg(F.expr("count(*) > 1 AS is_varied")).where("is_varied")
+    distinct = lookup(distinct, materialize(varied, "varied"), ["doc_id"], nulls_match=True, salt_by="variant")
+
+    few = distinct.where(distinct.last < _FEW_COPIES).withColumn("copy", F.expr("explode(sequence(0L, last))"))
+    many = explode_sequence(distinct.where(distinct.last >= _FEW_COPIES), F.lit(0), distinct.last, "copy")
+    name = "nullif(concat_ws(' ', if(is_varied, variant, NULL), nullif(copy, 0)), '') AS repeat"
+    named = few.unionByName(many).selectExpr(*rows.columns, name)
+    return named.unionByName(bloom.sure_misses(rows, "doc_id"), allowMissingColumns=True)
 
 
 def _leading(bits: int) -> Column:

@@ -8,7 +8,7 @@ from tallymill.llm.queries import shard_assignment
 from tallymill.llm.sharding import assign_shards, write_shards
 from tests.llm import brute_force
 from tests.llm.support import documents, with_clashing_columns, without_clashing_columns
-from tests.support import Tables, assert_same_rows, grouped, rows_of
+from tests.support import Tables, assert_same_rows, grouped, rows_of, written_frames
 
 HASH_BITS = "left(lpad(bin(xxhash64(0, doc_id)), 64, '0'), 62)"
 
@@ -35,6 +35,15 @@ def test_rows_that_share_an_id_are_parted_within_the_limit(spark):
     assert max(sum(row.n_bytes for row in shard) for shard in grouped(result, lambda row: row.shard).values()) <= 1000
 
 
+def test_copies_are_shuffled_once_and_rows_that_barely_differ_stay_apart(spark):
+    docs = spark.range(9002).selectExpr("7 AS doc_id", "'text' AS text", "timestamp_micros(id div 9000) AS fetched")
+    with written_frames() as written:
+        result = assign_shards(docs, 10_000)
+    assert_same_rows(result.select(*docs.columns), docs)
+    assert result.select("shard_hash").distinct().count() == 9002
+    assert [frame.count() for frames in written.values() for frame in frames if "row" in frame.columns] == [2]
+
+
 def test_more_data_only_splits_shards_and_each_is_one_file(spark, tmp_path):
     before = dict(assign_shards(documents(spark, sized(100)), 2000).select("doc_id", "shard").collect())
     write_shards(documents(spark, sized(200)), str(tmp_path / "shards"), 2000)
