@@ -88,7 +88,8 @@ def find_keywords(
     def cuts_for(part: int) -> DataFrame:
         in_share = F.pmod(F.hash("keyword"), parts) == part
         context = texts.sparkSession.sparkContext
-        shared = context.broadcast(_filter_of(keywords.where(in_share), sizes, n_bytes // parts))
+        # A broadcast does not carry this package's classes along, as a task does.
+        shared = context.broadcast(tuple(_filter_of(keywords.where(in_share), sizes, n_bytes // parts)))
         # A false positive may be another share's keyword, which would then be found twice.
         cuts = _likely_cuts(texts, column, shared).where(in_share)
         if parts > 1 or not fits_broadcast(keywords):
@@ -105,7 +106,7 @@ def _likely_cuts(texts: DataFrame, column: str, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns([column])
-            for rows, cuts, start_indexes in _search(shared.value, batch[column]):
+            for rows, cuts, start_indexes in _search(_Filter(*shared.value), batch[column]):
                 result = carried.take(rows).append_column("keyword", cuts)
                 yield result.append_column("start_index", pa.array(start_indexes, pa.int32()))
 

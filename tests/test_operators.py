@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from fractions import Fraction
 from ipaddress import IPv4Address, summarize_address_range
@@ -221,6 +222,13 @@ def test_only_a_filter_of_bounded_size_is_fetched_however_many_keywords(spark, m
     assert_same_rows(found, [("<7>", 0), ("<19999>", 3)])
 
 
+def test_the_keyword_filter_reaches_executors_that_lack_the_package(spark):
+    words, context = literal_table(spark, [("ab",)], "text string"), spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        assert find_keywords(words, "text", words).count() == 1
+    assert b"tallymill" not in pickle.dumps(broadcast.call_args.args)
+
+
 def test_nested_keywords_of_hundreds_of_lengths_across_runs_of_positions(spark):
     chance = random.Random(5)
     texts = ["".join(chance.choices("ab", k=150_000)), "=" * 900 + "x", "b"]
