address_transactions: shuffle each transfer once

Symptom: Listing accounts' transactions shuffled more than four times the size of the logs.
Evidence: Three shuffles carried the transaction hash, to drop copies (41 MB), count contracts (62 MB) and sum per account (52 MB).
Fix: Shuffle the transfers once by transaction and take copies, contracts and sums from one sort. A hash that very many logs share is split by account instead.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 194 -> 257 s, shuffle 1.58 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.45 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 109 MB; at 6 GB of input CPU 708 -> 580 s, shuffle 9.47 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.66 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 319 -> 252 MB; with hot keys, at 1 GB of input CPU 231 -> 254 s, shuffle 1.56 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.44 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 109 MB.

@@ -21,6 +21,11 @@ def sampled(rows: DataFrame) -> DataFrame:
     return rows.sample(0.02, seed=0)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one value of ``keys`` would fill a shuffle partition alone. This takes a pass over those columns."""
+    return bool(_hot_keys(sampled(rows), keys))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import has_hot_key, lookup
 from tallymill.operators.ordering import as_of_join
 from tallymill.operators.sequences import explode_sequence
+from tallymill.operators.sizing import shuffle_partitions
 from tallymill.plans.ledger.balances import both_sides
 from tallymill.plans.ledger.events import LOG_KEY, ZERO_ADDRESS, any_transfers, filter_logs
 
@@ -39,22 +40,49 @@ def account_transactions(logs: DataFrame, accounts: Collection[str] | None = Non
 
     ``filters`` are the block or time ranges of `filter_logs`; ``accounts`` narrows the list down.
     """
-    sides = both_sides(any_transfers(filter_logs(logs, **filters)).distinct())
+    logs = filter_logs(logs, **filters)
+    transfers = any_transfers(logs)
+    # Shuffled by transaction, a transfer moves once for both of its sides. Otherwise the summaries shuffle the
+    # sides by account too, which leaves out unwanted accounts first and splits a hash that very many logs share.
+    if accounts is None and not has_hot_key(logs, ["transaction_hash"]):
+        # The rows double after the shuffle, which adaptive execution would not allow for when sizing partitions.
+        transfers = transfers.repartition(2 * shuffle_partitions(logs.sparkSession), "transaction_hash")
+    sides = both_sides(transfers)
     if accounts is not None:
         sides = sides.where(F.col("account").isin([account.lower() for account in accounts]))
     return transaction_summaries(sides)
 
 
 def transaction_summaries(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A row for each value of ``by``, account and transaction in distinct `both_sides`. The zero address has none."""
-    real_sides = sides.where(F.col("account") != ZERO_ADDRESS)
-    return real_sides.groupBy(*by, "account", "transaction_hash").agg(
-        F.min("block_number").alias("block_number"),
-        F.min("block_time").alias("block_time"),
-        F.expr("count_if(sign < 0) AS sent"),
-        F.expr("count_if(sign > 0) AS received"),
-        F.count_distinct("address").alias("contracts"),
+    """A row for each value of ``by``, account and transaction in `both_sides`. The zero address has none.
+
+    Copies count once. One sort puts both copies and the logs of a contract side by side, where distinct aggregates
+    would each need a shuffle or a hash table of their own. The block gas limit bounds the rows of a window.
+    """
+    key = [*by, "account", "transaction_hash"]
+    whole = Window.partitionBy(*key)
+    in_order = whole.orderBy("address", "log_index", "sign", "other_party", "block_number", "block_time")
+    distinct_sides = (
+        sides.where(F.col("account") != ZERO_ADDRESS)
+        .withColumn("other_party", F.expr("if(sign < 0, to_address, from_address)"))
+        .select(
+            "*",
+            F.row_number().over(in_order).alias("place"),
+            F.rank().over(in_order).alias("first_copy"),
+            F.lag("address").over(in_order).alias("previous_address"),
+        )
+        .where("place = first_copy")
+    )
+    summaries = distinct_sides.select(
+        *key,
+        "place",
+        F.min("block_number").over(whole).alias("block_number"),
+        F.min("block_time").over(whole).alias("block_time"),
+        F.expr("count_if(sign < 0)").over(whole).alias("sent"),
+        F.expr("count_if(sign > 0)").over(whole).alias("received"),
+        F.expr("count_if(address IS DISTINCT FROM previous_address)").over(whole).alias("contracts"),
     )
+    return summaries.where("place = 1").drop("place")
 
 
 def with_current_block(rows: DataFrame, logs: DataFrame, at: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import pytest
 
@@ -214,6 +215,55 @@ def test_transactions_of_chosen_accounts_in_a_block_range(table):
     assert set(rows_of(found.select("account", "block_number"))) == {(wallet("d2"), 4_300_000)}
 
 
+def transfer_logs(spark, transfers):
+    """Coin transfer logs, made up for the tests, of (hash, log index, block, contract, sender, receiver)."""
+
+    def log(transaction, index, block, contract, *parties):
+        topics = [TOPICS["Transfer"], *("0x" + party * 32 for party in parties)]
+        return transaction, index, block, None, 0, contract, topics, "0x" + "01" * 32
+
+    return literal_table(spark, [log(*transfer) for transfer in transfers], TABLES["chain_logs"].schema)
+
+
+def shuffle_keys(result) -> list[list[str]]:
+    """The columns by which each of a plan's shuffles is hashed, from the last shuffle to the first."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(result))]
+
+
+def test_transfers_are_shuffled_once_for_their_accounts_transactions(scattered):
+    logs = transfer_logs(scattered, [(f"t{number}", 0, 1, "a", "d1", "d2") for number in range(1000)])
+    assert shuffle_keys(blocks.account_transactions(logs)) == [["transaction_hash"]]
+    assert shuffle_keys(blocks.account_transactions(logs, [wallet("d1")])) == [["account", "transaction_hash"]]
+
+
+def test_a_hash_that_many_logs_share_is_split_by_account(scattered):
+    logs = transfer_logs(scattered, [("shared", number, 1, "a", "d1", f"e{number % 2}") for number in range(1000)])
+    found = blocks.account_transactions(logs)
+    assert shuffle_keys(found) == [["account", "transaction_hash"]]
+    expected = [(wallet("d1"), 1000, 0), (wallet("e0"), 0, 500), (wallet("e1"), 0, 500)]
+    assert_same_rows(found.select("account", "sent", "received"), expected)
+
+
+def test_accounts_transactions_with_copies_nulls_and_repeated_log_keys(scattered):
+    transfers = [
+        *[("t", 0, 7, "a", "d1", "d2")] * 3,
+        ("t", 0, 7, "a", "d1", "d3"),
+        ("t", 0, 6, "A", "d1", "d2"),
+        ("t", 1, 7, "b", "d1", "d1"),
+        *[("t", None, None, None, "d1", "00")] * 2,
+        *[(None, None, None, None, "00", "d1")] * 2,
+    ]
+    assert_same_rows(
+        blocks.account_transactions(transfer_logs(scattered, transfers)),
+        [
+            (wallet("d1"), "t", 6, None, 5, 1, 2),
+            (wallet("d2"), "t", 6, None, 0, 2, 1),
+            (wallet("d3"), "t", 7, None, 0, 1, 1),
+            (wallet("d1"), None, None, None, 0, 1, 0),
+        ],
+    )
+
+
 def test_a_contract_with_a_third_of_the_logs_is_salted_for_its_scan_ranges(scattered):
     columns = ["string(id) AS transaction_hash", "0 AS log_index", "id AS block_number"]
     logs = scattered.range(6000).selectExpr(*columns, "string(if(id % 3 = 0, 0, id)) AS address")
