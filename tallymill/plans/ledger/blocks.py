block_group_summary: shuffle transaction hashes once

Symptom: Summarising blocks shuffled more than twice the size of the logs.
Evidence: Nearly every transaction hash crossed two shuffles, one to drop copies (36 MB) and one to count transactions (34 MB), of 76 MB in all.
Fix: Shuffle once by block and transaction, mark each transaction's first row and each log's first copy in one sort, and pass on only counts. A busy block is still split by transaction.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 184 -> 196 s, shuffle 0.78 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 168 -> 75 MB; at 6 GB of input CPU 408 -> 302 s, shuffle 4.65 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.63 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 189 -> 206 s, shuffle 0.78 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 168 -> 75 MB.

@@ -120,12 +120,23 @@ def scan_ranges(logs: DataFrame, positions: DataFrame, step: int = SCAN_STEP) ->
 
 
 def block_summaries(logs: DataFrame) -> DataFrame:
-    """Each block's number of transactions and of distinct logs."""
+    """Each block's number of transactions and of distinct logs.
+
+    The hashes are shuffled once, to find the first row of each transaction and the first copy of each log. Only
+    counts go on from there. A busy block is split by transaction, whose logs the block gas limit bounds.
+    """
+    transaction = ["block_number", "transaction_hash"]
+    in_order = Window.partitionBy(*transaction).orderBy("log_index")
     return (
         logs.select(*LOG_KEY, "block_number")
-        .distinct()
+        # A task holds its sorted rows and its counts at once, so it gets half the usual share of rows.
+        .repartition(2 * shuffle_partitions(logs.sparkSession), *transaction)
+        .withColumns({"place": F.row_number().over(in_order), "first_copy": F.rank().over(in_order)})
         .groupBy("block_number")
-        .agg(F.count_distinct("transaction_hash").alias("transactions"), F.count("*").alias("logs"))
+        .agg(
+            F.expr("count_if(place = 1 AND transaction_hash IS NOT NULL) AS transactions"),
+            F.expr("count_if(place = first_copy) AS logs"),
+        )
     )
 
 

@@ -264,6 +264,22 @@ def test_accounts_transactions_with_copies_nulls_and_repeated_log_keys(scattered
     )
 
 
+def test_hashes_are_shuffled_once_for_block_summaries_and_split_a_busy_block(scattered):
+    rows = [(f"t{index // 3}", index, 7) for index in range(900)]
+    logs = literal_table(scattered, rows, "transaction_hash string, log_index int, block_number bigint")
+    summaries = blocks.block_summaries(logs)
+    assert shuffle_keys(summaries) == [["block_number"], ["block_number", "transaction_hash"]]
+    assert_same_rows(summaries, [(7, 300, 900)])
+
+
+def test_block_summaries_with_copies_nulls_and_repeated_log_keys(scattered):
+    keys = [("a", 0, 1), ("a", 1, 1), ("b", 1, 1), ("a", None, 1), (None, 0, 1), (None, None, 2), ("a", 0, 3)]
+    rows = [*keys, *keys, ("a", 0, None)]
+    logs = literal_table(scattered, rows, "transaction_hash string, log_index int, block_number bigint")
+    assert_same_rows(blocks.block_summaries(logs), [(1, 2, 5), (2, 0, 1), (3, 1, 1), (None, 1, 1)])
+    assert_same_rows(blocks.run_summaries(logs, 2), [(1, 2, 2, 6, 1), (3, 1, 1, 1, 3), (None, 1, 1, 1, None)])
+
+
 def test_a_contract_with_a_third_of_the_logs_is_salted_for_its_scan_ranges(scattered):
     columns = ["string(id) AS transaction_hash", "0 AS log_index", "id AS block_number"]
     logs = scattered.range(6000).selectExpr(*columns, "string(if(id % 3 = 0, 0, id)) AS address")
