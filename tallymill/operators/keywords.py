body_keyword_counts: count hits before shuffling them

Symptom: Counting keywords per day shuffled more than twice the size of its input.
Evidence: Every candidate hit (356,633 rows) was stored and shuffled to be confirmed, then shuffled again by fetch (8 MB) before the counts by peer and day, 24 MB in all.
Fix: find_keywords takes an optional summary. Hits are then counted per text in the task that searches it, and keywords are confirmed on the daily totals. Counts are shuffled by fetch only if a fetch id repeats. No table is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 271 s, shuffle 0.77 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 176 MB; at 6 GB of input CPU 1285 -> 747 s, shuffle 8.20 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 0.68 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 840 -> 738 MB; with hot keys, at 1 GB of input CPU 261 -> 268 s, shuffle 0.77 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 176 MB.

@@ -11,7 +11,7 @@ leave the task, to a join that confirms them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -71,13 +71,22 @@ class _RollingHash:
 
 
 def find_keywords(
-    texts: DataFrame, column: str, keywords: DataFrame, filter_keyword_bytes: int = FILTER_KEYWORD_BYTES
+    texts: DataFrame,
+    column: str,
+    keywords: DataFrame,
+    filter_keyword_bytes: int = FILTER_KEYWORD_BYTES,
+    *,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """A row per occurrence, with the other columns of ``texts``, the ``keyword`` and its ``start_index``.
 
     ``keywords`` has one text column; repeats count once, and null or empty ones never match. Matching is
     literal, and the index counts code points from 0. The texts are read once for every
     ``filter_keyword_bytes`` of keywords, which by default is some four million words.
+
+    With ``summarize``, the result is what that function makes of a row per text and keyword, which has the number
+    of ``hits`` in place of an index. It must group by ``keyword``, among any other columns: it runs before the
+    join that confirms keywords, so that only its summary is shuffled for that join.
     """
     keywords = keywords.toDF("keyword").where("keyword <> ''")
     size = F.octet_length("keyword")
@@ -91,7 +100,9 @@ def find_keywords(
         # A broadcast does not carry this package's classes along, as a task does.
         shared = context.broadcast(tuple(_filter_of(keywords.where(in_share), sizes, n_bytes // parts)))
         # A false positive may be another share's keyword, which would then be found twice.
-        cuts = _likely_cuts(texts, column, shared).where(in_share)
+        cuts = _likely_cuts(texts, column, shared, counted=summarize is not None).where(in_share)
+        if summarize is not None:
+            cuts = summarize(cuts)
         if parts > 1 or not fits_broadcast(keywords):
             # So only one filter is held at a time, and looking for hot keywords does not search the texts again.
             cuts = materialize(cuts, "cuts")
@@ -102,15 +113,17 @@ def find_keywords(
     return lookup(cuts, keywords, ["keyword"], "left_semi", salt_by=whole_row(cuts))
 
 
-def _likely_cuts(texts: DataFrame, column: str, shared: Broadcast) -> DataFrame:
+def _likely_cuts(texts: DataFrame, column: str, shared: Broadcast, counted: bool) -> DataFrame:
+    find, figure = (_count, "hits") if counted else (_search, "start_index")
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns([column])
-            for rows, cuts, start_indexes in _search(_Filter(*shared.value), batch[column]):
+            for rows, cuts, figures in find(_Filter(*shared.value), batch[column]):
                 result = carried.take(rows).append_column("keyword", cuts)
-                yield result.append_column("start_index", pa.array(start_indexes, pa.int32()))
+                yield result.append_column(figure, pa.array(figures, pa.int32()))
 
-    schema = StructType([*texts.drop(column).schema, *StructType.fromDDL("keyword binary, start_index int")])
+    schema = StructType([*texts.drop(column).schema, *StructType.fromDDL(f"keyword binary, {figure} int")])
     return texts.mapInArrow(search, schema).withColumn("keyword", F.col("keyword").cast("string"))
 
 
@@ -172,6 +185,25 @@ def _search(bloom: _Filter, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Ar
             yield rows[part], _cut(data, first + starts[part], sizes[part]), indexes
 
 
+def _count(bloom: _Filter, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """`_search` with each text's equal cuts merged: their rows, bytes and numbers."""
+
+    def merged(found: pa.Table) -> pa.Table:
+        sums = found.group_by(["row", "cut"], use_threads=False).aggregate([("hits", "sum")])
+        return sums.select(["row", "cut", "hits_sum"]).rename_columns(found.column_names)
+
+    # A text's cuts may come in several batches, so the counts of a few texts are held until their search ends.
+    step = max(len(texts) * _CUT_BYTES // (texts.nbytes + 1), 1)
+    for first in range(0, len(texts), step):
+        counts = [
+            merged(pa.table({"row": first + rows, "cut": cuts, "hits": np.ones_like(rows)}))
+            for rows, cuts, _ in _search(bloom, texts.slice(first, step))
+        ]
+        if counts:
+            for batch in merged(pa.concat_tables(counts)).to_batches():
+                yield batch["row"].to_numpy(), batch["cut"], batch["hits"].to_numpy()
+
+
 def _passing(bloom: _Filter, rolling: _RollingHash, data: np.ndarray, run: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Step by step, the starts and sizes of the cuts from the first ``run`` bytes that are taken for keywords."""
     prefixes, pending = rolling.prefixes(data), [(1, np.arange(min(run, len(data))))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import with_computed
 from tallymill.functions.times import utc_date
 from tallymill.operators.keywords import find_keywords
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import shuffle_partitions, spread
 from tallymill.plans.text.decoding import decoded
 from tallymill.plans.text.detection import with_guessed_encoding
 from tallymill.sources.catalog import read_list_lines, read_table
@@ -44,17 +44,21 @@ def body_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = spread(read_table(spark, data_dir, "peer_fetches")).select(
         "fetch_id", "peer_ip", utc_date("fetched_at").alias("fetch_date"), decoded("body").text.alias("text")
     )
-    return (
-        find_keywords(fetches, "text", _keywords(spark, data_dir))
-        .groupBy("keyword", "fetch_date", "peer_ip", "fetch_id")
-        .count()
-        .groupBy("keyword", "fetch_date")
-        .agg(
-            F.sum("count").alias("hits"),
+    # Ids compress so well that partitions merged by their shuffled size would hold very many of them.
+    ids = fetches.select("fetch_id").repartition(shuffle_partitions(spark), "fetch_id")
+    ids_repeat = ids.groupBy("fetch_id").count().where("count > 1").count() > 0
+
+    def per_day(counts: DataFrame) -> DataFrame:
+        # The search counts each row's hits. They need a shuffle by fetch only if a fetch has several rows.
+        if ids_repeat:
+            counts = counts.groupBy("keyword", "fetch_date", "peer_ip", "fetch_id").agg(F.sum("hits").alias("hits"))
+        return counts.groupBy("keyword", "fetch_date").agg(
+            F.sum("hits").alias("hits"),
             F.count("*").alias("fetches"),
             F.count_distinct("peer_ip").alias("peers"),
         )
-    )
+
+    return find_keywords(fetches, "text", _keywords(spark, data_dir), summarize=per_day)
 
 
 def body_charset_detect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,6 +207,31 @@ def test_any_number_and_size_of_filters_finds_every_occurrence(scattered, monkey
     assert_same_rows(found, [(number, *hit) for number, text in texts for hit in occurrences(text, keywords)])
 
 
+@pytest.mark.parametrize(
+    ("filter_keyword_bytes", "size_bits"), [(10**6, 27), (8, 27), (10**6, 3)], ids=["one", "several", "overfull"]
+)
+def test_a_summary_gets_one_count_per_text_and_keyword(scattered, monkeypatch, filter_keyword_bytes, size_bits):
+    monkeypatch.setattr("tallymill.operators.keywords._MOST_SIZE_BITS", size_bits)
+    texts = [None, "", "she", "she", "😀he😀 hers he", "a" * 150_000, "she", None, None]
+    found = find_keywords(
+        literal_table(scattered, zip(texts), "text string").coalesce(1),
+        "text",
+        literal_table(scattered, zip(["he", "he", "she", "aa", "😀", "", None, "absent"]), "word string"),
+        filter_keyword_bytes,
+        summarize=lambda counts: counts.groupBy("keyword").agg(F.count("*"), F.sum("hits")).toDF("keyword", "n", "sum"),
+    )
+    assert_same_rows(found, [("he", 4, 6), ("she", 3, 3), ("aa", 1, 149_999), ("😀", 1, 2)])
+
+
+def test_counts_keep_their_rows_when_a_batch_is_searched_in_slices():
+    bloom = keyword_scan._Filter(np.array([2]), np.zeros(2**16, np.uint16))
+    keyword_scan._add(bloom, pa.array(["ab"]))
+    texts = pa.array(["ab" + "." * 5_000_000 + "ab", None, "", "abab.ab", None])
+    batches = keyword_scan._count(bloom, texts)
+    found = [row for rows, cuts, hits in batches for row in zip(rows, cuts.to_pylist(), hits)]
+    assert found == [(0, b"ab", 2), (3, b"ab", 3)]
+
+
 def test_only_a_filter_of_bounded_size_is_fetched_however_many_keywords(spark, monkeypatch):
     monkeypatch.setattr("tallymill.operators.keywords._MOST_SIZE_BITS", 12)
     keywords = spark.range(0, 20_000, 1, 4).selectExpr("concat('<', id, '>')")

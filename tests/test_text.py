@@ -1,4 +1,6 @@
 import random
+import re
+from datetime import UTC, date, datetime
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from tallymill.plans.text.decoding import decoded
 from tallymill.plans.text.detection import with_guessed_encoding
 from tallymill.sources.literals import literal_table
 from tests.brute_force.text import legible_readings, reading
-from tests.support import Tables, assert_same_rows, plan_of, rows_of
+from tests.support import Tables, assert_same_rows, plan_of, rows_of, write_tables, written_frames
 
 # Sentences made up for this test.
 WESTERN = [
@@ -135,6 +137,34 @@ def test_hostile_pages_do_not_stop_the_job(spark):
     assert rows_of(readings) == [(("utf-8", text),) for text in expected]
 
 
+def fetch_tables(folder, like, fetches):
+    """Tables with the keyword "ab" and one day's fetches of (id, peer, body), which are made up for the tests."""
+    noon = datetime(2024, 5, 1, 12, tzinfo=UTC)
+    rows = [
+        {"fetch_id": fetch_id, "fetched_at": noon, "peer_ip": peer, "is_html": False, "body": body}
+        for fetch_id, peer, body in fetches
+    ]
+    keyword = {"line_id": 1, "list_kind": "keyword", "file_name": "words", "line_text": "ab"}
+    return write_tables(folder, {"peer_fetches": rows, "list_lines": [keyword]}, like)
+
+
+def test_keyword_hits_are_not_shuffled_or_stored_by_fetch(scattered, tmp_path, given_dir):
+    folder = fetch_tables(tmp_path, given_dir, [(number, f"peer{number % 2}", b"ab ab ab") for number in range(50)])
+    with written_frames() as written:
+        counts = queries.body_keyword_counts(scattered, folder)
+    stored = [frame for frames in written.values() for frame in frames]
+    assert [frame.columns for frame in stored] == [counts.columns]
+    assert not re.search("hashpartitioning.*fetch_id", "".join(map(plan_of, [counts, *stored])))
+    assert_same_rows(counts, [("ab", date(2024, 5, 1), 150, 50, 2)])
+
+
+@pytest.mark.parametrize(("ids", "fetches"), [((1, 2, 3, 4), 4), ((1, 1, 1, 1), 3)], ids=["unique", "repeated"])
+def test_keyword_counts_with_nulls_and_repeated_fetch_ids(spark, tmp_path, given_dir, ids, fetches):
+    with_hits = zip(ids, ["one", "one", "other", None], [b"abab", b"ab", b"\xffab", b"ab"])
+    folder = fetch_tables(tmp_path, given_dir, [*with_hits, (5, "third", None), (6, "third", b"")])
+    assert_same_rows(queries.body_keyword_counts(spark, folder), [("ab", date(2024, 5, 1), 5, fetches, 2)])
+
+
 def test_empty_keywords_are_reported(spark, odd_dir, caplog):
     queries.keyword_search(spark, odd_dir)
     assert "rejected 1 empty keywords" in caplog.text
