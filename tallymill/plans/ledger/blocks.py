@@ -42,29 +42,41 @@ def account_transactions(logs: DataFrame, accounts: Collection[str] | None = Non
     """
     logs = filter_logs(logs, **filters)
     transfers = any_transfers(logs)
-    # Shuffled by transaction, a transfer moves once for both of its sides. Otherwise the summaries shuffle the
-    # sides by account too, which leaves out unwanted accounts first and splits a hash that very many logs share.
-    if accounts is None and not has_hot_key(logs, ["transaction_hash"]):
-        # The rows double after the shuffle, which adaptive execution would not allow for when sizing partitions.
+    # One task would have to sort all logs of a hash that very many share, whereas aggregates spread them.
+    by_sorting = not has_hot_key(logs, ["transaction_hash"])
+    if not by_sorting:
+        transfers = transfers.distinct()
+    elif accounts is None:
+        # A transfer moves once for both of its sides. The rows double after the shuffle, and so do the partitions.
         transfers = transfers.repartition(2 * shuffle_partitions(logs.sparkSession), "transaction_hash")
     sides = both_sides(transfers)
     if accounts is not None:
         sides = sides.where(F.col("account").isin([account.lower() for account in accounts]))
-    return transaction_summaries(sides)
+    return transaction_summaries(sides, by_sorting=by_sorting)
 
 
-def transaction_summaries(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def transaction_summaries(sides: DataFrame, by: Sequence[str] = (), by_sorting: bool = False) -> DataFrame:
     """A row for each value of ``by``, account and transaction in `both_sides`. The zero address has none.
 
-    Copies count once. One sort puts both copies and the logs of a contract side by side, where distinct aggregates
-    would each need a shuffle or a hash table of their own. The block gas limit bounds the rows of a window.
+    ``sides`` must be distinct, unless they are summarised ``by_sorting``. That puts copies, and the logs of a
+    contract, side by side, so it needs one shuffle at most. It suits transactions that each fit a task.
     """
     key = [*by, "account", "transaction_hash"]
+    real_sides = sides.where(F.col("account") != ZERO_ADDRESS)
+    figures = {
+        "block_number": F.min("block_number"),
+        "block_time": F.min("block_time"),
+        "sent": F.expr("count_if(sign < 0)"),
+        "received": F.expr("count_if(sign > 0)"),
+    }
+    if not by_sorting:
+        totals = (figure.alias(name) for name, figure in figures.items())
+        return real_sides.groupBy(*key).agg(*totals, F.count_distinct("address").alias("contracts"))
+
     whole = Window.partitionBy(*key)
     in_order = whole.orderBy("address", "log_index", "sign", "other_party", "block_number", "block_time")
     distinct_sides = (
-        sides.where(F.col("account") != ZERO_ADDRESS)
-        .withColumn("other_party", F.expr("if(sign < 0, to_address, from_address)"))
+        real_sides.withColumn("other_party", F.expr("if(sign < 0, to_address, from_address)"))
         .select(
             "*",
             F.row_number().over(in_order).alias("place"),
@@ -76,10 +88,7 @@ def transaction_summaries(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame
     summaries = distinct_sides.select(
         *key,
         "place",
-        F.min("block_number").over(whole).alias("block_number"),
-        F.min("block_time").over(whole).alias("block_time"),
-        F.expr("count_if(sign < 0)").over(whole).alias("sent"),
-        F.expr("count_if(sign > 0)").over(whole).alias("received"),
+        *(figure.over(whole).alias(name) for name, figure in figures.items()),
         F.expr("count_if(address IS DISTINCT FROM previous_address)").over(whole).alias("contracts"),
     )
     return summaries.where("place = 1").drop("place")
@@ -123,14 +132,18 @@ def block_summaries(logs: DataFrame) -> DataFrame:
     """Each block's number of transactions and of distinct logs.
 
     The hashes are shuffled once, to find the first row of each transaction and the first copy of each log. Only
-    counts go on from there. A busy block is split by transaction, whose logs the block gas limit bounds.
+    counts go on from there. A busy block is split by transaction.
     """
-    transaction = ["block_number", "transaction_hash"]
+    keys, transaction = logs.select(*LOG_KEY, "block_number"), ["block_number", "transaction_hash"]
+    if has_hot_key(keys, transaction):
+        # One task would have to sort that whole transaction, whereas aggregates spread it.
+        counts = F.count_distinct("transaction_hash").alias("transactions"), F.count("*").alias("logs")
+        return keys.distinct().groupBy("block_number").agg(*counts)
+
     in_order = Window.partitionBy(*transaction).orderBy("log_index")
     return (
-        logs.select(*LOG_KEY, "block_number")
         # A task holds its sorted rows and its counts at once, so it gets half the usual share of rows.
-        .repartition(2 * shuffle_partitions(logs.sparkSession), *transaction)
+        keys.repartition(2 * shuffle_partitions(logs.sparkSession), *transaction)
         .withColumns({"place": F.row_number().over(in_order), "first_copy": F.rank().over(in_order)})
         .groupBy("block_number")
         .agg(

@@ -236,15 +236,17 @@ def test_transfers_are_shuffled_once_for_their_accounts_transactions(scattered):
     assert shuffle_keys(blocks.account_transactions(logs, [wallet("d1")])) == [["account", "transaction_hash"]]
 
 
-def test_a_hash_that_many_logs_share_is_split_by_account(scattered):
+def test_a_hash_that_many_logs_share_is_not_sorted_by_one_task(scattered):
     logs = transfer_logs(scattered, [("shared", number, 1, "a", "d1", f"e{number % 2}") for number in range(1000)])
     found = blocks.account_transactions(logs)
-    assert shuffle_keys(found) == [["account", "transaction_hash"]]
+    assert "Window" not in plan_of(found)
     expected = [(wallet("d1"), 1000, 0), (wallet("e0"), 0, 500), (wallet("e1"), 0, 500)]
     assert_same_rows(found.select("account", "sent", "received"), expected)
 
 
-def test_accounts_transactions_with_copies_nulls_and_repeated_log_keys(scattered):
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_accounts_transactions_with_copies_nulls_and_repeated_log_keys(scattered, monkeypatch, is_hot):
+    monkeypatch.setattr(blocks, "has_hot_key", lambda rows, keys: is_hot)
     transfers = [
         *[("t", 0, 7, "a", "d1", "d2")] * 3,
         ("t", 0, 7, "a", "d1", "d3"),
@@ -272,7 +274,17 @@ def test_hashes_are_shuffled_once_for_block_summaries_and_split_a_busy_block(sca
     assert_same_rows(summaries, [(7, 300, 900)])
 
 
-def test_block_summaries_with_copies_nulls_and_repeated_log_keys(scattered):
+def test_block_summaries_do_not_sort_a_huge_transaction_in_one_task(scattered):
+    rows = [("huge", index, 7) for index in range(900)]
+    logs = literal_table(scattered, rows, "transaction_hash string, log_index int, block_number bigint")
+    summaries = blocks.block_summaries(logs)
+    assert "Window" not in plan_of(summaries)
+    assert_same_rows(summaries, [(7, 1, 900)])
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_block_summaries_with_copies_nulls_and_repeated_log_keys(scattered, monkeypatch, is_hot):
+    monkeypatch.setattr(blocks, "has_hot_key", lambda rows, keys: is_hot)
     keys = [("a", 0, 1), ("a", 1, 1), ("b", 1, 1), ("a", None, 1), (None, 0, 1), (None, None, 2), ("a", 0, 3)]
     rows = [*keys, *keys, ("a", 0, None)]
     logs = literal_table(scattered, rows, "transaction_hash string, log_index int, block_number bigint")
